@@ -1,0 +1,40 @@
+"""Keep the first and last sighting of every user and post, so reports need not scan history."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from metricloom.operators.audience import first_seen, sightings
+from metricloom.operators.filters import arrived_between
+from metricloom.sources.folders import Folder
+from metricloom.sources.increments import Increment, from_label, monthly_increments, to_label
+from metricloom.sources.readers import Source, read_events
+from metricloom.sources.tables import SnapshotTable
+
+_SCHEMA = {
+    "entity": "string",
+    "entity_id": "bigint",
+    "first_seen": "timestamp",
+    "last_seen": "timestamp",
+    "row_count": "bigint",
+}
+
+
+def first_seen_table(spark: SparkSession, target: str) -> SnapshotTable:
+    """The stored table. Each version is labelled with the newest arrival that it includes."""
+    return SnapshotTable(Folder(spark, target), _SCHEMA)
+
+
+def update_first_seen(spark: SparkSession, source: Source, target: str) -> list[Increment]:
+    """Merge all that has arrived since the last run, and return the increments it came in."""
+    table, events = first_seen_table(spark, target), read_events(spark, source)
+    increments = monthly_increments(events, from_label(table.latest()))
+    for increment in increments:
+        apply_increment(table, events, increment)
+    return increments
+
+
+def apply_increment(table: SnapshotTable, events: DataFrame, increment: Increment) -> None:
+    """Insert new ids and update known ones. An increment already included changes nothing."""
+    progress = from_label(table.latest())
+    if progress is None or progress < increment.through:
+        news = sightings(arrived_between(events, progress, increment.through))
+        table.publish(to_label(increment.through), first_seen(table.read().unionByName(news)))
