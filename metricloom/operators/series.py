@@ -19,12 +19,12 @@ from metricloom.operators.metrics import Metrics, measure
 def to_long(
     wide: DataFrame, ids: Sequence[str], metrics: Sequence[str], value: str = "value"
 ) -> DataFrame:
-    """One row per metric column, as ``metric`` and ``value``. The columns must share a type.
+    """One row per metric column, as ``metric`` and a ``value`` of the columns' widest type.
 
     Unlike ``DataFrame.unpivot`` this keeps the partitioning, which saves the next shuffle.
     """
-    pairs = ", ".join(f"'{name}', {name}" for name in metrics)
-    return wide.selectExpr(*ids, f"stack({len(metrics)}, {pairs}) AS (metric, {value})")
+    pairs = ", ".join(f"struct('{name}' AS metric, {name} AS {value})" for name in metrics)
+    return wide.selectExpr(*ids, f"inline(array({pairs}))")
 
 
 def daily_series(

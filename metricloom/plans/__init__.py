@@ -3,3 +3,23 @@
 A query that has to store something does so in a fresh folder under ``spark.checkpoint.dir``.
 Each ``*_sql`` module restates its neighbour's results in DuckDB SQL, for the tests to compare.
 """
+
+from inspect import getmembers, isfunction
+
+from metricloom.plans import (
+    campaigns,
+    experiments,
+    forecasts,
+    loading,
+    monitoring,
+    reporting,
+    streams,
+)
+
+# Every public function of these modules is a query, known by its name.
+QUERIES = {
+    name: function
+    for module in (loading, reporting, monitoring, experiments, campaigns, forecasts, streams)
+    for name, function in getmembers(module, isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}

@@ -75,7 +75,7 @@ class DayTable:
         if label not in self._staged:
             days = [row.event_date for row in changes.select("event_date").distinct().collect()]
             stored = self.read().where(F.col("event_date").isin(days))
-            self._staging(label).write(combine(stored.unionByName(changes)))
+            self._staging(label).write(combine(stored.select(changes.columns).union(changes)))
             self._staged.record(label)
         self._publish(label)
 
