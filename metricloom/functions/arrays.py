@@ -1,21 +1,25 @@
 """Expressions over arrays and over fixed lists of options."""
 
-import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def array_total(values: Column, dtype: str = "double") -> Column:
+def array_total(values: Column | str, dtype: str = "double") -> Column:
     """The sum of an array's elements."""
     return F.aggregate(values, F.lit(0).cast(dtype), lambda total, value: total + value)
 
 
-def one_row_each(options: Iterable[Mapping[str, object]], fields: str) -> Column:
-    """Repeat a row once per option, with the option's values in the columns named by ``fields``.
+def dot(left: Column, right: Column) -> Column:
+    """The dot product of two arrays of equal length."""
+    return array_total(F.zip_with(left, right, lambda a, b: a * b))
 
-    ``fields`` is a DDL list like ``"alpha double, beta double"``.
+
+def one_row_each(options: Iterable[Sequence], fields: str) -> Column:
+    """Repeat a row once per option, with the option's values in new columns.
+
+    ``fields`` names and types those columns, like ``"alpha double, beta double"``.
     """
-    document = json.dumps(list(options), default=str)
-    return F.inline(F.from_json(F.lit(document), f"array<struct<{fields}>>"))
+    structs = (F.struct(*map(F.lit, option)) for option in options)
+    return F.inline(F.array(*structs).cast(f"array<struct<{fields}>>"))

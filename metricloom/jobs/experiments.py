@@ -122,7 +122,9 @@ def _test_findings(values: DataFrame, pair: Comparisons) -> DataFrame:
     return methods.selectExpr("metric", "method", *_SIZES, "difference", "p_value")
 
 
-def _bootstrap_finding(units: DataFrame, pair: Comparisons, replicates: int, seed: int) -> DataFrame:
+def _bootstrap_finding(
+    units: DataFrame, pair: Comparisons, replicates: int, seed: int
+) -> DataFrame:
     draws = resampling.bootstrap_replicates(units, pair.keys, replicates, seed)
     interval = resampling.bootstrap_interval(draws, pair.keys)
     found = experiments.arm_sizes(units, pair.keys).join(interval, list(pair.keys), "left")

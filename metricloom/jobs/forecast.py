@@ -33,13 +33,12 @@ def forecast_activity(
         raise ValueError(f"choosing a model by backtest takes at least {needed} days of history")
     events = read_events(spark, source).dropna(subset=["time", *by])
     history = materialize(forecasting.activity_history(events, by, first_day, last_day, flagged))
-    candidates = forecasting.with_candidates(history)
 
     folder = Folder(spark, target)
     evidence = {
-        "models": forecasting.fit_models(candidates, by),
+        "models": forecasting.fit_models(history, by),
         "scores": backtesting.rank_models(backtesting.backtest_models(history, by), by),
-        "wbic": forecasting.wbic(candidates, by),
+        "wbic": forecasting.rank_by_wbic(forecasting.with_candidates(history), by),
     }
     models, scores, _ = write_results(folder, evidence).values()
 
@@ -47,7 +46,7 @@ def forecast_activity(
     outcome = {
         "best_models": scores.where("is_best").drop("place", "is_best"),
         "coefficients": forecasting.coefficients(chosen, by),
-        "forecast": forecasting.forecast(chosen, horizon).selectExpr(
+        "forecast": forecasting.forecast(chosen, by, horizon).selectExpr(
             *by, "forecast_date", "model_id", *forecasting.PREDICTION, "trend", "regression"
         ),
     }

@@ -43,7 +43,7 @@ def estimate_campaign_impact(
     if not training[0] <= training[1] < campaign[0] <= campaign[1]:
         raise ValueError("the training period must end before the campaign starts")
     packed = _packed_metrics(read_feed(spark, source), training[0], campaign[1], repair_days)
-    options = ({"model": model, "metrics": metrics} for model, metrics in MODELS.items())
+    options = ((model, list(metrics)) for model, metrics in MODELS.items())
     inputs = (
         packed.select("*", one_row_each(options, "model string, metrics array<string>"))
         .where("array_contains(metrics, metric)")
@@ -56,7 +56,7 @@ def estimate_campaign_impact(
             "if(model = 'trend_posts', posts, array_repeat(0, size(posts))) AS posts",
         )
     )
-    level = impact.counterfactual("value", trend=False)
+    level = impact.counterfactual("value", trend=False, covariates=["posts"])
     trend = impact.counterfactual("value", trend=True, covariates=["posts"])
     fitted = materialize(
         inputs.withColumn("fit", F.when(F.col("model") == "level", level).otherwise(trend))

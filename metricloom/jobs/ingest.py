@@ -2,7 +2,7 @@
 
 A log is written in one pass to two zones of ``<target>/<table>``: ``zone=accepted`` and
 ``zone=quarantine``. The target can then serve as the source of every other job, which sees the
-accepted rows only.
+accepted rows only and skips the days it does not need.
 """
 
 from datetime import date
@@ -10,29 +10,27 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.functions.clock import MICROSECOND, midnight
+from metricloom.functions.clock import MICROSECOND, midnight, utc_day
 from metricloom.operators.filters import arrived_between
-from metricloom.operators.validation import (
-    EXPORT_FIELDS,
-    OK,
-    feed_status,
-    message_status,
-    parse_lines,
-)
+from metricloom.operators.validation import OK, feed_status, message_status, parse_lines
 from metricloom.sources.folders import Folder
 from metricloom.sources.increments import from_label, monthly_increments, to_label
-from metricloom.sources.readers import ACCEPTED_ZONE, Source, read_feed, read_messages, read_table
-from metricloom.sources.results import write_results
+from metricloom.sources.readers import ACCEPTED_ZONE, Source, read_table
 from metricloom.sources.schemas import FEED, MESSAGES, SCHEMAS
-from metricloom.sources.tables import Ledger, replace_partitions
+from metricloom.sources.tables import Bookmark, replace_partitions
+
+QUARANTINE_ZONE = "quarantine"
 
 # The partition columns of each stored log, below its zone.
 _PARTITIONS = {FEED: ("event_date",), MESSAGES: ("event_date", "load_month")}
 
 
 def ingest_feed(spark: SparkSession, source: Source, target: str, launch: date) -> None:
-    """Store the feed log by day and quarantine unusable rows. Days stored before are replaced."""
-    checked = read_feed(spark, source).withColumn("status", feed_status(launch))
+    """Store the whole feed log by day, and quarantine the rows that are unusable.
+
+    Each day in the source replaces its stored copy, so a rerun doubles nothing.
+    """
+    checked = read_table(spark, source, FEED).withColumn("status", feed_status(launch))
     _store(checked, Folder(spark, target), FEED)
 
 
@@ -49,42 +47,46 @@ def ingest_messages(
     touching what is there, and a month that was cut short is simply written again.
     """
     folder = Folder(spark, target)
-    finished = Ledger(folder / MESSAGES / "_increments")
-    messages = read_messages(spark, source).withColumn("status", message_status(launch))
-    progress = from_label(max(finished.entries(), default=None))
-    for increment in monthly_increments(messages, progress)[:max_increments]:
+    loaded = Bookmark(folder / MESSAGES / "_loaded_through")
+    messages = read_table(spark, source, MESSAGES).withColumn("status", message_status(launch))
+    for increment in monthly_increments(messages, from_label(loaded.read()))[:max_increments]:
         rows = arrived_between(messages, midnight(increment.month) - MICROSECOND, increment.through)
         _store(rows.withColumn("load_month", F.lit(increment.month)), folder, MESSAGES)
-        finished.record(to_label(increment.through))
+        loaded.advance(to_label(increment.through))
 
 
 def stored_log(spark: SparkSession, target: str, table: str) -> DataFrame:
-    """All ingested rows of a log, accepted or quarantined, with their ``status``."""
+    """All ingested rows of a log, accepted or quarantined, with ``status`` and ``event_date``."""
     added = {"status": "string", "zone": "string", **dict.fromkeys(_PARTITIONS[table], "date")}
-    return (Folder(spark, target) / table).read({**SCHEMAS[table], **added})
+    stored = (Folder(spark, target) / table).read({**SCHEMAS[table], **added})
+    return stored.withColumn("event_date", utc_day("time"))
 
 
 def parse_exports(spark: SparkSession, source: Source, target: str) -> DataFrame:
-    """Parse text extracts into a typed folder per service, and quarantine all other lines.
+    """Parse text extracts into typed rows, and return every line's stored outcome.
 
-    Returns every line's stored outcome.
+    One pass fills three folders of ``<target>/parsed_lines``: ``zone=feed``, ``zone=messenger``
+    and ``zone=quarantine``, which keeps the raw text of headers and broken lines.
     """
-    parsed = parse_lines(read_table(spark, source, "export_lines"))
-    usable, line = F.col("status") == OK, ("line_id", "service", "status")
-    tables = {
-        service: parsed.where(usable & (F.col("service") == service)).select(*line, *fields)
-        for service, fields in EXPORT_FIELDS.items()
-    }
-    tables["quarantine"] = parsed.where(~usable).select(*line, "file_name", "line")
-    feed, messenger, quarantine = write_results(Folder(spark, target), tables).values()
-    typed = feed.unionByName(messenger, allowMissingColumns=True)
-    return typed.unionByName(quarantine, allowMissingColumns=True).select(
-        *line, "user_id", "post_id", "receiver_id", "action", "event_time"
+    usable = F.col("status") == OK
+    rows = parse_lines(read_table(spark, source, "export_lines")).withColumns(
+        {
+            "line": F.when(~usable, F.col("line")),
+            "zone": F.when(usable, F.col("service")).otherwise(QUARANTINE_ZONE),
+        }
     )
+    return (Folder(spark, target) / "parsed_lines").write(rows, partition_by=["zone"])
 
 
 def _store(checked: DataFrame, folder: Folder, table: str) -> None:
-    zone = F.when(F.col("status") == OK, ACCEPTED_ZONE).otherwise("quarantine")
+    usable = F.col("status") == OK
+    # Quarantined rows get no day: a broken clock can name any, and each would be a partition.
+    zoned = checked.withColumns(
+        {
+            "zone": F.when(usable, ACCEPTED_ZONE).otherwise(QUARANTINE_ZONE),
+            "event_date": F.when(usable, utc_day("time")),
+        }
+    )
     # Rebalancing gathers each day's scattered late rows, and splits a day too big for one task.
-    rows = checked.drop("service").withColumn("zone", zone).hint("rebalance", "zone", "event_date")
-    replace_partitions(rows, folder / table, "zone", *_PARTITIONS[table])
+    balanced = zoned.hint("rebalance", "event_date")
+    replace_partitions(balanced, folder / table, "zone", *_PARTITIONS[table])

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.jobs.first_seen import first_seen_table
+from metricloom.jobs.sightings import first_seen_table
 from metricloom.operators import audience, kpis, wording
 from metricloom.operators.filters import between_days, trailing_days
 from metricloom.sources.folders import Folder, materialize
@@ -46,17 +46,15 @@ def send_app_report(
 ) -> DataFrame:
     """Queue yesterday's audience and activity messages, and export eight days as a CSV file.
 
-    With ``first_seen``, the target of an up-to-date first-seen job, only those eight days of
-    the logs are read. Returns the rows of the exported file.
+    With ``first_seen``, the target of ``update_first_seen``, who is new comes from there and
+    not from a scan of all history. Returns the rows of the exported file.
     """
     first, last = trailing_days(run_date, 8)
     events = read_events(spark, source)
-    if first_seen is None:
-        debuts = audience.first_seen(audience.sightings(between_days(events, None, last)))
-    elif (stored := first_seen_table(spark, first_seen)).latest():
-        debuts = stored.read()
+    if first_seen:
+        debuts = first_seen_table(spark, first_seen).including(events)
     else:
-        raise FileNotFoundError(f"there is no first-seen table in {first_seen}")
+        debuts = audience.merge_sightings(audience.id_sightings(between_days(events, None, last)))
     daily = materialize(kpis.app_kpis(events, debuts, first, last))
     texts = wording.app_summaries(daily).where(F.col("event_date") == last)
 

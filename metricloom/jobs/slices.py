@@ -6,21 +6,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.functions.clock import DAY, as_utc
-from metricloom.operators.filters import arrived_between, between_days, on_days
+from metricloom.functions.clock import DAY
+from metricloom.jobs.sightings import profile_table
+from metricloom.operators import slices
+from metricloom.operators.arrivals import missed_nightly_load
+from metricloom.operators.filters import arrived_between, between_days, days_with_events
 from metricloom.operators.metrics import ENGAGEMENT, MESSAGE_ACTIVITY, Metric, sum_by
-from metricloom.operators.slices import (
-    COUNTERS,
-    SLICE_KEY,
-    daily_slices,
-    missed_nightly_load,
-    own_profile_slices,
-    unbalanced_days,
-)
+from metricloom.operators.slices import COUNTERS, SLICE_KEY
 from metricloom.sources.folders import Folder, materialize
 from metricloom.sources.increments import from_label, to_label
 from metricloom.sources.readers import Source, read_events
-from metricloom.sources.tables import DayTable, Ledger
+from metricloom.sources.tables import DayTable
+
+DAYS_PER_STEP = 92
 
 _KEY_TYPES = dict(zip(SLICE_KEY, ("date", "string", "string"), strict=True))
 
@@ -33,7 +31,7 @@ _RESTATED = {
 }
 
 
-class UnbalancedSlices(RuntimeError):
+class UnbalancedSlicesError(RuntimeError):
     """The dimensions of a day add up to different totals."""
 
 
@@ -42,11 +40,19 @@ def slice_table(spark: SparkSession, target: str) -> DayTable:
     return DayTable(Folder(spark, target), _KEY_TYPES | dict.fromkeys(COUNTERS, "bigint"))
 
 
-def load_daily_slices(spark: SparkSession, source: Source, target: str, run_date: date) -> None:
-    """Load the day before the run date. A rerun replaces that day and touches no other."""
+def load_daily_slices(
+    spark: SparkSession, source: Source, target: str, run_date: date, profiles: str | None = None
+) -> None:
+    """Load the six counters of the day before the run date, by gender, age and os.
+
+    A rerun replaces that day and touches no other. Message counters need every profile that a
+    user has ever shown. With ``profiles``, the target of ``update_profiles``, those come from
+    there and not from a scan of all history.
+    """
     day, events = run_date - DAY, read_events(spark, source)
-    slices = daily_slices(between_days(events, day, day), history=events)
-    slice_table(spark, target).replace_day(day, slices)
+    history = profile_table(spark, profiles).including(events) if profiles else events
+    rows = slices.daily_slices(between_days(events, day, day), slices.known_profiles(history))
+    slice_table(spark, target).replace_day(day, rows)
 
 
 def backfill_slices(
@@ -55,58 +61,65 @@ def backfill_slices(
     target: str,
     first_day: date | None = None,
     last_day: date | None = None,
+    days_per_step: int = DAYS_PER_STEP,
 ) -> None:
-    """Build all days of a range in one pass, except those that an earlier backfill finished."""
+    """Build the slices of all days in a range that the table lacks; either end may be left open.
+
+    Days are checked and written in steps, oldest first, so a stop loses one step at most.
+    """
     table, events = slice_table(spark, target), read_events(spark, source)
-    finished = Ledger(table.folder / "_backfilled")
-    pending = between_days(events, first_day, last_day)
-    for span in finished.entries():
-        pending = pending.where(~on_days(*map(date.fromisoformat, span.split("_"))))
+    in_range = days_with_events(between_days(events, first_day, last_day))
+    pending = sorted(set(in_range) - table.days())
+    profiles = slices.known_profiles(events)
+    if len(pending) > days_per_step:
+        profiles = materialize(profiles)
 
-    slices = materialize(daily_slices(pending, history=events))
-    if broken := unbalanced_days(slices).first():
-        raise UnbalancedSlices(f"the dimensions of {broken.event_date} have different totals")
-    first, last = slices.agg(F.min("event_date"), F.max("event_date")).first()
-    if first is not None:
-        table.replace_days(slices)
-        finished.record(f"{first}_{last}")
+    for start in range(0, len(pending), days_per_step):
+        days = pending[start : start + days_per_step]
+        step = between_days(events, days[0], days[-1]).where(F.col("event_date").isin(days))
+        rows = materialize(slices.daily_slices(step, profiles))
+        if broken := slices.unbalanced_days(rows).first():
+            raise UnbalancedSlicesError(f"the dimensions of {broken.event_date} disagree")
+        table.replace_days(rows)
 
 
 def load_on_time_slices(
     spark: SparkSession, source: Source, target: str, through: datetime
 ) -> None:
     """Add the rows that had arrived by ``through`` and were in time for their nightly load."""
-    _merge_arrivals(read_events(spark, source), _restated_table(spark, target), False, through)
+    _merge_arrivals(read_events(spark, source), _restated_table(spark, target), through, late=False)
 
 
 def merge_late_slices(spark: SparkSession, source: Source, target: str, through: datetime) -> None:
     """Add the late rows that had arrived by ``through``, rewriting only the days they touch."""
-    _merge_arrivals(read_events(spark, source), _restated_table(spark, target), True, through)
+    _merge_arrivals(read_events(spark, source), _restated_table(spark, target), through, late=True)
 
 
 def restated_slices(spark: SparkSession, target: str) -> DataFrame:
     """The restated table, with whether late rows 'inserted' or 'updated' each slice."""
-    return _restated_table(spark, target).read().selectExpr(
-        "* EXCEPT (on_time_rows)",
-        """CASE WHEN late_rows = 0 THEN 'unchanged'
-                WHEN on_time_rows = 0 THEN 'inserted'
-                ELSE 'updated' END AS outcome""",
+    outcome = (
+        F.when(F.col("late_rows") == 0, "unchanged")
+        .when(F.col("on_time_rows") == 0, "inserted")
+        .otherwise("updated")
     )
+    return _restated_table(spark, target).read().withColumn("outcome", outcome).drop("on_time_rows")
 
 
 def _restated_table(spark: SparkSession, target: str) -> DayTable:
     return DayTable(Folder(spark, target), _KEY_TYPES | dict.fromkeys(_RESTATED, "bigint"))
 
 
-def _merge_arrivals(events: DataFrame, table: DayTable, late: bool, through: datetime) -> None:
-    """Merge one kind of rows, from where that kind's last merge ended."""
-    kind = "late-" if late else "on-time-"
-    marks = [label.removeprefix(kind) for label in table.settle() if label.startswith(kind)]
-    progress = from_label(max(marks, default=None))
-    if progress is not None and progress >= as_utc(through):
+def _merge_arrivals(events: DataFrame, table: DayTable, through: datetime, late: bool) -> None:
+    """Merge the on-time or the late rows, from where the last merge of that kind ended.
+
+    A merge's label says how far both kinds have come: ``<on time>-<late>``.
+    """
+    progress = dict(zip((False, True), (table.last_merge() or "-").split("-"), strict=True))
+    if to_label(through) <= progress[late]:
         return
-    arrivals = arrived_between(events, progress, through)
-    rows = arrivals.withColumn("is_late", missed_nightly_load()).where(F.col("is_late") == late)
-    changes = materialize(own_profile_slices(rows, _RESTATED))
+    arrivals = arrived_between(events, from_label(progress[late]), through)
+    rows = arrivals.withColumn("is_late", missed_nightly_load())
+    changes = slices.own_profile_slices(rows.where(F.col("is_late") == late), _RESTATED)
+    progress[late] = to_label(through)
     add_up = partial(sum_by, keys=SLICE_KEY, counters=list(_RESTATED))
-    table.merge(kind + to_label(through), changes, add_up)
+    table.merge("-".join(progress.values()), materialize(changes), add_up)

@@ -69,39 +69,40 @@ def with_bands(
     ``previous``, ``change_pct`` and ``direction`` compare with the bucket before.
     """
     in_order = Window.partitionBy(*keys).orderBy("bucket_start")
+    value, previous, q25, q75 = map(F.col, ("value", "previous", "q25", "q75"))
     if isinstance(lookback, int):
-        baseline = in_order.rowsBetween(-lookback, -1)
+        if lookback < 1:
+            raise ValueError(f"the lookback must be at least one bucket, not {lookback}")
+        recent = F.array(*(F.lag(value, 1 + back).over(in_order) for back in range(lookback)))
         smoothing = in_order.rowsBetween(-(lookback // 2), 0)
     else:
         series = series.withColumn("position", F.row_number().over(in_order))
-        baseline = _rows_back(keys, lookback, through=-1)
+        recent = F.collect_list(value).over(_rows_back(keys, lookback, through=-1))
         smoothing = _rows_back(keys, F.floor(lookback / 2), through=0)
 
-    value, previous, q25, q75 = map(F.col, ("value", "previous", "q25", "q75"))
+    past = {"recent": F.sort_array(recent), "previous": F.lag(value).over(in_order)}
+    quartiles = {f"q{point}": _quantile("recent", lookback, point / 100) for point in (25, 75)}
     margin = (q75 - q25) * factor
-    steps = (
-        {
-            "recent": F.sort_array(F.collect_list(value).over(baseline)),
-            "previous": F.lag(value).over(in_order),
-        },
-        {"q25": _quantile("recent", lookback, 0.25), "q75": _quantile("recent", lookback, 0.75)},
-        {"raw_low": q25 - margin, "raw_up": q75 + margin},
-        {"low": F.avg("raw_low").over(smoothing), "up": F.avg("raw_up").over(smoothing)},
-        {
-            "is_alert": F.expr("coalesce(value < low OR value > up, false)"),
-            "change_pct": change_pct(value, previous),
-            "direction": direction(value, previous),
-        },
+    band = {"low": F.avg("raw_low").over(smoothing), "up": F.avg("raw_up").over(smoothing)}
+    verdict = {
+        "is_alert": F.expr("coalesce(value < low OR value > up, false)"),
+        "change_pct": change_pct(value, previous),
+        "direction": direction(value, previous),
+    }
+    return (
+        series.withColumns(past)
+        .withColumns(quartiles)
+        .withColumns({"raw_low": q25 - margin, "raw_up": q75 + margin})
+        .withColumns(band)
+        .withColumns(verdict)
+        .drop("recent", "position")
     )
-    for columns in steps:
-        series = series.withColumns(columns)
-    return series.drop("recent", "position")
 
 
 def with_chart_bands(
     banded: DataFrame, keys: Sequence[str] = ("metric",), lookback: int = LOOKBACK
 ) -> DataFrame:
-    """Add ``chart_low`` and ``chart_up``: centred means, smoother to look at but not to judge by."""
+    """Add ``chart_low`` and ``chart_up``: centred means, to look at but not to judge by."""
     half = lookback // 2
     around = Window.partitionBy(*keys).orderBy("bucket_start").rowsBetween(-half, half)
     return banded.withColumns(
@@ -109,6 +110,18 @@ def with_chart_bands(
     )
 
 
+def incidents(alerts: DataFrame, keys: Sequence[str], width: timedelta) -> DataFrame:
+    """Merge each key's alerts of any metric in consecutive buckets into one incident."""
+    span = F.session_window("bucket_start", f"{width.total_seconds():.0f} seconds").alias("span")
+    merged = alerts.groupBy(*keys, span).agg(
+        F.expr("count_if(value > up) AS alerts_above"),
+        F.expr("count_if(value < low) AS alerts_below"),
+        F.expr("array_join(sort_array(collect_set(metric)), ', ') AS metrics"),
+    )
+    ends = {"incident_start": F.col("span.start"), "incident_end": F.col("span.end")}
+    return merged.withColumns(ends).select(*keys, *ends, "alerts_above", "alerts_below", "metrics")
+
+
 def replay_rules(series: DataFrame, rules: DataFrame) -> DataFrame:
     """Judge each rule's metric with that rule's own settings. Unusable rules are left out."""
     settings = rules.selectExpr(
@@ -176,7 +189,8 @@ def _rows_back(keys: Sequence[str], rows: Column, through: int) -> WindowSpec:
 
 
 def _quantile(ordered: str, length: int | Column, share: float) -> Column:
-    """The interpolated quantile of a sorted array; null until it has its full length."""
-    position = (F.lit(length) - 1) * share
+    """The interpolated quantile of a sorted array; null until it has ``length`` real values."""
+    position = F.lit((length - 1) * share)
     below, above = (F.get(ordered, end(position).cast("int")) for end in (F.floor, F.ceil))
-    return F.when(F.size(ordered) == length, below + (above - below) * (position % 1))
+    is_full = (F.size(ordered) == length) & F.isnotnull(F.get(ordered, 0))
+    return F.when(is_full, below + (above - below) * (position % 1))

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from metricloom.operators.slices import PROFILE
+
 # Entity name -> the service whose rows show it, and its id column.
 ENTITIES = {
     "feed_user": ("feed", "user_id"),
@@ -10,28 +12,32 @@ ENTITIES = {
     "post": ("feed", "post_id"),
 }
 
+_SEEN_ONCE = ("time AS first_seen", "time AS last_seen", "1L AS row_count")
+
 
-def sightings(events: DataFrame) -> DataFrame:
-    """Each event once per user and post that it shows, in the form of ``first_seen`` rows."""
+def id_sightings(events: DataFrame) -> DataFrame:
+    """One sighting for each user and post that an event shows, by ``entity`` and ``entity_id``."""
     ids = ", ".join(
         f"'{entity}', if(service = '{service}', {column}, NULL)"
         for entity, (service, column) in ENTITIES.items()
     )
-    return events.selectExpr(
-        f"stack({len(ENTITIES)}, {ids}) AS (entity, entity_id)",
-        "time AS first_seen",
-        "time AS last_seen",
-        "1L AS row_count",
-    ).where("entity_id IS NOT NULL")
-
-
-def first_seen(seen: DataFrame) -> DataFrame:
-    """Reduce sightings, and earlier results of this function, to one row per user and post."""
-    return seen.groupBy("entity", "entity_id").agg(
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.sum("row_count").alias("row_count"),
-    )
+    seen = events.selectExpr(f"stack({len(ENTITIES)}, {ids}) AS (entity, entity_id)", *_SEEN_ONCE)
+    return seen.where("entity_id IS NOT NULL")
+
+
+def profile_sightings(events: DataFrame) -> DataFrame:
+    """One sighting of each event's user and profile."""
+    return events.selectExpr("user_id", *PROFILE, *_SEEN_ONCE)
+
+
+def merge_sightings(sightings: DataFrame) -> DataFrame:
+    """One row per thing seen: its earliest and latest time and its number of events.
+
+    The result has the form of the input, so it can be merged again with later sightings.
+    """
+    merged = {"first_seen": F.min, "last_seen": F.max, "row_count": F.sum}
+    keys = [name for name in sightings.columns if name not in merged]
+    return sightings.groupBy(*keys).agg(*(how(name).alias(name) for name, how in merged.items()))
 
 
 def first_days(events: DataFrame) -> DataFrame:

@@ -76,8 +76,9 @@ def backtest_models(history: DataFrame, keys: Sequence[str], folds: Folds = WEEK
     """
     cut = split_folds(history, ["activity", "event_date", *REGRESSORS], folds)
     fitted = with_candidates(cut).withColumn("model", fitted_model())
-    known = {name: f"test_{name}[ahead - 1]" for name in REGRESSORS}
-    return with_prediction(_test_days(fitted), **known).selectExpr(*keys, "model_id", *_TEST_DAY)
+    known = {name: F.element_at(f"test_{name}", F.col("ahead")) for name in REGRESSORS}
+    predicted = with_prediction(_test_days(fitted).withColumns(known))
+    return predicted.select(*keys, "model_id", *_TEST_DAY)
 
 
 def backtest_baselines(history: DataFrame, keys: Sequence[str], folds: Folds = WEEKLY) -> DataFrame:
@@ -86,7 +87,7 @@ def backtest_baselines(history: DataFrame, keys: Sequence[str], folds: Folds = W
         F.lit("last_value"),
         F.element_at("activity", -1).cast("double"),
         F.lit("train_mean"),
-        array_total(F.col("activity")) / F.size("activity"),
+        array_total("activity") / F.size("activity"),
     )
     cut = split_folds(history, ["activity", "event_date"], folds)
     guessed = cut.select("*", F.explode(guesses).alias("baseline", "prediction"))
@@ -100,6 +101,20 @@ def scores(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     return errors.agg(F.sum("actual").alias("actual_total"), *measures)
 
 
+def holdout_scores(forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """How forecasts fared against the ``actual`` activity of their days, once those had passed.
+
+    ``bias`` is positive if they were too high, and ``coverage`` should be near 0.9.
+    """
+    errors = forecasts.selectExpr("*", "actual - prediction AS error").groupBy(*keys)
+    return errors.agg(
+        F.sum("actual").alias("actual_total"),
+        *(F.expr(MEASURES[name]).alias(name) for name in ("mae", "wmape")),
+        F.expr("avg(prediction - actual) AS bias"),
+        F.expr("avg(int(actual BETWEEN prediction_5 AND prediction_95)) AS coverage"),
+    )
+
+
 def rank_models(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each model's ``score`` and ``place`` per window type and measure; lower ids win ties."""
     model = [*keys, "window_type", "model_id"]

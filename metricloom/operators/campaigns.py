@@ -38,6 +38,14 @@ def study_periods(campaigns: DataFrame, min_training_days: int = MIN_TRAINING_DA
     )
 
 
+def placebos(campaigns: DataFrame) -> DataFrame:
+    """Each campaign moved back to the last of its own training days, when nothing was running."""
+    length = F.datediff("end_date", "start_date") + 1
+    return campaigns.withColumns(
+        {"start_date": F.date_sub("start_date", length), "end_date": F.date_sub("start_date", 1)}
+    )
+
+
 def campaign_days(
     feed: DataFrame, periods: Periods, keys: Sequence[str], metrics: Metrics
 ) -> DataFrame:

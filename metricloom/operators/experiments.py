@@ -5,23 +5,24 @@
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.functions.arrays import one_row_each
 from metricloom.functions.hashing import hash_bucket
 from metricloom.functions.ratios import snap_to_zero
 from metricloom.operators.layout import Groups, complete
-from metricloom.operators.metrics import LIKES, VIEWS, measure
+from metricloom.operators.metrics import LIKES, VIEWS, Metric, measure
 from metricloom.operators.periods import Periods
 
 ARMS = ("control", "test")
 CLICKS = {"likes": LIKES, "views": VIEWS}
 SMOOTHING = 5
 BUCKETS = 50
+LEAD_IN_DAYS = 14
 
 
 @dataclass(frozen=True)
@@ -50,10 +51,7 @@ class Comparisons:
         cls, spark: SparkSession, pairs: Sequence[tuple[int, int]], first: date, last: date
     ) -> "Comparisons":
         """From (control, test) values of ``exp_group`` that share their days."""
-        rows = (
-            {"control_group": control, "test_group": test, "start_date": first, "end_date": last}
-            for control, test in dict.fromkeys(pairs)
-        )
+        rows = ((control, test, first, last) for control, test in dict.fromkeys(pairs))
         fields = "control_group int, test_group int, start_date date, end_date date"
         table = spark.range(1, numPartitions=1).select(one_row_each(rows, fields))
         return cls.of(table, ("control_group", "test_group"))
@@ -72,6 +70,17 @@ class Comparisons:
         """The units of all comparisons, optionally split by further event columns."""
         return measure(self.assign(feed, by), [*self.keys, "arm", "user_id", *by], CLICKS)
 
+    def units_with_lead_in(self, feed: DataFrame, days: int = LEAD_IN_DAYS) -> DataFrame:
+        """The units, with their ``earlier_likes`` and ``earlier_views`` in the days before."""
+        widened = replace(self, arms=self.arms.starting_earlier(days))
+        running = f"event_date >= date_add(first_day, {days})"
+        counters = {"events": Metric(running)}
+        for name, clicks in CLICKS.items():
+            counters[name] = Metric(f"{clicks.where} AND {running}")
+            counters[f"earlier_{name}"] = Metric(f"{clicks.where} AND NOT {running}")
+        users = measure(widened.assign(feed), [*self.keys, "arm", "user_id"], counters)
+        return users.where("events > 0").drop("events")
+
     def for_all(self, result: DataFrame, counts: Sequence[str], **each: Sequence[str]) -> DataFrame:
         """The result with a row for every comparison, also one without users.
 
@@ -127,6 +136,24 @@ def with_linearized_likes(units: DataFrame, groups: Groups) -> DataFrame:
     )
 
 
+def without_earlier_differences(values: DataFrame, groups: Groups) -> DataFrame:
+    """Take out of each ``value`` what the user's ``earlier`` one predicts (CUPED).
+
+    The treatment cannot have changed the past, so the arms' difference keeps its expectation
+    while its variance falls by the share ``explained`` (Deng et al. 2013).
+    """
+    lines = values.groupBy(*groups.keys).agg(
+        F.expr("avg(earlier) AS earlier_mean"),
+        F.expr("if(min(earlier) < max(earlier), regr_slope(value, earlier), 0) AS slope"),
+        F.expr(
+            "if(min(earlier) < max(earlier) AND min(value) < max(value),"
+            " regr_r2(value, earlier), 0) AS explained"
+        ),
+    )
+    adjusted = F.expr("value - slope * (earlier - earlier_mean)")
+    return groups.attach(values, lines).withColumn("value", adjusted).drop("earlier_mean")
+
+
 def bucketed(units: DataFrame, keys: Sequence[str], buckets: int = BUCKETS) -> DataFrame:
     """The pooled CTR of each arm's hash buckets, which is close to normal whatever the users'."""
     hashed = units.withColumn("bucket", hash_bucket(F.col("user_id"), buckets))
@@ -145,58 +172,3 @@ def arm_sizes(units: DataFrame, keys: Sequence[str]) -> DataFrame:
         *(F.expr(f"count_if(in_{arm}) AS n_{arm}") for arm in ARMS),
         F.expr("count_if(in_control AND in_test) AS n_both"),
     )
-
-
-def cumulative_linearized(daily_units: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each arm's size, CTR, and mean and variance of linearized likes, as of every day.
-
-    The moments follow from six power sums of the users' running totals. A user-day adds only
-    its change to each sum, so no user is carried through the days on which they were away.
-    """
-    so_far = Window.partitionBy(*keys, "arm", "user_id").orderBy("event_date")
-    running = daily_units.withColumns(
-        {
-            "is_first": F.row_number().over(so_far) == 1,
-            # A heavy user's square can pass 64 bits.
-            "l": F.sum("likes").over(so_far).cast("decimal(18)"),
-            "v": F.sum("views").over(so_far).cast("decimal(18)"),
-        }
-    )
-    changes = {
-        "n": "int(is_first)",
-        "l": "likes",
-        "v": "views",
-        "ll": "l * l - (l - likes) * (l - likes)",
-        "lv": "l * v - (l - likes) * (v - views)",
-        "vv": "v * v - (v - views) * (v - views)",
-    }
-    sums = {
-        f"{name}_{arm}": f"sum(if(arm = '{arm}', {change}, 0))"
-        for arm in ARMS
-        for name, change in changes.items()
-    }
-    daily = running.groupBy(*keys, "event_date").agg(*(F.expr(e).alias(n) for n, e in sums.items()))
-    to_date = Window.partitionBy(*keys).orderBy("event_date")
-    totals = daily.withColumns({name: F.sum(name).over(to_date) for name in sums})
-    rates = totals.selectExpr("*", *(f"try_divide(l_{a}, v_{a}) AS ctr_{a}" for a in ARMS))
-    moments = (column for arm in ARMS for column in _linearized_moments(arm))
-    return rates.selectExpr(*keys, "event_date", *moments)
-
-
-def _linearized_moments(arm: str) -> list[str]:
-    n = f"n_{arm}"
-
-    def centred(a: str, b: str) -> str:
-        return f"double({n} * {a}{b}_{arm} - CAST({a}_{arm} AS decimal(19)) * {b}_{arm})"
-
-    squares = f"({centred('l', 'l')} + ctr_control * ctr_control * {centred('v', 'v')})"
-    spread = f"({squares} - 2 * ctr_control * {centred('l', 'v')})"
-    # What is left after the terms cancel down to their last bits is not variance.
-    exact = f"if({spread} <= 1e-14 * {squares}, 0, {spread})"
-    return [
-        n,
-        f"ctr_{arm}",
-        f"try_divide(try_divide(l_{arm} * double(v_control) - v_{arm} * double(l_control),"
-        f" v_control), {n}) AS mean_{arm}",
-        f"try_divide({exact}, {n} * ({n} - 1D)) AS var_{arm}",
-    ]

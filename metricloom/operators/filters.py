@@ -2,29 +2,28 @@
 
 from datetime import UTC, date, datetime, time, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.functions.clock import DAY, QUARTER_HOUR, as_utc, midnight, open_bucket
 
 
-def on_days(first: date | None, last: date | None) -> Column:
-    """Whether an event lies on the UTC days ``first`` to ``last``; ``None`` leaves an end open.
+def between_days(events: DataFrame, first: date | None, last: date | None) -> DataFrame:
+    """The events of the UTC days ``first`` to ``last`` inclusive; ``None`` leaves an end open.
 
-    The bounds are stated twice: ``time`` prunes row groups and ``event_date`` prunes partitions.
+    Each bound is stated twice: ``time`` prunes row groups and ``event_date`` prunes partitions.
     """
     instant, day = F.col("time"), F.col("event_date")
-    inside = F.lit(True)
     if first is not None:
-        inside &= (instant >= midnight(first)) & (day >= first)
+        events = events.where((instant >= midnight(first)) & (day >= first))
     if last is not None:
-        inside &= (instant <= datetime.combine(last, time.max, UTC)) & (day <= last)
-    return inside
+        events = events.where((instant <= datetime.combine(last, time.max, UTC)) & (day <= last))
+    return events
 
 
-def between_days(events: DataFrame, first: date | None, last: date | None) -> DataFrame:
-    """The events of the UTC days ``first`` to ``last`` inclusive."""
-    return events.where(on_days(first, last))
+def days_with_events(events: DataFrame) -> list[date]:
+    """The days that hold an event, oldest first. The calendar bounds their number."""
+    return sorted(day for (day,) in events.select("event_date").distinct().collect())
 
 
 def trailing_days(run_date: date, days: int) -> tuple[date, date]:

@@ -1,180 +1,186 @@
 """Forecast daily activity with damped local trend models.
 
-A *history* has one row per series, with the daily arrays ``event_date``, ``activity``, ``dau``
-and ``event_flag``. Candidates, folds and future days are rows that Spark fans out from it. Only
-the fit leaves the JVM: a fitted model is a struct of numbers, and predicting is plain SQL.
+A *history* has one row per series, with its days as the arrays ``event_date``, ``activity`` and
+the regressors. Candidates, folds and future days are rows that Spark fans out from it. Only the
+fit leaves the JVM: a fitted model is a struct of numbers, and predicting is column arithmetic.
 """
 
 from collections.abc import Sequence
 from datetime import date
-from itertools import product
 from statistics import NormalDist
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricloom.functions.arrays import one_row_each
+from metricloom.functions.arrays import array_total, one_row_each
 from metricloom.functions.clock import period_flag
-from metricloom.operators.kernels import batches, damped_trend
+from metricloom.operators.kernels import batches, damped_trend, posterior
 from metricloom.operators.kernels.damped_trend import DAMPING
+from metricloom.operators.layout import spread
 from metricloom.operators.metrics import ACTIVITY, FEED_USERS
 from metricloom.operators.series import daily_series, pack
 
-REGRESSORS = ("dau", "event_flag")
-# Model id -> global trend and regressors.
+
+class Candidate(NamedTuple):
+    """The shape of a model's global trend, and the regressors that it uses."""
+
+    global_trend: str
+    regressors: list[str]
+
+
+REGRESSORS = ["dau", "event_flag"]
 CANDIDATES = {
-    1: ("linear", ()),
-    2: ("loglinear", ()),
-    3: ("linear", ("dau",)),
-    4: ("loglinear", ("dau",)),
-    5: ("linear", ("dau", "event_flag")),
-    6: ("loglinear", ("dau", "event_flag")),
+    1: Candidate("linear", []),
+    2: Candidate("loglinear", []),
+    3: Candidate("linear", ["dau"]),
+    4: Candidate("loglinear", ["dau"]),
+    5: Candidate("linear", ["dau", "event_flag"]),
+    6: Candidate("loglinear", ["dau", "event_flag"]),
 }
+ALL_MODELS = tuple(CANDIDATES)
 HORIZON = 30
 PREDICTION = ("prediction_5", "prediction", "prediction_95")
 SMOOTHING_RATES = (0.1, 0.3, 0.5, 0.7, 0.9)
 POSTERIOR_DRAWS = 2_000
 
 _Z_95 = NormalDist().inv_cdf(0.95)
+_MODEL_INPUTS = ("activity", "is_loglinear", *REGRESSORS)
 _MODEL = """
     alpha double, beta double, global_level double, global_slope double,
     coefficients array<double>, local_level double, local_slope double, noise_sd double,
     slope_sd double, response_mean double, response_sd double,
     regressor_means array<double>, regressor_sds array<double>, days int, loglinear boolean"""
-_DRAWS = """
-    deviance array<double>, noise_sd array<double>, global_level array<double>,
-    global_slope array<double>, coefficients array<array<double>>"""
 
 
 def activity_history(
-    events: DataFrame, keys: Sequence[str], first: date, last: date, flagged: tuple[date, date]
+    events: DataFrame,
+    keys: Sequence[str],
+    first: date,
+    last: date,
+    flagged: tuple[date, date] | None = None,
 ) -> DataFrame:
-    """The history of each key with activity in the range; ``flagged`` days had a campaign.
+    """The history of each key with activity in the range; without keys, that of the whole app.
 
-    Without keys there is one history for the whole app, even if nothing happened.
+    With ``flagged``, the days of a campaign, it also has the regressors ``dau`` and
+    ``event_flag``. Leave that out where no model needs them, as DAU takes a shuffle per user.
     """
-    daily = daily_series(events, keys, {"activity": ACTIVITY, "dau": FEED_USERS}, first, last)
-    history = pack(daily.withColumn("event_flag", period_flag(F.col("event_date"), *flagged)), keys)
-    return history.where("array_max(activity) > 0") if keys else history
-
-
-def with_candidates(history: DataFrame, model_ids: Sequence[int] = tuple(CANDIDATES)) -> DataFrame:
-    """Each row once per candidate, with its ``model_id``, ``global_trend`` and ``regressors``."""
-    options = (
-        {"model_id": number, "global_trend": trend, "regressors": regressors}
-        for number, (trend, regressors) in CANDIDATES.items()
-        if number in model_ids
-    )
+    if flagged is None:
+        daily = daily_series(events, keys, {"activity": ACTIVITY}, first, last)
+    else:
+        daily = daily_series(events, keys, {"activity": ACTIVITY, "dau": FEED_USERS}, first, last)
+        daily = daily.withColumn("event_flag", period_flag(F.col("event_date"), *flagged))
+    history = pack(daily, keys)
+    return history.where(F.array_max("activity") > 0) if keys else history
+
+
+def with_candidates(history: DataFrame, model_ids: Sequence[int] = ALL_MODELS) -> DataFrame:
+    """Each row once per candidate. A regressor that it lacks is all 0, and so has no effect."""
+    options = ((number, *CANDIDATES[number]) for number in model_ids)
     fields = "model_id int, global_trend string, regressors array<string>"
-    return history.select("*", one_row_each(options, fields))
+    masked = {
+        name: F.when(F.array_contains("regressors", name), values).otherwise(_zeros())
+        for name, values in _regressors(model_ids).items()
+    }
+    return history.select("*", one_row_each(options, fields)).withColumns(
+        {"is_loglinear": F.col("global_trend") == "loglinear", **masked}
+    )
 
 
 def fitted_model() -> Column:
     """The activity model of a row of ``with_candidates``."""
-    return _fit(*_model_inputs())
+    return _fit(*_MODEL_INPUTS)
 
 
-def fit_models(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
+def fit_models(
+    history: DataFrame, keys: Sequence[str], model_ids: Sequence[int] = ALL_MODELS
+) -> DataFrame:
     """The model table: all that ``forecast`` needs of each candidate, its DAU model included."""
-    return candidates.select(
+    dau_model = _fit(_regressors(model_ids)["dau"], F.lit(False))
+    return with_candidates(history.withColumn("dau_model", dau_model), model_ids).select(
         *keys,
         "model_id",
         "global_trend",
         "regressors",
         F.array_max("event_date").alias("last_day"),
         fitted_model().alias("model"),
-        _fit(F.col("dau"), F.lit(False)).alias("dau_model"),
+        "dau_model",
     )
 
 
-def with_prediction(rows: DataFrame, dau: str, event_flag: str) -> DataFrame:
+def with_prediction(rows: DataFrame) -> DataFrame:
     """Add ``prediction`` = ``trend`` + ``regression`` for the day ``ahead`` of each ``model``.
 
-    ``dau`` and ``event_flag`` are SQL for the regressors' values on that day. The regression
-    part measures from the mean DAU and from a day without a campaign. Activity cannot be
-    negative, so the trend gives way where the sum would be.
+    ``dau`` and ``event_flag`` are that day's. The regression part measures from the mean DAU and
+    from a day without a campaign. Activity cannot be negative, so the trend gives way where the
+    sum would be.
     """
-    regression = (
-        f"model.coefficients[0] * ({dau} - model.regressor_means[0])"
-        f" + model.coefficients[1] * {event_flag}"
-    )
-    trend = f"{_trend('model')} - model.coefficients[1] * model.regressor_means[1]"
-    return (
-        rows.selectExpr("*", f"{regression} AS regression")
-        .selectExpr("*", f"greatest({trend}, 0 - regression) AS trend")
-        .selectExpr("*", "trend + regression AS prediction")
+    return _with_outlook(rows, "model").selectExpr(
+        "*",
+        """model.coefficients[0] * (dau - model.regressor_means[0])
+           + model.coefficients[1] * event_flag AS regression""",
+        """greatest(model_trend - model.coefficients[1] * model.regressor_means[1], 0 - regression)
+           AS trend""",
+        "trend + regression AS prediction",
     )
 
 
-def forecast(models: DataFrame, horizon: int = HORIZON) -> DataFrame:
+def forecast(models: DataFrame, keys: Sequence[str], horizon: int = HORIZON) -> DataFrame:
     """Each model's next days, with the 5th and 95th percentiles, assuming no campaign.
 
     Future DAU is itself forecast, and its uncertainty widens the bounds of models that use it.
     """
-    days = models.selectExpr("*", f"explode(sequence(1, {horizon}, 1)) AS ahead").selectExpr(
+    days = models.selectExpr("*", f"explode(sequence(1, {horizon}, 1)) AS ahead")
+    future = _with_outlook(days, "dau_model").selectExpr(
         "*",
-        "date_add(last_day, ahead) AS forecast_date",
-        f"greatest({_trend('dau_model')}, 0) AS dau_forecast",
+        "greatest(dau_model_trend, 0) AS dau",
+        "0 AS event_flag",
         "model.coefficients[0] AS dau_coefficient",
     )
-    variance = f"{_variance('model')} + pow(dau_coefficient, 2) * {_variance('dau_model')}"
-    return (
-        with_prediction(days, dau="dau_forecast", event_flag="0")
-        .selectExpr("*", f"{_Z_95}D * sqrt({variance}) AS margin")
-        .selectExpr(
-            "* EXCEPT (model, dau_model, last_day, ahead, margin)",
-            "greatest(prediction - margin, 0) AS prediction_5",
-            "prediction + margin AS prediction_95",
-        )
+    margin = f"{_Z_95}D * sqrt(model_variance + pow(dau_coefficient, 2) * dau_model_variance)"
+    return with_prediction(future).selectExpr(
+        *keys,
+        "model_id",
+        "global_trend",
+        "date_add(last_day, ahead) AS forecast_date",
+        "dau AS dau_forecast",
+        "dau_coefficient",
+        "trend",
+        "regression",
+        f"greatest(prediction - {margin}, 0) AS prediction_5",
+        "prediction",
+        f"prediction + {margin} AS prediction_95",
     )
 
 
 def coefficients(models: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each model's regressors with the activity that one more unit adds, also standardized."""
-    terms = ", ".join(
-        f"'{name}', model.regressor_sds[{place}], model.coefficients[{place}]"
-        for place, name in enumerate(REGRESSORS)
-    )
-    stacked = models.selectExpr(
-        "*", f"stack({len(REGRESSORS)}, {terms}) AS (regressor, regressor_sd, coefficient)"
-    )
-    return stacked.where("array_contains(regressors, regressor)").selectExpr(
+    terms = models.select("*", F.posexplode(F.lit(REGRESSORS)).alias("place", "regressor"))
+    return terms.where("array_contains(regressors, regressor)").selectExpr(
         *keys,
         "model_id",
         "regressor",
-        "regressor_sd",
+        "model.regressor_sds[place] AS regressor_sd",
         "model.response_sd AS activity_sd",
-        "coefficient",
-        "try_divide(coefficient * regressor_sd, model.response_sd) AS standardized",
+        "model.coefficients[place] AS coefficient",
+        "try_divide(coefficient * regressor_sd, activity_sd) AS standardized",
     )
 
 
-def posterior_draws(
-    candidates: DataFrame,
-    keys: Sequence[str],
-    tempered: bool = False,
-    draws: int = POSTERIOR_DRAWS,
-    seed: int = 0,
+def rank_by_wbic(
+    candidates: DataFrame, keys: Sequence[str], draws: int = POSTERIOR_DRAWS, seed: int = 0
 ) -> DataFrame:
-    """One row per candidate and draw of its parameters, with the ``deviance`` under them."""
-    kernel = batches.fit_in_chunks(damped_trend.sample, draws=draws, tempered=tempered, seed=seed)
-    sampled = candidates.withColumn("draws", F.arrow_udf(kernel, _DRAWS)(*_model_inputs()))
-    kept = [*keys, "model_id", "regressors"]
-    return sampled.selectExpr(*kept, "draws.*").selectExpr(
-        *kept, "inline(arrays_zip(deviance, noise_sd, global_level, global_slope, coefficients))"
-    )
-
-
-def wbic(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rank each series' candidates by WBIC (Watanabe 2013); lower is better.
 
     It is the mean deviance under the posterior at temperature ln(days), and null for a constant
-    series, which every model fits perfectly. ``delta`` is the distance to the best model.
+    series, which every model fits perfectly. ``delta`` is the distance to the best model, and
+    few ``effective_draws`` warn of a rough estimate.
     """
-    draws = posterior_draws(candidates, keys, tempered=True)
-    scores = draws.groupBy(*keys, "model_id").agg(F.avg("deviance").alias("wbic"))
+    kernel = batches.fit_in_chunks(posterior.wbic, draws=draws, seed=seed)
+    score = F.arrow_udf(kernel, "wbic double, effective_draws double")
+    scored = candidates.withColumn("score", score(*_MODEL_INPUTS))
     best_first = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("wbic"), "model_id")
-    return scores.withColumns(
+    return scored.select(*keys, "model_id", "score.*").withColumns(
         {
             "delta": F.col("wbic") - F.first("wbic").over(best_first),
             "place": F.row_number().over(best_first),
@@ -182,24 +188,26 @@ def wbic(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def parameter_summary(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
+def parameter_summary(
+    candidates: DataFrame, keys: Sequence[str], draws: int = POSTERIOR_DRAWS, seed: int = 0
+) -> DataFrame:
     """The posterior mean, deviation and percentiles of each candidate's parameters."""
-    own = ("noise_sd", "global_level", "global_slope")
-    values = [f"'{name}', {name}, true" for name in own] + [
-        f"'{name}', coefficients[{place}], array_contains(regressors, '{name}')"
-        for place, name in enumerate(REGRESSORS)
-    ]
-    draws = posterior_draws(candidates, keys).selectExpr(
-        *keys, "model_id", f"stack({len(values)}, {', '.join(values)}) AS (parameter, value, used)"
+    statistics = ("mean", "sd", "q05", "median", "q95")
+    shared = ["noise_sd", "global_level", "global_slope"]
+    schema = "".join(f"{name} array<double>, " for name in statistics) + "effective_draws double"
+    kernel = batches.fit_in_chunks(posterior.summarize, draws=draws, seed=seed)
+    summarized = spread(candidates, keys).withColumn(
+        "summary", F.arrow_udf(kernel, schema)(*_MODEL_INPUTS)
     )
-    points = F.percentile("value", [0.05, 0.5, 0.95])
     return (
-        draws.where("used")
-        .groupBy(*keys, "model_id", "parameter")
-        .agg(
-            F.avg("value").alias("mean"),
-            F.stddev_samp("value").alias("sd"),
-            *(points[place].alias(name) for place, name in enumerate(("q05", "median", "q95"))),
+        summarized.select("*", F.posexplode(F.lit(shared + REGRESSORS)).alias("place", "parameter"))
+        .where(F.col("parameter").isin(shared) | F.array_contains("regressors", F.col("parameter")))
+        .selectExpr(
+            *keys,
+            "model_id",
+            "parameter",
+            *(f"summary.{name}[place] AS {name}" for name in statistics),
+            "summary.effective_draws",
         )
     )
 
@@ -212,71 +220,81 @@ def tune_smoothing(
     Every pair of ``rates`` is tried as (alpha, beta); near ties go to the smallest. This is the
     simple two-step estimate, without priors or regressors.
     """
-    points = history.selectExpr(*keys, "posexplode(activity) AS (day, value)")
-    lines = points.groupBy(*keys).agg(
-        F.expr("regr_intercept(value, day) AS global_level"),
-        F.expr("regr_slope(value, day) AS global_slope"),
-        F.expr("sort_array(collect_list(struct(day, value))) AS points"),
-    )
-    pairs = ({"alpha": alpha, "beta": beta} for alpha, beta in product(rates, rates))
-    expected = f"(s.local_level + {DAMPING}D * s.local_slope)"
-    error = f"(point.value - global_level - global_slope * point.day - {expected})"
-    smoothing = f"""aggregate(
-        points,
-        struct(0D AS local_level, 0D AS local_slope, 0D AS sse),
-        (s, point) -> struct(
-            {expected} + alpha * {error} AS local_level,
-            {DAMPING}D * s.local_slope + alpha * beta * {error} AS local_slope,
-            s.sse + pow({error}, 2) AS sse))"""
-    trials = lines.select("*", one_row_each(pairs, "alpha double, beta double")).selectExpr(
-        *keys, "alpha", "beta", "global_level", "global_slope", f"inline(array({smoothing}))"
+
+    def state(level: Column, slope: Column, sse: Column) -> Column:
+        return F.struct(level.alias("local_level"), slope.alias("local_slope"), sse.alias("sse"))
+
+    def smooth(before: Column, remainder: Column) -> Column:
+        slope = DAMPING * before["local_slope"]
+        level = before["local_level"] + slope
+        error = remainder - level
+        step = F.col("alpha") * error
+        return state(level + step, slope + F.col("beta") * step, before["sse"] + error * error)
+
+    each_rate, zero = F.explode(F.lit(list(rates))), F.lit(0.0)
+    trials = (
+        _with_line(history)
+        .withColumn("alpha", each_rate)
+        .withColumn("beta", each_rate)
+        .withColumn("final", F.aggregate("remainders", state(zero, zero, zero), smooth))
+        .select(*keys, "alpha", "beta", "global_level", "global_slope", "final.*")
     )
     series = Window.partitionBy(*keys)
-    best = trials.withColumn("least", F.min("sse").over(series)).where(
+    near_best = trials.withColumn("least", F.min("sse").over(series)).where(
         "sse - least <= 1e-9 * (1 + least)"
     )
-    ranked = best.withColumn("place", F.row_number().over(series.orderBy("alpha", "beta")))
+    ranked = near_best.withColumn("place", F.row_number().over(series.orderBy("alpha", "beta")))
     return ranked.where("place = 1").drop("least", "place")
 
 
-def _fit(*inputs: Column) -> Column:
-    return F.arrow_udf(batches.fit_in_chunks(damped_trend.fit), _MODEL)(*inputs)
-
-
-def _model_inputs() -> list[Column]:
-    """The fit's arguments. A regressor that a candidate lacks is constant, which gives it a 0."""
-    regressors = (
-        f"if(array_contains(regressors, '{name}'), {name}, array_repeat(0, size(activity)))"
-        for name in REGRESSORS
+def _with_line(history: DataFrame) -> DataFrame:
+    """Add the least-squares line through the activity, and the ``remainders`` around it."""
+    days, level, slope = F.size("activity"), F.col("global_level"), F.col("global_slope")
+    middle = (days - 1) / 2
+    moment = array_total(F.transform("activity", lambda value, day: value * (day - middle)))
+    remainders = F.transform("activity", lambda value, day: value - level - slope * day)
+    return (
+        history.withColumn("global_slope", F.try_divide(12 * moment, days**3 - days))
+        .withColumn("global_level", array_total("activity") / days - slope * middle)
+        .withColumn("remainders", remainders)
     )
-    return [F.expr(sql) for sql in ("activity", "global_trend = 'loglinear'", *regressors)]
 
 
-def _clock(model: str, ahead: str) -> str:
-    day = f"({model}.days - 1 + {ahead})"
-    return f"if({model}.loglinear, log1p({day}), {day})"
+def _fit(*inputs: Column | str) -> Column:
+    return F.arrow_udf(batches.fit_in_chunks(damped_trend.fit), _MODEL)(*inputs)
 
 
-def _damped_sum(rate: float, terms: str) -> str:
-    """SQL for rate + rate^2 + ... over a number of terms."""
-    return f"({rate / (1 - rate)}D * (1 - pow({rate}D, {terms})))"
+def _regressors(model_ids: Sequence[int]) -> dict[str, Column]:
+    """Each regressor's days. One that none of the models uses need not be in the history."""
+    used = {name for number in model_ids for name in CANDIDATES[number].regressors}
+    return {name: F.col(name) if name in used else _zeros() for name in REGRESSORS}
 
 
-def _trend(model: str) -> str:
-    return (
-        f"({model}.global_level + {model}.global_slope * {_clock(model, 'ahead')}"
-        f" + {model}.local_level + {model}.local_slope * {_damped_sum(DAMPING, 'ahead')})"
-    )
+def _zeros() -> Column:
+    return F.expr("array_repeat(0, size(activity))")
+
 
+def _with_outlook(rows: DataFrame, model: str) -> DataFrame:
+    """Add ``<model>_trend`` and ``<model>_variance`` for the day ``ahead`` of a fitted model.
 
-def _variance(model: str) -> str:
-    """SQL for the variance ``ahead`` days on: an error lives on as ``lasting - fading * d^j``."""
-    fading = f"({model}.alpha * {model}.beta * {DAMPING / (1 - DAMPING)}D)"
-    lasting = f"({model}.alpha + {fading})"
-    carried = (
-        f"(ahead - 1) * pow({lasting}, 2)"
-        f" - 2 * {lasting} * {fading} * {_damped_sum(DAMPING, 'ahead - 1')}"
-        f" + pow({fading}, 2) * {_damped_sum(DAMPING**2, 'ahead - 1')}"
+    The variance comes from that day's noise, from the unsure global slope, and from the errors
+    of the days between, of which ``lasting - fading * damping^j`` remains after j days.
+    """
+    steps = rows.selectExpr("*", f"{model}.*", f"{DAMPING}D AS damping").selectExpr(
+        "*",
+        "if(loglinear, ln(days), days - 1) AS last_clock",
+        "if(loglinear, ln(days + ahead), days + ahead - 1) AS clock",
+        "alpha * beta * damping / (1 - damping) AS fading",
+        "alpha + fading AS lasting",
+        """(ahead - 1) * pow(lasting, 2)
+           - 2 * lasting * fading * (damping - pow(damping, ahead)) / (1 - damping)
+           + pow(fading, 2) * (pow(damping, 2) - pow(damping, 2 * ahead)) / (1 - pow(damping, 2))
+           AS carried""",
+    )
+    return steps.selectExpr(
+        *rows.columns,
+        f"""global_level + global_slope * clock + local_level
+            + local_slope * damping * (1 - pow(damping, ahead)) / (1 - damping) AS {model}_trend""",
+        f"""pow(noise_sd, 2) * (1 + carried) + pow(slope_sd * (clock - last_clock), 2)
+            AS {model}_variance""",
     )
-    drift = f"{model}.slope_sd * ({_clock(model, 'ahead')} - {_clock(model, '0')})"
-    return f"(pow({model}.noise_sd, 2) * (1 + {carried}) + pow({drift}, 2))"

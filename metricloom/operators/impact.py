@@ -1,8 +1,9 @@
 """Estimate what an event changed, by comparing with a model of the days before it.
 
 The approach is that of Brodersen et al. (2015), *Inferring causal impact using Bayesian
-structural time-series models*, with variances at their most likely values. The input has one
-row per series, with arrays of daily values whose first ``training_days`` precede the event.
+structural time-series models*, with a grid of variances in place of their sampler. The input has
+one row per series, with arrays of daily values whose first ``training_days`` precede the event.
+Days after training are numbered from 1.
 """
 
 from collections.abc import Sequence
@@ -11,96 +12,70 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metricloom.functions.arrays import array_total, dot
 from metricloom.functions.tails import normal_tail
 from metricloom.operators.kernels import batches, state_space
 
 CONFIDENCE = 0.95
 
-_FIT = (
-    "noise_var double, level_ratio double, slope_ratio double, log_likelihood double,"
-    " state array<double>, covariance array<double>"
-)
+_Z = NormalDist().inv_cdf((1 + CONFIDENCE) / 2)
+_FIT = """
+    noise_var double, level_step_var double, slope_step_var double, log_likelihood double,
+    state array<double>, covariance array<array<double>>"""
 
 
-def counterfactual(values: Column | str, trend: bool, covariates: Sequence[str] = ()) -> Column:
+def counterfactual(
+    values: str, trend: bool, covariates: Sequence[str] = (), most_likely: bool = False
+) -> Column:
     """A local level model, or one with a local ``trend``, fitted to the training days alone.
 
     Null values are missing days. ``state`` holds the level, the slope and one coefficient per
-    covariate after the last training day, and ``covariance`` their covariances row by row.
+    covariate after the last training day, and ``covariance`` is their covariance matrix. A few
+    weeks cannot pin the variances down, so by default all plausible ones are blended; the single
+    ``most_likely`` model gives intervals that are too narrow.
     """
-    fit = F.arrow_udf(batches.fit_in_chunks(state_space.fit, trend=trend), _FIT)
-    return fit(*(F.slice(series, 1, "training_days") for series in (values, *covariates)))
+    kernel = batches.fit_in_chunks(state_space.fit, trend=trend, most_likely=most_likely)
+    training = (F.slice(series, 1, "training_days") for series in (values, *covariates))
+    return F.arrow_udf(kernel, _FIT)(*training)
 
 
 def with_effect(
-    fitted: DataFrame,
-    values: str,
-    first: Column,
-    last: Column,
-    covariates: Sequence[str] = (),
-    confidence: float = CONFIDENCE,
+    fitted: DataFrame, values: str, first: Column, last: Column, covariates: Sequence[str] = ()
 ) -> DataFrame:
-    """Compare the total of days ``first`` to ``last`` after training (from 1) with the ``fit``.
+    """Compare the total of days ``first`` to ``last`` with what the model in ``fit`` expects.
 
-    Adds ``actual``, ``predicted`` with its interval ``low``..``high``, ``effect``,
-    ``relative_effect``, ``margin`` (half the interval) and ``significant``. Errors of different
-    days share the same drift, so their variance is derived for the total and not summed by day.
+    Adds ``actual``, ``predicted`` with its interval ``low``..``high``, ``margin`` (half of that
+    interval), ``effect``, ``relative_effect`` and ``significant``.
     """
-
-    def total(series: str) -> str:
-        days = f"slice({series}, training_days + int(gap) + 1, int(days))"
-        return f"aggregate({days}, 0D, (total, value) -> total + value)"
-
-    def squares(n: str) -> str:
-        return f"{n} * ({n} + 1) * (2 * {n} + 1) / 6"
-
-    # How strongly each state, and each later step of the level and the slope, moves the total.
-    loadings = ", ".join(["days", "days * middle", *map(total, covariates)])
-    level_steps = f"gap * days * days + {squares('days')}"
-    slope_steps = (
-        f"days * days * (gap * middle * (middle - gap - 1) + {squares('gap')})"
-        " + (days - 1) * days * (days + 1) * (3 * days * days - 2) / 60"
-    )
-    state_variance = """aggregate(
-        transform(fit.covariance, (cell, i) ->
-            cell * loadings[int(i div size(fit.state))] * loadings[i % size(fit.state)]),
-        0D, (total, term) -> total + term)"""
-    variance = (
-        f"greatest({state_variance}, 0) + fit.noise_var"
-        f" * (days + fit.level_ratio * ({level_steps}) + fit.slope_ratio * ({slope_steps}))"
-    )
-    span = {
-        "gap": (first - 1).cast("double"),
-        "days": (last - first + 1).cast("double"),
-        "middle": (first + last) / 2,
+    fit, days = F.col("fit"), last - first + 1
+
+    def total(series: str) -> Column:
+        return array_total(F.slice(series, F.col("training_days") + first, days))
+
+    # How often the level, the slope and each coefficient enter the total.
+    loadings = F.array(days, (first + last) / 2 * days, *map(total, covariates))
+    from_state = dot(loadings, F.transform(fit["covariance"], lambda row: dot(row, loadings)))
+    variance = F.abs(from_state) + fit["noise_var"] * days + _drift(fit, first, last)
+    estimates = {
+        "actual": total(values),
+        "predicted": dot(loadings, fit["state"]),
+        "margin": _Z * F.sqrt(variance),
     }
-    return (
-        fitted.withColumns(span)
-        .selectExpr("*", f"array({loadings}) AS loadings")
-        .selectExpr(
-            *fitted.columns,
-            f"{total(values)} AS actual",
-            """aggregate(transform(fit.state, (mean, i) -> mean * loadings[i]),
-                         0D, (total, term) -> total + term) AS predicted""",
-            f"{_quantile(confidence)}D * sqrt({variance}) AS margin",
-        )
-        .selectExpr(
-            "*",
-            "predicted - margin AS low",
-            "predicted + margin AS high",
-            "actual - predicted AS effect",
-            "try_divide(actual - predicted, predicted) AS relative_effect",
-            "actual < predicted - margin OR actual > predicted + margin AS significant",
-        )
+    return fitted.withColumns(estimates).selectExpr(
+        "*",
+        "predicted - margin AS low",
+        "predicted + margin AS high",
+        "actual - predicted AS effect",
+        "try_divide(effect, predicted) AS relative_effect",
+        "actual < low OR actual > high AS significant",
     )
 
 
 def total_effect(
     fitted: DataFrame, values: str, covariates: Sequence[str] = (), first: int = 1
 ) -> DataFrame:
-    """``with_effect`` from day ``first`` after training to the end of the series."""
-    last = F.size(values) - F.col("training_days")
-    return with_effect(fitted, values, F.lit(first), last, covariates)
+    """``with_effect`` from day ``first`` to the end of the series."""
+    return with_effect(fitted, values, F.lit(first), _last_day(values), covariates)
 
 
 def daily_effects(
@@ -111,8 +86,8 @@ def daily_effects(
     first: int = 1,
 ) -> DataFrame:
     """One row per day of ``total_effect``, with that day's effect and the effect up to it."""
-    last = f"size({values}) - training_days"
-    days, day = fitted.selectExpr("*", f"explode(sequence({first}, {last})) AS day"), F.col("day")
+    day = F.col("day")
+    days = fitted.withColumn("day", F.explode(F.sequence(F.lit(first), _last_day(values))))
     to_date = with_effect(days, values, F.lit(first), day, covariates).selectExpr(
         *days.columns,
         "actual AS cumulative_actual",
@@ -122,7 +97,7 @@ def daily_effects(
     )
     return with_effect(to_date, values, day, day, covariates).selectExpr(
         *keys,
-        "event_date[training_days + day - 1] AS event_date",
+        "element_at(event_date, training_days + day) AS event_date",
         "actual",
         "cumulative_actual",
         "predicted",
@@ -135,11 +110,11 @@ def daily_effects(
     )
 
 
-def tail_probability(confidence: float = CONFIDENCE) -> Column:
+def tail_probability() -> Column:
     """The chance of an effect at least this large, in this direction, had nothing happened."""
-    size, margin = F.abs("effect"), F.col("margin")
-    certain = F.when(size > 0, 0.0).otherwise(0.5)
-    return F.coalesce(normal_tail(F.try_divide(size * _quantile(confidence), margin)), certain)
+    size = F.abs("effect")
+    without_noise = F.when(size > 0, 0.0).otherwise(0.5)
+    return F.coalesce(normal_tail(F.try_divide(size * _Z, "margin")), without_noise)
 
 
 def track_trend(
@@ -147,41 +122,60 @@ def track_trend(
     keys: Sequence[str],
     values: str,
     noise_var: float = 1.0,
-    level_var: float = 0.1,
-    slope_var: float = 0.001,
+    level_step_var: float = 0.1,
+    slope_step_var: float = 0.001,
 ) -> DataFrame:
     """The level and slope of each series on every day, given the days up to that one.
 
     This is the Kalman filter of a local linear trend with known variances. It starts at the
     first value with no slope, both with variance 1.
     """
+    names = ("predicted", "level", "slope", "level_var", "covariance", "slope_var")
+
+    def state(*parts: Column) -> Column:
+        fields = ", ".join(f"{name} double" for name in names)
+        return F.struct(*parts).cast(f"struct<{fields}>")
+
+    def step(states: Column, value: Column) -> Column:
+        before = F.element_at(states, -1)
+        level, slope, level_var, covariance, slope_var = (before[name] for name in names[1:])
+        predicted = level + slope
+        level_var += 2 * covariance + slope_var + level_step_var
+        covariance += slope_var
+        spread = level_var + noise_var
+        level_gain, slope_gain = level_var / spread, covariance / spread
+        updated = state(
+            predicted,
+            predicted + level_gain * (value - predicted),
+            slope + slope_gain * (value - predicted),
+            level_gain * noise_var,
+            slope_gain * noise_var,
+            slope_var + slope_step_var - slope_gain * covariance,
+        )
+        return F.concat(states, F.array(updated))
 
-    def state(*parts: str) -> str:
-        names = ("predicted", "level", "slope", "level_var", "link", "slope_var")
-        return f"struct({', '.join(f'{p} AS {n}' for p, n in zip(parts, names, strict=True))})"
-
-    ahead = f"(s.level_var + 2 * s.link + s.slope_var + {level_var}D)"
-    link, spread = "(s.link + s.slope_var)", f"({ahead} + {noise_var}D)"
-    surprise = f"(value - s.level - s.slope) / {spread}"
-    start = state("double(NULL)", f"double({values}[0])", "0D", "1D", "0D", "1D")
-    update = state(
-        "s.level + s.slope",
-        f"s.level + s.slope + {ahead} * {surprise}",
-        f"s.slope + {link} * {surprise}",
-        f"{ahead} * {noise_var}D / {spread}",
-        f"{link} * {noise_var}D / {spread}",
-        f"s.slope_var + {slope_var}D - {link} * {link} / {spread}",
-    )
-    states = f"""aggregate(
-        slice({values}, 2, size({values})),
-        array({start}),
-        (states, value) -> concat(states, transform(slice(states, -1, 1), s -> {update})))"""
-    return (
-        packed.selectExpr("*", f"{states} AS state")
-        .selectExpr(*keys, f"inline(arrays_zip(event_date, {values}, state))")
-        .selectExpr(*keys, "event_date", values, "state.* EXCEPT (link, slope_var)")
+    start = state(F.lit(None), F.col(values)[0], F.lit(0), F.lit(1), F.lit(0), F.lit(1))
+    states = F.aggregate(F.slice(values, 2, F.size(values)), F.array(start), step)
+    days = packed.withColumn("state", states).select(
+        *keys, F.inline(F.arrays_zip("event_date", values, "state"))
     )
+    return days.select(*keys, "event_date", values, "state.*").drop("covariance", "slope_var")
+
+
+def _drift(fit: Column, first: Column, last: Column) -> Column:
+    """The variance that future steps of the level and the slope add to a total.
+
+    A step moves every later day, so the errors of the days are correlated and their variances
+    must not simply be summed.
+    """
+
+    def of_step(day: Column) -> Column:
+        since = F.greatest(day, first)
+        days_moved, mean_distance = last - since + 1, (since + last) / 2 - day
+        return days_moved**2 * (fit["level_step_var"] + fit["slope_step_var"] * mean_distance**2)
+
+    return array_total(F.transform(F.sequence(F.lit(1), last), of_step))
 
 
-def _quantile(confidence: float) -> float:
-    return NormalDist().inv_cdf((1 + confidence) / 2)
+def _last_day(values: str) -> Column:
+    return F.size(values) - F.col("training_days")

@@ -1,10 +1,12 @@
 """The damped local trend model (Ng et al. 2020, arXiv:2004.08492) with Gaussian errors.
 
-    value = global_level + global_slope * g(day) + coefficients . regressors + local part
+    value = global_level + global_slope * clock(day) + coefficients . regressors + local part
 
 The local part is damped exponential smoothing. For fixed smoothing rates its one-step errors
 are linear in all other parameters, so each pair of rates is a small Bayesian regression. Priors
 apply to standardized data, which makes a fit independent of the units.
+
+Arrays have the series on their first axis and, where it matters, the rates on their second.
 """
 
 from itertools import product
@@ -13,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 
 DAMPING = 0.8
+# The pairs of smoothing rates, for the local level and the local slope, that a fit tries.
 ALPHAS, BETAS = np.array(list(product((0.02, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9), (0.02, 0.1, 0.3)))).T
 
 # Prior standard deviations around 0; coefficients are also kept non-negative.
@@ -20,116 +23,73 @@ LEVEL_PRIOR, SLOPE_PRIOR, COEFFICIENT_PRIOR = 1.0, 0.5, 1.0
 # Keeps the algebra defined when a model fits exactly.
 LEAST_NOISE = 1e-10
 
+# The order of a regression's columns. Its parameters are those of all but the response.
+REGRESSORS, ONES, CLOCK, RESPONSE = slice(-3), -3, -2, -1
+
 
-class _Regression(NamedTuple):
-    """Standardized columns (regressors..., level, slope, response), smoothed under every rate."""
+class Regression(NamedTuple):
+    """Standardized columns after smoothing under every pair of rates."""
 
     days: int
     centre: np.ndarray
     scale: np.ndarray
-    gram: np.ndarray
+    error_products: np.ndarray
     local_level: np.ndarray
     local_slope: np.ndarray
-    prior: np.ndarray
+    prior_precision: np.ndarray
+
+
+class Peak(NamedTuple):
+    """The posterior's highest point, its curvature and its log mass, for every pair of rates."""
+
+    parameters: np.ndarray
+    precision: np.ndarray
+    log_evidence: np.ndarray
 
 
 def fit(values: np.ndarray, loglinear: np.ndarray, *regressors: np.ndarray) -> dict:
     """The most probable rates and parameters of each series, and its final local state."""
-    problem = _regression(values, loglinear, regressors)
-    noise = _rough_noise(problem)
-    precision = problem.gram[..., :-1, :-1] / noise[..., None, None] + problem.prior
-    pull = problem.gram[..., :-1, -1] / noise[..., None]
-    theta = _non_negative_mode(precision, pull, len(regressors))
-    squares = _squared_errors(problem.gram, theta)
-    evidence = -(
-        problem.days * np.log(noise)
-        + squares / noise
-        + np.einsum("...i,ij,...j", theta, problem.prior, theta)
-        + np.linalg.slogdet(precision).logabsdet
-    )
-
-    best = (np.arange(len(values)), evidence.round(6).argmax(axis=1))
-    unit, weights = problem.scale[:, -1], _error_weights(theta[best])
-    slope_variance = np.linalg.inv(precision[best])[:, -1, -1]
-    freedom = np.maximum(problem.days - 2 - (theta[best][:, :-2] > 0).sum(axis=1), 1)
+    problem = smooth_columns(values, loglinear, *regressors)
+    peak = find_peak(problem)
+    rates = peak.log_evidence.round(6).argmax(axis=1)
+    best = (np.arange(len(values)), rates)
+
+    parameters, unit = peak.parameters[best], problem.scale[:, RESPONSE]
+    weights = _column_weights(parameters)
+    freedom = np.maximum(problem.days - 2 - (weights[:, REGRESSORS] != 0).sum(axis=1), 1)
+    noise = squared_errors(problem.error_products[best], parameters) / freedom
+    slope_variance = np.linalg.inv(peak.precision[best])[:, -1, -1]
+    level, slope, coefficients = in_own_units(problem, parameters[:, None])
     return {
-        "alpha": ALPHAS[best[1]],
-        "beta": BETAS[best[1]],
-        **{name: draws[:, 0] for name, draws in _in_units(problem, theta[best][:, None]).items()},
-        "local_level": (problem.local_level[best] * weights).sum(axis=1) * unit,
-        "local_slope": (problem.local_slope[best] * weights).sum(axis=1) * unit,
-        "noise_sd": np.sqrt(squares[best] / freedom) * unit,
-        "slope_sd": np.sqrt(slope_variance) * unit / _or_one(problem.scale[:, -2]),
-        "response_mean": problem.centre[:, -1],
+        "alpha": ALPHAS[rates],
+        "beta": BETAS[rates],
+        "global_level": level[:, 0],
+        "global_slope": slope[:, 0],
+        "coefficients": coefficients[:, 0],
+        "local_level": np.vecdot(problem.local_level[best], weights) * unit,
+        "local_slope": np.vecdot(problem.local_slope[best], weights) * unit,
+        "noise_sd": np.sqrt(noise) * unit,
+        "slope_sd": np.sqrt(slope_variance) * unit / _or_one(problem.scale[:, CLOCK]),
+        "response_mean": problem.centre[:, RESPONSE],
         "response_sd": unit,
-        "regressor_means": problem.centre[:, :-3],
-        "regressor_sds": problem.scale[:, :-3],
+        "regressor_means": problem.centre[:, REGRESSORS],
+        "regressor_sds": problem.scale[:, REGRESSORS],
         "days": np.full(len(values), problem.days, np.int32),
         "loglinear": loglinear,
     }
 
 
-def sample(
-    values: np.ndarray,
-    loglinear: np.ndarray,
-    *regressors: np.ndarray,
-    draws: int,
-    tempered: bool,
-    seed: int,
-) -> dict:
-    """Draws from each series' posterior, by importance sampling and resampling.
-
-    ``tempered`` raises the likelihood to 1 / ln(days), as WBIC asks. All series share one set
-    of random numbers, so a result depends on its own series only and models compare fairly.
-    """
-    problem = _regression(values, loglinear, regressors)
-    series, size = np.arange(len(values))[:, None], len(problem.prior)
-    power = 1 / np.log(max(problem.days, 3)) if tempered else 1.0
-    generator = np.random.default_rng(seed)
-
-    # Propose rates and noise from the posterior as it would be under flat priors ...
-    freedom = max(power * problem.days - size, 1.0)
-    squares = power * _rough_noise(problem) * max(problem.days - size, 1)
-    curvature = problem.gram[..., :-1, :-1] * (power * freedom / squares)[..., None, None]
-    volume = np.linalg.slogdet(curvature + problem.prior).logabsdet
-    chance = _normalized(-(power * problem.days * np.log(squares) + volume) / 2)
-    chance = 0.9 * chance + 0.1 / len(ALPHAS)
-    rates = (series, _pick(chance, generator.random(draws)))
-    chi = generator.chisquare(freedom, draws)
-    noise, gram = squares[rates] / chi, problem.gram[rates]
-    log_weight = -np.log(chance[rates]) - (freedom * np.log(chi) - chi) / 2
-
-    # ... then the parameters one by one, from logistic curves that stop at a coefficient's 0.
-    covariance = np.linalg.inv(gram[..., :-1, :-1] * (power / noise)[..., None, None] + problem.prior)
-    theta = np.einsum("...ij,...j", covariance, gram[..., :-1, -1]) * (power / noise)[..., None]
-    root = np.linalg.cholesky(covariance) * 0.6
-    for place in range(size):
-        width = root[..., place, place]
-        log_mass = -np.logaddexp(0, -theta[..., place] / width) if place < len(regressors) else 0
-        log_tail = np.log(generator.random(draws)) + log_mass
-        log_head = np.log1p(-np.exp(log_tail))
-        theta += root[..., place] * (log_head - log_tail)[..., None]
-        log_weight -= log_head + log_tail - log_mass - np.log(width)
-
-    deviance = problem.days * np.log(2 * np.pi * noise) + _squared_errors(gram, theta) / noise
-    log_weight -= (power * deviance + np.einsum("...i,ij,...j", theta, problem.prior, theta)) / 2
-    kept = (series, _pick(_normalized(log_weight), (np.arange(draws) + 0.5) / draws))
-    unit = problem.scale[:, -1:]
-    return {
-        "deviance": deviance[kept] + 2 * problem.days * np.log(np.where(unit > 0, unit, np.nan)),
-        "noise_sd": np.sqrt(noise[kept]) * unit,
-        **_in_units(problem, theta[kept]),
-    }
-
-
-def _regression(values: np.ndarray, loglinear: np.ndarray, regressors: tuple) -> _Regression:
+def smooth_columns(
+    values: np.ndarray, loglinear: np.ndarray, *regressors: np.ndarray
+) -> Regression:
+    """Standardize the columns and run each through the smoothing. A constant one becomes 0."""
     series, days = values.shape
     clock = np.where(loglinear[:, None], np.log1p(np.arange(days)), np.arange(days))
     columns = np.stack([*regressors, np.zeros_like(values), clock, values], axis=-1)
     centre = columns.mean(axis=1)
     scale = columns.std(axis=1, ddof=int(days > 1)) * (np.ptp(columns, axis=1) > 0)
     columns = (columns - centre[:, None]) / _or_one(scale)[:, None] * (scale > 0)[:, None]
-    columns[..., -3] = 1
+    columns[..., ONES] = 1
 
     level, slope = np.zeros((2, series, len(ALPHAS), columns.shape[-1]))
     errors = np.empty((days, *level.shape))
@@ -140,62 +100,68 @@ def _regression(values: np.ndarray, loglinear: np.ndarray, regressors: tuple) ->
         level += ALPHAS[:, None] * errors[day]
         slope += (ALPHAS * BETAS)[:, None] * errors[day]
     errors = np.ascontiguousarray(np.moveaxis(errors, 0, -1))
-    spreads = np.array([*[COEFFICIENT_PRIOR] * len(regressors), LEVEL_PRIOR, SLOPE_PRIOR])
-    return _Regression(days, centre, scale, errors @ errors.mT, level, slope, np.diag(spreads**-2))
+    priors = np.array([*[COEFFICIENT_PRIOR] * len(regressors), LEVEL_PRIOR, SLOPE_PRIOR])
+    return Regression(days, centre, scale, errors @ errors.mT, level, slope, priors**-2)
 
 
-def _rough_noise(problem: _Regression) -> np.ndarray:
-    """The noise variance that plain least squares leaves, under every pair of rates."""
-    system = problem.gram[..., :-1, :-1] + 1e-6 * problem.prior
-    theta = np.linalg.solve(system, problem.gram[..., :-1, -1:])[..., 0]
-    freedom = np.maximum(problem.days - 1 - (problem.scale[:, :-1] > 0).sum(axis=1), 1)
-    return np.maximum(_squared_errors(problem.gram, theta) / freedom[:, None], LEAST_NOISE)
+def find_peak(problem: Regression, power: float = 1.0) -> Peak:
+    """Laplace's approximation to the posterior, with the likelihood raised to ``power``."""
+    noise = _rough_noise(problem)
+    weighted = problem.error_products * (power / noise)[..., None, None]
+    precision = weighted[..., :RESPONSE, :RESPONSE] + np.diag(problem.prior_precision)
+    parameters = _non_negative_mode(precision, weighted[..., :RESPONSE, RESPONSE])
+    misfit = squared_errors(problem.error_products, parameters) / noise
+    cost = (
+        power * (problem.days * np.log(noise) + misfit)
+        + parameters**2 @ problem.prior_precision
+        + np.linalg.slogdet(precision).logabsdet
+    )
+    return Peak(parameters, precision, -cost / 2)
 
 
-def _non_negative_mode(precision: np.ndarray, pull: np.ndarray, bounded: int) -> np.ndarray:
-    """The Gaussian's peak with its first ``bounded`` entries at 0 or more.
+def squared_errors(error_products: np.ndarray, parameters: np.ndarray) -> np.ndarray:
+    """The sum of squared one-step errors under the parameters."""
+    weights = _column_weights(parameters)
+    return np.maximum(np.einsum("...i,...ij,...j", weights, error_products, weights), 0)
 
-    Tries every choice of entries to pin at 0, and keeps the best one that obeys the bounds.
-    """
-    size = pull.shape[-1]
-    best, best_height = np.zeros_like(pull), np.full(pull.shape[:-1], -np.inf)
-    for choice in product((0, 1), repeat=bounded):
-        free = np.r_[choice, np.ones(size - bounded)]
-        system = precision * np.outer(free, free) + np.diag(1 - free)
-        theta = np.linalg.solve(system, (pull * free)[..., None])[..., 0]
-        height = (theta * pull).sum(axis=-1)
-        better = (theta[..., :bounded] >= 0).all(axis=-1) & (height > best_height)
-        best[better], best_height[better] = theta[better], height[better]
-    return best + 0.0
 
-
-def _in_units(problem: _Regression, theta: np.ndarray) -> dict:
-    """Standardized parameters, of shape (series, draws, parameter), in the data's own units."""
-    effects = theta * (problem.scale[:, -1:] / _or_one(problem.scale[:, :-1]))[:, None]
-    origin = problem.centre[:, -1:] - effects[..., -1] * problem.centre[:, -2:-1]
-    return {
-        "global_level": origin + effects[..., -2],
-        "global_slope": effects[..., -1],
-        "coefficients": effects[..., :-2],
-    }
+def in_own_units(problem: Regression, parameters: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Global level, global slope and coefficients for several parameter vectors per series."""
+    scale, centre = problem.scale[:, None], problem.centre[:, None]
+    effects = -_column_weights(parameters) * scale[..., [RESPONSE]] / _or_one(scale)
+    level = centre[..., RESPONSE] + effects[..., ONES] - effects[..., CLOCK] * centre[..., CLOCK]
+    return level, effects[..., CLOCK], np.abs(effects[..., REGRESSORS])
 
 
-def _error_weights(theta: np.ndarray) -> np.ndarray:
-    return np.concatenate([-theta, np.ones_like(theta[..., :1])], axis=-1)
+def _rough_noise(problem: Regression) -> np.ndarray:
+    """The noise variance that plain least squares leaves."""
+    products = problem.error_products
+    system = products[..., :RESPONSE, :RESPONSE] + 1e-6 * np.diag(problem.prior_precision)
+    parameters = np.linalg.solve(system, products[..., :RESPONSE, [RESPONSE]])[..., 0]
+    freedom = np.maximum(problem.days - 1 - (problem.scale[:, :RESPONSE] > 0).sum(axis=1), 1)
+    return np.maximum(squared_errors(products, parameters) / freedom[:, None], LEAST_NOISE)
 
 
-def _squared_errors(gram: np.ndarray, theta: np.ndarray) -> np.ndarray:
-    weights = _error_weights(theta)
-    return np.maximum(np.einsum("...i,...ij,...j", weights, gram, weights), 0)
+def _non_negative_mode(precision: np.ndarray, pull: np.ndarray) -> np.ndarray:
+    """The Gaussian's peak with all coefficients at 0 or more.
 
-
-def _normalized(log_weights: np.ndarray) -> np.ndarray:
-    weights = np.exp(log_weights - log_weights.max(axis=1, keepdims=True))
-    return weights / weights.sum(axis=1, keepdims=True)
+    Tries every choice of coefficients to pin at 0, and keeps the best one that obeys the bounds.
+    """
+    bounded = pull.shape[-1] - 2
+    best, best_height = np.zeros_like(pull), np.full(pull.shape[:-1], -np.inf)
+    for choice in product((0, 1), repeat=bounded):
+        free = np.array([*choice, 1, 1])
+        system = precision * np.outer(free, free) + np.diag(1 - free)
+        parameters = np.linalg.solve(system, (pull * free)[..., None])[..., 0]
+        height = np.vecdot(parameters, pull)
+        better = (parameters[..., :bounded] >= 0).all(axis=-1) & (height > best_height)
+        best[better], best_height[better] = parameters[better], height[better]
+    return best
 
 
-def _pick(chances: np.ndarray, uniforms: np.ndarray) -> np.ndarray:
-    return np.stack([np.searchsorted(row[:-1], uniforms) for row in chances.cumsum(axis=1)])
+def _column_weights(parameters: np.ndarray) -> np.ndarray:
+    """How much each column adds to the model's error: the response less all other terms."""
+    return np.concatenate([-parameters, np.ones_like(parameters[..., :1])], axis=-1)
 
 
 def _or_one(scale: np.ndarray) -> np.ndarray:

@@ -1,13 +1,15 @@
-"""Maximum likelihood for local level and local linear trend models, by the Kalman filter.
+"""Fit local level and local linear trend models by the Kalman filter.
 
     value = level + coefficients . covariates + noise
     level' = level + slope + noise * sqrt(level_ratio)
     slope' = slope + noise * sqrt(slope_ratio)
 
 The noise variance has a closed form for given ratios (Durbin and Koopman, *Time Series Analysis
-by State Space Methods*, 2.10), so one filter pass over a grid of ratios finds the fit.
+by State Space Methods*, 2.10), so one filter pass over a grid of ratios is the whole fit.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 
 # Prior variance of the first state, in units of the noise variance: next to no information.
@@ -21,68 +23,89 @@ TREND_GRID = np.reshape(
     (2, -1),
 )
 
+# The order of the state; the coefficients follow.
+LEVEL, SLOPE = 0, 1
+
+
+class _Design(NamedTuple):
+    """What the filter needs to know of a batch of series, whose covariates it sees scaled."""
+
+    loadings: np.ndarray  # (day, state, series): how much each state adds to a day's value
+    is_free: np.ndarray  # (state, series): whether a state is estimated or stays at 0
+    unscale: np.ndarray  # (series, reported state, state): back to the covariates' own units
 
-def fit(values: np.ndarray, *covariates: np.ndarray, trend: bool) -> dict[str, np.ndarray]:
+
+def fit(values: np.ndarray, *covariates: np.ndarray, trend: bool, most_likely: bool) -> dict:
     """Fit each row of ``values``, in which NaN marks a missing day.
 
-    The returned state is (level, slope, coefficients...) after the last day, or the level
-    alone for a plain local level model. A constant covariate gets the coefficient 0.
+    The result is the ``most_likely`` model, or else the mean of all ratios' states and variances,
+    weighted by their likelihood. The state is (level, slope, coefficients...) after the last day.
+    The slope of a model without ``trend`` and the coefficient of a constant covariate are 0.
     """
-    series, days = values.shape
     seen = ~np.isnan(values)
-    origin = np.nan_to_num(values[np.arange(series), seen.argmax(axis=1)])
-    size = 2 + len(covariates) if trend or covariates else 1
-
-    # The filter runs on centred and scaled inputs; ``restore`` maps its state back.
-    loadings = np.zeros((days, size, series))
-    free = np.zeros((size, series))
-    restore = np.tile(np.eye(size), (series, 1, 1))
-    loadings[:, 0], free[0], free[1:2] = 1, 1, trend
-    for place, covariate in enumerate(covariates, start=2):
-        free[place] = np.ptp(covariate, axis=1) > 0
-        centre, scale = covariate.mean(axis=1), np.where(free[place], covariate.std(axis=1), 1)
-        loadings[:, place] = (covariate.T - centre) / scale
-        restore[:, place, place], restore[:, 0, place] = 1 / scale, -centre / scale
-
+    origin = np.nan_to_num(values[np.arange(len(values)), seen.argmax(axis=1)])
+    design = _design(*values.shape, covariates, trend)
     grid = TREND_GRID if trend else LEVEL_GRID
-    mean, covariance, squares, log_spread = _filter(values.T - origin, loadings, free, grid)
-    freedom = np.maximum(seen.sum(axis=1) - free.sum(axis=0), 1)[:, None]
-    noise = squares / freedom
-    log_spread -= free.sum(axis=0)[:, None] * np.log(DIFFUSE)
-    with np.errstate(divide="ignore"):
-        log_likelihood = -(freedom * (np.log(2 * np.pi * noise) + 1) + log_spread) / 2
-
-    best = (np.arange(series), log_likelihood.argmax(axis=1))
-    state = np.einsum("sij,js->si", restore, mean[:, *best])
-    state[:, 0] += origin
-    spread = np.einsum("sij,jks,slk->sil", restore, covariance[:, :, *best], restore)
-    varies = noise[best] > 0
+    means, covariances, squares, log_spread = _filter(values.T - origin, design, grid)
+
+    unknowns = design.is_free.sum(axis=0)[:, None]
+    freedom = np.maximum(seen.sum(axis=1, keepdims=True) - unknowns, 1)
+    misfit = np.log(2 * np.pi * np.maximum(squares / freedom, np.finfo(float).tiny)) + 1
+    log_likelihood = (unknowns * np.log(DIFFUSE) - freedom * misfit - log_spread) / 2
+    greatest = log_likelihood.max(axis=1)
+    if most_likely:
+        weights, noise = np.eye(grid.shape[1])[log_likelihood.argmax(axis=1)], squares / freedom
+    else:
+        weights = np.exp(log_likelihood - greatest[:, None])
+        weights /= weights.sum(axis=1, keepdims=True)
+        noise = squares / np.maximum(freedom - 2, 1)
+
+    mean, covariance = np.vecdot(means, weights), np.vecdot(covariances, weights * noise)
+    state = np.einsum("sij,js->si", design.unscale, mean)
+    state[:, LEVEL] += origin
+    noise_var = np.vecdot(weights, noise)
     return {
-        "noise_var": noise[best],
-        "level_ratio": grid[0, best[1]],
-        "slope_ratio": grid[1, best[1]],
-        "log_likelihood": np.where(varies, log_likelihood[best], np.nan),
+        "noise_var": noise_var,
+        "level_step_var": (weights * noise) @ grid[LEVEL],
+        "slope_step_var": (weights * noise) @ grid[SLOPE],
+        "log_likelihood": np.where(noise_var > 0, greatest, np.nan),
         "state": state,
-        "covariance": spread.reshape(series, -1) * noise[best][:, None],
+        "covariance": np.einsum("sij,jks,slk->sil", design.unscale, covariance, design.unscale),
     }
 
 
-def _filter(values: np.ndarray, loadings: np.ndarray, free: np.ndarray, grid: np.ndarray):
+def _design(series: int, days: int, covariates: tuple[np.ndarray, ...], trend: bool) -> _Design:
+    reported = 2 + len(covariates)
+    size = reported if trend or covariates else 1
+    loadings, is_free = np.zeros((days, size, series)), np.zeros((size, series), bool)
+    unscale = np.tile(np.eye(reported, size), (series, 1, 1))
+    loadings[:, LEVEL], is_free[LEVEL] = 1, True
+    if trend:
+        is_free[SLOPE] = True
+    for place, covariate in enumerate(covariates, start=2):
+        is_free[place] = np.ptp(covariate, axis=1) > 0
+        centre, scale = covariate.mean(axis=1), np.where(is_free[place], covariate.std(axis=1), 1)
+        loadings[:, place] = (covariate.T - centre) / scale
+        unscale[:, place, place], unscale[:, LEVEL, place] = 1 / scale, -centre / scale
+    return _Design(loadings, is_free, unscale)
+
+
+def _filter(values: np.ndarray, design: _Design, grid: np.ndarray) -> tuple[np.ndarray, ...]:
     """Filter all series under all ratios. The last two axes of every array are those two."""
-    size, series = free.shape
+    size, series = design.is_free.shape
     mean = np.zeros((size, series, grid.shape[1]))
     covariance = np.zeros((size, *mean.shape))
-    covariance[range(size), range(size)] = DIFFUSE * free[:, :, None]
+    covariance[range(size), range(size)] = DIFFUSE * design.is_free[:, :, None]
     squares, log_spread = np.zeros((2, *mean.shape[1:]))
-    for day, (value, loading) in enumerate(zip(values[..., None], loadings[..., None])):
+    for day, value in enumerate(values[..., None]):
         if day and size > 1:
-            mean[0] += mean[1]
-            covariance[0] += covariance[1]
-            covariance[:, 0] += covariance[:, 1]
-            covariance[1, 1] += grid[1]
+            mean[LEVEL] += mean[SLOPE]
+            covariance[LEVEL] += covariance[SLOPE]
+            covariance[:, LEVEL] += covariance[:, SLOPE]
+            covariance[SLOPE, SLOPE] += grid[SLOPE]
         if day:
-            covariance[0, 0] += grid[0]
-        seen = ~np.isnan(value)
+            covariance[LEVEL, LEVEL] += grid[LEVEL]
+        seen, loading = ~np.isnan(value), design.loadings[day, ..., None]
         link = (covariance * loading).sum(axis=1)
         spread = (link * loading).sum(axis=0) + 1
         error = np.where(seen, value - (mean * loading).sum(axis=0), 0)

@@ -45,11 +45,10 @@ def with_reported_ctr(counts: DataFrame) -> DataFrame:
 
 
 def as_chart_series(daily: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Every metric column of a daily table as its own series of doubles."""
+    """Every metric column of a daily table as a series of its own."""
     ids = [*keys, "event_date"]
     metrics = [name for name in daily.columns if name not in ids]
-    doubles = daily.selectExpr(*ids, *(f"double({name}) AS {name}" for name in metrics))
-    return to_long(doubles, ids, metrics)
+    return to_long(daily, ids, metrics)
 
 
 def feed_kpis(feed: DataFrame, first: date, last: date) -> DataFrame:
@@ -81,6 +80,7 @@ def with_new_posts(daily: DataFrame, feed: DataFrame) -> DataFrame:
 def feed_history(feed: DataFrame) -> DataFrame:
     """Audience, engagement and content for every day with a feed event, numbered newest first."""
     daily = measure(feed, ["event_date"], {**FEED_KPIS, "active_posts": ACTIVE_POSTS})
+    # One row per calendar day is all that this window sorts.
     newest_first = Window.orderBy(F.desc("event_date"))
     return with_new_posts(daily, feed).select(
         "event_date",

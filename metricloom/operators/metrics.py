@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,19 +48,23 @@ MONITORED = {
 
 
 def measure(events: DataFrame, keys: Sequence[str], metrics: Metrics) -> DataFrame:
-    """One row per key that has events, with one exact count per metric.
+    """One row per key that has events, with one exact count per metric, from a single scan.
 
-    With distinct counts the events are first reduced per key and id, which spreads a hot key
-    over all its ids. All metrics of one id column share that pass, and plain counts ride along
-    with the first, where ``count_distinct`` would copy every row once per metric.
+    With distinct counts the events are first reduced per key and id. That shrinks a heavy user's
+    rows before the shuffle, and spreads a hot key over all its ids. Metrics of one id column
+    share those rows and plain counts ride along, where ``count_distinct`` would copy every event
+    once per metric.
     """
     id_columns = list(dict.fromkeys(m.distinct for m in metrics.values() if m.distinct))
     if not id_columns:
         counts = [F.expr(f"count_if({m.where}) AS {name}") for name, m in metrics.items()]
         return events.groupBy(*keys).agg(*counts)
 
-    passes = [_marks(events, keys, metrics, column, id_columns[0]) for column in id_columns]
-    per_id = sum_by(reduce(DataFrame.union, passes), [*keys, "counted_id"], list(metrics))
+    under_own_column = {
+        name: Metric(f"id_column = {id_columns.index(m.distinct or id_columns[0])} AND ({m.where})")
+        for name, m in metrics.items()
+    }
+    per_id = measure(once_per_id(events, id_columns), [*keys, "counted_id"], under_own_column)
     totals = [
         f"count_if({name} > 0 AND counted_id IS NOT NULL) AS {name}"
         if metric.distinct
@@ -76,15 +79,8 @@ def sum_by(rows: DataFrame, keys: Sequence[str], counters: Sequence[str]) -> Dat
     return rows.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in counters))
 
 
-def _marks(
-    events: DataFrame, keys: Sequence[str], metrics: Metrics, column: str, carrier: str
-) -> DataFrame:
-    """The events under one id column, with a 1 for each of its metrics that they count for."""
-    marks = [
-        f"if({metric.where}, 1, 0) AS {name}"
-        if (metric.distinct or carrier) == column
-        else f"0 AS {name}"
-        for name, metric in metrics.items()
-    ]
-    needed = events if column == carrier else events.where(f"{column} IS NOT NULL")
-    return needed.selectExpr(*keys, f"{column} AS counted_id", *marks)
+def once_per_id(events: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """Each event once per id expression, as ``counted_id`` and its position ``id_column``."""
+    if len(ids) == 1:
+        return events.selectExpr("*", "0 AS id_column", f"{ids[0]} AS counted_id")
+    return events.selectExpr("*", f"posexplode(array({', '.join(ids)})) AS (id_column, counted_id)")

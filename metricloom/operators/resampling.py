@@ -16,6 +16,7 @@ from metricloom.operators.experiments import ARMS
 from metricloom.operators.kernels import draws
 from metricloom.operators.layout import Groups, spread
 from metricloom.operators.metrics import sum_by
+from metricloom.operators.moments import side_by_side
 from metricloom.operators.significance import is_significant, welch_from_moments
 
 SEED = 42
@@ -48,7 +49,9 @@ def bootstrap_replicates(
     return sums.withColumn("ctr", F.try_divide("weighted_likes", "weighted_views"))
 
 
-def bootstrap_interval(replicates: DataFrame, keys: Sequence[str], level: float = 0.95) -> DataFrame:
+def bootstrap_interval(
+    replicates: DataFrame, keys: Sequence[str], level: float = 0.95
+) -> DataFrame:
     """The observed difference in pooled CTR, its bootstrap interval and a verdict.
 
     Comparisons without views in both arms are left out.
@@ -106,38 +109,22 @@ def subsample_tests(
     distinct values are cut into pages; each page looks up the positions that fall on it, and
     Spark adds the pages' sums. Comparisons too small for a sample of two are left out.
     """
-    keys, arm = groups.keys, [*groups.keys, "arm"]
-    pages = (
-        ranked_values(values, arm)
-        .groupBy(*arm, "n", F.expr(f"place div {PAGE_VALUES} AS page"))
-        .agg(F.expr("sort_array(collect_list(struct(below, copies, value))) AS entries"))
-    )
-    sizes = subsample_sizes(values, keys, sample_size).select(*keys, "sample_size")
-    blocks = (
-        groups.attach(pages, sizes.where("sample_size >= 2"))
-        .selectExpr("*", f"explode(sequence(1, {replicates}, {BLOCK_REPLICATES})) AS first")
-        .selectExpr("*", f"least(first + {BLOCK_REPLICATES - 1}, {replicates}) AS last")
-        .withColumn("seed", _stream(seed, [*arm, "first"]))
+    draw = [*groups.keys, "replicate"]
+    sums = _subsample_sums(values, groups, replicates, sample_size, seed)
+    samples = sums.groupBy(*draw, "arm", F.col("sample_size").alias("n")).agg(
+        F.expr("sum(total) AS total"),
+        F.expr("sum(squares) AS squares"),
+        F.expr("min(low) = max(high) AS is_flat"),
     )
-    kept = [*arm, "sample_size"]
-    sums = spread(blocks, ["seed", "page"]).mapInArrow(
-        partial(draws.subsample_sums, keys=kept),
-        _schema(blocks, kept, "replicate int, total double, squares double, low double, high double"),
+    arms = samples.selectExpr(
+        *draw,
+        "arm",
+        "n",
+        "total / n AS mean",
+        "if(is_flat, 0, greatest(squares - total * total / n, 0) / (n - 1)) AS var",
     )
-    moments = []
-    for name in ARMS:
-        own = f"FILTER (WHERE arm = '{name}')"
-        variance = (
-            f"(sum(squares) {own} - pow(sum(total) {own}, 2) / sample_size) / (sample_size - 1)"
-        )
-        moments += [
-            f"sample_size AS n_{name}",
-            f"sum(total) {own} / sample_size AS mean_{name}",
-            f"if(min(low) {own} = max(high) {own}, 0, greatest({variance}, 0)) AS var_{name}",
-        ]
-    samples = sums.groupBy(*keys, "replicate", "sample_size").agg(*map(F.expr, moments))
-    return welch_from_moments(samples).selectExpr(
-        *keys, "replicate", "sample_size", "mean_control", "mean_test", "t_stat", "p_value"
+    return welch_from_moments(side_by_side(arms, draw)).selectExpr(
+        *draw, "n_test AS sample_size", "mean_control", "mean_test", "t_stat", "p_value"
     )
 
 
@@ -160,6 +147,30 @@ def p_value_histogram(tests: DataFrame, keys: Sequence[str], bins: int = BINS) -
     )
 
 
+def _subsample_sums(
+    values: DataFrame, groups: Groups, replicates: int, sample_size: int, seed: int
+) -> DataFrame:
+    """Per arm, replicate and page, the sums and extremes of the values drawn from that page."""
+    arm = [*groups.keys, "arm"]
+    pages = (
+        ranked_values(values, arm)
+        .groupBy(*arm, "n", F.expr(f"place div {PAGE_VALUES} AS page"))
+        .agg(F.expr("sort_array(collect_list(struct(below, copies, value))) AS entries"))
+    )
+    sizes = subsample_sizes(values, groups.keys, sample_size).select(*groups.keys, "sample_size")
+    blocks = (
+        groups.attach(pages, sizes.where("sample_size >= 2"))
+        .selectExpr("*", f"explode(sequence(1, {replicates}, {BLOCK_REPLICATES})) AS first")
+        .selectExpr("*", f"least(first + {BLOCK_REPLICATES - 1}, {replicates}) AS last")
+        .withColumn("seed", _stream(seed, [*arm, "first"]))
+    )
+    kept = [*arm, "sample_size"]
+    added = "replicate int, total double, squares double, low double, high double"
+    return spread(blocks, ["seed", "page"]).mapInArrow(
+        partial(draws.subsample_sums, keys=kept), _schema(blocks, kept, added)
+    )
+
+
 def _stream(seed: int, columns: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(seed).cast("bigint"), *columns)
 

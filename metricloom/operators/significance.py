@@ -5,15 +5,19 @@ Differences are always test minus control. A statistic that is undefined is null
 """
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.functions.tails import normal_p_value, student_p_value
+from metricloom.operators import moments
 from metricloom.operators.distributions import sum_before, value_band
 from metricloom.operators.experiments import ARMS
 
 SIGNIFICANCE = 0.05
+POWER = 0.8
+LIFT = 0.05
 TIE_DECIMALS = 12
 
 
@@ -24,28 +28,17 @@ def is_significant(p_value: str = "p_value", level: float = SIGNIFICANCE) -> Col
 
 def welch_test(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each arm's size, mean and variance, and the t-test for unequal variances."""
-    moments = []
-    for arm in ARMS:
-        own = f"if(arm = '{arm}', value, NULL)"
-        moments += [
-            f"count({own}) AS n_{arm}",
-            f"avg({own}) AS mean_{arm}",
-            # Merging partial variances of equal values can leave a tiny remainder.
-            f"if(min({own}) = max({own}), 0, var_samp({own})) AS var_{arm}",
-        ]
-    return welch_from_moments(values.groupBy(*keys).agg(*map(F.expr, moments)))
-
-
-def welch_from_moments(moments: DataFrame) -> DataFrame:
-    """Add ``difference``, ``t_stat``, ``df`` and ``p_value`` to each arm's n, mean and var."""
-    errors = {
-        f"error_{arm}": F.expr(f"try_divide(var_{arm}, if(n_{arm} > 1, n_{arm}, NULL))")
-        for arm in ARMS
-    }
-    tested = moments.withColumns(errors).selectExpr(
-        *moments.columns,
+    return welch_from_moments(moments.of_values(values, keys))
+
+
+def welch_from_moments(arms: DataFrame) -> DataFrame:
+    """Add ``difference``, its ``standard_error``, ``t_stat``, ``df`` and ``p_value``."""
+    errors = (f"var_{arm} / if(n_{arm} > 1, n_{arm}, NULL) AS error_{arm}" for arm in ARMS)
+    tested = arms.selectExpr("*", *errors).selectExpr(
+        *arms.columns,
         "mean_test - mean_control AS difference",
-        "try_divide(mean_test - mean_control, sqrt(error_control + error_test)) AS t_stat",
+        "sqrt(error_control + error_test) AS standard_error",
+        "try_divide(difference, standard_error) AS t_stat",
         """try_divide(
                pow(error_control + error_test, 2),
                try_divide(pow(error_control, 2), n_control - 1)
@@ -55,6 +48,23 @@ def welch_from_moments(moments: DataFrame) -> DataFrame:
     return tested.withColumn("p_value", student_p_value(F.col("t_stat"), F.col("df")))
 
 
+def with_sensitivity(tests: DataFrame, power: float = POWER, lift: float = LIFT) -> DataFrame:
+    """Add what a t-test could have found, so that "not significant" is not read as "no effect".
+
+    ``detectable`` is the smallest true difference that is significant with probability
+    ``power``, and ``users_needed`` the size of each arm at which a relative ``lift`` would be.
+    """
+    normal = NormalDist()
+    reach = normal.inv_cdf(1 - SIGNIFICANCE / 2) + normal.inv_cdf(power)
+    needed = f"try_divide({reach**2}D * (var_control + var_test), pow({lift}D * mean_control, 2))"
+    return tests.selectExpr(
+        "*",
+        f"{reach}D * standard_error AS detectable",
+        "try_divide(detectable, mean_control) AS detectable_share",
+        f"if(standard_error IS NULL, NULL, ceil({needed})) AS users_needed",
+    )
+
+
 def mann_whitney_test(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rank test, by the normal approximation with tie and continuity corrections.
 

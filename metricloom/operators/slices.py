@@ -1,12 +1,10 @@
 """Daily feed and messenger counters per user, and their slices by gender, age and os."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricloom.functions.clock import DAY, bucket_start, shifted
 from metricloom.operators.metrics import ENGAGEMENT, Metrics, measure, sum_by
 
 PROFILE = ("gender", "age", "os")
@@ -14,10 +12,14 @@ SLICE_KEY = ("event_date", "dimension", "dimension_value")
 MESSAGE_COUNTERS = ("messages_received", "messages_sent", "users_received", "users_sent")
 COUNTERS = (*ENGAGEMENT, *MESSAGE_COUNTERS)
 UNKNOWN = "unknown"
-NIGHTLY_LOAD = timedelta(hours=3)
 
 
-def profiles(events: DataFrame) -> DataFrame:
+def known_profiles(history: DataFrame) -> DataFrame:
+    """The distinct profiles of each user, in events or in a stored table of profiles."""
+    return history.select("user_id", *PROFILE).distinct()
+
+
+def profile_overview(events: DataFrame) -> DataFrame:
     """Every profile that a user has shown, where they showed it, and how many they have."""
     shown = events.groupBy("user_id", *PROFILE).agg(
         F.expr("bool_or(service = 'feed') AS in_feed"),
@@ -54,16 +56,17 @@ def user_activity(events: DataFrame) -> DataFrame:
     Stacking the two sides and summing is a full outer join in which null profiles match.
     """
     keys = ["event_date", "user_id", *PROFILE]
-    return sum_by(_counter_rows(events, events), keys, COUNTERS)
+    return sum_by(_counter_rows(events, known_profiles(events)), keys, COUNTERS)
 
 
-def daily_slices(events: DataFrame, history: DataFrame) -> DataFrame:
+def daily_slices(events: DataFrame, profiles: DataFrame) -> DataFrame:
     """The six counters of ``events`` per day, dimension and value.
 
-    A message does not carry its receiver's profile, so message counters go to every profile
-    that the user has shown in ``history``: both logs, or a stored table of ``profiles``.
+    A message does not carry its receiver's profile, so a user's message counters go to each of
+    their ``known_profiles``. Events are summed per whole profile first, and only those few rows
+    are copied into the three dimensions.
     """
-    by_profile = sum_by(_counter_rows(events, history), ["event_date", *PROFILE], COUNTERS)
+    by_profile = sum_by(_counter_rows(events, profiles), ["event_date", *PROFILE], COUNTERS)
     return _roll_up(by_profile, COUNTERS)
 
 
@@ -86,12 +89,7 @@ def unbalanced_days(slices: DataFrame) -> DataFrame:
     return totals.groupBy("event_date").agg(agree.alias("agree")).where("NOT agree").drop("agree")
 
 
-def missed_nightly_load(load_time: timedelta = NIGHTLY_LOAD) -> Column:
-    """Whether an event arrived after its day was loaded, at ``load_time`` the next morning."""
-    return F.col("loaded_at") > shifted(bucket_start("time", DAY), DAY + load_time)
-
-
-def _counter_rows(events: DataFrame, history: DataFrame) -> DataFrame:
+def _counter_rows(events: DataFrame, profiles: DataFrame) -> DataFrame:
     """Feed events and per-user message counts, stacked with a profile and all six counters."""
     feed = events.where("service = 'feed'").selectExpr(
         "event_date",
@@ -99,8 +97,7 @@ def _counter_rows(events: DataFrame, history: DataFrame) -> DataFrame:
         *PROFILE,
         *(f"if({metric.where}, 1L, 0L) AS {name}" for name, metric in ENGAGEMENT.items()),
     )
-    known = history.selectExpr("user_id", *PROFILE).distinct()
-    messenger = message_counts(events).join(known, "user_id", "left")
+    messenger = message_counts(events).join(profiles, "user_id", "left")
     return feed.unionByName(messenger, allowMissingColumns=True).fillna(0, list(COUNTERS))
 
 

@@ -1,11 +1,13 @@
-"""Decide which raw rows and text lines are usable."""
+"""Inspect the raw logs, and decide which of their rows and text lines are usable."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.functions.clock import midnight
+from metricloom.operators.filters import between_days, days_with_events
 
 OK = "ok"
 
@@ -20,6 +22,25 @@ _ID = r"\A[0-9]+\z"
 _TIME = r"\A(19[7-9][0-9]|[2-9][0-9]{3})-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3])(:[0-5][0-9]){2}\z"
 
 
+def head_and_tail(events: DataFrame, columns: Sequence[str], rows: int = 5) -> DataFrame:
+    """The first and last events by time and then ``columns``, with ``side`` and ``place``.
+
+    They lie within the first and last ``rows`` days that have events. Finding those takes the
+    time column alone, and only their events are then read in full and compared.
+    """
+    days, order = days_with_events(events), ["event_date", "time", *columns]
+
+    def end(side: str, candidates: DataFrame, ascending: bool) -> DataFrame:
+        outermost = candidates.select(order).orderBy(order, ascending=ascending).limit(rows)
+        in_order = F.sort_array(F.collect_list(F.struct(*order)), ascending)
+        placed = outermost.agg(in_order.alias("events")).select(F.posexplode("events"))
+        return placed.selectExpr(f"'{side}' AS side", "pos + 1 AS place", "col.*")
+
+    earliest = between_days(events, None, max(days[:rows], default=None))
+    latest = between_days(events, min(days[-rows:], default=None), None)
+    return end("head", earliest, ascending=True).union(end("tail", latest, ascending=False))
+
+
 def feed_status(launch: date) -> Column:
     """Why a feed row is unusable, or 'ok'. Odd profile values reject nothing."""
     known_action = F.coalesce(F.col("action").isin("view", "like"), F.lit(False))

@@ -9,7 +9,14 @@ from metricloom.jobs.impact import estimate_campaign_impact
 from metricloom.operators import campaigns, impact, series
 from metricloom.operators.filters import with_city
 from metricloom.operators.layout import join_lookup
-from metricloom.operators.metrics import ACTIVE_POSTS, FEED_KPIS, FEED_USERS, VIEWS, Metrics, measure
+from metricloom.operators.metrics import (
+    ACTIVE_POSTS,
+    FEED_KPIS,
+    FEED_USERS,
+    VIEWS,
+    Metrics,
+    measure,
+)
 from metricloom.plans.app_calendar import BEFORE_CONTEST, CONTEST_WEEK, HISTORY, YESTERDAY
 from metricloom.sources.folders import materialize, work_folder
 from metricloom.sources.readers import Source, read_feed, read_table
@@ -34,7 +41,8 @@ def campaign_top_posts(spark: SparkSession, source: Source) -> DataFrame:
 
 def campaign_audience_split(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each campaign's activity came from new, returning or already engaged users."""
-    return campaigns.audience_split(read_feed(spark, source), read_table(spark, source, "campaigns"))
+    table = read_table(spark, source, "campaigns")
+    return campaigns.audience_split(read_feed(spark, source), table)
 
 
 def standardize_series(spark: SparkSession, source: Source) -> DataFrame:
@@ -86,17 +94,17 @@ def local_level_fit(spark: SparkSession, source: Source) -> DataFrame:
     packed = series.pack(series.daily_series(feed, _CITY, {"views": VIEWS}, *BEFORE_CONTEST), _CITY)
     fitted = packed.withColumn("training_days", F.size("views")).select(
         *_CITY,
-        array_total(F.col("views"), "bigint").alias("total_views"),
-        impact.counterfactual("views", trend=False).alias("fit"),
+        array_total("views", "bigint").alias("total_views"),
+        impact.counterfactual("views", trend=False, most_likely=True).alias("fit"),
     )
     return fitted.selectExpr(
         *_CITY,
         "total_views",
         "fit.noise_var",
-        "if(fit.noise_var > 0, fit.level_ratio, NULL) AS ratio",
+        "round(try_divide(fit.level_step_var, fit.noise_var), 12) AS ratio",
         "fit.log_likelihood",
         "fit.state[0] AS level",
-        "fit.covariance[0] AS level_var",
+        "fit.covariance[0][0] AS level_var",
     )
 
 
@@ -159,6 +167,29 @@ def impact_long_term(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def impact_placebo_check(spark: SparkSession, source: Source) -> DataFrame:
+    """How often each model finds an effect in the cities just before a campaign, where none is.
+
+    A sound model has a ``significant_share`` near 0.05 and a ``relative_bias`` near 0. A level
+    model that lags behind a growing metric shows a positive bias.
+    """
+    shifted = campaigns.placebos(read_table(spark, source, "campaigns"))
+    feed = with_city(read_feed(spark, source))
+    packed = campaigns.campaign_series(feed, shifted, _CITY, FEED_KPIS)
+    long = series.to_long(packed, ["campaign_id", "training_days"], list(FEED_KPIS))
+    fits = {name: impact.counterfactual("value", name == "trend") for name in ("level", "trend")}
+    fitted = long.withColumns(fits).unpivot(long.columns, list(fits), "model", "fit")
+    return (
+        impact.total_effect(fitted, "value")
+        .groupBy("campaign_id", "metric", "model")
+        .agg(
+            F.expr("count(*) AS cities"),
+            F.expr("avg(int(significant)) AS significant_share"),
+            F.expr("try_divide(sum(effect), sum(predicted)) AS relative_bias"),
+        )
+    )
+
+
 def _city_kpis(spark: SparkSession, source: Source) -> DataFrame:
     daily = series.daily_series(with_city(read_feed(spark, source)), _CITY, FEED_KPIS, *HISTORY)
     long = series.to_long(daily, [*_CITY, "event_date"], list(FEED_KPIS))

@@ -113,7 +113,8 @@ filtered(city_id, event_date, dau, predicted, level, slope, level_var, covarianc
         SELECT k.city_id, k.event_date, k.dau, level + slope AS predicted, slope,
                level_var + 2 * covariance + slope_var + 0.1 AS a,
                covariance + slope_var AS b, slope_var + 0.001 AS c
-        FROM filtered f JOIN city_kpis k ON k.city_id = f.city_id AND k.event_date = f.event_date + 1
+        FROM filtered f
+        JOIN city_kpis k ON k.city_id = f.city_id AND k.event_date = f.event_date + 1
     )
 )
 SELECT city_id, event_date, dau, {snapped("predicted")} AS predicted, {snapped("level")} AS level,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from metricloom.jobs import experiments as jobs
-from metricloom.operators import distributions, experiments, resampling, significance
+from metricloom.operators import distributions, experiments, moments, resampling, significance
 from metricloom.operators.experiments import ARMS, CLICKS, Comparisons
 from metricloom.operators.metrics import measure, sum_by
 from metricloom.operators.series import to_long
@@ -72,8 +72,7 @@ def bucket_ctr(spark: SparkSession, source: Source) -> DataFrame:
 def describe_by_arm(spark: SparkSession, source: Source) -> DataFrame:
     """Exact summary statistics of each arm's views, CTR and smoothed CTR per user."""
     users = experiments.with_ctr(smoothed_ctr(spark, source))
-    doubles = users.withColumn("views", users["views"].cast("double"))
-    values = to_long(doubles, _ARM, ["views", "ctr", "smoothed_ctr"])
+    values = to_long(users, _ARM, ["views", "ctr", "smoothed_ctr"])
     return distributions.describe(values, [*_ARM, "metric"])
 
 
@@ -97,11 +96,46 @@ def split_balance_check(spark: SparkSession, source: Source) -> DataFrame:
 
 def welch_ttest(spark: SparkSession, source: Source) -> DataFrame:
     """Welch's t-test of likes, views and CTR per user, for every experiment."""
+    return _user_tests(spark, source).select(_METRIC + _SIZES + _MEANS + _WELCH)
+
+
+def ab_detectable_effect(spark: SparkSession, source: Source) -> DataFrame:
+    """The smallest effect that each of those t-tests would find four times out of five.
+
+    ``users_needed`` is the size of each arm at which that holds for a lift of 5%.
+    """
+    tests = significance.with_sensitivity(_user_tests(spark, source))
+    return tests.select(*_METRIC, *_SIZES, "detectable", "detectable_share", "users_needed")
+
+
+def ab_cuped_ttest(spark: SparkSession, source: Source) -> DataFrame:
+    """Welch's t-test of likes and views, net of what each user did in the two weeks before.
+
+    ``explained`` is the share of the variance that this removes.
+    """
+    compared = Comparisons.of(read_table(spark, source, "experiments"))
+    pairs = ", ".join(f"'{name}', {name}, earlier_{name}" for name in CLICKS)
+    values = compared.units_with_lead_in(read_feed(spark, source)).selectExpr(
+        *_ARM, f"stack({len(CLICKS)}, {pairs}) AS (metric, value, earlier)"
+    )
+    groups = compared.groups.split("metric", len(CLICKS))
+    adjusted = experiments.without_earlier_differences(values, groups)
+    tests = significance.welch_test(adjusted, [*_METRIC, "explained"])
+    return tests.select(*_METRIC, *_SIZES, "explained", "difference", *_WELCH)
+
+
+def ab_delta_method(spark: SparkSession, source: Source) -> DataFrame:
+    """A test of each experiment's difference in pooled CTR that needs no resampling."""
     compared, units = _units(spark, source)
-    metrics = ["likes", "views", "ctr"]
-    users = experiments.with_ctr(units).selectExpr(*_ARM, *(f"double({m}) {m}" for m in metrics))
-    tests = significance.welch_test(to_long(users, _ARM, metrics), _METRIC)
-    return compared.for_all(tests, _SIZES, metric=metrics).select(_METRIC + _SIZES + _MEANS + _WELCH)
+    tests = significance.welch_from_moments(moments.of_pooled_ctr(units, _EXPERIMENT))
+    return compared.for_all(tests, _SIZES).selectExpr(
+        *_EXPERIMENT,
+        *_SIZES,
+        *(f"mean_{arm} AS ctr_{arm}" for arm in ARMS),
+        "difference",
+        "standard_error",
+        *_WELCH,
+    )
 
 
 def linearized_ttest(spark: SparkSession, source: Source) -> DataFrame:
@@ -170,15 +204,16 @@ def ab_segment_effects(spark: SparkSession, source: Source) -> DataFrame:
 def ab_cumulative_by_day(spark: SparkSession, source: Source) -> DataFrame:
     """Each experiment's test of linearized likes as it stood at the end of every day."""
     _, daily_units = _units(spark, source, by=("event_date",))
-    moments = experiments.cumulative_linearized(daily_units, _EXPERIMENT)
-    return significance.welch_from_moments(moments).select(
+    to_date = moments.of_linearized_to_date(daily_units, _EXPERIMENT)
+    return significance.welch_from_moments(to_date).select(
         *_EXPERIMENT, "event_date", *_SIZES, "ctr_control", "ctr_test", *_WELCH
     )
 
 
 def ctr_quartiles_approx(spark: SparkSession, source: Source) -> DataFrame:
     """Approximate daily quartiles of views and CTR per user, for each experiment group."""
-    feed, keys = read_feed(spark, source).where("exp_group IS NOT NULL"), ["event_date", "exp_group"]
+    keys = ["event_date", "exp_group"]
+    feed = read_feed(spark, source).where("exp_group IS NOT NULL")
     users = measure(feed, [*keys, "user_id"], CLICKS).where("views > 0")
     rates = users.selectExpr(*keys, "double(views) AS views", "likes / views AS ctr")
     values = to_long(rates, keys, ["views", "ctr"])
@@ -190,3 +225,10 @@ def _units(
 ) -> tuple[Comparisons, DataFrame]:
     compared = Comparisons.of(read_table(spark, source, "experiments"))
     return compared, compared.units(read_feed(spark, source), by)
+
+
+def _user_tests(spark: SparkSession, source: Source) -> DataFrame:
+    compared, units = _units(spark, source)
+    metrics = ["likes", "views", "ctr"]
+    tests = significance.welch_test(to_long(experiments.with_ctr(units), _ARM, metrics), _METRIC)
+    return compared.for_all(tests, _SIZES, metric=metrics)

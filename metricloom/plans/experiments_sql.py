@@ -84,7 +84,8 @@ statistics AS (
     SELECT *, mean_test - mean_control AS difference,
            nullif(error_control + error_test, 0) AS error,
            difference / sqrt(error) AS t_stat,
-           error ** 2 / (error_control ** 2 / (n_control - 1) + error_test ** 2 / (n_test - 1)) AS df
+           error ** 2 / (error_control ** 2 / (n_control - 1) + error_test ** 2 / (n_test - 1))
+               AS df
     FROM moments
 ),
 welch AS (SELECT *, {student_p_value("t_stat", "df")} AS p_value FROM statistics)"""
@@ -207,6 +208,60 @@ SELECT experiment_id, metric, n_control, n_test, mean_control, mean_test, t_stat
 FROM welch
 """
 
+# The sum of the normal quantiles at 97.5% and 80%.
+_REACH = 1.959963984540054 + 0.8416212335729143
+
+AB_DETECTABLE_EFFECT = f"""
+WITH {LOGS}, {UNITS}, {_samples("experiment_id", "likes", "views", "ctr")},
+{_welch("experiment_id, metric")}
+SELECT experiment_id, metric, n_control, n_test,
+       {_REACH} * sqrt(error_control + error_test) AS detectable,
+       detectable / nullif(mean_control, 0) AS detectable_share,
+       ceil((error_control * n_control + error_test * n_test)
+            * ({_REACH} / nullif(0.05 * mean_control, 0)) ** 2)::BIGINT AS users_needed
+FROM welch
+"""
+
+AB_CUPED_TTEST = f"""
+WITH {LOGS}, {UNITS},
+lead_in AS (
+    SELECT experiment_id, arm, user_id, {LIKES} AS earlier_likes, {VIEWS} AS earlier_views
+    FROM arms JOIN feed USING (exp_group)
+    WHERE event_date BETWEEN start_date - 14 AND start_date - 1 GROUP BY ALL
+),
+paired AS (
+    SELECT experiment_id, arm, unnest(['likes', 'views']) AS metric, unnest([likes, views]) AS y,
+           unnest([coalesce(earlier_likes, 0), coalesce(earlier_views, 0)]) AS x
+    FROM units LEFT JOIN lead_in USING (experiment_id, arm, user_id)
+),
+lines AS (
+    SELECT experiment_id, metric,
+           coalesce(covar_pop(y, x) / nullif(var_pop(x), 0), 0) AS slope,
+           coalesce(covar_pop(y, x) ** 2 / nullif(var_pop(x) * var_pop(y), 0), 0) AS explained
+    FROM paired GROUP BY ALL
+),
+samples AS (SELECT *, y - slope * x AS value FROM paired JOIN lines USING (experiment_id, metric)),
+{_welch("experiment_id, metric, explained")}
+SELECT experiment_id, metric, n_control, n_test, explained, difference, t_stat, df, p_value
+FROM welch
+"""
+
+AB_DELTA_METHOD = f"""
+WITH {LOGS}, {UNITS}, {_rated("experiment_id")},
+samples AS (
+    SELECT experiment_id, arm,
+           arm_ctr + (likes * sum(views) OVER own - views * sum(likes) OVER own)
+                     * count(*) OVER own / sum(views) OVER own ** 2 AS value
+    FROM arms LEFT JOIN rated USING (experiment_id, arm)
+    WINDOW own AS (PARTITION BY experiment_id, arm)
+), {_welch("experiment_id")}
+SELECT experiment_id,
+       count(*) FILTER (arm = 'control') AS n_control, count(*) FILTER (arm = 'test') AS n_test,
+       mean_control AS ctr_control, mean_test AS ctr_test, difference,
+       sqrt(error_control + error_test) AS standard_error, t_stat, df, p_value
+FROM welch LEFT JOIN units USING (experiment_id) GROUP BY ALL
+"""
+
 LINEARIZED_TTEST = f"""
 WITH {LOGS}, {UNITS}, {_samples("experiment_id", "ctr", "smoothed_ctr", "linearized_likes")},
 {_welch("experiment_id, metric")}

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.functions.arrays import array_total
-from metricloom.functions.clock import period_flag
+from metricloom.functions.clock import DAY, period_flag
 from metricloom.functions.ratios import snap_to_zero
 from metricloom.jobs.forecast import forecast_activity
 from metricloom.operators import backtesting, forecasting
@@ -19,7 +19,7 @@ from metricloom.operators.metrics import (
     measure,
 )
 from metricloom.operators.series import with_future_days
-from metricloom.plans.app_calendar import CONTEST_FLAG, FORECAST_TRAINING
+from metricloom.plans.app_calendar import CONTEST_FLAG, FORECAST_TRAINING, YESTERDAY
 from metricloom.sources.folders import materialize, work_folder
 from metricloom.sources.readers import Source, read_events
 
@@ -49,38 +49,56 @@ def forecast_input_frame(spark: SparkSession, source: Source) -> DataFrame:
 
 def damped_trend_fit(spark: SparkSession, source: Source) -> DataFrame:
     """The stored table of each city's best smoothing rates, straight line and final state."""
-    tuned = forecasting.tune_smoothing(_history(spark, source), _CITY)
+    tuned = forecasting.tune_smoothing(_activity(spark, source), _CITY)
     tidy = {name: snap_to_zero(F.col(name)) for name in tuned.columns if name not in _CITY}
     return work_folder(spark, "smoothing-models").write(tuned.withColumns(tidy))
 
 
 def forecast_damped_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Each city's next 30 days from its activity alone, under both global trends."""
-    predicted = forecasting.forecast(_models(spark, source, 1, 2))
+    models = forecasting.fit_models(_activity(spark, source), _CITY, model_ids=[1, 2])
+    predicted = forecasting.forecast(models, _CITY)
     return predicted.select(*_CITY, "global_trend", "forecast_date", *PREDICTION)
 
 
 def forecast_chained_regressor(spark: SparkSession, source: Source) -> DataFrame:
     """Each city's next 30 days by way of a DAU forecast, split into trend and regression."""
     parts = ("dau_forecast", "dau_coefficient", "trend", "regression")
-    predicted = forecasting.forecast(_models(spark, source, 6))
-    return predicted.select(*_CITY, "forecast_date", *parts, *PREDICTION)
+    models = forecasting.fit_models(_history(spark, source), _CITY, model_ids=[6])
+    return forecasting.forecast(models, _CITY).select(*_CITY, "forecast_date", *parts, *PREDICTION)
 
 
 def forecast_model_grid(spark: SparkSession, source: Source) -> DataFrame:
     """Each city's next 30 days by all six candidates, predicted from their stored models."""
-    stored = work_folder(spark, "models").write(_models(spark, source, *forecasting.CANDIDATES))
-    return forecasting.forecast(stored).select(*_CITY, "model_id", "forecast_date", *PREDICTION)
+    models = forecasting.fit_models(_history(spark, source), _CITY)
+    predicted = forecasting.forecast(work_folder(spark, "models").write(models), _CITY)
+    return predicted.select(*_CITY, "model_id", "forecast_date", *PREDICTION)
+
+
+def forecast_holdout_scores(spark: SparkSession, source: Source) -> DataFrame:
+    """How every city's six forecasts fared on the days since training ended.
+
+    Unlike a backtest this does not know the DAU of those days, so it tests the whole chain.
+    """
+    trained = FORECAST_TRAINING[1]
+    models = forecasting.fit_models(_history(spark, source), _CITY)
+    predicted = forecasting.forecast(models, _CITY, horizon=(YESTERDAY - trained).days)
+    since = between_days(read_events(spark, source), trained + DAY, YESTERDAY)
+    day = [*_CITY, "forecast_date"]
+    actual = measure(since.withColumn("forecast_date", since.event_date), day, {"actual": ACTIVITY})
+    judged = predicted.join(actual, day, "left").fillna(0, ["actual"])
+    return backtesting.holdout_scores(judged, [*_CITY, "model_id"])
 
 
 def forecast_coefficients(spark: SparkSession, source: Source) -> DataFrame:
     """The activity that one more daily user and one campaign day add, per city and model."""
-    return forecasting.coefficients(_models(spark, source, 3, 4, 5, 6), _CITY)
+    models = forecasting.fit_models(_history(spark, source), _CITY, model_ids=[3, 4, 5, 6])
+    return forecasting.coefficients(models, _CITY)
 
 
 def forecast_wbic(spark: SparkSession, source: Source) -> DataFrame:
     """Each city's six candidates ranked by WBIC on the whole training history."""
-    return forecasting.wbic(forecasting.with_candidates(_history(spark, source)), _CITY)
+    return forecasting.rank_by_wbic(forecasting.with_candidates(_history(spark, source)), _CITY)
 
 
 def forecast_parameter_summary(spark: SparkSession, source: Source) -> DataFrame:
@@ -94,7 +112,7 @@ def forecast_parameter_summary(spark: SparkSession, source: Source) -> DataFrame
 
 def backtest_splits(spark: SparkSession, source: Source) -> DataFrame:
     """The rolling and expanding folds of each city's days with activity."""
-    active = _history(spark, source).selectExpr(
+    active = _activity(spark, source).selectExpr(
         *_CITY,
         "filter(event_date, (day, place) -> activity[place] > 0) AS days",
         "filter(activity, value -> value > 0) AS activity",
@@ -108,8 +126,8 @@ def backtest_splits(spark: SparkSession, source: Source) -> DataFrame:
         F.array_min("test_days").alias("test_start"),
         F.array_max("test_days").alias("test_end"),
         F.size("days").alias("train_days"),
-        array_total(F.col("activity"), "bigint").alias("train_activity"),
-        array_total(F.col("test_activity"), "bigint").alias("test_activity"),
+        array_total("activity", "bigint").alias("train_activity"),
+        array_total("test_activity", "bigint").alias("test_activity"),
     )
 
 
@@ -121,7 +139,7 @@ def backtest_predict(spark: SparkSession, source: Source) -> DataFrame:
 
 def backtest_baseline_scores(spark: SparkSession, source: Source) -> DataFrame:
     """The errors of two naive forecasts on every city's folds: the bar that models must clear."""
-    predictions = backtesting.backtest_baselines(_history(spark, source), _CITY)
+    predictions = backtesting.backtest_baselines(_activity(spark, source), _CITY)
     return backtesting.scores(predictions, [*_CITY, "baseline", "window_type"]).drop("actual_total")
 
 
@@ -132,11 +150,13 @@ def best_model_per_metric(spark: SparkSession, source: Source) -> DataFrame:
     return backtesting.rank_models(stored, _CITY).drop("place")
 
 
-def _history(spark: SparkSession, source: Source) -> DataFrame:
+def _activity(spark: SparkSession, source: Source) -> DataFrame:
+    """Each city's training days, without regressors."""
     events = with_city(read_events(spark, source))
-    return forecasting.activity_history(events, _CITY, *FORECAST_TRAINING, CONTEST_FLAG)
+    return forecasting.activity_history(events, _CITY, *FORECAST_TRAINING)
 
 
-def _models(spark: SparkSession, source: Source, *model_ids: int) -> DataFrame:
-    candidates = forecasting.with_candidates(_history(spark, source), model_ids)
-    return forecasting.fit_models(candidates, _CITY)
+def _history(spark: SparkSession, source: Source) -> DataFrame:
+    """Each city's training days, with its DAU and the contest flag."""
+    events = with_city(read_events(spark, source))
+    return forecasting.activity_history(events, _CITY, *FORECAST_TRAINING, CONTEST_FLAG)

@@ -5,10 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.functions.clock import utc_day
-from metricloom.jobs import first_seen, ingest
+from metricloom.jobs import ingest, sightings
 from metricloom.jobs import slices as slice_jobs
-from metricloom.operators import slices
+from metricloom.operators import slices, validation
 from metricloom.operators.metrics import ROWS, USERS, Metric, measure
 from metricloom.plans.app_calendar import LAUNCH, NOW, TODAY
 from metricloom.sources.folders import work_folder
@@ -18,7 +17,11 @@ from metricloom.sources.schemas import FEED, MESSAGES
 
 
 def etl_daily_slices(spark: SparkSession, source: Source) -> DataFrame:
-    """Yesterday's six counters by gender, age and os, as stored after a load and its retry."""
+    """Yesterday's six feed and messenger counters, per value of gender, age and os.
+
+    These are the stored rows after the nightly load and a retry of it, which must not double
+    them. Each dimension adds up to the same totals.
+    """
     logs, target = open_logs(spark, source), work_folder(spark, "daily-slices").path
     for _ in range(2):
         slice_jobs.load_daily_slices(spark, logs, target, TODAY)
@@ -26,7 +29,7 @@ def etl_daily_slices(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def backfill_daily_slices(spark: SparkSession, source: Source) -> DataFrame:
-    """The slices of all history, from a backfill that ends after July and is then resumed."""
+    """The same slices for all history, from a backfill that ends after July and is resumed."""
     logs, target = open_logs(spark, source), work_folder(spark, "backfill").path
     slice_jobs.backfill_slices(spark, logs, target, last_day=date(2023, 7, 31))
     slice_jobs.backfill_slices(spark, logs, target)
@@ -34,7 +37,10 @@ def backfill_daily_slices(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def restate_late_slices(spark: SparkSession, source: Source) -> DataFrame:
-    """The slices after merging the rows that missed their nightly load, and what they changed."""
+    """The daily slices after merging the rows that missed their nightly load.
+
+    ``late_rows`` and ``outcome`` show which figures changed after they had been reported.
+    """
     logs, target = open_logs(spark, source), work_folder(spark, "restated-slices").path
     through = newest_arrival(read_events(spark, logs)) or NOW
     slice_jobs.load_on_time_slices(spark, logs, target, through)
@@ -43,7 +49,7 @@ def restate_late_slices(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def ingest_feed_actions(spark: SparkSession, source: Source) -> DataFrame:
-    """What ingesting the feed stored or quarantined, per day and status."""
+    """What ingesting the feed stored or quarantined, per day and status. No row goes missing."""
     target = work_folder(spark, "ingest").path
     ingest.ingest_feed(spark, source, target, LAUNCH)
     stored = ingest.stored_log(spark, target, FEED)
@@ -56,7 +62,10 @@ def ingest_feed_actions(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def ingest_message_actions(spark: SparkSession, source: Source) -> DataFrame:
-    """What each month of arrivals stored or quarantined, with a restart after the first month."""
+    """What each month of arriving messages stored or quarantined, per day and status.
+
+    The load stops after its first month, and a second run takes over from there.
+    """
     target = work_folder(spark, "ingest").path
     ingest.ingest_messages(spark, source, target, LAUNCH, max_increments=1)
     ingest.ingest_messages(spark, source, target, LAUNCH)
@@ -69,25 +78,37 @@ def ingest_message_actions(spark: SparkSession, source: Source) -> DataFrame:
 
 def parse_export_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Every line of the text extracts with its status and, if it is usable, its typed fields."""
-    return ingest.parse_exports(spark, source, work_folder(spark, "exports").path)
+    stored = ingest.parse_exports(spark, source, work_folder(spark, "exports").path)
+    return stored.drop("file_name", "line", "zone")
 
 
 def upsert_first_seen(spark: SparkSession, source: Source) -> DataFrame:
-    """Every user's and post's first and last sighting, merged monthly; the last month twice."""
-    logs, target = open_logs(spark, source), work_folder(spark, "first-seen").path
-    table = first_seen.first_seen_table(spark, target)
-    for repeated in first_seen.update_first_seen(spark, logs, target)[-1:]:
-        first_seen.apply_increment(table, read_events(spark, logs), repeated)
-    return table.read()
+    """When every user and post was first and last seen, from a table merged month by month.
+
+    The last month is offered twice, as after a retry, and counts once.
+    """
+    events = read_events(spark, source)
+    table = sightings.first_seen_table(spark, work_folder(spark, "first-seen").path)
+    table.catch_up(events)
+    table.merge(events, through=table.progress() or NOW)
+    return table.stored.read()
+
+
+def upsert_user_profiles(spark: SparkSession, source: Source) -> DataFrame:
+    """When each profile of each user was first and last seen, from a table merged month by month.
+
+    With this table the nightly load reads one day of the logs instead of all history.
+    """
+    return sightings.update_profiles(spark, source, work_folder(spark, "profiles").path)
 
 
 def user_profiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Every profile of every user. Those with several have their messages counted repeatedly."""
-    return slices.profiles(read_events(spark, source))
+    """Every profile of every user. The slices count a user's messages once for each of them."""
+    return slices.profile_overview(read_events(spark, source))
 
 
 def user_message_counts(spark: SparkSession, source: Source) -> DataFrame:
-    """Each user's daily messages and distinct partners, sent and received."""
+    """Each user's daily messages and distinct partners, sent and received; an absent side is 0."""
     return slices.message_counts(read_messages(spark, source))
 
 
@@ -96,18 +117,8 @@ def user_daily_activity(spark: SparkSession, source: Source) -> DataFrame:
     return slices.user_activity(read_events(spark, source))
 
 
-def feed_head_tail(spark: SparkSession, source: Source, rows: int = 5) -> DataFrame:
-    """The earliest and the latest feed events, to see how far the log reaches."""
-    feed, order = read_feed(spark, source), ["time", "user_id", "post_id", "action"]
-
-    def end(side: str, ascending: bool) -> DataFrame:
-        outermost = feed.select(*order).orderBy(order, ascending=ascending).limit(rows)
-        listed = outermost.agg(F.sort_array(F.collect_list(F.struct(*order)), ascending).alias("a"))
-        return listed.select(F.lit(side).alias("side"), F.posexplode("a").alias("index", "event"))
-
-    return (
-        end("head", ascending=True)
-        .union(end("tail", ascending=False))
-        .selectExpr("side", "index + 1 AS place", "event.* EXCEPT (time)", "event.time AS event_time")
-        .withColumn("event_date", utc_day("event_time"))
-    )
+def feed_head_tail(spark: SparkSession, source: Source) -> DataFrame:
+    """The five earliest and the five latest feed events, to see how far the log reaches."""
+    shown = ["user_id", "post_id", "action"]
+    ends = validation.head_and_tail(read_feed(spark, source), shown)
+    return ends.selectExpr("side", "place", *shown, "time AS event_time", "event_date")

@@ -128,6 +128,13 @@ SELECT entity, entity_id, min(time) AS first_seen, max(time) AS last_seen, count
 FROM sightings GROUP BY ALL
 """
 
+UPSERT_USER_PROFILES = f"""
+WITH {LOGS}
+SELECT user_id, gender, age, os,
+       min(time) AS first_seen, max(time) AS last_seen, count(*) AS row_count
+FROM log GROUP BY ALL
+"""
+
 USER_PROFILES = f"""
 WITH {LOGS}
 SELECT user_id, gender, age, os,

@@ -7,7 +7,7 @@ from metricloom.functions.clock import HOUR, QUARTER_HOUR, utc_day
 from metricloom.functions.ratios import change_pct, direction
 from metricloom.functions.text import hour_minute
 from metricloom.jobs import alerts
-from metricloom.operators import anomalies, kpis
+from metricloom.operators import anomalies, arrivals, kpis
 from metricloom.operators.filters import in_closed_buckets, with_city
 from metricloom.operators.metrics import MONITORED, ROWS
 from metricloom.operators.series import newest_points
@@ -49,10 +49,7 @@ def anomaly_bands(spark: SparkSession, source: Source) -> DataFrame:
 
 def city_anomaly_flags(spark: SparkSession, source: Source) -> DataFrame:
     """The hours in which one city's metric left its band, which the app's totals can hide."""
-    events = with_city(read_events(spark, source))
-    series = anomalies.monitored_series(events, *HISTORY_INSTANTS, keys=["city_id"], width=HOUR)
-    flagged = anomalies.with_bands(series, ["city_id", "metric"]).where("is_alert")
-    return flagged.selectExpr(
+    return _city_alerts(spark, source).selectExpr(
         "city_id",
         "metric",
         "bucket_start AS hour_start",
@@ -63,6 +60,11 @@ def city_anomaly_flags(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def city_alert_incidents(spark: SparkSession, source: Source) -> DataFrame:
+    """Each city's flagged hours merged into incidents, so that one outage is looked into once."""
+    return anomalies.incidents(_city_alerts(spark, source), ["city_id"], HOUR)
+
+
 def latest_points_per_city(spark: SparkSession, source: Source) -> DataFrame:
     """Each city's two newest active quarter hours per service, their change and their age."""
     events = in_closed_buckets(with_city(read_events(spark, source)), NOW)
@@ -96,6 +98,17 @@ def alert_late_data_audit(spark: SparkSession, source: Source) -> DataFrame:
     return anomalies.audit_late_data(read_events(spark, source), *HISTORY_INSTANTS)
 
 
+def arrival_delay_daily(spark: SparkSession, source: Source) -> DataFrame:
+    """How many of each service's daily rows came too late for the alerts or the nightly load."""
+    return arrivals.delay_profile(read_events(spark, source), ["service", "event_date"])
+
+
 def daily_peak_load(spark: SparkSession, source: Source) -> DataFrame:
     """Each day's three busiest quarter hours, to turn a daily forecast into peak load."""
     return kpis.peak_load(read_events(spark, source))
+
+
+def _city_alerts(spark: SparkSession, source: Source) -> DataFrame:
+    events = with_city(read_events(spark, source))
+    series = anomalies.monitored_series(events, *HISTORY_INSTANTS, keys=["city_id"], width=HOUR)
+    return anomalies.with_bands(series, ["city_id", "metric"]).where("is_alert")

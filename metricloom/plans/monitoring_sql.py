@@ -10,7 +10,7 @@ from metricloom.plans.shared_sql import (
 )
 
 _HISTORY = monitored_series("log", "2023-07-03", "2023-09-18")
-_DIRECTION = "CASE sign(value - previous) WHEN 1 THEN 'up' WHEN -1 THEN 'down' WHEN 0 THEN 'none' END"
+_DIRECTION = "['down', 'none', 'up'][2 + sign(value - previous)]"
 
 ANOMALY_ALERTS = f"""
 WITH {LOGS}, {monitored_series("log", "2023-09-17", "2023-09-18 11:00:00")}, {judged("metric")}
@@ -66,6 +66,20 @@ SELECT city_id, metric, bucket_start AS hour_start, value, low, up,
 FROM judged WHERE is_alert
 """
 
+CITY_ALERT_INCIDENTS = f"""
+WITH runs AS (
+    SELECT *, hour_start - to_hours(dense_rank() OVER (PARTITION BY city_id ORDER BY hour_start))
+                  AS run
+    FROM ({CITY_ANOMALY_FLAGS})
+)
+SELECT city_id, min(hour_start) AS incident_start,
+       max(hour_start) + INTERVAL 1 HOUR AS incident_end,
+       count(*) FILTER (side = 'above') AS alerts_above,
+       count(*) FILTER (side = 'below') AS alerts_below,
+       string_agg(DISTINCT metric, ', ' ORDER BY metric) AS metrics
+FROM runs GROUP BY city_id, run
+"""
+
 LATEST_POINTS_PER_CITY = f"""
 WITH {LOGS},
 points AS (
@@ -127,13 +141,24 @@ series AS (
     WHERE bucket_start >= '2023-07-03' GROUP BY metric, poll, is_final, bucket_start
 ), {judged("metric, poll, is_final")}
 SELECT metric, bucket_start,
-       max(value) FILTER (NOT is_final) AS polled_value, max(value) FILTER (is_final) AS final_value,
+       max(value) FILTER (NOT is_final) AS polled_value,
+       max(value) FILTER (is_final) AS final_value,
        CASE WHEN bool_and(is_alert) THEN 'confirmed'
             WHEN bool_or(is_alert AND is_final) THEN 'missed'
             ELSE 'false_alarm' END AS verdict
 FROM judged WHERE bucket_start = poll GROUP BY metric, bucket_start HAVING bool_or(is_alert)
 """
 
+ARRIVAL_DELAY_DAILY = f"""
+WITH {LOGS}
+SELECT service, event_date, count(*) AS row_count,
+       count(*) FILTER (time > loaded_at) AS ahead_of_clock,
+       count(*) FILTER (loaded_at > bucket_start + INTERVAL 20 MINUTES) AS missed_bucket,
+       count(*) FILTER (loaded_at > event_date + INTERVAL 27 HOURS) AS missed_nightly_load,
+       max(floor(epoch(loaded_at)) - floor(epoch(time)))::BIGINT AS max_delay_seconds
+FROM log GROUP BY ALL
+"""
+
 DAILY_PEAK_LOAD = f"""
 WITH {LOGS},
 buckets AS (
@@ -141,6 +166,7 @@ buckets AS (
     FROM log WHERE action IS NOT NULL OR receiver_id IS NOT NULL GROUP BY ALL
 )
 SELECT *, activity / sum(activity) OVER (PARTITION BY event_date) AS day_share,
-       row_number() OVER (PARTITION BY event_date ORDER BY activity DESC, bucket_start)::INT AS place
+       row_number() OVER (PARTITION BY event_date ORDER BY activity DESC, bucket_start)::INT
+           AS place
 FROM buckets QUALIFY place <= 3
 """

@@ -3,7 +3,7 @@
 The history is delivered in three parts, and the job is stopped and resumed between them.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,52 +12,66 @@ from metricloom.functions.clock import midnight
 from metricloom.plans.app_calendar import HISTORY, LAUNCH, NOW
 from metricloom.sources.folders import work_folder
 from metricloom.sources.readers import Source
-from metricloom.sources.schemas import FEED, MESSAGES
+from metricloom.sources.schemas import FEED, MESSAGES, SCHEMAS
+from metricloom.sources.tables import DayTable, SnapshotTable
 from metricloom.streaming import closing, running
 from metricloom.streaming.replay import replay
 
 _BORDERS = [midnight(LAUNCH) + (NOW - midnight(LAUNCH)) * share for share in (1 / 3, 2 / 3)]
+_WHO_AND_WHEN = ("user_id", "time")
 
 
 def stream_bucket_metrics(spark: SparkSession, source: Source) -> DataFrame:
-    """The five metrics of every quarter hour, corrected for every late row."""
-    return _replay(spark, source, [FEED, MESSAGES], running.track_bucket_metrics).drop("event_date")
+    """The five metrics of every quarter hour with an event, corrected for every late row."""
+    columns = {FEED: [*_WHO_AND_WHEN, "action"], MESSAGES: _WHO_AND_WHEN}
+    return _track(spark, source, columns, running.track_bucket_metrics).drop("event_date")
 
 
 def stream_daily_feed_kpis(spark: SparkSession, source: Source) -> DataFrame:
-    """Every city's daily feed KPIs, kept current batch by batch."""
-    return _replay(spark, source, [FEED], running.track_daily_feed_kpis)
+    """Every city's daily feed KPIs, kept current so that the morning report needs no scan."""
+    columns = {FEED: [*_WHO_AND_WHEN, "action", "post_id", "city_id"]}
+    return _track(spark, source, columns, running.track_daily_feed_kpis)
 
 
 def stream_new_users(spark: SparkSession, source: Source) -> DataFrame:
-    """Each service's new users per day, kept current batch by batch."""
-    return _replay(spark, source, [FEED, MESSAGES], running.track_new_users)
+    """Each service's new users per day, moved back whenever an older event turned up."""
+    columns = {FEED: _WHO_AND_WHEN, MESSAGES: _WHO_AND_WHEN}
+    return _track(spark, source, columns, running.track_new_users)
 
 
 def stream_experiment_monitor(spark: SparkSession, source: Source) -> DataFrame:
     """Every experiment arm's size and CTR statistics, kept current batch by batch."""
-    return _replay(spark, source, [FEED], partial(running.track_experiments, source=source))
+    columns = {FEED: [*_WHO_AND_WHEN, "action", "exp_group"]}
+    return _track(spark, source, columns, partial(running.track_experiments, source=source))
 
 
 def stream_closed_buckets(spark: SparkSession, source: Source) -> DataFrame:
     """Each feed quarter hour as it was published on closing, without its late rows."""
-    return _replay(spark, source, [FEED], closing.publish_closed_buckets)
+    target = work_folder(spark, "stream").path
+    for landing in replay(spark, source, {FEED: list(SCHEMAS[FEED])}, _BORDERS):
+        published = closing.publish_closed_buckets(spark, landing, target)
+    return published
 
 
 def stream_anomaly_alerts(spark: SparkSession, source: Source) -> DataFrame:
-    """The alerts raised on each quarter hour as it closed."""
+    """The alerts raised on each quarter hour as it closed, from the rows that were in time."""
     target = work_folder(spark, "stream").path
+    arrivals = [*_WHO_AND_WHEN, "loaded_at"]
+    deliveries = replay(spark, source, {FEED: [*arrivals, "action"], MESSAGES: arrivals}, _BORDERS)
     # Only the last delivery vouches for the time, so that a silent end is judged as well.
     clocks = [*(None for _ in _BORDERS), NOW]
-    for landing, clock in zip(replay(spark, source, [FEED, MESSAGES], _BORDERS), clocks):
+    for landing, clock in zip(deliveries, clocks, strict=True):
         alerts = closing.watch_for_anomalies(spark, landing, target, *HISTORY, clock)
     return alerts
 
 
-def _replay(
-    spark: SparkSession, source: Source, tables: Sequence[str], job: Callable[..., DataFrame]
+def _track(
+    spark: SparkSession,
+    source: Source,
+    columns: Mapping[str, Sequence[str]],
+    job: Callable[[SparkSession, str, str], DayTable | SnapshotTable],
 ) -> DataFrame:
     target = work_folder(spark, "stream").path
-    for landing in replay(spark, source, tables, _BORDERS):
-        stored = job(spark, landing=landing, target=target)
-    return stored
+    for landing in replay(spark, source, columns, _BORDERS):
+        table = job(spark, landing, target)
+    return table.read()

@@ -1,7 +1,9 @@
 """Folders on any file system that Spark can reach, and the cluster's shared work space."""
 
 import tempfile
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from urllib.parse import urlparse
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,16 +46,21 @@ class Folder:
         if other.exists() or not system.rename(path, other._resolve()[1]):
             raise OSError(f"could not move {self.path} to {other.path}")
 
-    def read(self, schema: Schema) -> DataFrame:
-        """The Parquet rows stored here; no rows if the folder is missing."""
-        if not self.exists():
+    def read(self, schema: Schema, partitions: Collection[str] | None = None) -> DataFrame:
+        """The Parquet rows stored here, or in the named subfolders; none if those are missing."""
+        if partitions is None:
+            paths = [self.path] if self.exists() else []
+        else:
+            paths = [(self / name).path for name in set(partitions).intersection(self.names())]
+        if not paths:
             columns = [f"CAST(NULL AS {dtype}) AS `{name}`" for name, dtype in schema.items()]
             return self.spark.range(1).selectExpr(*columns).limit(0)
-        return self.spark.read.schema(ddl(schema)).parquet(self.path).selectExpr(*schema)
+        reader = self.spark.read.schema(ddl(schema)).option("basePath", self.path)
+        return reader.parquet(*paths).select(*schema)
 
-    def write(self, rows: DataFrame) -> DataFrame:
+    def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make the rows this folder's Parquet table, and return them as stored."""
-        rows.write.mode("overwrite").parquet(self.path)
+        rows.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path)
         return self.read(dict(rows.dtypes))
 
     def _resolve(self):
@@ -69,14 +76,15 @@ def work_folder(spark: SparkSession, name: str) -> Folder:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once for several readers, in storage that outlives any executor."""
-    context = frame.sparkSession.sparkContext
-    root = _shared_root(frame.sparkSession)
-    if context.getCheckpointDir() is None:
+    context, root = frame.sparkSession.sparkContext, _shared_root(frame.sparkSession)
+    # Spark applies the setting by itself only if it was there when the context started.
+    if urlparse(root).path not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(root)
     return frame.checkpoint()
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only local mode may do without one."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:

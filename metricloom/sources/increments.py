@@ -5,7 +5,7 @@ a row never turns up with a ``loaded_at`` at or before that of a row already rea
 """
 
 from dataclasses import dataclass
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from metricloom.functions.clock import as_utc, from_micros, utc_day
 from metricloom.operators.filters import arrived_between
 
-_LABEL = "%Y%m%dT%H%M%S.%f"
-
 
 @dataclass(frozen=True)
 class Increment:
@@ -26,12 +24,13 @@ class Increment:
 
 def to_label(instant: datetime) -> str:
     """An instant as a name that sorts by time and is safe in a path."""
-    return as_utc(instant).strftime(_LABEL)
+    utc = as_utc(instant)
+    return f"{utc.year:04d}{utc:%m%dT%H%M%S.%f}"
 
 
 def from_label(label: str | None) -> datetime | None:
     """The instant behind ``to_label``, if there is a label."""
-    return datetime.strptime(label, _LABEL).replace(tzinfo=UTC) if label else None
+    return as_utc(datetime.fromisoformat(label)) if label else None
 
 
 def monthly_increments(events: DataFrame, after: datetime | None) -> list[Increment]:

@@ -5,12 +5,15 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from metricloom.operators.layout import spread
 from metricloom.sources.folders import Folder, materialize
 from metricloom.sources.schemas import Schema, require_schema
 
+KEPT_VERSIONS = 3
+
+_DAY = "event_date="
+
 
 def replace_partitions(rows: DataFrame, folder: Folder, *partitions: str) -> None:
     """Replace the partitions that the rows fall in, and leave all others as they are."""
@@ -19,21 +22,25 @@ def replace_partitions(rows: DataFrame, folder: Folder, *partitions: str) -> Non
 
 
 @dataclass(frozen=True)
-class Ledger:
-    """The names of finished steps, each recorded only after its data is safely written."""
+class Bookmark:
+    """How far a job has come, kept as the name of an empty folder so that one rename moves it.
 
-    folder: Folder
+    Labels must sort in the order in which they are reached.
+    """
 
-    def entries(self) -> list[str]:
-        """The recorded names in sorted order."""
-        return self.folder.names()
+    folder: Folder
 
-    def record(self, name: str) -> None:
-        """Mark a step as finished."""
-        (self.folder / name).create()
+    def read(self) -> str | None:
+        """The last label reached, if any."""
+        return max(self.folder.names(), default=None)
 
-    def __contains__(self, name: str) -> bool:
-        return (self.folder / name).exists()
+    def advance(self, label: str) -> None:
+        """Record a label. Call this only after the data that it stands for is safely written."""
+        current = self.read()
+        if current is None:
+            (self.folder / label).create()
+        elif current < label:
+            (self.folder / current).move_to(self.folder / label)
 
 
 @dataclass(frozen=True)
@@ -47,66 +54,73 @@ class DayTable:
         """The stored rows; none before the first write."""
         return self.folder.read(self.schema)
 
-    def replace_day(self, day: date, rows: DataFrame) -> None:
-        """Make these rows the day's content, even if there are none."""
-        require_schema(rows, self.schema, self.folder.path)
-        # Computed first, so that a failing query leaves the stored day in place.
-        computed = materialize(rows.selectExpr(*self.schema).drop("event_date"))
-        (self.folder / f"event_date={day}").write(computed)
+    def days(self) -> set[date]:
+        """The days that have been written."""
+        names = (name for name in self.folder.names() if name.startswith(_DAY))
+        return {date.fromisoformat(name.removeprefix(_DAY)) for name in names}
 
     def replace_days(self, rows: DataFrame) -> None:
-        """Replace every day that the rows hold."""
+        """Replace every day that the rows hold. If their query fails, nothing changes."""
         require_schema(rows, self.schema, self.folder.path)
-        by_day = spread(rows.selectExpr(*self.schema), ["event_date"])
+        by_day = spread(rows.select(*self.schema), ["event_date"])
         replace_partitions(by_day, self.folder, "event_date")
 
+    def replace_day(self, day: date, rows: DataFrame) -> None:
+        """Make the rows, all of which lie on this day, its content, even if there are none."""
+        computed = materialize(rows)
+        if computed.isEmpty():
+            (self.folder / f"{_DAY}{day}").write(computed.drop("event_date"))
+        else:
+            self.replace_days(computed)
+
     def merge(
         self, label: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Fold changes into the days they touch, exactly once per label.
+        """Fold changes into the days they touch, unless this label or a later one was merged.
 
-        ``combine`` reduces the stored rows of those days, followed by the changes, to the new
-        rows. Its result is staged before any day is replaced, so an interrupted merge is
-        finished from the staged copy and never adds to days that it has already changed.
-        ``changes`` is read twice and should be materialized.
+        ``combine`` reduces the changes and the stored rows of those days to the new rows. Its
+        result is staged before any day is replaced, so an interrupted merge is finished from
+        the staged copy and never adds to a day that it has already changed. ``changes`` is read
+        twice and should be materialized.
         """
-        if label in self._published:
+        if label <= (self.last_merge() or ""):
             return
-        if label not in self._staged:
-            days = [row.event_date for row in changes.select("event_date").distinct().collect()]
-            stored = self.read().where(F.col("event_date").isin(days))
-            self._staging(label).write(combine(stored.select(changes.columns).union(changes)))
-            self._staged.record(label)
+        days = changes.selectExpr("string(event_date)").distinct().collect()
+        stored = self.folder.read(self.schema, partitions=[_DAY + day for (day,) in days])
+        self._staging.write(combine(stored.select(changes.columns).union(changes)))
+        self._staged.advance(label)
         self._publish(label)
 
-    def settle(self) -> list[str]:
-        """Finish any interrupted merge, and return the labels of all merges."""
-        labels = self._staged.entries()
-        for label in sorted(set(labels) - set(self._published.entries())):
+    def last_merge(self) -> str | None:
+        """The label of the last merge, which is finished first if it was interrupted."""
+        label = self._staged.read()
+        if label != self._published.read():
             self._publish(label)
-        return labels
+        return label
 
     def _publish(self, label: str) -> None:
-        self.replace_days(self._staging(label).read(self.schema))
-        self._published.record(label)
+        self.replace_days(self._staging.read(self.schema))
+        self._published.advance(label)
 
-    def _staging(self, label: str) -> Folder:
-        return self.folder / "_merges" / "rows" / label
+    @property
+    def _staging(self) -> Folder:
+        return self.folder / "_merge" / "rows"
 
     @property
-    def _staged(self) -> Ledger:
-        return Ledger(self.folder / "_merges" / "staged")
+    def _staged(self) -> Bookmark:
+        return Bookmark(self.folder / "_merge" / "staged")
 
     @property
-    def _published(self) -> Ledger:
-        return Ledger(self.folder / "_merges" / "published")
+    def _published(self) -> Bookmark:
+        return Bookmark(self.folder / "_merge" / "published")
 
 
 @dataclass(frozen=True)
 class SnapshotTable:
     """A table that is replaced whole. Readers see the last complete version at all times.
 
-    Labels must sort in the order in which they are published.
+    Versions take turns in ``KEPT_VERSIONS`` folders. That bounds the storage, and leaves a slow
+    reader's version alone while the next ones are written.
     """
 
     folder: Folder
@@ -114,19 +128,30 @@ class SnapshotTable:
 
     def latest(self) -> str | None:
         """The label of the current version, if there is one."""
-        return max(self._complete.entries(), default=None)
+        return self._current()[0]
 
     def read(self) -> DataFrame:
         """The current version; no rows before the first one."""
-        return (self.folder / f"version-{self.latest()}").read(self.schema)
+        return self._version(self._current()[1]).read(self.schema)
 
     def publish(self, label: str, rows: DataFrame) -> None:
-        """Store a new version, unless one with this label is complete already."""
-        if label not in self._complete:
-            require_schema(rows, self.schema, self.folder.path)
-            (self.folder / f"version-{label}").write(rows.selectExpr(*self.schema))
-            self._complete.record(label)
+        """Store a new version, unless this label or a later one has been published."""
+        latest, slot = self._current()
+        if label <= (latest or ""):
+            return
+        require_schema(rows, self.schema, self.folder.path)
+        free = slot % KEPT_VERSIONS + 1
+        self._version(free).write(rows.select(*self.schema))
+        self._bookmark.advance(f"{label}-in-{free}")
+
+    def _current(self) -> tuple[str | None, int]:
+        """The current label and folder number. Folder 0 is never written."""
+        label, _, slot = (self._bookmark.read() or "0").rpartition("-in-")
+        return label or None, int(slot)
+
+    def _version(self, slot: int) -> Folder:
+        return self.folder / f"version-{slot}"
 
     @property
-    def _complete(self) -> Ledger:
-        return Ledger(self.folder / "_complete")
+    def _bookmark(self) -> Bookmark:
+        return Bookmark(self.folder / "_current")

@@ -2,7 +2,8 @@
 
 A bucket's deadline is a short grace period after its end, and it closes once a row has been
 loaded after that. The clock is ``loaded_at``: devices report times hours ahead, and a watermark
-on ``time`` would let one such row close every open bucket.
+on ``time`` would let one such row close every open bucket. Each log's files must therefore land
+in order of ``loaded_at``.
 """
 
 from collections.abc import Sequence
@@ -23,6 +24,7 @@ from metricloom.functions.clock import (
     shifted,
 )
 from metricloom.operators import anomalies, wording
+from metricloom.operators.arrivals import GRACE, missed_bucket
 from metricloom.operators.metrics import (
     ENGAGEMENT,
     FEED_USERS,
@@ -41,8 +43,6 @@ from metricloom.sources.schemas import FEED, MESSAGES, SCHEMAS
 from metricloom.sources.tables import SnapshotTable
 from metricloom.streaming.landing import resumable, run_streams, stream_files, stream_log
 
-GRACE = timedelta(minutes=5)
-
 _PUBLISHED = {"row_count": ROWS, "feed_users": FEED_USERS, **ENGAGEMENT}
 _ALERTS = {
     "metric": "string",
@@ -66,7 +66,7 @@ def publish_closed_buckets(
     folder, feed = Folder(spark, target), stream_log(spark, landing, FEED)
     outputs = {
         "buckets": closed_buckets([feed], _PUBLISHED, grace).where("row_count > 0"),
-        "late": feed.where(~_is_on_time(grace)).select(*SCHEMAS[FEED]),
+        "late": feed.where(missed_bucket(grace)).select(*SCHEMAS[FEED]),
     }
     writers = [
         resumable(rows, folder, name).format("parquet").option("path", (folder / name).path)
@@ -111,7 +111,8 @@ def watch_for_anomalies(
 
 def send_heartbeat(spark: SparkSession, target: str, complete_through: datetime) -> None:
     """Tell the anomaly stream that all rows loaded until then have landed, even if none did."""
-    beat = spark.range(1, numPartitions=1).select(F.lit(as_utc(complete_through)).alias("loaded_at"))
+    clock = F.lit(as_utc(complete_through)).alias("loaded_at")
+    beat = spark.range(1, numPartitions=1).select(clock)
     beat.write.mode("append").parquet((Folder(spark, target) / "heartbeats").path)
 
 
@@ -124,7 +125,7 @@ def closed_buckets(logs: Sequence[DataFrame], metrics: Metrics, grace: timedelta
     newest closed bucket is emitted even if it is empty.
     """
     last_closed = bucket_start(shifted("loaded_at", -(grace + QUARTER_HOUR + MICROSECOND)))
-    on_time = _is_on_time(grace)
+    on_time = ~missed_bucket(grace)
 
     def watermarked(rows: DataFrame, bucket: Column, counts: Column) -> DataFrame:
         placed = rows.withColumns({"bucket_start": bucket, "counts": counts})
@@ -138,10 +139,6 @@ def closed_buckets(logs: Sequence[DataFrame], metrics: Metrics, grace: timedelta
     return measure(_union([rows, *ticks]), ["bucket_start"], counted)
 
 
-def _is_on_time(grace: timedelta) -> Column:
-    return F.col("loaded_at") <= shifted(bucket_start("time"), QUARTER_HOUR + grace)
-
-
 def _union(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 

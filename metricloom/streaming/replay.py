@@ -1,6 +1,6 @@
 """Feed stored logs to a streaming job, to build up its state from history."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -8,31 +8,36 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.functions.clock import as_utc
-from metricloom.sources.folders import Folder, work_folder
+from metricloom.sources.folders import work_folder
 from metricloom.sources.readers import Source, read_table
 from metricloom.sources.results import run_together
 
 
 def replay(
-    spark: SparkSession, source: Source, tables: Sequence[str], borders: Sequence[datetime]
+    spark: SparkSession,
+    source: Source,
+    columns: Mapping[str, Sequence[str]],
+    borders: Sequence[datetime],
 ) -> Iterator[str]:
     """Deliver the logs to a fresh landing folder in order of arrival, cut at ``borders``.
 
-    Yields the landing folder after each delivery, for the caller to run its job on. The rows
-    are copied once and unchanged, and a delivery appears by renaming its folder.
+    Yields the landing folder after each delivery, for the caller to run its job on. ``columns``
+    lists, per log, what the job reads. Every row is copied once with its values unchanged, and
+    a delivery appears all at once by renaming its folder.
     """
     folder = work_folder(spark, "replay")
     waiting, landing = folder / "waiting", folder / "landing"
-    run_together(spark, *(partial(_cut, source, table, borders, waiting) for table in tables))
-    for number in range(len(borders) + 1):
-        for table in tables:
-            delivery = waiting / table / f"delivery={number}"
-            if delivery.exists():
-                delivery.move_to((landing / table).create() / f"delivery-{number}")
-        yield landing.path
+    passed = [(F.col("loaded_at") >= as_utc(border)).cast("int") for border in borders]
+    number = sum(passed, F.lit(0)).alias("delivery")
 
+    def cut(table: str) -> None:
+        rows = read_table(spark, source, table).select(*columns[table], number)
+        rows.write.partitionBy("delivery").parquet((waiting / table).path)
 
-def _cut(source: Source, table: str, borders: Sequence[datetime], folder: Folder) -> None:
-    passed = ((F.col("loaded_at") >= as_utc(border)).cast("int") for border in borders)
-    rows = read_table(folder.spark, source, table).withColumn("delivery", sum(passed, F.lit(0)))
-    rows.write.partitionBy("delivery").parquet((folder / table).path)
+    run_together(spark, *(partial(cut, table) for table in columns))
+    for turn in range(len(borders) + 1):
+        for table in columns:
+            delivery = waiting / table / f"delivery={turn}"
+            if delivery.exists():
+                delivery.move_to((landing / table).create() / f"delivery-{turn}")
+        yield landing.path

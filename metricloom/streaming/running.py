@@ -1,7 +1,7 @@
 """Tables that stay current as events arrive, in any order and however late.
 
 No row is ever too late here, so the state grows with the ids seen. It is keyed by id and so
-spreads evenly; use Spark's RocksDB state store once it outgrows the executors' memory.
+spreads evenly, and ``session.SETTINGS`` keeps it in RocksDB and off the executors' heap.
 """
 
 from collections.abc import Callable, Sequence
@@ -19,6 +19,7 @@ from metricloom.operators.metrics import (
     FEED_USERS,
     MONITORED,
     Metrics,
+    once_per_id,
     sum_by,
 )
 from metricloom.sources.folders import Folder, materialize
@@ -32,32 +33,32 @@ Transform = Callable[[DataFrame], DataFrame]
 
 def track_bucket_metrics(
     spark: SparkSession, landing: str, target: str, every: timedelta | None = None
-) -> DataFrame:
-    """Keep the five monitored metrics of every quarter hour current. Returns the stored table."""
+) -> DayTable:
+    """Keep the five monitored metrics of every quarter hour current. Returns their table."""
     keys = {"event_date": "date", "bucket_start": "timestamp"}
     table = DayTable(Folder(spark, target), keys | dict.fromkeys(MONITORED, "bigint"))
     events = stream_events(spark, landing).withColumn("bucket_start", bucket_start("time"))
     _upsert_metrics(events, list(keys), MONITORED, table, every)
-    return table.read()
+    return table
 
 
 def track_daily_feed_kpis(
     spark: SparkSession, landing: str, target: str, every: timedelta | None = None
-) -> DataFrame:
-    """Keep every city's daily feed KPIs current. Returns the stored table."""
+) -> DayTable:
+    """Keep every city's daily feed KPIs current. Returns their table."""
     keys = {"city_id": "bigint", "event_date": "date"}
     metrics = {"dau": FEED_USERS, "active_posts": ACTIVE_POSTS, **ENGAGEMENT}
     schema = keys | dict.fromkeys(metrics, "bigint") | {"ctr": "double"}
     table = DayTable(Folder(spark, target), schema)
     feed = with_city(stream_log(spark, landing, FEED))
     _upsert_metrics(feed, list(keys), metrics, table, every, derive=kpis.with_reported_ctr)
-    return table.read()
+    return table
 
 
 def track_new_users(
     spark: SparkSession, landing: str, target: str, every: timedelta | None = None
-) -> DataFrame:
-    """Keep each service's new users per day current. Returns the stored table.
+) -> SnapshotTable:
+    """Keep each service's new users per day current. Returns their table.
 
     A user moves to an earlier day when an older event of theirs turns up.
     """
@@ -65,13 +66,13 @@ def track_new_users(
     table = SnapshotTable(Folder(spark, target), schema)
     starts = audience.first_days(stream_events(spark, landing))
     _summarize_users(starts, audience.count_new_users, table, every)
-    return table.read()
+    return table
 
 
 def track_experiments(
-    spark: SparkSession, landing: str, source: Source, target: str, every: timedelta | None = None
-) -> DataFrame:
-    """Keep the size and CTR of every experiment arm current. Returns the stored table.
+    spark: SparkSession, landing: str, target: str, source: Source, every: timedelta | None = None
+) -> SnapshotTable:
+    """Keep the size and CTR of every experiment arm current. Returns their table.
 
     The experiments are read from ``source`` at each start. One that is added later counts the
     events that land from then on.
@@ -87,7 +88,7 @@ def track_experiments(
     units = compared.units(stream_log(spark, landing, FEED))
     arm = [*compared.keys, "arm"]
     _summarize_users(units, lambda rows: experiments.pooled(rows, arm), table, every)
-    return table.read()
+    return table
 
 
 def _summarize_users(
@@ -101,7 +102,7 @@ def _summarize_users(
 
     def publish(state: DataFrame, batch: int) -> None:
         # A batch must run even if it was published before, or its state would not be saved.
-        table.publish(f"{batch:012d}", materialize(summarize(state)))
+        table.publish(_label(batch), materialize(summarize(state)))
 
     writer = resumable(users, table.folder, "users").outputMode("complete")
     run_streams([writer.foreachBatch(publish)], every)
@@ -115,46 +116,39 @@ def _upsert_metrics(
     every: timedelta | None,
     derive: Transform = lambda rows: rows,
 ) -> None:
-    """Merge each batch into the days it touches: new ids are added, plain totals replaced."""
+    """Add each batch's events, and the ids that are new to their key, to the days they touch."""
 
-    def combine(rows: DataFrame) -> DataFrame:
-        merged = ((F.sum if m.distinct else F.max)(name).alias(name) for name, m in metrics.items())
-        return derive(rows.groupBy(*keys).agg(*merged))
+    def add_up(rows: DataFrame) -> DataFrame:
+        return derive(sum_by(rows, keys, list(metrics)))
 
-    def merge(updates: DataFrame, batch: int) -> None:
-        table.merge(f"{batch:012d}", materialize(sum_by(updates, keys, list(metrics))), combine)
+    def merge(additions: DataFrame, batch: int) -> None:
+        table.merge(_label(batch), materialize(add_up(additions)), add_up)
 
-    updates = resumable(_metric_updates(events, keys, metrics), table.folder, "metrics")
-    run_streams([updates.outputMode("update").foreachBatch(merge)], every)
+    plain = [f"if({m.where}, 1, 0) AS {name}" for name, m in metrics.items() if not m.distinct]
+    new_ids = _new_ids(events, keys, {name: m for name, m in metrics.items() if m.distinct})
+    additions = events.selectExpr(*keys, *plain).unionByName(new_ids, allowMissingColumns=True)
+    writer = resumable(additions.fillna(0, list(metrics)), table.folder, "metrics")
+    run_streams([writer.outputMode("update").foreachBatch(merge)], every)
 
 
-def _metric_updates(events: DataFrame, keys: Sequence[str], metrics: Metrics) -> DataFrame:
-    """What a batch changed: each key's running totals, and a 1 for each id new to its key.
+def _new_ids(events: DataFrame, keys: Sequence[str], metrics: Metrics) -> DataFrame:
+    """A 1 under its distinct metric for each id, in the batch that first shows it for a key.
 
-    The state has one row of totals per key, and one small row per key and id that remembers
-    the batch in which it came. Unlike ``dropDuplicates``, an aggregate reduces a heavy user's
-    rows before the shuffle; unlike ``collect_set``, it never holds a key's ids in one row.
+    The state has one small row per key and id. Unlike ``dropDuplicates``, an aggregate reduces a
+    heavy user's rows before the shuffle; unlike ``collect_set``, it never holds a key's ids in
+    one row.
     """
-    distinct = [name for name, metric in metrics.items() if metric.distinct]
-    plain = [name for name in metrics if name not in distinct]
-    entries = ["-1, 0L"] + [
-        f"{kind}, if({metrics[name].where}, {metrics[name].distinct}, NULL)"
-        for kind, name in enumerate(distinct)
-    ]
+    ids = [f"if({metric.where}, {metric.distinct}, NULL)" for metric in metrics.values()]
     # In a stream, current_timestamp() is fixed per batch, also when the batch is retried.
-    state = (
-        events.selectExpr(
-            "*",
-            "current_timestamp() AS batch_time",
-            f"stack({len(entries)}, {', '.join(entries)}) AS (kind, id)",
-        )
-        .where("id IS NOT NULL")
-        .groupBy(*keys, "kind", "id")
-        .agg(
-            F.min("batch_time").alias("first_batch_time"),
-            *(F.expr(f"count_if(kind = -1 AND ({metrics[n].where})) AS {n}") for n in plain),
-        )
+    sightings = once_per_id(events, ids).withColumn("batch", F.current_timestamp())
+    touched = (
+        sightings.where("counted_id IS NOT NULL")
+        .groupBy(*keys, "id_column", "counted_id")
+        .agg((F.min("batch") == F.max("batch")).alias("is_new"))
     )
-    is_new = "first_batch_time = current_timestamp()"
-    new_ids = (f"int(kind = {kind} AND {is_new}) AS {name}" for kind, name in enumerate(distinct))
-    return state.selectExpr(*keys, *plain, *new_ids)
+    marks = (f"int(id_column = {place}) AS {name}" for place, name in enumerate(metrics))
+    return touched.where("is_new").selectExpr(*keys, *marks)
+
+
+def _label(batch: int) -> str:
+    return f"{batch:012d}"
