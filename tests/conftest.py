@@ -1,6 +1,8 @@
 """The Spark session and the tables that the tests share."""
 
 import os
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -58,3 +60,23 @@ def tables(tmp_path_factory):
 def target(tmp_path) -> str:
     """A folder for a job to create."""
     return str(tmp_path / "target")
+
+
+@pytest.fixture
+def crash(monkeypatch):
+    """A context in which a function fails on its n-th call, as if the job were killed there."""
+
+    @contextmanager
+    def crashing(owner, name: str, on_call: int = 1):
+        original, calls = getattr(owner, name), count(1)
+
+        def failing(*args, **kwargs):
+            if next(calls) == on_call:
+                raise OSError("killed")
+            return original(*args, **kwargs)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="killed"):
+            patch.setattr(owner, name, failing)
+            yield
+
+    return crashing

@@ -3,6 +3,7 @@
 import random
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime, timedelta
+from itertools import zip_longest
 from pathlib import Path
 
 import pyarrow as pa
@@ -22,6 +23,7 @@ _PROFILE = {"gender": 1, "age": 30, "os": "iOS", "city_id": 1}
 _TICK = timedelta(microseconds=1)
 _QUARTER = timedelta(minutes=15)
 _LAUNCH = datetime(2023, 7, 3)
+_BROKEN_CLOCKS = ("1500-02-28", "1969-12-31 23:59:59.5", "1970-01-01", "2099-01-01")
 
 day = date.fromisoformat
 
@@ -49,6 +51,27 @@ def message(user_id: int, receiver_id: int | None, time: datetime | date | str,
     return _timed({"user_id": user_id, "receiver_id": receiver_id, **_PROFILE} | columns, time)
 
 
+def daily_views(
+    views: Sequence[int], users: Iterable[int] = (), posts: Iterable[int] = (), **columns
+) -> list[dict]:
+    """Feed rows with these numbers of views, distinct users and posts per day from the launch."""
+    days = enumerate(zip_longest(views, users, posts, fillvalue=1))
+    return [
+        view(n % int(people), _LAUNCH + timedelta(offset), post_id=n % int(shown), **columns)
+        for offset, (count, people, shown) in days
+        for n in range(count)
+    ]
+
+
+def clicks(exp_group: int, time: str, users: Iterable[tuple[int, int]]) -> list[dict]:
+    """Feed rows of one experiment group, whose users have these (likes, views)."""
+    return [
+        action(exp_group * 10**6 + user, kind, time, exp_group=exp_group)
+        for user, (likes, views) in enumerate(users)
+        for kind in ["like"] * likes + ["view"] * views or ["share"]
+    ]
+
+
 def _timed(row: dict, time: datetime | date | str) -> dict:
     return row | {"time": at(time), "loaded_at": at(row.get("loaded_at", time))}
 
@@ -84,14 +107,15 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
         _awkward_event(chance) | {"receiver_id": chance.choice([1, None, chance.randrange(90)])}
         for _ in range(900)
     ]
+    feed += [feed[0]] * 600 + chance.choices(feed, k=200)
+    messages += [messages[0]] * 200
     # City 20 never changes, city 21 never views, city 22 has one event and city 23 only writes.
     every_day = [_LAUNCH + timedelta(days, hours=12) for days in range(77)]
-    feed += [view(500 + n, time, city_id=20, exp_group=5 + n % 2) for time in every_day for n in range(4)]
+    for user in range(500, 508):
+        feed += [view(user, time, city_id=20, exp_group=5 + user % 2) for time in every_day]
     feed += [like(510, time, city_id=21, exp_group=7) for time in every_day[::9]]
     feed += [action(511, None, "2023-08-01", city_id=22, post_id=None)]
     messages += [message(512, 512, time, city_id=23) for time in every_day[20:35]]
-    feed += [feed[0]] * 600 + chance.choices(feed, k=200)
-    messages += [messages[0]] * 200
     chance.shuffle(feed)
     chance.shuffle(messages)
     lines = [
@@ -109,7 +133,7 @@ def awkward_settings() -> dict[str, list]:
             (1, "usual", "ab", day("2023-07-30"), day("2023-08-05"), 1, 2),
             (2, "usual split check", "aa", day("2023-07-23"), day("2023-07-29"), 2, 3),
             (3, "never ends", "ab", day("1969-01-01"), None, 0, -1),
-            (4, "against itself", "aa", day("2023-08-01"), day("2023-08-03"), 1, 1),
+            (4, "against itself", "aa", day("2023-07-25"), day("2023-08-03"), 1, 1),
             (5, "ends before it starts", "aa", day("2023-08-09"), day("2023-08-01"), 0, 1),
             (6, "no test users", "AA", day("2023-08-01"), day("2023-08-09"), 0, 99),
             (7, "no control users", "aa", day("2023-08-01"), day("2023-08-09"), 99, 0),
@@ -172,7 +196,7 @@ def _awkward_event(chance: random.Random) -> dict:
         ]
     )
     if chance.random() < 0.01:
-        time = at(chance.choice(["1500-02-28", "1969-12-31 23:59:59.5", "1970-01-01", "2099-01-01"]))
+        time = at(chance.choice(_BROKEN_CLOCKS))
     return {
         "user_id": chance.choice([1, chance.randrange(-3, 60), 2**63 - chance.randrange(1, 200)]),
         "time": time,

@@ -1,6 +1,7 @@
 """Fetch results from Spark and DuckDB, and compare them."""
 
 import math
+from pathlib import Path
 
 import duckdb
 import pandas as pd
@@ -29,6 +30,11 @@ def to_pandas(result: DataFrame | pa.Table, *index: str) -> pd.DataFrame:
     return table.set_index(list(index), verify_integrity=True).sort_index() if index else table
 
 
+def data_files(folder: str) -> set[str]:
+    """The data files under a folder. Spark names each anew, so a rewrite changes this set."""
+    return {str(path.relative_to(folder)) for path in Path(folder).rglob("part-*")}
+
+
 def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows, in any order and up to floating-point error."""
     found = _plain(actual.toArrow())
