@@ -1,37 +1,41 @@
 """Validate the raw logs and store them by day.
 
-A log is written in one pass to two zones of ``<target>/<table>``: ``zone=accepted`` and
-``zone=quarantine``. The target can then serve as the source of every other job, which sees the
-accepted rows only and skips the days it does not need.
+Usable rows go unchanged to ``<target>/<table>``, and the others with their ``status`` to
+``<target>/quarantine/<table>``. The target can then serve as the source of every other job,
+which skips the days that it does not need.
+
+Each run takes up where the last one ended. An increment owns one partition within a day, so late
+rows join their day without touching what is there, and a retry replaces only its own rows.
 """
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.functions.clock import MICROSECOND, midnight, utc_day
+from metricloom.functions.clock import utc_day
 from metricloom.operators.filters import arrived_between
 from metricloom.operators.validation import OK, feed_status, message_status, parse_lines
 from metricloom.sources.folders import Folder
-from metricloom.sources.increments import from_label, monthly_increments, to_label
-from metricloom.sources.readers import ACCEPTED_ZONE, Source, read_table
+from metricloom.sources.increments import from_label, month_ends, newest_arrival, to_label
+from metricloom.sources.readers import Source, read_table
+from metricloom.sources.results import run_together
 from metricloom.sources.schemas import FEED, MESSAGES, SCHEMAS
 from metricloom.sources.tables import Bookmark, replace_partitions
 
-QUARANTINE_ZONE = "quarantine"
-
-# The partition columns of each stored log, below its zone.
-_PARTITIONS = {FEED: ("event_date",), MESSAGES: ("event_date", "load_month")}
+QUARANTINE = "quarantine"
 
 
 def ingest_feed(spark: SparkSession, source: Source, target: str, launch: date) -> None:
-    """Store the whole feed log by day, and quarantine the rows that are unusable.
+    """Load all new feed rows as one increment.
 
-    Each day in the source replaces its stored copy, so a rerun doubles nothing.
+    A row is quarantined if its time is before the launch or after its arrival, if its action is
+    neither 'view' nor 'like', or if it has no post.
     """
-    checked = read_table(spark, source, FEED).withColumn("status", feed_status(launch))
-    _store(checked, Folder(spark, target), FEED)
+    folder = Folder(spark, target)
+    feed = read_table(spark, source, FEED).withColumn("status", feed_status(launch))
+    if through := newest_arrival(arrived_between(feed, _loaded_through(folder, FEED), None)):
+        _load(feed, folder, FEED, through)
 
 
 def ingest_messages(
@@ -41,25 +45,23 @@ def ingest_messages(
     launch: date,
     max_increments: int | None = None,
 ) -> None:
-    """Load the message log month by month in order of arrival, from where the last run ended.
+    """Load the new messages in one increment per month of arrival, oldest first.
 
-    Each month of arrival owns one partition within a day. Late rows thus join their day without
-    touching what is there, and a month that was cut short is simply written again.
+    A message is quarantined if its time is before the launch or after its arrival, or if it has
+    no receiver.
     """
     folder = Folder(spark, target)
-    loaded = Bookmark(folder / MESSAGES / "_loaded_through")
     messages = read_table(spark, source, MESSAGES).withColumn("status", message_status(launch))
-    for increment in monthly_increments(messages, from_label(loaded.read()))[:max_increments]:
-        rows = arrived_between(messages, midnight(increment.month) - MICROSECOND, increment.through)
-        _store(rows.withColumn("load_month", F.lit(increment.month)), folder, MESSAGES)
-        loaded.advance(to_label(increment.through))
+    for through in month_ends(messages, _loaded_through(folder, MESSAGES))[:max_increments]:
+        _load(messages, folder, MESSAGES, through)
 
 
 def stored_log(spark: SparkSession, target: str, table: str) -> DataFrame:
-    """All ingested rows of a log, accepted or quarantined, with ``status`` and ``event_date``."""
-    added = {"status": "string", "zone": "string", **dict.fromkeys(_PARTITIONS[table], "date")}
-    stored = (Folder(spark, target) / table).read({**SCHEMAS[table], **added})
-    return stored.withColumn("event_date", utc_day("time"))
+    """All ingested rows of a log, usable or quarantined, with ``status`` and ``event_date``."""
+    folder, schema = Folder(spark, target), SCHEMAS[table]
+    usable = (folder / table).read(schema).withColumn("status", F.lit(OK))
+    quarantined = (folder / QUARANTINE / table).read({**schema, "status": "string"})
+    return usable.union(quarantined).withColumn("event_date", utc_day("time"))
 
 
 def parse_exports(spark: SparkSession, source: Source, target: str) -> DataFrame:
@@ -72,21 +74,35 @@ def parse_exports(spark: SparkSession, source: Source, target: str) -> DataFrame
     rows = parse_lines(read_table(spark, source, "export_lines")).withColumns(
         {
             "line": F.when(~usable, F.col("line")),
-            "zone": F.when(usable, F.col("service")).otherwise(QUARANTINE_ZONE),
+            "zone": F.when(usable, F.col("service")).otherwise(QUARANTINE),
         }
     )
     return (Folder(spark, target) / "parsed_lines").write(rows, partition_by=["zone"])
 
 
-def _store(checked: DataFrame, folder: Folder, table: str) -> None:
-    usable = F.col("status") == OK
-    # Quarantined rows get no day: a broken clock can name any, and each would be a partition.
-    zoned = checked.withColumns(
-        {
-            "zone": F.when(usable, ACCEPTED_ZONE).otherwise(QUARANTINE_ZONE),
-            "event_date": F.when(usable, utc_day("time")),
-        }
+def _load(checked: DataFrame, folder: Folder, table: str, through: datetime) -> None:
+    """Store the rows that arrived after the last increment and by ``through``, and record it."""
+    bookmark = _bookmark(folder, table)
+    after = bookmark.read()
+    # An increment is named by its start, which is the same on a retry even if its end has moved.
+    rows = arrived_between(checked, from_label(after), through).withColumn(
+        "increment", F.lit(f"after-{after}" if after else "first")
     )
+    usable = rows.where(F.col("status") == OK).withColumn("event_date", utc_day("time"))
     # Rebalancing gathers each day's scattered late rows, and splits a day too big for one task.
-    balanced = zoned.hint("rebalance", "event_date")
-    replace_partitions(balanced, folder / table, "zone", *_PARTITIONS[table])
+    by_day = usable.drop("status").hint("rebalance", "event_date")
+    rejected = rows.where(F.col("status") != OK).hint("rebalance")
+    run_together(
+        folder.spark,
+        lambda: replace_partitions(by_day, folder / table, "event_date", "increment"),
+        lambda: replace_partitions(rejected, folder / QUARANTINE / table, "increment"),
+    )
+    bookmark.advance(to_label(through))
+
+
+def _loaded_through(folder: Folder, table: str) -> datetime | None:
+    return from_label(_bookmark(folder, table).read())
+
+
+def _bookmark(folder: Folder, table: str) -> Bookmark:
+    return Bookmark(folder / table / "_loaded_through")

@@ -54,7 +54,7 @@ def send_app_report(
     if first_seen:
         debuts = first_seen_table(spark, first_seen).including(events)
     else:
-        debuts = audience.merge_sightings(audience.id_sightings(between_days(events, None, last)))
+        debuts = audience.id_sightings(between_days(events, None, last))
     daily = materialize(kpis.app_kpis(events, debuts, first, last))
     texts = wording.app_summaries(daily).where(F.col("event_date") == last)
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from metricloom.operators import audience
 from metricloom.operators.filters import arrived_between
 from metricloom.sources.folders import Folder
-from metricloom.sources.increments import from_label, monthly_increments, to_label
+from metricloom.sources.increments import from_label, month_ends, to_label
 from metricloom.sources.readers import Source, read_events
 from metricloom.sources.tables import SnapshotTable
 
@@ -36,8 +36,9 @@ class SightingsTable:
 
         A table that has fallen behind, or was never built, thus costs time but never accuracy.
         """
-        news = self.sight(arrived_between(events, self.progress(), through))
-        return audience.merge_sightings(self.stored.read().unionByName(news))
+        progress = self.progress()
+        news = self.sight(arrived_between(events, progress, through))
+        return audience.merge_sightings(self.stored.read(), news) if progress else news
 
     def merge(self, events: DataFrame, through: datetime) -> None:
         """Insert new ids and update known ones. An instant already reached changes nothing."""
@@ -45,8 +46,8 @@ class SightingsTable:
 
     def catch_up(self, events: DataFrame) -> DataFrame:
         """Merge all that has arrived since the last run, month by month. Returns the table."""
-        for increment in monthly_increments(events, self.progress()):
-            self.merge(events, increment.through)
+        for through in month_ends(events, self.progress()):
+            self.merge(events, through)
         return self.stored.read()
 
 

@@ -1,6 +1,8 @@
 """When users and posts first appear, and how long they stay."""
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricloom.operators.slices import PROFILE
@@ -12,32 +14,39 @@ ENTITIES = {
     "post": ("feed", "post_id"),
 }
 
-_SEEN_ONCE = ("time AS first_seen", "time AS last_seen", "1L AS row_count")
+
+def sightings(events: DataFrame, *keys: Column | str) -> DataFrame:
+    """When each key was first and last seen, and in how many events."""
+    return events.groupBy(*keys).agg(
+        F.min("time").alias("first_seen"),
+        F.max("time").alias("last_seen"),
+        F.count("*").alias("row_count"),
+    )
 
 
 def id_sightings(events: DataFrame) -> DataFrame:
-    """One sighting for each user and post that an event shows, by ``entity`` and ``entity_id``."""
-    ids = ", ".join(
-        f"'{entity}', if(service = '{service}', {column}, NULL)"
-        for entity, (service, column) in ENTITIES.items()
-    )
-    seen = events.selectExpr(f"stack({len(ENTITIES)}, {ids}) AS (entity, entity_id)", *_SEEN_ONCE)
-    return seen.where("entity_id IS NOT NULL")
+    """The ``sightings`` of every user and post, by ``entity`` and ``entity_id``."""
 
+    def of_entity(entity: str) -> DataFrame:
+        service, column = ENTITIES[entity]
+        showing = events.where((F.col("service") == service) & F.isnotnull(column))
+        seen = sightings(showing, F.col(column).alias("entity_id"))
+        return seen.select(F.lit(entity).alias("entity"), "*")
+
+    return reduce(DataFrame.union, map(of_entity, ENTITIES))
 
-def profile_sightings(events: DataFrame) -> DataFrame:
-    """One sighting of each event's user and profile."""
-    return events.selectExpr("user_id", *PROFILE, *_SEEN_ONCE)
 
+def profile_sightings(events: DataFrame) -> DataFrame:
+    """The ``sightings`` of every profile of every user."""
+    return sightings(events, "user_id", *PROFILE)
 
-def merge_sightings(sightings: DataFrame) -> DataFrame:
-    """One row per thing seen: its earliest and latest time and its number of events.
 
-    The result has the form of the input, so it can be merged again with later sightings.
-    """
+def merge_sightings(known: DataFrame, new: DataFrame) -> DataFrame:
+    """The ``sightings`` of two sets of events together, from those of each."""
     merged = {"first_seen": F.min, "last_seen": F.max, "row_count": F.sum}
-    keys = [name for name in sightings.columns if name not in merged]
-    return sightings.groupBy(*keys).agg(*(how(name).alias(name) for name, how in merged.items()))
+    keys = [name for name in known.columns if name not in merged]
+    both = known.unionByName(new).groupBy(*keys)
+    return both.agg(*(combine(name).alias(name) for name, combine in merged.items()))
 
 
 def first_days(events: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from metricloom.functions.ratios import snap_to_zero
 from metricloom.operators.layout import Groups, complete
 from metricloom.operators.metrics import LIKES, VIEWS, Metric, measure
 from metricloom.operators.periods import Periods
+from metricloom.operators.series import to_long
 
 ARMS = ("control", "test")
 CLICKS = {"likes": LIKES, "views": VIEWS}
@@ -36,14 +37,14 @@ class Comparisons:
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str] = ("experiment_id",)) -> "Comparisons":
         """From rows with ``control_group``, ``test_group``, ``start_date`` and ``end_date``."""
-        arms = Periods.of(
-            table.selectExpr(
-                *keys,
-                "stack(2, 'control', control_group, 'test', test_group) AS (arm, exp_group)",
-                "start_date AS first_day",
-                "end_date AS last_day",
-            )
+        pairs = table.selectExpr(
+            *keys,
+            "start_date AS first_day",
+            "end_date AS last_day",
+            *(f"{arm}_group AS {arm}" for arm in ARMS),
         )
+        long = to_long(pairs, [*keys, "first_day", "last_day"], ARMS, value="exp_group")
+        arms = Periods.of(long.withColumnRenamed("metric", "arm"))
         return cls(table.select(*keys), Groups(tuple(keys), arms.count // len(ARMS)), arms)
 
     @classmethod

@@ -196,7 +196,7 @@ def parameter_summary(
     shared = ["noise_sd", "global_level", "global_slope"]
     schema = "".join(f"{name} array<double>, " for name in statistics) + "effective_draws double"
     kernel = batches.fit_in_chunks(posterior.summarize, draws=draws, seed=seed)
-    summarized = spread(candidates, keys).withColumn(
+    summarized = spread(candidates, [*keys, "model_id"]).withColumn(
         "summary", F.arrow_udf(kernel, schema)(*_MODEL_INPUTS)
     )
     return (

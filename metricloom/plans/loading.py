@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metricloom.functions.clock import utc_day
 from metricloom.jobs import ingest, sightings
 from metricloom.jobs import slices as slice_jobs
 from metricloom.operators import slices, validation
@@ -69,8 +70,9 @@ def ingest_message_actions(spark: SparkSession, source: Source) -> DataFrame:
     target = work_folder(spark, "ingest").path
     ingest.ingest_messages(spark, source, target, LAUNCH, max_increments=1)
     ingest.ingest_messages(spark, source, target, LAUNCH)
+    stored = ingest.stored_log(spark, target, MESSAGES)
     return measure(
-        ingest.stored_log(spark, target, MESSAGES),
+        stored.withColumn("load_month", F.trunc(utc_day("loaded_at"), "month")),
         ["load_month", "event_date", "status"],
         {"row_count": ROWS, "senders": USERS, "receivers": Metric("true", distinct="receiver_id")},
     )

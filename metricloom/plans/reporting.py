@@ -45,7 +45,7 @@ def app_report(spark: SparkSession, source: Source) -> DataFrame:
 def app_report_messages(spark: SparkSession, source: Source) -> DataFrame:
     """The audience and activity messages of every day that has a week to look back on."""
     events = between_days(read_events(spark, source), None, YESTERDAY)
-    daily = kpis.app_kpis(events, audience.merge_sightings(audience.id_sightings(events)), *HISTORY)
+    daily = kpis.app_kpis(events, audience.id_sightings(events), *HISTORY)
     return wording.app_summaries(daily).where(F.col("event_date") >= LAUNCH + 7 * DAY)
 
 

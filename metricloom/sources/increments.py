@@ -4,8 +4,7 @@ Progress is a single instant, the newest ``loaded_at`` taken so far. That is exa
 a row never turns up with a ``loaded_at`` at or before that of a row already read.
 """
 
-from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,14 +13,6 @@ from metricloom.functions.clock import as_utc, from_micros, utc_day
 from metricloom.operators.filters import arrived_between
 
 
-@dataclass(frozen=True)
-class Increment:
-    """The rows that arrived in one calendar month, up to and including ``through``."""
-
-    month: date
-    through: datetime
-
-
 def to_label(instant: datetime) -> str:
     """An instant as a name that sorts by time and is safe in a path."""
     utc = as_utc(instant)
@@ -33,14 +24,11 @@ def from_label(label: str | None) -> datetime | None:
     return as_utc(datetime.fromisoformat(label)) if label else None
 
 
-def monthly_increments(events: DataFrame, after: datetime | None) -> list[Increment]:
-    """What has arrived after an instant: one increment per month, oldest first."""
-    months = (
-        arrived_between(events, after, None)
-        .groupBy(F.trunc(utc_day("loaded_at"), "month"))
-        .agg(F.unix_micros(F.max("loaded_at")))
-    )
-    return [Increment(month, from_micros(newest)) for month, newest in sorted(months.collect())]
+def month_ends(events: DataFrame, after: datetime | None) -> list[datetime]:
+    """The last arrival of each calendar month that has one after an instant, oldest first."""
+    months = arrived_between(events, after, None).groupBy(F.trunc(utc_day("loaded_at"), "month"))
+    ends = months.agg(F.unix_micros(F.max("loaded_at"))).collect()
+    return sorted(from_micros(micros) for _, micros in ends)
 
 
 def newest_arrival(events: DataFrame) -> datetime | None:

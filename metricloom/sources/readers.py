@@ -19,8 +19,6 @@ from metricloom.sources.schemas import FEED, MESSAGES, SCHEMAS, SERVICES, requir
 Source = str | Mapping[str, DataFrame]
 
 CATALOG_PREFIX = "catalog:"
-# The partition in which the ingest jobs keep a log's good rows, apart from its quarantine.
-ACCEPTED_ZONE = "accepted"
 
 
 def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
@@ -68,7 +66,7 @@ def _open(spark: SparkSession, source: Source, table: str) -> DataFrame:
         frame = spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{table}")
     else:
         folder = Folder(spark, str(source))
-        layouts = (folder / f"{table}.parquet", folder / table / f"zone={ACCEPTED_ZONE}")
-        frame = spark.read.parquet(next(filter(Folder.exists, layouts), folder / table).path)
+        with_suffix = folder / f"{table}.parquet"
+        frame = spark.read.parquet((with_suffix if with_suffix.exists() else folder / table).path)
     require_schema(frame, SCHEMAS[table], table)
     return frame

@@ -3,11 +3,11 @@
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import datetime
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from metricloom.functions.clock import as_utc
+from metricloom.operators.filters import arrived_between
 from metricloom.sources.folders import work_folder
 from metricloom.sources.readers import Source, read_table
 from metricloom.sources.results import run_together
@@ -27,17 +27,17 @@ def replay(
     """
     folder = work_folder(spark, "replay")
     waiting, landing = folder / "waiting", folder / "landing"
-    passed = [(F.col("loaded_at") >= as_utc(border)).cast("int") for border in borders]
-    number = sum(passed, F.lit(0)).alias("delivery")
+    spans = {f"delivery-{n}": span for n, span in enumerate(pairwise([None, *borders, None]))}
 
-    def cut(table: str) -> None:
-        rows = read_table(spark, source, table).select(*columns[table], number)
-        rows.write.partitionBy("delivery").parquet((waiting / table).path)
+    copies = []
+    for table, needed in columns.items():
+        log = read_table(spark, source, table)
+        for name, span in spans.items():
+            rows = arrived_between(log, *span).select(*needed)
+            copies.append(partial(rows.write.parquet, (waiting / table / name).path))
+    run_together(spark, *copies)
 
-    run_together(spark, *(partial(cut, table) for table in columns))
-    for turn in range(len(borders) + 1):
+    for name in spans:
         for table in columns:
-            delivery = waiting / table / f"delivery={turn}"
-            if delivery.exists():
-                delivery.move_to((landing / table).create() / f"delivery-{turn}")
+            (waiting / table / name).move_to((landing / table).create() / name)
         yield landing.path

@@ -1,10 +1,8 @@
 """Ingesting keeps every row exactly once, in the store or in the quarantine."""
 
-from pathlib import Path
-
 from metricloom.jobs import ingest
 from metricloom.plans.app_calendar import LAUNCH
-from metricloom.sources.readers import read_table
+from metricloom.sources.readers import read_messages, read_table
 from metricloom.sources.schemas import FEED, MESSAGES, SCHEMAS
 from metricloom.sources.tables import Bookmark
 from tests.made_up import action, at, day, message, view
@@ -30,7 +28,6 @@ def test_the_target_is_a_source_of_the_accepted_rows(spark, tables, target):
     statuses = rows(ingest.stored_log(spark, target, FEED), "user_id", "status")
     assert dict(statuses) == {1: "ok", 2: "bad_time", 3: "bad_time", 4: "bad_action", 5: "no_post"}
     assert rows(read_table(spark, target, FEED), "user_id") == [(1,)]
-    assert len(list(Path(target, FEED, "zone=quarantine").glob("event_date=*"))) == 1
 
 
 def test_a_month_that_was_stored_but_not_recorded_is_not_doubled(spark, tables, target, crash):
@@ -43,14 +40,21 @@ def test_a_month_that_was_stored_but_not_recorded_is_not_doubled(spark, tables,
     assert july and july < data_files(target)
 
 
-def test_later_arrivals_join_their_day(spark, tables, target):
-    log = []
+def test_later_arrivals_join_their_day_without_rewriting_it(spark, tables, target):
+    log, files = [], set()
     for loaded_at in ("2023-07-30 12:00", "2023-07-31", "2023-08-01"):
         log.append(message(1, 2, "2023-07-30", loaded_at=loaded_at))
         ingest.ingest_messages(spark, tables(message_actions=log), target, LAUNCH)
-    assert rows(ingest.stored_log(spark, target, MESSAGES), "event_date", "load_month") == [
-        (day("2023-07-30"), day(month)) for month in ("2023-07-01", "2023-07-01", "2023-08-01")
-    ]
+        assert files < (files := data_files(f"{target}/{MESSAGES}/event_date=2023-07-30"))
+    assert rows(read_messages(spark, target), "event_date") == [(day("2023-07-30"),)] * 3
+
+
+def test_a_retry_takes_in_what_arrived_since_the_crash(spark, tables, target, crash):
+    feed = [view(1, "2023-08-01"), view(2, "2023-08-01", post_id=None), view(3, "2023-08-01 09:00")]
+    with crash(Bookmark, "advance"):
+        ingest.ingest_feed(spark, tables(feed_actions=feed[:2]), target, LAUNCH)
+    ingest.ingest_feed(spark, tables(feed_actions=feed), target, LAUNCH)
+    assert rows(ingest.stored_log(spark, target, FEED), "user_id") == [(1,), (2,), (3,)]
 
 
 def test_parsed_lines_go_to_one_folder_per_outcome(spark, tables, target):
