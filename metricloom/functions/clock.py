@@ -27,6 +27,16 @@ def from_micros(micros: int) -> datetime:
     return EPOCH + micros * MICROSECOND
 
 
+def sql_literal(moment: date | datetime) -> str:
+    """A day or an instant as SQL.
+
+    Unlike ``lit``, this is also exact for the ancient dates that a broken clock can report.
+    """
+    if isinstance(moment, datetime):
+        return f"TIMESTAMP '{as_utc(moment).isoformat()}'"
+    return f"DATE '{moment.isoformat()}'"
+
+
 def open_bucket(now: datetime, width: timedelta = QUARTER_HOUR) -> datetime:
     """The start of the bucket that is still filling at ``now``."""
     return EPOCH + (as_utc(now) - EPOCH) // width * width

@@ -11,6 +11,7 @@ from metricloom.sources.folders import Folder, materialize
 from metricloom.sources.outbox import Outbox
 from metricloom.sources.readers import Source, read_events, read_table
 from metricloom.sources.results import run_together
+from metricloom.sources.tables import replace_partitions
 
 
 def check_last_bucket(
@@ -37,15 +38,16 @@ def check_last_bucket(
     )
     verdicts = banded.where(F.col("bucket_start") == judged_bucket)
     messages = wording.alert_messages(wording.to_channel(verdicts.where("is_alert"), channel))
-    charts = banded.where("is_charted").selectExpr(
-        "metric", "bucket_start", "value", "low", "up", "chart_low", "chart_up"
+    run = F.lit(f"{judged_bucket:%Y%m%dT%H%M}").alias("judged")
+    charts = banded.where("is_charted").select(
+        run, "metric", "bucket_start", "value", "low", "up", "chart_low", "chart_up"
     )
 
     folder = Folder(spark, target)
     run_together(
         spark,
         lambda: Outbox(folder / "outbox").add(messages),
-        lambda: (folder / f"alert_charts/judged={judged_bucket:%Y%m%dT%H%M}").write(charts),
+        lambda: replace_partitions(charts, folder / "alert_charts", "judged"),
     )
     return verdicts.selectExpr(
         "metric", "bucket_start", "value", "low", "up", "is_alert", "change_pct", "direction"

@@ -33,6 +33,7 @@ def estimate_campaign_impact(
     training: tuple[date, date],
     campaign: tuple[date, date],
     repair_days: Sequence[date] = (),
+    confidence: float = impact.CONFIDENCE,
 ) -> DataFrame:
     """Compare six feed metrics during a campaign with what the training days predict.
 
@@ -43,37 +44,25 @@ def estimate_campaign_impact(
     if not training[0] <= training[1] < campaign[0] <= campaign[1]:
         raise ValueError("the training period must end before the campaign starts")
     packed = _packed_metrics(read_feed(spark, source), training[0], campaign[1], repair_days)
-    options = ((model, list(metrics)) for model, metrics in MODELS.items())
-    inputs = (
-        packed.select("*", one_row_each(options, "model string, metrics array<string>"))
-        .where("array_contains(metrics, metric)")
-        .selectExpr(
-            "metric",
-            "model",
-            "event_date",
-            f"{(training[1] - training[0]).days + 1} AS training_days",
-            "if(model = 'trend_repaired', repaired, value) AS value",
-            "if(model = 'trend_posts', posts, array_repeat(0, size(posts))) AS posts",
-        )
-    )
-    level = impact.counterfactual("value", trend=False, covariates=["posts"])
-    trend = impact.counterfactual("value", trend=True, covariates=["posts"])
-    fitted = materialize(
-        inputs.withColumn("fit", F.when(F.col("model") == "level", level).otherwise(trend))
-    )
+    fitted = materialize(_fit_models(packed, _length(training)))
 
-    first, days = (campaign[0] - training[1]).days, (campaign[1] - campaign[0]).days + 1
+    judged = {
+        "values": "value",
+        "covariates": ["posts"],
+        "first": (campaign[0] - training[1]).days,
+        "confidence": confidence,
+    }
     sums = ("actual", "predicted", "low", "high", "effect")
-    summary = impact.total_effect(fitted, "value", ["posts"], first).select(
+    summary = impact.total_effect(fitted, **judged).select(
         "metric",
         "model",
         *sums,
         "relative_effect",
         impact.tail_probability().alias("tail_probability"),
         "significant",
-        *(F.expr(f"{name} / {days} AS daily_{name}") for name in sums),
+        *(F.expr(f"{name} / {_length(campaign)} AS daily_{name}") for name in sums),
     )
-    daily = impact.daily_effects(fitted, ["metric", "model"], "value", ["posts"], first)
+    daily = impact.daily_effects(fitted, ["metric", "model"], **judged)
     return write_results(Folder(spark, target), {"daily": daily, "summary": summary})["summary"]
 
 
@@ -89,3 +78,24 @@ def _packed_metrics(
     repaired = F.when(marked, series.neighbour_mean(["metric"])).otherwise(F.col("value"))
     long = kpis.as_chart_series(daily, ["posts"]).withColumn("repaired", repaired)
     return series.pack(long, ["metric"])
+
+
+def _fit_models(packed: DataFrame, training_days: int) -> DataFrame:
+    """One row per model and metric. Where a model ignores the posts, they are all 0."""
+    options = ((model, list(metrics)) for model, metrics in MODELS.items())
+    pairs = packed.select("*", one_row_each(options, "model string, metrics array<string>"))
+    inputs = pairs.where("array_contains(metrics, metric)").selectExpr(
+        "metric",
+        "model",
+        "event_date",
+        f"{training_days} AS training_days",
+        "if(model = 'trend_repaired', repaired, value) AS value",
+        "if(model = 'trend_posts', posts, array_repeat(0, size(posts))) AS posts",
+    )
+    level = impact.counterfactual("value", trend=False, covariates=["posts"])
+    trend = impact.counterfactual("value", trend=True, covariates=["posts"])
+    return inputs.withColumn("fit", F.when(F.col("model") == "level", level).otherwise(trend))
+
+
+def _length(period: tuple[date, date]) -> int:
+    return (period[1] - period[0]).days + 1

@@ -10,7 +10,7 @@ from metricloom.functions.clock import DAY
 from metricloom.jobs.sightings import profile_table
 from metricloom.operators import slices
 from metricloom.operators.arrivals import missed_nightly_load
-from metricloom.operators.filters import arrived_between, between_days, days_with_events
+from metricloom.operators.filters import arrived_between, between_days, days_with_events, on_days
 from metricloom.operators.metrics import ENGAGEMENT, MESSAGE_ACTIVITY, Metric, sum_by
 from metricloom.operators.slices import COUNTERS, SLICE_KEY
 from metricloom.sources.folders import Folder, materialize
@@ -75,8 +75,7 @@ def backfill_slices(
         profiles = materialize(profiles)
 
     for start in range(0, len(pending), days_per_step):
-        days = pending[start : start + days_per_step]
-        step = between_days(events, days[0], days[-1]).where(F.col("event_date").isin(days))
+        step = on_days(events, pending[start : start + days_per_step])
         rows = materialize(slices.daily_slices(step, profiles))
         if broken := slices.unbalanced_days(rows).first():
             raise UnbalancedSlicesError(f"the dimensions of {broken.event_date} disagree")

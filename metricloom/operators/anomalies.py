@@ -14,7 +14,7 @@ from metricloom.functions.clock import (
     shifted,
 )
 from metricloom.functions.ratios import change_pct, direction
-from metricloom.operators.filters import between_days
+from metricloom.operators.filters import between_instants
 from metricloom.operators.layout import spread
 from metricloom.operators.metrics import MONITORED, Metric, Metrics, measure
 from metricloom.operators.series import fill_buckets, to_long
@@ -49,7 +49,7 @@ def monitored_series(
     width: timedelta = QUARTER_HOUR,
 ) -> DataFrame:
     """One series per key and monitored metric. Empty buckets are 0, so an outage can alert."""
-    buckets = bucket_metrics(_between(events, start, end), keys, MONITORED, width)
+    buckets = bucket_metrics(between_instants(events, start, end), keys, MONITORED, width)
     filled = fill_buckets(buckets, keys, start, end, width)
     return to_long(filled, [*keys, "bucket_start"], list(MONITORED))
 
@@ -76,9 +76,13 @@ def with_bands(
         recent = F.array(*(F.lag(value, 1 + back).over(in_order) for back in range(lookback)))
         smoothing = in_order.rowsBetween(-(lookback // 2), 0)
     else:
-        series = series.withColumn("position", F.row_number().over(in_order))
-        recent = F.collect_list(value).over(_rows_back(keys, lookback, through=-1))
-        smoothing = _rows_back(keys, F.floor(lookback / 2), through=0)
+        # A series no longer than its lookback is never judged, and needs no frame at all.
+        can_fill = lookback < F.count("*").over(Window.partitionBy(*keys))
+        series = series.withColumns(
+            {"position": F.row_number().over(in_order), "reach": lookback * can_fill.cast("int")}
+        )
+        recent = F.collect_list(value).over(_rows_back(keys, F.col("reach"), through=-1))
+        smoothing = _rows_back(keys, F.floor(F.col("reach") / 2), through=0)
 
     past = {"recent": F.sort_array(recent), "previous": F.lag(value).over(in_order)}
     quartiles = {f"q{point}": _quantile("recent", lookback, point / 100) for point in (25, 75)}
@@ -95,7 +99,7 @@ def with_bands(
         .withColumns({"raw_low": q25 - margin, "raw_up": q75 + margin})
         .withColumns(band)
         .withColumns(verdict)
-        .drop("recent", "position")
+        .drop("recent", "position", "reach")
     )
 
 
@@ -148,8 +152,8 @@ def audit_late_data(events: DataFrame, start: datetime, end: datetime) -> DataFr
         for name, metric in metrics.items()
         for age in ages
     }
-    first_poll = bucket_number(shifted("loaded_at", -MICROSECOND))
-    delayed = _between(events, start, end).withColumn("delay", first_poll - bucket_number("time"))
+    delay = bucket_number(shifted("loaded_at", -MICROSECOND)) - bucket_number("time")
+    delayed = between_instants(events, start, end).withColumn("delay", delay)
     buckets = fill_buckets(bucket_metrics(delayed, [], metrics | by_age), [], start, end)
 
     views = [f"'{name}', int(NULL), {name}" for name in metrics]
@@ -172,11 +176,6 @@ def audit_late_data(events: DataFrame, start: datetime, end: datetime) -> DataFr
     )
 
 
-def _between(events: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    days = between_days(events, start.date(), (end - MICROSECOND).date())
-    return days.where((F.col("time") >= start) & (F.col("time") < end))
-
-
 def _rows_back(keys: Sequence[str], rows: Column, through: int) -> WindowSpec:
     """A frame that reaches back a number of rows that differs from series to series.
 

@@ -1,11 +1,19 @@
 """Time filters on events, written so that they reach the scan."""
 
-from datetime import UTC, date, datetime, time, timedelta
+from collections.abc import Collection
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from metricloom.functions.clock import DAY, QUARTER_HOUR, as_utc, midnight, open_bucket
+from metricloom.functions.clock import (
+    DAY,
+    MICROSECOND,
+    QUARTER_HOUR,
+    as_utc,
+    midnight,
+    open_bucket,
+    sql_literal,
+)
 
 
 def between_days(events: DataFrame, first: date | None, last: date | None) -> DataFrame:
@@ -13,14 +21,27 @@ def between_days(events: DataFrame, first: date | None, last: date | None) -> Da
 
     Each bound is stated twice: ``time`` prunes row groups and ``event_date`` prunes partitions.
     """
-    instant, day = F.col("time"), F.col("event_date")
     if first is not None:
-        events = events.where((instant >= midnight(first)) & (day >= first))
+        start = sql_literal(midnight(first))
+        events = events.where(f"time >= {start} AND event_date >= {sql_literal(first)}")
     if last is not None:
-        events = events.where((instant <= datetime.combine(last, time.max, UTC)) & (day <= last))
+        end = sql_literal(datetime.combine(last, time.max))
+        events = events.where(f"time <= {end} AND event_date <= {sql_literal(last)}")
     return events
 
 
+def on_days(events: DataFrame, days: Collection[date]) -> DataFrame:
+    """The events of exactly these UTC days, of which there must be at least one."""
+    listed = ", ".join(map(sql_literal, days))
+    return between_days(events, min(days), max(days)).where(f"event_date IN ({listed})")
+
+
+def between_instants(events: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """The events from ``start`` until before ``end``."""
+    days = between_days(events, as_utc(start).date(), as_utc(end - MICROSECOND).date())
+    return days.where(f"time >= {sql_literal(start)} AND time < {sql_literal(end)}")
+
+
 def days_with_events(events: DataFrame) -> list[date]:
     """The days that hold an event, oldest first. The calendar bounds their number."""
     return sorted(day for (day,) in events.select("event_date").distinct().collect())
@@ -36,7 +57,7 @@ def in_closed_buckets(
 ) -> DataFrame:
     """The events before the bucket that is still filling at ``now``."""
     end = open_bucket(now, width)
-    return between_days(events, None, end.date()).where(F.col("time") < end)
+    return between_days(events, None, end.date()).where(f"time < {sql_literal(end)}")
 
 
 def arrived_between(
@@ -44,9 +65,9 @@ def arrived_between(
 ) -> DataFrame:
     """The rows that were loaded after one instant, and up to and including another."""
     if after is not None:
-        events = events.where(F.col("loaded_at") > as_utc(after))
+        events = events.where(f"loaded_at > {sql_literal(after)}")
     if through is not None:
-        events = events.where(F.col("loaded_at") <= as_utc(through))
+        events = events.where(f"loaded_at <= {sql_literal(through)}")
     return events
 
 

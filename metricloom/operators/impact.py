@@ -18,7 +18,6 @@ from metricloom.operators.kernels import batches, state_space
 
 CONFIDENCE = 0.95
 
-_Z = NormalDist().inv_cdf((1 + CONFIDENCE) / 2)
 _FIT = """
     noise_var double, level_step_var double, slope_step_var double, log_likelihood double,
     state array<double>, covariance array<array<double>>"""
@@ -40,12 +39,17 @@ def counterfactual(
 
 
 def with_effect(
-    fitted: DataFrame, values: str, first: Column, last: Column, covariates: Sequence[str] = ()
+    fitted: DataFrame,
+    values: str,
+    first: Column,
+    last: Column,
+    covariates: Sequence[str] = (),
+    confidence: float = CONFIDENCE,
 ) -> DataFrame:
     """Compare the total of days ``first`` to ``last`` with what the model in ``fit`` expects.
 
-    Adds ``actual``, ``predicted`` with its interval ``low``..``high``, ``margin`` (half of that
-    interval), ``effect``, ``relative_effect`` and ``significant``.
+    Adds ``actual``, ``predicted`` with its standard ``deviation`` and its interval
+    ``low``..``high``, ``effect``, ``relative_effect`` and ``significant``.
     """
     fit, days = F.col("fit"), last - first + 1
 
@@ -59,12 +63,13 @@ def with_effect(
     estimates = {
         "actual": total(values),
         "predicted": dot(loadings, fit["state"]),
-        "margin": _Z * F.sqrt(variance),
+        "deviation": F.sqrt(variance),
     }
+    reach = NormalDist().inv_cdf((1 + confidence) / 2)
     return fitted.withColumns(estimates).selectExpr(
         "*",
-        "predicted - margin AS low",
-        "predicted + margin AS high",
+        f"predicted - {reach}D * deviation AS low",
+        f"predicted + {reach}D * deviation AS high",
         "actual - predicted AS effect",
         "try_divide(effect, predicted) AS relative_effect",
         "actual < low OR actual > high AS significant",
@@ -72,10 +77,14 @@ def with_effect(
 
 
 def total_effect(
-    fitted: DataFrame, values: str, covariates: Sequence[str] = (), first: int = 1
+    fitted: DataFrame,
+    values: str,
+    covariates: Sequence[str] = (),
+    first: int = 1,
+    confidence: float = CONFIDENCE,
 ) -> DataFrame:
     """``with_effect`` from day ``first`` to the end of the series."""
-    return with_effect(fitted, values, F.lit(first), _last_day(values), covariates)
+    return with_effect(fitted, values, F.lit(first), _last_day(values), covariates, confidence)
 
 
 def daily_effects(
@@ -84,18 +93,19 @@ def daily_effects(
     values: str,
     covariates: Sequence[str] = (),
     first: int = 1,
+    confidence: float = CONFIDENCE,
 ) -> DataFrame:
     """One row per day of ``total_effect``, with that day's effect and the effect up to it."""
     day = F.col("day")
     days = fitted.withColumn("day", F.explode(F.sequence(F.lit(first), _last_day(values))))
-    to_date = with_effect(days, values, F.lit(first), day, covariates).selectExpr(
+    to_date = with_effect(days, values, F.lit(first), day, covariates, confidence).selectExpr(
         *days.columns,
         "actual AS cumulative_actual",
         "effect AS cumulative_effect",
-        "effect - margin AS cumulative_low",
-        "effect + margin AS cumulative_high",
+        "actual - high AS cumulative_low",
+        "actual - low AS cumulative_high",
     )
-    return with_effect(to_date, values, day, day, covariates).selectExpr(
+    return with_effect(to_date, values, day, day, covariates, confidence).selectExpr(
         *keys,
         "element_at(event_date, training_days + day) AS event_date",
         "actual",
@@ -114,7 +124,7 @@ def tail_probability() -> Column:
     """The chance of an effect at least this large, in this direction, had nothing happened."""
     size = F.abs("effect")
     without_noise = F.when(size > 0, 0.0).otherwise(0.5)
-    return F.coalesce(normal_tail(F.try_divide(size * _Z, "margin")), without_noise)
+    return F.coalesce(normal_tail(F.try_divide(size, "deviation")), without_noise)
 
 
 def track_trend(

@@ -148,11 +148,12 @@ def with_outlier_marks(series: DataFrame, marks: DataFrame) -> DataFrame:
 
 
 def fit_scaling(training: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each series' mean, and its sample and population standard deviations."""
+    """Each series' mean, and its sample and population deviations; exactly 0 if it is constant."""
+    varies = F.min("value") < F.max("value")
     return training.groupBy(*keys).agg(
         F.avg("value").alias("train_mean"),
-        F.stddev_samp("value").alias("train_sd"),
-        F.stddev_pop("value").alias("population_sd"),
+        F.when(varies, F.stddev_samp("value")).otherwise(0).alias("train_sd"),
+        F.when(varies, F.stddev_pop("value")).otherwise(0).alias("population_sd"),
     )
 
 

@@ -30,5 +30,6 @@ class Outbox:
     def add(self, messages: DataFrame) -> None:
         """Append the messages that are not there yet. Stored ones never change."""
         require_schema(messages, SCHEMA, "outbox")
-        unsent = messages.join(self.read(), KEY, "left_anti")
-        unsent.selectExpr(*SCHEMA).write.mode("append").parquet(self.folder.path)
+        unsent = messages.join(self.read(), KEY, "left_anti").select(*SCHEMA)
+        # A partitioned write of no rows leaves no file, so quiet polls do not pile up.
+        unsent.write.mode("append").partitionBy("kind").parquet(self.folder.path)

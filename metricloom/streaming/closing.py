@@ -10,11 +10,12 @@ from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.functions.clock import (
     DAY,
+    EPOCH,
     MICROSECOND,
     QUARTER_HOUR,
     as_utc,
@@ -40,7 +41,7 @@ from metricloom.sources.increments import from_label, to_label
 from metricloom.sources.outbox import Outbox
 from metricloom.sources.results import run_together
 from metricloom.sources.schemas import FEED, MESSAGES, SCHEMAS
-from metricloom.sources.tables import SnapshotTable
+from metricloom.sources.tables import SnapshotTable, replace_partitions
 from metricloom.streaming.landing import resumable, run_streams, stream_files, stream_log
 
 _PUBLISHED = {"row_count": ROWS, "feed_users": FEED_USERS, **ENGAGEMENT}
@@ -125,18 +126,18 @@ def closed_buckets(logs: Sequence[DataFrame], metrics: Metrics, grace: timedelta
     newest closed bucket is emitted even if it is empty.
     """
     last_closed = bucket_start(shifted("loaded_at", -(grace + QUARTER_HOUR + MICROSECOND)))
-    on_time = ~missed_bucket(grace)
+    ticks = (last_closed.alias("bucket_start"), last_closed.alias("due"))
+    clocks = [log.select(*ticks).withWatermark("due", "0 seconds") for log in logs]
 
-    def watermarked(rows: DataFrame, bucket: Column, counts: Column) -> DataFrame:
-        placed = rows.withColumns({"bucket_start": bucket, "counts": counts})
-        return placed.withWatermark("bucket_start", "0 seconds")
+    on_time = ~missed_bucket(grace)
+    bucket = F.when(on_time, bucket_start("time")).otherwise(last_closed)
+    # A watermark starts at the epoch, and would take any earlier bucket for closed.
+    due = F.greatest(bucket, F.lit(EPOCH + QUARTER_HOUR))
+    rows = _union(logs).withColumns({"on_time": on_time, "bucket_start": bucket, "due": due})
 
-    own_bucket = F.when(on_time, bucket_start("time")).otherwise(last_closed)
-    rows = watermarked(_union(logs), own_bucket, on_time)
-    clocks = [watermarked(log, last_closed, F.lit(False)) for log in logs]
-    counted = {name: Metric(f"counts AND ({m.where})", m.distinct) for name, m in metrics.items()}
-    ticks = [clock.select("bucket_start", "counts") for clock in clocks]
-    return measure(_union([rows, *ticks]), ["bucket_start"], counted)
+    inputs = _union([rows.withWatermark("due", "0 seconds"), *clocks])
+    counted = {name: Metric(f"on_time AND ({m.where})", m.distinct) for name, m in metrics.items()}
+    return measure(inputs, ["due", "bucket_start"], counted).drop("due")
 
 
 def _union(frames: Sequence[DataFrame]) -> DataFrame:
@@ -165,9 +166,10 @@ def _judge(
     judged = anomalies.with_bands(to_long(filled, ["bucket_start"], list(MONITORED)))
     alerts = materialize(judged.where(F.col("is_alert") & (bucket >= since)))
     messages = wording.alert_messages(wording.to_channel(alerts, channel))
+    findings = alerts.select(*_ALERTS, F.lit(to_label(since)).alias("since"))
     run_together(
         folder.spark,
-        lambda: (folder / "alerts" / f"since={to_label(since)}").write(alerts.selectExpr(*_ALERTS)),
+        lambda: replace_partitions(findings, folder / "alerts", "since"),
         lambda: Outbox(folder / "outbox").add(messages),
     )
     baseline.publish(to_label(until), known.where(bucket >= until - remembered))

@@ -23,7 +23,7 @@ _PROFILE = {"gender": 1, "age": 30, "os": "iOS", "city_id": 1}
 _TICK = timedelta(microseconds=1)
 _QUARTER = timedelta(minutes=15)
 _LAUNCH = datetime(2023, 7, 3)
-_BROKEN_CLOCKS = ("1500-02-28", "1969-12-31 23:59:59.5", "1970-01-01", "2099-01-01")
+_BROKEN_CLOCKS = ("0001-01-01", "1582-10-10", "1969-12-31 23:59:59.5", "1970-01-01", "9999-12-31")
 
 day = date.fromisoformat
 
@@ -109,6 +109,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
     ]
     feed += [feed[0]] * 600 + chance.choices(feed, k=200)
     messages += [messages[0]] * 200
+    feed += [view(2, "1970-01-01", loaded_at="1970-01-01")]
     # City 20 never changes, city 21 never views, city 22 has one event and city 23 only writes.
     every_day = [_LAUNCH + timedelta(days, hours=12) for days in range(77)]
     for user in range(500, 508):

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 
 from metricloom.sources.schemas import SCHEMAS
 
+Result = DataFrame | pa.Table
+
 
 def ask_duckdb(source: str, sql: str) -> pa.Table:
     """Run a statement over the tables of a source folder."""
@@ -21,12 +23,12 @@ def ask_duckdb(source: str, sql: str) -> pa.Table:
 
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """The sorted rows of some or all columns, with instants as plain UTC datetimes."""
-    return _sorted_rows(_plain((frame.select(*columns) if columns else frame).toArrow()))
+    return _sorted_rows(_plain(frame.select(*columns) if columns else frame))
 
 
-def to_pandas(result: DataFrame | pa.Table, *index: str) -> pd.DataFrame:
+def to_pandas(result: Result, *index: str) -> pd.DataFrame:
     """The result in pandas, sorted and indexed by columns that must identify its rows."""
-    table = _plain(result.toArrow() if isinstance(result, DataFrame) else result).to_pandas()
+    table = _plain(result).to_pandas()
     return table.set_index(list(index), verify_integrity=True).sort_index() if index else table
 
 
@@ -35,10 +37,9 @@ def data_files(folder: str) -> set[str]:
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("part-*")}
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: Result, expected: Result) -> None:
     """Both have the same columns, types and rows, in any order and up to floating-point error."""
-    found = _plain(actual.toArrow())
-    wanted = _plain(expected.toArrow() if isinstance(expected, DataFrame) else expected)
+    found, wanted = _plain(actual), _plain(expected)
     assert {f.name: f.type for f in found.schema} == {f.name: f.type for f in wanted.schema}
 
     exact_first = sorted(found.schema, key=lambda field: pa.types.is_floating(field.type))
@@ -48,7 +49,8 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     assert found.num_rows == wanted.num_rows
 
 
-def _plain(table: pa.Table) -> pa.Table:
+def _plain(result: Result) -> pa.Table:
+    table = result.toArrow() if isinstance(result, DataFrame) else result
     types = (pa.timestamp("us") if pa.types.is_timestamp(t) else t for t in table.schema.types)
     return table.cast(pa.schema(zip(table.column_names, types)))
 

@@ -78,12 +78,11 @@ def test_ab_report_agrees_with_the_single_tests(spark, awkward):
             experiments_sql.AB_DELTA_METHOD,
         )
     )
-    expected = {
-        ("bucket_ctr", method): buckets[f"{method}_p"].item() for method in ("welch", "mann_whitney")
-    }
-    for metric in ("ctr", "smoothed_ctr"):
-        expected[metric, "welch"] = welch.set_index("metric").p_value[metric]
-        expected[metric, "mann_whitney"] = ranks.set_index("metric").p_value[metric]
+    expected = {}
+    for method, tests in (("welch", welch), ("mann_whitney", ranks)):
+        expected["bucket_ctr", method] = buckets[f"{method}_p"].item()
+        for metric in ("ctr", "smoothed_ctr"):
+            expected[metric, method] = tests.set_index("metric").p_value[metric]
     assert report.p_value.dropna().to_dict() == pytest.approx(expected)
 
     bootstrap = report.loc["global_ctr", "bootstrap"]
@@ -98,7 +97,8 @@ def test_ab_job_finds_a_planted_loss_by_every_method(spark, tables, target):
     for group, ctr in ((1, 0.3), (2, 0.15)):
         views = chance.integers(1, 15, 300)
         feed += clicks(group, DAY, zip(chance.binomial(views, ctr), views))
-    report = jobs.analyse_ab_test(spark, tables(feed_actions=feed), target, *RANKING_TEST_WEEK, 1, 2)
+    source = tables(feed_actions=feed)
+    report = jobs.analyse_ab_test(spark, source, target, *RANKING_TEST_WEEK, 1, 2)
     assert rows(report.selectExpr("significant", "difference < 0")) == [(True, True)] * 7
     assert spark.read.parquet(f"{target}/summary").count() == 2 * 3
     assert spark.read.parquet(f"{target}/histograms").count() == 2 * 3 * distributions.BINS

@@ -162,8 +162,9 @@ def grid_posterior(activity, dau, power):
     for alpha, beta in zip(damped_trend.ALPHAS, damped_trend.BETAS):
         local = growth = squares = 0
         for t in range(n):
-            error = y[t] - c * x[t] - level - slope * clock[t] - local - 0.8 * growth
-            local, growth = local + 0.8 * growth + alpha * error, 0.8 * growth + alpha * beta * error
+            local, growth = local + 0.8 * growth, 0.8 * growth
+            error = y[t] - c * x[t] - level - slope * clock[t] - local
+            local, growth = local + alpha * error, growth + alpha * beta * error
             squares = squares + error**2
         deviance = n * np.log(2 * np.pi * sd**2) + squares / sd**2
         weights = np.exp(-(power * deviance + c**2 + level**2 + (slope / 0.5) ** 2) / 2)

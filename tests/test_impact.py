@@ -78,7 +78,7 @@ def test_trend_prediction_equals_conditioning_the_whole_series(spark):
     weights = np.linalg.solve(covariance[np.ix_(seen, seen)], link)
     variance = covariance[np.ix_(span, span)].sum() - weights @ link
     assert row.predicted == pytest.approx(weights @ values[seen], rel=1e-4)
-    assert row.margin == pytest.approx(1.959964 * np.sqrt(variance), rel=1e-4)
+    assert row.high - row.predicted == pytest.approx(1.959964 * np.sqrt(variance), rel=1e-4)
 
 
 @pytest.mark.parametrize("trend", [False, True], ids=["level", "trend"])

@@ -1,5 +1,7 @@
 """Every query with a DuckDB statement returns that statement's rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from metricloom import plans
@@ -30,8 +32,24 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module", params=["sample", "awkward", "silent"])
+def source(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, source):
+    """The selected queries, started side by side because one alone leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    names = [case["name"] for case in selected if request.getfixturevalue(case["source"]) == source]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            name: pool.submit(lambda query: query(spark, source).toArrow(), plans.QUERIES[name])
+            for name in names
+        }
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("data", ["sample", "awkward", "silent"])
-def test_query_agrees_with_its_statement(spark, request, data, name):
-    source = request.getfixturevalue(data)
-    assert_same_rows(plans.QUERIES[name](spark, source), ask_duckdb(source, STATEMENTS[name]))
+def test_query_agrees_with_its_statement(source, results, name):
+    assert_same_rows(results[name].result(), ask_duckdb(source, STATEMENTS[name]))
