@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from metricloom.operators import distributions, experiments, resampling, significance
 from metricloom.operators.experiments import ARMS, Comparisons
 from metricloom.operators.series import to_long
-from metricloom.sources.folders import Folder, materialize
+from metricloom.sources.folders import Folder
 from metricloom.sources.readers import Source, read_feed
 from metricloom.sources.results import write_results
 
@@ -31,13 +31,13 @@ def check_split(
 ) -> DataFrame:
     """Test many pairs of subsamples from two untreated groups; about 5% should be significant.
 
-    Stores the ``p_values``, their ``histogram`` and the one-row ``summary``, which it returns.
+    Stores the ``users``, the ``p_values``, their ``histogram`` and the one-row ``summary``,
+    which it returns.
     """
     pair = Comparisons.of_pairs(spark, [(control_group, test_group)], first_day, last_day)
-    units = experiments.with_ctr(pair.units(read_feed(spark, source)))
-    values = materialize(units.selectExpr(*pair.keys, "arm", "ctr AS value"))
-
     folder = Folder(spark, target)
+    values = _store_users(pair, source, folder).selectExpr(*pair.keys, "arm", "ctr AS value")
+
     tests = resampling.subsample_tests(values, pair.groups, replicates, sample_size, seed)
     tests = (folder / "p_values").write(tests)
     sizes = resampling.subsample_sizes(values, pair.keys, sample_size)
@@ -63,15 +63,16 @@ def analyse_ab_test(
     """Compare two groups' CTR in seven ways, because each method is blind to something.
 
     Raw, smoothed and bucketed CTR go through both the t-test and the rank test, and pooled CTR
-    through the bootstrap. Stores a ``summary`` and ``histograms`` of the three metrics, and the
-    ``report``, which it returns.
+    through the bootstrap. Stores the ``users``, the three metrics' ``values`` with their
+    ``summary`` and ``histograms``, and the ``report``, which it returns.
     """
     pair = Comparisons.of_pairs(spark, [(control_group, test_group)], first_day, last_day)
-    units = materialize(pair.units(read_feed(spark, source)))
-    arm = [*pair.keys, "arm"]
-    per_user = experiments.with_smoothed_ctr(experiments.with_ctr(units), pair.groups)
+    folder, arm = Folder(spark, target), [*pair.keys, "arm"]
+    units = _store_users(pair, source, folder)
+    smoothed = experiments.with_smoothed_ctr(units, pair.groups)
+    per_user = to_long(smoothed, arm, ["ctr", "smoothed_ctr"])
     per_bucket = to_long(experiments.bucketed(units, pair.keys), arm, ["bucket_ctr"])
-    values = materialize(to_long(per_user, arm, ["ctr", "smoothed_ctr"]).unionByName(per_bucket))
+    values = (folder / "values").write(per_user.unionByName(per_bucket))
 
     findings = _test_findings(values, pair).unionByName(
         _bootstrap_finding(units, pair, replicates, seed), allowMissingColumns=True
@@ -84,7 +85,7 @@ def analyse_ab_test(
         "histograms": distributions.histogram(values, metrics, "arm", ARMS),
         "report": report,
     }
-    return write_results(Folder(spark, target), tables)["report"]
+    return write_results(folder, tables)["report"]
 
 
 def analyse_linearized(
@@ -97,11 +98,11 @@ def analyse_linearized(
 ) -> DataFrame:
     """Run t-tests on linearized likes beside raw CTR, for (control, test) pairs of groups.
 
-    Stores ``histograms`` of both metrics and the ``report``, which it returns.
+    Stores the ``users``, ``histograms`` of both metrics and the ``report``, which it returns.
     """
     compared = Comparisons.of_pairs(spark, pairs, first_day, last_day)
-    units = experiments.with_ctr(materialize(compared.units(read_feed(spark, source))))
-    names = ["ctr", "linearized_likes"]
+    folder, names = Folder(spark, target), ["ctr", "linearized_likes"]
+    units = _store_users(compared, source, folder)
     linearized = experiments.with_linearized_likes(units, compared.groups)
     values = to_long(linearized, [*compared.keys, "arm"], names)
 
@@ -111,7 +112,13 @@ def analyse_linearized(
         "histograms": distributions.histogram(values, metrics, "arm", ARMS),
         "report": tests.selectExpr(*metrics.keys, *_SIZES, "difference", "t_stat", "df", "p_value"),
     }
-    return write_results(Folder(spark, target), tables)["report"]
+    return write_results(folder, tables)["report"]
+
+
+def _store_users(compared: Comparisons, source: Source, folder: Folder) -> DataFrame:
+    """Read the feed once. Every later step starts from the stored clicks and CTR per user."""
+    units = compared.units(read_feed(folder.spark, source))
+    return (folder / "users").write(experiments.with_ctr(units))
 
 
 def _test_findings(values: DataFrame, pair: Comparisons) -> DataFrame:

@@ -88,9 +88,10 @@ def _load(checked: DataFrame, folder: Folder, table: str, through: datetime) ->
     rows = arrived_between(checked, from_label(after), through).withColumn(
         "increment", F.lit(f"after-{after}" if after else "first")
     )
-    usable = rows.where(F.col("status") == OK).withColumn("event_date", utc_day("time"))
-    # Rebalancing gathers each day's scattered late rows, and splits a day too big for one task.
-    by_day = usable.drop("status").hint("rebalance", "event_date")
+    # Usable rows are not shuffled: each task writes its own, so a huge day stays spread out. A
+    # log in order of arrival has only a few days, and thus files, per task.
+    usable = rows.where(F.col("status") == OK).drop("status")
+    by_day = usable.withColumn("event_date", utc_day("time"))
     rejected = rows.where(F.col("status") != OK).hint("rebalance")
     run_together(
         folder.spark,

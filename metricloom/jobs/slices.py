@@ -13,7 +13,7 @@ from metricloom.operators.arrivals import missed_nightly_load
 from metricloom.operators.filters import arrived_between, between_days, days_with_events, on_days
 from metricloom.operators.metrics import ENGAGEMENT, MESSAGE_ACTIVITY, Metric, sum_by
 from metricloom.operators.slices import COUNTERS, SLICE_KEY
-from metricloom.sources.folders import Folder, materialize
+from metricloom.sources.folders import Folder, materialize, work_folder
 from metricloom.sources.increments import from_label, to_label
 from metricloom.sources.readers import Source, read_events
 from metricloom.sources.tables import DayTable
@@ -72,7 +72,7 @@ def backfill_slices(
     pending = sorted(set(in_range) - table.days())
     profiles = slices.known_profiles(events)
     if len(pending) > days_per_step:
-        profiles = materialize(profiles)
+        profiles = work_folder(spark, "profiles").write(profiles)
 
     for start in range(0, len(pending), days_per_step):
         step = on_days(events, pending[start : start + days_per_step])

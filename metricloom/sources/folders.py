@@ -75,7 +75,10 @@ def work_folder(spark: SparkSession, name: str) -> Folder:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once for several readers, in storage that outlives any executor."""
+    """Compute a frame once for several readers, in storage that outlives any executor.
+
+    This suits small aggregates. A row per user is better written to a ``Folder`` as Parquet.
+    """
     context, root = frame.sparkSession.sparkContext, _shared_root(frame.sparkSession)
     # Spark applies the setting by itself only if it was there when the context started.
     if urlparse(root).path not in (context.getCheckpointDir() or ""):
