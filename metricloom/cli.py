@@ -26,7 +26,7 @@ from metricloom.jobs import (
 from metricloom.plans import QUERIES
 from metricloom.session import build_session
 from metricloom.sources.schemas import SchemaError
-from metricloom.streaming import closing, running
+from metricloom.streaming import alerting, closing, running
 
 JOBS = (
     ingest.ingest_feed,
@@ -53,7 +53,8 @@ JOBS = (
     running.track_new_users,
     running.track_experiments,
     closing.publish_closed_buckets,
-    closing.watch_for_anomalies,
+    alerting.watch_for_anomalies,
+    alerting.send_heartbeat,
 )
 
 # Parameter type -> how its option is read, and how the help shows it. Any other type is text.

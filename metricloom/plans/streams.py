@@ -14,7 +14,7 @@ from metricloom.sources.folders import work_folder
 from metricloom.sources.readers import Source
 from metricloom.sources.schemas import FEED, MESSAGES, SCHEMAS
 from metricloom.sources.tables import DayTable, SnapshotTable
-from metricloom.streaming import closing, running
+from metricloom.streaming import alerting, closing, running
 from metricloom.streaming.replay import replay
 
 _BORDERS = [midnight(LAUNCH) + (NOW - midnight(LAUNCH)) * share for share in (1 / 3, 2 / 3)]
@@ -58,10 +58,11 @@ def stream_anomaly_alerts(spark: SparkSession, source: Source) -> DataFrame:
     target = work_folder(spark, "stream").path
     arrivals = [*_WHO_AND_WHEN, "loaded_at"]
     deliveries = replay(spark, source, {FEED: [*arrivals, "action"], MESSAGES: arrivals}, _BORDERS)
-    # Only the last delivery vouches for the time, so that a silent end is judged as well.
-    clocks = [*(None for _ in _BORDERS), NOW]
-    for landing, clock in zip(deliveries, clocks, strict=True):
-        alerts = closing.watch_for_anomalies(spark, landing, target, *HISTORY, clock)
+    for turn, landing in enumerate(deliveries):
+        # The last delivery vouches for the time, so that a silent end is judged as well.
+        if turn == len(_BORDERS):
+            alerting.send_heartbeat(spark, target, NOW)
+        alerts = alerting.watch_for_anomalies(spark, landing, target, *HISTORY)
     return alerts
 
 

@@ -1,4 +1,4 @@
-"""Act on each quarter hour exactly once, when it has closed.
+"""Publish each quarter hour exactly once, when it has closed.
 
 A bucket's deadline is a short grace period after its end, and it closes once a row has been
 loaded after that. The clock is ``loaded_at``: devices report times hours ahead, and a watermark
@@ -7,50 +7,20 @@ in order of ``loaded_at``.
 """
 
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.functions.clock import (
-    DAY,
-    EPOCH,
-    MICROSECOND,
-    QUARTER_HOUR,
-    as_utc,
-    bucket_start,
-    from_micros,
-    midnight,
-    shifted,
-)
-from metricloom.operators import anomalies, wording
+from metricloom.functions.clock import EPOCH, MICROSECOND, QUARTER_HOUR, bucket_start, shifted
 from metricloom.operators.arrivals import GRACE, missed_bucket
-from metricloom.operators.metrics import (
-    ENGAGEMENT,
-    FEED_USERS,
-    MONITORED,
-    ROWS,
-    Metric,
-    Metrics,
-    measure,
-)
-from metricloom.operators.series import fill_buckets, to_long
-from metricloom.sources.folders import Folder, materialize
-from metricloom.sources.increments import from_label, to_label
-from metricloom.sources.outbox import Outbox
-from metricloom.sources.results import run_together
-from metricloom.sources.schemas import FEED, MESSAGES, SCHEMAS
-from metricloom.sources.tables import SnapshotTable, replace_partitions
-from metricloom.streaming.landing import resumable, run_streams, stream_files, stream_log
+from metricloom.operators.metrics import ENGAGEMENT, FEED_USERS, ROWS, Metric, Metrics, measure
+from metricloom.sources.folders import Folder
+from metricloom.sources.schemas import FEED, SCHEMAS
+from metricloom.streaming.landing import resumable, run_streams, stream_log
 
 _PUBLISHED = {"row_count": ROWS, "feed_users": FEED_USERS, **ENGAGEMENT}
-_ALERTS = {
-    "metric": "string",
-    "bucket_start": "timestamp",
-    "value": "bigint",
-    **dict.fromkeys(("low", "up", "change_pct"), "double"),
-}
 
 
 def publish_closed_buckets(
@@ -77,46 +47,6 @@ def publish_closed_buckets(
     return (folder / "buckets").read(dict(outputs["buckets"].dtypes))
 
 
-def watch_for_anomalies(
-    spark: SparkSession,
-    landing: str,
-    target: str,
-    first_day: date,
-    last_day: date | None = None,
-    complete_through: datetime | None = None,
-    channel: str | None = None,
-    grace: timedelta = GRACE,
-    every: timedelta | None = None,
-) -> DataFrame:
-    """Judge every quarter hour from ``first_day`` on as it closes, and queue each alert once.
-
-    A bucket closes when both logs have passed its deadline. A silent log would hold that up, so
-    ``complete_through`` can vouch that all rows loaded until then have landed; see
-    ``send_heartbeat``. Returns the alerts raised so far.
-    """
-    folder = Folder(spark, target)
-    if complete_through is not None:
-        send_heartbeat(spark, target, complete_through)
-    heartbeats = stream_files(folder / "heartbeats", {"loaded_at": "timestamp"})
-    logs = [
-        stream_log(spark, landing, table).unionByName(heartbeats, allowMissingColumns=True)
-        for table in (FEED, MESSAGES)
-    ]
-    start, end = midnight(first_day), last_day and midnight(last_day + DAY)
-    writer = resumable(closed_buckets(logs, MONITORED, grace), folder, "alerts").foreachBatch(
-        lambda closed, _: _judge(materialize(closed), folder, start, end, channel)
-    )
-    run_streams([writer], every)
-    return (folder / "alerts").read(_ALERTS)
-
-
-def send_heartbeat(spark: SparkSession, target: str, complete_through: datetime) -> None:
-    """Tell the anomaly stream that all rows loaded until then have landed, even if none did."""
-    clock = F.lit(as_utc(complete_through)).alias("loaded_at")
-    beat = spark.range(1, numPartitions=1).select(clock)
-    beat.write.mode("append").parquet((Folder(spark, target) / "heartbeats").path)
-
-
 def closed_buckets(logs: Sequence[DataFrame], metrics: Metrics, grace: timedelta) -> DataFrame:
     """An append-only stream of each bucket's metrics over its on-time rows.
 
@@ -142,34 +72,3 @@ def closed_buckets(logs: Sequence[DataFrame], metrics: Metrics, grace: timedelta
 
 def _union(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
-
-def _judge(
-    closed: DataFrame, folder: Folder, start: datetime, end: datetime | None, channel: str | None
-) -> None:
-    """Judge the buckets that a batch closed, against a stored baseline of the last few before.
-
-    The baseline is labelled with how far judging has come and is published last, so a retried
-    batch either repeats the same writes or finds nothing left to do.
-    """
-    baseline = SnapshotTable(folder / "baseline", dict(closed.dtypes))
-    (newest,) = closed.agg(F.unix_micros(F.max("bucket_start"))).first()
-    since = from_label(baseline.latest()) or start
-    until = since if newest is None else from_micros(newest) + QUARTER_HOUR
-    until = min(until, end or until)
-    if until <= since:
-        return
-
-    bucket, remembered = F.col("bucket_start"), anomalies.memory() * QUARTER_HOUR
-    known = baseline.read().unionByName(closed.where((bucket >= since) & (bucket < until)))
-    filled = fill_buckets(known, [], max(start, since - remembered), until)
-    judged = anomalies.with_bands(to_long(filled, ["bucket_start"], list(MONITORED)))
-    alerts = materialize(judged.where(F.col("is_alert") & (bucket >= since)))
-    messages = wording.alert_messages(wording.to_channel(alerts, channel))
-    findings = alerts.select(*_ALERTS, F.lit(to_label(since)).alias("since"))
-    run_together(
-        folder.spark,
-        lambda: replace_partitions(findings, folder / "alerts", "since"),
-        lambda: Outbox(folder / "outbox").add(messages),
-    )
-    baseline.publish(to_label(until), known.where(bucket >= until - remembered))

@@ -9,7 +9,7 @@ import pytest
 from metricloom.plans import streams_sql
 from metricloom.sources.schemas import FEED, MESSAGES
 from metricloom.sources.tables import Bookmark, DayTable, SnapshotTable
-from metricloom.streaming import closing, running
+from metricloom.streaming import alerting, closing, running
 from tests import made_up
 from tests.made_up import at, day, message, view
 from tests.results import ask_duckdb, assert_same_rows, rows
@@ -97,11 +97,11 @@ def test_a_bucket_closes_by_arrival_and_then_never_changes(spark, land, target):
 
 
 def test_alerts_use_the_baseline_from_before_a_crash_and_are_sent_once(spark, land, target, crash):
-    def watch(quarters, extra=(), **options):
+    def watch(quarters, extra=()):
         feed = [*(view(1, time) for time in quarters), *extra]
         messages = [message(1, 2, time) for time in quarters]
         landing = land(feed_actions=feed, message_actions=messages)
-        alerts = closing.watch_for_anomalies(spark, landing, target, DAY, **options)
+        alerts = alerting.watch_for_anomalies(spark, landing, target, DAY)
         return rows(alerts, "bucket_start", "metric", "value")
 
     assert watch(QUARTERS[:9]) == []
@@ -110,7 +110,8 @@ def test_alerts_use_the_baseline_from_before_a_crash_and_are_sent_once(spark, la
         watch(QUARTERS[9:12], [view(1, QUARTERS[8], loaded_at=QUARTERS[9]), too_late])
 
     # Both logs fall silent; only the promise that nothing more is coming can close a bucket.
-    alerts = watch([], complete_through=QUARTERS[14])
+    alerting.send_heartbeat(spark, target, complete_through=QUARTERS[14])
+    alerts = watch([])
     silent = ("feed_users", "messages", "messenger_users", "views")
     assert alerts == [(QUARTERS[8], "views", 2), *((QUARTERS[12], name, 0) for name in silent)]
     outbox = spark.read.parquet(f"{target}/outbox")
