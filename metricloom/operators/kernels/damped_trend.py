@@ -4,7 +4,8 @@
 
 The local part is damped exponential smoothing. For fixed smoothing rates its one-step errors
 are linear in all other parameters, so each pair of rates is a small Bayesian regression. Priors
-apply to standardized data, which makes a fit independent of the units.
+apply to standardized data, which makes a fit independent of the units. Gaussian errors would let
+one wave of spam bend the whole trend, so such a day is replaced by its neighbours first.
 
 Arrays have the series on their first axis and, where it matters, the rates on their second.
 """
@@ -22,15 +23,19 @@ ALPHAS, BETAS = np.array(list(product((0.02, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9), (0.
 LEVEL_PRIOR, SLOPE_PRIOR, COEFFICIENT_PRIOR = 1.0, 0.5, 1.0
 # Keeps the algebra defined when a model fits exactly.
 LEAST_NOISE = 1e-10
+# A burst is this many times as large as both its neighbours and the usual active day.
+BURST_FACTOR = 5
 
 # The order of a regression's columns. Its parameters are those of all but the response.
 REGRESSORS, ONES, CLOCK, RESPONSE = slice(-3), -3, -2, -1
 
 
 class Regression(NamedTuple):
-    """Standardized columns after smoothing under every pair of rates."""
+    """Columns without bursts, standardized and then smoothed under every pair of rates."""
 
     days: int
+    observed_mean: np.ndarray
+    observed_sd: np.ndarray
     centre: np.ndarray
     scale: np.ndarray
     error_products: np.ndarray
@@ -70,10 +75,10 @@ def fit(values: np.ndarray, loglinear: np.ndarray, *regressors: np.ndarray) -> d
         "local_slope": np.vecdot(problem.local_slope[best], weights) * unit,
         "noise_sd": np.sqrt(noise) * unit,
         "slope_sd": np.sqrt(slope_variance) * unit / _or_one(problem.scale[:, CLOCK]),
-        "response_mean": problem.centre[:, RESPONSE],
-        "response_sd": unit,
-        "regressor_means": problem.centre[:, REGRESSORS],
-        "regressor_sds": problem.scale[:, REGRESSORS],
+        "response_mean": problem.observed_mean[:, RESPONSE],
+        "response_sd": problem.observed_sd[:, RESPONSE],
+        "regressor_means": problem.observed_mean[:, REGRESSORS],
+        "regressor_sds": problem.observed_sd[:, REGRESSORS],
         "days": np.full(len(values), problem.days, np.int32),
         "loglinear": loglinear,
     }
@@ -85,9 +90,9 @@ def smooth_columns(
     """Standardize the columns and run each through the smoothing. A constant one becomes 0."""
     series, days = values.shape
     clock = np.where(loglinear[:, None], np.log1p(np.arange(days)), np.arange(days))
-    columns = np.stack([*regressors, np.zeros_like(values), clock, values], axis=-1)
-    centre = columns.mean(axis=1)
-    scale = columns.std(axis=1, ddof=int(days > 1)) * (np.ptp(columns, axis=1) > 0)
+    observed = np.stack([*regressors, np.zeros_like(values), clock, values], axis=-1)
+    columns = _without_bursts(observed)
+    centre, scale = _mean_and_sd(columns)
     columns = (columns - centre[:, None]) / _or_one(scale)[:, None] * (scale > 0)[:, None]
     columns[..., ONES] = 1
 
@@ -101,7 +106,9 @@ def smooth_columns(
         slope += (ALPHAS * BETAS)[:, None] * errors[day]
     errors = np.ascontiguousarray(np.moveaxis(errors, 0, -1))
     priors = np.array([*[COEFFICIENT_PRIOR] * len(regressors), LEVEL_PRIOR, SLOPE_PRIOR])
-    return Regression(days, centre, scale, errors @ errors.mT, level, slope, priors**-2)
+    return Regression(
+        days, *_mean_and_sd(observed), centre, scale, errors @ errors.mT, level, slope, priors**-2
+    )
 
 
 def find_peak(problem: Regression, power: float = 1.0) -> Peak:
@@ -126,13 +133,35 @@ def squared_errors(error_products: np.ndarray, parameters: np.ndarray) -> np.nda
 
 
 def in_own_units(problem: Regression, parameters: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Global level, global slope and coefficients for several parameter vectors per series."""
+    """Global level, global slope and coefficients for several parameter vectors per series.
+
+    The level is that of the first day, with the regressors at their observed means.
+    """
     scale, centre = problem.scale[:, None], problem.centre[:, None]
     effects = -_column_weights(parameters) * scale[..., [RESPONSE]] / _or_one(scale)
-    level = centre[..., RESPONSE] + effects[..., ONES] - effects[..., CLOCK] * centre[..., CLOCK]
+    origin = problem.observed_mean[:, None].copy()
+    origin[..., ONES], origin[..., CLOCK] = 1, 0
+    level = centre[..., RESPONSE] + (effects * (origin - centre))[..., :RESPONSE].sum(axis=-1)
     return level, effects[..., CLOCK], np.abs(effects[..., REGRESSORS])
 
 
+def _without_bursts(columns: np.ndarray) -> np.ndarray:
+    """Give a burst day its neighbours' mean in every column, which keeps their relations."""
+    padded = np.pad(columns, [(0, 0), (1, 1), (0, 0)], mode="reflect")
+    before, after = padded[:, :-2], padded[:, 2:]
+    values = columns[..., RESPONSE]
+    middle_active_day = -1 - (values > 0).sum(axis=1, keepdims=True) // 2
+    usual = np.take_along_axis(np.sort(values), middle_active_day, axis=1)
+    around = np.maximum(before[..., RESPONSE], after[..., RESPONSE])
+    is_burst = values > BURST_FACTOR * np.maximum(usual, around)
+    return np.where(is_burst[..., None], (before + after) / 2, columns)
+
+
+def _mean_and_sd(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    varies = np.ptp(columns, axis=1) > 0
+    return columns.mean(axis=1), columns.std(axis=1, ddof=int(columns.shape[1] > 1)) * varies
+
+
 def _rough_noise(problem: Regression) -> np.ndarray:
     """The noise variance that plain least squares leaves."""
     products = problem.error_products

@@ -85,6 +85,7 @@ class DayTable:
         """
         if label <= (self.last_merge() or ""):
             return
+        # Only the names of the touched days are collected, so that no other day is even listed.
         days = changes.selectExpr("string(event_date)").distinct().collect()
         stored = self.folder.read(self.schema, partitions=[_DAY + day for (day,) in days])
         self._staging.write(combine(stored.select(changes.columns).union(changes)))

@@ -83,6 +83,20 @@ def test_stored_models_predict_like_fresh_ones_on_odd_series(spark, awkward):
     assert (grid.loc[grid.city_id == 20, list(forecasting.PREDICTION)] == 8).all(axis=None)
 
 
+@pytest.mark.parametrize("new_users", [0, 10**6], ids=["one spammer", "a wave of accounts"])
+def test_a_one_day_burst_does_not_bend_the_forecast(spark, new_users):
+    burst = np.arange(70) == 57
+    histories = (
+        history_of(spark, [ACTIVITY]),
+        history_of(spark, [ACTIVITY + 10**6 * burst], DAU + new_users * burst),
+    )
+    calm, stormy = (
+        to_pandas(forecasting.forecast(forecasting.fit_models(history, CITY), CITY)).prediction
+        for history in histories
+    )
+    np.testing.assert_allclose(stormy, calm, rtol=0.05)
+
+
 def test_later_days_and_other_cities_change_nothing(spark, tables):
     alone = daily_views(ACTIVITY, DAU)
     crowded = daily_views([*ACTIVITY, 900], DAU) + daily_views(DAU, city_id=2)
