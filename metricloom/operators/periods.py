@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metricloom.functions.clock import sql_literal
 from metricloom.operators.filters import between_days
 from metricloom.operators.layout import join_lookup
 
@@ -32,7 +33,7 @@ class Periods:
         reach = rows.selectExpr(
             "count(*)",
             "coalesce(sum(abs(datediff(last_day, first_day)) + 1), 0)",
-            "min(first_day)",
+            f"greatest(min(first_day), {sql_literal(date.min)})",
             "if(count(last_day) = count(*), max(last_day), NULL)",
         )
         return cls(rows, *reach.first())

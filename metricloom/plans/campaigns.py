@@ -26,7 +26,11 @@ _INTERVAL = ("predicted", "low", "high", "effect")
 
 
 def campaign_impact_report(spark: SparkSession, source: Source) -> DataFrame:
-    """The contest week's effect on six feed metrics, under eleven counterfactuals."""
+    """The contest week's effect on six feed metrics, under eleven counterfactuals.
+
+    Every metric gets a local level model. DAU, views and likes also get a trend, DAU one with the
+    abnormal day before the contest repaired, and views one that knows the number of active posts.
+    """
     target, bad_day = work_folder(spark, "campaign-impact").path, BEFORE_CONTEST[1]
     summary = estimate_campaign_impact(
         spark, source, target, BEFORE_CONTEST, CONTEST_WEEK, repair_days=[bad_day]
@@ -35,7 +39,10 @@ def campaign_impact_report(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def campaign_top_posts(spark: SparkSession, source: Source) -> DataFrame:
-    """Each campaign's prize winners: its three most liked new posts."""
+    """Each campaign's prize winners: its three most liked new posts.
+
+    A post takes part if its first action ever falls within the campaign. The smaller id wins a tie.
+    """
     return campaigns.top_posts(read_feed(spark, source), read_table(spark, source, "campaigns"))
 
 
@@ -65,7 +72,11 @@ def standardize_series(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def repair_outlier_days(spark: SparkSession, source: Source) -> DataFrame:
-    """Every city's daily KPIs, with the days that analysts marked replaced by their neighbours."""
+    """Every city's daily KPIs, with the days that analysts marked replaced by their neighbours.
+
+    A mark holds for all cities and for exactly its metric. Neighbours count as they were, even if
+    marked themselves.
+    """
     marks = read_table(spark, source, "outlier_days")
     return series.repair_marked_days(_city_kpis(spark, source), marks, _CITY)
 
@@ -89,7 +100,11 @@ def impact_input_frame(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def local_level_fit(spark: SparkSession, source: Source) -> DataFrame:
-    """The most likely local level model of every city's daily views before the contest."""
+    """The most likely local level model of every city's daily views before the contest.
+
+    ``ratio`` is the variance of the level's daily step over that of the noise: near 0 for a steady
+    city, and large for one that drifts. It is null for a constant series.
+    """
     feed = with_city(read_feed(spark, source))
     packed = series.pack(series.daily_series(feed, _CITY, {"views": VIEWS}, *BEFORE_CONTEST), _CITY)
     fitted = packed.withColumn("training_days", F.size("views")).select(
@@ -119,26 +134,32 @@ def local_trend_filter(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def impact_local_level(spark: SparkSession, source: Source) -> DataFrame:
-    """Each campaign's effect on every city's DAU, views and likes, against a flat baseline."""
+    """Each campaign's effect on every city's DAU, views and likes, against a flat baseline.
+
+    ``actual`` and ``predicted`` are sums over the campaign's days, and ``low`` to ``high`` is the
+    95% interval of the prediction. Campaigns with under 14 training days are skipped.
+    """
     return _kpi_effects(spark, source, trend=False)
 
 
 def impact_local_trend(spark: SparkSession, source: Source) -> DataFrame:
-    """The same against a baseline with a trend, so ordinary growth is not taken for impact."""
+    """Each campaign's effects against a baseline with a trend, so growth is not taken for one."""
     return _kpi_effects(spark, source, trend=True)
 
 
 def impact_with_covariates(spark: SparkSession, source: Source) -> DataFrame:
-    """Each campaign's effect on every city's views, beyond what more active posts explain."""
+    """Each campaign's effect on every city's views, beyond what more active posts explain.
+
+    ``coefficient`` is the number of views that one more active post brought during training.
+    """
     packed = _campaign_series(spark, source, {"views": VIEWS, "posts": ACTIVE_POSTS})
-    fitted = packed.withColumn("fit", impact.counterfactual("views", True, covariates=["posts"]))
-    return impact.total_effect(fitted, "views", ["posts"]).select(
+    fit = impact.counterfactual("views", trend=True, covariates=["posts"])
+    running_posts = F.expr("slice(posts, training_days + 1, size(posts))")
+    return impact.total_effect(packed.withColumn("fit", fit), "views", ["posts"]).select(
         "campaign_id",
         *_CITY,
         F.col("actual").cast("bigint"),
-        array_total(F.expr("slice(posts, training_days + 1, size(posts))"), "bigint").alias(
-            "regressor_total"
-        ),
+        array_total(running_posts, "bigint").alias("regressor_total"),
         F.expr("fit.state[2] AS coefficient"),
         *_INTERVAL,
         "significant",
@@ -154,7 +175,11 @@ def impact_pointwise(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def impact_long_term(spark: SparkSession, source: Source) -> DataFrame:
-    """Whether each campaign's effect on DAU, views and likes lasted in the weeks after it."""
+    """Whether each campaign's effect on DAU, views and likes lasted in the weeks after it.
+
+    The trend of the training days is carried forward, so the interval widens week by week. Days
+    marked as outliers are left out of the fit.
+    """
     weeks = campaigns.lasting_effects(
         read_feed(spark, source),
         read_table(spark, source, "campaigns"),

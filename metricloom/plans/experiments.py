@@ -21,13 +21,21 @@ _MEANS = ["mean_control", "mean_test"]
 
 
 def aa_split_check(spark: SparkSession, source: Source) -> DataFrame:
-    """How often subsamples of groups 2 and 3 differed significantly before any treatment."""
+    """How often subsamples of groups 2 and 3 differed significantly before any treatment.
+
+    Much more than 5% means that the groups differ by themselves, and no A/B test between them can
+    be trusted.
+    """
     target = work_folder(spark, "split-check").path
     return jobs.check_split(spark, source, target, *SPLIT_CHECK_WEEK, 2, 3)
 
 
 def ab_test_report(spark: SparkSession, source: Source) -> DataFrame:
-    """The ranking test of group 2 against group 1, judged by seven methods."""
+    """The ranking test of group 2 against group 1, judged by seven methods.
+
+    Raw, smoothed and bucketed CTR each get a t-test and a rank test, and pooled CTR a bootstrap
+    interval.
+    """
     target = work_folder(spark, "ab-test").path
     return jobs.analyse_ab_test(spark, source, target, *RANKING_TEST_WEEK, 1, 2)
 
@@ -39,13 +47,21 @@ def linearized_ab_report(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def user_ctr(spark: SparkSession, source: Source) -> DataFrame:
-    """Likes, views and CTR of each user in each experiment arm."""
+    """Likes, views and CTR of each user in each experiment arm.
+
+    Every event goes by its own ``exp_group`` and day. So a user who changed groups is in both arms,
+    and overlapping experiments each get the event.
+    """
     _, units = _units(spark, source)
     return experiments.with_ctr(units)
 
 
 def global_ctr(spark: SparkSession, source: Source) -> DataFrame:
-    """Each arm's pooled CTR, its mean user CTR, and the weight of its heaviest user."""
+    """Each arm's pooled CTR, its mean user CTR, and the weight of its heaviest user.
+
+    If the two CTRs disagree and ``top_user_share`` is large, one crawler may be driving the pooled
+    one. An arm without users keeps its row.
+    """
     compared, units = _units(spark, source)
     arms = compared.for_all(experiments.pooled(units, _ARM), ["users", *CLICKS], arm=ARMS)
     return arms.drop("sd_ctr").withColumnRenamed("mean_ctr", "mean_user_ctr")
@@ -58,13 +74,19 @@ def smoothed_ctr(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def linearized_likes(spark: SparkSession, source: Source) -> DataFrame:
-    """Each user's likes beyond those that the control arm's CTR predicts."""
+    """Each user's likes beyond those that the control arm's CTR predicts.
+
+    Unlike a user's own CTR, this gives more weight to users with more views.
+    """
     compared, units = _units(spark, source)
     return experiments.with_linearized_likes(units, compared.groups)
 
 
 def bucket_ctr(spark: SparkSession, source: Source) -> DataFrame:
-    """The pooled CTR of each arm's 50 hash buckets of users."""
+    """The pooled CTR of each arm's 50 hash buckets of users.
+
+    A user falls in the same bucket in every experiment.
+    """
     _, units = _units(spark, source)
     return experiments.bucketed(units, _EXPERIMENT)
 
@@ -95,12 +117,16 @@ def split_balance_check(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def welch_ttest(spark: SparkSession, source: Source) -> DataFrame:
-    """Welch's t-test of likes, views and CTR per user, for every experiment."""
+    """Welch's t-test of likes, views and CTR per user, for every experiment.
+
+    Users without views have no CTR. The test is null if an arm has fewer than two values or neither
+    varies.
+    """
     return _user_tests(spark, source).select(_METRIC + _SIZES + _MEANS + _WELCH)
 
 
 def ab_detectable_effect(spark: SparkSession, source: Source) -> DataFrame:
-    """The smallest effect that each of those t-tests would find four times out of five.
+    """The smallest effect that each test of ``welch_ttest`` would find four times out of five.
 
     ``users_needed`` is the size of each arm at which that holds for a lift of 5%.
     """
@@ -151,7 +177,10 @@ def linearized_ttest(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def mann_whitney(spark: SparkSession, source: Source) -> DataFrame:
-    """The rank test of raw and smoothed user CTR, for every experiment."""
+    """The rank test of raw and smoothed user CTR, for every experiment.
+
+    It can notice a change in the shape of a distribution that leaves the mean where it was.
+    """
     compared, units = _units(spark, source)
     metrics = ["ctr", "smoothed_ctr"]
     users = experiments.with_smoothed_ctr(experiments.with_ctr(units), compared.groups)
@@ -173,14 +202,20 @@ def poisson_bootstrap(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def bootstrap_difference(spark: SparkSession, source: Source) -> DataFrame:
-    """A 95% bootstrap interval and a verdict for each experiment's difference in pooled CTR."""
+    """A 95% bootstrap interval and a verdict for each experiment's difference in pooled CTR.
+
+    The verdict is 'better' or 'worse' if the interval excludes 0, and otherwise 'unclear'.
+    """
     _, units = _units(spark, source)
     replicates = resampling.bootstrap_replicates(units, _EXPERIMENT)
     return resampling.bootstrap_interval(replicates, _EXPERIMENT)
 
 
 def aa_resample_pvalues(spark: SparkSession, source: Source) -> DataFrame:
-    """10,000 t-tests between random subsamples of the arms of every A/A experiment."""
+    """10,000 t-tests between random subsamples of the arms of every A/A experiment.
+
+    A subsample has 500 users, or half of the smaller arm if that has no more than 500.
+    """
     compared = Comparisons.of(read_table(spark, source, "experiments").where("kind = 'aa'"))
     users = experiments.with_ctr(compared.units(read_feed(spark, source)))
     return resampling.subsample_tests(users.selectExpr(*_ARM, "ctr AS value"), compared.groups)
@@ -202,7 +237,11 @@ def ab_segment_effects(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def ab_cumulative_by_day(spark: SparkSession, source: Source) -> DataFrame:
-    """Each experiment's test of linearized likes as it stood at the end of every day."""
+    """Each experiment's test of linearized likes as it stood at the end of every day.
+
+    This shows whether an effect is stable. Stopping on the first significant day would find far too
+    many.
+    """
     _, daily_units = _units(spark, source, by=("event_date",))
     to_date = moments.of_linearized_to_date(daily_units, _EXPERIMENT)
     return significance.welch_from_moments(to_date).select(

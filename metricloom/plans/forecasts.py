@@ -27,7 +27,11 @@ _CITY = ["city_id"]
 
 
 def activity_forecast(spark: SparkSession, source: Source) -> DataFrame:
-    """The whole app's activity for the next 30 days, by the model that backtests best."""
+    """The whole app's activity for the next 30 days, by the model that backtests best.
+
+    Activity is feed rows with an action plus messages with a receiver: the load that the servers
+    have to carry.
+    """
     target = work_folder(spark, "forecast").path
     return forecast_activity(spark, source, target, *FORECAST_TRAINING, CONTEST_FLAG)
 
@@ -69,7 +73,11 @@ def forecast_chained_regressor(spark: SparkSession, source: Source) -> DataFrame
 
 
 def forecast_model_grid(spark: SparkSession, source: Source) -> DataFrame:
-    """Each city's next 30 days by all six candidates, predicted from their stored models."""
+    """Each city's next 30 days by all six candidates, predicted from their stored models.
+
+    Odd models have a linear and even ones a log-linear global trend. Models 3 to 6 also use DAU,
+    and 5 and 6 the contest flag.
+    """
     models = forecasting.fit_models(_history(spark, source), _CITY)
     predicted = forecasting.forecast(work_folder(spark, "models").write(models), _CITY)
     return predicted.select(*_CITY, "model_id", "forecast_date", *PREDICTION)
@@ -111,7 +119,10 @@ def forecast_parameter_summary(spark: SparkSession, source: Source) -> DataFrame
 
 
 def backtest_splits(spark: SparkSession, source: Source) -> DataFrame:
-    """The rolling and expanding folds of each city's days with activity."""
+    """The rolling and expanding folds of each city's days with activity.
+
+    Each fold tests on seven such days. A city that started late has fewer folds, or none.
+    """
     active = _activity(spark, source).selectExpr(
         *_CITY,
         "filter(event_date, (day, place) -> activity[place] > 0) AS days",
@@ -144,7 +155,10 @@ def backtest_baseline_scores(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def best_model_per_metric(spark: SparkSession, source: Source) -> DataFrame:
-    """Every candidate's scores, from stored backtest predictions, with the winners marked."""
+    """Every candidate's scores, from stored backtest predictions, with the winners marked.
+
+    There is one winner per city, window type and error measure; the lower model id wins a tie.
+    """
     predictions = backtesting.backtest_models(_history(spark, source), _CITY)
     stored = work_folder(spark, "backtests").write(predictions)
     return backtesting.rank_models(stored, _CITY).drop("place")

@@ -30,7 +30,7 @@ def etl_daily_slices(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def backfill_daily_slices(spark: SparkSession, source: Source) -> DataFrame:
-    """The same slices for all history, from a backfill that ends after July and is resumed."""
+    """The daily slices of all history, from a backfill that ends after July and is resumed."""
     logs, target = open_logs(spark, source), work_folder(spark, "backfill").path
     slice_jobs.backfill_slices(spark, logs, target, last_day=date(2023, 7, 31))
     slice_jobs.backfill_slices(spark, logs, target)
@@ -79,7 +79,10 @@ def ingest_message_actions(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def parse_export_lines(spark: SparkSession, source: Source) -> DataFrame:
-    """Every line of the text extracts with its status and, if it is usable, its typed fields."""
+    """Every line of the text extracts with its status and, if it is usable, its typed fields.
+
+    The status is 'ok', 'header', 'bad_shape' or 'bad_value'. Nothing is trimmed or guessed.
+    """
     stored = ingest.parse_exports(spark, source, work_folder(spark, "exports").path)
     return stored.drop("file_name", "line", "zone")
 
@@ -105,17 +108,28 @@ def upsert_user_profiles(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def user_profiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Every profile of every user. The slices count a user's messages once for each of them."""
+    """Every profile of every user. The slices count a user's messages once for each of them.
+
+    A profile is a distinct gender, age and os, in which null is a value like any other. Only the
+    sender of a message shows one.
+    """
     return slices.profile_overview(read_events(spark, source))
 
 
 def user_message_counts(spark: SparkSession, source: Source) -> DataFrame:
-    """Each user's daily messages and distinct partners, sent and received; an absent side is 0."""
+    """Each user's daily messages and distinct partners, sent and received; an absent side is 0.
+
+    Messages without a receiver are left out, and one to oneself counts in both directions.
+    """
     return slices.message_counts(read_messages(spark, source))
 
 
 def user_daily_activity(spark: SparkSession, source: Source) -> DataFrame:
-    """Feed and messenger counters side by side, per day, user and profile."""
+    """Feed and messenger counters side by side, per day, user and profile.
+
+    A user's message counters are repeated in full for each profile they have ever shown. Someone
+    who only ever received gets a profile of nulls.
+    """
     return slices.user_activity(read_events(spark, source))
 
 

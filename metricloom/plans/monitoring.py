@@ -17,12 +17,19 @@ from metricloom.sources.readers import Source, read_events, read_table
 
 
 def anomaly_alerts(spark: SparkSession, source: Source) -> DataFrame:
-    """The verdict on each monitored metric for the last closed quarter hour."""
+    """The verdict on each monitored metric for the last closed quarter hour.
+
+    A value alerts if it lies more than four interquartile ranges beyond the quartiles of the
+    buckets before it. An empty bucket counts as 0, so an outage alerts too.
+    """
     return alerts.check_last_bucket(spark, source, work_folder(spark, "alerts").path, NOW)
 
 
 def notification_outbox(spark: SparkSession, source: Source) -> DataFrame:
-    """The stored message of every alert so far, once for each channel that it is routed to."""
+    """The stored message of every alert so far, once for each channel that it is routed to.
+
+    A metric without a rule, or a rule without a channel, goes to the default channel.
+    """
     outbox = alerts.queue_alerts(spark, source, work_folder(spark, "alerts").path, *HISTORY)
     return outbox.withColumnsRenamed({"period_start": "bucket_start", "subject": "metric"})
 
@@ -39,7 +46,11 @@ def bucket_metrics_15m(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def anomaly_bands(spark: SparkSession, source: Source) -> DataFrame:
-    """Quartiles, decision bands, chart bands and the verdict for every quarter hour so far."""
+    """Quartiles, decision bands, chart bands and the verdict for every quarter hour so far.
+
+    ``low`` and ``up`` use earlier buckets only. The chart bands also look ahead, and decide
+    nothing.
+    """
     series = anomalies.monitored_series(read_events(spark, source), *HISTORY_INSTANTS)
     bands = ("q25", "q75", "low", "up", "chart_low", "chart_up")
     return anomalies.with_chart_bands(anomalies.with_bands(series)).selectExpr(
@@ -66,7 +77,10 @@ def city_alert_incidents(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def latest_points_per_city(spark: SparkSession, source: Source) -> DataFrame:
-    """Each city's two newest active quarter hours per service, their change and their age."""
+    """Each city's two newest active quarter hours per service, their change and their age.
+
+    A large ``age_minutes`` points to a city whose events have stopped coming in.
+    """
     events = in_closed_buckets(with_city(read_events(spark, source)), NOW)
     keys, value, previous = ["city_id", "service"], F.col("value"), F.col("previous")
     buckets = anomalies.bucket_metrics(events, keys, {"value": ROWS})
@@ -83,7 +97,11 @@ def latest_points_per_city(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def alert_rule_replay(spark: SparkSession, source: Source) -> DataFrame:
-    """How many alerts each configured rule would have raised per day, to tune its settings."""
+    """How many alerts each configured rule would have raised per day, to tune its settings.
+
+    Rules with an unknown metric, no lookback, or a factor that is negative or not finite are
+    skipped.
+    """
     series = anomalies.monitored_series(read_events(spark, source), *HISTORY_INSTANTS)
     judged = anomalies.replay_rules(series, read_table(spark, source, "alert_rules"))
     return judged.groupBy("rule_id", utc_day("bucket_start").alias("event_date")).agg(
@@ -94,7 +112,11 @@ def alert_rule_replay(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def alert_late_data_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """The alerts that late rows confirmed, refuted or revealed."""
+    """The alerts that late rows confirmed, refuted or revealed.
+
+    Each bucket is judged once on the rows loaded by its end, as a live poll would have, and once on
+    all rows.
+    """
     return anomalies.audit_late_data(read_events(spark, source), *HISTORY_INSTANTS)
 
 

@@ -33,29 +33,46 @@ GROUP BY start_date
 
 
 def feed_report(spark: SparkSession, source: Source) -> DataFrame:
-    """The last seven days' feed KPIs, with this morning's message on the last of them."""
+    """The last seven days' feed KPIs, with this morning's message on the last of them.
+
+    A day without events keeps its row, with zero counts and no CTR.
+    """
     return reports.send_feed_report(spark, source, work_folder(spark, "reports").path, TODAY)
 
 
 def app_report(spark: SparkSession, source: Source) -> DataFrame:
-    """The last eight days' ten audience and activity metrics, as exported this morning."""
+    """The last eight days' ten audience and activity metrics, as exported this morning.
+
+    Users and posts are new on the day of their first event in the whole log.
+    """
     return reports.send_app_report(spark, source, work_folder(spark, "reports").path, TODAY)
 
 
 def app_report_messages(spark: SparkSession, source: Source) -> DataFrame:
-    """The audience and activity messages of every day that has a week to look back on."""
+    """The audience and activity messages of every day that has a week to look back on.
+
+    Each metric is followed by its change against one day and one week before, or by 'n/a'.
+    """
     events = between_days(read_events(spark, source), None, YESTERDAY)
     daily = kpis.app_kpis(events, audience.id_sightings(events), *HISTORY)
     return wording.app_summaries(daily).where(F.col("event_date") >= LAUNCH + 7 * DAY)
 
 
 def daily_feed_kpis(spark: SparkSession, source: Source) -> DataFrame:
-    """The feed's audience, engagement and content metrics for every day with an event."""
+    """The feed's audience, engagement and content metrics for every day with an event.
+
+    Days that only a broken clock could report are kept, so that they can be noticed. ``recency`` is
+    1 for the latest day.
+    """
     return kpis.feed_history(read_feed(spark, source))
 
 
 def daily_messenger_kpis(spark: SparkSession, source: Source) -> DataFrame:
-    """Daily senders and messages, per 'city' and for 'all' of the messenger."""
+    """Daily senders and messages, per 'city' and for 'all' of the messenger.
+
+    An unknown city is one of its own. The cities' senders can add up to more than the total,
+    because a user may write from two.
+    """
     scoped = read_messages(spark, source).selectExpr(
         "event_date", "user_id", "stack(2, 'city', city_id, 'all', NULL) AS (scope, city_id)"
     )
@@ -69,7 +86,10 @@ def new_users_daily(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def kpi_changes_day_week(spark: SparkSession, source: Source) -> DataFrame:
-    """Each city's daily report metrics against one day and one week earlier."""
+    """Each city's daily report metrics against one day and one week earlier.
+
+    The comparison goes by calendar date, so after a day without events the change is null.
+    """
     return kpis.day_and_week_changes(with_city(read_events(spark, source)), ["city_id"])
 
 
@@ -79,12 +99,20 @@ def audience_overlap_daily(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def cohort_activity_weekly(spark: SparkSession, source: Source) -> DataFrame:
-    """How each week's new users stay active in the weeks after."""
+    """How each week's new users stay active in the weeks after.
+
+    Weeks start on Monday and each service is taken alone. This shows whether a gain in audience
+    lasts.
+    """
     return audience.weekly_cohorts(read_events(spark, source))
 
 
 def post_lifetime_by_cohort(spark: SparkSession, source: Source) -> DataFrame:
-    """How long each day's new posts kept drawing actions."""
+    """How long each day's new posts kept drawing actions.
+
+    A lifetime runs from a post's first day with an action to its last, so it is 0 for a post of one
+    day.
+    """
     return audience.post_lifetimes(read_feed(spark, source))
 
 
@@ -101,6 +129,9 @@ def distinct_approx_daily(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def trailing_audience_approx(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimated daily, weekly and monthly active users, from stored daily sketches alone."""
+    """Estimated daily, weekly and monthly active users, from stored daily sketches alone.
+
+    Sketches merge, so a span of any length and both services together cost no further scan.
+    """
     daily = sketches.daily_user_sketches(read_events(spark, source))
     return sketches.trailing_audience(work_folder(spark, "user-sketches").write(daily), *HISTORY)

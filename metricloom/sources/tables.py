@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from metricloom.operators.layout import spread
-from metricloom.sources.folders import Folder, materialize
+from metricloom.sources.folders import Folder
 from metricloom.sources.schemas import Schema, require_schema
 
 KEPT_VERSIONS = 3
@@ -67,11 +67,12 @@ class DayTable:
 
     def replace_day(self, day: date, rows: DataFrame) -> None:
         """Make the rows, all of which lie on this day, its content, even if there are none."""
-        computed = materialize(rows)
-        if computed.isEmpty():
-            (self.folder / f"{_DAY}{day}").write(computed.drop("event_date"))
-        else:
-            self.replace_days(computed)
+        partition = self.folder / f"{_DAY}{day}"
+        files = partition.names()
+        self.replace_days(rows)
+        # Every write names its files anew, so the same names mean that there were no rows.
+        if partition.names() == files:
+            partition.write(rows.drop("event_date").limit(0))
 
     def merge(
         self, label: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]

@@ -2,6 +2,7 @@
 
 from functools import partial
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,6 +67,12 @@ def test_work_goes_to_the_folder_that_the_session_names(spark):
     assert kept.count() == 3
 
 
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        work_folder(SimpleNamespace(sparkContext=context, conf={}), "job")
+
+
 def test_replacing_a_day_leaves_the_others_and_may_empty_it(spark, target, counts):
     table = DayTable(Folder(spark, target), SCHEMA)
     assert rows(table.read()) == []
