@@ -6,6 +6,7 @@ A job's options are its function's parameters, so the two cannot drift apart.
 import argparse
 import inspect
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from datetime import date, datetime, timedelta
 from types import NoneType, UnionType
 from typing import get_args, get_origin
@@ -25,7 +26,6 @@ from metricloom.jobs import (
 )
 from metricloom.plans import QUERIES
 from metricloom.session import build_session
-from metricloom.sources.schemas import SchemaError
 from metricloom.streaming import alerting, closing, running
 
 JOBS = (
@@ -67,20 +67,23 @@ _FORMATS = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job or query, and show or store the table that it returns."""
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one job or query, in a session of its own unless one is given."""
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
-    function, output, rows = (options.pop(name) for name in ("function", "output", "rows"))
-    spark = SparkSession.getActiveSession() or build_session(f"metricloom {function.__name__}")
-    try:
-        result = function(spark, **options)
-    except SchemaError as error:
-        parser.exit(1, f"{parser.prog}: {error}\n")
-    if isinstance(result, DataFrame) and output:
-        result.write.parquet(output)
-    elif isinstance(result, DataFrame):
-        result.show(rows, truncate=False)
+    function, output, rows = (options.pop(name, None) for name in ("function", "output", "rows"))
+    with nullcontext(spark) if spark else build_session(function.__name__) as session:
+        try:
+            result = function(session, **options)
+        except ValueError as error:
+            parser.exit(1, f"{parser.prog}: {error}\n")
+        if result is None:
+            return
+        frame = result if isinstance(result, DataFrame) else result.read()
+        if output:
+            frame.write.parquet(output)
+        else:
+            frame.show(rows, truncate=False)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -102,7 +105,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
-    _, *parameters = inspect.signature(function).parameters.values()
+    signature = inspect.signature(function)
+    _, *parameters = signature.parameters.values()
     for parameter in parameters:
         kind = _without_none(parameter.annotation)
         read, shape = _format(kind)
@@ -116,8 +120,9 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
             default=argparse.SUPPRESS,
             help=f"default: {parameter.default}" if parameter.default and not required else None,
         )
-    command.add_argument("--output", metavar="FOLDER", help="store the result in this new folder")
-    command.add_argument("--rows", type=int, default=20, metavar="N", help="result rows to show")
+    if signature.return_annotation is not None:
+        command.add_argument("--output", metavar="FOLDER", help="store the result in a new folder")
+        command.add_argument("--rows", type=int, default=20, metavar="N", help="rows to show")
     command.set_defaults(function=function)
 
 

@@ -27,7 +27,7 @@ def test_dates_pairs_and_lists_are_parsed():
 def test_a_job_runs_and_shows_its_result(spark, tables, target, capsys):
     source = tables(feed_actions=[view(1, "2024-02-29")])
     options = ["--source", source, "--target", target, "--run-date", "2024-03-01"]
-    cli.main(["job", "send_feed_report", *options, "--channel", "editors"])
+    cli.main(["job", "send_feed_report", *options, "--channel", "editors"], spark)
     assert "Key feed metrics for Thu 29 Feb" in capsys.readouterr().out
     assert rows(spark.read.parquet(f"{target}/outbox"), "channel") == [("editors",)]
 
@@ -36,7 +36,15 @@ def test_sql_takes_named_parameters_and_never_overwrites_its_output(spark, table
     source = tables(feed_actions=[view(1, "2023-08-01"), view(2, "2023-08-02")])
     sql = "SELECT user_id FROM feed_actions WHERE event_date = :day"
     options = ["--source", source, "--sql", sql, "--parameters", "day=2023-08-02"]
-    cli.main(["job", "run_sql", *options, "--output", target])
+    cli.main(["job", "run_sql", *options, "--output", target], spark)
     assert rows(spark.read.parquet(target)) == [(2,)]
     with pytest.raises(Exception, match="already exists"):
-        cli.main(["job", "run_sql", *options, "--output", target])
+        cli.main(["job", "run_sql", *options, "--output", target], spark)
+
+
+def test_unusable_arguments_end_with_a_message_and_a_failure(spark, silent, target, capsys):
+    periods = ["--training", "2023-08-01,2023-08-20", "--campaign", "2023-08-13,2023-08-19"]
+    options = ["--source", silent, "--target", target, *periods]
+    with pytest.raises(SystemExit) as stopped:
+        cli.main(["job", "estimate_campaign_impact", *options], spark)
+    assert stopped.value.code == 1 and "must end before" in capsys.readouterr().err
