@@ -26,6 +26,11 @@ def join_lookup(
     return salted.join(copies, [*on, "salt"], how).drop("salt")
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Count a stored table of narrow rows, and have it broadcast if it is within the bound."""
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+
+
 @dataclass(frozen=True)
 class Groups:
     """The key columns of independent groups, with a proven bound on their number."""
