@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricloom.operators import layout
+from metricloom.operators.layout import broadcast_if_small
 from metricloom.sources.folders import work_folder
 
 ROW_KEY = "struct<no_id: boolean, id: bigint, content: bigint>"
@@ -34,11 +34,6 @@ def store(frame: DataFrame, name: str) -> DataFrame:
     return work_folder(frame.sparkSession, name).write(frame)
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Count a stored table of narrow rows, and have it broadcast if it is within the bound."""
-    return F.broadcast(stored) if stored.count() <= layout.BROADCAST_ROWS else stored
-
-
 def match_documents(documents: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """Join documents to a stored table of ``key``, without moving the texts if it is small."""
     return documents.join(broadcast_if_small(keys), document_key(documents) == keys["key"], how)

@@ -32,7 +32,7 @@ TECHNICAL_CUES = "build checksum commit digest hash invoice isbn md5 order secti
 class Kind(NamedTuple):
     """How to find candidates of one kind, and what its labelers look for.
 
-    ``sign`` is a character class without which a text cannot match ``pattern``. ``known`` is a
+    ``sign`` is a quick pattern without which a text cannot match ``pattern``. ``known`` is a
     pattern over the kind's gazetteer. If ``is_base``, a well-formed match needs no vote.
     """
 
@@ -80,6 +80,13 @@ def _is_iban(value: Column) -> Column:
     return F.aggregate(F.regexp_extract_all(rotated, F.lit(r"\w"), 0), F.lit(0), append) == 1
 
 
+def _looks_random(value: Column) -> Column:
+    """True if letters and digits alternate, and false for words. Plain hex may be a digest."""
+    is_mixed = F.regexp_count(value, F.lit(r"\d[A-Za-z]|[A-Za-z]\d")) >= 3
+    is_wordy = value.rlike("[a-z]{6}|[a-z]{3}[_-][a-z]{3}")
+    return F.when(value.rlike(r"^\p{XDigit}++$"), None).when(is_mixed, True).when(is_wordy, False)
+
+
 def _matching(pattern: str, otherwise: bool | None = False) -> Callable[[Column], Column]:
     return lambda value: F.when(value.rlike(pattern), True).otherwise(otherwise)
 
@@ -152,9 +159,9 @@ KINDS = (
     ),
     Kind(
         "secret",
-        r"(?<![\w-])(?=[A-Za-z_-]*+\d)[\w-]{20,}+",
-        _DIGIT,
-        lambda value: F.when(F.regexp_count(value, F.lit(r"\d[A-Za-z]|[A-Za-z]\d")) < 2, False),
+        r"(?<![\w-])(?=[\w-]{12})(?:A[KS]IA|[A-Za-z_-]*+\d)[\w-]*+",
+        r"[0-9I](?:(?<=\d)|(?<=A[KS]I)A)",
+        _looks_random,
         f"^{_any_of('AIza AKIA ASIA ghp_ glpat- sk- sk_live_ xox[abp]-')}",
         "apikey auth authorization bearer credential key passwd password secret token",
     ),
