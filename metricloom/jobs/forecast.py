@@ -1,11 +1,14 @@
 """Forecast activity for capacity planning."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from metricloom.operators import backtesting, forecasting
+from metricloom.operators.layout import join_lookup
+from metricloom.operators.series import pack
 from metricloom.sources.folders import Folder, materialize
 from metricloom.sources.readers import Source, read_events
 from metricloom.sources.results import write_results
@@ -51,3 +54,66 @@ def forecast_activity(
         ),
     }
     return write_results(folder, outcome)["forecast"]
+
+
+def plan_capacity(
+    spark: SparkSession,
+    source: Source,
+    target: str,
+    first_day: date,
+    last_day: date,
+    signs: Mapping[str, str],
+    regressors: str | DataFrame,
+    scenarios: str | DataFrame,
+    horizon: int = forecasting.HORIZON,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Forecast daily activity under each of your scenarios, from regressors of your own.
+
+    ``signs`` names the regressors, each as 'positive', 'negative' or 'free'. The table or Parquet
+    folder ``regressors`` has their values on each training ``event_date``, and ``scenarios`` has
+    those planned for each ``scenario`` and forecast day. Either may have the ``by`` columns, or
+    else holds for all series. A value that is missing or given twice is refused. Stores the
+    ``coefficients`` and the ``forecast``, which it returns.
+    """
+    if first_day > last_day or horizon < 1:
+        raise ValueError("planning takes at least one training day and one forecast day")
+    signs, events = dict(signs), read_events(spark, source).dropna(subset=["time", *by])
+    regressors, scenarios = (
+        spark.read.parquet(table) if isinstance(table, str) else table
+        for table in (regressors, scenarios)
+    )
+    activity = forecasting.activity_history(events, by, first_day, last_day)
+    days = activity.select(*by, F.inline(F.arrays_zip("event_date", "activity")))
+    history = pack(_with_values(days, regressors, list(signs)), by)
+    models = materialize(forecasting.fit_regression(history, by, signs))
+
+    # People write the scenarios, so their names are few.
+    (names,) = scenarios.agg(F.collect_set("scenario")).first()
+    future = models.withColumn("scenario", F.explode(F.lit(names).cast("array<string>"))).selectExpr(
+        "*", f"explode(sequence(last_day + 1, last_day + {horizon})) AS event_date"
+    )
+    planned = _with_values(future, scenarios, list(signs))
+    terms = models.select("*", F.posexplode(F.lit(list(signs))).alias("place", "regressor"))
+    tables = {
+        "coefficients": terms.selectExpr(*by, "regressor", "model.coefficients[place] coefficient"),
+        "forecast": forecasting.forecast_planned(planned, [*by, "scenario"], list(signs)),
+    }
+    return write_results(Folder(spark, target), tables)["forecast"]
+
+
+def _with_values(days: DataFrame, given: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Give each day its regressors, and refuse one that has not exactly one number for each."""
+    if absent := [name for name in ("event_date", *names) if name not in given.columns]:
+        raise ValueError(f"the regressors' table lacks {', '.join(absent)}")
+    keys = [name for name in days.columns if name in given.columns and name != "activity"]
+    once = (F.when(F.count("*") == 1, F.max(name)).alias(name) for name in names)
+    values = given.groupBy(*keys).agg(*once)
+    joined = materialize(join_lookup(days, values, keys, given.count(), "left"))
+    unusable = {name: f"(abs({name}) < double('inf')) IS NOT TRUE" for name in names}
+    lacking = " ".join(f"WHEN {is_unusable} THEN '{name}'" for name, is_unusable in unusable.items())
+    gaps = joined.selectExpr(f"CASE {lacking} END AS lacking", *keys).dropna(subset="lacking")
+    if gap := gaps.first():
+        place = ", ".join(f"{key} {gap[key]}" for key in keys)
+        raise ValueError(f"{gap.lacking} needs exactly one value for {place}")
+    return joined

@@ -5,7 +5,7 @@ the regressors. Candidates, folds and future days are rows that Spark fans out f
 fit leaves the JVM: a fitted model is a struct of numbers, and predicting is column arithmetic.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from statistics import NormalDist
 from typing import NamedTuple
@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricloom.functions.arrays import array_total, one_row_each
+from metricloom.functions.arrays import array_total, dot, one_row_each
 from metricloom.functions.clock import period_flag
 from metricloom.operators.kernels import batches, damped_trend, posterior
 from metricloom.operators.kernels.damped_trend import DAMPING
@@ -39,6 +39,7 @@ CANDIDATES = {
     6: Candidate("loglinear", ["dau", "event_flag"]),
 }
 ALL_MODELS = tuple(CANDIDATES)
+SIGNS = {"positive": 1, "negative": -1, "free": 0}
 HORIZON = 30
 PREDICTION = ("prediction_5", "prediction", "prediction_95")
 SMOOTHING_RATES = (0.1, 0.3, 0.5, 0.7, 0.9)
@@ -167,6 +168,41 @@ def coefficients(models: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def fit_regression(history: DataFrame, keys: Sequence[str], signs: Mapping[str, str]) -> DataFrame:
+    """A model of each series with a log-linear global trend, on any of its arrays.
+
+    ``signs`` names these regressors, and keeps each coefficient 'positive', 'negative' or 'free'.
+    A regressor that is constant in training gets the coefficient 0.
+    """
+    if not signs or not set(signs.values()) <= set(SIGNS):
+        raise ValueError(f"name at least one regressor, each with a sign of {', '.join(SIGNS)}")
+    model = _fit("activity", F.lit(True), *signs, signs=[SIGNS[sign] for sign in signs.values()])
+    return history.select(*keys, F.array_max("event_date").alias("last_day"), model.alias("model"))
+
+
+def forecast_planned(days: DataFrame, keys: Sequence[str], regressors: Sequence[str]) -> DataFrame:
+    """Predict rows that hold a model of ``fit_regression`` and its regressors on an ``event_date``.
+
+    The prediction is ``trend`` plus each value times its ``<regressor>_coefficient``, and is not
+    held at 0. The bounds take the planned values for certain.
+    """
+    weights = {name: f"model.coefficients[{place}]" for place, name in enumerate(regressors)}
+    usual = dot(F.col("model.coefficients"), F.col("model.regressor_means"))
+    ahead = days.withColumn("ahead", F.datediff("event_date", "last_day"))
+    with_trend = _with_outlook(ahead, "model").withColumn("trend", F.col("model_trend") - usual)
+    planned = " + ".join(["trend", *(f"{weight} * {name}" for name, weight in weights.items())])
+    return with_trend.selectExpr(
+        *keys,
+        "event_date AS forecast_date",
+        *regressors,
+        *(f"{weight} AS {name}_coefficient" for name, weight in weights.items()),
+        "trend",
+        f"{planned} - {_Z_95}D * sqrt(model_variance) AS prediction_5",
+        f"{planned} AS prediction",
+        f"{planned} + {_Z_95}D * sqrt(model_variance) AS prediction_95",
+    )
+
+
 def rank_by_wbic(
     candidates: DataFrame, keys: Sequence[str], draws: int = POSTERIOR_DRAWS, seed: int = 0
 ) -> DataFrame:
@@ -260,8 +296,8 @@ def _with_line(history: DataFrame) -> DataFrame:
     )
 
 
-def _fit(*inputs: Column | str) -> Column:
-    return F.arrow_udf(batches.fit_in_chunks(damped_trend.fit), _MODEL)(*inputs)
+def _fit(*inputs: Column | str, signs: Sequence[int] | None = None) -> Column:
+    return F.arrow_udf(batches.fit_in_chunks(damped_trend.fit, signs=signs), _MODEL)(*inputs)
 
 
 def _regressors(model_ids: Sequence[int]) -> dict[str, Column]:

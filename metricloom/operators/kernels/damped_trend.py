@@ -4,12 +4,12 @@
 
 The local part is damped exponential smoothing. For fixed smoothing rates its one-step errors
 are linear in all other parameters, so each pair of rates is a small Bayesian regression. Priors
-apply to standardized data, which makes a fit independent of the units. Gaussian errors would let
-one wave of spam bend the whole trend, so such a day is replaced by its neighbours first.
+apply to standardized data, which makes a fit independent of the units. Every day counts as given.
 
 Arrays have the series on their first axis and, where it matters, the rates on their second.
 """
 
+from collections.abc import Sequence
 from itertools import product
 from typing import NamedTuple
 
@@ -19,23 +19,19 @@ DAMPING = 0.8
 # The pairs of smoothing rates, for the local level and the local slope, that a fit tries.
 ALPHAS, BETAS = np.array(list(product((0.02, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9), (0.02, 0.1, 0.3)))).T
 
-# Prior standard deviations around 0; coefficients are also kept non-negative.
+# Prior standard deviations around 0.
 LEVEL_PRIOR, SLOPE_PRIOR, COEFFICIENT_PRIOR = 1.0, 0.5, 1.0
 # Keeps the algebra defined when a model fits exactly.
 LEAST_NOISE = 1e-10
-# A burst is this many times as large as both its neighbours and the usual active day.
-BURST_FACTOR = 5
 
 # The order of a regression's columns. Its parameters are those of all but the response.
 REGRESSORS, ONES, CLOCK, RESPONSE = slice(-3), -3, -2, -1
 
 
 class Regression(NamedTuple):
-    """Columns without bursts, standardized and then smoothed under every pair of rates."""
+    """The columns, standardized and then smoothed under every pair of rates."""
 
     days: int
-    observed_mean: np.ndarray
-    observed_sd: np.ndarray
     centre: np.ndarray
     scale: np.ndarray
     error_products: np.ndarray
@@ -52,10 +48,18 @@ class Peak(NamedTuple):
     log_evidence: np.ndarray
 
 
-def fit(values: np.ndarray, loglinear: np.ndarray, *regressors: np.ndarray) -> dict:
-    """The most probable rates and parameters of each series, and its final local state."""
+def fit(
+    values: np.ndarray,
+    loglinear: np.ndarray,
+    *regressors: np.ndarray,
+    signs: Sequence[int] | None = None,
+) -> dict:
+    """The most probable rates and parameters of each series, and its final local state.
+
+    A coefficient's sign is 1 for non-negative, the default, -1 for non-positive, or 0 for free.
+    """
     problem = smooth_columns(values, loglinear, *regressors)
-    peak = find_peak(problem)
+    peak = find_peak(problem, signs=signs)
     rates = peak.log_evidence.round(6).argmax(axis=1)
     best = (np.arange(len(values)), rates)
 
@@ -75,10 +79,10 @@ def fit(values: np.ndarray, loglinear: np.ndarray, *regressors: np.ndarray) -> d
         "local_slope": np.vecdot(problem.local_slope[best], weights) * unit,
         "noise_sd": np.sqrt(noise) * unit,
         "slope_sd": np.sqrt(slope_variance) * unit / _or_one(problem.scale[:, CLOCK]),
-        "response_mean": problem.observed_mean[:, RESPONSE],
-        "response_sd": problem.observed_sd[:, RESPONSE],
-        "regressor_means": problem.observed_mean[:, REGRESSORS],
-        "regressor_sds": problem.observed_sd[:, REGRESSORS],
+        "response_mean": problem.centre[:, RESPONSE],
+        "response_sd": problem.scale[:, RESPONSE],
+        "regressor_means": problem.centre[:, REGRESSORS],
+        "regressor_sds": problem.scale[:, REGRESSORS],
         "days": np.full(len(values), problem.days, np.int32),
         "loglinear": loglinear,
     }
@@ -90,8 +94,7 @@ def smooth_columns(
     """Standardize the columns and run each through the smoothing. A constant one becomes 0."""
     series, days = values.shape
     clock = np.where(loglinear[:, None], np.log1p(np.arange(days)), np.arange(days))
-    observed = np.stack([*regressors, np.zeros_like(values), clock, values], axis=-1)
-    columns = _without_bursts(observed)
+    columns = np.stack([*regressors, np.zeros_like(values), clock, values], axis=-1)
     centre, scale = _mean_and_sd(columns)
     columns = (columns - centre[:, None]) / _or_one(scale)[:, None] * (scale > 0)[:, None]
     columns[..., ONES] = 1
@@ -106,17 +109,16 @@ def smooth_columns(
         slope += (ALPHAS * BETAS)[:, None] * errors[day]
     errors = np.ascontiguousarray(np.moveaxis(errors, 0, -1))
     priors = np.array([*[COEFFICIENT_PRIOR] * len(regressors), LEVEL_PRIOR, SLOPE_PRIOR])
-    return Regression(
-        days, *_mean_and_sd(observed), centre, scale, errors @ errors.mT, level, slope, priors**-2
-    )
+    return Regression(days, centre, scale, errors @ errors.mT, level, slope, priors**-2)
 
 
-def find_peak(problem: Regression, power: float = 1.0) -> Peak:
+def find_peak(problem: Regression, power: float = 1.0, signs: Sequence[int] | None = None) -> Peak:
     """Laplace's approximation to the posterior, with the likelihood raised to ``power``."""
     noise = _rough_noise(problem)
     weighted = problem.error_products * (power / noise)[..., None, None]
     precision = weighted[..., :RESPONSE, :RESPONSE] + np.diag(problem.prior_precision)
-    parameters = _non_negative_mode(precision, weighted[..., :RESPONSE, RESPONSE])
+    bounds = np.array([*(signs or [1] * (precision.shape[-1] - 2)), 0, 0])
+    parameters = _bounded_mode(precision, weighted[..., :RESPONSE, RESPONSE], bounds)
     misfit = squared_errors(problem.error_products, parameters) / noise
     cost = (
         power * (problem.days * np.log(noise) + misfit)
@@ -135,26 +137,13 @@ def squared_errors(error_products: np.ndarray, parameters: np.ndarray) -> np.nda
 def in_own_units(problem: Regression, parameters: np.ndarray) -> tuple[np.ndarray, ...]:
     """Global level, global slope and coefficients for several parameter vectors per series.
 
-    The level is that of the first day, with the regressors at their observed means.
+    The level is that of the first day, with the regressors at their means.
     """
     scale, centre = problem.scale[:, None], problem.centre[:, None]
     effects = -_column_weights(parameters) * scale[..., [RESPONSE]] / _or_one(scale)
-    origin = problem.observed_mean[:, None].copy()
-    origin[..., ONES], origin[..., CLOCK] = 1, 0
-    level = centre[..., RESPONSE] + (effects * (origin - centre))[..., :RESPONSE].sum(axis=-1)
-    return level, effects[..., CLOCK], np.abs(effects[..., REGRESSORS])
-
-
-def _without_bursts(columns: np.ndarray) -> np.ndarray:
-    """Give a burst day its neighbours' mean in every column, which keeps their relations."""
-    padded = np.pad(columns, [(0, 0), (1, 1), (0, 0)], mode="reflect")
-    before, after = padded[:, :-2], padded[:, 2:]
-    values = columns[..., RESPONSE]
-    middle_active_day = -1 - (values > 0).sum(axis=1, keepdims=True) // 2
-    usual = np.take_along_axis(np.sort(values), middle_active_day, axis=1)
-    around = np.maximum(before[..., RESPONSE], after[..., RESPONSE])
-    is_burst = values > BURST_FACTOR * np.maximum(usual, around)
-    return np.where(is_burst[..., None], (before + after) / 2, columns)
+    level = centre[..., RESPONSE] + effects[..., ONES] - effects[..., CLOCK] * centre[..., CLOCK]
+    # Adding zero turns a coefficient of -0.0 into 0.0.
+    return level, effects[..., CLOCK], effects[..., REGRESSORS] + 0.0
 
 
 def _mean_and_sd(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -171,19 +160,17 @@ def _rough_noise(problem: Regression) -> np.ndarray:
     return np.maximum(squared_errors(products, parameters) / freedom[:, None], LEAST_NOISE)
 
 
-def _non_negative_mode(precision: np.ndarray, pull: np.ndarray) -> np.ndarray:
-    """The Gaussian's peak with all coefficients at 0 or more.
+def _bounded_mode(precision: np.ndarray, pull: np.ndarray, signs: np.ndarray) -> np.ndarray:
+    """The Gaussian's peak among the parameters that have the given signs or are 0.
 
     Tries every choice of coefficients to pin at 0, and keeps the best one that obeys the bounds.
     """
-    bounded = pull.shape[-1] - 2
     best, best_height = np.zeros_like(pull), np.full(pull.shape[:-1], -np.inf)
-    for choice in product((0, 1), repeat=bounded):
-        free = np.array([*choice, 1, 1])
+    for free in np.array(list(product(*((0, 1) if sign else (1,) for sign in signs)))):
         system = precision * np.outer(free, free) + np.diag(1 - free)
         parameters = np.linalg.solve(system, (pull * free)[..., None])[..., 0]
         height = np.vecdot(parameters, pull)
-        better = (parameters[..., :bounded] >= 0).all(axis=-1) & (height > best_height)
+        better = (parameters * signs >= 0).all(axis=-1) & (height > best_height)
         best[better], best_height[better] = parameters[better], height[better]
     return best
 

@@ -22,3 +22,4 @@ BEFORE_CONTEST = (LAUNCH, CONTEST_WEEK[0] - DAY)
 CONTEST_FLAG = (CONTEST_WEEK[0] - DAY, CONTEST_WEEK[1] + DAY)
 
 FORECAST_TRAINING = (LAUNCH, date(2023, 9, 10))
+NEXT_CAMPAIGN = (date(2023, 9, 25), date(2023, 10, 1))

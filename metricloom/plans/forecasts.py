@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from metricloom.functions.arrays import array_total
 from metricloom.functions.clock import DAY, period_flag
 from metricloom.functions.ratios import snap_to_zero
-from metricloom.jobs.forecast import forecast_activity
+from metricloom.jobs.forecast import forecast_activity, plan_capacity
 from metricloom.operators import backtesting, forecasting
 from metricloom.operators.filters import between_days, with_city
 from metricloom.operators.forecasting import HORIZON, PREDICTION
@@ -18,8 +18,8 @@ from metricloom.operators.metrics import (
     MESSAGES,
     measure,
 )
-from metricloom.operators.series import with_future_days
-from metricloom.plans.app_calendar import CONTEST_FLAG, FORECAST_TRAINING, YESTERDAY
+from metricloom.operators.series import daily_series, with_future_days
+from metricloom.plans.app_calendar import CONTEST_FLAG, FORECAST_TRAINING, NEXT_CAMPAIGN, YESTERDAY
 from metricloom.sources.folders import materialize, work_folder
 from metricloom.sources.readers import Source, read_events
 
@@ -36,6 +36,34 @@ def activity_forecast(spark: SparkSession, source: Source) -> DataFrame:
     return forecast_activity(spark, source, target, *FORECAST_TRAINING, CONTEST_FLAG)
 
 
+def capacity_scenarios(spark: SparkSession, source: Source) -> DataFrame:
+    """Each city's next 30 days with and without the planned campaign week.
+
+    Activity is explained by DAU, a campaign flag and the weekend. The 'baseline' keeps DAU at the
+    last training week's mean; the 'campaign' raises it by a fifth, and sets the flag, for a week.
+    """
+    events, trained = with_city(read_events(spark, source)), FORECAST_TRAINING[1]
+    day, weekend = F.col("event_date"), F.expr("int(weekday(event_date) >= 5)")
+    daily = materialize(daily_series(events, _CITY, {"dau": FEED_USERS}, *FORECAST_TRAINING))
+    past = daily.withColumns({"flag": period_flag(day, *CONTEST_FLAG), "weekend": weekend})
+
+    is_boosted = (F.col("scenario") == "campaign") & day.between(*NEXT_CAMPAIGN)
+    planned = (
+        daily.where(day > trained - 7 * DAY)
+        .groupBy(*_CITY)
+        .agg(F.avg("dau").alias("dau"))
+        .withColumn("scenario", F.explode(F.lit(["baseline", "campaign"])))
+        .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(HORIZON))))
+        .withColumn("event_date", F.date_add(F.lit(trained), "ahead"))
+        .withColumns({"flag": is_boosted.cast("int"), "weekend": weekend})
+        .withColumn("dau", F.expr("if(flag = 1, 1.2D * dau, dau)"))
+    )
+    signs = {"dau": "positive", "flag": "positive", "weekend": "free"}
+    target = work_folder(spark, "capacity").path
+    load = plan_capacity(spark, source, target, *FORECAST_TRAINING, signs, past, planned, by=_CITY)
+    return load.withColumnRenamed("dau", "planned_dau")
+
+
 def forecast_input_frame(spark: SparkSession, source: Source) -> DataFrame:
     """Each city's days with events in both services, followed by the 30 days to forecast."""
     events = between_days(with_city(read_events(spark, source)), None, FORECAST_TRAINING[1])

@@ -7,7 +7,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from metricloom.jobs.forecast import forecast_activity
+from metricloom.jobs.forecast import forecast_activity, plan_capacity
 from metricloom.operators import backtesting, forecasting
 from metricloom.operators.kernels import damped_trend
 from metricloom.plans import forecasts as plans
@@ -83,18 +83,75 @@ def test_stored_models_predict_like_fresh_ones_on_odd_series(spark, awkward):
     assert (grid.loc[grid.city_id == 20, list(forecasting.PREDICTION)] == 8).all(axis=None)
 
 
-@pytest.mark.parametrize("new_users", [0, 10**6], ids=["one spammer", "a wave of accounts"])
-def test_a_one_day_burst_does_not_bend_the_forecast(spark, new_users):
-    burst = np.arange(70) == 57
-    histories = (
-        history_of(spark, [ACTIVITY]),
-        history_of(spark, [ACTIVITY + 10**6 * burst], DAU + new_users * burst),
-    )
-    calm, stormy = (
-        to_pandas(forecasting.forecast(forecasting.fit_models(history, CITY), CITY)).prediction
-        for history in histories
-    )
-    np.testing.assert_allclose(stormy, calm, rtol=0.05)
+def test_isolated_peaks_are_fitted_as_given(spark):
+    dau = np.ones(70, int)
+    dau[[3, 11, 24, 30, 52, 61]] = 9, 14, 7, 20, 11, 16
+    models = forecasting.fit_models(history_of(spark, [3 * dau + 2 * FLAG], dau), CITY, [5, 6])
+    found = to_pandas(forecasting.coefficients(models, CITY), "model_id", "regressor")
+    np.testing.assert_allclose(found.coefficient, [3, 2, 3, 2], rtol=1e-4)
+
+
+def test_peaks_widen_the_bounds_and_their_size_changes_a_forecast_smoothly(spark):
+    saturdays = [120 if date.weekday() == 5 else 20 for date in DAYS[:70]]
+    history = history_of(spark, [saturdays, [20] * 69 + [100], [20] * 69 + [101]])
+    models = forecasting.fit_models(history, CITY, [1])
+    tomorrow = to_pandas(forecasting.forecast(models, CITY, horizon=1), "city_id")
+    assert tomorrow.prediction_95[0] - tomorrow.prediction_5[0] > 2 * np.std(saturdays)
+    assert 20 < tomorrow.prediction[1] < tomorrow.prediction[2] < tomorrow.prediction[1] + 1.5
+
+
+def test_first_bounds_are_within_six_training_deviations(spark, sample, actuals):
+    forecast = to_pandas(plans.forecast_damped_trend(spark, sample))
+    first = forecast[forecast.forecast_date == DAYS[70]]
+    deviation = first.city_id.map(actuals["activity"][DAYS[:70]].std(axis=1))
+    assert ((first.prediction_95 - first.prediction_5) / deviation).between(0.1, 6).all()
+
+
+def test_backtests_err_at_most_twice_as_much_as_the_last_training_day(spark, sample, actuals):
+    weeks = actuals["activity"][DAYS[:70]].to_numpy().reshape(-1, 10, 7)
+    naive, model = np.abs(weeks[:, 1:] - weeks[:, :-1, -1:]).sum(), ["model_id", "window_type"]
+    days = to_pandas(plans.backtest_predict(spark, sample)).set_index(model)
+    assert (days.actual - days.prediction).abs().groupby(model).sum().max() <= 2 * naive
+    scores = to_pandas(plans.best_model_per_metric(spark, sample).where("metric = 'mae'"))
+    assert scores.groupby(model).score.sum().max() <= 2 * naive / 63
+
+
+def test_a_planned_campaign_moves_the_forecast_by_the_planted_coefficients(spark, tables):
+    weekend = np.array([date.weekday() >= 5 for date in DAYS[:70]], int)
+    feed = daily_views(20 + 3 * DAU + 40 * FLAG - 9 * weekend, DAU)
+    source = tables(feed_actions=feed + daily_views([4] * 70, city_id=2))
+    found = to_pandas(plans.capacity_scenarios(spark, source), *CITY, "scenario", "forecast_date")
+    baseline, campaign = found.loc[1, "baseline"], found.loc[1, "campaign"]
+    np.testing.assert_allclose(campaign.filter(like="_coeff"), [[3, 40, -9]] * 30, rtol=1e-4)
+    usual = 20 + 3 * DAU[-7:].mean() - 9 * baseline.weekend
+    np.testing.assert_allclose(baseline.prediction, usual, rtol=1e-4)
+    lift = (40 + 3 * 0.2 * DAU[-7:].mean()) * campaign.flag
+    np.testing.assert_allclose(campaign.prediction - baseline.prediction, lift, rtol=1e-4)
+    assert list(np.flatnonzero(campaign.flag)) == list(range(14, 21)) and not baseline.flag.any()
+    assert (found.loc[2, list(forecasting.PREDICTION)] == 4).all(axis=None)
+
+
+def test_the_baseline_scenario_predicts_the_held_out_week(spark, sample, actuals):
+    baseline = to_pandas(plans.capacity_scenarios(spark, sample).where("scenario = 'baseline'"))
+    assert error_against_naive(first_week(baseline, "prediction"), actuals["activity"]) < 1.5
+
+
+def test_own_regressors_keep_their_signs_and_need_a_value_each_day(spark, tables, target):
+    source = tables(feed_actions=daily_views(90 - 2 * DAU - 10 * FLAG))
+    past = spark.createDataFrame(pa.table({"event_date": DAYS[:70], "sun": DAU, "ads": FLAG}))
+
+    def plan(*sunshine):
+        days = [("summer", date, sun, 0) for date, sun in zip(DAYS[70:], sunshine)]
+        future = spark.createDataFrame(days, "scenario string, event_date date, sun int, ads int")
+        signs = {"sun": "negative", "ads": "positive"}
+        return plan_capacity(spark, source, target, *FORECAST_TRAINING, signs, past, future, 2)
+
+    assert plan(5, 6).count() == 2
+    stored = dict(rows(spark.read.parquet(f"{target}/coefficients")))
+    assert stored == {"sun": pytest.approx(-2, rel=0.05), "ads": 0}
+    for incomplete in ([5], [5, None]):
+        with pytest.raises(ValueError, match="sun needs .* summer, event_date 2023-09-12"):
+            plan(*incomplete)
 
 
 def test_later_days_and_other_cities_change_nothing(spark, tables):
