@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from metricloom.functions.arrays import one_row_each
 from metricloom.operators import impact, kpis, series
+from metricloom.operators.campaigns import campaign_series
 from metricloom.operators.filters import between_days
 from metricloom.operators.metrics import ACTIVE_POSTS, FEED_KPIS
 from metricloom.sources.folders import Folder, materialize
-from metricloom.sources.readers import Source, read_feed
+from metricloom.sources.readers import Source, read_feed, read_table
 from metricloom.sources.results import write_results
 
 METRICS = ("dau", "views", "likes", "ctr", "active_posts", "new_posts")
@@ -39,7 +40,7 @@ def estimate_campaign_impact(
 
     Both periods are inclusive. 'trend_repaired' replaces each of ``repair_days`` by the mean of
     its neighbours, so repairing the last training day lets one later day into that fit. Stores
-    the ``daily`` effects and the ``summary``, which it returns.
+    the ``daily`` effects, the ``training_fit`` and the ``summary``, which it returns.
     """
     if not training[0] <= training[1] < campaign[0] <= campaign[1]:
         raise ValueError("the training period must end before the campaign starts")
@@ -62,8 +63,40 @@ def estimate_campaign_impact(
         "significant",
         *(F.expr(f"{name} / {_length(campaign)} AS daily_{name}") for name in sums),
     )
-    daily = impact.daily_effects(fitted, ["metric", "model"], **judged)
-    return write_results(Folder(spark, target), {"daily": daily, "summary": summary})["summary"]
+    tables = {
+        "daily": impact.daily_effects(fitted, ["metric", "model"], **judged),
+        "training_fit": impact.training_fit(fitted, ["metric", "model"], "value", confidence),
+        "summary": summary,
+    }
+    return write_results(Folder(spark, target), tables)["summary"]
+
+
+def check_training_fits(
+    spark: SparkSession,
+    source: Source,
+    target: str,
+    by: Sequence[str] = (),
+    confidence: float = impact.CONFIDENCE,
+) -> DataFrame:
+    """Show how well the level and trend models of every campaign fit their own training days.
+
+    ``by`` names event columns, such as ``city_id``, whose every value has models of its own.
+    Stores each fit's mean residual and share of misses as ``fits``, and the ``days``, which it
+    returns.
+    """
+    feed, folder = read_feed(spark, source).dropna(subset=["time", *by]), Folder(spark, target)
+    packed = campaign_series(feed, read_table(spark, source, "campaigns"), by, FEED_KPIS)
+    keys = ["campaign_id", *by]
+    long = series.to_long(packed, [*keys, "event_date", "training_days"], list(FEED_KPIS))
+    fits = {
+        name: impact.counterfactual("value", trend=name == "trend", traced=True)
+        for name in ("level", "trend")
+    }
+    fitted = long.withColumns(fits).unpivot(long.columns, list(fits), "model", "fit")
+    model = [*keys, "metric", "model"]
+    days = (folder / "days").write(impact.training_fit(fitted, model, "value", confidence))
+    (folder / "fits").write(impact.fit_summary(days, model))
+    return days
 
 
 def _packed_metrics(
@@ -92,8 +125,8 @@ def _fit_models(packed: DataFrame, training_days: int) -> DataFrame:
         "if(model = 'trend_repaired', repaired, value) AS value",
         "if(model = 'trend_posts', posts, array_repeat(0, size(posts))) AS posts",
     )
-    level = impact.counterfactual("value", trend=False, covariates=["posts"])
-    trend = impact.counterfactual("value", trend=True, covariates=["posts"])
+    level = impact.counterfactual("value", trend=False, covariates=["posts"], traced=True)
+    trend = impact.counterfactual("value", trend=True, covariates=["posts"], traced=True)
     return inputs.withColumn("fit", F.when(F.col("model") == "level", level).otherwise(trend))
 
 

@@ -9,16 +9,8 @@ from pyspark.sql import functions as F
 from metricloom.functions.clock import utc_day
 from metricloom.operators.filters import between_days
 from metricloom.operators.impact import counterfactual, with_effect
-from metricloom.operators.metrics import (
-    ENGAGEMENT,
-    LIKERS,
-    LIKES,
-    ROWS,
-    VIEWS,
-    Metric,
-    Metrics,
-    measure,
-)
+from metricloom.operators.layout import spread
+from metricloom.operators.metrics import ENGAGEMENT, LIKERS, LIKES, VIEWS, Metric, Metrics, measure
 from metricloom.operators.periods import Periods
 from metricloom.operators.series import fill_days, pack, to_long, with_outlier_marks
 
@@ -62,12 +54,21 @@ def campaign_series(
 ) -> DataFrame:
     """One packed series per campaign and key with an event on a training day.
 
-    The first ``training_days`` elements of each array lie before the campaign.
+    The first ``training_days`` elements of each array lie before the campaign. Of its
+    ``running_days``, only those with an event follow, so a distant end costs nothing.
     """
-    days = campaign_days(feed, study_periods(campaigns), keys, {**metrics, "events": ROWS})
-    packed = pack(days, [*PERIOD, *keys])
-    sized = packed.withColumn("training_days", F.datediff("start_date", "first_day"))
-    return sized.where("array_max(slice(events, 1, training_days)) > 0").drop("events")
+    periods, series = study_periods(campaigns), [*PERIOD, *keys]
+    daily = periods.join(measure(periods.cover(feed), [*keys, "event_date"], metrics))
+    is_trained = F.min("event_date").over(Window.partitionBy(*series)) < F.col("start_date")
+    trained = spread(daily, series).withColumn("is_trained", is_trained).where("is_trained")
+    last = F.date_sub("start_date", 1)
+    days = fill_days(trained.drop("is_trained"), series, F.col("first_day"), last)
+    return pack(days, series).withColumns(
+        {
+            "training_days": F.datediff("start_date", "first_day"),
+            "running_days": F.datediff("last_day", "start_date") + 1,
+        }
+    )
 
 
 def lasting_effects(

@@ -9,7 +9,7 @@ Days after training are numbered from 1.
 from collections.abc import Sequence
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricloom.functions.arrays import array_total, dot
@@ -21,21 +21,28 @@ CONFIDENCE = 0.95
 _FIT = """
     noise_var double, level_step_var double, slope_step_var double, log_likelihood double,
     state array<double>, covariance array<array<double>>"""
+_TRACED_FIT = f"{_FIT}, expected array<double>, expected_var array<double>"
 
 
 def counterfactual(
-    values: str, trend: bool, covariates: Sequence[str] = (), most_likely: bool = False
+    values: str,
+    trend: bool,
+    covariates: Sequence[str] = (),
+    most_likely: bool = False,
+    traced: bool = False,
 ) -> Column:
     """A local level model, or one with a local ``trend``, fitted to the training days alone.
 
     Null values are missing days. ``state`` holds the level, the slope and one coefficient per
     covariate after the last training day, and ``covariance`` is their covariance matrix. A few
     weeks cannot pin the variances down, so by default all plausible ones are blended; the single
-    ``most_likely`` model gives intervals that are too narrow.
+    ``most_likely`` model gives intervals that are too narrow. A ``traced`` fit also keeps what it
+    expected of each training day.
     """
-    kernel = batches.fit_in_chunks(state_space.fit, trend=trend, most_likely=most_likely)
+    options = {"trend": trend, "most_likely": most_likely, "traced": traced}
+    kernel = batches.fit_in_chunks(state_space.fit, **options)
     training = (F.slice(series, 1, "training_days") for series in (values, *covariates))
-    return F.arrow_udf(kernel, _FIT)(*training)
+    return F.arrow_udf(kernel, _TRACED_FIT if traced else _FIT)(*training)
 
 
 def with_effect(
@@ -51,29 +58,11 @@ def with_effect(
     Adds ``actual``, ``predicted`` with its standard ``deviation`` and its interval
     ``low``..``high``, ``effect``, ``relative_effect`` and ``significant``.
     """
-    fit, days = F.col("fit"), last - first + 1
 
     def total(series: str) -> Column:
-        return array_total(F.slice(series, F.col("training_days") + first, days))
+        return array_total(F.slice(series, F.col("training_days") + first, last - first + 1))
 
-    # How often the level, the slope and each coefficient enter the total.
-    loadings = F.array(days, (first + last) / 2 * days, *map(total, covariates))
-    from_state = dot(loadings, F.transform(fit["covariance"], lambda row: dot(row, loadings)))
-    variance = F.abs(from_state) + fit["noise_var"] * days + _drift(fit, first, last)
-    estimates = {
-        "actual": total(values),
-        "predicted": dot(loadings, fit["state"]),
-        "deviation": F.sqrt(variance),
-    }
-    reach = NormalDist().inv_cdf((1 + confidence) / 2)
-    return fitted.withColumns(estimates).selectExpr(
-        "*",
-        f"predicted - {reach}D * deviation AS low",
-        f"predicted + {reach}D * deviation AS high",
-        "actual - predicted AS effect",
-        "try_divide(effect, predicted) AS relative_effect",
-        "actual < low OR actual > high AS significant",
-    )
+    return _compare(fitted, list(map(total, (values, *covariates))), first, last, confidence)
 
 
 def total_effect(
@@ -81,10 +70,15 @@ def total_effect(
     values: str,
     covariates: Sequence[str] = (),
     first: int = 1,
+    last: str | None = None,
     confidence: float = CONFIDENCE,
 ) -> DataFrame:
-    """``with_effect`` from day ``first`` to the end of the series."""
-    return with_effect(fitted, values, F.lit(first), _last_day(values), covariates, confidence)
+    """``with_effect`` from day ``first`` to the column ``last``, by default the series' end.
+
+    If that is all days after training, those whose values are 0 may be left out of the arrays.
+    """
+    days = F.lit(first), _last_day(values, last)
+    return with_effect(fitted, values, *days, covariates, confidence)
 
 
 def daily_effects(
@@ -93,21 +87,25 @@ def daily_effects(
     values: str,
     covariates: Sequence[str] = (),
     first: int = 1,
+    last: str | None = None,
     confidence: float = CONFIDENCE,
 ) -> DataFrame:
     """One row per day of ``total_effect``, with that day's effect and the effect up to it."""
-    day = F.col("day")
-    days = fitted.withColumn("day", F.explode(F.sequence(F.lit(first), _last_day(values))))
-    to_date = with_effect(days, values, F.lit(first), day, covariates, confidence).selectExpr(
+    series, day = [values, *covariates], F.col("day")
+    days = _days_after_training(fitted, keys, series, _last_day(values, last))
+    so_far = Window.partitionBy(*keys).orderBy("day")
+    sums = {f"{name}_so_far": F.sum(name).over(so_far) for name in series}
+    summed = days.where(day >= first).withColumns(sums)
+    to_date = _compare(summed, list(map(F.col, sums)), F.lit(first), day, confidence).selectExpr(
         *days.columns,
         "actual AS cumulative_actual",
         "effect AS cumulative_effect",
         "actual - high AS cumulative_low",
         "actual - low AS cumulative_high",
     )
-    return with_effect(to_date, values, day, day, covariates, confidence).selectExpr(
+    return _compare(to_date, list(map(F.col, series)), day, day, confidence).select(
         *keys,
-        "element_at(event_date, training_days + day) AS event_date",
+        "event_date",
         "actual",
         "cumulative_actual",
         "predicted",
@@ -120,6 +118,38 @@ def daily_effects(
     )
 
 
+def training_fit(
+    fitted: DataFrame, keys: Sequence[str], values: str, confidence: float = CONFIDENCE
+) -> DataFrame:
+    """Each training day beside what a ``traced`` model expected from the days before it.
+
+    The first two days, which only tell the model where to start, are left out.
+    """
+    days = f"arrays_zip(event_date, {values}, fit.expected, fit.expected_var)"
+    reach = NormalDist().inv_cdf((1 + confidence) / 2)
+    return fitted.selectExpr(
+        *keys,
+        f"inline(slice({days}, 3, greatest(training_days - 2, 0)))"
+        " AS (event_date, actual, predicted, variance)",
+    ).selectExpr(
+        *keys,
+        "event_date",
+        "actual",
+        "predicted",
+        f"predicted - {reach}D * sqrt(variance) AS low",
+        f"predicted + {reach}D * sqrt(variance) AS high",
+        "actual - predicted AS residual",
+        "actual < low OR actual > high AS outside",
+    )
+
+
+def fit_summary(training: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per model of ``training_fit``, its bias and how often it missed; near 0 and 5% is sound."""
+    return training.groupBy(*keys).agg(
+        F.expr("avg(residual) AS mean_residual"), F.expr("avg(int(outside)) AS outside_share")
+    )
+
+
 def tail_probability() -> Column:
     """The chance of an effect at least this large, in this direction, had nothing happened."""
     size = F.abs("effect")
@@ -172,20 +202,69 @@ def track_trend(
     return days.select(*keys, "event_date", values, "state.*").drop("covariance", "slope_var")
 
 
+def _compare(
+    fitted: DataFrame, totals: Sequence[Column], first: Column, last: Column, confidence: float
+) -> DataFrame:
+    """The columns of ``with_effect``, from the totals of the values and of each covariate."""
+    fit, (actual, *covariates) = F.col("fit"), totals
+    first, last = first.cast("double"), last.cast("double")
+    days = last - first + 1
+    # How often the level, the slope and each coefficient enter the total.
+    loadings = F.array(days, (first + last) / 2 * days, *covariates)
+    from_state = dot(loadings, F.transform(fit["covariance"], lambda row: dot(row, loadings)))
+    variance = F.abs(from_state) + fit["noise_var"] * days + _drift(fit, first, last)
+    estimates = {
+        "actual": actual.cast("double"),
+        "predicted": dot(loadings, fit["state"]),
+        "deviation": F.sqrt(variance),
+    }
+    reach = NormalDist().inv_cdf((1 + confidence) / 2)
+    return fitted.withColumns(estimates).selectExpr(
+        "*",
+        f"predicted - {reach}D * deviation AS low",
+        f"predicted + {reach}D * deviation AS high",
+        "actual - predicted AS effect",
+        "try_divide(effect, predicted) AS relative_effect",
+        "actual < low OR actual > high AS significant",
+    )
+
+
 def _drift(fit: Column, first: Column, last: Column) -> Column:
     """The variance that future steps of the level and the slope add to a total.
 
     A step moves every later day, so the errors of the days are correlated and their variances
-    must not simply be summed.
+    must not simply be summed. Each sum has a term for the steps before the first day, which move
+    all days of the total, and one for the steps within it.
     """
+    before, days = first - 1, last - first + 1
+    level = before * days**2 + days * (days + 1) * (2 * days + 1) / 6
+    slope = before * days**2 * (3 * last**2 + before**2 - 1) / 12
+    slope += (days**3 - days) * (3 * days**2 - 2) / 60
+    return fit["level_step_var"] * level + fit["slope_step_var"] * slope
 
-    def of_step(day: Column) -> Column:
-        since = F.greatest(day, first)
-        days_moved, mean_distance = last - since + 1, (since + last) / 2 - day
-        return days_moved**2 * (fit["level_step_var"] + fit["slope_step_var"] * mean_distance**2)
 
-    return array_total(F.transform(F.sequence(F.lit(1), last), of_step))
+def _days_after_training(
+    fitted: DataFrame, keys: Sequence[str], series: Sequence[str], last: Column
+) -> DataFrame:
+    """A row for each ``day`` from 0 to ``last``, with zeros where the arrays leave a day out."""
+    later = f"slice(arrays_zip(event_date, {', '.join(series)}), training_days, size(event_date))"
+    points = fitted.select(
+        *keys,
+        "fit",
+        last.alias("last"),
+        F.element_at("event_date", F.col("training_days")).alias("trained"),
+        F.expr(f"inline({later})").alias("seen_on", *series),
+    ).withColumn("seen", F.datediff("seen_on", "trained"))
+    following = F.lead("seen").over(Window.partitionBy(*keys).orderBy("seen"))
+    spans = points.withColumn("until", F.coalesce(following - 1, "last"))
+    return spans.selectExpr("*", "explode(sequence(seen, until)) AS day").selectExpr(
+        *keys,
+        "fit",
+        "day",
+        "date_add(trained, day) AS event_date",
+        *(f"if(day = seen, {name}, 0) AS {name}" for name in series),
+    )
 
 
-def _last_day(values: str) -> Column:
-    return F.size(values) - F.col("training_days")
+def _last_day(values: str, named: str | None) -> Column:
+    return F.col(named) if named else F.size(values) - F.col("training_days")

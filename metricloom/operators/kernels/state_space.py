@@ -8,6 +8,7 @@ The noise variance has a closed form for given ratios (Durbin and Koopman, *Time
 by State Space Methods*, 2.10), so one filter pass over a grid of ratios is the whole fit.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -35,12 +36,15 @@ class _Design(NamedTuple):
     unscale: np.ndarray  # (series, reported state, state): back to the covariates' own units
 
 
-def fit(values: np.ndarray, *covariates: np.ndarray, trend: bool, most_likely: bool) -> dict:
+def fit(
+    values: np.ndarray, *covariates: np.ndarray, trend: bool, most_likely: bool, traced: bool
+) -> dict:
     """Fit each row of ``values``, in which NaN marks a missing day.
 
     The result is the ``most_likely`` model, or else the mean of all ratios' states and variances,
     weighted by their likelihood. The state is (level, slope, coefficients...) after the last day.
     The slope of a model without ``trend`` and the coefficient of a constant covariate are 0.
+    If ``traced``, a second pass blends each day's prediction from the days before it likewise.
     """
     seen = ~np.isnan(values)
     origin = np.nan_to_num(values[np.arange(len(values)), seen.argmax(axis=1)])
@@ -64,7 +68,7 @@ def fit(values: np.ndarray, *covariates: np.ndarray, trend: bool, most_likely: b
     state = np.einsum("sij,js->si", design.unscale, mean)
     state[:, LEVEL] += origin
     noise_var = np.vecdot(weights, noise)
-    return {
+    model = {
         "noise_var": noise_var,
         "level_step_var": (weights * noise) @ grid[LEVEL],
         "slope_step_var": (weights * noise) @ grid[SLOPE],
@@ -72,6 +76,15 @@ def fit(values: np.ndarray, *covariates: np.ndarray, trend: bool, most_likely: b
         "state": state,
         "covariance": np.einsum("sij,jks,slk->sil", design.unscale, covariance, design.unscale),
     }
+    if not traced:
+        return model
+
+    def blend(expected: np.ndarray, spread: np.ndarray) -> None:
+        days.append((np.vecdot(expected, weights) + origin, np.vecdot(spread, weights * noise)))
+
+    days = []
+    _filter(values.T - origin, design, grid, blend)
+    return model | dict(zip(("expected", "expected_var"), np.moveaxis(days, 0, -1), strict=True))
 
 
 def _design(series: int, days: int, covariates: tuple[np.ndarray, ...], trend: bool) -> _Design:
@@ -90,7 +103,9 @@ def _design(series: int, days: int, covariates: tuple[np.ndarray, ...], trend: b
     return _Design(loadings, is_free, unscale)
 
 
-def _filter(values: np.ndarray, design: _Design, grid: np.ndarray) -> tuple[np.ndarray, ...]:
+def _filter(
+    values: np.ndarray, design: _Design, grid: np.ndarray, watch: Callable = lambda *_: None
+) -> tuple[np.ndarray, ...]:
     """Filter all series under all ratios. The last two axes of every array are those two."""
     size, series = design.is_free.shape
     mean = np.zeros((size, series, grid.shape[1]))
@@ -107,8 +122,9 @@ def _filter(values: np.ndarray, design: _Design, grid: np.ndarray) -> tuple[np.n
             covariance[LEVEL, LEVEL] += grid[LEVEL]
         seen, loading = ~np.isnan(value), design.loadings[day, ..., None]
         link = (covariance * loading).sum(axis=1)
-        spread = (link * loading).sum(axis=0) + 1
-        error = np.where(seen, value - (mean * loading).sum(axis=0), 0)
+        expected, spread = (mean * loading).sum(axis=0), (link * loading).sum(axis=0) + 1
+        watch(expected, spread)
+        error = np.where(seen, value - expected, 0)
         gain = link / spread * seen
         mean += gain * error
         covariance -= gain[:, None] * link

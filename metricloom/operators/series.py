@@ -40,7 +40,8 @@ def fill_days(
 ) -> DataFrame:
     """Add rows of zeros for the days of a range that a series lacks.
 
-    The rows must lie within the range. With keys, its ends may be columns derived from them.
+    The rows must lie within the range. With keys, its ends may be columns derived from them, and
+    a series that has a row within the range may have later ones, which are kept as they are.
     """
     slotted = daily.withColumn("slot", F.unix_date("event_date")).drop("event_date")
     filled = _fill_slots(slotted, keys, F.unix_date(F.lit(first)), F.unix_date(F.lit(last)))
@@ -78,7 +79,7 @@ def _fill_slots(points: DataFrame, keys: Sequence[str], first: Column, last: Col
     spans = spread(points, keys).withColumns(
         {
             "since": F.when(F.lag("slot").over(in_order).isNull(), first).otherwise(F.col("slot")),
-            "until": F.coalesce(F.lead("slot").over(in_order) - 1, last),
+            "until": F.greatest("slot", F.least(F.lead("slot").over(in_order) - 1, last)),
         }
     )
     return spans.selectExpr("*", "explode(sequence(since, until)) AS filled").selectExpr(

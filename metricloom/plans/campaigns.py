@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from metricloom.functions.arrays import array_total
 from metricloom.functions.ratios import snap_to_zero
-from metricloom.jobs.impact import estimate_campaign_impact
+from metricloom.jobs.impact import check_training_fits, estimate_campaign_impact
 from metricloom.operators import campaigns, impact, series
 from metricloom.operators.filters import with_city
 from metricloom.operators.layout import join_lookup
@@ -155,7 +155,8 @@ def impact_with_covariates(spark: SparkSession, source: Source) -> DataFrame:
     packed = _campaign_series(spark, source, {"views": VIEWS, "posts": ACTIVE_POSTS})
     fit = impact.counterfactual("views", trend=True, covariates=["posts"])
     running_posts = F.expr("slice(posts, training_days + 1, size(posts))")
-    return impact.total_effect(packed.withColumn("fit", fit), "views", ["posts"]).select(
+    fitted = packed.withColumn("fit", fit)
+    return impact.total_effect(fitted, "views", ["posts"], last="running_days").select(
         "campaign_id",
         *_CITY,
         F.col("actual").cast("bigint"),
@@ -170,10 +171,19 @@ def impact_pointwise(spark: SparkSession, source: Source) -> DataFrame:
     """Each campaign's effect on every city's views day by day, and as it adds up."""
     packed = _campaign_series(spark, source, {"views": VIEWS})
     fitted = packed.withColumn("fit", impact.counterfactual("views", trend=False))
-    daily = impact.daily_effects(fitted, ["campaign_id", *_CITY], "views")
+    daily = impact.daily_effects(fitted, ["campaign_id", *_CITY], "views", last="running_days")
     return daily.withColumns({n: F.col(n).cast("bigint") for n in ("actual", "cumulative_actual")})
 
 
+def impact_training_fit(spark: SparkSession, source: Source) -> DataFrame:
+    """How the level and the trend model of each campaign, city and KPI fit their training days.
+
+    Each day is predicted from the days before it. Residuals of one sign, or many days outside the
+    95% interval, warn against trusting that model's effect.
+    """
+    return check_training_fits(spark, source, work_folder(spark, "training-fit").path, _CITY)
+
+
 def impact_long_term(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each campaign's effect on DAU, views and likes lasted in the weeks after it.
 
@@ -201,11 +211,11 @@ def impact_placebo_check(spark: SparkSession, source: Source) -> DataFrame:
     shifted = campaigns.placebos(read_table(spark, source, "campaigns"))
     feed = with_city(read_feed(spark, source))
     packed = campaigns.campaign_series(feed, shifted, _CITY, FEED_KPIS)
-    long = series.to_long(packed, ["campaign_id", "training_days"], list(FEED_KPIS))
+    long = series.to_long(packed, ["campaign_id", "training_days", "running_days"], list(FEED_KPIS))
     fits = {name: impact.counterfactual("value", name == "trend") for name in ("level", "trend")}
     fitted = long.withColumns(fits).unpivot(long.columns, list(fits), "model", "fit")
     return (
-        impact.total_effect(fitted, "value")
+        impact.total_effect(fitted, "value", last="running_days")
         .groupBy("campaign_id", "metric", "model")
         .agg(
             F.expr("count(*) AS cities"),
@@ -229,8 +239,8 @@ def _campaign_series(spark: SparkSession, source: Source, metrics: Metrics) -> D
 def _kpi_effects(spark: SparkSession, source: Source, trend: bool) -> DataFrame:
     keys = ["campaign_id", *_CITY]
     packed = _campaign_series(spark, source, FEED_KPIS)
-    long = series.to_long(packed, [*keys, "training_days"], list(FEED_KPIS))
+    long = series.to_long(packed, [*keys, "training_days", "running_days"], list(FEED_KPIS))
     fitted = long.withColumn("fit", impact.counterfactual("value", trend))
-    return impact.total_effect(fitted, "value").selectExpr(
+    return impact.total_effect(fitted, "value", last="running_days").selectExpr(
         *keys, "metric", "bigint(actual) AS actual", *_INTERVAL, "relative_effect", "significant"
     )

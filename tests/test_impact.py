@@ -5,11 +5,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from metricloom.jobs.impact import estimate_campaign_impact
+from metricloom.jobs.impact import check_training_fits, estimate_campaign_impact
 from metricloom.operators import impact
+from metricloom.operators.campaigns import campaign_series
+from metricloom.operators.metrics import VIEWS
 from metricloom.plans import campaigns as plans
 from metricloom.plans.app_calendar import BEFORE_CONTEST, CONTEST_WEEK, LAUNCH
-from tests.made_up import daily_views, day
+from metricloom.sources.readers import read_feed, read_table
+from tests.made_up import daily_views, day, view
 from tests.results import assert_same_rows, rows, to_pandas
 
 CONTEST = [(1, "contest", LAUNCH, *CONTEST_WEEK)]
@@ -165,6 +168,7 @@ def test_repairing_a_bad_day_removes_a_false_effect(spark, tables, target):
     assert found.relative_effect["dau", "trend_repaired"] == pytest.approx(0, abs=1e-6)
     assert found.significant["views"].all() and (found.tail_probability["views"] < 1e-6).all()
     np.testing.assert_allclose(found.daily_actual * RUNNING, found.actual)
+    assert spark.read.parquet(f"{target}/training_fit").count() == 11 * (TRAINING - 2)
     daily = spark.read.parquet(f"{target}/daily").groupBy("metric", "model")
     assert_same_rows(
         daily.agg(F.sum("predicted").alias("predicted")),
@@ -187,3 +191,57 @@ def test_the_report_always_has_eleven_estimates(spark, request, data):
     assert len(report) == 11 and report.drop(columns="relative_effect").notna().all(axis=None)
     assert report.predicted.between(report.low, report.high).all()
     assert (report.significant == (report.tail_probability < 0.025)).all()
+
+
+def test_a_campaign_without_a_real_end_is_summed_but_not_spelled_out(spark, tables):
+    endless = (1, None, LAUNCH, CONTEST_WEEK[0], day("9999-12-31"))
+    feed = [*daily_views([2] * TRAINING + [0, 5]), view(1, "9999-12-31")]
+    source = tables(feed_actions=feed, campaigns=[endless])
+    days = (day("9999-12-31") - CONTEST_WEEK[0]).days + 1
+    packed = campaign_series(
+        read_feed(spark, source), read_table(spark, source, "campaigns"), [], {"views": VIEWS}
+    )
+    assert rows(packed, "views", "running_days") == [([2] * TRAINING + [5, 1], days)]
+    for query in (plans.impact_local_level, plans.impact_local_trend, plans.impact_with_covariates):
+        assert (6, 2 * days) in rows(query(spark, source), "actual", "predicted")
+
+
+def test_running_days_without_events_count_as_zero(spark, tables):
+    source = tables(feed_actions=daily_views([2] * TRAINING + [0, 5, 0, 0, 1]), campaigns=CONTEST)
+    daily = to_pandas(plans.impact_pointwise(spark, source), "event_date")
+    assert (daily.index[0], daily.index[-1]) == CONTEST_WEEK
+    assert list(daily.actual) == [0, 5, 0, 0, 1, 0, 0]
+    assert list(daily.cumulative_effect) == [-2, 1, -1, -3, -4, -6, -8]
+
+
+def test_the_training_fit_shows_a_level_model_lagging_behind_growth(spark, tables, target):
+    source = tables(feed_actions=daily_views(RISING), campaigns=CONTEST)
+    views = check_training_fits(spark, source, target).where("metric = 'views'")
+    days = to_pandas(views, "model", "event_date")
+    assert list(days.actual["trend"]) == list(RISING[2:TRAINING])
+    np.testing.assert_allclose(days.predicted["trend"], RISING[2:TRAINING], rtol=1e-5)
+    assert (days.predicted["level"] <= RISING[1 : TRAINING - 1]).all()
+    fits = to_pandas(spark.read.parquet(f"{target}/fits"), "metric", "model").loc["views"]
+    assert list(fits.mean_residual) == pytest.approx([2, 0], abs=0.3)
+    assert fits.outside_share["trend"] == 0
+
+
+def test_fits_of_the_sample_stay_close_to_their_training_days(spark, sample):
+    series = ["campaign_id", "city_id", "metric"]
+    days = to_pandas(plans.impact_training_fit(spark, sample), "model", *series, "event_date")
+    actual = days.actual["level"].groupby(series)
+    changes = actual.diff().dropna()
+    for _, fit in days.groupby("model"):
+        assert 0.01 < fit.outside.mean() < 0.2
+        assert fit.residual.abs().mean() < 1.5 * changes.abs().mean()
+        assert (fit.high - fit.low).mean() < 10 * changes.abs().mean()
+
+    daily = to_pandas(plans.impact_pointwise(spark, sample), *series[:2], "event_date")
+    width = (daily.high - daily.low).groupby(series[:2]).first()
+    usual_change = np.sqrt((changes**2).groupby(series).mean()).xs("views", level="metric")
+    assert (width / usual_change).between(1.5, 8).all()
+
+    total = to_pandas(plans.impact_local_level(spark, sample), *series)
+    per_day = total.predicted / daily.groupby(series[:2]).size()
+    last_week = actual.tail(7).groupby(series).mean()
+    assert 0 < (per_day - last_week).abs().sum() < 0.35 * last_week.sum()
