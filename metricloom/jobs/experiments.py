@@ -10,7 +10,7 @@ from metricloom.operators import distributions, experiments, resampling, signifi
 from metricloom.operators.experiments import ARMS, Comparisons
 from metricloom.operators.series import to_long
 from metricloom.sources.folders import Folder
-from metricloom.sources.readers import Source, read_feed
+from metricloom.sources.readers import Source, read_feed, read_table
 from metricloom.sources.results import write_results
 
 _SIZES = ("n_control", "n_test")
@@ -64,7 +64,8 @@ def analyse_ab_test(
 
     Raw, smoothed and bucketed CTR go through both the t-test and the rank test, and pooled CTR
     through the bootstrap. Stores the ``users``, the three metrics' ``values`` with their
-    ``summary`` and ``histograms``, and the ``report``, which it returns.
+    ``summary`` and ``histograms``, the bootstrap's ``replicates`` and ``bootstrap_histograms``, and
+    the ``report``, which it returns.
     """
     pair = Comparisons.of_pairs(spark, [(control_group, test_group)], first_day, last_day)
     folder, arm = Folder(spark, target), [*pair.keys, "arm"]
@@ -72,10 +73,14 @@ def analyse_ab_test(
     smoothed = experiments.with_smoothed_ctr(units, pair.groups)
     per_user = to_long(smoothed, arm, ["ctr", "smoothed_ctr"])
     per_bucket = to_long(experiments.bucketed(units, pair.keys), arm, ["bucket_ctr"])
-    values = (folder / "values").write(per_user.unionByName(per_bucket))
+    evidence = {
+        "values": per_user.unionByName(per_bucket),
+        "replicates": resampling.bootstrap_replicates(units, pair.keys, replicates, seed),
+    }
+    values, draws = write_results(folder, evidence).values()
 
     findings = _test_findings(values, pair).unionByName(
-        _bootstrap_finding(units, pair, replicates, seed), allowMissingColumns=True
+        _bootstrap_finding(units, draws, pair), allowMissingColumns=True
     )
     excludes_zero = F.expr("coalesce(low > 0 OR high < 0, false)")
     report = findings.withColumn("significant", significance.is_significant() | excludes_zero)
@@ -83,6 +88,7 @@ def analyse_ab_test(
     tables = {
         "summary": distributions.describe(values, [*metrics.keys, "arm"]),
         "histograms": distributions.histogram(values, metrics, "arm", ARMS),
+        "bootstrap_histograms": resampling.bootstrap_histograms(draws, pair.keys),
         "report": report,
     }
     return write_results(folder, tables)["report"]
@@ -115,6 +121,27 @@ def analyse_linearized(
     return write_results(folder, tables)["report"]
 
 
+def bootstrap_experiments(
+    spark: SparkSession,
+    source: Source,
+    target: str,
+    replicates: int = resampling.BOOTSTRAP_REPLICATES,
+    bins: int = distributions.BINS,
+    seed: int = resampling.SEED,
+) -> DataFrame:
+    """Bootstrap the pooled CTR of both arms of every experiment in the ``experiments`` table.
+
+    Stores the ``replicates``, of which number 0 is the sample as observed, and the ``histograms``
+    made from them, which it returns.
+    """
+    compared = Comparisons.of(read_table(spark, source, "experiments"))
+    folder, units = Folder(spark, target), compared.units(read_feed(spark, source))
+    drawn = resampling.bootstrap_replicates(units, compared.keys, replicates, seed)
+    stored = (folder / "replicates").write(drawn)
+    histograms = resampling.bootstrap_histograms(stored, compared.keys, bins)
+    return (folder / "histograms").write(histograms)
+
+
 def _store_users(compared: Comparisons, source: Source, folder: Folder) -> DataFrame:
     """Read the feed once. Every later step starts from the stored clicks and CTR per user."""
     units = compared.units(read_feed(folder.spark, source))
@@ -129,10 +156,7 @@ def _test_findings(values: DataFrame, pair: Comparisons) -> DataFrame:
     return methods.selectExpr("metric", "method", *_SIZES, "difference", "p_value")
 
 
-def _bootstrap_finding(
-    units: DataFrame, pair: Comparisons, replicates: int, seed: int
-) -> DataFrame:
-    draws = resampling.bootstrap_replicates(units, pair.keys, replicates, seed)
+def _bootstrap_finding(units: DataFrame, draws: DataFrame, pair: Comparisons) -> DataFrame:
     interval = resampling.bootstrap_interval(draws, pair.keys)
     found = experiments.arm_sizes(units, pair.keys).join(interval, list(pair.keys), "left")
     return pair.for_all(found, _SIZES).selectExpr(

@@ -5,7 +5,7 @@
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from metricloom.functions.arrays import one_row_each
 from metricloom.functions.hashing import hash_bucket
 from metricloom.functions.ratios import snap_to_zero
 from metricloom.operators.layout import Groups, complete
-from metricloom.operators.metrics import LIKES, VIEWS, Metric, measure
+from metricloom.operators.metrics import LIKES, ROWS, VIEWS, Metric, measure
 from metricloom.operators.periods import Periods
 from metricloom.operators.series import to_long
 
@@ -25,6 +25,11 @@ SMOOTHING = 5
 BUCKETS = 50
 LEAD_IN_DAYS = 14
 
+# Sums of the users' CTRs and of their squares, in whole units of 1 / _CTR_SCALE. They are exact,
+# so that a user's share can be taken out again without a trace.
+CTR_SUMS = {"viewers": "bigint", "ctr_sum": "decimal(38,0)", "ctr_squares": "decimal(38,0)"}
+_CTR_SCALE = 10**11
+
 
 @dataclass(frozen=True)
 class Comparisons:
@@ -72,15 +77,33 @@ class Comparisons:
         return measure(self.assign(feed, by), [*self.keys, "arm", "user_id", *by], CLICKS)
 
     def units_with_lead_in(self, feed: DataFrame, days: int = LEAD_IN_DAYS) -> DataFrame:
-        """The units, with their ``earlier_likes`` and ``earlier_views`` in the days before."""
-        widened = replace(self, arms=self.arms.starting_earlier(days))
-        running = f"event_date >= date_add(first_day, {days})"
-        counters = {"events": Metric(running)}
-        for name, clicks in CLICKS.items():
-            counters[name] = Metric(f"{clicks.where} AND {running}")
-            counters[f"earlier_{name}"] = Metric(f"{clicks.where} AND NOT {running}")
-        users = measure(widened.assign(feed), [*self.keys, "arm", "user_id"], counters)
-        return users.where("events > 0").drop("events")
+        """The units, with their ``earlier_likes`` and ``earlier_views`` in the days before.
+
+        Those count whatever group the user had then, if any. To read the feed once, each event
+        is matched twice: to the arms by its group, and to the lead-ins by its day.
+        """
+        by_group, by_day = "2L * exp_group", "2L * unix_date(event_date) + 1"
+        lead_in = f"explode(sequence(first_day - {days}, first_day - 1)) AS event_date"
+        lead_ins = (
+            self.arms.rows.where(f"arm = '{ARMS[0]}'")
+            .selectExpr(*self.keys, lead_in)
+            .selectExpr(*self.keys, "'earlier'", "event_date", "event_date", by_day)
+        )
+        arms = self.arms.rows.selectExpr(*self.keys, "arm", "first_day", "last_day", by_group)
+        spans = Periods.of(arms.union(lead_ins).toDF(*arms.columns[:-1], "slot"))
+        events = spans.cover(feed).selectExpr(
+            "event_date", "user_id", "action", f"explode(array({by_group}, {by_day})) AS slot"
+        )
+        counters = {
+            f"{span}_{name}": Metric(f"arm = '{span}' AND {metric.where}")
+            for span in (*ARMS, "earlier")
+            for name, metric in {"events": ROWS, **CLICKS}.items()
+        }
+        users = measure(spans.join_on(events, "slot"), [*self.keys, "user_id"], counters)
+        own = ", ".join(f"'{arm}', {arm}_events, {arm}_likes, {arm}_views" for arm in ARMS)
+        units = users.selectExpr("*", f"stack({len(ARMS)}, {own}) AS (arm, events, likes, views)")
+        earlier = (f"earlier_{name}" for name in CLICKS)
+        return units.where("events > 0").select(*self.keys, "arm", "user_id", *CLICKS, *earlier)
 
     def for_all(self, result: DataFrame, counts: Sequence[str], **each: Sequence[str]) -> DataFrame:
         """The result with a row for every comparison, also one without users.
@@ -111,6 +134,25 @@ def pooled(units: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def arm_shares(units: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What each unit adds to the totals of its arm, from which ``with_arm_statistics`` works."""
+    ctr = f"CAST(coalesce(try_divide(likes, views), 0) * {_CTR_SCALE} AS decimal(38,0))"
+    counts = ("1L AS users", "likes", "views", "bigint(views > 0) AS viewers")
+    return units.selectExpr(*keys, *counts, f"{ctr} AS ctr_sum", "ctr_sum * ctr_sum AS ctr_squares")
+
+
+def with_arm_statistics(totals: DataFrame) -> DataFrame:
+    """Add the pooled CTR, and the mean and spread of the users' own, to sums of ``arm_shares``."""
+    centre = "(ctr_sum div greatest(viewers, 1))"
+    squares = f"double(ctr_squares - {centre} * (ctr_sum + ctr_sum % greatest(viewers, 1)))"
+    return totals.selectExpr(
+        "*",
+        "try_divide(likes, views) AS global_ctr",
+        f"try_divide(double(ctr_sum), viewers) / {_CTR_SCALE} AS mean_ctr",
+        f"if(viewers > 1, sqrt({squares} / (viewers - 1)) / {_CTR_SCALE}, NULL) AS sd_ctr",
+    )
+
+
 def with_smoothed_ctr(units: DataFrame, groups: Groups, strength: float = SMOOTHING) -> DataFrame:
     """Add ``smoothed_ctr``: the CTR after ``strength`` more views at the own ``arm_ctr``."""
     arms = groups.split("arm", len(ARMS))

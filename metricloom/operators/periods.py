@@ -43,10 +43,6 @@ class Periods:
         """The number of days that ``cover`` keeps, for closed periods."""
         return (self.last_day - self.first_day).days + 1 if self.count else 0
 
-    def starting_earlier(self, days: int) -> "Periods":
-        """The same periods with a number of days added at the front of each."""
-        return Periods.of(self.rows.withColumn("first_day", F.date_sub("first_day", days)))
-
     def cover(self, events: DataFrame) -> DataFrame:
         """The events from the start of the first period to the end of the last."""
         if not self.count:

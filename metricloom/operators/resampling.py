@@ -17,6 +17,7 @@ from metricloom.operators.kernels import draws
 from metricloom.operators.layout import Groups, spread
 from metricloom.operators.metrics import sum_by
 from metricloom.operators.moments import side_by_side
+from metricloom.operators.series import to_long
 from metricloom.operators.significance import is_significant, welch_from_moments
 
 SEED = 42
@@ -24,6 +25,8 @@ BOOTSTRAP_REPLICATES = 2_000
 AA_REPLICATES = 10_000
 AA_SAMPLE_SIZE = 500
 
+# An arm's outcomes go to this many tasks at most, each of which returns a row per replicate.
+BOOTSTRAP_LANES = 16
 # One task of the A/A check sees this many distinct values and replicates at a time.
 PAGE_VALUES = 100_000
 BLOCK_REPLICATES = 500
@@ -40,8 +43,9 @@ def bootstrap_replicates(
     arm = [*keys, "arm"]
     outcome = [*arm, "likes", "views"]
     outcomes = units.groupBy(*outcome).agg(F.count("*").alias("users"))
-    seeded = spread(outcomes.withColumn("seed", _stream(seed, outcome)), ["seed"])
-    partial_sums = seeded.mapInArrow(
+    seeded = outcomes.withColumn("seed", _stream(seed, outcome))
+    lanes = seeded.withColumn("lane", F.pmod("seed", F.lit(BOOTSTRAP_LANES)))
+    partial_sums = spread(lanes, [*arm, "lane"]).mapInArrow(
         partial(draws.poisson_sums, keys=arm, replicates=replicates),
         _schema(seeded, arm, "replicate int, weighted_likes bigint, weighted_views bigint"),
     )
@@ -56,12 +60,9 @@ def bootstrap_interval(
 
     Comparisons without views in both arms are left out.
     """
-    paired = replicates.groupBy(*keys, "replicate").agg(
-        *(F.expr(f"max(if(arm = '{arm}', ctr, NULL)) AS {arm}") for arm in ARMS)
-    )
     drawn = "FILTER (WHERE replicate > 0 AND test - control IS NOT NULL)"
     tail = (1 - level) / 2
-    summary = paired.groupBy(*keys).agg(
+    summary = _paired(replicates, keys).groupBy(*keys).agg(
         *(F.expr(f"max({arm}) FILTER (WHERE replicate = 0) AS ctr_{arm}") for arm in ARMS),
         F.expr(f"percentile(test - control, array({tail}D, {1 - tail}D)) {drawn} AS ends"),
         F.expr(f"avg(int(test > control)) {drawn} AS share_positive"),
@@ -84,6 +85,36 @@ def bootstrap_interval(
     )
 
 
+def bootstrap_histograms(replicates: DataFrame, keys: Sequence[str], bins: int = BINS) -> DataFrame:
+    """The distribution of each arm's pooled CTR, and of their 'difference', over the replicates.
+
+    Each ``series`` has equal bins from its least to its greatest replicate, and a constant one
+    lies in bin 0. Undefined replicates, and comparisons without views in both arms, are left out.
+    """
+    if bins < 1:
+        raise ValueError(f"a histogram needs at least one bin, not {bins}")
+    paired = _paired(replicates, keys).selectExpr("*", "test - control AS difference")
+    long = to_long(paired, [*keys, "replicate", "difference"], [*ARMS, "difference"])
+    # A series holds as many values as the caller asked for replicates.
+    series = long.groupBy(*keys, F.col("metric").alias("series")).agg(
+        F.expr("max(value) FILTER (WHERE replicate = 0 AND difference IS NOT NULL) AS observed"),
+        F.expr("collect_list(value) FILTER (WHERE replicate > 0) AS drawn"),
+    )
+    ranged = series.where("observed IS NOT NULL").selectExpr(
+        "*", "array_min(drawn) AS lowest", "array_max(drawn) AS highest"
+    )
+    edge = f"lowest + (highest - lowest) * ({{}}) / {bins}".format
+    binned = ranged.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin").selectExpr(
+        "*",
+        f"bin = if(lowest = highest, 0, {bins - 1}) AS is_closed",
+        f"{edge('bin')} AS bin_low",
+        f"if(is_closed, highest, {edge('bin + 1')}) AS bin_high",
+    )
+    inside = "filter(drawn, value -> value >= bin_low AND (value < bin_high OR is_closed))"
+    shown = ("series", "bin", "observed", "bin_low", "bin_high")
+    return binned.selectExpr(*keys, *shown, f"bigint(size({inside})) AS replicates")
+
+
 def subsample_sizes(
     values: DataFrame, keys: Sequence[str], sample_size: int = AA_SAMPLE_SIZE
 ) -> DataFrame:
@@ -147,6 +178,13 @@ def p_value_histogram(tests: DataFrame, keys: Sequence[str], bins: int = BINS) -
     )
 
 
+def _paired(replicates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each replicate with the CTR of both arms."""
+    return replicates.groupBy(*keys, "replicate").agg(
+        *(F.expr(f"max(if(arm = '{arm}', ctr, NULL)) AS {arm}") for arm in ARMS)
+    )
+
+
 def _subsample_sums(
     values: DataFrame, groups: Groups, replicates: int, sample_size: int, seed: int
 ) -> DataFrame:

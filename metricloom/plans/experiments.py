@@ -137,7 +137,8 @@ def ab_detectable_effect(spark: SparkSession, source: Source) -> DataFrame:
 def ab_cuped_ttest(spark: SparkSession, source: Source) -> DataFrame:
     """Welch's t-test of likes and views, net of what each user did in the two weeks before.
 
-    ``explained`` is the share of the variance that this removes.
+    Those weeks count whatever the user's group was then. ``explained`` is the share of the
+    variance that this removes.
     """
     compared = Comparisons.of(read_table(spark, source, "experiments"))
     pairs = ", ".join(f"'{name}', {name}, earlier_{name}" for name in CLICKS)
@@ -211,6 +212,14 @@ def bootstrap_difference(spark: SparkSession, source: Source) -> DataFrame:
     return resampling.bootstrap_interval(replicates, _EXPERIMENT)
 
 
+def bootstrap_histograms(spark: SparkSession, source: Source) -> DataFrame:
+    """How each experiment's bootstrapped CTRs, and their difference, spread over 20 bins.
+
+    They show whether the arms overlap and whether the difference crosses zero.
+    """
+    return jobs.bootstrap_experiments(spark, source, work_folder(spark, "bootstrap").path)
+
+
 def aa_resample_pvalues(spark: SparkSession, source: Source) -> DataFrame:
     """10,000 t-tests between random subsamples of the arms of every A/A experiment.
 

@@ -225,14 +225,14 @@ FROM welch
 AB_CUPED_TTEST = f"""
 WITH {LOGS}, {UNITS},
 lead_in AS (
-    SELECT experiment_id, arm, user_id, {LIKES} AS earlier_likes, {VIEWS} AS earlier_views
-    FROM arms JOIN feed USING (exp_group)
-    WHERE event_date BETWEEN start_date - 14 AND start_date - 1 GROUP BY ALL
+    SELECT experiment_id, user_id, {LIKES} AS earlier_likes, {VIEWS} AS earlier_views
+    FROM experiments JOIN feed ON event_date BETWEEN start_date - 14 AND start_date - 1
+    GROUP BY ALL
 ),
 paired AS (
     SELECT experiment_id, arm, unnest(['likes', 'views']) AS metric, unnest([likes, views]) AS y,
            unnest([coalesce(earlier_likes, 0), coalesce(earlier_views, 0)]) AS x
-    FROM units LEFT JOIN lead_in USING (experiment_id, arm, user_id)
+    FROM units LEFT JOIN lead_in USING (experiment_id, user_id)
 ),
 lines AS (
     SELECT experiment_id, metric,

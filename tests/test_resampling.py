@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from metricloom.jobs.experiments import check_split
+from metricloom.jobs.experiments import bootstrap_experiments, check_split
 from metricloom.operators import resampling
 from metricloom.plans import experiments as plans
 from metricloom.plans.app_calendar import SPLIT_CHECK_WEEK
@@ -123,3 +123,22 @@ def test_split_check_of_groups_too_small_to_test(spark, tables, silent):
     tiny = tables(feed_actions=clicks(2, DAY, CONTROL) + clicks(3, DAY, TEST[:3]))
     assert rows(plans.aa_split_check(spark, tiny)) == [(8, 3, 1, 10_000, 0.0)]
     assert rows(plans.aa_split_check(spark, silent)) == [(0, 0, 0, 10_000, 0.0)]
+
+
+def test_histograms_can_be_recomputed_from_the_stored_replicates(spark, source, target):
+    found = to_pandas(bootstrap_experiments(spark, source, target, 300, bins=7), "series", "bin")
+    stored = to_pandas(spark.read.parquet(f"{target}/replicates"), "replicate", "arm").ctr.unstack()
+    for series, values in stored.assign(difference=stored.test - stored.control).items():
+        counts, edges = np.histogram(values[1:].dropna(), bins=7)
+        np.testing.assert_allclose(found.replicates[series], counts, atol=2)
+        np.testing.assert_allclose(found.bin_low[series], edges[:-1], atol=1e-12)
+        assert found.replicates[series].sum() == counts.sum()
+        assert (found.bin_high[series, 6], found.observed[series, 0]) == (edges[-1], values[0])
+
+
+def test_a_constant_series_fills_its_first_bin(spark, tables):
+    feed = clicks(2, DAY, [(1, 2)] * 40) + clicks(3, DAY, TEST)
+    without_test_arm = (2, None, "ab", *SPLIT_CHECK_WEEK, 2, 4)
+    source = tables(feed_actions=feed, experiments=[*EXPERIMENT, without_test_arm])
+    control = plans.bootstrap_histograms(spark, source).where("series = 'control'")
+    assert rows(control, "bin", "replicates") == [(0, 2000), *((n, 0) for n in range(1, 20))]
