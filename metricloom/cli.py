@@ -42,11 +42,15 @@ JOBS = (
     reports.send_app_report,
     alerts.check_last_bucket,
     alerts.queue_alerts,
+    alerts.explain_alerts,
     experiments.check_split,
     experiments.analyse_ab_test,
     experiments.analyse_linearized,
+    experiments.bootstrap_experiments,
     impact.estimate_campaign_impact,
+    impact.check_training_fits,
     forecast.forecast_activity,
+    forecast.plan_capacity,
     adhoc.run_sql,
     running.track_bucket_metrics,
     running.track_daily_feed_kpis,

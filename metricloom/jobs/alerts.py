@@ -1,5 +1,6 @@
 """Raise alerts on the five monitored metrics."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 from metricloom.functions.clock import DAY, QUARTER_HOUR, midnight, open_bucket
 from metricloom.operators import anomalies, wording
+from metricloom.operators.filters import between_instants
+from metricloom.operators.slices import PROFILE
 from metricloom.sources.folders import Folder, materialize
 from metricloom.sources.outbox import Outbox
 from metricloom.sources.readers import Source, read_events, read_table
@@ -22,10 +25,12 @@ def check_last_bucket(
     channel: str | None = None,
     iqr_factor: float = anomalies.IQR_FACTOR,
     lookback: int = anomalies.LOOKBACK,
+    dashboard: str | None = None,
 ) -> DataFrame:
     """Judge the last closed quarter hour, and queue a message and a chart for each alert.
 
-    The series start at midnight of the day before. Returns every metric's verdict.
+    The series start at midnight of the day before. A message ends with the link to a
+    ``dashboard`` if one is given. Returns every metric's verdict.
     """
     end = open_bucket(now)
     judged_bucket = end - QUARTER_HOUR
@@ -37,7 +42,8 @@ def check_last_bucket(
         )
     )
     verdicts = banded.where(F.col("bucket_start") == judged_bucket)
-    messages = wording.alert_messages(wording.to_channel(verdicts.where("is_alert"), channel))
+    addressed = wording.to_channel(verdicts.where("is_alert"), channel)
+    messages = wording.alert_messages(addressed, dashboard)
     run = F.lit(f"{judged_bucket:%Y%m%dT%H%M}").alias("judged")
     charts = banded.where("is_charted").select(
         run, "metric", "bucket_start", "value", "low", "up", "chart_low", "chart_up"
@@ -46,7 +52,7 @@ def check_last_bucket(
     folder = Folder(spark, target)
     run_together(
         spark,
-        lambda: Outbox(folder / "outbox").add(messages),
+        lambda: Outbox(folder / "outbox").add(messages, judged_bucket),
         lambda: replace_partitions(charts, folder / "alert_charts", "judged"),
     )
     return verdicts.selectExpr(
@@ -55,7 +61,12 @@ def check_last_bucket(
 
 
 def queue_alerts(
-    spark: SparkSession, source: Source, target: str, first_day: date, last_day: date
+    spark: SparkSession,
+    source: Source,
+    target: str,
+    first_day: date,
+    last_day: date,
+    dashboard: str | None = None,
 ) -> DataFrame:
     """Queue every alert of a range of days for the channels in ``alert_rules``.
 
@@ -66,5 +77,33 @@ def queue_alerts(
     alerts = anomalies.with_bands(series).where("is_alert")
     routed = wording.route_by_rules(alerts, read_table(spark, source, "alert_rules"))
     outbox = Outbox(Folder(spark, target) / "outbox")
-    outbox.add(wording.alert_messages(routed))
+    outbox.add(wording.alert_messages(routed, dashboard), start)
     return outbox.read()
+
+
+def explain_alerts(
+    spark: SparkSession,
+    source: Source,
+    target: str,
+    first_day: date,
+    last_day: date,
+    dimensions: Sequence[str] = (*PROFILE, "city_id"),
+    channel: str | None = None,
+    dashboard: str | None = None,
+) -> DataFrame:
+    """Show which segments account for each alert of a range of days.
+
+    Queues one message per alert, once, that names the leading value of each dimension and ends
+    with the link to a ``dashboard`` if one is given. Stores and returns the ``breakdown``.
+    """
+    start, end, folder = midnight(first_day), midnight(last_day + DAY), Folder(spark, target)
+    events = between_instants(read_events(spark, source), start, end)
+    if not dimensions or not set(dimensions) <= set(events.columns):
+        raise ValueError(f"dimensions must be among {', '.join(events.columns)}")
+    series = anomalies.monitored_series(events, start, end)
+    alerts = materialize(anomalies.with_bands(series).where("is_alert"))
+    run = folder / f"breakdown/days={first_day}_{last_day}"
+    breakdown = run.write(anomalies.drill_down(events, alerts, list(dict.fromkeys(dimensions))))
+    messages = wording.drilldown_messages(wording.to_channel(alerts, channel), breakdown, dashboard)
+    Outbox(folder / "outbox").add(messages, start)
+    return breakdown

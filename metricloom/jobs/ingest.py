@@ -2,23 +2,22 @@
 
 Usable rows go unchanged to ``<target>/<table>``, and the others with their ``status`` to
 ``<target>/quarantine/<table>``. The target can then serve as the source of every other job,
-which skips the days that it does not need.
+which skips the days of events or of arrival that it does not need.
 
-Each run takes up where the last one ended. An increment owns one partition within a day, so late
+Each run takes up where the last one ended. An increment owns its partitions within a day, so late
 rows join their day without touching what is there, and a retry replaces only its own rows.
 """
 
-from datetime import date, datetime
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.functions.clock import utc_day
-from metricloom.operators.filters import arrived_between
 from metricloom.operators.validation import OK, feed_status, message_status, parse_lines
 from metricloom.sources.folders import Folder
-from metricloom.sources.increments import from_label, month_ends, newest_arrival, to_label
-from metricloom.sources.readers import Source, read_table
+from metricloom.sources.increments import Ends, Progress
+from metricloom.sources.readers import INGEST_MARK, Source, read_feed, read_messages, read_table
 from metricloom.sources.results import run_together
 from metricloom.sources.schemas import FEED, MESSAGES, SCHEMAS
 from metricloom.sources.tables import Bookmark, replace_partitions
@@ -32,10 +31,9 @@ def ingest_feed(spark: SparkSession, source: Source, target: str, launch: date)
     A row is quarantined if its time is before the launch or after its arrival, if its action is
     neither 'view' nor 'like', or if it has no post.
     """
-    folder = Folder(spark, target)
-    feed = read_table(spark, source, FEED).withColumn("status", feed_status(launch))
-    if through := newest_arrival(arrived_between(feed, _loaded_through(folder, FEED), None)):
-        _load(feed, folder, FEED, through)
+    folder, feed = Folder(spark, target), read_feed(spark, source)
+    for ends in _progress(folder, FEED).pending(feed):
+        _load(feed, ends, feed_status(launch), folder, FEED)
 
 
 def ingest_messages(
@@ -50,10 +48,9 @@ def ingest_messages(
     A message is quarantined if its time is before the launch or after its arrival, or if it has
     no receiver.
     """
-    folder = Folder(spark, target)
-    messages = read_table(spark, source, MESSAGES).withColumn("status", message_status(launch))
-    for through in month_ends(messages, _loaded_through(folder, MESSAGES))[:max_increments]:
-        _load(messages, folder, MESSAGES, through)
+    folder, messages = Folder(spark, target), read_messages(spark, source)
+    for ends in _progress(folder, MESSAGES).pending(messages, monthly=True)[:max_increments]:
+        _load(messages, ends, message_status(launch), folder, MESSAGES)
 
 
 def stored_log(spark: SparkSession, target: str, table: str) -> DataFrame:
@@ -80,30 +77,24 @@ def parse_exports(spark: SparkSession, source: Source, target: str) -> DataFrame
     return (Folder(spark, target) / "parsed_lines").write(rows, partition_by=["zone"])
 
 
-def _load(checked: DataFrame, folder: Folder, table: str, through: datetime) -> None:
-    """Store the rows that arrived after the last increment and by ``through``, and record it."""
-    bookmark = _bookmark(folder, table)
-    after = bookmark.read()
-    # An increment is named by its start, which is the same on a retry even if its end has moved.
-    rows = arrived_between(checked, from_label(after), through).withColumn(
-        "increment", F.lit(f"after-{after}" if after else "first")
-    )
+def _load(events: DataFrame, ends: Ends, status: Column, folder: Folder, table: str) -> None:
+    """Store the unread rows up to ``ends``, and record that."""
+    progress = _progress(folder, table)
+    taken, label = progress.take(events, ends)
+    # An increment is named by its number, which is the same on a retry even if its end has moved.
+    labels = {"status": status, "increment": F.lit(progress.number)}
+    rows = taken.drop("service").withColumns(labels)
     # Usable rows are not shuffled: each task writes its own, so a huge day stays spread out. A
     # log in order of arrival has only a few days, and thus files, per task.
-    usable = rows.where(F.col("status") == OK).drop("status")
-    by_day = usable.withColumn("event_date", utc_day("time"))
-    rejected = rows.where(F.col("status") != OK).hint("rebalance")
+    usable, days = rows.where(F.col("status") == OK).drop("status"), ("event_date", "load_date")
+    rejected = rows.where(F.col("status") != OK).drop(*days).hint("rebalance")
     run_together(
         folder.spark,
-        lambda: replace_partitions(by_day, folder / table, "event_date", "increment"),
+        lambda: replace_partitions(usable, folder / table, *days, "increment"),
         lambda: replace_partitions(rejected, folder / QUARANTINE / table, "increment"),
     )
-    bookmark.advance(to_label(through))
-
-
-def _loaded_through(folder: Folder, table: str) -> datetime | None:
-    return from_label(_bookmark(folder, table).read())
+    Bookmark(folder / table / INGEST_MARK).advance(label)
 
 
-def _bookmark(folder: Folder, table: str) -> Bookmark:
-    return Bookmark(folder / table / "_loaded_through")
+def _progress(folder: Folder, table: str) -> Progress:
+    return Progress(folder / table / "_open_rows", Bookmark(folder / table / INGEST_MARK).read())

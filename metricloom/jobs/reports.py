@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metricloom.functions.clock import midnight
 from metricloom.jobs.sightings import first_seen_table
 from metricloom.operators import audience, kpis, wording
 from metricloom.operators.filters import between_days, trailing_days
@@ -25,11 +26,12 @@ def send_feed_report(
     daily = materialize(kpis.feed_kpis(read_feed(spark, source), first, last))
     report = daily.withColumn("body", F.when(F.col("event_date") == last, wording.feed_summary()))
     texts = report.where("body IS NOT NULL").withColumn("kind", F.lit("Feed"))
+    messages = wording.report_messages(texts, channel)
 
     folder = Folder(spark, target)
     run_together(
         spark,
-        lambda: Outbox(folder / "outbox").add(wording.report_messages(texts, channel)),
+        lambda: Outbox(folder / "outbox").add(messages, midnight(last)),
         lambda: (folder / f"feed_charts/run_date={run_date}").write(kpis.as_chart_series(daily)),
     )
     return report
@@ -57,13 +59,14 @@ def send_app_report(
         debuts = audience.id_sightings(between_days(events, None, last))
     daily = materialize(kpis.app_kpis(events, debuts, first, last))
     texts = wording.app_summaries(daily).where(F.col("event_date") == last)
+    messages = wording.report_messages(texts, channel)
 
     folder, run = Folder(spark, target), f"run_date={run_date}"
     exports = Folder(spark, export_folder) if export_folder else folder / "app_report"
     exported, *_ = run_together(
         spark,
         lambda: export_csv(daily, exports / run, F.desc("event_date")),
-        lambda: Outbox(folder / "outbox").add(wording.report_messages(texts, channel)),
+        lambda: Outbox(folder / "outbox").add(messages, midnight(last)),
         lambda: (folder / "app_charts" / run).write(kpis.as_chart_series(daily)),
     )
     return exported

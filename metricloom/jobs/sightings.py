@@ -6,16 +6,14 @@ facts depend on all rows since the launch, but can be kept current from the new
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from metricloom.operators import audience
-from metricloom.operators.filters import arrived_between
 from metricloom.sources.folders import Folder
-from metricloom.sources.increments import from_label, month_ends, to_label
+from metricloom.sources.increments import Ends, Progress
 from metricloom.sources.readers import Source, read_events
-from metricloom.sources.tables import SnapshotTable
+from metricloom.sources.tables import LayeredTable
 
 _SEEN = {"first_seen": "timestamp", "last_seen": "timestamp", "row_count": "bigint"}
 
@@ -24,43 +22,48 @@ _SEEN = {"first_seen": "timestamp", "last_seen": "timestamp", "row_count": "bigi
 class SightingsTable:
     """When each thing that ``sight`` finds in events was first and last seen, and how often."""
 
-    stored: SnapshotTable
+    stored: LayeredTable
     sight: Callable[[DataFrame], DataFrame]
 
-    def progress(self) -> datetime | None:
-        """The newest arrival that the table includes."""
-        return from_label(self.stored.latest())
+    def progress(self) -> Progress:
+        """Which events the table includes."""
+        return Progress(self.stored.folder / "_open_rows", self.stored.latest())
 
-    def including(self, events: DataFrame, through: datetime | None = None) -> DataFrame:
-        """The stored rows together with the events that have arrived since, up to ``through``.
+    def layers_with(self, events: DataFrame) -> DataFrame:
+        """The stored rows and those of the events that have arrived since, not yet merged.
 
         A table that has fallen behind, or was never built, thus costs time but never accuracy.
         """
-        progress = self.progress()
-        news = self.sight(arrived_between(events, progress, through))
-        return audience.merge_sightings(self.stored.read(), news) if progress else news
+        return self.stored.layers().unionByName(self.sight(self.progress().unread(events)))
 
-    def merge(self, events: DataFrame, through: datetime) -> None:
-        """Insert new ids and update known ones. An instant already reached changes nothing."""
-        self.stored.publish(to_label(through), self.including(events, through))
+    def including(self, events: DataFrame) -> DataFrame:
+        """The table as it would be after catching up with the events."""
+        return audience.merge_sightings(self.layers_with(events))
+
+    def merge(self, events: DataFrame, ends: Ends) -> None:
+        """Add the unread events up to ``ends``, without reading what is stored."""
+        rows, label = self.progress().take(events, ends)
+        self.stored.add(label, self.sight(rows))
 
     def catch_up(self, events: DataFrame) -> DataFrame:
         """Merge all that has arrived since the last run, month by month. Returns the table."""
-        for through in month_ends(events, self.progress()):
-            self.merge(events, through)
+        for ends in self.progress().pending(events, monthly=True):
+            self.merge(events, ends)
         return self.stored.read()
 
 
 def first_seen_table(spark: SparkSession, folder: str) -> SightingsTable:
     """The sightings of every feed user, messenger user and post."""
     schema = {"entity": "string", "entity_id": "bigint", **_SEEN}
-    return SightingsTable(SnapshotTable(Folder(spark, folder), schema), audience.id_sightings)
+    stored = LayeredTable(Folder(spark, folder), schema, audience.merge_sightings)
+    return SightingsTable(stored, audience.id_sightings)
 
 
 def profile_table(spark: SparkSession, folder: str) -> SightingsTable:
     """The sightings of every profile of every user."""
     schema = {"user_id": "bigint", "gender": "int", "age": "int", "os": "string", **_SEEN}
-    return SightingsTable(SnapshotTable(Folder(spark, folder), schema), audience.profile_sightings)
+    stored = LayeredTable(Folder(spark, folder), schema, audience.merge_sightings)
+    return SightingsTable(stored, audience.profile_sightings)
 
 
 def update_first_seen(spark: SparkSession, source: Source, target: str) -> DataFrame:

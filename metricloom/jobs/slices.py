@@ -11,11 +11,12 @@ from metricloom.jobs.sightings import profile_table
 from metricloom.operators import slices
 from metricloom.operators.arrivals import missed_nightly_load
 from metricloom.operators.filters import arrived_between, between_days, days_with_events, on_days
+from metricloom.operators.layout import broadcast_if_small
 from metricloom.operators.metrics import ENGAGEMENT, MESSAGE_ACTIVITY, Metric, sum_by
 from metricloom.operators.slices import COUNTERS, SLICE_KEY
 from metricloom.sources.folders import Folder, materialize, work_folder
-from metricloom.sources.increments import from_label, to_label
-from metricloom.sources.readers import Source, read_events
+from metricloom.sources.increments import Progress
+from metricloom.sources.readers import Source, open_logs, read_events
 from metricloom.sources.tables import DayTable
 
 DAYS_PER_STEP = 92
@@ -41,20 +42,39 @@ def slice_table(spark: SparkSession, target: str) -> DayTable:
 
 
 def load_daily_slices(
-    spark: SparkSession, source: Source, target: str, run_date: date, profiles: str | None = None
+    spark: SparkSession,
+    source: Source,
+    target: str,
+    run_date: date,
+    profiles: str | DataFrame | None = None,
 ) -> None:
     """Load the six counters of the day before the run date, by gender, age and os.
 
     A rerun replaces that day and touches no other. Message counters need every profile that a
-    user has ever shown. With ``profiles``, the target of ``update_profiles``, those come from
-    there and not from a scan of all history.
+    user has ever shown. With ``profiles``, the target of ``update_profiles`` or a result of
+    ``needed_profiles``, those come from there and not from a scan of all history.
     """
-    day, events = run_date - DAY, read_events(spark, source)
-    history = profile_table(spark, profiles).including(events) if profiles else events
-    rows = slices.daily_slices(between_days(events, day, day), slices.known_profiles(history))
+    day, logs = run_date - DAY, open_logs(spark, source)
+    if not isinstance(profiles, DataFrame):
+        profiles = needed_profiles(spark, logs, run_date, profiles)
+    rows = slices.daily_slices(between_days(read_events(spark, logs), day, day), profiles)
     slice_table(spark, target).replace_day(day, rows)
 
 
+def needed_profiles(
+    spark: SparkSession, source: Source, run_date: date, profiles: str | None = None
+) -> DataFrame:
+    """All profiles of those who sent or received a message on the day before the run date.
+
+    If these users are few enough to broadcast, no other user's profile is shuffled.
+    """
+    day, events = run_date - DAY, read_events(spark, source)
+    history = profile_table(spark, profiles).layers_with(events) if profiles else events
+    messages = between_days(events, day, day).where(MESSAGE_ACTIVITY.where)
+    users = materialize(messages.selectExpr("stack(2, user_id, receiver_id) AS user_id").distinct())
+    return slices.known_profiles(history).join(broadcast_if_small(users), "user_id", "left_semi")
+
+
 def backfill_slices(
     spark: SparkSession,
     source: Source,
@@ -83,14 +103,16 @@ def backfill_slices(
 
 
 def load_on_time_slices(
-    spark: SparkSession, source: Source, target: str, through: datetime
+    spark: SparkSession, source: Source, target: str, through: datetime | None = None
 ) -> None:
-    """Add the rows that had arrived by ``through`` and were in time for their nightly load."""
+    """Add the new rows that were in time for their nightly load, up to ``through`` if given."""
     _merge_arrivals(read_events(spark, source), _restated_table(spark, target), through, late=False)
 
 
-def merge_late_slices(spark: SparkSession, source: Source, target: str, through: datetime) -> None:
-    """Add the late rows that had arrived by ``through``, rewriting only the days they touch."""
+def merge_late_slices(
+    spark: SparkSession, source: Source, target: str, through: datetime | None = None
+) -> None:
+    """Add the new late rows, up to ``through`` if given, rewriting only the days they touch."""
     _merge_arrivals(read_events(spark, source), _restated_table(spark, target), through, late=True)
 
 
@@ -108,17 +130,18 @@ def _restated_table(spark: SparkSession, target: str) -> DayTable:
     return DayTable(Folder(spark, target), _KEY_TYPES | dict.fromkeys(_RESTATED, "bigint"))
 
 
-def _merge_arrivals(events: DataFrame, table: DayTable, through: datetime, late: bool) -> None:
+def _merge_arrivals(
+    events: DataFrame, table: DayTable, through: datetime | None, late: bool
+) -> None:
     """Merge the on-time or the late rows, from where the last merge of that kind ended.
 
     A merge's label says how far both kinds have come: ``<on time>-<late>``.
     """
-    progress = dict(zip((False, True), (table.last_merge() or "-").split("-"), strict=True))
-    if to_label(through) <= progress[late]:
-        return
-    arrivals = arrived_between(events, from_label(progress[late]), through)
-    rows = arrivals.withColumn("is_late", missed_nightly_load())
-    changes = slices.own_profile_slices(rows.where(F.col("is_late") == late), _RESTATED)
-    progress[late] = to_label(through)
-    add_up = partial(sum_by, keys=SLICE_KEY, counters=list(_RESTATED))
-    table.merge("-".join(progress.values()), materialize(changes), add_up)
+    labels = dict(zip((False, True), (table.last_merge() or "-").split("-"), strict=True))
+    progress = Progress(table.folder / "_open_rows" / ("late" if late else "on-time"), labels[late])
+    arrivals = arrived_between(events, None, through).where(missed_nightly_load() == late)
+    for ends in progress.pending(arrivals):
+        rows, labels[late] = progress.take(arrivals, ends)
+        changes = slices.own_profile_slices(rows.withColumn("is_late", F.lit(late)), _RESTATED)
+        add_up = partial(sum_by, keys=SLICE_KEY, counters=list(_RESTATED))
+        table.merge("-".join(labels.values()), materialize(changes), add_up)

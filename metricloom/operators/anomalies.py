@@ -15,9 +15,10 @@ from metricloom.functions.clock import (
 )
 from metricloom.functions.ratios import change_pct, direction
 from metricloom.operators.filters import between_instants
-from metricloom.operators.layout import spread
+from metricloom.operators.layout import join_lookup, spread
 from metricloom.operators.metrics import MONITORED, Metric, Metrics, measure
 from metricloom.operators.series import fill_buckets, to_long
+from metricloom.operators.slices import by_dimension
 
 IQR_FACTOR = 4.0
 LOOKBACK = 5
@@ -107,8 +108,8 @@ def with_chart_bands(
     banded: DataFrame, keys: Sequence[str] = ("metric",), lookback: int = LOOKBACK
 ) -> DataFrame:
     """Add ``chart_low`` and ``chart_up``: centred means, to look at but not to judge by."""
-    half = lookback // 2
-    around = Window.partitionBy(*keys).orderBy("bucket_start").rowsBetween(-half, half)
+    in_order = Window.partitionBy(*keys).orderBy("bucket_start")
+    around = in_order.rowsBetween(-(lookback // 2), (lookback - 1) // 2)
     return banded.withColumns(
         {"chart_low": F.avg("raw_low").over(around), "chart_up": F.avg("raw_up").over(around)}
     )
@@ -126,6 +127,46 @@ def incidents(alerts: DataFrame, keys: Sequence[str], width: timedelta) -> DataF
     return merged.withColumns(ends).select(*keys, *ends, "alerts_above", "alerts_below", "metrics")
 
 
+def drill_down(
+    events: DataFrame, alerts: DataFrame, dimensions: Sequence[str], lookback: int = LOOKBACK
+) -> DataFrame:
+    """Split each of some materialized alerts by the values of the events' ``dimensions``.
+
+    A segment's ``baseline`` is its mean over the ``lookback`` buckets before, and its ``place``
+    ranks the size of its ``excess`` within the dimension; ties share a place. Segments that are 0
+    throughout are left out. Only the events of the buckets around an alert are shuffled.
+    """
+    at_most, back = alerts.count() * (lookback + 1), F.explode(F.lit(list(range(lookback + 1))))
+    reach = alerts.select("metric", "bucket_start", back.alias("back")).withColumn(
+        "bucket", bucket_number("bucket_start") - F.col("back")
+    )
+    bucketed = events.withColumn("bucket", bucket_number("time"))
+    near = join_lookup(bucketed, reach.select("bucket").distinct(), ["bucket"], at_most)
+    segment = ["dimension", "dimension_value"]
+    rows = by_dimension(near, ["bucket", "service", "user_id", "action"], dimensions)
+    counts = measure(rows, ["bucket", *segment], MONITORED)
+    values = to_long(counts, ["bucket", *segment], list(MONITORED)).where("value > 0")
+
+    compared = (
+        join_lookup(values, reach, ["metric", "bucket"], at_most)
+        .groupBy("metric", "bucket_start", *segment)
+        .agg(F.expr("sum(if(back = 0, value, 0)) AS value"), F.expr("sum(value) AS total"))
+        .selectExpr("*", "total - value AS before")
+    )
+    # Whole numbers are ranked, so that rounding cannot break a tie.
+    largest = F.expr(f"abs({lookback} * value - before)").desc()
+    contest = Window.partitionBy("metric", "bucket_start", "dimension").orderBy(largest)
+    return compared.withColumn("place", F.rank().over(contest)).selectExpr(
+        "metric",
+        "bucket_start",
+        *segment,
+        "value",
+        f"before / {lookback} AS baseline",
+        "value - baseline AS excess",
+        "place",
+    )
+
+
 def replay_rules(series: DataFrame, rules: DataFrame) -> DataFrame:
     """Judge each rule's metric with that rule's own settings. Unusable rules are left out."""
     settings = rules.selectExpr(

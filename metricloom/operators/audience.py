@@ -1,19 +1,11 @@
 """When users and posts first appear, and how long they stay."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from metricloom.operators.metrics import once_per_id
 from metricloom.operators.slices import PROFILE
 
-# Entity name -> the service whose rows show it, and its id column.
-ENTITIES = {
-    "feed_user": ("feed", "user_id"),
-    "messenger_user": ("messenger", "user_id"),
-    "post": ("feed", "post_id"),
-}
-
 
 def sightings(events: DataFrame, *keys: Column | str) -> DataFrame:
     """When each key was first and last seen, and in how many events."""
@@ -26,14 +18,12 @@ def sightings(events: DataFrame, *keys: Column | str) -> DataFrame:
 
 def id_sightings(events: DataFrame) -> DataFrame:
     """The ``sightings`` of every user and post, by ``entity`` and ``entity_id``."""
-
-    def of_entity(entity: str) -> DataFrame:
-        service, column = ENTITIES[entity]
-        showing = events.where((F.col("service") == service) & F.isnotnull(column))
-        seen = sightings(showing, F.col(column).alias("entity_id"))
-        return seen.select(F.lit(entity).alias("entity"), "*")
-
-    return reduce(DataFrame.union, map(of_entity, ENTITIES))
+    ids = once_per_id(events, ["user_id", "post_id"]).where("counted_id IS NOT NULL")
+    return sightings(ids, "service", "id_column", "counted_id").selectExpr(
+        "if(id_column = 0, service || '_user', 'post') AS entity",
+        "counted_id AS entity_id",
+        "* EXCEPT (service, id_column, counted_id)",
+    )
 
 
 def profile_sightings(events: DataFrame) -> DataFrame:
@@ -41,12 +31,11 @@ def profile_sightings(events: DataFrame) -> DataFrame:
     return sightings(events, "user_id", *PROFILE)
 
 
-def merge_sightings(known: DataFrame, new: DataFrame) -> DataFrame:
-    """The ``sightings`` of two sets of events together, from those of each."""
+def merge_sightings(parts: DataFrame) -> DataFrame:
+    """The ``sightings`` of several sets of events together, from those of each."""
     merged = {"first_seen": F.min, "last_seen": F.max, "row_count": F.sum}
-    keys = [name for name in known.columns if name not in merged]
-    both = known.unionByName(new).groupBy(*keys)
-    return both.agg(*(combine(name).alias(name) for name, combine in merged.items()))
+    keys = [name for name in parts.columns if name not in merged]
+    return parts.groupBy(*keys).agg(*(merge(name).alias(name) for name, merge in merged.items()))
 
 
 def first_days(events: DataFrame) -> DataFrame:

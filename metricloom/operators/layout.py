@@ -47,14 +47,14 @@ class Groups:
         return join_lookup(rows, summary, self.keys, self.at_most)
 
 
-def spread(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition by key over all shuffle partitions.
+def spread(frame: DataFrame, keys: Sequence[str], at_most: int | None = None) -> DataFrame:
+    """Partition by key over all shuffle partitions, or over ``at_most`` if the keys are few.
 
     Adaptive execution merges partitions by their size in bytes, which leaves cores idle when
     few bytes stand for much work, as with model fits or one file to create per key.
     """
     partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(partitions, *keys) if keys else frame
+    return frame.repartition(min(partitions, at_most or partitions), *keys) if keys else frame
 
 
 def complete(result: DataFrame, expected: DataFrame, counts: Sequence[str]) -> DataFrame:

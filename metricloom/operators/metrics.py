@@ -55,23 +55,27 @@ def measure(events: DataFrame, keys: Sequence[str], metrics: Metrics) -> DataFra
     share those rows and plain counts ride along, where ``count_distinct`` would copy every event
     once per metric.
     """
-    id_columns = list(dict.fromkeys(m.distinct for m in metrics.values() if m.distinct))
-    if not id_columns:
+    if not any(metric.distinct for metric in metrics.values()):
         counts = [F.expr(f"count_if({m.where}) AS {name}") for name, m in metrics.items()]
         return events.groupBy(*keys).agg(*counts)
 
-    under_own_column = {
-        name: Metric(f"id_column = {id_columns.index(m.distinct or id_columns[0])} AND ({m.where})")
-        for name, m in metrics.items()
-    }
-    per_id = measure(once_per_id(events, id_columns), [*keys, "counted_id"], under_own_column)
     totals = [
         f"count_if({name} > 0 AND counted_id IS NOT NULL) AS {name}"
         if metric.distinct
         else f"sum({name}) AS {name}"
         for name, metric in metrics.items()
     ]
-    return per_id.groupBy(*keys).agg(*map(F.expr, totals))
+    return measure_per_id(events, keys, metrics).groupBy(*keys).agg(*map(F.expr, totals))
+
+
+def measure_per_id(events: DataFrame, keys: Sequence[str], metrics: Metrics) -> DataFrame:
+    """The events of each metric per key and ``counted_id``. The keys may include ``id_column``."""
+    id_columns = list(dict.fromkeys(m.distinct for m in metrics.values() if m.distinct))
+    under_own_column = {
+        name: Metric(f"id_column = {id_columns.index(m.distinct or id_columns[0])} AND ({m.where})")
+        for name, m in metrics.items()
+    }
+    return measure(once_per_id(events, id_columns), [*keys, "counted_id"], under_own_column)
 
 
 def sum_by(rows: DataFrame, keys: Sequence[str], counters: Sequence[str]) -> DataFrame:

@@ -75,10 +75,10 @@ def own_profile_slices(events: DataFrame, metrics: Metrics) -> DataFrame:
     return _roll_up(measure(events, ["event_date", *PROFILE], metrics), list(metrics))
 
 
-def by_dimension(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Each row once per profile column, as ``dimension`` and its text ``dimension_value``."""
-    pairs = ", ".join(f"'{name}', coalesce(string({name}), '{UNKNOWN}')" for name in PROFILE)
-    return rows.selectExpr(*keep, f"stack({len(PROFILE)}, {pairs}) AS (dimension, dimension_value)")
+def by_dimension(rows: DataFrame, keep: Sequence[str], names: Sequence[str] = PROFILE) -> DataFrame:
+    """Each row once per named column, as ``dimension`` and its text ``dimension_value``."""
+    pairs = ", ".join(f"'{name}', coalesce(string({name}), '{UNKNOWN}')" for name in names)
+    return rows.selectExpr(*keep, f"stack({len(names)}, {pairs}) AS (dimension, dimension_value)")
 
 
 def unbalanced_days(slices: DataFrame) -> DataFrame:

@@ -98,9 +98,27 @@ def route_by_rules(alerts: DataFrame, rules: DataFrame) -> DataFrame:
     return alerts.join(routes, "metric", "left").fillna(DEFAULT_CHANNEL, ["channel"])
 
 
-def alert_messages(alerts: DataFrame) -> DataFrame:
-    """Outbox rows for addressed alerts, naming the interval, metric, value and change."""
-    body = F.format_string(
+def alert_messages(alerts: DataFrame, dashboard: str | None = None) -> DataFrame:
+    """Outbox rows for addressed alerts, naming the interval, metric, value and change.
+
+    They end with the link to a ``dashboard`` if one is given.
+    """
+    return _alert_rows(alerts, "alert", dashboard)
+
+
+def drilldown_messages(alerts: DataFrame, segments: DataFrame, dashboard: str | None) -> DataFrame:
+    """``alert_messages`` that also name the leading segment of each dimension of a drill-down."""
+    alert = ["metric", "bucket_start"]
+    leader = F.min(F.struct("place", "dimension_value", "excess")).alias("leader")
+    leaders = segments.groupBy(*alert, "dimension").agg(leader)
+    line = F.format_string("%s: %s (%+.1f)", "dimension", "leader.dimension_value", "leader.excess")
+    lines = F.array_join(F.sort_array(F.collect_list(line)), "\n").alias("leaders")
+    explained = alerts.join(leaders.groupBy(*alert).agg(lines), alert, "left")
+    return _alert_rows(explained, "drilldown", dashboard, "leaders")
+
+
+def _alert_rows(alerts: DataFrame, kind: str, dashboard: str | None, *details: str) -> DataFrame:
+    finding = F.format_string(
         "%s - %s\n\n%s: %s\n\nperiod ago: %s",
         hour_minute("bucket_start"),
         hour_minute(shifted("bucket_start", QUARTER_HOUR)),
@@ -110,8 +128,8 @@ def alert_messages(alerts: DataFrame) -> DataFrame:
     )
     return alerts.select(
         "channel",
-        F.lit("alert").alias("kind"),
+        F.lit(kind).alias("kind"),
         F.col("bucket_start").alias("period_start"),
         F.col("metric").alias("subject"),
-        body.alias("body"),
+        F.concat_ws("\n\n", finding, *details, F.lit(dashboard or None)).alias("body"),
     )

@@ -10,9 +10,8 @@ from metricloom.jobs import ingest, sightings
 from metricloom.jobs import slices as slice_jobs
 from metricloom.operators import slices, validation
 from metricloom.operators.metrics import ROWS, USERS, Metric, measure
-from metricloom.plans.app_calendar import LAUNCH, NOW, TODAY
+from metricloom.plans.app_calendar import LAUNCH, TODAY
 from metricloom.sources.folders import work_folder
-from metricloom.sources.increments import newest_arrival
 from metricloom.sources.readers import Source, open_logs, read_events, read_feed, read_messages
 from metricloom.sources.schemas import FEED, MESSAGES
 
@@ -24,8 +23,9 @@ def etl_daily_slices(spark: SparkSession, source: Source) -> DataFrame:
     them. Each dimension adds up to the same totals.
     """
     logs, target = open_logs(spark, source), work_folder(spark, "daily-slices").path
+    profiles = work_folder(spark, "profiles").write(slice_jobs.needed_profiles(spark, logs, TODAY))
     for _ in range(2):
-        slice_jobs.load_daily_slices(spark, logs, target, TODAY)
+        slice_jobs.load_daily_slices(spark, logs, target, TODAY, profiles)
     return slice_jobs.slice_table(spark, target).read()
 
 
@@ -43,9 +43,8 @@ def restate_late_slices(spark: SparkSession, source: Source) -> DataFrame:
     ``late_rows`` and ``outcome`` show which figures changed after they had been reported.
     """
     logs, target = open_logs(spark, source), work_folder(spark, "restated-slices").path
-    through = newest_arrival(read_events(spark, logs)) or NOW
-    slice_jobs.load_on_time_slices(spark, logs, target, through)
-    slice_jobs.merge_late_slices(spark, logs, target, through)
+    slice_jobs.load_on_time_slices(spark, logs, target)
+    slice_jobs.merge_late_slices(spark, logs, target)
     return slice_jobs.restated_slices(spark, target)
 
 
@@ -94,8 +93,9 @@ def upsert_first_seen(spark: SparkSession, source: Source) -> DataFrame:
     """
     events = read_events(spark, source)
     table = sightings.first_seen_table(spark, work_folder(spark, "first-seen").path)
-    table.catch_up(events)
-    table.merge(events, through=table.progress() or NOW)
+    months = table.progress().pending(events, monthly=True)
+    for ends in months + months[-1:]:
+        table.merge(events, ends)
     return table.stored.read()
 
 

@@ -34,6 +34,14 @@ def notification_outbox(spark: SparkSession, source: Source) -> DataFrame:
     return outbox.withColumnsRenamed({"period_start": "bucket_start", "subject": "metric"})
 
 
+def alert_drilldown(spark: SparkSession, source: Source) -> DataFrame:
+    """Which gender, age, os and city account for each alert, against their five buckets before.
+
+    ``place`` 1 is the segment of a dimension that moved most, up or down.
+    """
+    return alerts.explain_alerts(spark, source, work_folder(spark, "drilldown").path, *HISTORY)
+
+
 def bucket_metrics_15m(spark: SparkSession, source: Source) -> DataFrame:
     """The monitored metrics of each closed quarter hour in which both services were alive."""
     buckets = anomalies.bucket_metrics(in_closed_buckets(read_events(spark, source), NOW))

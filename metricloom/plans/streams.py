@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from metricloom.functions.clock import midnight
+from metricloom.operators.experiments import CTR_SUMS
 from metricloom.plans.app_calendar import HISTORY, LAUNCH, NOW
 from metricloom.sources.folders import work_folder
 from metricloom.sources.readers import Source
@@ -42,7 +43,8 @@ def stream_new_users(spark: SparkSession, source: Source) -> DataFrame:
 def stream_experiment_monitor(spark: SparkSession, source: Source) -> DataFrame:
     """Every experiment arm's size and CTR statistics, kept current batch by batch."""
     columns = {FEED: [*_WHO_AND_WHEN, "action", "exp_group"]}
-    return _track(spark, source, columns, partial(running.track_experiments, source=source))
+    arms = _track(spark, source, columns, partial(running.track_experiments, source=source))
+    return arms.drop(*CTR_SUMS)
 
 
 def stream_closed_buckets(spark: SparkSession, source: Source) -> DataFrame:

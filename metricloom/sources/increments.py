@@ -1,16 +1,24 @@
-"""Cut a log into increments by the time at which its rows arrived.
+"""Cut growing logs into increments by the time at which their rows arrived.
 
-Progress is a single instant, the newest ``loaded_at`` taken so far. That is exact as long as
-a row never turns up with a ``loaded_at`` at or before that of a row already read.
+Many rows share a ``loaded_at``, and a run may find only some of them. So the newest instant read
+from a log stays open: its rows are remembered, and the next run takes those that have joined them,
+counting exact repeats. No row may turn up with a ``loaded_at`` before that instant.
 """
 
+from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import datetime
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricloom.functions.clock import as_utc, from_micros, utc_day
-from metricloom.operators.filters import arrived_between
+from metricloom.functions.clock import as_utc, from_micros, sql_literal
+from metricloom.sources.folders import Folder
+from metricloom.sources.schemas import SERVICES
+
+# Service -> the newest ``loaded_at`` of its rows in an increment.
+Ends = Mapping[str, datetime]
 
 
 def to_label(instant: datetime) -> str:
@@ -24,14 +32,70 @@ def from_label(label: str | None) -> datetime | None:
     return as_utc(datetime.fromisoformat(label)) if label else None
 
 
-def month_ends(events: DataFrame, after: datetime | None) -> list[datetime]:
-    """The last arrival of each calendar month that has one after an instant, oldest first."""
-    months = arrived_between(events, after, None).groupBy(F.trunc(utc_day("loaded_at"), "month"))
-    ends = months.agg(F.unix_micros(F.max("loaded_at"))).collect()
-    return sorted(from_micros(micros) for _, micros in ends)
+@dataclass(frozen=True)
+class Progress:
+    """How far each log has been read, as told by the ``label`` that a table was last written under.
+
+    A label holds the number of the increment and each log's open instant. The rows of those
+    instants lie in ``folder``.
+    """
+
+    folder: Folder
+    label: str | None
+
+    @property
+    def number(self) -> int:
+        """The increments taken so far."""
+        return int(self.label.split("_")[0]) if self.label else 0
+
+    def unread(self, events: DataFrame) -> DataFrame:
+        """The events that no increment has taken."""
+        if not (instants := self._open_instants()):
+            return events
+        untouched = [f"service = '{name}'" for name in SERVICES.values() if name not in instants]
+        later = events.where(" OR ".join([_arrived(">", instants), *untouched]))
+        return later.union(events.where(_arrived("=", instants)).exceptAll(self._open_rows(events)))
+
+    def pending(self, events: DataFrame, monthly: bool = False) -> list[Ends]:
+        """The ends of one increment for all unread events, or of one per month of arrival."""
+        month = F.trunc("load_date", "month") if monthly else F.lit(None)
+        arrivals = self.unread(events).groupBy(month.alias("month"), "service")
+        newest = arrivals.agg(F.unix_micros(F.max("loaded_at"))).collect()
+        return [
+            {service: from_micros(micros) for _, service, micros in rows}
+            for _, rows in groupby(sorted(newest, key=lambda row: row[2]), lambda row: row.month)
+        ]
+
+    def take(self, events: DataFrame, ends: Ends) -> tuple[DataFrame, str]:
+        """The unread events up to ``ends``, and the label to store them under.
+
+        Nothing counts as read until a table holds that label, so a failed run can start again.
+        """
+        instants = self._open_instants()
+        reached = instants | {name: max(end, instants.get(name, end)) for name, end in ends.items()}
+        rows = self.unread(events).where(_arrived("<=", ends))
+        still_open = rows.union(self._open_rows(events)).where(_arrived("=", reached))
+        self._slot(self.number + 1).write(still_open.hint("rebalance"))
+        labels = (to_label(reached[name]) if name in reached else "" for name in SERVICES.values())
+        return rows, "_".join([f"{self.number + 1:09d}", *labels])
+
+    def _open_instants(self) -> dict[str, datetime]:
+        labels = zip(SERVICES.values(), (self.label or "").split("_")[1:])
+        return {service: from_label(label) for service, label in labels if label}
+
+    def _open_rows(self, events: DataFrame) -> DataFrame:
+        return self._slot(self.number).read(dict(events.dtypes))
+
+    def _slot(self, number: int) -> Folder:
+        """Three folders take turns, which spares a slow reader of the increment before."""
+        return self.folder / f"turn-{number % 3}"
 
 
-def newest_arrival(events: DataFrame) -> datetime | None:
-    """When the last row arrived; ``None`` for an empty log."""
-    (micros,) = events.agg(F.unix_micros(F.max("loaded_at"))).first()
-    return None if micros is None else from_micros(micros)
+def _arrived(comparison: str, instants: Ends) -> str:
+    """SQL that compares each named log's ``loaded_at``, and ``load_date`` to prune partitions."""
+    by_day = ">=" if comparison == ">" else comparison
+    return " OR ".join(
+        f"service = '{service}' AND loaded_at {comparison} {sql_literal(instant)}"
+        f" AND load_date {by_day} {sql_literal(instant.date())}"
+        for service, instant in instants.items()
+    )

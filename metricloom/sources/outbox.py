@@ -1,9 +1,11 @@
 """The table of messages that wait for delivery to a chat or a pager."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from metricloom.functions.clock import sql_literal
 from metricloom.sources.folders import Folder
 from metricloom.sources.schemas import require_schema
 
@@ -27,9 +29,13 @@ class Outbox:
         """All stored messages."""
         return self.folder.read(SCHEMA)
 
-    def add(self, messages: DataFrame) -> None:
-        """Append the messages that are not there yet. Stored ones never change."""
+    def add(self, messages: DataFrame, since: datetime) -> None:
+        """Append the messages that are not there yet. Stored ones never change.
+
+        None of their periods may start before ``since``; older stored ones are then not read.
+        """
         require_schema(messages, SCHEMA, "outbox")
-        unsent = messages.join(self.read(), KEY, "left_anti").select(*SCHEMA)
+        recent = self.read().where(f"period_start >= {sql_literal(since)}")
+        unsent = messages.join(recent, KEY, "left_anti").select(*SCHEMA)
         # A partitioned write of no rows leaves no file, so quiet polls do not pile up.
         unsent.write.mode("append").partitionBy("kind").parquet(self.folder.path)

@@ -19,6 +19,12 @@ from metricloom.sources.schemas import FEED, MESSAGES, SCHEMAS, SERVICES, requir
 Source = str | Mapping[str, DataFrame]
 
 CATALOG_PREFIX = "catalog:"
+# The subfolder in which the ingest jobs keep their bookmark. It marks a log as written by them.
+INGEST_MARK = "_loaded_through"
+
+
+class _OpenLogs(dict):
+    """Logs that have been checked and turned into events."""
 
 
 def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
@@ -28,12 +34,12 @@ def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
 
 def read_feed(spark: SparkSession, source: Source) -> DataFrame:
     """The feed log as events."""
-    return as_events(_open(spark, source, FEED), FEED)
+    return _read_log(spark, source, FEED)
 
 
 def read_messages(spark: SparkSession, source: Source) -> DataFrame:
     """The message log as events."""
-    return as_events(_open(spark, source, MESSAGES), MESSAGES)
+    return _read_log(spark, source, MESSAGES)
 
 
 def read_events(spark: SparkSession, source: Source) -> DataFrame:
@@ -44,19 +50,33 @@ def read_events(spark: SparkSession, source: Source) -> DataFrame:
 
 def open_logs(spark: SparkSession, source: Source) -> Source:
     """Both logs as they are now, as a source that several jobs can share without listing again."""
-    return {table: _open(spark, source, table) for table in SERVICES}
+    return _OpenLogs({table: _read_log(spark, source, table) for table in SERVICES})
 
 
-def as_events(log: DataFrame, table: str) -> DataFrame:
-    """A log's declared columns with its ``service`` and ``event_date``, the UTC day of ``time``.
+def as_events(log: DataFrame, table: str, is_ingested: bool = False) -> DataFrame:
+    """A log's declared columns, its ``service``, and the UTC days ``event_date`` and ``load_date``.
 
-    A log stored by the ingest jobs has ``event_date`` as its partition column. That one is
-    kept, so filters on days skip whole partitions.
+    The days are derived from ``time`` and ``loaded_at``, whatever other columns the log has. Only
+    an ingested log's partition columns are trusted, so that filters skip whole partitions.
     """
-    stored_by_day = ("event_date", "date") in log.dtypes
-    day = F.col("event_date") if stored_by_day else utc_day("time")
-    labelled = log.withColumns({"service": F.lit(SERVICES[table]), "event_date": day})
-    return labelled.selectExpr(*SCHEMAS[table], "service", "event_date")
+    days = {} if is_ingested else {"event_date": utc_day("time"), "load_date": utc_day("loaded_at")}
+    labelled = log.withColumns({"service": F.lit(SERVICES[table]), **days})
+    return labelled.selectExpr(*SCHEMAS[table], "service", "event_date", "load_date")
+
+
+def _read_log(spark: SparkSession, source: Source, table: str) -> DataFrame:
+    if isinstance(source, _OpenLogs):
+        return source[table]
+    log = _open(spark, source, table)
+    is_folder = not (isinstance(source, Mapping) or str(source).startswith(CATALOG_PREFIX))
+    has_days = is_folder and {"event_date", "load_date"} <= set(log.columns)
+    is_ingested = has_days and (_folder(spark, source, table) / INGEST_MARK).exists()
+    return as_events(log, table, is_ingested)
+
+
+def _folder(spark: SparkSession, source: str, table: str) -> Folder:
+    with_suffix = Folder(spark, str(source)) / f"{table}.parquet"
+    return with_suffix if with_suffix.exists() else Folder(spark, str(source)) / table
 
 
 def _open(spark: SparkSession, source: Source, table: str) -> DataFrame:
@@ -65,8 +85,6 @@ def _open(spark: SparkSession, source: Source, table: str) -> DataFrame:
     elif str(source).startswith(CATALOG_PREFIX):
         frame = spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{table}")
     else:
-        folder = Folder(spark, str(source))
-        with_suffix = folder / f"{table}.parquet"
-        frame = spark.read.parquet((with_suffix if with_suffix.exists() else folder / table).path)
+        frame = spark.read.parquet(_folder(spark, source, table).path)
     require_schema(frame, SCHEMAS[table], table)
     return frame

@@ -11,6 +11,7 @@ from metricloom.sources.folders import Folder
 from metricloom.sources.schemas import Schema, require_schema
 
 KEPT_VERSIONS = 3
+LAYERS = 16
 
 _DAY = "event_date="
 
@@ -21,6 +22,12 @@ def replace_partitions(rows: DataFrame, folder: Folder, *partitions: str) -> Non
     writer.partitionBy(*partitions).parquet(folder.path)
 
 
+def day_partitions(rows: DataFrame) -> list[str]:
+    """The folder names of the rows' days. Reading by these lists no other day."""
+    days = rows.select("event_date").distinct().selectExpr("string(event_date)")
+    return [_DAY + day for (day,) in days.collect()]
+
+
 @dataclass(frozen=True)
 class Bookmark:
     """How far a job has come, kept as the name of an empty folder so that one rename moves it.
@@ -59,17 +66,17 @@ class DayTable:
         names = (name for name in self.folder.names() if name.startswith(_DAY))
         return {date.fromisoformat(name.removeprefix(_DAY)) for name in names}
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Replace every day that the rows hold. If their query fails, nothing changes."""
+    def replace_days(self, rows: DataFrame, days: int | None = None) -> None:
+        """Replace each day that the rows hold, ``days`` at most. A failure changes nothing."""
         require_schema(rows, self.schema, self.folder.path)
-        by_day = spread(rows.select(*self.schema), ["event_date"])
+        by_day = spread(rows.select(*self.schema), ["event_date"], days)
         replace_partitions(by_day, self.folder, "event_date")
 
     def replace_day(self, day: date, rows: DataFrame) -> None:
         """Make the rows, all of which lie on this day, its content, even if there are none."""
         partition = self.folder / f"{_DAY}{day}"
         files = partition.names()
-        self.replace_days(rows)
+        self.replace_days(rows, days=1)
         # Every write names its files anew, so the same names mean that there were no rows.
         if partition.names() == files:
             partition.write(rows.drop("event_date").limit(0))
@@ -86,9 +93,7 @@ class DayTable:
         """
         if label <= (self.last_merge() or ""):
             return
-        # Only the names of the touched days are collected, so that no other day is even listed.
-        days = changes.selectExpr("string(event_date)").distinct().collect()
-        stored = self.folder.read(self.schema, partitions=[_DAY + day for (day,) in days])
+        stored = self.folder.read(self.schema, partitions=day_partitions(changes))
         self._staging.write(combine(stored.select(changes.columns).union(changes)))
         self._staged.advance(label)
         self._publish(label)
@@ -157,3 +162,52 @@ class SnapshotTable:
     @property
     def _bookmark(self) -> Bookmark:
         return Bookmark(self.folder / "_current")
+
+
+@dataclass(frozen=True)
+class LayeredTable:
+    """A large table of mergeable aggregates, to which a change is added without reading it.
+
+    Each change is a layer of its own, and ``combine`` reduces rows of the same key to one. Every
+    ``LAYERS``-th write folds all layers into one. Folders are reused after twice as many, which
+    bounds the storage. Readers see the last complete state at all times.
+    """
+
+    folder: Folder
+    schema: Schema
+    combine: Callable[[DataFrame], DataFrame]
+
+    def latest(self) -> str | None:
+        """The label of the last change, if there is one."""
+        return self._current()[0]
+
+    def layers(self) -> DataFrame:
+        """The stored rows, with a key once for every layer that has it."""
+        _, written = self._current()
+        live = range(max(written - 1, 0) // LAYERS * LAYERS, written)
+        return self.folder.read(self.schema, partitions=list(map(_layer, live)))
+
+    def read(self) -> DataFrame:
+        """The table, with a row per key."""
+        return self.combine(self.layers())
+
+    def add(self, label: str, changes: DataFrame) -> None:
+        """Store a change, unless this label or a later one has been added."""
+        latest, written = self._current()
+        if label <= (latest or ""):
+            return
+        require_schema(changes, self.schema, self.folder.path)
+        rows = changes.select(*self.schema)
+        if written and written % LAYERS == 0:
+            rows = self.combine(self.layers().union(rows))
+        (self.folder / _layer(written)).write(rows)
+        Bookmark(self.folder / "_current").advance(f"{label}-in-{written + 1}")
+
+    def _current(self) -> tuple[str | None, int]:
+        """The last label, and the number of changes so far."""
+        label, _, written = (Bookmark(self.folder / "_current").read() or "0").rpartition("-in-")
+        return label or None, int(written)
+
+
+def _layer(number: int) -> str:
+    return f"layer={number % (2 * LAYERS)}"

@@ -20,6 +20,7 @@ from metricloom.sources.tables import SnapshotTable, replace_partitions
 from metricloom.streaming.closing import closed_buckets
 from metricloom.streaming.landing import resumable, run_streams, stream_files, stream_log
 
+_NEEDED = ("action", "loaded_at")
 _ALERTS = {
     "metric": "string",
     "bucket_start": "timestamp",
@@ -39,6 +40,7 @@ def watch_for_anomalies(
     lookback: int = anomalies.LOOKBACK,
     grace: timedelta = GRACE,
     every: timedelta | None = None,
+    dashboard: str | None = None,
 ) -> DataFrame:
     """Judge every quarter hour from ``first_day`` on as it closes, and queue each alert once.
 
@@ -46,13 +48,13 @@ def watch_for_anomalies(
     ``send_heartbeat`` vouches for the time. Returns the alerts raised so far.
     """
     folder = Folder(spark, target)
-    heartbeats = stream_files(folder / "heartbeats", {"loaded_at": "timestamp"})
+    heartbeats = stream_files(folder / "heartbeats", {"loaded_at": "timestamp"}, ["loaded_at"])
     logs = [
-        stream_log(spark, landing, table).unionByName(heartbeats, allowMissingColumns=True)
+        stream_log(spark, landing, table, _NEEDED).unionByName(heartbeats, allowMissingColumns=True)
         for table in (FEED, MESSAGES)
     ]
     end = midnight(last_day + DAY) if last_day else None
-    detector = _Detector(folder, midnight(first_day), end, channel, iqr_factor, lookback)
+    detector = _Detector(folder, midnight(first_day), end, channel, iqr_factor, lookback, dashboard)
     writer = resumable(closed_buckets(logs, MONITORED, grace), folder, "alerts")
     run_streams([writer.foreachBatch(detector.take)], every)
     return (folder / "alerts").read(_ALERTS)
@@ -82,6 +84,7 @@ class _Detector:
     channel: str | None
     iqr_factor: float
     lookback: int
+    dashboard: str | None
 
     def take(self, batch: DataFrame, _batch_id: int) -> None:
         closed = materialize(batch)
@@ -105,9 +108,9 @@ class _Detector:
 
     def _raise(self, alerts: DataFrame, since: datetime) -> None:
         findings = alerts.select(*_ALERTS, F.lit(to_label(since)).alias("since"))
-        messages = wording.alert_messages(wording.to_channel(alerts, self.channel))
+        messages = wording.alert_messages(wording.to_channel(alerts, self.channel), self.dashboard)
         run_together(
             self.folder.spark,
             lambda: replace_partitions(findings, self.folder / "alerts", "since"),
-            lambda: Outbox(self.folder / "outbox").add(messages),
+            lambda: Outbox(self.folder / "outbox").add(messages, since),
         )

@@ -34,7 +34,7 @@ def publish_closed_buckets(
 
     Returns the buckets published so far.
     """
-    folder, feed = Folder(spark, target), stream_log(spark, landing, FEED)
+    folder, feed = Folder(spark, target), stream_log(spark, landing, FEED, SCHEMAS[FEED])
     outputs = {
         "buckets": closed_buckets([feed], _PUBLISHED, grace).where("row_count > 0"),
         "late": feed.where(missed_bucket(grace)).select(*SCHEMAS[FEED]),

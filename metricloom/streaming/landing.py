@@ -1,30 +1,67 @@
 """Read the logs as file streams, and run streaming queries."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from metricloom.sources.folders import Folder
 from metricloom.sources.readers import as_events
 from metricloom.sources.schemas import FEED, MESSAGES, SCHEMAS, Schema, ddl
 
+# What a column of each type reads as in a file that lacks it. Null would look like real data.
+_ABSENT = {
+    "bigint": "-8070450532247928833L",
+    "int": "-2023406815",
+    "string": "'<absent from the file>'",
+    "timestamp": "TIMESTAMP '1901-02-03 04:05:06.070809Z'",
+}
 
-def stream_files(folder: Folder, schema: Schema) -> DataFrame:
-    """The rows of all Parquet files that appear anywhere under the folder."""
-    reader = folder.spark.readStream.schema(ddl(schema)).option("recursiveFileLookup", "true")
-    return reader.parquet(folder.create().path)
 
+def stream_files(
+    folder: Folder, schema: Schema, needed: Collection[str], batch_bytes: int | None = None
+) -> DataFrame:
+    """The rows of all Parquet files that appear anywhere under the folder.
 
-def stream_log(spark: SparkSession, landing: str, table: str) -> DataFrame:
-    """One log as a stream of events."""
-    return as_events(stream_files(Folder(spark, landing) / table, SCHEMAS[table]), table)
+    The stream fails on a file that lacks a ``needed`` column, and so saves nothing of its batch.
+    ``batch_bytes`` cuts a backlog into batches of about that size; all files are still read.
+    """
+    fields, checks = StructType.fromDDL(ddl(schema)), []
+    for name in (name for name in schema if name in needed):
+        absent = _ABSENT[schema[name]]
+        fields[name].metadata = {"EXISTS_DEFAULT": absent}
+        complaint = f"'{name} is missing in ' || _metadata.file_path"
+        checks.append(f"assert_true({name} IS DISTINCT FROM {absent}, {complaint}) IS NULL")
+    reader = folder.spark.readStream.schema(fields).option("recursiveFileLookup", "true")
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    checked = reader.parquet(folder.create().path).where(" AND ".join(checks))
+    # New metadata keeps the defaults out of the tables that are written from these rows.
+    return checked.select(*(F.col(name).alias(name, metadata={"landed": True}) for name in schema))
+
+
+def stream_log(
+    spark: SparkSession,
+    landing: str,
+    table: str,
+    needed: Collection[str],
+    batch_bytes: int | None = None,
+) -> DataFrame:
+    """One log as a stream of events. Its files need ``user_id``, ``time`` and what is named."""
+    folder, needed = Folder(spark, landing) / table, {"user_id", "time", *needed}
+    return as_events(stream_files(folder, SCHEMAS[table], needed, batch_bytes), table)
 
 
-def stream_events(spark: SparkSession, landing: str) -> DataFrame:
+def stream_events(
+    spark: SparkSession, landing: str, needed: Collection[str], batch_bytes: int | None = None
+) -> DataFrame:
     """Both logs as one stream of events."""
-    feed, messages = (stream_log(spark, landing, table) for table in (FEED, MESSAGES))
+    feed, messages = (
+        stream_log(spark, landing, table, needed, batch_bytes) for table in (FEED, MESSAGES)
+    )
     return feed.unionByName(messages, allowMissingColumns=True)
 
 

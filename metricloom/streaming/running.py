@@ -1,153 +1,244 @@
 """Tables that stay current as events arrive, in any order and however late.
 
-No row is ever too late here, so the state grows with the ids seen. It is keyed by id and so
-spreads evenly, and ``session.SETTINGS`` keeps it in RocksDB and off the executors' heap.
+No row is ever too late here, so what has been seen must be remembered for good. It lies in Parquet
+tables under the target and not in stream state, and a batch writes only for the ids that it holds.
+With ``batch_bytes``, a backlog is taken in batches of about that size.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.functions.clock import bucket_start
 from metricloom.operators import audience, experiments, kpis
+from metricloom.operators.experiments import CLICKS, CTR_SUMS, Comparisons
 from metricloom.operators.filters import with_city
+from metricloom.operators.layout import broadcast_if_small
 from metricloom.operators.metrics import (
     ACTIVE_POSTS,
     ENGAGEMENT,
     FEED_USERS,
     MONITORED,
     Metrics,
-    once_per_id,
+    measure,
+    measure_per_id,
     sum_by,
 )
 from metricloom.sources.folders import Folder, materialize
 from metricloom.sources.readers import Source, read_table
+from metricloom.sources.results import run_together
 from metricloom.sources.schemas import FEED
-from metricloom.sources.tables import DayTable, SnapshotTable
+from metricloom.sources.tables import (
+    Bookmark,
+    DayTable,
+    LayeredTable,
+    SnapshotTable,
+    day_partitions,
+    replace_partitions,
+)
 from metricloom.streaming.landing import resumable, run_streams, stream_events, stream_log
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_ARM = {"experiment_id": "bigint", "arm": "string"}
+_CLICKS = dict.fromkeys(CLICKS, "bigint")
+_USER_DAY = {"exp_group": "int", "user_id": "bigint", "event_date": "date"}
+
 
 def track_bucket_metrics(
-    spark: SparkSession, landing: str, target: str, every: timedelta | None = None
+    spark: SparkSession,
+    landing: str,
+    target: str,
+    every: timedelta | None = None,
+    batch_bytes: int | None = None,
 ) -> DayTable:
     """Keep the five monitored metrics of every quarter hour current. Returns their table."""
     keys = {"event_date": "date", "bucket_start": "timestamp"}
     table = DayTable(Folder(spark, target), keys | dict.fromkeys(MONITORED, "bigint"))
-    events = stream_events(spark, landing).withColumn("bucket_start", bucket_start("time"))
-    _upsert_metrics(events, list(keys), MONITORED, table, every)
+    events = stream_events(spark, landing, ["action"], batch_bytes)
+    counter = _MetricCounter(table, list(keys), MONITORED)
+    _run(events.withColumn("bucket_start", bucket_start("time")), table, counter.take, every)
     return table
 
 
 def track_daily_feed_kpis(
-    spark: SparkSession, landing: str, target: str, every: timedelta | None = None
+    spark: SparkSession,
+    landing: str,
+    target: str,
+    every: timedelta | None = None,
+    batch_bytes: int | None = None,
 ) -> DayTable:
     """Keep every city's daily feed KPIs current. Returns their table."""
     keys = {"city_id": "bigint", "event_date": "date"}
     metrics = {"dau": FEED_USERS, "active_posts": ACTIVE_POSTS, **ENGAGEMENT}
     schema = keys | dict.fromkeys(metrics, "bigint") | {"ctr": "double"}
     table = DayTable(Folder(spark, target), schema)
-    feed = with_city(stream_log(spark, landing, FEED))
-    _upsert_metrics(feed, list(keys), metrics, table, every, derive=kpis.with_reported_ctr)
+    feed = stream_log(spark, landing, FEED, ["action", "post_id", "city_id"], batch_bytes)
+    counter = _MetricCounter(table, list(keys), metrics, kpis.with_reported_ctr)
+    _run(with_city(feed), table, counter.take, every)
     return table
 
 
 def track_new_users(
-    spark: SparkSession, landing: str, target: str, every: timedelta | None = None
+    spark: SparkSession,
+    landing: str,
+    target: str,
+    every: timedelta | None = None,
+    batch_bytes: int | None = None,
 ) -> SnapshotTable:
     """Keep each service's new users per day current. Returns their table.
 
     A user moves to an earlier day when an older event of theirs turns up.
     """
-    schema = {"service": "string", "event_date": "date", "new_users": "bigint"}
-    table = SnapshotTable(Folder(spark, target), schema)
-    starts = audience.first_days(stream_events(spark, landing))
-    _summarize_users(starts, audience.count_new_users, table, every)
+    keys = {"service": "string", "event_date": "date"}
+    table = SnapshotTable(Folder(spark, target), keys | {"new_users": "bigint"})
+    users = LayeredTable(table.folder / "_users", keys | {"user_id": "bigint"}, audience.first_days)
+    summary = _UserSummary(
+        table, list(keys), users, lambda starts: starts.selectExpr(*keys, "1L AS new_users")
+    )
+
+    def take(events: DataFrame, batch: int) -> None:
+        summary.update(_label(batch), audience.first_days(events))
+
+    _run(stream_events(spark, landing, [], batch_bytes), table, take, every)
     return table
 
 
 def track_experiments(
-    spark: SparkSession, landing: str, target: str, source: Source, every: timedelta | None = None
+    spark: SparkSession,
+    landing: str,
+    target: str,
+    source: Source,
+    every: timedelta | None = None,
+    batch_bytes: int | None = None,
 ) -> SnapshotTable:
     """Keep the size and CTR of every experiment arm current. Returns their table.
 
-    The experiments are read from ``source`` at each start. One that is added later counts the
-    events that land from then on.
+    The experiments are read from ``source`` at each start. If one was added, changed or removed,
+    the table is first made anew from the users' daily clicks, which are kept for this.
     """
-    schema = {
-        "experiment_id": "bigint",
-        "arm": "string",
-        **dict.fromkeys(("users", "likes", "views"), "bigint"),
-        **dict.fromkeys(("global_ctr", "mean_ctr", "sd_ctr"), "double"),
-    }
-    table = SnapshotTable(Folder(spark, target), schema)
-    compared = experiments.Comparisons.of(read_table(spark, source, "experiments"))
-    units = compared.units(stream_log(spark, landing, FEED))
-    arm = [*compared.keys, "arm"]
-    _summarize_users(units, lambda rows: experiments.pooled(rows, arm), table, every)
+    statistics = dict.fromkeys(("global_ctr", "mean_ctr", "sd_ctr"), "double")
+    schema = _ARM | {"users": "bigint"} | _CLICKS | statistics | CTR_SUMS
+    table, arm = SnapshotTable(Folder(spark, target), schema), list(_ARM)
+    compared = Comparisons.of(materialize(read_table(spark, source, "experiments")))
+    edition, history = _edition(compared, table.folder), table.folder / "_clicks"
+    add_up = partial(sum_by, keys=[*arm, "user_id"], counters=list(CLICKS))
+    unit = _ARM | {"user_id": "bigint"} | _CLICKS
+    users = LayeredTable(table.folder / "_users" / edition, unit, add_up)
+    shares = partial(experiments.arm_shares, keys=arm)
+    summary = _UserSummary(table, arm, users, shares, experiments.with_arm_statistics)
+
+    def units(clicks: DataFrame) -> DataFrame:
+        return add_up(compared.arms.join_on(clicks, "exp_group"))
+
+    def take(feed: DataFrame, batch: int) -> None:
+        clicks = (history / f"batch={batch}").write(measure(feed, list(_USER_DAY), CLICKS))
+        summary.update(f"{_label(batch)}.{edition}", units(clicks))
+
+    last_batch, _, last_edition = (table.latest() or f".{edition}").partition(".")
+    if last_edition != edition:
+        stored = history.read(_USER_DAY | _CLICKS | {"batch": "bigint"})
+        summary.rebuild(f"{last_batch}.{edition}", units(stored.where(f"batch <= {last_batch}")))
+    _run(stream_log(spark, landing, FEED, ["action", "exp_group"], batch_bytes), table, take, every)
     return table
 
 
-def _summarize_users(
-    users: DataFrame, summarize: Transform, table: SnapshotTable, every: timedelta | None
-) -> None:
-    """Publish a small summary of a per-user aggregate after each batch.
+@dataclass(frozen=True)
+class _MetricCounter:
+    """Adds a batch's events, and the ids that are new to their key, to the days they touch.
 
-    A user's new events can take back what they added before, so the summary is made afresh
-    from the state. Each executor reduces its own share, and no old event is read again.
+    The ids seen so far are stored by day and batch. A batch reads its own days only, and ignores
+    what an earlier attempt of it has left, so a retry finds the same ids new.
     """
 
-    def publish(state: DataFrame, batch: int) -> None:
-        # A batch must run even if it was published before, or its state would not be saved.
-        table.publish(_label(batch), materialize(summarize(state)))
-
-    writer = resumable(users, table.folder, "users").outputMode("complete")
-    run_streams([writer.foreachBatch(publish)], every)
-
+    table: DayTable
+    keys: Sequence[str]
+    metrics: Metrics
+    derive: Transform = lambda rows: rows
+
+    def take(self, events: DataFrame, batch: int) -> None:
+        folder, keys = self.table.folder, [*self.keys, "service", "id_column"]
+        per_id = (folder / "_batch" / "ids").write(measure_per_id(events, keys, self.metrics))
+        sighting = [*keys, "counted_id"]
+        schema = dict(per_id.select(sighting).dtypes) | {"batch": "bigint"}
+        seen = (folder / "_seen").read(schema, day_partitions(per_id)).where(F.col("batch") < batch)
+        unseen = per_id.where("counted_id IS NOT NULL").join(seen, sighting, "left_anti")
+        new_ids = (folder / "_batch" / "new").write(unseen)
+
+        distinct = [name for name, metric in self.metrics.items() if metric.distinct]
+        firsts = new_ids.selectExpr(*self.keys, *(f"bigint({n} > 0) AS {n}" for n in distinct))
+        additions = per_id.drop(*distinct).unionByName(firsts, allowMissingColumns=True)
+        by_day = new_ids.select(sighting).hint("rebalance", "event_date")
+        remembered = by_day.withColumn("batch", F.lit(batch))
+        run_together(
+            folder.spark,
+            lambda: replace_partitions(remembered, folder / "_seen", "event_date", "batch"),
+            lambda: self.table.merge(_label(batch), materialize(self._sum(additions)), self._sum),
+        )
+
+    def _sum(self, rows: DataFrame) -> DataFrame:
+        counters = list(self.metrics)
+        return self.derive(sum_by(rows.fillna(0, counters), self.keys, counters))
+
+
+@dataclass(frozen=True)
+class _UserSummary:
+    """Keeps sums over users current, although new events can take back what a user added before.
+
+    ``shares`` turns the rows of ``users`` into ``keys`` and counters, of which the first counts
+    the users. A batch subtracts the old shares of the users that it touches and adds their new
+    ones. The summary is published before their rows change, so a retry cannot count them twice.
+    """
 
-def _upsert_metrics(
+    table: SnapshotTable
+    keys: Sequence[str]
+    users: LayeredTable
+    shares: Transform
+    derive: Transform = lambda rows: rows
+
+    def update(self, label: str, changes: DataFrame) -> None:
+        changes = (self.table.folder / "_batch").write(changes)
+        touched = broadcast_if_small(changes.select("user_id"))
+        stored = self.users.layers().join(touched, "user_id", "left_semi")
+        old = self.shares(self.users.combine(stored))
+        new = self.shares(self.users.combine(stored.unionByName(changes)))
+        undone = old.withColumns({name: -F.col(name) for name in old.drop(*self.keys).columns})
+        self._publish(label, self.table.read().select(new.columns).union(undone).union(new))
+        self.users.add(label, changes)
+
+    def rebuild(self, label: str, rows: DataFrame) -> None:
+        """Start an empty table of users with these rows, and replace the summary."""
+        self.users.add(label, rows)
+        self._publish(label, self.shares(self.users.layers()))
+
+    def _publish(self, label: str, shares: DataFrame) -> None:
+        counters = shares.drop(*self.keys).columns
+        totals = sum_by(shares, self.keys, counters).where(F.col(counters[0]) > 0)
+        self.table.publish(label, self.derive(totals))
+
+
+def _edition(compared: Comparisons, folder: Folder) -> str:
+    """A number that goes up whenever the experiments' groups or days differ from the last start."""
+    (checksum,) = compared.arms.rows.selectExpr("bit_xor(xxhash64(*))").first()
+    bookmark = Bookmark(folder / "_edition")
+    number, _, known = (bookmark.read() or "0").partition("_")
+    if known != str(checksum):
+        number = f"{int(number) + 1:06d}"
+        bookmark.advance(f"{number}_{checksum}")
+    return number
+
+
+def _run(
     events: DataFrame,
-    keys: Sequence[str],
-    metrics: Metrics,
-    table: DayTable,
+    table: DayTable | SnapshotTable,
+    take: Callable[[DataFrame, int], None],
     every: timedelta | None,
-    derive: Transform = lambda rows: rows,
 ) -> None:
-    """Add each batch's events, and the ids that are new to their key, to the days they touch."""
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return derive(sum_by(rows, keys, list(metrics)))
-
-    def merge(additions: DataFrame, batch: int) -> None:
-        table.merge(_label(batch), materialize(add_up(additions)), add_up)
-
-    plain = [f"if({m.where}, 1, 0) AS {name}" for name, m in metrics.items() if not m.distinct]
-    new_ids = _new_ids(events, keys, {name: m for name, m in metrics.items() if m.distinct})
-    additions = events.selectExpr(*keys, *plain).unionByName(new_ids, allowMissingColumns=True)
-    writer = resumable(additions.fillna(0, list(metrics)), table.folder, "metrics")
-    run_streams([writer.outputMode("update").foreachBatch(merge)], every)
-
-
-def _new_ids(events: DataFrame, keys: Sequence[str], metrics: Metrics) -> DataFrame:
-    """A 1 under its distinct metric for each id, in the batch that first shows it for a key.
-
-    The state has one small row per key and id. Unlike ``dropDuplicates``, an aggregate reduces a
-    heavy user's rows before the shuffle; unlike ``collect_set``, it never holds a key's ids in
-    one row.
-    """
-    ids = [f"if({metric.where}, {metric.distinct}, NULL)" for metric in metrics.values()]
-    # In a stream, current_timestamp() is fixed per batch, also when the batch is retried.
-    sightings = once_per_id(events, ids).withColumn("batch", F.current_timestamp())
-    touched = (
-        sightings.where("counted_id IS NOT NULL")
-        .groupBy(*keys, "id_column", "counted_id")
-        .agg((F.min("batch") == F.max("batch")).alias("is_new"))
-    )
-    marks = (f"int(id_column = {place}) AS {name}" for place, name in enumerate(metrics))
-    return touched.where("is_new").selectExpr(*keys, *marks)
+    run_streams([resumable(events, table.folder, "events").foreachBatch(take)], every)
 
 
 def _label(batch: int) -> str:

@@ -75,3 +75,34 @@ def test_a_second_run_queues_only_what_is_new(spark, tables, target):
         ("views", "duty"),
         ("views", "editors"),
     ]
+
+
+@pytest.mark.parametrize("lookback", range(1, 9))
+def test_chart_bands_are_centred_rolling_means(spark, lookback):
+    series = series_of(spark, np.random.default_rng(3).poisson(20, 30))
+    banded = anomalies.with_bands(series, lookback=lookback)
+    found = to_pandas(anomalies.with_chart_bands(banded, lookback=lookback), "bucket_start")
+    expected = found[["raw_low", "raw_up"]].rolling(lookback, center=True, min_periods=1).mean()
+    np.testing.assert_allclose(found[["chart_low", "chart_up"]], expected, atol=1e-9)
+
+
+@pytest.mark.parametrize("link", [None, "https://charts.example/feed"])
+def test_a_drill_down_names_the_segments_behind_an_alert_once(spark, tables, target, link):
+    quarters = [at("2023-08-01") + timedelta(minutes=15 * n) for n in range(96)]
+    steady = [view(1, time, os="iOS" if time < quarters[95] else "web") for time in quarters]
+    source = tables(feed_actions=steady + [view(1, quarters[95], os=None, city_id=7)] * 4)
+    for _ in range(2):
+        found = alerts.explain_alerts(
+            spark, source, target, *[day("2023-08-01")] * 2, ["os", "city_id"], "on-call", link
+        )
+    assert set(rows(found, "metric", "bucket_start")) == {("views", quarters[95])}
+    assert rows(found.drop("metric", "bucket_start")) == [
+        ("city_id", "1", 1, 1, 0, 2),
+        ("city_id", "7", 4, 0, 4, 1),
+        ("os", "iOS", 0, 1, -1, 2),
+        ("os", "unknown", 4, 0, 4, 1),
+        ("os", "web", 1, 0, 1, 2),
+    ]
+    ((channel, body),) = rows(spark.read.parquet(f"{target}/outbox"), "channel", "body")
+    ending = "city_id: 7 (+4.0)\nos: unknown (+4.0)" + (f"\n\n{link}" if link else "")
+    assert channel == "on-call" and body.endswith(ending)

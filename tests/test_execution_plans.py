@@ -5,12 +5,15 @@ import re
 import pytest
 
 from metricloom.jobs.ingest import ingest_feed
-from metricloom.operators import kpis, layout
+from metricloom.jobs.sightings import first_seen_table
+from metricloom.jobs.slices import needed_profiles
+from metricloom.operators import audience, kpis, layout
 from metricloom.operators.metrics import FEED_KPIS, measure
 from metricloom.plans import QUERIES
-from metricloom.plans.app_calendar import LAUNCH, RANKING_TEST_WEEK
+from metricloom.plans.app_calendar import LAUNCH, RANKING_TEST_WEEK, TODAY
 from metricloom.sources.readers import read_feed
 from tests.made_up import view
+from tests.results import rows
 
 ONE_PASS = (
     "aa_resample_pvalues",
@@ -77,3 +80,31 @@ def test_a_hot_key_is_split_when_its_lookup_may_not_be_broadcast(spark):
     tasks = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
     assert sum(size for _, size in tasks) == 8_000
     assert max(size for _, size in tasks) < 8_000 / 3
+
+
+def test_users_and_posts_are_sighted_in_one_pass(spark, awkward, final_plan):
+    counts = audience.id_sightings(read_feed(spark, awkward)).select("entity", "row_count")
+    assert final_plan(counts).count("FileScan") == 1
+
+
+def test_the_nightly_load_shuffles_only_the_profiles_that_it_needs(spark, awkward, final_plan):
+    above, below = final_plan(needed_profiles(spark, awkward, TODAY)).split("Exchange hash")
+    assert "LeftSemi" in below and "LeftSemi" not in above and below.count("FileScan") == 2
+
+
+def test_an_increment_reads_new_partitions_and_not_the_stored_table(spark, tables, tmp_path):
+    log, feed = str(tmp_path / "log"), [view(n, f"2023-08-0{n}") for n in (1, 2, 3)]
+    table = first_seen_table(spark, str(tmp_path / "first-seen"))
+    ingest_feed(spark, tables(feed_actions=feed[:2]), log, LAUNCH)
+    table.catch_up(read_feed(spark, log))
+    ingest_feed(spark, tables(feed_actions=feed), log, LAUNCH)
+    events = read_feed(spark, log)
+
+    # Spoiled on purpose, so that reading them would fail.
+    spoiled = [*tmp_path.rglob("load_date=2023-08-01/*/part-*"), *tmp_path.rglob("layer=0/part-*")]
+    for file in spoiled:
+        file.write_text("no longer Parquet")
+    table.catch_up(events)
+    added = spark.read.parquet(str(tmp_path / "first-seen/layer=1"))
+    assert len(spoiled) > 1
+    assert rows(added, "entity", "entity_id") == [("feed_user", 3), ("post", 1)]

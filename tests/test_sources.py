@@ -11,7 +11,7 @@ from metricloom.operators.metrics import sum_by
 from metricloom.sources.folders import Folder, materialize, work_folder
 from metricloom.sources.readers import read_events, read_feed, read_table
 from metricloom.sources.schemas import FEED, SCHEMAS, SchemaError
-from metricloom.sources.tables import KEPT_VERSIONS, Bookmark, DayTable, SnapshotTable
+from metricloom.sources.tables import KEPT_VERSIONS, Bookmark, DayTable, LayeredTable, SnapshotTable
 from tests.made_up import day, message, view
 from tests.results import assert_same_rows, data_files, rows
 
@@ -133,3 +133,26 @@ def test_snapshots_take_bounded_space_and_spare_a_slow_reader(spark, target, cou
         readers.append(table.read())
     assert len(list(Path(target).glob("version-*"))) == KEPT_VERSIONS
     assert rows(readers[-KEPT_VERSIONS]) == [(FIRST, 2)]
+
+
+def test_a_foreign_day_column_changes_nothing(spark, awkward, target):
+    local_day = F.date_add(F.to_date("loaded_at"), 1)
+    feed = read_table(spark, awkward, FEED)
+    dated = feed.withColumns({"event_date": local_day, "load_date": local_day})
+    dated.write.parquet(f"{target}/{FEED}")
+    for source in (target, {FEED: dated}):
+        assert_same_rows(read_feed(spark, source), read_feed(spark, awkward))
+
+
+def test_layers_are_folded_into_bounded_space_and_count_once(
+    spark, target, counts, crash, monkeypatch
+):
+    monkeypatch.setattr("metricloom.sources.tables.LAYERS", 2)
+    table = LayeredTable(Folder(spark, target), SCHEMA, add_up)
+    for number in range(6):
+        with crash(Bookmark, "advance"):
+            table.add(str(number), counts((FIRST, 99)))
+        for _ in range(2):
+            table.add(str(number), counts((FIRST, 1)))
+        assert rows(table.read()) == [(FIRST, number + 1)]
+    assert table.layers().count() == 2 and len(list(Path(target).glob("layer=*"))) == 4

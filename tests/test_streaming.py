@@ -3,16 +3,18 @@
 from datetime import timedelta
 from functools import partial
 from itertools import count
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from metricloom.plans import streams_sql
 from metricloom.sources.schemas import FEED, MESSAGES
-from metricloom.sources.tables import Bookmark, DayTable, SnapshotTable
+from metricloom.sources.tables import Bookmark, DayTable, LayeredTable, SnapshotTable
 from metricloom.streaming import alerting, closing, running
 from tests import made_up
-from tests.made_up import at, day, message, view
-from tests.results import ask_duckdb, assert_same_rows, rows
+from tests.made_up import action, at, clicks, day, message, view
+from tests.results import ask_duckdb, assert_same_rows, data_files, rows
 
 DAY = day("2023-08-01")
 QUARTERS = [at(DAY) + timedelta(minutes=15 * n) for n in range(20)]
@@ -116,3 +118,52 @@ def test_alerts_use_the_baseline_from_before_a_crash_and_are_sent_once(spark, la
     assert alerts == [(QUARTERS[8], "views", 2), *((QUARTERS[12], name, 0) for name in silent)]
     outbox = spark.read.parquet(f"{target}/outbox")
     assert rows(outbox, "period_start", "subject") == [alert[:2] for alert in alerts]
+
+
+def test_a_batch_of_one_row_writes_one_user_also_after_a_crash(spark, land, target, crash):
+    running.track_new_users(spark, land(feed_actions=[view(n, DAY) for n in range(50)]), target)
+    first_layer = data_files(f"{target}/_users")
+    with crash(LayeredTable, "add"):
+        running.track_new_users(spark, land(feed_actions=[view(7, "2023-07-01")]), target)
+    table = running.track_new_users(spark, land(), target)
+    assert rows(table.read(), "event_date", "new_users") == [(day("2023-07-01"), 1), (DAY, 49)]
+    assert rows(spark.read.parquet(f"{target}/_users/layer=1"), "user_id") == [(7,)]
+    assert first_layer < data_files(f"{target}/_users")
+
+
+def test_a_batch_reads_the_seen_ids_of_its_own_days_only(spark, land, target):
+    running.track_bucket_metrics(spark, land(feed_actions=[view(1, DAY)]), target)
+    (other_day,) = Path(target, "_seen").rglob("part-*")
+    # Spoiled on purpose, so that reading it would fail.
+    other_day.write_text("no longer Parquet")
+    for _ in range(2):
+        land(feed_actions=[view(1, "2023-08-02")])
+    table = running.track_bucket_metrics(spark, land(), target, batch_bytes=1)
+    assert rows(table.read(), "feed_users", "views") == [(1, 1), (1, 2)]
+    assert int(table.last_merge()) == 2 and not list(Path(target).rglob("state"))
+
+
+def test_an_experiment_added_or_changed_later_counts_all_events(spark, tables, land, target):
+    feed = [*clicks(1, "2023-08-01", [(1, 3)] * 5), *clicks(2, "2023-08-02", [(0, 1), (1, 2)])]
+    first, second = (1, None, "ab", DAY, DAY, 1, 2), (2, None, "ab", DAY, None, 1, 2)
+    running.track_experiments(spark, land(feed_actions=feed), target, tables(experiments=[first]))
+    changed = tables(experiments=[(1, *second[1:]), second])
+    landing = land(feed_actions=clicks(2, "2023-08-03", [(2, 1)]))
+    arms = running.track_experiments(spark, landing, target, changed).read()
+    expected = [("control", 5, 1 / 3, 0), ("test", 2, 0.75, 0.125**0.5)]
+    for number in (1, 2):
+        found = rows(arms.where(arms.experiment_id == number), "arm", "users", "mean_ctr", "sd_ctr")
+        assert found == list(map(pytest.approx, expected))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [running.track_bucket_metrics, partial(alerting.watch_for_anomalies, first_day=DAY)],
+    ids=["running", "closing"],
+)
+def test_a_file_that_lacks_a_needed_column_is_refused(spark, land, target, job):
+    landing = land(feed_actions=[view(1, DAY), action(2, None, DAY)])
+    (sound,) = Path(landing, FEED).iterdir()
+    pq.write_table(pq.read_table(sound).drop_columns("action"), sound.with_name("cut.parquet"))
+    with pytest.raises(Exception, match="action is missing in .*cut.parquet"):
+        job(spark, landing, target)
