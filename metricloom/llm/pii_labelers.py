@@ -92,6 +92,7 @@ def _matching(pattern: str, otherwise: bool | None = False) -> Callable[[Column]
 
 
 _DIGIT = "[0-9]"
+_CARD_CUES = "amex card carte karte kreditkarte mastercard tarjeta visa"
 _PHONE_CUES = "call cell fax mobile phone tel telefon teléfono telephone téléphone"
 _NOTHING = "(?!)"
 
@@ -121,7 +122,7 @@ KINDS = (
         _DIGIT,
         _is_card,
         r"^(?:4\d{3}|5[1-5]\d\d|6011)(?:[\x20-]\d{4}){3}$|^3[47]\d\d[\x20-]\d{6}[\x20-]\d{5}$",
-        "amex card carte karte kreditkarte mastercard tarjeta visa",
+        _CARD_CUES,
         is_base=True,
     ),
     Kind(
@@ -133,6 +134,8 @@ KINDS = (
         _PHONE_CUES,
         is_base=True,
     ),
+    # A card number that the base pattern runs together with the digits beside it.
+    Kind("likely_card", r"\d(?<![\w.].)\d{14,15}(?!\w)", _DIGIT, _is_card, _NOTHING, _CARD_CUES),
     Kind(
         "local_phone",
         r"[(0-9](?<![\w+].)\d{1,4}\)?[\x20./-]\d{2,4}(?:[\x20.-]\d{2,4}){1,3}(?!\d)",
