@@ -20,15 +20,13 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricloom.llm.frames import require
+from metricloom.llm.frames import ARROW_BATCH_BYTES, limit_arrow_batches, require
 from metricloom.llm.kernels import arrays
 from metricloom.llm.kernels.byte_pairs import UNASSIGNED, Codec, merge_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # How the vocabulary of that file cuts a text into words, which are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Bytes of text whose distinct words are merged together.
-BATCH_BYTES = 12 << 20
 
 
 @dataclass(frozen=True)
@@ -73,10 +71,9 @@ def encode(documents: DataFrame, tokenizer: Tokenizer, and_decode: bool = False)
     @F.arrow_udf(", ".join(f"{name} {dtype}" for name, dtype in fields.items()))
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         with open_codec() as codec:
-            for encoded in map(codec.encode, arrays.in_steps(batches, BATCH_BYTES)):
-                for token_ids in arrays.lists_in_steps([encoded]):
-                    decoded = {"decoded": codec.decode(token_ids)} if and_decode else {}
-                    yield arrays.as_struct(token_ids=token_ids, **decoded)
+            for token_ids in map(codec.encode, arrays.in_steps(batches, ARROW_BATCH_BYTES)):
+                decoded = {"decoded": codec.decode(token_ids)} if and_decode else {}
+                yield arrays.as_struct(token_ids=token_ids, **decoded)
 
     packed = documents.withColumn("token_ids", encode_texts(F.make_valid_utf8("text")))
     return packed.withColumns({name: F.col(f"token_ids.{name}") for name in fields})
@@ -106,7 +103,8 @@ def too_new_characters() -> str:
     """
     ranks = {bytes([byte]): byte for byte in range(256)}
     probe = tiktoken.Encoding("", pat_str=r"\p{Cn}", mergeable_ranks=ranks, special_tokens={})
-    known = regex.sub(r"\p{C}+", "", "".join(map(chr, range(sys.maxunicode + 1))))
+    every = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    known = regex.sub(r"\p{C}+", "", every)
     unknown = probe.decode(probe.encode_ordinary(known + UNASSIGNED))
     firsts, lengths = arrays.runs(np.array([ord(one) - at for at, one in enumerate(unknown)]))
     spans = (f"{unknown[first]}-{unknown[first + n - 1]}" for first, n in zip(firsts, lengths))
@@ -115,6 +113,7 @@ def too_new_characters() -> str:
 
 def _shipped(frame: DataFrame, tokenizer: Tokenizer) -> Callable[[], Codec]:
     """Broadcast the vocabulary, whose size is fixed, so that executors need not see its file."""
+    limit_arrow_batches(frame)
     parts = tokenizer.ranks, tokenizer.merges, tokenizer.pattern, too_new_characters()
     shipped = frame.sparkSession.sparkContext.broadcast(parts)
     return lambda: Codec(*shipped.value)

@@ -17,7 +17,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricloom.llm.frames import ROW_KEY, document_key, match_documents, require, store
+from metricloom.llm.frames import (
+    ROW_KEY,
+    document_key,
+    limit_arrow_batches,
+    match_documents,
+    require,
+    store,
+)
 from metricloom.llm.kernels import probes
 from metricloom.operators.layout import join_lookup
 
@@ -77,6 +84,7 @@ def _overlaps(
     require(0 < containment <= 1, "containment must be above 0 and at most 1")
     require(passage_words is None or passage_words > 0, "passage_words must be positive")
     require(shingle_words > 0, "shingle_words must be positive")
+    limit_arrow_batches(documents)
     texts = documents.select(document_key(documents).alias("key"), "text")
     passages = store(_passages(benchmark, passage_words), "passages")
     sizes, reach, passage_rows = passages.selectExpr(

@@ -10,6 +10,7 @@ from metricloom.sources.folders import work_folder
 
 ROW_KEY = "struct<no_id: boolean, id: bigint, content: bigint>"
 SALTS = 1024
+ARROW_BATCH_BYTES = 2 << 20
 
 
 def row_key(identifier: Column, *content: Column) -> Column:
@@ -34,6 +35,16 @@ def store(frame: DataFrame, name: str) -> DataFrame:
     return work_folder(frame.sparkSession, name).write(frame)
 
 
+def limit_arrow_batches(frame: DataFrame) -> None:
+    """Lower the session's limit on the bytes that go to Python at once, if it is higher.
+
+    By default a batch of texts takes up to 64 MB, several times over and outside the heap.
+    """
+    spark = frame.sparkSession
+    if spark._jconf.arrowMaxBytesPerBatch() > ARROW_BATCH_BYTES:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+
+
 def match_documents(documents: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """Join documents to a stored table of ``key``, without moving the texts if it is small."""
     return documents.join(broadcast_if_small(keys), document_key(documents) == keys["key"], how)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.llm import linking
-from metricloom.llm.frames import document_key, match_documents, require, store
+from metricloom.llm.frames import document_key, limit_arrow_batches, match_documents, require, store
 from metricloom.llm.kernels import arrays, minhash
 from metricloom.llm.linking import SKETCH, Similarity
 
@@ -89,6 +89,7 @@ def _classes(
 ) -> DataFrame:
     require(0 < threshold <= 1 and 0 < recall < 1, "threshold and recall must be shares")
     require(size > 0 and trees > 0, "shingle_words and trees must be positive")
+    limit_arrow_batches(documents)
     depth, texts = matched_depth(threshold, trees, recall), documents.select("doc_id", "text")
     rows = store(_signed(texts, size, trees, depth, seed), "signatures")
     items = linking.collapse_copies(rows)

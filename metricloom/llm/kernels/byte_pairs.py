@@ -50,6 +50,7 @@ LONGEST_QUERIED_WORD = 128
 UNASSIGNED = "\uffff"
 # Rows per query, which bounds DuckDB's memory.
 _QUERY_ROWS = 1 << 18
+_REMEMBERED_BYTES = 16 << 20
 
 
 def merge_table(ranks: Mapping[bytes, int]) -> pa.Table:
@@ -68,6 +69,7 @@ class Codec:
 
     def __init__(self, ranks: Mapping[bytes, int], merges: pa.Table, pattern: str, too_new: str):
         self.ranks, self.pattern, self.too_new = ranks, regex.compile(pattern), too_new
+        self.known_phrases, self.known_words = _Memory(), _Memory()
         self.byte_tokens = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self.database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         tokens, spellings = pa.array(ranks.values(), pa.int32()), list(ranks)
@@ -81,9 +83,8 @@ class Codec:
         self.database.close()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The token ids of each text. What repeats among the texts is split and merged once."""
-        phrases = _cut_before_spaces(texts)
-        return _encode_distinct(phrases, self._encode_phrases)
+        """The token ids of each text. What has been split or merged before is looked up."""
+        return self.known_phrases.encode(_cut_before_spaces(texts), self._encode_phrases)
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
         """The bytes that each list of ids spells; null for a list with an unknown id."""
@@ -101,17 +102,21 @@ class Codec:
         return pa.array(list(map(b"".join, pieces)), pa.binary(), mask=known < counts)
 
     def _encode_phrases(self, phrases: pa.Array) -> pa.ListArray:
-        words = pa.concat_arrays(map(self._split, arrays.in_steps([phrases])))
-        return _encode_distinct(words, self._encode_words)
+        words = pa.concat_arrays(map(self._split, arrays.in_steps([phrases], _QUERY_ROWS)))
+        return self.known_words.encode(words, self._encode_words)
 
     def _split(self, texts: pa.Array) -> pa.ListArray:
         """The words of each text. A character that is ``too_new`` splits like an unassigned one."""
-        words = [self.pattern.findall(text) for text in texts.to_pylist()]
-        for row in np.flatnonzero(pc.match_substring_regex(texts, self.too_new)):
-            text = texts[row].as_py()
-            masked = self.pattern.finditer(regex.sub(self.too_new, UNASSIGNED, text))
-            words[row] = [text[word.start() : word.end()] for word in masked]
-        return pa.array(words, pa.list_(pa.string()))
+        words, ends = [], [0]
+        is_unusual = pc.match_substring_regex(texts, self.too_new)
+        for text, has_new in zip(np.asarray(texts), np.asarray(is_unusual).tolist()):
+            if has_new:
+                masked = self.pattern.finditer(regex.sub(self.too_new, UNASSIGNED, text))
+                words += [text[word.start() : word.end()] for word in masked]
+            else:
+                words += self.pattern.findall(text)
+            ends.append(len(words))
+        return pa.ListArray.from_arrays(ends, pa.array(words, pa.string()))
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         steps = arrays.in_steps([words.cast(pa.binary())], _QUERY_ROWS)
@@ -120,7 +125,7 @@ class Codec:
     def _merge(self, words: pa.Array) -> pa.ListArray:
         """The tokens of each word. One that is a token itself needs no merging."""
         data, offsets = arrays.text_bytes(words)
-        lengths, spellings = np.diff(offsets), words.to_pylist()
+        lengths, spellings = np.diff(offsets), np.asarray(words)
         whole = np.array([self.ranks.get(word, -1) for word in spellings], np.int32)
         slots = np.full(len(data), -1, np.int32)
         slots[offsets[:-1]] = whole
@@ -153,6 +158,30 @@ class Codec:
         return pa.table(self.database.sql(query))
 
 
+class _Memory:
+    """The tokens of the strings encoded so far. When it is full, it starts afresh."""
+
+    def __init__(self):
+        self.strings, self.tokens = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+
+    def encode(self, parts: pa.ListArray, encode: Callable[[pa.Array], pa.Array]) -> pa.ListArray:
+        """Per row, the tokens of its strings end to end. ``encode`` sees each new one once."""
+        if self.strings.nbytes + self.tokens.nbytes > _REMEMBERED_BYTES:
+            self.strings, self.tokens = self.strings[:0], self.tokens[:0]
+        distinct = parts.values.dictionary_encode()
+        matches = np.asarray(pc.index_in(self.strings, distinct.dictionary).fill_null(-1))
+        places = np.full(len(distinct.dictionary), -1, np.int32)
+        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        if len(new := distinct.dictionary.filter(places < 0)):
+            places[places < 0] = len(self.strings) + np.arange(len(new))
+            self.strings = pa.concat_arrays([self.strings, new])
+            self.tokens = pa.concat_arrays([self.tokens, encode(new)])
+        # Arrow's allocator would hold on to every earlier size of the two arrays.
+        pa.default_memory_pool().release_unused()
+        tokens = self.tokens.take(places).take(distinct.indices)
+        return pa.ListArray.from_arrays(tokens.offsets.take(parts.offsets), tokens.values)
+
+
 def merge_from_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """The tokens that the recursive query would give a word, in n log n steps."""
     ends = {start: start + 1 for start in range(len(word))}
@@ -185,12 +214,3 @@ def _cut_before_spaces(texts: pa.Array) -> pa.ListArray:
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     phrases = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     return arrays.as_lists(np.diff(np.searchsorted(cuts, offsets.astype(np.int32))), phrases)
-
-
-def _encode_distinct(parts: pa.ListArray, encode: Callable[[pa.Array], pa.Array]) -> pa.ListArray:
-    """Per row, the tokens of its parts end to end. ``encode`` sees each distinct part once."""
-    distinct = parts.values.dictionary_encode()
-    if not len(distinct):
-        return pa.array([[]] * len(parts), pa.list_(pa.int32()))
-    tokens = encode(distinct.dictionary).take(distinct.indices)
-    return pa.ListArray.from_arrays(tokens.offsets.take(parts.offsets), tokens.values)
