@@ -5,10 +5,12 @@ All grades share the weights behind the score. It is fitted in memory, on a boun
 
 from collections import deque
 from collections.abc import Callable
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
+from metricloom.llm.kernels import arrays
 from metricloom.llm.kernels.features import Features
 
 # A weak pull on the thresholds, which keeps them finite when a grade has no example.
@@ -99,22 +101,24 @@ def _rescaled(
     Manning 2012), less two standard errors. A rare insult may then weigh much, while the millions
     of words that were seen once or twice get no weight to overfit with.
     """
-    seen = np.flatnonzero(np.bincount(examples.buckets))
-    place = np.zeros(seen[-1] + 1, np.int32)
-    place[seen] = np.arange(len(seen))
-    columns = place[examples.buckets]
-    entry_grades = np.repeat(grades.astype(np.int16), examples.sizes)
-    totals, scales = np.bincount(columns), np.zeros(len(seen))
+    ends = arrays.offsets_of(examples.sizes)
+    rows = [slice(start, end) for start, end in pairwise(ends)]
+    counts = np.zeros((levels, examples.buckets.max() + 1), np.min_scalar_type(len(rows)))
+    for row, grade in zip(rows, grades):
+        counts[grade, examples.buckets[row]] += 1
+    seen = np.flatnonzero(counts.sum(axis=0, dtype=counts.dtype) > 1)
+    counts, scales = counts[:, seen].astype(float), np.zeros(len(seen))
     for level in range(1, levels):
-        above = np.bincount(columns[entry_grades >= level], minlength=len(seen))
-        share = (above.sum() + 1) / (totals.sum() + 2)
-        high, low = above + 0.5 / (1 - share), totals - above + 0.5 / share
+        share = (counts[level:].sum() + 1) / (counts.sum() + 2)
+        high = counts[level:].sum(axis=0) + 0.5 / (1 - share)
+        low = counts[:level].sum(axis=0) + 0.5 / share
         ratio = np.abs(np.log(high / low * (1 - share) / share))
         scales = np.maximum(scales, ratio - 2 * np.sqrt(1 / high + 1 / low))
 
-    telling = scales > 0
-    kept = telling[columns]
-    sizes = np.diff(np.searchsorted(np.flatnonzero(kept), np.cumsum(examples.sizes)), prepend=0)
-    values = examples.values[kept] * scales[columns[kept]]
-    matrix = Features(sizes, (np.cumsum(telling) - 1)[columns[kept]], values)
-    return seen[telling], scales[telling], matrix
+    telling, scales = seen[scales > 0], scales[scales > 0]
+    is_telling = np.zeros(examples.buckets.max() + 1, bool)
+    is_telling[telling] = True
+    kept = np.flatnonzero(is_telling[examples.buckets])
+    columns = np.searchsorted(telling, examples.buckets[kept])
+    sizes = np.diff(np.searchsorted(kept, ends))
+    return telling, scales, Features(sizes, columns, examples.values[kept] * scales[columns])

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.llm import ordinal
-from metricloom.llm.frames import require, store
+from metricloom.llm.frames import limit_arrow_batches, require, store
 from metricloom.llm.kernels import arrays
 from metricloom.llm.kernels.features import BUCKET_BITS, Features, featurize
 from metricloom.llm.ordinal import OrdinalModel
@@ -54,6 +54,7 @@ def fit_quality_model(
     and the model gives them all the top grade.
     """
     require(levels > 1 and penalty > 0, "levels must be 2 or more, and the penalty positive")
+    limit_arrow_batches(documents)
     rated = ratings.select("doc_id", "grade").where(F.col("grade").isin(*range(levels)))
     present = rated.join(documents.select("doc_id"), "doc_id", "left_semi").distinct()
     drawn = present.orderBy(F.xxhash64("doc_id", "grade")).limit(max_examples)
@@ -67,10 +68,9 @@ def fit_quality_model(
     if not len(fitting):
         return OrdinalModel(np.zeros(0, np.int64), np.zeros(0), (-np.inf,) * (levels - 1))
     sample = examples.select("draw", "grade", "own.*").where(F.col("draw") <= int(fitting[-1]))
-    table = sample.where("size(buckets) > 0").dropDuplicates(["draw"]).toArrow().sort_by("draw")
-    buckets, values = (table[name].combine_chunks() for name in ("buckets", "values"))
-    matrix = Features(*map(np.asarray, (buckets.value_lengths(), buckets.values, values.values)))
-    return ordinal.fit(matrix, table["grade"].to_numpy().astype(np.int64), levels, penalty)
+    matrix, grades = _fetched(sample.where("size(buckets) > 0").dropDuplicates(["draw"]))
+    pa.default_memory_pool().release_unused()
+    return ordinal.fit(matrix, grades, levels, penalty)
 
 
 def grade_documents(
@@ -110,6 +110,18 @@ def select_documents(
     return documents.where(tail >= least_probability)
 
 
+def _fetched(sample: DataFrame) -> tuple[Features, np.ndarray]:
+    """The examples in the order of their draw, and their grades."""
+    table = sample.toArrow()
+    order = np.argsort(table["draw"].to_numpy())
+    buckets, values = (
+        [np.asarray(table[name][row].values) for row in order.tolist()]
+        for name in ("buckets", "values")
+    )
+    matrix = Features(np.array(list(map(len, buckets))), np.hstack(buckets), np.hstack(values))
+    return matrix, table["grade"].to_numpy()[order].astype(np.int64)
+
+
 def _threshold(model: OrdinalModel, least_grade: int | None) -> float:
     top = len(model.thresholds)
     require(least_grade is None or 0 < least_grade <= top, f"least_grade must be from 1 to {top}")
@@ -133,6 +145,7 @@ def _features(text: str) -> Column:
 
 
 def _score(documents: DataFrame, model: OrdinalModel) -> Column:
+    limit_arrow_batches(documents)
     # A model has a weight per bucket at most, whatever the size of the corpus.
     shipped = documents.sparkSession.sparkContext.broadcast((model.buckets, model.weights))
 
