@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from metricloom.llm.frames import require
+from metricloom.llm.frames import limit_arrow_batches, require
 from metricloom.llm.kernels import arrays
 from metricloom.llm.kernels.notices import Scanner, words_of
 from metricloom.llm.license_templates import CUES, DECISIVE_WORDS, TEMPLATES, Template
@@ -45,6 +45,7 @@ def scan_licenses(
     wordings = [tuple(template) for template in templates]
     usable = wordings and all(len(" ".join(words_of(text))) >= 16 for _, text in wordings)
     require(usable, "templates are needed, each with 16 characters of words or more")
+    limit_arrow_batches(documents)
     cue = _cue_pattern([wording for _, wording in wordings])
     decisive = {*DECISIVE_WORDS, *(word for name, _ in wordings for word in words_of(name))}
     schema = DataType.fromDDL(_NOTICES)
@@ -69,4 +70,7 @@ def _cue_pattern(wordings: Sequence[str]) -> str:
     for words in map(words_of, wordings):
         if not any(cue in " ".join(words) for cue in cues):
             cues.append(max(words, key=len))
-    return "(?iu)" + "|".join(r"\W+".join(map(re.escape, cue.split())) for cue in cues)
+    initials = re.escape("".join(sorted({cue[0] for cue in cues})))
+    spelled = "|".join(r"\W+".join(map(re.escape, cue.split())) for cue in cues)
+    # Looking ahead for a first letter spares most places the trial of every cue.
+    return f"(?=[{initials}{initials.upper()}])(?iu:{spelled})"
