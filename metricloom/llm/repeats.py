@@ -12,7 +12,6 @@ and never whether it is equal to another, so the result is exact.
 from math import ceil
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from metricloom.llm.frames import require
 from metricloom.llm.kernels.repeats import RepeatSearch
