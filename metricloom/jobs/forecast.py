@@ -90,7 +90,8 @@ def plan_capacity(
 
     # People write the scenarios, so their names are few.
     (names,) = scenarios.agg(F.collect_set("scenario")).first()
-    future = models.withColumn("scenario", F.explode(F.lit(names).cast("array<string>"))).selectExpr(
+    each_scenario = F.explode(F.lit(names).cast("array<string>"))
+    future = models.withColumn("scenario", each_scenario).selectExpr(
         "*", f"explode(sequence(last_day + 1, last_day + {horizon})) AS event_date"
     )
     planned = _with_values(future, scenarios, list(signs))
@@ -110,8 +111,7 @@ def _with_values(days: DataFrame, given: DataFrame, names: Sequence[str]) -> Dat
     once = (F.when(F.count("*") == 1, F.max(name)).alias(name) for name in names)
     values = given.groupBy(*keys).agg(*once)
     joined = materialize(join_lookup(days, values, keys, given.count(), "left"))
-    unusable = {name: f"(abs({name}) < double('inf')) IS NOT TRUE" for name in names}
-    lacking = " ".join(f"WHEN {is_unusable} THEN '{name}'" for name, is_unusable in unusable.items())
+    lacking = " ".join(f"WHEN (abs({n}) < double('inf')) IS NOT TRUE THEN '{n}'" for n in names)
     gaps = joined.selectExpr(f"CASE {lacking} END AS lacking", *keys).dropna(subset="lacking")
     if gap := gaps.first():
         place = ", ".join(f"{key} {gap[key]}" for key in keys)

@@ -4,7 +4,6 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from metricloom.functions.clock import sql_literal
 from metricloom.operators.filters import between_days
