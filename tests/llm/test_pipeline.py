@@ -2,7 +2,7 @@
 
 import corpus_pipeline
 from metricloom.llm import bpe
-from tests.llm.corpus import ODD_DOCUMENTS, edited, prose
+from tests.llm.corpus import ODD_DOCUMENTS, bag, edited, prose
 from tests.llm.test_quality import LABELS, RATED
 
 
@@ -33,3 +33,10 @@ def test_redaction_counts_the_characters_anew(spark, frame):
 
 def test_empty_tables_pass_through_every_stage(spark, corpus):
     assert corpus_pipeline.run(spark, corpus()).collect() == []
+
+
+def test_a_table_without_a_single_word_passes_the_later_filters_unchanged(spark, corpus, frame):
+    documents, folder = frame(ODD_DOCUMENTS[:3]), corpus(benchmark=[(1, prose(1, 30))])
+    for _, stage in corpus_pipeline.STAGES[1:-1]:
+        assert bag(stage(spark, documents, folder)) == bag(documents)
+    assert corpus_pipeline.keep_good_documents(spark, documents, folder).isEmpty()
