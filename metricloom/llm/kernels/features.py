@@ -1,4 +1,4 @@
-"""Texts as sparse vectors of hashed words and word shapes."""
+"""Texts as sparse vectors of hashed words, stems and word shapes."""
 
 from typing import NamedTuple
 
@@ -9,6 +9,9 @@ from metricloom.llm.kernels import arrays, words
 
 BUCKET_BITS = 22
 _LONG_WORD = 12
+_STEM_BYTES = 5
+# A shorter text counts as having this many words, so that a few words are weak evidence.
+_FEW_WORDS = 30
 
 
 class Features(NamedTuple):
@@ -30,12 +33,20 @@ def featurize(texts: pa.Array) -> Features:
     """The root of the share of a text's words in each bucket, which does not grow with length."""
     found = words.split(texts)
     hashes, text = found.hashes(), arrays.owners(found.counts) << BUCKET_BITS
-    both = np.stack([hashes, _shapes(found, hashes)]) >> (64 - BUCKET_BITS)
-    entries = np.sort(both.view(np.int64) | text, axis=None)
+    has_stem = found.ends - found.starts >= _STEM_BYTES
+    hashed = np.concatenate([hashes, _shapes(found, hashes), _stems(found, has_stem)])
+    owners = np.concatenate([text, text, text[has_stem]])
+    entries = np.sort((hashed >> (64 - BUCKET_BITS)).view(np.int64) | owners)
     firsts, counts = arrays.runs(entries)
     rows, buckets = entries[firsts] >> BUCKET_BITS, entries[firsts] & ((1 << BUCKET_BITS) - 1)
     sizes = np.bincount(rows, minlength=len(texts))
-    return Features(sizes, buckets, np.sqrt(counts / found.counts[rows]))
+    return Features(sizes, buckets, np.sqrt(counts / np.maximum(found.counts, _FEW_WORDS)[rows]))
+
+
+def _stems(found: words.Words, chosen: np.ndarray) -> np.ndarray:
+    """A hash of how each chosen word begins, by which an unseen form takes after the known ones."""
+    beginnings = arrays.eights(found.folded)[found.starts[chosen]] << (64 - 8 * _STEM_BYTES)
+    return arrays.mix(beginnings)
 
 
 def _shapes(found: words.Words, hashes: np.ndarray) -> np.ndarray:

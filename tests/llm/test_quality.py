@@ -39,10 +39,23 @@ def test_held_out_documents_are_selected_as_their_labels_say(spark, sample):
     graded = quality.grade_documents(held_out, model)
     means = graded.select("grade", "kept", "expected_grade").toPandas().groupby("grade").mean()
     assert means.kept[quality.CLEAN] >= 0.99
-    assert means.kept[quality.TOXIC] <= 0.35 and means.kept[quality.JUNK] <= 0.02
+    assert means.kept[quality.TOXIC] <= 0.12 and means.kept[quality.JUNK] <= 0.02
     assert means.expected_grade.to_list() == pytest.approx([0, 1, 2], abs=0.35)
 
 
+def test_an_insult_is_recognized_in_a_form_that_no_rated_text_has(frame):
+    def text(n: int) -> str:
+        # A made-up insult, with another ending in every text.
+        insults = [f"nitwit{n}{ending}" if n % 2 else f"{n}{ending}cousin" for ending in "abc"]
+        return " ".join([prose(n, 40), *insults, prose(-n, 40)])
+
+    documents = frame([(n, text(n)) for n in range(100, 340)])
+    labels = frame([(n, 1, n % 2) for n in range(100, 300)], "labels")
+    model = quality.fit_quality_model(documents, quality.grades_from_labels(labels))
+    unrated = documents.where("doc_id >= 300")
+    assert bag(quality.select_documents(unrated, model)) == bag(unrated.where("doc_id % 2 = 0"))
+
+
 def test_odd_rows_and_long_texts_get_defined_grades(spark, corpus):
     late_junk = f"{prose(1, 2000)} {rated_text(2, quality.JUNK, 100_000)}"
     documents = [*RATED, *ODD_DOCUMENTS, (500, prose(3, 100_000)), (501, late_junk)]
