@@ -33,42 +33,42 @@ def rotate_perspectives(
     """Render each conversation once for every value of its ``speaker`` column.
 
     The input has a row per message, with ``conv_id``, ``turn``, ``role`` and ``text``. The result
-    has ``conv_id``, ``part``, ``subpart``, ``perspective``, ``n_messages``, the rendered ``text``
-    and its ``loss_spans``: the participant's words and closing markers, in code points, with the
-    end excluded. Markers within a message or a name are broken up, so nobody can forge a turn.
+    has ``conv_id``, ``part``, ``perspective``, ``n_messages``, the rendered ``text`` and its
+    ``loss_spans``: the participant's words and closing markers, in code points, with the end
+    excluded. Markers within a message or a name are broken up, so nobody can forge a turn.
 
-    A conversation is one sample unless it is very long. Every ``turns_per_part`` turn numbers
-    make a ``part``, and one that ties have overfilled is cut into ``subpart``s of about that many
-    messages. Each is rendered for those who speak in it. No message is lost or shortened.
+    A conversation of up to ``turns_per_part`` messages is part 0, however its turns are numbered.
+    A longer one is cut into consecutive parts of that many, each rendered for those who speak in
+    it. No message is lost or shortened.
 
     Messages with the role 'system' belong to nobody; a sample of those alone has a null
     perspective and no spans. A null speaker is 'unknown', a null text is empty, a null ``conv_id``
-    is one conversation, and null turns make a part of their own. Tied turns are ordered system
-    first, then by speaker and text; a row that repeats exactly is one message. An empty table
-    stays empty, and other columns are ignored.
+    is one conversation, and null turns come last. Tied turns are ordered system first, then by
+    speaker and text; where a cut falls among one speaker's ties, a hash of the text decides the
+    side. A row that repeats exactly is one message. An empty table stays empty, and other columns
+    are ignored.
     """
     require(turns_per_part > 0, "turns_per_part must be positive")
     require(all(len(marker) > 1 for marker in template), "markers need two characters or more")
     named = F.coalesce(F.col(speaker).cast("string"), F.lit(UNKNOWN))
     messages = conversations.select(
-        "conv_id",
-        "turn",
+        F.struct("conv_id").alias("chat"),
+        F.expr("struct(turn IS NULL AS is_missing, turn) AS moment"),
         F.when(~F.col("role").eqNullSafe(SYSTEM), named).alias("speaker"),
         _defused(F.coalesce("text", F.lit("")), template).alias("text"),
     )
     parts = (
         _with_parts(messages, turns_per_part)
-        .groupBy("conv_id", "part", "subpart")
-        .agg(F.expr("sort_array(collect_set(struct(turn, speaker, text))) AS messages"))
+        .groupBy("chat", "part")
+        .agg(F.expr("sort_array(collect_set(struct(moment, speaker, text))) AS messages"))
     )
     views = parts.selectExpr(
         "*", "explode_outer(array_distinct(array_compact(messages.speaker))) AS perspective"
     )
     rendered = F.transform("messages", lambda message: _render(message, template))
     return views.withColumn("rendered", rendered).select(
-        "conv_id",
+        "chat.conv_id",
         "part",
-        "subpart",
         "perspective",
         F.size("messages").alias("n_messages"),
         F.array_join("rendered", "").alias("text"),
@@ -77,23 +77,34 @@ def rotate_perspectives(
 
 
 def _with_parts(messages: DataFrame, size: int) -> DataFrame:
-    """Add ``part`` and ``subpart``, which bound the messages that meet in one row.
+    """Add ``part``, which bounds the messages that meet in one row.
 
-    Only counts per turn are ranked. The messages of a turn share out its places by a hash.
+    Only the long conversations are ranked, on keys that stand in for their texts.
     """
-    keyed = messages.selectExpr("*", "struct(conv_id, turn) AS moment", f"turn div {size} AS part")
-    part = Window.partitionBy("moment.conv_id", "part")
-    turns = keyed.groupBy("moment", "part").agg(F.count("*").alias("tied"))
-    ranked = turns.withColumns(
-        {
-            "before": F.sum("tied").over(part.orderBy("moment.turn")) - F.col("tied"),
-            "total": F.sum("tied").over(part),
-        }
+    long = store(messages.groupBy("chat").count().where(F.col("count") > size), "long-chats")
+    if not (long_chats := long.count()):
+        return messages.selectExpr("*", "0L AS part")
+    marked = join_lookup(messages, long, ["chat"], long_chats, "left")
+    keyed = marked.where("count IS NOT NULL").selectExpr(
+        "struct(chat, moment, speaker, xxhash64(text) AS content) AS key", "text"
     )
-    overfull = store(ranked.where(f"total > {size}").select("moment", "before", "tied"), "ties")
-    placed = join_lookup(keyed, overfull, ["moment"], overfull.count(), "left")
-    place = "before + pmod(xxhash64(speaker, text), tied)"
-    return placed.withColumn("subpart", F.expr(f"coalesce(({place}) div {size}, 0)"))
+    texts = keyed.groupBy("key").agg(F.collect_set("text").alias("texts"))
+    cut = texts.join(_places(keyed.select("key").distinct()), "key").selectExpr(
+        "key.chat", "key.moment", "key.speaker", "explode(texts)", f"place div {size}"
+    )
+    return marked.where("count IS NULL").selectExpr(*messages.columns, "0L AS part").union(cut)
+
+
+def _places(keys: DataFrame) -> DataFrame:
+    """Each key's ``place`` in its chat: its rank in a range of keys, plus the ranges before."""
+    in_ranges = keys.repartitionByRange("key").withColumn("band", F.spark_partition_id())
+    banded = store(in_ranges, "message-order").selectExpr("*", "key.chat")
+    through_band = F.sum("count").over(Window.partitionBy("chat").orderBy("band"))
+    sizes = banded.groupBy("chat", "band").count()
+    starts = sizes.select("chat", "band", (through_band - F.col("count")).alias("start"))
+    rank = F.row_number().over(Window.partitionBy("chat", "band").orderBy("key"))
+    place = (F.col("start") + rank - 1).alias("place")
+    return banded.join(starts, ["chat", "band"]).select("key", place)
 
 
 def _render(message: Column, template: ChatTemplate) -> Column:

@@ -3,7 +3,7 @@
 import re
 
 from metricloom.llm.chat import rotate_perspectives
-from metricloom.llm.queries import chat_perspectives
+from metricloom.llm.queries import chat_perspectives, read_table
 
 END = "<|im_end|>"
 
@@ -52,8 +52,7 @@ def test_nulls_ties_repeats_and_long_messages(spark, corpus):
     samples = chat_perspectives(spark, corpus(conversations=turns)).collect()
     assert {(s.conv_id, s.part, s.perspective): learned(s) for s in samples} == {
         (1, 0, "unknown"): ["who?"],
-        (1, 0, "b"): ["", "tie a", "tie z"],
-        (1, None, "b"): ["sometime"],
+        (1, 0, "b"): ["", "tie a", "tie z", "sometime"],
         (None, 0, "a"): [long],
         (2, 0, None): [],
     }
@@ -69,13 +68,34 @@ def test_nobody_can_forge_a_turn(frame):
 def test_a_huge_conversation_is_cut_into_bounded_parts_that_hold_every_message(frame):
     turns = [(1, min(n, 100), f"speaker{n % 3}", f"message {n}") for n in range(2000)]
     samples = rotate_perspectives(frame(turns, "conversations"), turns_per_part=40).collect()
-    assert max(sample.n_messages for sample in samples) <= 80
+    assert {(s.part, s.n_messages) for s in samples} == {(part, 40) for part in range(50)}
     said = sorted(text for sample in samples for text in learned(sample))
     assert said == sorted(text for *_, text in turns)
     second = next(sample for sample in samples if sample.part == 1)
     assert re.findall(r"message (\d+)", second.text) == [str(n) for n in range(40, 80)]
 
 
+def test_a_short_conversation_stays_whole_however_its_turns_are_numbered(frame):
+    numbers = [-(2**63), -1, 511, 512, 1_700_000_000_000, 2**63 - 1]
+    turns = frame([(1, turn, "ana", str(turn)) for turn in numbers], "conversations")
+    (sample,) = rotate_perspectives(turns).collect()
+    assert sample.part == 0 and learned(sample) == list(map(str, numbers))
+
+
+def test_parts_count_distinct_messages_across_tasks(spark, corpus):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    lengths = {None: 95, 1: 7, 2: 8, 3: 230}
+    turns = [(chat, n**4, "ana", str(n)) for chat, size in lengths.items() for n in range(size)]
+    repeated = read_table(session, corpus(conversations=turns[::-1] + turns), "conversations")
+    samples = rotate_perspectives(repeated, turns_per_part=7).collect()
+    assert {(sample.conv_id, sample.part): learned(sample) for sample in samples} == {
+        (chat, first // 7): list(map(str, range(size)[first : first + 7]))
+        for chat, size in lengths.items()
+        for first in range(0, size, 7)
+    }
+
+
 def test_speakers_can_come_from_a_column_of_their_own(frame):
     turns = frame([(1, 0, "user", "ana"), (1, 1, "user", "bo")], "conversations")
     samples = rotate_perspectives(turns.withColumn("author", turns.text), speaker="author")
