@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +19,13 @@ def join_lookup(
 
     Such a table has few keys for many rows, so a plain shuffle would pile them up. It is
     broadcast when its bound allows, and otherwise each key is split over ``SALTS`` partitions.
+    Rows with a null key match nothing, and so are spread over all partitions.
     """
     if lookup_rows <= BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(on), how)
     # The salt is a function of the row, so a recomputed task sends it to the same place.
-    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
+    hashed, has_key = F.hash(*rows.columns), reduce(and_, map(F.isnotnull, on))
+    salted = rows.withColumn("salt", F.when(has_key, F.pmod(hashed, SALTS)).otherwise(hashed))
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies, [*on, "salt"], how).drop("salt")
 

@@ -82,6 +82,19 @@ def test_a_hot_key_is_split_when_its_lookup_may_not_be_broadcast(spark):
     assert max(size for _, size in tasks) < 8_000 / 3
 
 
+def test_rows_without_a_key_are_not_held_to_the_salts(spark, monkeypatch):
+    monkeypatch.setattr(layout, "SALTS", 1)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    users = session.range(8_000).selectExpr("if(id < 10, 0L, NULL) AS arm", "id AS user_id")
+    rates = session.range(1).selectExpr("id AS arm", "0.2 AS ctr")
+    joined = layout.join_lookup(users, rates, ["arm"], layout.BROADCAST_ROWS + 1, "left")
+    placed = joined.selectExpr("spark_partition_id() AS task", "ctr").toPandas()
+    assert len(placed) == 8_000 and placed.ctr.count() == 10
+    assert placed.task.value_counts().max() < 8_000 / 6
+
+
 def test_users_and_posts_are_sighted_in_one_pass(spark, awkward, final_plan):
     counts = audience.id_sightings(read_feed(spark, awkward)).select("entity", "row_count")
     assert final_plan(counts).count("FileScan") == 1
