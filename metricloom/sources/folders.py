@@ -1,7 +1,8 @@
 """Folders on any file system that Spark can reach, and the cluster's shared work space."""
 
 import tempfile
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import urlparse
 from uuid import uuid4
@@ -74,6 +75,17 @@ def work_folder(spark: SparkSession, name: str) -> Folder:
     return Folder(spark, _shared_root(spark)) / f"{name}-{uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[Folder]:
+    """A ``work_folder`` that is made on entering and removed on leaving. No result may read it."""
+    folder = work_folder(spark, "scratch").create()
+    try:
+        yield folder
+    finally:
+        system, path = folder._resolve()
+        system.delete(path, True)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once for several readers, in storage that outlives any executor.
 

@@ -8,7 +8,7 @@ from itertools import pairwise
 from pyspark.sql import SparkSession
 
 from metricloom.operators.filters import arrived_between
-from metricloom.sources.folders import work_folder
+from metricloom.sources.folders import scratch_folder
 from metricloom.sources.readers import Source, read_table
 from metricloom.sources.results import run_together
 
@@ -23,21 +23,19 @@ def replay(
 
     Yields the landing folder after each delivery, for the caller to run its job on. ``columns``
     lists, per log, what the job reads. Every row is copied once with its values unchanged, and
-    a delivery appears all at once by renaming its folder.
+    a delivery appears all at once by renaming its folder. The copies are removed at the end.
     """
-    folder = work_folder(spark, "replay")
-    waiting, landing = folder / "waiting", folder / "landing"
     spans = {f"delivery-{n}": span for n, span in enumerate(pairwise([None, *borders, None]))}
-
-    copies = []
-    for table, needed in columns.items():
-        log = read_table(spark, source, table)
-        for name, span in spans.items():
-            rows = arrived_between(log, *span).select(*needed)
-            copies.append(partial(rows.write.parquet, (waiting / table / name).path))
-    run_together(spark, *copies)
-
-    for name in spans:
-        for table in columns:
-            (waiting / table / name).move_to((landing / table).create() / name)
-        yield landing.path
+    with scratch_folder(spark) as folder:
+        waiting, landing, copies = folder / "waiting", folder / "landing", []
+        for table, needed in columns.items():
+            log = read_table(spark, source, table)
+            for name, span in spans.items():
+                rows = arrived_between(log, *span).select(*needed)
+                copies.append(partial(rows.write.parquet, (waiting / table / name).path))
+        run_together(spark, *copies)
+
+        for name in spans:
+            for table in columns:
+                (waiting / table / name).move_to((landing / table).create() / name)
+            yield landing.path

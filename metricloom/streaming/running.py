@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.functions.clock import bucket_start
@@ -96,9 +96,10 @@ def track_new_users(
     """
     keys = {"service": "string", "event_date": "date"}
     table = SnapshotTable(Folder(spark, target), keys | {"new_users": "bigint"})
-    users = LayeredTable(table.folder / "_users", keys | {"user_id": "bigint"}, audience.first_days)
+    earliest = partial(_merged, merge=F.min, values=["event_date"])
+    users = LayeredTable(table.folder / "_users", keys | {"user_id": "bigint"}, earliest)
     summary = _UserSummary(
-        table, list(keys), users, lambda starts: starts.selectExpr(*keys, "1L AS new_users")
+        table, list(keys), users, lambda starts, kept: starts.selectExpr(*kept, "1L AS new_users")
     )
 
     def take(events: DataFrame, batch: int) -> None:
@@ -126,14 +127,15 @@ def track_experiments(
     table, arm = SnapshotTable(Folder(spark, target), schema), list(_ARM)
     compared = Comparisons.of(materialize(read_table(spark, source, "experiments")))
     edition, history = _edition(compared, table.folder), table.folder / "_clicks"
-    add_up = partial(sum_by, keys=[*arm, "user_id"], counters=list(CLICKS))
+    add_up = partial(_merged, merge=F.sum, values=list(CLICKS))
     unit = _ARM | {"user_id": "bigint"} | _CLICKS
     users = LayeredTable(table.folder / "_users" / edition, unit, add_up)
-    shares = partial(experiments.arm_shares, keys=arm)
-    summary = _UserSummary(table, arm, users, shares, experiments.with_arm_statistics)
+    summary = _UserSummary(
+        table, arm, users, experiments.arm_shares, experiments.with_arm_statistics
+    )
 
     def units(clicks: DataFrame) -> DataFrame:
-        return add_up(compared.arms.join_on(clicks, "exp_group"))
+        return add_up(compared.arms.join_on(clicks, "exp_group").select(*unit))
 
     def take(feed: DataFrame, batch: int) -> None:
         clicks = (history / f"batch={batch}").write(measure(feed, list(_USER_DAY), CLICKS))
@@ -189,31 +191,35 @@ class _MetricCounter:
 class _UserSummary:
     """Keeps sums over users current, although new events can take back what a user added before.
 
-    ``shares`` turns the rows of ``users`` into ``keys`` and counters, of which the first counts
-    the users. A batch subtracts the old shares of the users that it touches and adds their new
-    ones. The summary is published before their rows change, so a retry cannot count them twice.
+    ``shares`` turns the rows of ``users`` into the named columns and counters, of which the first
+    counts the users. A batch subtracts the old shares of the users that it touches and adds their
+    new ones, both from one scan. The summary is published before their rows change, so a retry
+    cannot count them twice.
     """
 
     table: SnapshotTable
     keys: Sequence[str]
     users: LayeredTable
-    shares: Transform
+    shares: Callable[[DataFrame, Sequence[str]], DataFrame]
     derive: Transform = lambda rows: rows
 
     def update(self, label: str, changes: DataFrame) -> None:
         changes = (self.table.folder / "_batch").write(changes)
         touched = broadcast_if_small(changes.select("user_id"))
         stored = self.users.layers().join(touched, "user_id", "left_semi")
-        old = self.shares(self.users.combine(stored))
-        new = self.shares(self.users.combine(stored.unionByName(changes)))
-        undone = old.withColumns({name: -F.col(name) for name in old.drop(*self.keys).columns})
-        self._publish(label, self.table.read().select(new.columns).union(undone).union(new))
+        twice = stored.selectExpr("*", "stack(2, true, false) AS is_old")
+        states = self.users.combine(twice.unionByName(changes.withColumn("is_old", F.lit(False))))
+        shares = self.shares(states, [*self.keys, "is_old"])
+        counters = shares.drop(*self.keys, "is_old").columns
+        signed = (f"if(is_old, -{name}, {name}) AS {name}" for name in counters)
+        moves = shares.selectExpr(*self.keys, *signed)
+        self._publish(label, self.table.read().select(moves.columns).union(moves))
         self.users.add(label, changes)
 
     def rebuild(self, label: str, rows: DataFrame) -> None:
         """Start an empty table of users with these rows, and replace the summary."""
         self.users.add(label, rows)
-        self._publish(label, self.shares(self.users.layers()))
+        self._publish(label, self.shares(self.users.layers(), self.keys))
 
     def _publish(self, label: str, shares: DataFrame) -> None:
         counters = shares.drop(*self.keys).columns
@@ -221,6 +227,12 @@ class _UserSummary:
         self.table.publish(label, self.derive(totals))
 
 
+def _merged(rows: DataFrame, merge: Callable[[str], Column], values: Sequence[str]) -> DataFrame:
+    """The merged ``values`` of the rows that agree in all other columns."""
+    keys = [name for name in rows.columns if name not in values]
+    return rows.groupBy(*keys).agg(*(merge(name).alias(name) for name in values))
+
+
 def _edition(compared: Comparisons, folder: Folder) -> str:
     """A number that goes up whenever the experiments' groups or days differ from the last start."""
     (checksum,) = compared.arms.rows.selectExpr("bit_xor(xxhash64(*))").first()

@@ -12,6 +12,7 @@ from metricloom.plans import streams_sql
 from metricloom.sources.schemas import FEED, MESSAGES
 from metricloom.sources.tables import Bookmark, DayTable, LayeredTable, SnapshotTable
 from metricloom.streaming import alerting, closing, running
+from metricloom.streaming.replay import replay
 from tests import made_up
 from tests.made_up import action, at, clicks, day, message, view
 from tests.results import ask_duckdb, assert_same_rows, data_files, rows
@@ -131,6 +132,13 @@ def test_a_batch_of_one_row_writes_one_user_also_after_a_crash(spark, land, targ
     assert first_layer < data_files(f"{target}/_users")
 
 
+def test_a_batch_scans_the_stored_users_once(spark, land, target, monkeypatch, capsys):
+    running.track_new_users(spark, land(feed_actions=[view(1, DAY)]), target)
+    monkeypatch.setattr(SnapshotTable, "publish", lambda _, label, sums: sums.explain("formatted"))
+    running.track_new_users(spark, land(feed_actions=[view(2, DAY)]), target)
+    assert capsys.readouterr().out.count("_users/layer=0") == 1
+
+
 def test_a_batch_reads_the_seen_ids_of_its_own_days_only(spark, land, target):
     running.track_bucket_metrics(spark, land(feed_actions=[view(1, DAY)]), target)
     (other_day,) = Path(target, "_seen").rglob("part-*")
@@ -167,3 +175,16 @@ def test_a_file_that_lacks_a_needed_column_is_refused(spark, land, target, job):
     pq.write_table(pq.read_table(sound).drop_columns("action"), sound.with_name("cut.parquet"))
     with pytest.raises(Exception, match="action is missing in .*cut.parquet"):
         job(spark, landing, target)
+
+
+@pytest.mark.parametrize("is_finished", [True, False], ids=["finished", "abandoned"])
+def test_a_replay_removes_its_copies_and_nothing_else(spark, tables, is_finished):
+    source = tables(feed_actions=[view(1, QUARTERS[0]), view(2, QUARTERS[2])])
+    deliveries = replay(spark, source, {FEED: ["user_id"]}, [QUARTERS[1]])
+    scratch = Path(next(deliveries)).parent
+    assert rows(spark.read.parquet(f"{scratch}/landing/{FEED}/*")) == [(1,)]
+    others = {*scratch.parent.iterdir(), *Path(source).iterdir()} - {scratch}
+    if is_finished:
+        assert len(list(deliveries)) == 1
+    deliveries.close()
+    assert not scratch.exists() and all(path.exists() for path in others)
