@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from metricloom.operators.metrics import sum_by
 from metricloom.sources.folders import Folder, materialize, work_folder
+from metricloom.sources.outbox import Outbox
 from metricloom.sources.readers import read_events, read_feed, read_table
 from metricloom.sources.schemas import FEED, SCHEMAS, SchemaError
 from metricloom.sources.tables import KEPT_VERSIONS, Bookmark, DayTable, LayeredTable, SnapshotTable
-from tests.made_up import day, message, view
+from tests.made_up import at, day, message, view
 from tests.results import assert_same_rows, data_files, rows
 
 SCHEMA = {"event_date": "date", "views": "bigint"}
@@ -156,3 +157,20 @@ def test_layers_are_folded_into_bounded_space_and_count_once(
             table.add(str(number), counts((FIRST, 1)))
         assert rows(table.read()) == [(FIRST, number + 1)]
     assert table.layers().count() == 2 and len(list(Path(target).glob("layer=*"))) == 4
+
+
+def test_the_outbox_reads_only_the_kind_of_message_that_is_added(spark, target):
+    def messages(kind: str):
+        return spark.sql(
+            f"""SELECT 'ops' AS channel, '{kind}' AS kind, 'views' AS subject, 'up' AS body,
+                       TIMESTAMP '2023-08-02 00:00:00Z' AS period_start"""
+        )
+
+    outbox = Outbox(Folder(spark, target))
+    outbox.add(messages("alert"), at(FIRST))
+    (other_kind,) = Path(target).rglob("part-*")
+    # Spoiled on purpose, so that reading it would fail.
+    other_kind.write_text("no longer Parquet")
+    for _ in range(2):
+        outbox.add(messages("report"), at(FIRST))
+    assert rows(outbox.read().where("kind = 'report'"), "subject") == [("views",)]
