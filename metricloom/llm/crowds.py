@@ -43,10 +43,9 @@ def share_a_group(first: str, second: str) -> Column:
 
 
 def count_links(
-    candidates: DataFrame, similarities: Callable, threshold: float, tight: float
+    residents: DataFrame, similarities: Callable, threshold: float, tight: float
 ) -> DataFrame:
-    """Rows of ``item``, ``partner`` and ``links`` for all pairs that share a group."""
-    residents = candidates.where("home IS NOT NULL")
+    """Rows of ``item``, ``partner`` and ``links`` for all residents that share a group."""
     cores = store(_cores(residents, similarities, tight), "cores")
     residents = residents.join(cores, "item", "left")
     in_core = residents.where("core IS NOT NULL").select("item", "core", "copies")

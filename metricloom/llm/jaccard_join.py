@@ -18,6 +18,7 @@ from metricloom.llm import linking
 from metricloom.llm.frames import document_key, limit_arrow_batches, match_documents, require, store
 from metricloom.llm.kernels import arrays, minhash
 from metricloom.llm.linking import SKETCH, Similarity
+from metricloom.operators.layout import broadcast_if_small
 
 THRESHOLD = 0.8
 SHINGLE_WORDS = 5
@@ -103,6 +104,7 @@ def _classes(
         partial(minhash.jaccard_matrix, size=size),
         threshold,
         tight=(1 + threshold) / 2 + 1e-9,
+        without_loners=partial(_without_loners, size=size, threshold=threshold),
     )
     links = linking.find_links(pairs, crowded, trees, partial(_fetch, texts, items), similarity)
     return linking.classify(rows, items, links)
@@ -142,3 +144,21 @@ def _fetch(texts: DataFrame, items: DataFrame, wanted: DataFrame) -> DataFrame:
     contents = chosen.select(document_key(chosen).alias("key"), F.col("text").alias("content"))
     fetched = wanted.join(contents.dropDuplicates(["key"]), "key").drop("key")
     return fetched.selectExpr("*", "octet_length(content) AS bytes", "0 AS family")
+
+
+def _without_loners(crowded: DataFrame, size: int, threshold: float) -> DataFrame:
+    """Leave out the texts that have too many shingles of their own to link with any of the others.
+
+    A shared footer crowds unrelated texts into one node, and this spares them the comparison in
+    linear time. Hashes that collide only make a shingle look shared, so no link is lost.
+    """
+    counts = crowded.selectExpr("item", "content AS text").mapInArrow(
+        partial(minhash.count_shingles, size=size),
+        "shingle bigint, texts bigint, item bigint, total bigint",
+    )
+    shingles = counts.groupBy("shingle").agg(
+        F.sum("texts").alias("texts"), F.min("item").alias("item"), F.min("total").alias("total")
+    )
+    own = shingles.where("texts = 1").groupBy("item", "total").count()
+    loners = own.where(F.expr("(total - count) / total") < threshold).select("item")
+    return crowded.join(broadcast_if_small(store(loners, "loners")), "item", "left_anti")

@@ -1,5 +1,7 @@
 """MinHash signatures of texts, and their exact Jaccard similarity on word shingles."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -17,8 +19,7 @@ def sign(texts: pa.Array, size: int, trees: int, depth: int, seed: int) -> pa.St
     A path packs a label per level into one integer, the first level in its highest bits. Sorted
     paths are thus a prefix trie, and shifting one to the right gives an ancestor.
     """
-    found = words.split(texts)
-    shingles, counts = words.hash_shingles(*words.padded(found.hashes(), found.counts, size), size)
+    shingles, counts = _hashed_shingles(texts, size)
     values, starts = (shingles >> 32).astype(np.uint32), arrays.offsets_of(counts)[:-1][counts > 0]
     draws = np.random.default_rng(seed).integers(2**32, size=max(trees * depth, SKETCH_BITS))
     least, permuted = np.zeros((len(texts), len(draws)), np.uint64), np.empty_like(values)
@@ -41,6 +42,20 @@ def sign(texts: pa.Array, size: int, trees: int, depth: int, seed: int) -> pa.St
     )
 
 
+def count_shingles(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Partial counts of the ``texts`` with each shingle, and one such ``item`` with its total."""
+    for batch in arrays.in_steps(batches):
+        shingles, counts = _hashed_shingles(batch["text"], size)
+        order = np.argsort(shingles, stable=True)
+        shingle, text = shingles[order].view(np.int64), arrays.owners(counts)[order]
+        is_new = arrays.changes(shingle) | arrays.changes(text)
+        shingle, text = shingle[is_new], text[is_new]
+        firsts, texts = arrays.runs(shingle)
+        owner = text[firsts]
+        columns = [shingle[firsts], texts, batch["item"].take(owner), np.bincount(text)[owner]]
+        yield pa.record_batch(columns, ["shingle", "texts", "item", "total"])
+
+
 def jaccard_of_pairs(left: pa.Array, right: pa.Array, size: int) -> np.ndarray:
     """The similarity of each text to the one beside it. All of them have words."""
     similarities = np.zeros(len(left))
@@ -65,3 +80,8 @@ def jaccard_matrix(texts: pa.Array, first: np.ndarray, second: np.ndarray, size:
         incidence[text[here], column[here] - start] = 1
         shared += incidence[first] @ incidence[second].T
     return shared / (sizes[first, None] + sizes[second] - shared)
+
+
+def _hashed_shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    found = words.split(texts)
+    return words.hash_shingles(*words.padded(found.hashes(), found.counts, size), size)

@@ -28,12 +28,14 @@ class Similarity(NamedTuple):
     """How contents are compared, row by row and block against block.
 
     Two items that each reach ``tight`` with a third are certain to reach ``threshold``.
+    ``without_loners`` may leave out the items that are certain to reach it with no other one given.
     """
 
     of_pairs: Callable[[pa.Array, pa.Array], np.ndarray]
     of_blocks: Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray]
     threshold: float
     tight: float
+    without_loners: Callable[[DataFrame], DataFrame] = lambda items: items
 
 
 def collapse_copies(rows: DataFrame) -> DataFrame:
@@ -100,7 +102,7 @@ def find_links(
     ``fetch`` takes the items that have a candidate, and adds their ``copies``, ``content``, its
     size in ``bytes``, and a ``family`` within which alone they may link.
     """
-    of_pairs, of_blocks, threshold, tight = similarity
+    of_pairs, of_blocks, threshold, tight, without_loners = similarity
     paired = pairs.selectExpr("stack(2, left, right) AS item")
     candidates = store(fetch(crowds.with_homes(paired, crowded, rounds)), "candidates")
     left, right = (
@@ -116,7 +118,8 @@ def find_links(
         "stack(2, left, right, b.copies, right, left, a.copies) AS (item, partner, links)"
     )
     if crowded is not None:
-        links = links.unionByName(crowds.count_links(candidates, of_blocks, threshold, tight))
+        residents = without_loners(candidates.where("home IS NOT NULL"))
+        links = links.unionByName(crowds.count_links(residents, of_blocks, threshold, tight))
     return store(links, "links")
 
 

@@ -62,6 +62,21 @@ def test_large_groups_lose_no_link_even_without_broadcasts(frame, monkeypatch):
     assert bag(jaccard_classes(frame(documents)), *COLUMNS) == compare_all_pairs(documents)
 
 
+def test_texts_that_share_only_a_footer_are_not_compared(frame, monkeypatch):
+    compared, count_links = [], crowds.count_links
+
+    def watched(residents, *settings):
+        compared.extend(row.content for row in residents.collect())
+        return count_links(residents, *settings)
+
+    monkeypatch.setattr(crowds, "count_links", watched)
+    # The footer has 80 shingles, so a text with 20 words of its own just links with it.
+    own_words = [[f"w{n}x{place}" for place in range(n % 40)] for n in range(200)]
+    documents = [(n, " ".join([*own, prose(1, 84)])) for n, own in enumerate(own_words)]
+    assert bag(jaccard_classes(frame(documents)), *COLUMNS) == compare_all_pairs(documents)
+    assert {len(text.split()) - 84 for text in compared} == set(range(21))
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(frame):
     text = prose(1, 100)
     copies = [(3, text), (2, edited(text, 1, 1)), (None, text), (9005, text)]
