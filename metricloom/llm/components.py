@@ -6,9 +6,8 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricloom.llm.frames import store
+from metricloom.llm.frames import salt, store
 from metricloom.llm.kernels.graphs import contract
-from metricloom.operators.layout import join_lookup
 
 EDGES_PER_TASK = 250_000
 
@@ -28,8 +27,11 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         stars = store(dealt.mapInArrow(to_stars, "node bigint, root bigint"), "stars")
         roots = stars.groupBy("node").agg(F.min("root").alias("best"), F.max("root").alias("worst"))
         torn = store(roots.where("best < worst").selectExpr("node AS root", "best"), "torn")
-        if not (torn_nodes := torn.count()):
+        if torn.isEmpty():
             return roots.selectExpr("node", "best AS root")
-        moved = join_lookup(stars, torn, ["root"], torn_nodes, "left")
+        # Half of all nodes may be torn, so each is copied only to the salts that its children use.
+        salted = stars.withColumn("salt", salt("node"))
+        moves = salted.select("root", "salt").distinct().join(torn, "root")
+        moved = salted.join(moves, ["root", "salt"], "left")
         shortened = moved.selectExpr("node", "coalesce(best, root) AS root")
         dealt = shortened.repartition(tasks, "node").sortWithinPartitions("node")
