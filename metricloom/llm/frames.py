@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricloom.operators.layout import broadcast_if_small
+from metricloom.operators.layout import broadcast_if_small, spread
 from metricloom.sources.folders import work_folder
 
 ROW_KEY = "struct<no_id: boolean, id: bigint, content: bigint>"
@@ -67,6 +67,17 @@ def with_group_totals(
     return salted.join(summary.withColumn("salt", F.explode("salt")), [*keys, "salt"]).drop("salt")
 
 
+def unfold(counted: DataFrame, key: str) -> DataFrame:
+    """Each row ``count`` times, numbered from 0 as ``copy``.
+
+    The n copies of a row are made in about root n pieces, which are dealt to tasks with ``key``.
+    """
+    step, count = F.ceil(F.sqrt("count")), F.col("count")
+    pieces = counted.withColumn("copy", F.explode(F.sequence(F.lit(0), count - 1, step)))
+    copies = F.sequence("copy", F.least(F.col("copy") + step, count) - 1)
+    return spread(pieces, [key, "copy"]).withColumn("copy", F.explode(copies)).drop("count")
+
+
 def require(condition: bool, message: str) -> None:
     """Refuse a parameter before any work is done."""
     if not condition:

@@ -7,11 +7,13 @@ to keep. Going from n to n + 1 shards moves one row in n + 1, and only into the
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricloom.llm.frames import require
+from metricloom.llm.frames import require, store, unfold
 from metricloom.llm.kernels.jump import jump_hash
 from metricloom.operators.layout import join_lookup
 
 LANES = 4096
+# A lane is overfull with this many rows beyond twice its share, which only exact repeats cause.
+SPARE_ROWS = 10_000
 ROWS_PER_FILE = 100_000
 
 
@@ -27,7 +29,8 @@ def assign_shards(
     """Add each row's ``shard``, and its ``slot`` there, gapless from 0 in a fixed shuffled order.
 
     No task sorts a whole shard. It is cut into ``lanes`` by a hash of the row, and a slot is the
-    row's place in its lane plus the sizes of the lanes before.
+    row's place in its lane plus the sizes of the lanes before. Where exact repeats overfill a
+    lane, they are counted before the sort and made anew after it, which changes no slot.
 
     Rows with the same key, null included, share a shard; repeated rows get a slot each. All
     columns pass through whatever they hold, except that a ``shard`` or ``slot`` is replaced. An
@@ -40,13 +43,15 @@ def assign_shards(
         F.struct("*").alias("row"), shard_of(key, shards).alias("shard"), order.alias("order")
     ).withColumn("lane", F.pmod("order", F.lit(lanes)))
 
-    through_lane = F.sum("count").over(Window.partitionBy("shard").orderBy("lane"))
-    sizes = dealt.groupBy("shard", "lane").count()
-    starts = sizes.select("shard", "lane", (through_lane - F.col("count")).alias("start"))
-    place = F.row_number().over(Window.partitionBy("shard", "lane").orderBy("order")) - 1
-    numbered = dealt.withColumn("place", place)
-    placed = join_lookup(numbered, starts, ["shard", "lane"], shards * lanes)
-    return placed.selectExpr("row.*", "shard", "start + place AS slot")
+    starts = store(_lane_starts(dealt, lanes), "lanes")
+    used, overfull = starts.selectExpr("count(*)", "count_if(is_overfull)").first()
+    placed = join_lookup(dealt, starts, ["shard", "lane"], used)
+    slotted = _with_first_slots(placed.where("NOT is_overfull"), F.lit(1))
+    if overfull:
+        counted = placed.where("is_overfull").groupBy(*placed.columns).count()
+        copies = unfold(_with_first_slots(counted, F.col("count")), "order")
+        slotted = slotted.unionByName(copies.withColumn("slot", F.expr("slot + copy")).drop("copy"))
+    return slotted.select("row.*", "shard", "slot")
 
 
 def rows_to_move(rows: DataFrame, shards: int, grown_to: int, key: str = "doc_id") -> DataFrame:
@@ -60,3 +65,19 @@ def write_shards(assigned: DataFrame, path: str, rows_per_file: int = ROWS_PER_F
     parts = assigned.withColumn("part", F.expr(f"slot div {rows_per_file}"))
     ordered = parts.repartition("shard", "part").sortWithinPartitions("shard", "part", "slot")
     ordered.write.partitionBy("shard", "part").parquet(path)
+
+
+def _lane_starts(dealt: DataFrame, lanes: int) -> DataFrame:
+    """Each lane's first slot as ``start``, and whether it ``is_overfull``."""
+    shard, size = Window.partitionBy("shard"), F.col("count")
+    start = F.sum(size).over(shard.orderBy("lane")) - size
+    is_overfull = size > 2 * F.sum(size).over(shard) / lanes + SPARE_ROWS
+    sizes = dealt.groupBy("shard", "lane").count()
+    return sizes.select("shard", "lane", start.alias("start"), is_overfull.alias("is_overfull"))
+
+
+def _with_first_slots(placed: DataFrame, slots: Column) -> DataFrame:
+    """Add the first ``slot`` of rows that each take so many ``slots`` of their lane."""
+    lane = Window.partitionBy("shard", "lane").orderBy("order")
+    taken = F.sum(slots).over(lane.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return placed.withColumn("slot", F.col("start") + taken - slots)

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from metricloom.llm import sharding
 from metricloom.llm.kernels.jump import jump_hash
 from metricloom.llm.queries import shard_assignment
 from metricloom.llm.sharding import assign_shards, rows_to_move, write_shards
@@ -51,6 +52,19 @@ def test_slots_ignore_the_row_order_and_other_columns_survive(frame):
     assert bag(assigned.drop("shard", "slot")) == bag(documents.drop("shard", "slot"))
 
 
+def test_exact_repeats_are_spread_over_tasks_and_keep_their_slots(frame, monkeypatch):
+    rows = [*((n, prose(n, 3)) for n in range(300)), *ODD_DOCUMENTS, *[(None, "again")] * 3000]
+    documents = frame(rows).selectExpr("*", "map('kind', 1) AS tags")
+    columns = "doc_id", "text", "count", "shard", "slot"
+    sorted_whole = bag(assign_shards(documents, 2, lanes=8), *columns)
+
+    monkeypatch.setattr(sharding, "SPARE_ROWS", 100)
+    assigned = assign_shards(documents, 2, lanes=8)
+    assert bag(assigned, *columns) == sorted_whole and len(sorted_whole) == len(rows)
+    tasks = assigned.selectExpr("spark_partition_id()", "slot").collect()
+    assert max(Counter(task for task, _ in tasks).values()) < 1000
+
+
 def test_appended_shards_take_their_share_and_no_more(spark):
     moved = bag(rows_to_move(spark.range(20_000), 10, 12, key="id"), "new_shard")
     assert set(moved) == {(10,), (11,)} and moved.total() == pytest.approx(20_000 / 6, rel=0.1)
