@@ -12,8 +12,9 @@ and never whether it is equal to another, so the result is exact.
 from math import ceil
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from metricloom.llm.frames import require
+from metricloom.llm.frames import document_key, match_documents, require, store, unfold
 from metricloom.llm.kernels.repeats import RepeatSearch
 
 WINDOW_BYTES = 50
@@ -51,13 +52,11 @@ def remove_repeats(
     require(window_bytes > 1, "window_bytes must be 2 or more")
     require(block_bytes > 0 and hot_windows > 0, "block_bytes and hot_windows must be positive")
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "binary(text) AS text")
-    (total,) = texts.selectExpr("sum(coalesce(length(text), 0) + 16)").first()
-    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ways = max(ceil((total or 0) / block_bytes), partitions)
+    dealt, ways = deal_into_blocks(texts, block_bytes)
     search = RepeatSearch(window_bytes, ways, hot_windows)
 
     # All three readers of the blocks share one shuffle of the texts.
-    blocks = texts.selectExpr("*", f"pmod(hash(doc_id, text), {ways}) AS block").groupBy("block")
+    blocks = dealt.groupBy("block")
     anchors = blocks.applyInArrow(lambda block: search.list_anchors(block), _ANCHORS)
     shared = anchors.groupBy("bucket").applyInArrow(lambda sent: search.find_shared(sent), _SHARED)
     suffixes = blocks.cogroup(shared.groupBy("block")).applyInArrow(
@@ -67,3 +66,27 @@ def remove_repeats(
     hot = shared.where("array_contains(is_hot, true)")
     verdicts = marks.unionByName(hot, allowMissingColumns=True).groupBy("block")
     return blocks.cogroup(verdicts).applyInArrow(lambda block, sent: search.cut(block, sent), _CUT)
+
+
+def deal_into_blocks(texts: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """The ``doc_id``, ``text`` and ``block`` of each row, and the number of blocks.
+
+    A hash of the row decides, so a retried task deals alike. The exact repeats of a row that
+    would overfill a block are numbered first, and so go to different ones.
+    """
+    loads = texts.groupBy(document_key(texts).alias("key")).agg(
+        F.count("*").alias("copies"), F.expr("sum(coalesce(length(text), 0) + 16) AS bytes")
+    )
+    heavy_key = F.expr(f"if(copies > 1 AND bytes > {block_bytes}, key, NULL) AS key")
+    loads = store(loads.groupBy(heavy_key).agg(F.sum("bytes").alias("bytes")), "loads")
+    total, heavy_rows = loads.selectExpr("coalesce(sum(bytes), 0)", "count(key)").first()
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ways = max(ceil(total / block_bytes), partitions)
+
+    numbered = texts.selectExpr("doc_id", "text", "0L AS copy")
+    if heavy_rows:
+        heavy = loads.select("key").where("key IS NOT NULL")
+        counted = match_documents(texts, heavy, "left_semi").groupBy("doc_id", "text").count()
+        numbered = match_documents(numbered, heavy, "left_anti").union(unfold(counted, "text"))
+    block = f"pmod(hash(doc_id, text, copy), {ways}) AS block"
+    return numbered.selectExpr("doc_id", "text", block), ways

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from metricloom.llm.kernels.suffixes import equal_groups
 from metricloom.llm.queries import read_table, repeated_passages
-from metricloom.llm.repeats import remove_repeats
+from metricloom.llm.repeats import deal_into_blocks, remove_repeats
 from tests.llm.corpus import ODD_DOCUMENTS, bag, digest, edited, prose
 
 
@@ -67,3 +67,14 @@ def test_an_empty_table_stays_empty_and_textless_rows_stay_whole(spark, corpus):
     assert repeated_passages(spark, corpus()).collect() == []
     found = repeated_passages(spark, corpus(documents=[(1, None), (2, "")]))
     assert bag(found) == Counter((n, 0, 0, 0, digest("")) for n in (1, 2))
+
+
+def test_exact_repeats_of_a_row_overfill_no_block_and_all_get_its_result(frame):
+    text, other = prose(1, 30), prose(2, 30)
+    documents = frame([(1, text), (None, text), (3, None)] * 400 + [(1, other), (2, other)])
+    dealt, _ = deal_into_blocks(documents, 6000)
+    assert bag(dealt, "doc_id", "text") == bag(documents, "doc_id", "text")
+    assert max(bag(dealt, "block").values()) < 100
+
+    cut = remove_repeats(documents, block_bytes=6000).selectExpr("doc_id", "string(kept)")
+    assert bag(cut) == {(1, text): 400, (None, ""): 400, (3, ""): 400, (1, other): 1, (2, ""): 1}
