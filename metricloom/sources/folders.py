@@ -1,5 +1,6 @@
 """Folders on any file system that Spark can reach, and the cluster's shared work space."""
 
+import re
 import tempfile
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
@@ -11,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from metricloom.sources.schemas import Schema, ddl
 
+# The markers, checksums and unfinished work that a write leaves beside a table's data.
+_WRITER_FILES = r"_SUCCESS|_temporary|(_common)?_metadata|__magic.*|\.spark-staging-.*|\..*\.crc"
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -61,9 +65,17 @@ class Folder:
 
     def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make the rows this folder's Parquet table, and return them as stored."""
+        self.require_replaceable("parquet", partition_by)
         rows.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path)
         return self.read(dict(rows.dtypes))
 
+    def require_replaceable(self, suffix: str, partition_by: Sequence[str] = ()) -> None:
+        """Refuse a folder with entries that Spark would not have left in writing such a table."""
+        data = f"{re.escape(partition_by[0])}=.*" if partition_by else rf"part-.*\.{suffix}"
+        for name in self.names():
+            if not re.fullmatch(f"{data}|{_WRITER_FILES}", name):
+                raise ValueError(f"will not replace {self.path}, which holds {name}")
+
     def _resolve(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         settings = self.spark._jsparkSession.sessionState().newHadoopConf()

@@ -28,6 +28,7 @@ def write_results(folder: Folder, tables: Mapping[str, DataFrame]) -> dict[str,
 
 def export_csv(report: DataFrame, folder: Folder, order: Column) -> DataFrame:
     """Store a short report as one sorted CSV file with a header, and return it as stored."""
+    folder.require_replaceable("csv")
     ordered = report.repartition(1).sortWithinPartitions(order)
     ordered.write.mode("overwrite").csv(folder.path, header=True)
     return folder.spark.read.csv(folder.path, report.schema, header=True, mode="FAILFAST")

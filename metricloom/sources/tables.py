@@ -191,16 +191,23 @@ class LayeredTable:
         """The table, with a row per key."""
         return self.combine(self.layers())
 
-    def add(self, label: str, changes: DataFrame) -> None:
-        """Store a change, unless this label or a later one has been added."""
+    def add(
+        self, label: str, changes: DataFrame, first: Callable[[DataFrame], None] | None = None
+    ) -> None:
+        """Store a change, unless this label or a later one has been added.
+
+        ``first`` is called with the change as stored, while the table does not show it yet.
+        """
         latest, written = self._current()
         if label <= (latest or ""):
             return
         require_schema(changes, self.schema, self.folder.path)
-        rows = changes.select(*self.schema)
-        if written and written % LAYERS == 0:
-            rows = self.combine(self.layers().union(rows))
-        (self.folder / _layer(written)).write(rows)
+        layer, is_fold = self.folder / _layer(written), written and written % LAYERS == 0
+        rows = (self.folder / "_change" if is_fold else layer).write(changes.select(*self.schema))
+        if first:
+            first(rows)
+        if is_fold:
+            layer.write(self.combine(self.layers().union(rows)))
         Bookmark(self.folder / "_current").advance(f"{label}-in-{written + 1}")
 
     def _current(self) -> tuple[str | None, int]:

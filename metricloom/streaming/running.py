@@ -204,7 +204,15 @@ class _UserSummary:
     derive: Transform = lambda rows: rows
 
     def update(self, label: str, changes: DataFrame) -> None:
-        changes = (self.table.folder / "_batch").write(changes)
+        """Add a batch's rows to the users, which are written once and move the summary."""
+        self.users.add(label, changes, first=partial(self._move, label))
+
+    def rebuild(self, label: str, rows: DataFrame) -> None:
+        """Start an empty table of users with these rows, and replace the summary."""
+        self.users.add(label, rows)
+        self._publish(label, self.shares(self.users.layers(), self.keys))
+
+    def _move(self, label: str, changes: DataFrame) -> None:
         touched = broadcast_if_small(changes.select("user_id"))
         stored = self.users.layers().join(touched, "user_id", "left_semi")
         twice = stored.selectExpr("*", "stack(2, true, false) AS is_old")
@@ -214,12 +222,6 @@ class _UserSummary:
         signed = (f"if(is_old, -{name}, {name}) AS {name}" for name in counters)
         moves = shares.selectExpr(*self.keys, *signed)
         self._publish(label, self.table.read().select(moves.columns).union(moves))
-        self.users.add(label, changes)
-
-    def rebuild(self, label: str, rows: DataFrame) -> None:
-        """Start an empty table of users with these rows, and replace the summary."""
-        self.users.add(label, rows)
-        self._publish(label, self.shares(self.users.layers(), self.keys))
 
     def _publish(self, label: str, shares: DataFrame) -> None:
         counters = shares.drop(*self.keys).columns

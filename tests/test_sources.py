@@ -11,6 +11,7 @@ from metricloom.operators.metrics import sum_by
 from metricloom.sources.folders import Folder, materialize, work_folder
 from metricloom.sources.outbox import Outbox
 from metricloom.sources.readers import read_events, read_feed, read_table
+from metricloom.sources.results import export_csv
 from metricloom.sources.schemas import FEED, SCHEMAS, SchemaError
 from metricloom.sources.tables import KEPT_VERSIONS, Bookmark, DayTable, LayeredTable, SnapshotTable
 from tests.made_up import at, day, message, view
@@ -159,6 +160,29 @@ def test_layers_are_folded_into_bounded_space_and_count_once(
     assert table.layers().count() == 2 and len(list(Path(target).glob("layer=*"))) == 4
 
 
+def test_a_change_is_shown_as_stored_before_it_counts(spark, target, counts, monkeypatch):
+    monkeypatch.setattr("metricloom.sources.tables.LAYERS", 2)
+    table, shown = LayeredTable(Folder(spark, target), SCHEMA, add_up), []
+
+    def look(change):
+        shown.append((rows(table.read(), "views"), rows(change, "views")))
+
+    for views in (1, 2, 2, 4):
+        table.add(str(views), counts((FIRST, views)), first=look)
+    assert shown == [([], [(1,)]), ([(1,)], [(2,)]), ([(3,)], [(4,)])]
+    assert rows(table.read()) == [(FIRST, 7)]
+
+
+@pytest.mark.parametrize("name", ["notes.txt", ".git", "part-0.json", "city=1"])
+def test_a_folder_with_other_files_is_never_replaced(spark, target, counts, name):
+    folder, report = Folder(spark, target).create(), counts((FIRST, 1))
+    Path(target, name).write_text("keep")
+    for write in (folder.write, partial(export_csv, folder=folder, order=F.col("views"))):
+        with pytest.raises(ValueError, match=f"which holds {name}"):
+            write(report)
+    assert Path(target, name).read_text() == "keep"
+
+
 def test_the_outbox_reads_only_the_kind_of_message_that_is_added(spark, target):
     def messages(kind: str):
         return spark.sql(

@@ -10,7 +10,7 @@ import pytest
 
 from metricloom.plans import streams_sql
 from metricloom.sources.schemas import FEED, MESSAGES
-from metricloom.sources.tables import Bookmark, DayTable, LayeredTable, SnapshotTable
+from metricloom.sources.tables import Bookmark, DayTable, SnapshotTable
 from metricloom.streaming import alerting, closing, running
 from metricloom.streaming.replay import replay
 from tests import made_up
@@ -124,7 +124,8 @@ def test_alerts_use_the_baseline_from_before_a_crash_and_are_sent_once(spark, la
 def test_a_batch_of_one_row_writes_one_user_also_after_a_crash(spark, land, target, crash):
     running.track_new_users(spark, land(feed_actions=[view(n, DAY) for n in range(50)]), target)
     first_layer = data_files(f"{target}/_users")
-    with crash(LayeredTable, "add"):
+    # The summary has been published, but the user's new row does not count yet.
+    with crash(Bookmark, "advance", on_call=2):
         running.track_new_users(spark, land(feed_actions=[view(7, "2023-07-01")]), target)
     table = running.track_new_users(spark, land(), target)
     assert rows(table.read(), "event_date", "new_users") == [(day("2023-07-01"), 1), (DAY, 49)]
