@@ -10,8 +10,6 @@ import numpy as np
 import zstandard
 
 WORD = re.compile(r"[^\W_]+")
-# A winner saves at least this share of the bytes that it saves on its own wording.
-LEAST_GAIN = 0.3
 # Lazy matching finds the short matches of one-line notices, which the fastest levels skip.
 _LEVEL = 6
 
@@ -43,16 +41,13 @@ class Scanner:
         decisive: Collection[str],
         tolerance: float,
     ):
-        self.cue, self.decisive, self.tolerance = re.compile(cue), decisive, tolerance
+        self.cue, self.decisive = re.compile(cue), decisive
         self.licenses = [license for license, _ in templates]
         self.wordings = [words_of(wording) for _, wording in templates]
-        self.reaches = [int(len(wording) * (1 + tolerance)) for wording in self.wordings]
+        self.allowed = [int(tolerance * len(wording)) for wording in self.wordings]
+        self.reaches = [len(wording) + edits for wording, edits in zip(self.wordings, self.allowed)]
         self.plain = zstandard.ZstdCompressor(_LEVEL)
         self.primed = [_primed_with(_spelled(wording)) for wording in self.wordings]
-        self.best_savings = [
-            len(self.plain.compress(own)) - len(primed.compress(own))
-            for primed, own in zip(self.primed, map(_spelled, self.wordings))
-        ]
 
     def scan(self, text: str) -> Iterator[Notice]:
         """The notices of a text from left to right, with their spans in code points."""
@@ -65,27 +60,36 @@ class Scanner:
                 yield notice._replace(start=spans[notice.start][0], end=ends[done - 1])
 
     def _best_notice(self, words: list[str], at: int, done: int) -> Notice | None:
-        """Of the winners that are confirmed around a cue, the one that explains most words."""
-        best, most = None, 0
-        for template, saved in self._winners(words[_around(at, max(self.reaches), done)]):
+        """Of the templates that are confirmed around a cue, the one that explains most words."""
+        best, most, absent = None, 0, self._candidates(words, at, done)
+        for template, saved in self._ranked(absent, words[_around(at, max(self.reaches), done)]):
             wording, near = self.wordings[template], _around(at, self.reaches[template], done)
-            allowed, present = int(self.tolerance * len(wording)), set(words[near])
-            absent = sum(word not in present for word in wording)
-            if absent > allowed or len(wording) - 2 * absent <= most:
+            if len(wording) - 2 * absent[template] <= most:
                 continue
             start, end, edits = _align(wording, words[near], at - near.start)
-            if edits <= allowed and len(wording) - 2 * edits > most:
+            if edits <= self.allowed[template] and len(wording) - 2 * edits > most:
                 most = len(wording) - 2 * edits
                 best = self._compare(template, words, near.start + start, near.start + end, saved)
         return best
 
-    def _winners(self, block: list[str]) -> list[tuple[int, int]]:
-        """The templates that shrink the block notably and the bytes that they save, best first."""
+    def _candidates(self, words: list[str], at: int, done: int) -> dict[int, int]:
+        """The templates that may fit around a cue, and how many of their words are absent there.
+
+        Each absent word costs an edit, so a template that is left out cannot be confirmed.
+        """
+        present = {reach: set(words[_around(at, reach, done)]) for reach in set(self.reaches)}
+        absent = (
+            sum(word not in present[reach] for word in wording)
+            for wording, reach in zip(self.wordings, self.reaches)
+        )
+        return {template: n for template, n in enumerate(absent) if n <= self.allowed[template]}
+
+    def _ranked(self, templates: Collection[int], block: list[str]) -> list[tuple[int, int]]:
+        """All the given templates and the bytes that they save on the block, best first."""
         data = _spelled(block)
         alone = len(self.plain.compress(data))
-        savings = enumerate(alone - len(primed.compress(data)) for primed in self.primed)
-        notable = (pair for pair in savings if pair[1] >= LEAST_GAIN * self.best_savings[pair[0]])
-        return sorted(notable, key=lambda pair: -pair[1])
+        savings = (alone - len(self.primed[template].compress(data)) for template in templates)
+        return sorted(zip(templates, savings), key=lambda pair: -pair[1])
 
     def _compare(self, template: int, words: list[str], start: int, end: int, saved: int) -> Notice:
         wording, found, missing, added = self.wordings[template], words[start:end], [], []

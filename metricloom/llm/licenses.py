@@ -1,8 +1,9 @@
 """Find license notices by conditional compression.
 
 The words around a cue such as "licensed" are a candidate block. It is compressed with each
-template as a raw zstandard dictionary: a template that the block quotes makes it shrink. The
-templates that save the most bytes are then aligned with the block, and their exact differences in
+template that has enough of its words there, as a raw zstandard dictionary: a template that the
+block quotes tends to make it shrink. The bytes saved only rank the templates, since for a short
+notice they vary with the prose around it. Aligned with the block, their exact differences in
 wording decide. The scan shuffles nothing, and only texts with a cue leave the JVM.
 """
 

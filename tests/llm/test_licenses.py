@@ -1,5 +1,7 @@
 """License notices found by compression and confirmed by wording."""
 
+from pathlib import Path
+
 import pytest
 
 from metricloom.llm.license_templates import TEMPLATES, Template
@@ -25,6 +27,24 @@ def test_every_template_is_told_from_all_others_alone_and_within_prose(frame):
         assert notice.saved_bytes > 0
 
 
+def test_one_line_notices_are_found_whatever_prose_comes_before(frame):
+    lines = [template for template in TEMPLATES if "\n" not in template.wording]
+    planted = [
+        (template.license, f"{prose(1000 * n + length, length)}\n{template.wording}")
+        for n, template in enumerate(lines)
+        for length in (*range(1, 80), 300, 2000)
+    ]
+    rows = scanned(frame, [text for _, text in planted])
+    assert [row.licenses for row in rows] == [[license] for license, _ in planted]
+
+
+def test_a_notice_that_saves_few_bytes_is_found(spark, sample):
+    documents = read_table(spark, str(Path(sample).with_name("sf0.1")), "documents")
+    (row,) = scan_licenses(documents.where("doc_id = 6492")).collect()
+    assert "Released under the MIT License." in row.text
+    assert (row.licenses, [notice.verdict for notice in row.notices]) == (["MIT"], ["exact"])
+
+
 def test_differences_in_wording_decide_whether_a_winner_is_confirmed(frame):
     # The wordings are bent on purpose.
     texts = [
