@@ -13,6 +13,13 @@ WORD = re.compile(r"[^\W_]+")
 # Lazy matching finds the short matches of one-line notices, which the fastest levels skip.
 _LEVEL = 6
 
+# An SPDX tag is followed by a line of identifiers, as in "(MIT OR GPL-2.0+ WITH an-exception)".
+_TAG = ["spdx", "license", "identifier"]
+_IDENTIFIER = r"[^\W_]+(?:[.-][^\W_]+)*(?:\+| or later\b)?"
+_TERM = rf"(?P<name>{_IDENTIFIER})(?P<exception>(?:[ \t]+with[ \t]+{_IDENTIFIER})?)"
+_FIRST_TERM = re.compile(rf"\W+{_TERM}", re.IGNORECASE)
+_NEXT_TERM = re.compile(rf"[ \t)]+(?:and|or)[ \t(]+{_TERM}", re.IGNORECASE)
+
 
 class Notice(NamedTuple):
     """A template found in a text, with how the two differ."""
@@ -46,6 +53,10 @@ class Scanner:
         self.wordings = [words_of(wording) for _, wording in templates]
         self.allowed = [int(tolerance * len(wording)) for wording in self.wordings]
         self.reaches = [len(wording) + edits for wording, edits in zip(self.wordings, self.allowed)]
+        self.tags = {}
+        for template, wording in enumerate(self.wordings):
+            if wording[: len(_TAG)] == _TAG:
+                self.tags.setdefault(tuple(wording[len(_TAG) :]), template)
         self.plain = zstandard.ZstdCompressor(_LEVEL)
         self.primed = [_primed_with(_spelled(wording)) for wording in self.wordings]
 
@@ -55,10 +66,35 @@ class Scanner:
         words, ends, done = words_of(text), [end for _, end in spans], 0
         for cue in self.cue.finditer(text):
             at = bisect_right(ends, cue.start())
-            if at >= done and (notice := self._best_notice(words, at, done)):
+            if at < done:
+                continue
+            is_tag = self.tags and words[at - 1 : at + 2] == _TAG
+            if is_tag and (term := _FIRST_TERM.match(text, ends[at + 1])):
+                done = at + 2
+                for notice in self._tagged(term, spans[at - 1][0]):
+                    # An unknown identifier may be the first word of another notice.
+                    if notice.verdict == "exact":
+                        done = bisect_right(ends, notice.end)
+                    yield notice
+            elif notice := self._best_notice(words, at, done):
                 done = notice.end
                 yield notice._replace(start=spans[notice.start][0], end=ends[done - 1])
 
+    def _tagged(self, term: re.Match, start: int) -> Iterator[Notice]:
+        """A notice for each term of the SPDX tag that begins at ``start``."""
+        yield self._identify(term, start)
+        while term := _NEXT_TERM.match(term.string, term.end()):
+            yield self._identify(term, term.start("name"))
+
+    def _identify(self, term: re.Match, start: int) -> Notice:
+        """An identifier must match whole, since "MIT-0" is another license than "MIT"."""
+        name, added = words_of(term["name"].replace("+", "-or-later")), words_of(term["exception"])
+        if (template := self.tags.get(tuple(name))) is None:
+            return Notice(term["name"], start, term.end(), "altered", 0, [], name + added)
+        ((_, saved),) = self._ranked([template], _TAG + name)
+        verdict = "altered" if added else "exact"
+        return Notice(self.licenses[template], start, term.end(), verdict, saved, [], added)
+
     def _best_notice(self, words: list[str], at: int, done: int) -> Notice | None:
         """Of the templates that are confirmed around a cue, the one that explains most words."""
         best, most, absent = None, 0, self._candidates(words, at, done)

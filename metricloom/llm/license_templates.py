@@ -77,14 +77,27 @@ _NAMED = [
     ),
 ]
 
+# The identifiers that an SPDX tag may hold, and the license that each stands for.
+_IDENTIFIERS = {
+    **{license: license for license, _ in _NAMED},
+    **{f"{license}-only": license for license in _GNU},
+    **{f"{license}-or-later": f"{license}-or-later" for license in _GNU},
+    "Unlicense": "Unlicense",
+}
+
 TEMPLATES = (
     *(
-        Template(license, f"{verb} under {name}")
+        Template(license, f"{verb} {under} {name}")
         for license, name in _NAMED
         for verb in ("Licensed", "Released")
+        for under in ("under", "under the terms of")
     ),
     *(Template(f"{license}-or-later", _GNU_HEADER.format(*own)) for license, own in _GNU.items()),
     *(Template(*grant) for grant in _GRANTS.items()),
+    *(
+        Template(license, f"SPDX-License-Identifier: {identifier}")
+        for identifier, license in _IDENTIFIERS.items()
+    ),
 )
 
 # Beginnings of words, or of word pairs, that make the text around them a candidate.

@@ -38,6 +38,9 @@ def scan_licenses(
     negation. An altered notice confirms no license and deserves a look. Of templates that fit
     equally well, the one that saves more bytes wins, and then the earlier one.
 
+    If templates have the form of an SPDX tag, each identifier in such a tag is a notice. One that
+    comes with an exception is altered, and so is one without a template, which keeps its spelling.
+
     Null and empty texts have no notices, and long ones are read whole. Each row is scanned on its
     own, repeated or not, and an empty table stays empty. Other columns pass through, unless they
     bear one of the two new names.

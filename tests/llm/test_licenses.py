@@ -62,6 +62,40 @@ def test_differences_in_wording_decide_whether_a_winner_is_confirmed(frame):
     assert chatter.notices == []
 
 
+def test_a_license_can_be_named_by_its_terms(frame):
+    # Made-up notices.
+    expected = {
+        "Licensed under the terms of the MIT License.": (["MIT"], "exact"),
+        "Released under the terms of CC BY-SA 4.0.": (["CC-BY-SA-4.0"], "exact"),
+        "Distributed under the terms of the ISC License.": (["ISC"], "variant"),
+        "This is not licensed under the terms of the MIT License.": ([], "altered"),
+    }
+    rows = scanned(frame, expected)
+    assert {row.text: (row.licenses, *(n.verdict for n in row.notices)) for row in rows} == expected
+
+
+def test_every_identifier_of_an_spdx_tag_is_read_whole(frame):
+    # Made-up file headers, with the licenses that they confirm and the verdicts on them.
+    expected = {
+        "MIT": (["MIT"], "exact"),
+        "GPL-2.0-only": (["GPL-2.0"], "exact"),
+        "GPL-2.0+": (["GPL-2.0-or-later"], "exact"),
+        "GPL-2.0 or later": (["GPL-2.0-or-later"], "exact"),
+        "(MIT OR Apache-2.0) AND ISC": (["Apache-2.0", "ISC", "MIT"], "exact", "exact", "exact"),
+        "Zlib or MIT": (["MIT"], "altered", "exact"),
+        "MIT-0": ([], "altered"),
+        "BSD-3-Clause-Clear": ([], "altered"),
+        "CC-BY-3.0-US": ([], "altered"),
+        "Apache-2.0 WITH LLVM-exception OR MIT": (["MIT"], "altered", "exact"),
+        "MIT. Released under the ISC License.": (["ISC", "MIT"], "exact", "exact"),
+    }
+    rows = scanned(frame, [f"/* SPDX-License-Identifier: {tag} */\nint x;" for tag in expected])
+    found = [(row.licenses, *(notice.verdict for notice in row.notices)) for row in rows]
+    assert dict(zip(expected, found)) == expected
+    three = next(row for row in rows if "AND ISC" in row.text)
+    assert [three.text[n.start : n.end] for n in three.notices[1:]] == ["Apache-2.0", "ISC"]
+
+
 def test_adjacent_notices_at_the_end_of_a_long_text_are_all_found(frame):
     ending = "😀 All rights reserved. Licensed under CC BY-NC 4.0. Released under the MIT License."
     (row,) = scanned(frame, [f"{prose(1, 200_000)} {ending}"])
