@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricloom.llm.columns import let, running
-from metricloom.llm.frames import require, store
+from metricloom.llm.frames import require, store, unfold
 from metricloom.operators.layout import join_lookup
 
 SYSTEM, UNKNOWN = "system", "unknown"
@@ -38,8 +38,10 @@ def rotate_perspectives(
     excluded. Markers within a message or a name are broken up, so nobody can forge a turn.
 
     A conversation of up to ``turns_per_part`` messages is part 0, however its turns are numbered.
-    A longer one is cut into consecutive parts of that many, each rendered for those who speak in
-    it. No message is lost or shortened.
+    A longer one is cut into consecutive parts of that many, each rendered for everyone who speaks
+    in the conversation; who is silent in a part has no spans there. The system messages before the
+    first speaker's are repeated at the head of every later part, on top of its own messages, and
+    count in ``n_messages``. No message is lost or shortened.
 
     Messages with the role 'system' belong to nobody; a sample of those alone has a null
     perspective and no spans. A null speaker is 'unknown', a null text is empty, a null ``conv_id``
@@ -57,14 +59,13 @@ def rotate_perspectives(
         F.when(~F.col("role").eqNullSafe(SYSTEM), named).alias("speaker"),
         _defused(F.coalesce("text", F.lit("")), template).alias("text"),
     )
+    said = "collect_set(struct(moment, speaker, text)) FILTER (WHERE text IS NOT NULL)"
     parts = (
         _with_parts(messages, turns_per_part)
         .groupBy("chat", "part")
-        .agg(F.expr("sort_array(collect_set(struct(moment, speaker, text))) AS messages"))
-    )
-    views = parts.selectExpr(
-        "*", "explode_outer(array_distinct(array_compact(messages.speaker))) AS perspective"
+        .agg(F.expr(f"sort_array({said}) AS messages"), F.collect_set("speaker").alias("speakers"))
     )
+    views = parts.withColumn("perspective", F.explode_outer("speakers"))
     rendered = F.transform("messages", lambda message: _render(message, template))
     return views.withColumn("rendered", rendered).select(
         "chat.conv_id",
@@ -89,10 +90,27 @@ def _with_parts(messages: DataFrame, size: int) -> DataFrame:
         "struct(chat, moment, speaker, xxhash64(text) AS content) AS key", "text"
     )
     texts = keyed.groupBy("key").agg(F.collect_set("text").alias("texts"))
-    cut = texts.join(_places(keyed.select("key").distinct()), "key").selectExpr(
-        "key.chat", "key.moment", "key.speaker", "explode(texts)", f"place div {size}"
+    placed = texts.join(_places(keyed.select("key").distinct()), "key").selectExpr(
+        "key.chat", "key.moment", "key.speaker", "explode(texts) AS text", "place"
+    )
+    cut = store(placed.selectExpr("*", f"place div {size} AS part"), "cut-chats")
+    whole = marked.where("count IS NULL").selectExpr(*messages.columns, "0L AS part")
+    return whole.unionByName(cut.drop("place")).unionByName(_shared_by_parts(cut, long_chats))
+
+
+def _shared_by_parts(cut: DataFrame, chats: int) -> DataFrame:
+    """For each part, its chat's opening system messages and a row without text per participant."""
+    outlines = cut.groupBy("chat").agg(
+        F.expr("max(part) + 1 AS count"),
+        F.expr("min(place) FILTER (WHERE speaker IS NOT NULL) AS first_spoken"),
+    )
+    speakers = cut.where("speaker IS NOT NULL").select("chat", "speaker").distinct()
+    rows = cut.where("speaker IS NULL").unionByName(speakers, allowMissingColumns=True)
+    outlined = join_lookup(rows, outlines, ["chat"], chats)
+    copies = unfold(outlined.where("text IS NULL OR place < first_spoken"), "chat")
+    return copies.where("text IS NULL OR copy > part").selectExpr(
+        "chat", "moment", "speaker", "text", "copy AS part"
     )
-    return marked.where("count IS NULL").selectExpr(*messages.columns, "0L AS part").union(cut)
 
 
 def _places(keys: DataFrame) -> DataFrame:

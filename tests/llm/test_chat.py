@@ -1,6 +1,7 @@
 """Dialogues rendered from each participant's side. All turns are made up."""
 
 import re
+from collections import Counter
 
 from metricloom.llm.chat import rotate_perspectives
 from metricloom.llm.queries import chat_perspectives, read_table
@@ -75,6 +76,34 @@ def test_a_huge_conversation_is_cut_into_bounded_parts_that_hold_every_message(f
     assert re.findall(r"message (\d+)", second.text) == [str(n) for n in range(40, 80)]
 
 
+def test_every_part_has_the_opening_and_is_rendered_for_every_participant(frame):
+    # Made-up turns, each of which says its own number.
+    roles = {
+        None: ["system", "system", "ana", "bo", "system", "bo", "cy"],
+        1: ["di", "system", "di", "system"],
+        2: ["system"] * 4,
+        3: ["system"] * 4 + ["ed"] * 3,
+    }
+    shown = {
+        None: ["012", "01345", "016"],
+        1: ["012", "3"],
+        2: ["012", "3"],
+        3: ["012", "012345", "01236"],
+    }
+    turns = [(chat, n, role, str(n)) for chat in roles for n, role in enumerate(roles[chat])]
+    samples = rotate_perspectives(frame(turns * 2, "conversations"), turns_per_part=3).collect()
+    assert Counter((s.conv_id, s.part, s.perspective) for s in samples) == Counter(
+        (chat, part, speaker)
+        for chat in roles
+        for part in range(len(shown[chat]))
+        for speaker in set(roles[chat]) - {"system"} or {None}
+    )
+    for sample in samples:
+        texts, speakers = list(shown[sample.conv_id][sample.part]), roles[sample.conv_id]
+        assert (re.findall(r"\d", sample.text), sample.n_messages) == (texts, len(texts))
+        assert learned(sample) == [n for n in texts if speakers[int(n)] == sample.perspective]
+
+
 def test_a_short_conversation_stays_whole_however_its_turns_are_numbered(frame):
     numbers = [-(2**63), -1, 511, 512, 1_700_000_000_000, 2**63 - 1]
     turns = frame([(1, turn, "ana", str(turn)) for turn in numbers], "conversations")
