@@ -28,11 +28,15 @@ class Words(NamedTuple):
         """A 64-bit hash of each word, which is the same in every task."""
         return arrays.hash_spans(self.folded, self.starts, self.ends - self.starts)
 
-    def numbers(self) -> np.ndarray:
-        """A positive number for each word, equal exactly for equal words of these texts."""
+    def spellings(self) -> pa.Array:
+        """The bytes of each word."""
         parts = arrays.offsets_of(self.ends - self.starts), self.folded[self.folded != SPACE]
         buffers = [None, *map(pa.py_buffer, parts)]
-        return _numbered(pa.Array.from_buffers(pa.large_binary(), len(self.starts), buffers)) + 1
+        return pa.Array.from_buffers(pa.large_binary(), len(self.starts), buffers)
+
+    def numbers(self) -> np.ndarray:
+        """A positive number for each word, equal exactly for equal words of these texts."""
+        return _numbered(self.spellings()) + 1
 
     def phrase(self, first: int, end: int) -> str:
         """The words from ``first`` until before ``end``, one space apart."""
@@ -40,11 +44,14 @@ class Words(NamedTuple):
         return b" ".join(spelled.split()).decode(errors="replace")
 
 
-def split(texts: pa.Array) -> Words:
-    """Find the words of the texts. Null has none."""
+def split(texts: pa.Array, folding: bytes = _FOLDED) -> Words:
+    """Find the words of the texts. Null has none.
+
+    ``folding`` gives each byte's spelling within a word, or a space if it separates words.
+    """
     data, offsets = arrays.text_bytes(texts)
     written = np.insert(data, offsets, SPACE)
-    folded = np.frombuffer(written.tobytes().translate(_FOLDED), np.uint8)
+    folded = np.frombuffer(written.tobytes().translate(folding), np.uint8)
     starts, ends = (np.flatnonzero(np.diff(folded != SPACE)) + 1).reshape(-1, 2).T.copy()
     counts = np.diff(np.searchsorted(starts, offsets + np.arange(len(offsets))))
     return Words(written, folded, starts, ends, counts)

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from metricloom.llm import bpe, pii, quality
 from metricloom.llm.chat import rotate_perspectives
 from metricloom.llm.decontamination import find_contamination
+from metricloom.llm.divergence import audit_sources
 from metricloom.llm.embedding_dedup import embedding_components
+from metricloom.llm.extraction import extract_main_text
 from metricloom.llm.jaccard_join import jaccard_classes
 from metricloom.llm.licenses import scan_licenses
 from metricloom.llm.pii_labelers import KINDS
@@ -111,6 +113,17 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each page as one line, and its length in code points."""
+    extracted = extract_main_text(read_table(spark, folder, "pages"), separator=" ")
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source lies from the others of its language, and its 200 most telling terms."""
+    return audit_sources(read_table(spark, folder, "documents"))
+
+
 def with_token_digests(encoded: DataFrame) -> DataFrame:
     """The ids of encoded and decoded documents, with their count and the two digests."""
     return encoded.selectExpr(

@@ -11,7 +11,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 SCHEMAS = {
-    "documents": {"doc_id": pa.int64(), "text": pa.string()},
+    "documents": {
+        "doc_id": pa.int64(),
+        "text": pa.string(),
+        "lang": pa.string(),
+        "source": pa.string(),
+    },
+    "pages": {"page_id": pa.int64(), "html": pa.string(), "url": pa.string()},
     "benchmark": {"item_id": pa.int64(), "text": pa.string()},
     "labels": {"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()},
     "embeddings": {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()},
@@ -25,7 +31,8 @@ SCHEMAS = {
 
 # Names that the operators give to their own columns. Every stored table has them as extras.
 CLASHING = """key item count score kept spans shard slot lane row order block bucket token position
-    n_words notices licenses token_ids decoded part speaker fingerprint content own salt grade"""
+    n_words notices licenses token_ids decoded part speaker fingerprint content own salt grade
+    runs collapsed group term value rank"""
 
 # Null, empty and wordless texts, wide characters, and ids that are missing, negative or repeated.
 ODD_DOCUMENTS = [
