@@ -4,22 +4,25 @@ Usable rows go unchanged to ``<target>/<table>``, and the others with their ``st
 ``<target>/quarantine/<table>``. The target can then serve as the source of every other job,
 which skips the days of events or of arrival that it does not need.
 
-Each run takes up where the last one ended. An increment owns its partitions within a day, so late
-rows join their day without touching what is there, and a retry replaces only its own rows.
+Each run takes the files that its manifest does not list yet. An increment owns its partitions
+within a day, so late rows join their day without touching what is there, and a retry replaces only
+its own rows.
 """
 
 from datetime import date
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.functions.clock import utc_day
 from metricloom.operators.validation import OK, feed_status, message_status, parse_lines
+from metricloom.sources import manifest
 from metricloom.sources.folders import Folder
-from metricloom.sources.increments import Ends, Progress
-from metricloom.sources.readers import INGEST_MARK, Source, read_feed, read_messages, read_table
+from metricloom.sources.increments import Increment, Progress
+from metricloom.sources.readers import INGEST_MARK, Source, read_arrivals, read_table
 from metricloom.sources.results import run_together
-from metricloom.sources.schemas import FEED, MESSAGES, SCHEMAS
+from metricloom.sources.schemas import FEED, MESSAGES, SCHEMAS, SERVICES
 from metricloom.sources.tables import Bookmark, replace_partitions
 
 QUARANTINE = "quarantine"
@@ -31,9 +34,9 @@ def ingest_feed(spark: SparkSession, source: Source, target: str, launch: date)
     A row is quarantined if its time is before the launch or after its arrival, if its action is
     neither 'view' nor 'like', or if it has no post.
     """
-    folder, feed = Folder(spark, target), read_feed(spark, source)
-    for ends in _progress(folder, FEED).pending(feed):
-        _load(feed, ends, feed_status(launch), folder, FEED)
+    folder = Folder(spark, target)
+    for increment in _progress(folder, FEED).increments(read_arrivals(spark, source, [FEED])):
+        _load(increment, feed_status(launch), folder, FEED)
 
 
 def ingest_messages(
@@ -48,9 +51,38 @@ def ingest_messages(
     A message is quarantined if its time is before the launch or after its arrival, or if it has
     no receiver.
     """
-    folder, messages = Folder(spark, target), read_messages(spark, source)
-    for ends in _progress(folder, MESSAGES).pending(messages, monthly=True)[:max_increments]:
-        _load(messages, ends, message_status(launch), folder, MESSAGES)
+    folder, messages = Folder(spark, target), read_arrivals(spark, source, [MESSAGES])
+    months = _progress(folder, MESSAGES).increments(messages, monthly=True)
+    for increment in islice(months, max_increments):
+        _load(increment, message_status(launch), folder, MESSAGES)
+
+
+def audit_ingest(spark: SparkSession, target: str) -> DataFrame:
+    """Compare, per service and day of arrival, the rows that were read with those that are stored.
+
+    A day ``is_intact`` if the store and the quarantine together hold as many rows as the manifest
+    lists, with the same checksum. Run this before letting a day's raw files expire.
+    """
+
+    def audit(table: str) -> DataFrame:
+        listed = _progress(Folder(spark, target), table).manifest().where("status = 'taken'")
+        read = listed.groupBy("load_date").agg(
+            F.expr("sum(row_count) AS rows_read"), F.expr("sum(checksum) AS checksum_read")
+        )
+        log = stored_log(spark, target, table)
+        held = log.groupBy(utc_day("loaded_at").alias("load_date")).agg(
+            *manifest.totals(log), F.count_if(F.col("status") == OK).alias("rows_stored")
+        )
+        return read.join(held, "load_date", "full").withColumn("service", F.lit(SERVICES[table]))
+
+    days = audit(FEED).union(audit(MESSAGES)).fillna(0)
+    return days.selectExpr(
+        *manifest.DAY,
+        "rows_read",
+        "rows_stored",
+        "row_count - rows_stored AS rows_quarantined",
+        "rows_read = row_count AND checksum_read = checksum AS is_intact",
+    )
 
 
 def stored_log(spark: SparkSession, target: str, table: str) -> DataFrame:
@@ -77,13 +109,10 @@ def parse_exports(spark: SparkSession, source: Source, target: str) -> DataFrame
     return (Folder(spark, target) / "parsed_lines").write(rows, partition_by=["zone"])
 
 
-def _load(events: DataFrame, ends: Ends, status: Column, folder: Folder, table: str) -> None:
-    """Store the unread rows up to ``ends``, and record that."""
-    progress = _progress(folder, table)
-    taken, label = progress.take(events, ends)
-    # An increment is named by its number, which is the same on a retry even if its end has moved.
-    labels = {"status": status, "increment": F.lit(progress.number)}
-    rows = taken.drop("service").withColumns(labels)
+def _load(increment: Increment, status: Column, folder: Folder, table: str) -> None:
+    """Store an increment under its number, which is the same on a retry, and record that."""
+    labels = {"status": status, "increment": F.lit(increment.number)}
+    rows = increment.events.drop("service").withColumns(labels)
     # Usable rows are not shuffled: each task writes its own, so a huge day stays spread out. A
     # log in order of arrival has only a few days, and thus files, per task.
     usable, days = rows.where(F.col("status") == OK).drop("status"), ("event_date", "load_date")
@@ -93,8 +122,8 @@ def _load(events: DataFrame, ends: Ends, status: Column, folder: Folder, table:
         lambda: replace_partitions(usable, folder / table, *days, "increment"),
         lambda: replace_partitions(rejected, folder / QUARANTINE / table, "increment"),
     )
-    Bookmark(folder / table / INGEST_MARK).advance(label)
+    Bookmark(folder / table / INGEST_MARK).advance(increment.label)
 
 
 def _progress(folder: Folder, table: str) -> Progress:
-    return Progress(folder / table / "_open_rows", Bookmark(folder / table / INGEST_MARK).read())
+    return Progress(folder / table / "_manifest", Bookmark(folder / table / INGEST_MARK).read())

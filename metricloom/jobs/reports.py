@@ -11,7 +11,7 @@ from metricloom.operators import audience, kpis, wording
 from metricloom.operators.filters import between_days, trailing_days
 from metricloom.sources.folders import Folder, materialize
 from metricloom.sources.outbox import Outbox
-from metricloom.sources.readers import Source, read_events, read_feed
+from metricloom.sources.readers import Source, read_arrivals, read_events, read_feed
 from metricloom.sources.results import export_csv, run_together
 
 
@@ -54,7 +54,7 @@ def send_app_report(
     first, last = trailing_days(run_date, 8)
     events = read_events(spark, source)
     if first_seen:
-        debuts = first_seen_table(spark, first_seen).including(events)
+        debuts = first_seen_table(spark, first_seen).including(read_arrivals(spark, source))
     else:
         debuts = audience.id_sightings(between_days(events, None, last))
     daily = materialize(kpis.app_kpis(events, debuts, first, last))

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from metricloom.operators import audience
 from metricloom.sources.folders import Folder
-from metricloom.sources.increments import Ends, Progress
-from metricloom.sources.readers import Source, read_events
+from metricloom.sources.increments import Increment, Progress
+from metricloom.sources.readers import Arrivals, Source, read_arrivals
 from metricloom.sources.tables import LayeredTable
 
 _SEEN = {"first_seen": "timestamp", "last_seen": "timestamp", "row_count": "bigint"}
@@ -27,28 +27,27 @@ class SightingsTable:
 
     def progress(self) -> Progress:
         """Which events the table includes."""
-        return Progress(self.stored.folder / "_open_rows", self.stored.latest())
+        return Progress(self.stored.folder / "_manifest", self.stored.latest())
 
-    def layers_with(self, events: DataFrame) -> DataFrame:
+    def layers_with(self, logs: Arrivals) -> DataFrame:
         """The stored rows and those of the events that have arrived since, not yet merged.
 
         A table that has fallen behind, or was never built, thus costs time but never accuracy.
         """
-        return self.stored.layers().unionByName(self.sight(self.progress().unread(events)))
+        return self.stored.layers().unionByName(self.sight(self.progress().unread(logs)))
 
-    def including(self, events: DataFrame) -> DataFrame:
-        """The table as it would be after catching up with the events."""
-        return audience.merge_sightings(self.layers_with(events))
+    def including(self, logs: Arrivals) -> DataFrame:
+        """The table as it would be after catching up with the logs."""
+        return audience.merge_sightings(self.layers_with(logs))
 
-    def merge(self, events: DataFrame, ends: Ends) -> None:
-        """Add the unread events up to ``ends``, without reading what is stored."""
-        rows, label = self.progress().take(events, ends)
-        self.stored.add(label, self.sight(rows))
+    def merge(self, increment: Increment) -> None:
+        """Add an increment without reading what is stored. One already added changes nothing."""
+        self.stored.add(increment.label, self.sight(increment.events))
 
-    def catch_up(self, events: DataFrame) -> DataFrame:
+    def catch_up(self, logs: Arrivals) -> DataFrame:
         """Merge all that has arrived since the last run, month by month. Returns the table."""
-        for ends in self.progress().pending(events, monthly=True):
-            self.merge(events, ends)
+        for increment in self.progress().increments(logs, monthly=True):
+            self.merge(increment)
         return self.stored.read()
 
 
@@ -68,9 +67,9 @@ def profile_table(spark: SparkSession, folder: str) -> SightingsTable:
 
 def update_first_seen(spark: SparkSession, source: Source, target: str) -> DataFrame:
     """Bring the first-seen table of users and posts up to date, and return it."""
-    return first_seen_table(spark, target).catch_up(read_events(spark, source))
+    return first_seen_table(spark, target).catch_up(read_arrivals(spark, source))
 
 
 def update_profiles(spark: SparkSession, source: Source, target: str) -> DataFrame:
     """Bring the table of all profiles that users have shown up to date, and return it."""
-    return profile_table(spark, target).catch_up(read_events(spark, source))
+    return profile_table(spark, target).catch_up(read_arrivals(spark, source))

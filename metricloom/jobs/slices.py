@@ -14,14 +14,16 @@ from metricloom.operators.filters import arrived_between, between_days, days_wit
 from metricloom.operators.layout import broadcast_if_small
 from metricloom.operators.metrics import ENGAGEMENT, MESSAGE_ACTIVITY, Metric, sum_by
 from metricloom.operators.slices import COUNTERS, SLICE_KEY
+from metricloom.sources.catalog import NamedTable
 from metricloom.sources.folders import Folder, materialize, work_folder
 from metricloom.sources.increments import Progress
-from metricloom.sources.readers import Source, open_logs, read_events
+from metricloom.sources.readers import Source, read_arrivals, read_events
 from metricloom.sources.tables import DayTable
 
 DAYS_PER_STEP = 92
 
 _KEY_TYPES = dict(zip(SLICE_KEY, ("date", "string", "string"), strict=True))
+_SLICES = _KEY_TYPES | dict.fromkeys(COUNTERS, "bigint")
 
 # Only counters that add up can be restated without reading the whole day again.
 _RESTATED = {
@@ -38,7 +40,7 @@ class UnbalancedSlicesError(RuntimeError):
 
 def slice_table(spark: SparkSession, target: str) -> DayTable:
     """The nine-column table that the nightly load and the backfill share."""
-    return DayTable(Folder(spark, target), _KEY_TYPES | dict.fromkeys(COUNTERS, "bigint"))
+    return DayTable(Folder(spark, target), _SLICES)
 
 
 def load_daily_slices(
@@ -54,10 +56,10 @@ def load_daily_slices(
     user has ever shown. With ``profiles``, the target of ``update_profiles`` or a result of
     ``needed_profiles``, those come from there and not from a scan of all history.
     """
-    day, logs = run_date - DAY, open_logs(spark, source)
+    day = run_date - DAY
     if not isinstance(profiles, DataFrame):
-        profiles = needed_profiles(spark, logs, run_date, profiles)
-    rows = slices.daily_slices(between_days(read_events(spark, logs), day, day), profiles)
+        profiles = needed_profiles(spark, source, run_date, profiles)
+    rows = slices.daily_slices(between_days(read_events(spark, source), day, day), profiles)
     slice_table(spark, target).replace_day(day, rows)
 
 
@@ -69,10 +71,36 @@ def needed_profiles(
     If these users are few enough to broadcast, no other user's profile is shuffled.
     """
     day, events = run_date - DAY, read_events(spark, source)
-    history = profile_table(spark, profiles).layers_with(events) if profiles else events
-    messages = between_days(events, day, day).where(MESSAGE_ACTIVITY.where)
-    users = materialize(messages.selectExpr("stack(2, user_id, receiver_id) AS user_id").distinct())
-    return slices.known_profiles(history).join(broadcast_if_small(users), "user_id", "left_semi")
+    history = _stored_profiles(spark, source, profiles) if profiles else events
+    return _profiles_of_correspondents(between_days(events, day, day), history)
+
+
+def publish_slices(
+    spark: SparkSession,
+    source: Source,
+    table: str,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    through: datetime | None = None,
+    location: str | None = None,
+    profiles: str | None = None,
+) -> NamedTable:
+    """Load the slices of a range of days into a table that analysts query by its name.
+
+    The table is created if it is missing, at ``location`` if that is given, and refused if it has
+    other columns. Each day of the range is replaced whole, and no other is touched; either end may
+    be left open. With ``through``, the load sees only the rows that had arrived by then. Without
+    it, ``profiles`` may name the target of ``update_profiles``, to spare a scan of all history.
+    """
+    if through and profiles:
+        raise ValueError("stored profiles cannot be taken back to an earlier instant")
+    named = NamedTable.open(spark, table, _SLICES, location)
+    events = arrived_between(read_events(spark, source), None, through)
+    history = _stored_profiles(spark, source, profiles) if profiles else events
+    days = between_days(events, first_day, last_day)
+    rows = _balanced_slices(days, _profiles_of_correspondents(days, history))
+    named.replace_days(rows, first_day, last_day)
+    return named
 
 
 def backfill_slices(
@@ -96,24 +124,21 @@ def backfill_slices(
 
     for start in range(0, len(pending), days_per_step):
         step = on_days(events, pending[start : start + days_per_step])
-        rows = materialize(slices.daily_slices(step, profiles))
-        if broken := slices.unbalanced_days(rows).first():
-            raise UnbalancedSlicesError(f"the dimensions of {broken.event_date} disagree")
-        table.replace_days(rows)
+        table.replace_days(_balanced_slices(step, profiles))
 
 
 def load_on_time_slices(
     spark: SparkSession, source: Source, target: str, through: datetime | None = None
 ) -> None:
     """Add the new rows that were in time for their nightly load, up to ``through`` if given."""
-    _merge_arrivals(read_events(spark, source), _restated_table(spark, target), through, late=False)
+    _merge_arrivals(source, _restated_table(spark, target), through, late=False)
 
 
 def merge_late_slices(
     spark: SparkSession, source: Source, target: str, through: datetime | None = None
 ) -> None:
     """Add the new late rows, up to ``through`` if given, rewriting only the days they touch."""
-    _merge_arrivals(read_events(spark, source), _restated_table(spark, target), through, late=True)
+    _merge_arrivals(source, _restated_table(spark, target), through, late=True)
 
 
 def restated_slices(spark: SparkSession, target: str) -> DataFrame:
@@ -130,18 +155,32 @@ def _restated_table(spark: SparkSession, target: str) -> DayTable:
     return DayTable(Folder(spark, target), _KEY_TYPES | dict.fromkeys(_RESTATED, "bigint"))
 
 
-def _merge_arrivals(
-    events: DataFrame, table: DayTable, through: datetime | None, late: bool
-) -> None:
+def _stored_profiles(spark: SparkSession, source: Source, folder: str) -> DataFrame:
+    return profile_table(spark, folder).layers_with(read_arrivals(spark, source))
+
+
+def _profiles_of_correspondents(events: DataFrame, history: DataFrame) -> DataFrame:
+    messages = events.where(MESSAGE_ACTIVITY.where)
+    users = materialize(messages.selectExpr("stack(2, user_id, receiver_id) AS user_id").distinct())
+    return slices.known_profiles(history).join(broadcast_if_small(users), "user_id", "left_semi")
+
+
+def _balanced_slices(events: DataFrame, profiles: DataFrame) -> DataFrame:
+    rows = materialize(slices.daily_slices(events, profiles))
+    if broken := slices.unbalanced_days(rows).first():
+        raise UnbalancedSlicesError(f"the dimensions of {broken.event_date} disagree")
+    return rows
+
+
+def _merge_arrivals(source: Source, table: DayTable, through: datetime | None, late: bool) -> None:
     """Merge the on-time or the late rows, from where the last merge of that kind ended.
 
     A merge's label says how far both kinds have come: ``<on time>-<late>``.
     """
     labels = dict(zip((False, True), (table.last_merge() or "-").split("-"), strict=True))
-    progress = Progress(table.folder / "_open_rows" / ("late" if late else "on-time"), labels[late])
-    arrivals = arrived_between(events, None, through).where(missed_nightly_load() == late)
-    for ends in progress.pending(arrivals):
-        rows, labels[late] = progress.take(arrivals, ends)
+    progress = Progress(table.folder / "_manifest" / ("late" if late else "on-time"), labels[late])
+    for increment in progress.increments(read_arrivals(table.folder.spark, source), False, through):
+        rows, labels[late] = increment.events.where(missed_nightly_load() == late), increment.label
         changes = slices.own_profile_slices(rows.withColumn("is_late", F.lit(late)), _RESTATED)
         add_up = partial(sum_by, keys=SLICE_KEY, counters=list(_RESTATED))
         table.merge("-".join(labels.values()), materialize(changes), add_up)

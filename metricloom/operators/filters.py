@@ -71,6 +71,15 @@ def arrived_between(
     return events
 
 
+def arrived_on_days(events: DataFrame, first: date | None, last: date) -> DataFrame:
+    """The rows that were loaded on the UTC days ``first``, if given, to ``last`` inclusive."""
+    if first is not None:
+        start = sql_literal(midnight(first))
+        events = events.where(f"loaded_at >= {start} AND load_date >= {sql_literal(first)}")
+    end = sql_literal(datetime.combine(last, time.max))
+    return events.where(f"loaded_at <= {end} AND load_date <= {sql_literal(last)}")
+
+
 def with_city(events: DataFrame) -> DataFrame:
     """The events whose city is known."""
     return events.where("city_id IS NOT NULL")

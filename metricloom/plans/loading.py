@@ -1,19 +1,31 @@
 """Queries that ingest the logs and build the daily tables."""
 
 from datetime import date
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.functions.clock import utc_day
+from metricloom.functions.clock import DAY, midnight, utc_day
 from metricloom.jobs import ingest, sightings
 from metricloom.jobs import slices as slice_jobs
 from metricloom.operators import slices, validation
+from metricloom.operators.arrivals import NIGHTLY_LOAD
 from metricloom.operators.metrics import ROWS, USERS, Metric, measure
-from metricloom.plans.app_calendar import LAUNCH, TODAY
+from metricloom.plans.app_calendar import CONTEST_WEEK, LAUNCH, TODAY, YESTERDAY
 from metricloom.sources.folders import work_folder
-from metricloom.sources.readers import Source, open_logs, read_events, read_feed, read_messages
-from metricloom.sources.schemas import FEED, MESSAGES
+from metricloom.sources.readers import (
+    Source,
+    open_logs,
+    read_arrivals,
+    read_events,
+    read_feed,
+    read_messages,
+)
+from metricloom.sources.results import run_together
+from metricloom.sources.schemas import FEED, MESSAGES, SCHEMAS
+from metricloom.streaming.replay import replay
 
 
 def etl_daily_slices(spark: SparkSession, source: Source) -> DataFrame:
@@ -37,14 +49,26 @@ def backfill_daily_slices(spark: SparkSession, source: Source) -> DataFrame:
     return slice_jobs.slice_table(spark, target).read()
 
 
+def publish_slice_table(spark: SparkSession, source: Source) -> DataFrame:
+    """The daily slices as analysts see them in a named table, after two nightly loads.
+
+    Yesterday's load wrote all days before it from the rows that had arrived by then. Today's adds
+    yesterday and loads the day before again, now with its late rows. Older days stay as they were.
+    """
+    name, location = f"daily_slices_{uuid4().hex}", work_folder(spark, "slice-table").path
+    load = partial(slice_jobs.publish_slices, spark, open_logs(spark, source), name)
+    load(None, YESTERDAY - DAY, midnight(YESTERDAY) + NIGHTLY_LOAD, location)
+    return load(YESTERDAY - DAY, YESTERDAY).read()
+
+
 def restate_late_slices(spark: SparkSession, source: Source) -> DataFrame:
     """The daily slices after merging the rows that missed their nightly load.
 
     ``late_rows`` and ``outcome`` show which figures changed after they had been reported.
     """
-    logs, target = open_logs(spark, source), work_folder(spark, "restated-slices").path
-    slice_jobs.load_on_time_slices(spark, logs, target)
-    slice_jobs.merge_late_slices(spark, logs, target)
+    target = work_folder(spark, "restated-slices").path
+    slice_jobs.load_on_time_slices(spark, source, target)
+    slice_jobs.merge_late_slices(spark, source, target)
     return slice_jobs.restated_slices(spark, target)
 
 
@@ -77,6 +101,19 @@ def ingest_message_actions(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def ingest_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """The rows read, stored and quarantined per service and day of arrival, and if they agree.
+
+    Both logs are ingested in two deliveries, of which the older one lands last, as after an outage.
+    """
+    target, border = work_folder(spark, "ingest").path, midnight(CONTEST_WEEK[0]) + DAY / 2
+    columns = {table: list(SCHEMAS[table]) for table in (FEED, MESSAGES)}
+    for landing in replay(spark, source, columns, [border], newest_first=True):
+        jobs = (ingest.ingest_feed, ingest.ingest_messages)
+        run_together(spark, *(partial(job, spark, landing, target, LAUNCH) for job in jobs))
+    return ingest.audit_ingest(spark, target)
+
+
 def parse_export_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Every line of the text extracts with its status and, if it is usable, its typed fields.
 
@@ -91,11 +128,11 @@ def upsert_first_seen(spark: SparkSession, source: Source) -> DataFrame:
 
     The last month is offered twice, as after a retry, and counts once.
     """
-    events = read_events(spark, source)
-    table = sightings.first_seen_table(spark, work_folder(spark, "first-seen").path)
-    months = table.progress().pending(events, monthly=True)
-    for ends in months + months[-1:]:
-        table.merge(events, ends)
+    table, last = sightings.first_seen_table(spark, work_folder(spark, "first-seen").path), None
+    for last in table.progress().increments(read_arrivals(spark, source), monthly=True):
+        table.merge(last)
+    if last:
+        table.merge(last)
     return table.stored.read()
 
 

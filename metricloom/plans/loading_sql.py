@@ -51,6 +51,18 @@ ETL_DAILY_SLICES = f"WITH {LOGS}, {_SLICES} FROM slices WHERE event_date = '2023
 
 BACKFILL_DAILY_SLICES = f"WITH {LOGS}, {_SLICES} FROM slices"
 
+_BY_YESTERDAYS_LOAD = "WHERE loaded_at <= TIMESTAMPTZ '2023-09-17 03:00:00+00'"
+
+PUBLISH_SLICE_TABLE = f"""
+(
+    WITH feed_actions AS (FROM feed_actions {_BY_YESTERDAYS_LOAD}),
+    message_actions AS (FROM message_actions {_BY_YESTERDAYS_LOAD}), {LOGS}, {_SLICES}
+    FROM slices WHERE event_date < '2023-09-16'
+)
+UNION ALL
+(WITH {LOGS}, {_SLICES} FROM slices WHERE event_date IN ('2023-09-16', '2023-09-17'))
+"""
+
 RESTATE_LATE_SLICES = f"""
 WITH {LOGS}
 SELECT event_date, dimension, dimension_value, {VIEWS} AS views, {LIKES} AS likes,
@@ -85,6 +97,17 @@ SELECT date_trunc('month', loaded_at)::DATE AS load_month, event_date,
 FROM messages GROUP BY ALL
 """
 
+INGEST_AUDIT = f"""
+WITH {LOGS}
+SELECT service, loaded_at::DATE AS load_date, count(*) AS rows_read,
+       count(*) FILTER (
+           time BETWEEN '2023-07-03' AND loaded_at
+           AND (receiver_id IS NOT NULL OR action IN ('view', 'like') AND post_id IS NOT NULL)
+       ) AS rows_stored,
+       rows_read - rows_stored AS rows_quarantined, true AS is_intact
+FROM log GROUP BY service, load_date
+"""
+
 PARSE_EXPORT_LINES = r"""
 WITH split AS (
     SELECT line_id, service,

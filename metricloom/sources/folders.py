@@ -3,7 +3,7 @@
 import re
 import tempfile
 from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from urllib.parse import urlparse
 from uuid import uuid4
@@ -26,6 +26,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def absolute(self) -> str:
+        """The path with its file system, which means the same wherever it is resolved."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         """Whether anything is stored at the path."""
         system, path = self._resolve()
@@ -51,6 +56,18 @@ class Folder:
         if other.exists() or not system.rename(path, other._resolve()[1]):
             raise OSError(f"could not move {self.path} to {other.path}")
 
+    def read_text(self) -> str:
+        """The content of the small file at this path."""
+        system, path = self._resolve()
+        with closing(system.open(path)) as file:
+            return bytes(file.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Make the text the content of the file at this path."""
+        system, path = self._resolve()
+        with closing(system.create(path, True)) as file:
+            file.write(text.encode())
+
     def read(self, schema: Schema, partitions: Collection[str] | None = None) -> DataFrame:
         """The Parquet rows stored here, or in the named subfolders; none if those are missing."""
         if partitions is None:

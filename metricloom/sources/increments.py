@@ -1,24 +1,37 @@
-"""Cut growing logs into increments by the time at which their rows arrived.
+"""Cut growing logs into increments, by a stored manifest of the files that have been read.
 
-Many rows share a ``loaded_at``, and a run may find only some of them. So the newest instant read
-from a log stays open: its rows are remembered, and the next run takes those that have joined them,
-counting exact repeats. No row may turn up with a ``loaded_at`` before that instant.
+A file that the manifest does not list is new, whenever it lands and whatever its rows are stamped
+with. A file that has been read to its end is not opened again, and may expire.
+
+Files may also be compacted, moved or exported anew between runs. The rows already read are then
+told by their ``loaded_at``, and checked per day against the manifest's counts and checksums. A
+source without files is checked like that on every run, which takes scans of all of it. If the
+check fails, the run raises ``ChangedHistoryError`` and takes nothing: no row is lost unnoticed.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import datetime
-from itertools import groupby
+from datetime import date, datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from metricloom.functions.clock import as_utc, from_micros, sql_literal
-from metricloom.sources.folders import Folder
+from metricloom.operators.filters import arrived_between, arrived_on_days
+from metricloom.operators.layout import join_lookup
+from metricloom.sources import manifest
+from metricloom.sources.folders import Folder, materialize, scratch_folder
+from metricloom.sources.manifest import DAY, FILE
+from metricloom.sources.readers import Arrivals
 from metricloom.sources.schemas import SERVICES
+from metricloom.sources.tables import KEPT_VERSIONS, Bookmark
+
+# A rewritten file may hold further rows of the very instant at which the last run ended. To tell
+# them apart, the rows of that instant are kept for so many of each log's newest days of arrival.
+OPEN_DAYS = 3
 
-# Service -> the newest ``loaded_at`` of its rows in an increment.
-Ends = Mapping[str, datetime]
+_BEYOND_MARK = "mark IS NULL OR loaded_at > mark"
 
 
 def to_label(instant: datetime) -> str:
@@ -32,12 +45,32 @@ def from_label(label: str | None) -> datetime | None:
     return as_utc(datetime.fromisoformat(label)) if label else None
 
 
+class Increment(NamedTuple):
+    """Unread events, and the label to store them under. Nothing counts as read before that."""
+
+    number: int
+    label: str
+    events: DataFrame
+
+
+class _Backlog(NamedTuple):
+    """The entries of what was read, and the events that the stored manifest has ``unlisted``.
+
+    Those are ``fresh``, or copies from a rewritten file, or ``ties`` with the last of the copies.
+    """
+
+    taken: DataFrame
+    unlisted: DataFrame
+    fresh: DataFrame
+    ties: DataFrame | None = None
+
+
 @dataclass(frozen=True)
 class Progress:
-    """How far each log has been read, as told by the ``label`` that a table was last written under.
+    """What has been read of the logs, as told by the ``label`` that a table was last written under.
 
-    A label holds the number of the increment and each log's open instant. The rows of those
-    instants lie in ``folder``.
+    A label holds the number of the increment, the version of the manifest in ``folder``, and the
+    day of arrival up to which that version's due entries have been taken.
     """
 
     folder: Folder
@@ -46,56 +79,156 @@ class Progress:
     @property
     def number(self) -> int:
         """The increments taken so far."""
-        return int(self.label.split("_")[0]) if self.label else 0
+        return self._position[0]
+
+    def manifest(self) -> DataFrame:
+        """The entries of all files that have been opened. Those that count are 'taken'."""
+        _, version, reach = self._position
+        is_taken = f"status = 'due' AND load_date <= {sql_literal(date.fromordinal(reach))}"
+        stored = self._stored(version, "entries").read(manifest.SCHEMA)
+        return stored.withColumn("status", F.expr(f"if({is_taken}, 'taken', status)"))
 
-    def unread(self, events: DataFrame) -> DataFrame:
+    def unread(self, logs: Arrivals) -> DataFrame:
         """The events that no increment has taken."""
-        if not (instants := self._open_instants()):
-            return events
-        untouched = [f"service = '{name}'" for name in SERVICES.values() if name not in instants]
-        later = events.where(" OR ".join([_arrived(">", instants), *untouched]))
-        return later.union(events.where(_arrived("=", instants)).exceptAll(self._open_rows(events)))
-
-    def pending(self, events: DataFrame, monthly: bool = False) -> list[Ends]:
-        """The ends of one increment for all unread events, or of one per month of arrival."""
-        month = F.trunc("load_date", "month") if monthly else F.lit(None)
-        arrivals = self.unread(events).groupBy(month.alias("month"), "service")
-        newest = arrivals.agg(F.unix_micros(F.max("loaded_at"))).collect()
-        return [
-            {service: from_micros(micros) for _, service, micros in rows}
-            for _, rows in groupby(sorted(newest, key=lambda row: row[2]), lambda row: row.month)
-        ]
-
-    def take(self, events: DataFrame, ends: Ends) -> tuple[DataFrame, str]:
-        """The unread events up to ``ends``, and the label to store them under.
-
-        Nothing counts as read until a table holds that label, so a failed run can start again.
+        *_, fresh, ties = self._backlog(logs)
+        return fresh.drop(*FILE).unionByName(ties) if ties else fresh.drop(*FILE)
+
+    def increments(
+        self, logs: Arrivals, monthly: bool = False, through: datetime | None = None
+    ) -> Iterator[Increment]:
+        """The unread events up to ``through``: all at once, or by month of arrival, oldest first.
+
+        Store each increment before asking for the next. After a failure, the increment of the same
+        number holds the same events again, and perhaps more.
         """
-        instants = self._open_instants()
-        reached = instants | {name: max(end, instants.get(name, end)) for name, end in ends.items()}
-        rows = self.unread(events).where(_arrived("<=", ends))
-        still_open = rows.union(self._open_rows(events)).where(_arrived("=", reached))
-        self._slot(self.number + 1).write(still_open.hint("rebalance"))
-        labels = (to_label(reached[name]) if name in reached else "" for name in SERVICES.values())
-        return rows, "_".join([f"{self.number + 1:09d}", *labels])
-
-    def _open_instants(self) -> dict[str, datetime]:
-        labels = zip(SERVICES.values(), (self.label or "").split("_")[1:])
-        return {service: from_label(label) for service, label in labels if label}
-
-    def _open_rows(self, events: DataFrame) -> DataFrame:
-        return self._slot(self.number).read(dict(events.dtypes))
-
-    def _slot(self, number: int) -> Folder:
-        """Three folders take turns, which spares a slow reader of the increment before."""
-        return self.folder / f"turn-{number % 3}"
-
-
-def _arrived(comparison: str, instants: Ends) -> str:
-    """SQL that compares each named log's ``loaded_at``, and ``load_date`` to prune partitions."""
-    by_day = ">=" if comparison == ">" else comparison
-    return " OR ".join(
-        f"service = '{service}' AND loaded_at {comparison} {sql_literal(instant)}"
-        f" AND load_date {by_day} {sql_literal(instant.date())}"
-        for service, instant in instants.items()
-    )
+        with scratch_folder(self.folder.spark) as scratch:
+            backlog = self._backlog(logs)
+            if not logs.has_files:
+                # A live table must not change between being described and being read.
+                backlog = backlog._replace(fresh=scratch.write(backlog.fresh))
+            version = self._position[1] % KEPT_VERSIONS + 1
+            days = self._plan(backlog, version, through)
+            due, first, ties = arrived_between(backlog.fresh, None, through), None, backlog.ties
+
+            for number, last in enumerate(self._cuts(days, monthly), self.number + 1):
+                events = arrived_on_days(due, first, last).drop(*FILE)
+                if monthly:
+                    self._begun.advance(f"{number:09d}_{last}")
+                label = f"{number:09d}_{version}_{last.toordinal():07d}"
+                yield Increment(number, label, events.unionByName(ties) if ties else events)
+                first, ties = min((day for day in days if day > last), default=None), None
+
+    def _backlog(self, logs: Arrivals) -> _Backlog:
+        entries = self.manifest()
+        taken = entries.where("status = 'taken'")
+        if not self.number:
+            return _Backlog(taken, logs.events, logs.events)
+
+        known = entries.groupBy("file").agg(
+            F.expr("bool_or(status = 'taken') AS is_begun"),
+            F.expr("bool_and(status = 'taken') AS is_done"),
+        )
+        states = logs.files.withColumn("is_there", F.lit(True)).join(known, "file", "full")
+        # These lists hold a number per unfinished file; Spark's own listing holds far more.
+        new, begun, vanished = states.selectExpr(
+            "collect_list(file) FILTER (WHERE is_there AND is_begun IS NOT TRUE)",
+            "collect_list(file) FILTER (WHERE is_there AND is_begun AND NOT is_done)",
+            "count_if(is_there IS NULL AND is_begun)",
+        ).first()
+
+        unlisted = logs.events.where(_among(new))
+        backlog = _Backlog(taken, unlisted, unlisted)
+        if new and vanished:
+            backlog = self._without_copies(backlog, taken.join(logs.files, "file", "left_anti"))
+        if not begun:
+            return backlog
+        marked = _with_marks(logs.events.where(_among(begun)), taken.where(_among(begun)), "file")
+        with_rest = marked.where(_BEYOND_MARK).drop("mark").unionByName
+        return backlog._replace(unlisted=with_rest(unlisted), fresh=with_rest(backlog.fresh))
+
+    def _without_copies(self, backlog: _Backlog, vanished: DataFrame) -> _Backlog:
+        """Find the rows of vanished files in the new ones, and list them under those instead."""
+        moved = manifest.moved_into(backlog.fresh, vanished)
+        if moved.isEmpty():
+            return backlog
+        marked = _with_marks(backlog.fresh, moved, "service")
+        copied = marked.where("loaded_at <= mark")
+        copies = materialize(manifest.describe(copied, F.lit("taken")))
+
+        ends = _with_marks(self._open_rows(backlog.fresh, moved), moved, "service")
+        remembered = ends.where("loaded_at = mark").drop(*FILE)
+        instants = remembered.select("service", F.unix_micros("mark").alias("newest")).distinct()
+        tied = copied.where(_at_instants(instants.collect())).select(remembered.columns)
+        ties = materialize(tied.exceptAll(remembered).drop("mark"))
+        joined = ties.groupBy(*DAY).agg(*manifest.totals(ties))
+        manifest.require_same_rows(copies, moved.select(joined.columns).union(joined))
+
+        replaced = moved.join(copies.select(*DAY), list(DAY), "left_semi")
+        kept = backlog.taken.join(replaced, ["file", *DAY], "left_anti")
+        return backlog._replace(
+            taken=kept.unionByName(copies),
+            fresh=marked.where(_BEYOND_MARK).drop("mark"),
+            ties=None if ties.isEmpty() else ties,
+        )
+
+    def _plan(self, backlog: _Backlog, version: int, through: datetime | None) -> list[date]:
+        """Write the next version of the manifest. Returns the days of arrival that are due."""
+        is_due = F.expr(f"loaded_at <= {sql_literal(through)}" if through else "true")
+        added = manifest.describe(backlog.fresh, F.when(is_due, "due").otherwise("held"))
+        entries = self._stored(version, "entries").write(added.unionByName(backlog.taken))
+        ends = (F.expr("bool_or(status = 'due') is_due"), F.expr("unix_micros(max(newest)) newest"))
+        days = entries.where("status != 'held'").groupBy(*DAY).agg(*ends).collect()
+        days.sort(key=lambda day: day.newest)
+
+        due = [day.load_date for day in days if day.is_due]
+        if not (due or backlog.ties):
+            return []
+        by_log = ([day for day in days if day.service == name] for name in SERVICES.values())
+        is_open = _at_instants([day for log in by_log for day in log[-OPEN_DAYS:]])
+        earlier = self._open_rows(backlog.unlisted, backlog.taken)
+        open_rows = backlog.unlisted.unionByName(earlier).where(is_open)
+        self._stored(version, "open-rows").write(open_rows.hint("rebalance"))
+        return due or [days[-1].load_date]
+
+    def _cuts(self, days: list[date], monthly: bool) -> list[date]:
+        """The last day of each increment. A retry reaches at least as far as the attempt before."""
+        if not monthly:
+            return days[-1:]
+        number, _, reached = (self._begun.read() or "0").partition("_")
+        if int(number) > self.number:
+            days = [day for day in days if str(day) >= reached] or days[-1:]
+        return list({(day.year, day.month): day for day in days}.values())
+
+    def _open_rows(self, events: DataFrame, entries: DataFrame) -> DataFrame:
+        """The remembered rows with which some of the entries end."""
+        stored = self._stored(self._position[1], "open-rows").read(dict(events.dtypes))
+        ends = entries.selectExpr("file", "service", "newest AS loaded_at")
+        return stored.join(ends, ends.columns, "left_semi")
+
+    def _stored(self, version: int, table: str) -> Folder:
+        return self.folder / f"version-{version}" / table
+
+    @property
+    def _position(self) -> tuple[int, ...]:
+        return tuple(map(int, (self.label or "0_0_1").split("_")))
+
+    @property
+    def _begun(self) -> Bookmark:
+        return Bookmark(self.folder / "begun")
+
+
+def _with_marks(events: DataFrame, entries: DataFrame, owner: str) -> DataFrame:
+    """Add as ``mark`` the newest arrival among the entries of the same ``owner`` and day."""
+    keys = [owner, "load_date"]
+    marks = entries.groupBy(*keys).agg(F.max("newest").alias("mark"))
+    return join_lookup(events, marks, keys, marks.count(), "left")
+
+
+def _among(files: list[int]) -> str:
+    return f"file IN ({', '.join(f'{file}L' for file in files)})" if files else "false"
+
+
+def _at_instants(days: list[Row]) -> str:
+    instants = ((day.service, sql_literal(from_micros(day.newest))) for day in days)
+    tests = (f"service = '{service}' AND loaded_at = {instant}" for service, instant in instants)
+    return " OR ".join(tests) or "false"

@@ -7,7 +7,10 @@ A *source* says where the tables are. It is one of:
 * a mapping from table name to DataFrame, for any other format or layout.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from functools import partial, reduce
+from secrets import randbits
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +25,20 @@ CATALOG_PREFIX = "catalog:"
 # The subfolder in which the ingest jobs keep their bookmark. It marks a log as written by them.
 INGEST_MARK = "_loaded_through"
 
+# A file that is written anew under the same name is another file.
+_FILE_ID = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+
+
+class Arrivals(NamedTuple):
+    """Events with the id and ``path`` of their ``file``, and the ids of all files that are there.
+
+    A filter on the id skips whole files. A source without files counts as one that is always new.
+    """
+
+    events: DataFrame
+    files: DataFrame
+    has_files: bool
+
 
 class _OpenLogs(dict):
     """Logs that have been checked and turned into events."""
@@ -53,7 +70,22 @@ def open_logs(spark: SparkSession, source: Source) -> Source:
     return _OpenLogs({table: _read_log(spark, source, table) for table in SERVICES})
 
 
-def as_events(log: DataFrame, table: str, is_ingested: bool = False) -> DataFrame:
+def read_arrivals(
+    spark: SparkSession, source: Source, tables: Collection[str] = tuple(SERVICES)
+) -> Arrivals:
+    """The named logs, for a job that keeps track of what it has read."""
+    stack = partial(reduce, lambda a, b: a.unionByName(b, allowMissingColumns=True))
+    if _is_folder(source):
+        events, files = zip(*(_read_files(spark, source, table) for table in tables))
+        return Arrivals(stack(events), stack(files), has_files=True)
+    file = {"file": F.expr(f"{randbits(63)}L"), "path": F.lit(None).cast("string")}
+    events = stack(_read_log(spark, source, table) for table in tables).withColumns(file)
+    return Arrivals(events, spark.range(1).withColumns(file).select("file"), has_files=False)
+
+
+def as_events(
+    log: DataFrame, table: str, is_ingested: bool = False, keep: Collection[str] = ()
+) -> DataFrame:
     """A log's declared columns, its ``service``, and the UTC days ``event_date`` and ``load_date``.
 
     The days are derived from ``time`` and ``loaded_at``, whatever other columns the log has. Only
@@ -61,17 +93,35 @@ def as_events(log: DataFrame, table: str, is_ingested: bool = False) -> DataFram
     """
     days = {} if is_ingested else {"event_date": utc_day("time"), "load_date": utc_day("loaded_at")}
     labelled = log.withColumns({"service": F.lit(SERVICES[table]), **days})
-    return labelled.selectExpr(*SCHEMAS[table], "service", "event_date", "load_date")
+    return labelled.selectExpr(*SCHEMAS[table], "service", "event_date", "load_date", *keep)
 
 
 def _read_log(spark: SparkSession, source: Source, table: str) -> DataFrame:
     if isinstance(source, _OpenLogs):
         return source[table]
     log = _open(spark, source, table)
-    is_folder = not (isinstance(source, Mapping) or str(source).startswith(CATALOG_PREFIX))
-    has_days = is_folder and {"event_date", "load_date"} <= set(log.columns)
-    is_ingested = has_days and (_folder(spark, source, table) / INGEST_MARK).exists()
-    return as_events(log, table, is_ingested)
+    return as_events(log, table, _is_ingested(log, source, table))
+
+
+def _read_files(spark: SparkSession, source: str, table: str) -> tuple[DataFrame, DataFrame]:
+    log, folder = _open(spark, source, table), _folder(spark, source, table)
+    log = log.withColumns({"file": F.expr(_FILE_ID), "path": F.col("_metadata.file_path")})
+    if is_ingested := _is_ingested(log, source, table):
+        # A retry of the ingest replaces the files of an increment that it has not recorded.
+        recorded = max((folder / INGEST_MARK).names(), default="0").partition("_")[0]
+        log = log.where(f"increment <= {int(recorded)}")
+    files = spark.read.format("binaryFile").load(folder.path).selectExpr(f"{_FILE_ID} AS file")
+    events = as_events(log, table, is_ingested, keep=("file", "path"))
+    return events, files.coalesce(spark.sparkContext.defaultParallelism)
+
+
+def _is_folder(source: Source) -> bool:
+    return not (isinstance(source, Mapping) or str(source).startswith(CATALOG_PREFIX))
+
+
+def _is_ingested(log: DataFrame, source: Source, table: str) -> bool:
+    has_days = _is_folder(source) and {"event_date", "load_date"} <= set(log.columns)
+    return has_days and (_folder(log.sparkSession, source, table) / INGEST_MARK).exists()
 
 
 def _folder(spark: SparkSession, source: str, table: str) -> Folder:

@@ -18,14 +18,15 @@ def replay(
     source: Source,
     columns: Mapping[str, Sequence[str]],
     borders: Sequence[datetime],
+    newest_first: bool = False,
 ) -> Iterator[str]:
-    """Deliver the logs to a fresh landing folder in order of arrival, cut at ``borders``.
+    """Deliver the logs to a fresh landing folder, cut by their time of arrival at ``borders``.
 
     Yields the landing folder after each delivery, for the caller to run its job on. ``columns``
     lists, per log, what the job reads. Every row is copied once with its values unchanged, and
     a delivery appears all at once by renaming its folder. The copies are removed at the end.
     """
-    spans = {f"delivery-{n}": span for n, span in enumerate(pairwise([None, *borders, None]))}
+    spans = {f"delivery={n}": span for n, span in enumerate(pairwise([None, *borders, None]))}
     with scratch_folder(spark) as folder:
         waiting, landing, copies = folder / "waiting", folder / "landing", []
         for table, needed in columns.items():
@@ -35,7 +36,7 @@ def replay(
                 copies.append(partial(rows.write.parquet, (waiting / table / name).path))
         run_together(spark, *copies)
 
-        for name in spans:
+        for name in reversed(spans) if newest_first else spans:
             for table in columns:
                 (waiting / table / name).move_to((landing / table).create() / name)
             yield landing.path

@@ -56,6 +56,20 @@ def tables(tmp_path_factory):
     return lambda **rows: made_up.write_tables(tmp_path_factory.mktemp("source"), **rows)
 
 
+@pytest.fixture
+def land(tmp_path):
+    """Add one file per given log to a landing folder, and return that folder."""
+    numbers = count()
+
+    def deliver(**logs):
+        for table, events in logs.items():
+            path = tmp_path / "landing" / table / f"{next(numbers)}.parquet"
+            made_up.write_table(path, table, events)
+        return str(tmp_path / "landing")
+
+    return deliver
+
+
 @pytest.fixture
 def target(tmp_path) -> str:
     """A folder for a job to create."""

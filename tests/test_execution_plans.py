@@ -11,7 +11,7 @@ from metricloom.operators import audience, kpis, layout
 from metricloom.operators.metrics import FEED_KPIS, measure
 from metricloom.plans import QUERIES
 from metricloom.plans.app_calendar import LAUNCH, RANKING_TEST_WEEK, TODAY
-from metricloom.sources.readers import read_feed
+from metricloom.sources.readers import read_arrivals, read_feed
 from tests.made_up import view
 from tests.results import rows
 
@@ -109,9 +109,9 @@ def test_an_increment_reads_new_partitions_and_not_the_stored_table(spark, table
     log, feed = str(tmp_path / "log"), [view(n, f"2023-08-0{n}") for n in (1, 2, 3)]
     table = first_seen_table(spark, str(tmp_path / "first-seen"))
     ingest_feed(spark, tables(feed_actions=feed[:2]), log, LAUNCH)
-    table.catch_up(read_feed(spark, log))
+    table.catch_up(read_arrivals(spark, log, ["feed_actions"]))
     ingest_feed(spark, tables(feed_actions=feed), log, LAUNCH)
-    events = read_feed(spark, log)
+    events = read_arrivals(spark, log, ["feed_actions"])
 
     # Spoiled on purpose, so that reading them would fail.
     spoiled = [*tmp_path.rglob("load_date=2023-08-01/*/part-*"), *tmp_path.rglob("layer=0/part-*")]

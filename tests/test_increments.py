@@ -1,12 +1,19 @@
-"""A growing log that is cut within one instant gives the result of a single pass."""
+"""A growing log gives the result of a single pass, however its files land, move or expire."""
+
+import os
+from pathlib import Path
 
 import pytest
 
 from metricloom.jobs import ingest, sightings, slices
 from metricloom.plans.app_calendar import LAUNCH
+from metricloom.sources.folders import Folder
+from metricloom.sources.increments import Progress
+from metricloom.sources.manifest import ChangedHistoryError
+from metricloom.sources.readers import read_arrivals, read_table
 from metricloom.sources.schemas import FEED, MESSAGES
 from metricloom.sources.tables import Bookmark
-from tests.made_up import message, view
+from tests.made_up import at, message, view, write_table
 from tests.results import assert_same_rows, rows
 
 CUT = "2023-08-05 10:00:00"
@@ -19,7 +26,11 @@ def arrivals(event):
     return [event(1, "2023-08-04"), *tied, event(5, "2023-08-05 10:00:05")]
 
 
-LOGS = {FEED: arrivals(view), MESSAGES: arrivals(lambda user, *a, **b: message(user, 9, *a, **b))}
+def both_logs(build):
+    return {FEED: build(view), MESSAGES: build(lambda user, *a, **b: message(user, 9, *a, **b))}
+
+
+LOGS = both_logs(arrivals)
 
 
 def ingest_feed(spark, source, target):
@@ -38,13 +49,29 @@ def restate_slices(spark, source, target):
     return slices.restated_slices(spark, target)
 
 
-JOBS = [
-    ingest_feed,
-    ingest_messages,
-    restate_slices,
-    sightings.update_first_seen,
-    sightings.update_profiles,
-]
+# Each job, and the call of a bookmark by which it records its first increment as stored.
+JOBS = {
+    ingest_feed: 1,
+    ingest_messages: 2,
+    restate_slices: 1,
+    sightings.update_first_seen: 2,
+    sightings.update_profiles: 2,
+}
+
+
+@pytest.fixture
+def take(spark, target):
+    """Take all unread feed rows of a source, and return their users."""
+    labels = [None]
+
+    def take_all(source, **options):
+        progress, users = Progress(Folder(spark, target), labels[-1]), []
+        for increment in progress.increments(read_arrivals(spark, source, [FEED]), **options):
+            users += [user for (user,) in rows(increment.events, "user_id")]
+            labels.append(increment.label)
+        return users
+
+    return take_all
 
 
 @pytest.mark.parametrize("job", JOBS)
@@ -53,7 +80,7 @@ def test_rows_that_tie_with_the_last_run_count_once(spark, tables, target, crash
         return tables(**{table: log[:length] for table, log in LOGS.items()})
 
     job(spark, grown_to(3), target)
-    with crash(Bookmark, "advance"):
+    with crash(Bookmark, "advance", JOBS[job]):
         job(spark, grown_to(4), target)
     job(spark, grown_to(5), target)
     whole = grown_to(None)
@@ -66,3 +93,84 @@ def test_a_log_that_lags_behind_the_other_loses_nothing(spark, tables, target):
         source = tables(feed_actions=feed, message_actions=messages[:landed])
         stored = sightings.update_profiles(spark, source, target)
     assert rows(stored, "user_id", "row_count") == [(1, 1), (2, 1), (3, 1)]
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_files_count_once_in_any_order_and_with_any_stamps(spark, land, target, crash, job):
+    def deliver(*stamps):
+        def build(event):
+            return [event(n, "2023-08-01", loaded_at=stamp) for n, stamp in enumerate(stamps)]
+
+        return land(**both_logs(build))
+
+    job(spark, deliver(CUT, "2099-01-01"), target)
+    with crash(Bookmark, "advance", JOBS[job]):
+        job(spark, deliver(CUT, "2023-08-06"), target)
+    source = deliver("2023-08-01", "2023-08-05 09:00")
+    assert_same_rows(job(spark, source, target), job(spark, source, f"{target}-at-once"))
+
+
+def test_a_file_is_finished_later_if_a_run_stops_within_it(land, take):
+    source = land(feed_actions=[view(1, "2023-08-05 09:00"), view(2, CUT), view(3, "2023-09-01")])
+    assert take(source, through=at("2023-08-05 09:30")) == [1]
+    land(feed_actions=[view(4, "2023-08-05 08:00")])
+    assert take(source, monthly=True) == [2, 4, 3]
+    assert take(source) == []
+
+
+def test_a_finished_file_is_not_opened_again(spark, land, target):
+    source, folder = land(feed_actions=[view(1, CUT)]), Folder(spark, target)
+    (first,) = Progress(folder, None).increments(read_arrivals(spark, source, [FEED]))
+    (finished,) = Path(source, FEED).iterdir()
+    written = finished.stat()
+    logs = read_arrivals(spark, land(feed_actions=[view(2, CUT)]), [FEED])
+    # Spoiled on purpose, under the same size and time, so that reading it would fail.
+    finished.write_bytes(bytes(written.st_size))
+    os.utime(finished, ns=(written.st_atime_ns, written.st_mtime_ns))
+
+    (second,) = Progress(folder, first.label).increments(logs)
+    assert rows(second.events, "user_id") == [(2,)]
+    listed = rows(Progress(folder, second.label).manifest(), "path", "row_count")
+    assert listed == [(f"file:{file}", 1) for file in sorted(Path(source, FEED).iterdir())]
+
+
+def test_files_may_expire_or_be_compacted(land, take):
+    expiring, *small = [view(1, "2023-08-05 09:00")], [view(2, CUT)], [view(3, "2099-01-01")]
+    for feed in (expiring, *small):
+        source = land(feed_actions=feed)
+    assert take(source) == [1, 2, 3]
+    Path(source, FEED, "0.parquet").unlink()
+    assert take(land(feed_actions=[view(4, "2023-08-05 08:00")])) == [4]
+
+    Path(source, FEED, "1.parquet").unlink()
+    compacted = [*small[0] * 2, *small[1], view(5, "2023-08-05 10:30")]
+    write_table(Path(source, FEED, "2.parquet"), FEED, compacted)
+    assert take(source) == [2, 5]
+    assert take(source) == []
+
+
+@pytest.mark.parametrize("has_files", [True, False], ids=["rewritten file", "no files"])
+def test_rows_slipped_into_what_was_read_stop_the_run(spark, tables, take, has_files):
+    def source(*feed):
+        folder = tables(feed_actions=feed)
+        return folder if has_files else {FEED: read_table(spark, folder, FEED)}
+
+    feed = [view(1, "2023-08-05 09:00"), view(2, "2099-01-01")]
+    assert take(source(*feed)) == [1, 2]
+    feed += [view(3, CUT), view(4, "2023-07-01")]
+    assert take(source(*feed)) == [3, 4]
+    straggler = view(5, "2023-08-05 08:00")
+    for changed in ([*feed, straggler], [straggler, *feed[1:]]):
+        with pytest.raises(ChangedHistoryError, match="2023-08-05 .* not the 2 that were read"):
+            take(source(*changed))
+    assert take(source(*feed, view(6, CUT))) == [6]
+
+
+def test_an_increment_that_the_ingest_has_not_recorded_is_left_alone(spark, land, take, crash):
+    source = land(feed_actions=[view(1, CUT)])
+    ingest.ingest_feed(spark, source, log := f"{source}-ingested", LAUNCH)
+    with crash(Bookmark, "advance"):
+        ingest.ingest_feed(spark, land(feed_actions=[view(2, CUT)]), log, LAUNCH)
+    assert take(log) == [1]
+    ingest.ingest_feed(spark, land(feed_actions=[view(3, "2023-08-05 08:00")]), log, LAUNCH)
+    assert take(log) == [2, 3]

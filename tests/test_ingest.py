@@ -1,11 +1,13 @@
 """Ingesting keeps every row exactly once, in the store or in the quarantine."""
 
+from pathlib import Path
+
 from metricloom.jobs import ingest
 from metricloom.plans.app_calendar import LAUNCH
 from metricloom.sources.readers import read_messages, read_table
 from metricloom.sources.schemas import FEED, MESSAGES, SCHEMAS
 from metricloom.sources.tables import Bookmark
-from tests.made_up import action, at, day, message, view
+from tests.made_up import action, at, day, message, view, write_table
 from tests.results import assert_same_rows, data_files, rows
 
 
@@ -32,7 +34,8 @@ def test_the_target_is_a_source_of_the_accepted_rows(spark, tables, target):
 
 def test_a_month_that_was_stored_but_not_recorded_is_not_doubled(spark, tables, target, crash):
     source = tables(message_actions=[message(1, 2, f"2023-{month:02}-10") for month in (7, 8, 9)])
-    with crash(Bookmark, "advance", on_call=2):
+    # Each month is noted when it begins and recorded when it is stored, so this is August's end.
+    with crash(Bookmark, "advance", on_call=4):
         ingest.ingest_messages(spark, source, target, LAUNCH)
     july = {name for name in data_files(target) if "2023-07" in name}
     ingest.ingest_messages(spark, source, target, LAUNCH)
@@ -40,6 +43,29 @@ def test_a_month_that_was_stored_but_not_recorded_is_not_doubled(spark, tables,
     assert july and july < data_files(target)
 
 
+def test_an_older_month_that_lands_before_the_retry_doubles_nothing(spark, land, target, crash):
+    source = land(message_actions=[message(1, 2, "2023-08-10"), message(1, None, "2023-08-10")])
+    with crash(Bookmark, "advance", on_call=2):
+        ingest.ingest_messages(spark, source, target, LAUNCH)
+    land(message_actions=[message(2, 1, "2023-07-10"), message(3, 1, "2023-09-10")])
+    ingest.ingest_messages(spark, source, target, LAUNCH)
+    assert rows(ingest.stored_log(spark, target, MESSAGES), "user_id") == [(1,), (1,), (2,), (3,)]
+
+
+def test_the_audit_notices_a_lost_and_a_changed_row(spark, tables, target):
+    feed = [view(1, f"2023-08-0{n}") for n in (1, 2, 3)] + [view(1, "2023-08-01", post_id=None)]
+    ingest.ingest_feed(spark, tables(feed_actions=feed), target, LAUNCH)
+    for date, left in (("2023-08-02", []), ("2023-08-03", [view(2, "2023-08-03")])):
+        folder = Path(target, FEED, f"event_date={date}", f"load_date={date}", "increment=1")
+        write_table(Path(target, date), FEED, left)
+        spark.read.parquet(f"{target}/{date}").write.mode("overwrite").parquet(str(folder))
+    assert rows(ingest.audit_ingest(spark, target).drop("service")) == [
+        (day("2023-08-01"), 2, 1, 1, True),
+        (day("2023-08-02"), 1, 0, 0, False),
+        (day("2023-08-03"), 1, 1, 0, False),
+    ]
+
+
 def test_later_arrivals_join_their_day_without_rewriting_it(spark, tables, target):
     log, files = [], set()
     for loaded_at in ("2023-07-30 12:00", "2023-07-31", "2023-08-01"):
