@@ -2,7 +2,9 @@
 
 No row is ever too late here, so what has been seen must be remembered for good. It lies in Parquet
 tables under the target and not in stream state, and a batch writes only for the ids that it holds.
-With ``batch_bytes``, a backlog is taken in batches of about that size.
+Those tables are bucketed by id, so a batch never shuffles them. ``buckets`` is how many tasks can
+search one side by side; it is fixed at the first batch, by default to the cluster's cores. With
+``batch_bytes``, a backlog is taken in batches of about that size.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,7 +19,6 @@ from metricloom.functions.clock import bucket_start
 from metricloom.operators import audience, experiments, kpis
 from metricloom.operators.experiments import CLICKS, CTR_SUMS, Comparisons
 from metricloom.operators.filters import with_city
-from metricloom.operators.layout import broadcast_if_small
 from metricloom.operators.metrics import (
     ACTIVE_POSTS,
     ENGAGEMENT,
@@ -28,18 +29,11 @@ from metricloom.operators.metrics import (
     measure_per_id,
     sum_by,
 )
+from metricloom.sources.buckets import BucketedTable
 from metricloom.sources.folders import Folder, materialize
 from metricloom.sources.readers import Source, read_table
-from metricloom.sources.results import run_together
 from metricloom.sources.schemas import FEED
-from metricloom.sources.tables import (
-    Bookmark,
-    DayTable,
-    LayeredTable,
-    SnapshotTable,
-    day_partitions,
-    replace_partitions,
-)
+from metricloom.sources.tables import Bookmark, DayTable, SnapshotTable
 from metricloom.streaming.landing import resumable, run_streams, stream_events, stream_log
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -55,12 +49,13 @@ def track_bucket_metrics(
     target: str,
     every: timedelta | None = None,
     batch_bytes: int | None = None,
+    buckets: int | None = None,
 ) -> DayTable:
     """Keep the five monitored metrics of every quarter hour current. Returns their table."""
     keys = {"event_date": "date", "bucket_start": "timestamp"}
     table = DayTable(Folder(spark, target), keys | dict.fromkeys(MONITORED, "bigint"))
     events = stream_events(spark, landing, ["action"], batch_bytes)
-    counter = _MetricCounter(table, list(keys), MONITORED)
+    counter = _MetricCounter(table, list(keys), MONITORED, buckets)
     _run(events.withColumn("bucket_start", bucket_start("time")), table, counter.take, every)
     return table
 
@@ -71,6 +66,7 @@ def track_daily_feed_kpis(
     target: str,
     every: timedelta | None = None,
     batch_bytes: int | None = None,
+    buckets: int | None = None,
 ) -> DayTable:
     """Keep every city's daily feed KPIs current. Returns their table."""
     keys = {"city_id": "bigint", "event_date": "date"}
@@ -78,7 +74,7 @@ def track_daily_feed_kpis(
     schema = keys | dict.fromkeys(metrics, "bigint") | {"ctr": "double"}
     table = DayTable(Folder(spark, target), schema)
     feed = stream_log(spark, landing, FEED, ["action", "post_id", "city_id"], batch_bytes)
-    counter = _MetricCounter(table, list(keys), metrics, kpis.with_reported_ctr)
+    counter = _MetricCounter(table, list(keys), metrics, buckets, kpis.with_reported_ctr)
     _run(with_city(feed), table, counter.take, every)
     return table
 
@@ -89,6 +85,7 @@ def track_new_users(
     target: str,
     every: timedelta | None = None,
     batch_bytes: int | None = None,
+    buckets: int | None = None,
 ) -> SnapshotTable:
     """Keep each service's new users per day current. Returns their table.
 
@@ -97,7 +94,8 @@ def track_new_users(
     keys = {"service": "string", "event_date": "date"}
     table = SnapshotTable(Folder(spark, target), keys | {"new_users": "bigint"})
     earliest = partial(_merged, merge=F.min, values=["event_date"])
-    users = LayeredTable(table.folder / "_users", keys | {"user_id": "bigint"}, earliest)
+    start = keys | {"user_id": "bigint"}
+    users = BucketedTable(table.folder / "_users", start, ["user_id"], buckets, earliest)
     summary = _UserSummary(
         table, list(keys), users, lambda starts, kept: starts.selectExpr(*kept, "1L AS new_users")
     )
@@ -116,6 +114,7 @@ def track_experiments(
     source: Source,
     every: timedelta | None = None,
     batch_bytes: int | None = None,
+    buckets: int | None = None,
 ) -> SnapshotTable:
     """Keep the size and CTR of every experiment arm current. Returns their table.
 
@@ -129,7 +128,7 @@ def track_experiments(
     edition, history = _edition(compared, table.folder), table.folder / "_clicks"
     add_up = partial(_merged, merge=F.sum, values=list(CLICKS))
     unit = _ARM | {"user_id": "bigint"} | _CLICKS
-    users = LayeredTable(table.folder / "_users" / edition, unit, add_up)
+    users = BucketedTable(table.folder / "_users" / edition, unit, ["user_id"], buckets, add_up)
     summary = _UserSummary(
         table, arm, users, experiments.arm_shares, experiments.with_arm_statistics
     )
@@ -153,34 +152,30 @@ def track_experiments(
 class _MetricCounter:
     """Adds a batch's events, and the ids that are new to their key, to the days they touch.
 
-    The ids seen so far are stored by day and batch. A batch reads its own days only, and ignores
-    what an earlier attempt of it has left, so a retry finds the same ids new.
+    The ids seen so far are stored by day, and a batch reads its own days only. Its new ids count as
+    seen only after the table has been merged, so a retry finds the same ids new.
     """
 
     table: DayTable
     keys: Sequence[str]
     metrics: Metrics
+    buckets: int | None
     derive: Transform = lambda rows: rows
 
     def take(self, events: DataFrame, batch: int) -> None:
         folder, keys = self.table.folder, [*self.keys, "service", "id_column"]
         per_id = (folder / "_batch" / "ids").write(measure_per_id(events, keys, self.metrics))
-        sighting = [*keys, "counted_id"]
-        schema = dict(per_id.select(sighting).dtypes) | {"batch": "bigint"}
-        seen = (folder / "_seen").read(schema, day_partitions(per_id)).where(F.col("batch") < batch)
-        unseen = per_id.where("counted_id IS NOT NULL").join(seen, sighting, "left_anti")
-        new_ids = (folder / "_batch" / "new").write(unseen)
+        sighting = ["counted_id", *keys]
+        ids, schema = per_id.where("counted_id IS NOT NULL"), dict(per_id.select(sighting).dtypes)
+        seen = BucketedTable(folder / "_seen", schema, sighting, self.buckets, by_day=True)
+        with seen.matching(ids) as known:
+            new_ids = (folder / "_batch" / "new").write(ids.join(known, sighting, "left_anti"))
 
         distinct = [name for name, metric in self.metrics.items() if metric.distinct]
         firsts = new_ids.selectExpr(*self.keys, *(f"bigint({n} > 0) AS {n}" for n in distinct))
         additions = per_id.drop(*distinct).unionByName(firsts, allowMissingColumns=True)
-        by_day = new_ids.select(sighting).hint("rebalance", "event_date")
-        remembered = by_day.withColumn("batch", F.lit(batch))
-        run_together(
-            folder.spark,
-            lambda: replace_partitions(remembered, folder / "_seen", "event_date", "batch"),
-            lambda: self.table.merge(_label(batch), materialize(self._sum(additions)), self._sum),
-        )
+        label, changes = _label(batch), materialize(self._sum(additions))
+        seen.add(label, new_ids, meanwhile=partial(self.table.merge, label, changes, self._sum))
 
     def _sum(self, rows: DataFrame) -> DataFrame:
         counters = list(self.metrics)
@@ -199,22 +194,23 @@ class _UserSummary:
 
     table: SnapshotTable
     keys: Sequence[str]
-    users: LayeredTable
+    users: BucketedTable
     shares: Callable[[DataFrame, Sequence[str]], DataFrame]
     derive: Transform = lambda rows: rows
 
     def update(self, label: str, changes: DataFrame) -> None:
-        """Add a batch's rows to the users, which are written once and move the summary."""
-        self.users.add(label, changes, first=partial(self._move, label))
+        """Add a batch's rows to the users, and move the summary accordingly."""
+        changes = (self.table.folder / "_batch").write(changes)
+        with self.users.matching(changes) as stored:
+            self.users.add(label, changes, meanwhile=partial(self._move, label, stored, changes))
 
     def rebuild(self, label: str, rows: DataFrame) -> None:
         """Start an empty table of users with these rows, and replace the summary."""
+        rows = (self.table.folder / "_batch").write(rows)
         self.users.add(label, rows)
-        self._publish(label, self.shares(self.users.layers(), self.keys))
+        self._publish(label, self.shares(rows, self.keys))
 
-    def _move(self, label: str, changes: DataFrame) -> None:
-        touched = broadcast_if_small(changes.select("user_id"))
-        stored = self.users.layers().join(touched, "user_id", "left_semi")
+    def _move(self, label: str, stored: DataFrame, changes: DataFrame) -> None:
         twice = stored.selectExpr("*", "stack(2, true, false) AS is_old")
         states = self.users.combine(twice.unionByName(changes.withColumn("is_old", F.lit(False))))
         shares = self.shares(states, [*self.keys, "is_old"])

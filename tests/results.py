@@ -37,6 +37,17 @@ def data_files(folder: str) -> set[str]:
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("part-*")}
 
 
+def steps_above(plan: str, marker: str) -> str:
+    """The lines of a printed plan through which the rows of the one marked step pass."""
+    lines = plan.splitlines()
+    (marked,) = (number for number, line in enumerate(lines) if marker in line)
+    above, depth = [], math.inf
+    for line in reversed(lines[: marked + 1]):
+        if (indent := len(line) - len(line.lstrip(" :+-"))) < depth:
+            above, depth = [*above, line], indent
+    return "\n".join(above[1:])
+
+
 def assert_same_rows(actual: Result, expected: Result) -> None:
     """Both have the same columns, types and rows, in any order and up to floating-point error."""
     found, wanted = _plain(actual), _plain(expected)

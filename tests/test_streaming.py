@@ -2,39 +2,26 @@
 
 from datetime import timedelta
 from functools import partial
-from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from metricloom.operators import layout
 from metricloom.plans import streams_sql
+from metricloom.sources.folders import Folder
 from metricloom.sources.schemas import FEED, MESSAGES
 from metricloom.sources.tables import Bookmark, DayTable, SnapshotTable
 from metricloom.streaming import alerting, closing, running
 from metricloom.streaming.replay import replay
 from tests import made_up
 from tests.made_up import action, at, clicks, day, message, view
-from tests.results import ask_duckdb, assert_same_rows, data_files, rows
+from tests.results import ask_duckdb, assert_same_rows, data_files, rows, steps_above
 
 DAY = day("2023-08-01")
 QUARTERS = [at(DAY) + timedelta(minutes=15 * n) for n in range(20)]
 
 
-@pytest.fixture
-def land(tmp_path):
-    """Add one file per given log to a landing folder, and return that folder."""
-    numbers = count()
-
-    def deliver(**logs):
-        for table, events in logs.items():
-            path = tmp_path / "landing" / table / f"{next(numbers)}.parquet"
-            made_up.write_table(path, table, events)
-        return str(tmp_path / "landing")
-
-    return deliver
-
-
 @pytest.mark.parametrize(
     ("job", "sql"),
     [
@@ -137,7 +124,26 @@ def test_a_batch_scans_the_stored_users_once(spark, land, target, monkeypatch, c
     running.track_new_users(spark, land(feed_actions=[view(1, DAY)]), target)
     monkeypatch.setattr(SnapshotTable, "publish", lambda _, label, sums: sums.explain("formatted"))
     running.track_new_users(spark, land(feed_actions=[view(2, DAY)]), target)
-    assert capsys.readouterr().out.count("_users/layer=0") == 1
+    assert capsys.readouterr().out.count("/_users") == 1
+
+
+def test_a_large_batch_shuffles_its_own_ids_only(spark, land, target, monkeypatch, capsys):
+    session, write = spark.newSession(), Folder.write
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(layout, "BROADCAST_ROWS", 0)
+    running.track_bucket_metrics(session, land(feed_actions=[view(1, DAY)]), target, buckets=3)
+
+    def explain_and_write(folder, frame):
+        if folder.path.endswith("_batch/new"):
+            frame.explain()
+        return write(folder, frame)
+
+    monkeypatch.setattr(Folder, "write", explain_and_write)
+    landing = land(feed_actions=[view(1, DAY), view(2, DAY)])
+    table = running.track_bucket_metrics(session, landing, target)
+    assert rows(table.read(), "feed_users") == [(2,)]
+    above = steps_above(capsys.readouterr().out, "Bucketed: true")
+    assert "LeftAnti" in above and "Exchange" not in above
 
 
 def test_a_batch_reads_the_seen_ids_of_its_own_days_only(spark, land, target):
