@@ -34,7 +34,7 @@ def forecast_activity(
     needed = backtesting.WEEKLY.min_train + backtesting.WEEKLY.horizon
     if (last_day - first_day).days + 1 < needed:
         raise ValueError(f"choosing a model by backtest takes at least {needed} days of history")
-    events = read_events(spark, source).dropna(subset=["time", *by])
+    events = _events(spark, source, by)
     history = materialize(forecasting.activity_history(events, by, first_day, last_day, flagged))
 
     folder = Folder(spark, target)
@@ -56,6 +56,69 @@ def forecast_activity(
     return write_results(folder, outcome)["forecast"]
 
 
+def forecast_despite_outliers(
+    spark: SparkSession,
+    source: Source,
+    target: str,
+    first_day: date,
+    last_day: date,
+    horizon: int = forecasting.HORIZON,
+    global_trend: str = "loglinear",
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Find the extreme days of daily activity, and forecast without letting them bend the model.
+
+    The model has Student-t errors and a 'linear' or 'loglinear' global trend. A jump that lasts ten
+    days is a new level, and not extreme. Stores the ``training_days``, with their ``actual``
+    activity and ``is_extreme``, and the ``forecast``. Returns both as one table.
+    """
+    _require_days(first_day, last_day, horizon)
+    shape = forecasting.Candidate(global_trend, [])
+    model_ids = [number for number, other in forecasting.CANDIDATES.items() if other == shape]
+    if not model_ids:
+        raise ValueError(f"the global trend is linear or loglinear, not {global_trend}")
+    history = forecasting.activity_history(_events(spark, source, by), by, first_day, last_day)
+    kept = [*by, "event_date", "activity"]
+    models = materialize(forecasting.fit_models(history, kept, model_ids, errors="student"))
+
+    days = "arrays_zip(event_date, activity, model.is_extreme)"
+    tables = {
+        "training_days": models.selectExpr(*by, f"inline({days}) (event_date, actual, is_extreme)"),
+        "forecast": forecasting.forecast(models, by, horizon).selectExpr(
+            *by, "forecast_date AS event_date", *forecasting.PREDICTION
+        ),
+    }
+    past, future = write_results(Folder(spark, target), tables).values()
+    return past.unionByName(future, allowMissingColumns=True)
+
+
+def check_forecast_horizon(
+    spark: SparkSession,
+    source: Source,
+    target: str,
+    first_day: date,
+    last_day: date,
+    flagged: tuple[date, date],
+    horizon: int = forecasting.HORIZON,
+    by: Sequence[str] = (),
+    model_id: int = max(forecasting.CANDIDATES),
+    errors: str = "normal",
+) -> DataFrame:
+    """Show how far ahead the history supports a forecast, by error and coverage per day ahead.
+
+    After every week of the history, the model and its DAU model are fitted to the days so far.
+    Stores all their ``forecasts`` with bounds and actuals, and the ``scores``, which it returns.
+    """
+    _require_days(first_day, last_day, horizon)
+    if model_id not in forecasting.CANDIDATES:
+        raise ValueError(f"the models are {list(forecasting.CANDIDATES)}, not {model_id}")
+    folder, events = Folder(spark, target), _events(spark, source, by)
+    history = forecasting.activity_history(events, by, first_day, last_day, flagged)
+    tested = backtesting.backtest_chain(history, by, model_id, flagged, horizon, errors=errors)
+    forecasts = (folder / "forecasts").write(tested)
+    return (folder / "scores").write(backtesting.scores_by_lead(forecasts, by))
+
+
 def plan_capacity(
     spark: SparkSession,
     source: Source,
@@ -67,26 +130,29 @@ def plan_capacity(
     scenarios: str | DataFrame,
     horizon: int = forecasting.HORIZON,
     by: Sequence[str] = (),
+    errors: str = "normal",
 ) -> DataFrame:
     """Forecast daily activity under each of your scenarios, from regressors of your own.
 
     ``signs`` names the regressors, each as 'positive', 'negative' or 'free'. The table or Parquet
     folder ``regressors`` has their values on each training ``event_date``, and ``scenarios`` has
     those planned for each ``scenario`` and forecast day. Either may have the ``by`` columns, or
-    else holds for all series. A value that is missing or given twice is refused. Stores the
-    ``coefficients`` and the ``forecast``, which it returns.
+    else holds for all series. A value that is missing or given twice is refused. With 'student'
+    ``errors``, extreme days weigh little. Stores the ``coefficients`` and the ``forecast``, which
+    it returns; there, the maps ``planned`` and ``coefficients`` hold each regressor by its name.
     """
-    if first_day > last_day or horizon < 1:
-        raise ValueError("planning takes at least one training day and one forecast day")
-    signs, events = dict(signs), read_events(spark, source).dropna(subset=["time", *by])
+    _require_days(first_day, last_day, horizon)
+    signs, day = dict(signs), [*by, "scenario", "event_date"]
+    if taken := sorted(signs.keys() & day):
+        raise ValueError(f"{', '.join(taken)} says which row it is, and cannot be a regressor")
     regressors, scenarios = (
         spark.read.parquet(table) if isinstance(table, str) else table
         for table in (regressors, scenarios)
     )
-    activity = forecasting.activity_history(events, by, first_day, last_day)
+    activity = forecasting.activity_history(_events(spark, source, by), by, first_day, last_day)
     days = activity.select(*by, F.inline(F.arrays_zip("event_date", "activity")))
-    history = pack(_with_values(days, regressors, list(signs)), by)
-    models = materialize(forecasting.fit_regression(history, by, signs))
+    history = pack(_with_values(days, regressors, [*by, "event_date"], list(signs)), by)
+    models = materialize(forecasting.fit_regression(history, by, list(signs.values()), errors))
 
     # People write the scenarios, so their names are few.
     (names,) = scenarios.agg(F.collect_set("scenario")).first()
@@ -94,7 +160,7 @@ def plan_capacity(
     future = models.withColumn("scenario", each_scenario).selectExpr(
         "*", f"explode(sequence(last_day + 1, last_day + {horizon})) AS event_date"
     )
-    planned = _with_values(future, scenarios, list(signs))
+    planned = _with_values(future, scenarios, day, list(signs))
     terms = models.select("*", F.posexplode(F.lit(list(signs))).alias("place", "regressor"))
     tables = {
         "coefficients": terms.selectExpr(*by, "regressor", "model.coefficients[place] coefficient"),
@@ -103,17 +169,34 @@ def plan_capacity(
     return write_results(Folder(spark, target), tables)["forecast"]
 
 
-def _with_values(days: DataFrame, given: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Give each day its regressors, and refuse one that has not exactly one number for each."""
+def _events(spark: SparkSession, source: Source, by: Sequence[str]) -> DataFrame:
+    return read_events(spark, source).dropna(subset=["time", *by])
+
+
+def _require_days(first_day: date, last_day: date, horizon: int) -> None:
+    if first_day > last_day or horizon < 1:
+        raise ValueError("a forecast takes at least one training day and one day ahead")
+
+
+def _with_values(
+    days: DataFrame, given: DataFrame, keys: Sequence[str], names: Sequence[str]
+) -> DataFrame:
+    """Give each day its array of ``regressors``, and refuse one without exactly one number each."""
     if absent := [name for name in ("event_date", *names) if name not in given.columns]:
         raise ValueError(f"the regressors' table lacks {', '.join(absent)}")
-    keys = [name for name in days.columns if name in given.columns and name != "activity"]
-    once = (F.when(F.count("*") == 1, F.max(name)).alias(name) for name in names)
-    values = given.groupBy(*keys).agg(*once)
+    # Columns are taken by position, so that no name has to be quoted or can meet one of ours.
+    column = {name: F.col(f"_{place}") for place, name in enumerate(given.columns)}
+    numbered = given.toDF(*(f"_{place}" for place in range(len(given.columns))))
+    keys = [key for key in keys if key in column]
+    numbers = F.array(*(F.max(column[name].cast("double")) for name in names))
+    values = numbered.groupBy(*(column[key].alias(key) for key in keys)).agg(
+        F.when(F.count("*") == 1, numbers).alias("regressors")
+    )
     joined = materialize(join_lookup(days, values, keys, given.count(), "left"))
-    lacking = " ".join(f"WHEN (abs({n}) < double('inf')) IS NOT TRUE THEN '{n}'" for n in names)
-    gaps = joined.selectExpr(f"CASE {lacking} END AS lacking", *keys).dropna(subset="lacking")
-    if gap := gaps.first():
+
+    usable = "transform(regressors, value -> (abs(value) < double('inf')) IS TRUE)"
+    checked = joined.selectExpr(*keys, f"coalesce(array_position({usable}, false), 1) AS lacking")
+    if gap := checked.where("lacking > 0").first():
         place = ", ".join(f"{key} {gap[key]}" for key in keys)
-        raise ValueError(f"{gap.lacking} needs exactly one value for {place}")
+        raise ValueError(f"{names[gap.lacking - 1]} needs exactly one value for {place}")
     return joined

@@ -2,14 +2,19 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricloom.functions.arrays import array_total
 from metricloom.operators.forecasting import (
+    HORIZON,
+    PREDICTION,
     REGRESSORS,
+    fit_models,
     fitted_model,
+    forecast,
     with_candidates,
     with_prediction,
 )
@@ -94,6 +99,50 @@ def backtest_baselines(history: DataFrame, keys: Sequence[str], folds: Folds = W
     return _test_days(guessed).selectExpr(*keys, "baseline", *_TEST_DAY)
 
 
+def backtest_chain(
+    history: DataFrame,
+    keys: Sequence[str],
+    model_id: int,
+    flagged: tuple[date, date],
+    horizon: int = HORIZON,
+    step: int = WEEKLY.step,
+    errors: str = "normal",
+) -> DataFrame:
+    """Forecast from every ``step``-th day as one would have then, beside the ``actual`` activity.
+
+    Unlike ``backtest_models`` this forecasts DAU as well, and knows only the ``flagged`` days
+    ahead. A fold reaches no further than the ``horizon``, its own ``train_days``, or the history.
+    ``last_value`` is its last training day's activity.
+    """
+    arrays = ("event_date", "activity", *REGRESSORS)
+    ends = f"explode(sequence({step}, size(activity) - 1, {step})) AS train_days"
+    folds = history.where(f"size(activity) > {step}").selectExpr("*", ends)
+    cut = folds.selectExpr(
+        *keys,
+        "train_days",
+        "activity[train_days - 1] AS last_value",
+        f"slice(activity, train_days + 1, least({horizon}, train_days)) AS actuals",
+        *(f"slice({name}, 1, train_days) AS {name}" for name in arrays),
+    )
+    fold = [*keys, "train_days", "last_value"]
+    models = fit_models(cut, [*fold, "actuals"], [model_id], errors)
+    days = forecast(models, [*fold, "actuals", "ahead"], horizon, flagged)
+    return days.where("ahead <= size(actuals)").selectExpr(
+        *fold, "ahead AS lead_days", "forecast_date", "actuals[ahead - 1] AS actual", *PREDICTION
+    )
+
+
+def scores_by_lead(forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The error and coverage of ``backtest_chain`` per day ahead, beside that of ``last_value``."""
+    return forecasts.groupBy(*keys, "lead_days").agg(
+        F.expr("int(count(*)) AS folds"),
+        F.expr("sum(actual) AS actual_total"),
+        F.expr("avg(abs(actual - prediction)) AS mae"),
+        F.expr("avg(abs(actual - last_value)) AS baseline_mae"),
+        F.expr("avg(int(actual BETWEEN prediction_5 AND prediction_95)) AS coverage"),
+    )
+
+
 def scores(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The six error measures, and the ``actual_total``, over each key's test days of all folds."""
     errors = predictions.selectExpr("*", "actual - prediction AS error").groupBy(*keys)

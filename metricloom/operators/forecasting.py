@@ -5,7 +5,7 @@ the regressors. Candidates, folds and future days are rows that Spark fans out f
 fit leaves the JVM: a fitted model is a struct of numbers, and predicting is column arithmetic.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 from statistics import NormalDist
 from typing import NamedTuple
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from metricloom.functions.arrays import array_total, dot, one_row_each
 from metricloom.functions.clock import period_flag
-from metricloom.operators.kernels import batches, damped_trend, posterior
+from metricloom.operators.kernels import batches, damped_trend, heavy_tails, posterior
 from metricloom.operators.kernels.damped_trend import DAMPING
 from metricloom.operators.layout import spread
 from metricloom.operators.metrics import ACTIVITY, FEED_USERS
@@ -40,12 +40,14 @@ CANDIDATES = {
 }
 ALL_MODELS = tuple(CANDIDATES)
 SIGNS = {"positive": 1, "negative": -1, "free": 0}
+# The distributions of a model's errors. Under 'student', an extreme day weighs next to nothing.
+ERRORS = ("normal", "student")
 HORIZON = 30
 PREDICTION = ("prediction_5", "prediction", "prediction_95")
 SMOOTHING_RATES = (0.1, 0.3, 0.5, 0.7, 0.9)
 POSTERIOR_DRAWS = 2_000
 
-_Z_95 = NormalDist().inv_cdf(0.95)
+_QUANTILE_95 = f"if(errors = 'student', {heavy_tails.QUANTILE_95}D, {NormalDist().inv_cdf(0.95)}D)"
 _MODEL_INPUTS = ("activity", "is_loglinear", *REGRESSORS)
 _MODEL = """
     alpha double, beta double, global_level double, global_slope double,
@@ -94,17 +96,26 @@ def fitted_model() -> Column:
 
 
 def fit_models(
-    history: DataFrame, keys: Sequence[str], model_ids: Sequence[int] = ALL_MODELS
+    history: DataFrame,
+    keys: Sequence[str],
+    model_ids: Sequence[int] = ALL_MODELS,
+    errors: str = "normal",
 ) -> DataFrame:
-    """The model table: all that ``forecast`` needs of each candidate, its DAU model included."""
-    dau_model = _fit(_regressors(model_ids)["dau"], F.lit(False))
-    return with_candidates(history.withColumn("dau_model", dau_model), model_ids).select(
+    """The model table: all that ``forecast`` needs of each candidate, its DAU model included.
+
+    With 'student' ``errors``, a model also says of each training day whether it ``is_extreme``.
+    """
+    uses_dau = any("dau" in CANDIDATES[number].regressors for number in model_ids)
+    dau, dau_errors = _regressors(model_ids)["dau"], errors if uses_dau else "normal"
+    with_dau = history.withColumn("dau_model", _fit(dau, F.lit(False), errors=dau_errors))
+    return with_candidates(with_dau, model_ids).select(
         *keys,
         "model_id",
         "global_trend",
         "regressors",
+        F.lit(errors).alias("errors"),
         F.array_max("event_date").alias("last_day"),
-        fitted_model().alias("model"),
+        _fit(*_MODEL_INPUTS, errors=errors).alias("model"),
         "dau_model",
     )
 
@@ -126,8 +137,13 @@ def with_prediction(rows: DataFrame) -> DataFrame:
     )
 
 
-def forecast(models: DataFrame, keys: Sequence[str], horizon: int = HORIZON) -> DataFrame:
-    """Each model's next days, with the 5th and 95th percentiles, assuming no campaign.
+def forecast(
+    models: DataFrame,
+    keys: Sequence[str],
+    horizon: int = HORIZON,
+    flagged: tuple[date, date] | None = None,
+) -> DataFrame:
+    """Each model's next days with their 5th and 95th percentiles; ``flagged`` ones are a campaign.
 
     Future DAU is itself forecast, and its uncertainty widens the bounds of models that use it.
     """
@@ -135,15 +151,16 @@ def forecast(models: DataFrame, keys: Sequence[str], horizon: int = HORIZON) ->
     future = _with_outlook(days, "dau_model").selectExpr(
         "*",
         "greatest(dau_model_trend, 0) AS dau",
-        "0 AS event_flag",
+        "date_add(last_day, ahead) AS forecast_date",
         "model.coefficients[0] AS dau_coefficient",
     )
-    margin = f"{_Z_95}D * sqrt(model_variance + pow(dau_coefficient, 2) * dau_model_variance)"
-    return with_prediction(future).selectExpr(
+    flag = period_flag(F.col("forecast_date"), *flagged) if flagged else F.lit(0)
+    margin = f"{_QUANTILE_95} * sqrt(model_variance + pow(dau_coefficient, 2) * dau_model_variance)"
+    return with_prediction(future.withColumn("event_flag", flag)).selectExpr(
         *keys,
         "model_id",
         "global_trend",
-        "date_add(last_day, ahead) AS forecast_date",
+        "forecast_date",
         "dau AS dau_forecast",
         "dau_coefficient",
         "trend",
@@ -168,38 +185,47 @@ def coefficients(models: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def fit_regression(history: DataFrame, keys: Sequence[str], signs: Mapping[str, str]) -> DataFrame:
-    """A model of each series with a log-linear global trend, on any of its arrays.
+def fit_regression(
+    history: DataFrame, keys: Sequence[str], signs: Sequence[str], errors: str = "normal"
+) -> DataFrame:
+    """A model of each series with a log-linear global trend, on any number of regressors.
 
-    ``signs`` names these regressors, and keeps each coefficient 'positive', 'negative' or 'free'.
-    A regressor that is constant in training gets the coefficient 0.
+    The history's ``regressors`` hold an array of values per day, so their names play no part.
+    ``signs`` keeps each one's coefficient 'positive', 'negative' or 'free'. A regressor that is
+    constant in training gets the coefficient 0.
     """
-    if not signs or not set(signs.values()) <= set(SIGNS):
+    if not signs or not set(signs) <= set(SIGNS):
         raise ValueError(f"name at least one regressor, each with a sign of {', '.join(SIGNS)}")
-    model = _fit("activity", F.lit(True), *signs, signs=[SIGNS[sign] for sign in signs.values()])
-    return history.select(*keys, F.array_max("event_date").alias("last_day"), model.alias("model"))
+    each = (F.expr(f"transform(regressors, day -> day[{place}])") for place in range(len(signs)))
+    model = _fit("activity", F.lit(True), *each, signs=[*map(SIGNS.get, signs)], errors=errors)
+    last_day = F.array_max("event_date").alias("last_day")
+    return history.select(*keys, F.lit(errors).alias("errors"), last_day, model.alias("model"))
 
 
-def forecast_planned(days: DataFrame, keys: Sequence[str], regressors: Sequence[str]) -> DataFrame:
-    """Predict rows that hold a model of ``fit_regression`` and its regressors on an ``event_date``.
+def forecast_planned(days: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """Predict rows that hold a model of ``fit_regression``, an ``event_date`` and ``regressors``.
 
-    The prediction is ``trend`` plus each value times its ``<regressor>_coefficient``, and is not
-    held at 0. The bounds take the planned values for certain.
+    ``planned`` and ``coefficients`` map each regressor's name to its value and its effect per unit.
+    The prediction is ``trend`` plus their products, and is not held at 0. The bounds take the
+    planned values for certain.
     """
-    weights = {name: f"model.coefficients[{place}]" for place, name in enumerate(regressors)}
-    usual = dot(F.col("model.coefficients"), F.col("model.regressor_means"))
+    weights, prediction = F.col("model.coefficients"), F.col("prediction")
+    margin = F.expr(f"{_QUANTILE_95} * sqrt(model_variance)")
     ahead = days.withColumn("ahead", F.datediff("event_date", "last_day"))
-    with_trend = _with_outlook(ahead, "model").withColumn("trend", F.col("model_trend") - usual)
-    planned = " + ".join(["trend", *(f"{weight} * {name}" for name, weight in weights.items())])
-    return with_trend.selectExpr(
-        *keys,
-        "event_date AS forecast_date",
-        *regressors,
-        *(f"{weight} AS {name}_coefficient" for name, weight in weights.items()),
-        "trend",
-        f"{planned} - {_Z_95}D * sqrt(model_variance) AS prediction_5",
-        f"{planned} AS prediction",
-        f"{planned} + {_Z_95}D * sqrt(model_variance) AS prediction_95",
+    return (
+        _with_outlook(ahead, "model")
+        .withColumn("trend", F.col("model_trend") - dot(weights, F.col("model.regressor_means")))
+        .withColumn("prediction", F.col("trend") + dot(weights, F.col("regressors")))
+        .select(
+            *keys,
+            F.col("event_date").alias("forecast_date"),
+            F.map_from_arrays(F.lit(list(names)), "regressors").alias("planned"),
+            F.map_from_arrays(F.lit(list(names)), weights).alias("coefficients"),
+            "trend",
+            (prediction - margin).alias("prediction_5"),
+            prediction,
+            (prediction + margin).alias("prediction_95"),
+        )
     )
 
 
@@ -296,8 +322,15 @@ def _with_line(history: DataFrame) -> DataFrame:
     )
 
 
-def _fit(*inputs: Column | str, signs: Sequence[int] | None = None) -> Column:
-    return F.arrow_udf(batches.fit_in_chunks(damped_trend.fit, signs=signs), _MODEL)(*inputs)
+def _fit(
+    *inputs: Column | str, signs: Sequence[int] | None = None, errors: str = "normal"
+) -> Column:
+    if errors not in ERRORS:
+        raise ValueError(f"the errors are {' or '.join(ERRORS)}, not {errors}")
+    kernel, fields = damped_trend.fit, _MODEL
+    if errors == "student":
+        kernel, fields = heavy_tails.fit, f"{_MODEL}, is_extreme array<boolean>"
+    return F.arrow_udf(batches.fit_in_chunks(kernel, signs=signs), fields)(*inputs)
 
 
 def _regressors(model_ids: Sequence[int]) -> dict[str, Column]:

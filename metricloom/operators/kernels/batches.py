@@ -5,8 +5,8 @@ from collections.abc import Callable, Mapping
 import numpy as np
 import pyarrow as pa
 
-# Series per call; bounds the memory of the working arrays.
-CHUNK = 128
+# The most series, and values in all their columns, per call; these bound the working arrays.
+CHUNK, CHUNK_VALUES = 128, 1 << 17
 
 
 def fit_in_chunks(fit: Callable[..., Mapping[str, np.ndarray]], **options) -> Callable:
@@ -21,7 +21,9 @@ def fit_in_chunks(fit: Callable[..., Mapping[str, np.ndarray]], **options) -> Ca
         order = np.argsort(lengths, kind="stable")
         parts = []
         for alike in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1):
-            for rows in np.split(alike, range(CHUNK, len(alike), CHUNK)):
+            values = sum(_to_numpy(column.take(alike[:1])).size for column in columns)
+            chunk = min(CHUNK, 1 + CHUNK_VALUES // max(values, 1))
+            for rows in np.split(alike, range(chunk, len(alike), chunk)):
                 result = fit(*(_to_numpy(column.take(rows)) for column in columns), **options)
                 fields = [_to_arrow(values) for values in result.values()]
                 parts.append(pa.StructArray.from_arrays(fields, list(result)))

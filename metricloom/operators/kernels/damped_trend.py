@@ -15,6 +15,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from metricloom.operators.kernels.signed_squares import bounded_mode
+
 DAMPING = 0.8
 # The pairs of smoothing rates, for the local level and the local slope, that a fit tries.
 ALPHAS, BETAS = np.array(list(product((0.02, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9), (0.02, 0.1, 0.3)))).T
@@ -47,6 +49,11 @@ class Peak(NamedTuple):
     precision: np.ndarray
     log_evidence: np.ndarray
 
+    @property
+    def best(self) -> tuple[np.ndarray, np.ndarray]:
+        """The index of each series' most probable rates."""
+        return np.arange(len(self.log_evidence)), self.log_evidence.round(6).argmax(axis=1)
+
 
 def fit(
     values: np.ndarray,
@@ -60,13 +67,17 @@ def fit(
     """
     problem = smooth_columns(values, loglinear, *regressors)
     peak = find_peak(problem, signs=signs)
-    rates = peak.log_evidence.round(6).argmax(axis=1)
-    best = (np.arange(len(values)), rates)
+    used = (column_weights(peak.parameters)[..., REGRESSORS] != 0).sum(axis=-1)
+    freedom = np.maximum(problem.days - 2 - used, 1)
+    noise = squared_errors(problem.error_products, peak.parameters) / freedom
+    return describe(problem, peak, noise, loglinear)
+
 
+def describe(problem: Regression, peak: Peak, noise: np.ndarray, loglinear: np.ndarray) -> dict:
+    """Each series' model under its most probable rates, in the series' own units."""
+    _, rates = best = peak.best
     parameters, unit = peak.parameters[best], problem.scale[:, RESPONSE]
-    weights = _column_weights(parameters)
-    freedom = np.maximum(problem.days - 2 - (weights[:, REGRESSORS] != 0).sum(axis=1), 1)
-    noise = squared_errors(problem.error_products[best], parameters) / freedom
+    weights = column_weights(parameters)
     slope_variance = np.linalg.inv(peak.precision[best])[:, -1, -1]
     level, slope, coefficients = in_own_units(problem, parameters[:, None])
     return {
@@ -77,28 +88,41 @@ def fit(
         "coefficients": coefficients[:, 0],
         "local_level": np.vecdot(problem.local_level[best], weights) * unit,
         "local_slope": np.vecdot(problem.local_slope[best], weights) * unit,
-        "noise_sd": np.sqrt(noise) * unit,
-        "slope_sd": np.sqrt(slope_variance) * unit / _or_one(problem.scale[:, CLOCK]),
+        "noise_sd": np.sqrt(noise[best]) * unit,
+        "slope_sd": np.sqrt(slope_variance) * unit / or_one(problem.scale[:, CLOCK]),
         "response_mean": problem.centre[:, RESPONSE],
         "response_sd": problem.scale[:, RESPONSE],
         "regressor_means": problem.centre[:, REGRESSORS],
         "regressor_sds": problem.scale[:, REGRESSORS],
-        "days": np.full(len(values), problem.days, np.int32),
+        "days": np.full(len(unit), problem.days, np.int32),
         "loglinear": loglinear,
     }
 
 
-def smooth_columns(
+def standardized_columns(
     values: np.ndarray, loglinear: np.ndarray, *regressors: np.ndarray
-) -> Regression:
-    """Standardize the columns and run each through the smoothing. A constant one becomes 0."""
-    series, days = values.shape
-    clock = np.where(loglinear[:, None], np.log1p(np.arange(days)), np.arange(days))
+) -> tuple[np.ndarray, ...]:
+    """Each day's columns in standard units, with their centres and scales. A constant one is 0."""
+    days = np.arange(values.shape[1])
+    clock = np.where(loglinear[:, None], np.log1p(days), days)
     columns = np.stack([*regressors, np.zeros_like(values), clock, values], axis=-1)
     centre, scale = _mean_and_sd(columns)
-    columns = (columns - centre[:, None]) / _or_one(scale)[:, None] * (scale > 0)[:, None]
+    columns = (columns - centre[:, None]) / or_one(scale)[:, None] * (scale > 0)[:, None]
     columns[..., ONES] = 1
+    return columns, centre, scale
+
+
+def prior_precision(regressors: int) -> np.ndarray:
+    """The prior precision of each parameter of a model with so many regressors."""
+    return np.array([*[COEFFICIENT_PRIOR] * regressors, LEVEL_PRIOR, SLOPE_PRIOR]) ** -2
+
 
+def smooth_columns(
+    values: np.ndarray, loglinear: np.ndarray, *regressors: np.ndarray
+) -> Regression:
+    """Standardize the columns and run each through the smoothing."""
+    series, days = values.shape
+    columns, centre, scale = standardized_columns(values, loglinear, *regressors)
     level, slope = np.zeros((2, series, len(ALPHAS), columns.shape[-1]))
     errors = np.empty((days, *level.shape))
     for day in range(days):
@@ -108,29 +132,40 @@ def smooth_columns(
         level += ALPHAS[:, None] * errors[day]
         slope += (ALPHAS * BETAS)[:, None] * errors[day]
     errors = np.ascontiguousarray(np.moveaxis(errors, 0, -1))
-    priors = np.array([*[COEFFICIENT_PRIOR] * len(regressors), LEVEL_PRIOR, SLOPE_PRIOR])
-    return Regression(days, centre, scale, errors @ errors.mT, level, slope, priors**-2)
+    priors = prior_precision(len(regressors))
+    return Regression(days, centre, scale, errors @ errors.mT, level, slope, priors)
 
 
 def find_peak(problem: Regression, power: float = 1.0, signs: Sequence[int] | None = None) -> Peak:
     """Laplace's approximation to the posterior, with the likelihood raised to ``power``."""
     noise = _rough_noise(problem)
     weighted = problem.error_products * (power / noise)[..., None, None]
-    precision = weighted[..., :RESPONSE, :RESPONSE] + np.diag(problem.prior_precision)
-    bounds = np.array([*(signs or [1] * (precision.shape[-1] - 2)), 0, 0])
-    parameters = _bounded_mode(precision, weighted[..., :RESPONSE, RESPONSE], bounds)
+    parameters, precision = solve(weighted, problem.prior_precision, signs)
     misfit = squared_errors(problem.error_products, parameters) / noise
-    cost = (
-        power * (problem.days * np.log(noise) + misfit)
-        + parameters**2 @ problem.prior_precision
-        + np.linalg.slogdet(precision).logabsdet
-    )
+    deviance = power * (problem.days * np.log(noise) + misfit)
+    return as_peak(parameters, precision, deviance, problem.prior_precision)
+
+
+def solve(
+    products: np.ndarray, priors: np.ndarray, signs: Sequence[int] | None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The most probable parameters and their precision, from error products in units of noise."""
+    precision = products[..., :RESPONSE, :RESPONSE] + np.diag(priors)
+    bounds = np.array([*(signs or [1] * (len(priors) - 2)), 0, 0])
+    return bounded_mode(precision, products[..., :RESPONSE, RESPONSE], bounds), precision
+
+
+def as_peak(
+    parameters: np.ndarray, precision: np.ndarray, deviance: np.ndarray, priors: np.ndarray
+) -> Peak:
+    """The peak at which the likelihood has the given deviance."""
+    cost = deviance + parameters**2 @ priors + np.linalg.slogdet(precision).logabsdet
     return Peak(parameters, precision, -cost / 2)
 
 
 def squared_errors(error_products: np.ndarray, parameters: np.ndarray) -> np.ndarray:
     """The sum of squared one-step errors under the parameters."""
-    weights = _column_weights(parameters)
+    weights = column_weights(parameters)
     return np.maximum(np.einsum("...i,...ij,...j", weights, error_products, weights), 0)
 
 
@@ -140,12 +175,22 @@ def in_own_units(problem: Regression, parameters: np.ndarray) -> tuple[np.ndarra
     The level is that of the first day, with the regressors at their means.
     """
     scale, centre = problem.scale[:, None], problem.centre[:, None]
-    effects = -_column_weights(parameters) * scale[..., [RESPONSE]] / _or_one(scale)
+    effects = -column_weights(parameters) * scale[..., [RESPONSE]] / or_one(scale)
     level = centre[..., RESPONSE] + effects[..., ONES] - effects[..., CLOCK] * centre[..., CLOCK]
     # Adding zero turns a coefficient of -0.0 into 0.0.
     return level, effects[..., CLOCK], effects[..., REGRESSORS] + 0.0
 
 
+def column_weights(parameters: np.ndarray) -> np.ndarray:
+    """How much each column adds to the model's error: the response less all other terms."""
+    return np.concatenate([-parameters, np.ones_like(parameters[..., :1])], axis=-1)
+
+
+def or_one(scale: np.ndarray) -> np.ndarray:
+    """A scale to divide by, also for a constant column."""
+    return np.where(scale > 0, scale, 1)
+
+
 def _mean_and_sd(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     varies = np.ptp(columns, axis=1) > 0
     return columns.mean(axis=1), columns.std(axis=1, ddof=int(columns.shape[1] > 1)) * varies
@@ -158,27 +203,3 @@ def _rough_noise(problem: Regression) -> np.ndarray:
     parameters = np.linalg.solve(system, products[..., :RESPONSE, [RESPONSE]])[..., 0]
     freedom = np.maximum(problem.days - 1 - (problem.scale[:, :RESPONSE] > 0).sum(axis=1), 1)
     return np.maximum(squared_errors(products, parameters) / freedom[:, None], LEAST_NOISE)
-
-
-def _bounded_mode(precision: np.ndarray, pull: np.ndarray, signs: np.ndarray) -> np.ndarray:
-    """The Gaussian's peak among the parameters that have the given signs or are 0.
-
-    Tries every choice of coefficients to pin at 0, and keeps the best one that obeys the bounds.
-    """
-    best, best_height = np.zeros_like(pull), np.full(pull.shape[:-1], -np.inf)
-    for free in np.array(list(product(*((0, 1) if sign else (1,) for sign in signs)))):
-        system = precision * np.outer(free, free) + np.diag(1 - free)
-        parameters = np.linalg.solve(system, (pull * free)[..., None])[..., 0]
-        height = np.vecdot(parameters, pull)
-        better = (parameters * signs >= 0).all(axis=-1) & (height > best_height)
-        best[better], best_height[better] = parameters[better], height[better]
-    return best
-
-
-def _column_weights(parameters: np.ndarray) -> np.ndarray:
-    """How much each column adds to the model's error: the response less all other terms."""
-    return np.concatenate([-parameters, np.ones_like(parameters[..., :1])], axis=-1)
-
-
-def _or_one(scale: np.ndarray) -> np.ndarray:
-    return np.where(scale > 0, scale, 1)

@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from metricloom.functions.arrays import array_total
 from metricloom.functions.clock import DAY, period_flag
 from metricloom.functions.ratios import snap_to_zero
-from metricloom.jobs.forecast import forecast_activity, plan_capacity
+from metricloom.jobs.forecast import (
+    check_forecast_horizon,
+    forecast_activity,
+    forecast_despite_outliers,
+    plan_capacity,
+)
 from metricloom.operators import backtesting, forecasting
 from metricloom.operators.filters import between_days, with_city
 from metricloom.operators.forecasting import HORIZON, PREDICTION
@@ -61,7 +66,35 @@ def capacity_scenarios(spark: SparkSession, source: Source) -> DataFrame:
     signs = {"dau": "positive", "flag": "positive", "weekend": "free"}
     target = work_folder(spark, "capacity").path
     load = plan_capacity(spark, source, target, *FORECAST_TRAINING, signs, past, planned, by=_CITY)
-    return load.withColumnRenamed("dau", "planned_dau")
+    return load.selectExpr(
+        *_CITY,
+        "scenario",
+        "forecast_date",
+        "planned.dau AS planned_dau",
+        "int(planned.flag) AS flag",
+        "int(planned.weekend) AS weekend",
+        *(f"coefficients.{name} AS {name}_coefficient" for name in signs),
+        "trend",
+        *PREDICTION,
+    )
+
+
+def forecast_outlier_resistant(spark: SparkSession, source: Source) -> DataFrame:
+    """Each city's training days with the extreme ones marked, then 30 days that these don't bend.
+
+    A wave of spam or an outage is found by the model itself, and needs no mark made by hand.
+    """
+    target = work_folder(spark, "forecast").path
+    return forecast_despite_outliers(spark, source, target, *FORECAST_TRAINING, by=_CITY)
+
+
+def forecast_horizon_check(spark: SparkSession, source: Source) -> DataFrame:
+    """The error and coverage of each city's chained forecast 1 to 30 days ahead, over past weeks.
+
+    Where ``mae`` exceeds ``baseline_mae``, repeating the last known day would have done better.
+    """
+    target = work_folder(spark, "horizon").path
+    return check_forecast_horizon(spark, source, target, *FORECAST_TRAINING, CONTEST_FLAG, by=_CITY)
 
 
 def forecast_input_frame(spark: SparkSession, source: Source) -> DataFrame:

@@ -154,6 +154,27 @@ def test_own_regressors_keep_their_signs_and_need_a_value_each_day(spark, tables
             plan(*incomplete)
 
 
+@pytest.mark.parametrize("errors", forecasting.ERRORS)
+def test_thirty_regressors_of_any_name_are_recovered(spark, tables, target, errors):
+    awkward = ["ad spend", *"trend days beta activity a.b `x` it's model DAYS".split()]
+    names, chance = [*awkward, *(f"r{n}" for n in range(20))], np.random.default_rng(4)
+    values, effects = chance.integers(0, 4, (142, 30)), np.resize([3, -2, 1, 2, -1, -3], 30)
+    activity = 100 + values @ effects
+    dates = [LAUNCH + timedelta(offset) for offset in range(142)]
+    given = pa.table({"event_date": dates, **{f"c{n}": values[:, n] for n in range(30)}})
+    table = spark.createDataFrame(given).selectExpr("*", "'plan'")
+    table = table.toDF("event_date", *names, "scenario")
+
+    signs = dict(zip(names, ["positive", "negative", "free"] * 10))
+    source, span = tables(feed_actions=daily_views(activity[:140])), (LAUNCH, dates[139])
+    planned = plan_capacity(spark, source, target, *span, signs, table, table, 2, errors=errors)
+    stored = dict(rows(spark.read.parquet(f"{target}/coefficients")))
+    assert stored == pytest.approx(dict(zip(names, effects)), abs=0.02)
+    last = planned.orderBy("forecast_date").collect()[-1]
+    assert (last.planned, last.coefficients) == (dict(zip(names, values[-1])), stored)
+    assert last.prediction == pytest.approx(activity[-1], abs=0.5)
+
+
 def test_later_days_and_other_cities_change_nothing(spark, tables):
     alone = daily_views(ACTIVITY, DAU)
     crowded = daily_views([*ACTIVITY, 900], DAU) + daily_views(DAU, city_id=2)
