@@ -6,17 +6,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from metricloom.functions.clock import (
-    MICROSECOND,
-    QUARTER_HOUR,
-    bucket_number,
-    bucket_start,
-    shifted,
-)
+from metricloom.functions.clock import QUARTER_HOUR, bucket_at, bucket_number, bucket_start
 from metricloom.functions.ratios import change_pct, direction
+from metricloom.operators.arrivals import first_poll
 from metricloom.operators.filters import between_instants
 from metricloom.operators.layout import join_lookup, spread
-from metricloom.operators.metrics import MONITORED, Metric, Metrics, measure
+from metricloom.operators.metrics import MONITORED, Metric, Metrics, measure, sum_by
 from metricloom.operators.series import fill_buckets, to_long
 from metricloom.operators.slices import by_dimension
 
@@ -193,7 +188,7 @@ def audit_late_data(events: DataFrame, start: datetime, end: datetime) -> DataFr
         for name, metric in metrics.items()
         for age in ages
     }
-    delay = bucket_number(shifted("loaded_at", -MICROSECOND)) - bucket_number("time")
+    delay = first_poll() - bucket_number("time")
     delayed = between_instants(events, start, end).withColumn("delay", delay)
     buckets = fill_buckets(bucket_metrics(delayed, [], metrics | by_age), [], start, end)
 
@@ -217,6 +212,27 @@ def audit_late_data(events: DataFrame, start: datetime, end: datetime) -> DataFr
     )
 
 
+def judge_polls(
+    gains: DataFrame, polls: range, first: int, factor: float = IQR_FACTOR, lookback: int = LOOKBACK
+) -> DataFrame:
+    """The verdict of each poll on its own bucket, from the earlier buckets as that poll saw them.
+
+    Polls and buckets are bucket numbers, and the series begin with the bucket ``first``. A row of
+    ``gains`` holds what the monitored metrics of a ``bucket`` have gained from a ``poll`` on.
+    """
+    reach, counters = memory(lookback), list(MONITORED)
+    seen = gains.withColumn("poll", F.expr(f"explode(sequence(poll, bucket + {reach}))"))
+    looks = gains.sparkSession.range(polls.start, polls.stop).selectExpr(
+        "id AS poll", f"explode(sequence(id - {reach}, id)) AS bucket"
+    )
+    wanted = f"poll >= {polls.start} AND poll < {polls.stop} AND bucket >= {first}"
+    rows = seen.unionByName(looks, allowMissingColumns=True).fillna(0, counters).where(wanted)
+    buckets = sum_by(rows, ["poll", "bucket"], counters)
+    series = to_long(buckets, ["poll", "bucket"], counters)
+    timed = series.withColumn("bucket_start", bucket_at(F.col("bucket")))
+    return with_bands(timed, ["metric", "poll"], factor, lookback).where("bucket = poll")
+
+
 def _rows_back(keys: Sequence[str], rows: Column, through: int) -> WindowSpec:
     """A frame that reaches back a number of rows that differs from series to series.
 

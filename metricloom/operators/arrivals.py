@@ -6,13 +6,25 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricloom.functions.clock import DAY, QUARTER_HOUR, bucket_start, shifted
+from metricloom.functions.clock import (
+    DAY,
+    MICROSECOND,
+    QUARTER_HOUR,
+    bucket_number,
+    bucket_start,
+    shifted,
+)
 
 # How long after its end a quarter hour is published, and a day is loaded.
 GRACE = timedelta(minutes=5)
 NIGHTLY_LOAD = timedelta(hours=3)
 
 
+def first_poll() -> Column:
+    """The number of the first quarter hour at whose end an event had arrived."""
+    return bucket_number(shifted("loaded_at", -MICROSECOND))
+
+
 def missed_bucket(grace: timedelta = GRACE) -> Column:
     """Whether an event arrived more than ``grace`` after the end of its quarter hour."""
     return F.col("loaded_at") > shifted(bucket_start("time"), QUARTER_HOUR + grace)

@@ -15,7 +15,7 @@ from metricloom.sources.folders import work_folder
 from metricloom.sources.readers import Source
 from metricloom.sources.schemas import FEED, MESSAGES, SCHEMAS
 from metricloom.sources.tables import DayTable, SnapshotTable
-from metricloom.streaming import alerting, closing, running
+from metricloom.streaming import alerting, closing, polling, running
 from metricloom.streaming.replay import replay
 
 _BORDERS = [midnight(LAUNCH) + (NOW - midnight(LAUNCH)) * share for share in (1 / 3, 2 / 3)]
@@ -57,6 +57,18 @@ def stream_closed_buckets(spark: SparkSession, source: Source) -> DataFrame:
 
 def stream_anomaly_alerts(spark: SparkSession, source: Source) -> DataFrame:
     """The alerts raised on each quarter hour as it closed, from the rows that were in time."""
+    return _watch(spark, source, alerting.watch_for_anomalies)
+
+
+def stream_polled_alerts(spark: SparkSession, source: Source) -> DataFrame:
+    """The verdict on every quarter hour at its end, from all rows that had arrived by then.
+
+    Late rows reach the baselines of later quarter hours, but change no verdict that was given.
+    """
+    return _watch(spark, source, polling.poll_for_anomalies)
+
+
+def _watch(spark: SparkSession, source: Source, job: Callable[..., DataFrame]) -> DataFrame:
     target = work_folder(spark, "stream").path
     arrivals = [*_WHO_AND_WHEN, "loaded_at"]
     deliveries = replay(spark, source, {FEED: [*arrivals, "action"], MESSAGES: arrivals}, _BORDERS)
@@ -64,8 +76,8 @@ def stream_anomaly_alerts(spark: SparkSession, source: Source) -> DataFrame:
         # The last delivery vouches for the time, so that a silent end is judged as well.
         if turn == len(_BORDERS):
             alerting.send_heartbeat(spark, target, NOW)
-        alerts = alerting.watch_for_anomalies(spark, landing, target, *HISTORY)
-    return alerts
+        judged = job(spark, landing, target, *HISTORY)
+    return judged
 
 
 def _track(

@@ -57,3 +57,21 @@ on_time AS (FROM log WHERE loaded_at <= {_DEADLINE}),
 {monitored_series("on_time", "2023-07-03", "2023-09-18")}, {judged("metric")}
 SELECT metric, bucket_start, value, low, up, change_pct FROM judged WHERE is_alert
 """
+
+STREAM_POLLED_ALERTS = f"""
+WITH {LOGS},
+looks AS (
+    SELECT poll, unnest(generate_series(poll - INTERVAL 2 HOURS, poll, INTERVAL 15 MINUTES))
+                     AS bucket_start
+    FROM range(TIMESTAMP '2023-07-03', TIMESTAMP '2023-09-18', INTERVAL 15 MINUTES) t(poll)
+),
+series AS (
+    UNPIVOT (
+        SELECT poll, looks.bucket_start, {MONITORED}
+        FROM looks LEFT JOIN log
+          ON log.bucket_start = looks.bucket_start AND loaded_at <= poll + INTERVAL 15 MINUTES
+        WHERE looks.bucket_start >= '2023-07-03' GROUP BY ALL
+    ) ON COLUMNS(* EXCLUDE (poll, bucket_start)) INTO NAME metric VALUE value
+), {judged("metric, poll")}
+SELECT metric, bucket_start, value, low, up, is_alert FROM judged WHERE bucket_start = poll
+"""

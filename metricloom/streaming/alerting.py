@@ -61,7 +61,7 @@ def watch_for_anomalies(
 
 
 def send_heartbeat(spark: SparkSession, target: str, complete_through: datetime) -> None:
-    """Tell the anomaly stream that all rows loaded until then have landed, even if none did.
+    """Tell an anomaly stream that all rows loaded until then have landed, even if none did.
 
     This is what lets a total outage raise its alerts while it lasts.
     """
