@@ -142,6 +142,29 @@ def bootstrap_experiments(
     return (folder / "histograms").write(histograms)
 
 
+def rank_test_segments(
+    spark: SparkSession,
+    source: Source,
+    target: str,
+    by: str = "city_id",
+    exact_up_to: int = significance.TINY_ARM,
+) -> DataFrame:
+    """Rank-test raw and smoothed CTR of every experiment within each value of an event column.
+
+    CTR is smoothed towards that of the own segment and arm. A segment needs a value in both arms,
+    and its p-value is exact if one arm has ``exact_up_to`` values at most and none tie. Stores the
+    ``users`` and the ``tests``, which it returns.
+    """
+    compared = Comparisons.of(read_table(spark, source, "experiments"))
+    folder, feed = Folder(spark, target), read_feed(spark, source).dropna(subset=by)
+    users = (folder / "users").write(experiments.with_ctr(compared.units(feed, [by])))
+    segments = compared.groups.split(by, users.select(by).distinct().count())
+    smoothed = experiments.with_smoothed_ctr(users, segments)
+    values = to_long(smoothed, [*segments.keys, "arm"], ["ctr", "smoothed_ctr"])
+    tests = significance.mann_whitney_test(values, [*segments.keys, "metric"], exact_up_to)
+    return (folder / "tests").write(tests.where("n_control > 0 AND n_test > 0"))
+
+
 def _store_users(compared: Comparisons, source: Source, folder: Folder) -> DataFrame:
     """Read the feed once. Every later step starts from the stored clicks and CTR per user."""
     units = compared.units(read_feed(folder.spark, source))

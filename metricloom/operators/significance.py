@@ -10,15 +10,19 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricloom.functions.tails import normal_p_value, student_p_value
+from metricloom.functions.ratios import snap_to_zero
+from metricloom.functions.tails import SMALLEST_P, normal_p_value, student_p_value
 from metricloom.operators import moments
 from metricloom.operators.distributions import sum_before, value_band
 from metricloom.operators.experiments import ARMS
+from metricloom.operators.kernels.rank_splits import exact_p_values
 
 SIGNIFICANCE = 0.05
 POWER = 0.8
 LIFT = 0.05
 TIE_DECIMALS = 12
+# The arm size up to which a rank test is exact by default, and at most; its table grows steeply.
+TINY_ARM, LARGEST_TINY_ARM = 8, 12
 
 
 def is_significant(p_value: str = "p_value", level: float = SIGNIFICANCE) -> Column:
@@ -65,13 +69,18 @@ def with_sensitivity(tests: DataFrame, power: float = POWER, lift: float = LIFT)
     )
 
 
-def mann_whitney_test(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+def mann_whitney_test(values: DataFrame, keys: Sequence[str], exact_up_to: int = 0) -> DataFrame:
     """The rank test, by the normal approximation with tie and continuity corrections.
 
     ``u_stat`` counts the pairs in which the test value is larger, ties as half. It is the sum
     of the wins inside each band of close values and of those between whole bands, so neither
     pairs nor global ranks are ever formed.
+
+    With ``exact_up_to``, the ``method`` is 'exact' where an arm has that many values at most and
+    none tie, whatever the size of the other arm. Elsewhere it is 'normal'.
     """
+    if not 0 <= exact_up_to <= LARGEST_TINY_ARM:
+        raise ValueError(f"rank tests can be exact for arms of up to {LARGEST_TINY_ARM} values")
     tied = F.expr(f"rint(value * 1e{TIE_DECIMALS}) / 1e{TIE_DECIMALS} AS value")
     distinct = (
         values.groupBy(*keys, tied)
@@ -91,13 +100,14 @@ def mann_whitney_test(values: DataFrame, keys: Sequence[str]) -> DataFrame:
         *keys,
         "n_control",
         "n_test",
+        "ties",
         "if(pairs > 0, u_stat, NULL) AS u_stat",
         """try_divide(
                abs(u_stat - pairs / 2) - 0.5,
                sqrt(pairs / 12 * try_divide(pow(n, 3) - n - ties, n * (n - 1)))
            ) AS z""",
-    )
-    return tested.withColumn("p_value", normal_p_value(F.col("z")))
+    ).withColumn("p_value", normal_p_value(F.col("z")))
+    return (_with_exact_p_values(tested, exact_up_to) if exact_up_to else tested).drop("ties")
 
 
 def both_tests(values: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -116,6 +126,18 @@ def even_split_test(sizes: DataFrame) -> DataFrame:
     return tested.withColumn("p_value", normal_p_value(F.sqrt("chi_square")))
 
 
+def _with_exact_p_values(tests: DataFrame, tiny: int) -> DataFrame:
+    is_exact = F.expr(f"least(n_control, n_test) BETWEEN 1 AND {tiny} AND ties = 0")
+    u_stat = F.when(is_exact, F.col("u_stat"))
+    exact = F.arrow_udf(exact_p_values, "double")("n_control", "n_test", u_stat)
+    return tests.withColumns(
+        {
+            "p_value": F.coalesce(snap_to_zero(exact, SMALLEST_P), "p_value"),
+            "method": F.when(is_exact, "exact").otherwise("normal"),
+        }
+    )
+
+
 def _add_wins(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Merge ordered parts: every test value also beats the control values of the parts below."""
     beaten = parts.withColumn("beaten", sum_before("n_control", keys, order))

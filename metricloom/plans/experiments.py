@@ -189,6 +189,15 @@ def mann_whitney(spark: SparkSession, source: Source) -> DataFrame:
     return compared.for_all(tests, _SIZES, metric=metrics)
 
 
+def ab_city_rank_tests(spark: SparkSession, source: Source) -> DataFrame:
+    """The rank test of raw and smoothed user CTR within each city, uncorrected for their number.
+
+    In a small city an arm may have eight users or fewer. Without ties its p-value is then exact.
+    """
+    tests = jobs.rank_test_segments(spark, source, work_folder(spark, "rank-tests").path)
+    return tests.select(*_EXPERIMENT, "city_id", "metric", *_SIZES, "u_stat", "method", "p_value")
+
+
 def bucket_tests(spark: SparkSession, source: Source) -> DataFrame:
     """The t-test and the rank test of the hash buckets' CTR, for every experiment."""
     compared, units = _units(spark, source)

@@ -274,6 +274,44 @@ WITH {LOGS}, {UNITS}, {_samples("experiment_id", "ctr", "smoothed_ctr")},
 SELECT experiment_id, metric, n_control, n_test, u_stat, z, p_value FROM mann_whitney
 """
 
+# The splits are counted by dealing out the values in order: one that goes to the test arm beats
+# all control values dealt before it.
+AB_CITY_RANK_TESTS = f"""
+WITH RECURSIVE {LOGS},
+units AS (
+    WITH {UNITS}
+    SELECT experiment_id, city_id, arm, user_id, {LIKES} AS likes, {VIEWS} AS views
+    FROM arm_rows WHERE city_id IS NOT NULL GROUP BY ALL
+), {_rated("experiment_id, city_id")},
+samples AS (
+    SELECT experiment_id, city_id, arm, unnest(['ctr', 'smoothed_ctr']) AS metric,
+           unnest([ctr, smoothed_ctr]) AS value
+    FROM rated
+), {_mann_whitney("experiment_id, city_id, metric")},
+tests AS (
+    SELECT *, if(least(n_control, n_test) < 9 AND ties = 0, 'exact', 'normal') AS method
+    FROM mann_whitney WHERE pairs > 0
+),
+deals AS (
+    SELECT DISTINCT n_control, n_test, 0 AS controls, 0 AS tested, 0 AS wins, 1::DOUBLE AS ways
+    FROM tests WHERE method = 'exact'
+    UNION ALL
+    SELECT n_control, n_test, controls + 1 - is_test, tested + is_test, wins + is_test * controls,
+           sum(ways)
+    FROM deals, (VALUES (0), (1)) choices(is_test)
+    WHERE controls + 1 - is_test <= n_control AND tested + is_test <= n_test GROUP BY ALL
+),
+splits AS (
+    SELECT experiment_id, city_id, metric,
+           sum(ways) FILTER (abs(wins - pairs / 2) >= abs(u_stat - pairs / 2)) / sum(ways) AS share
+    FROM tests JOIN deals USING (n_control, n_test)
+    WHERE method = 'exact' AND controls + tested = n GROUP BY ALL
+)
+SELECT experiment_id, city_id, metric, n_control, n_test, u_stat, method,
+       coalesce(if(share < 1e-12, 0, share), p_value) AS p_value
+FROM tests LEFT JOIN splits USING (experiment_id, city_id, metric)
+"""
+
 BUCKET_TESTS = f"""
 WITH {LOGS}, {UNITS}, {_BUCKETS},
 samples AS (
