@@ -26,15 +26,17 @@ from metricloom.jobs import (
 )
 from metricloom.plans import QUERIES
 from metricloom.session import build_session
-from metricloom.streaming import alerting, closing, running
+from metricloom.streaming import alerting, closing, polling, running
 
 JOBS = (
     ingest.ingest_feed,
     ingest.ingest_messages,
+    ingest.audit_ingest,
     ingest.parse_exports,
     sightings.update_first_seen,
     sightings.update_profiles,
     slices.load_daily_slices,
+    slices.publish_slices,
     slices.backfill_slices,
     slices.load_on_time_slices,
     slices.merge_late_slices,
@@ -47,9 +49,12 @@ JOBS = (
     experiments.analyse_ab_test,
     experiments.analyse_linearized,
     experiments.bootstrap_experiments,
+    experiments.rank_test_segments,
     impact.estimate_campaign_impact,
     impact.check_training_fits,
     forecast.forecast_activity,
+    forecast.forecast_despite_outliers,
+    forecast.check_forecast_horizon,
     forecast.plan_capacity,
     adhoc.run_sql,
     running.track_bucket_metrics,
@@ -58,6 +63,7 @@ JOBS = (
     running.track_experiments,
     closing.publish_closed_buckets,
     alerting.watch_for_anomalies,
+    polling.poll_for_anomalies,
     alerting.send_heartbeat,
 )
 
