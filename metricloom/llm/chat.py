@@ -29,6 +29,7 @@ def rotate_perspectives(
     speaker: str = "role",
     template: ChatTemplate = ChatTemplate(),
     turns_per_part: int = TURNS_PER_PART,
+    repeat_opening: bool = False,
 ) -> DataFrame:
     """Render each conversation once for every value of its ``speaker`` column.
 
@@ -37,11 +38,10 @@ def rotate_perspectives(
     ``loss_spans``: the participant's words and closing markers, in code points, with the end
     excluded. Markers within a message or a name are broken up, so nobody can forge a turn.
 
-    A conversation of up to ``turns_per_part`` messages is part 0, however its turns are numbered.
-    A longer one is cut into consecutive parts of that many, each rendered for everyone who speaks
-    in the conversation; who is silent in a part has no spans there. The system messages before the
-    first speaker's are repeated at the head of every later part, on top of its own messages, and
-    count in ``n_messages``. No message is lost or shortened.
+    So that no row grows without bound, a sample is handed out in consecutive parts of
+    ``turns_per_part`` messages, however the turns are numbered. A participant's parts join to
+    exactly their whole sample, as ``join_parts`` does. To train on single parts instead, let
+    ``repeat_opening`` put the system messages before the first speaker's at the head of each.
 
     Messages with the role 'system' belong to nobody; a sample of those alone has a null
     perspective and no spans. A null speaker is 'unknown', a null text is empty, a null ``conv_id``
@@ -61,7 +61,7 @@ def rotate_perspectives(
     )
     said = "collect_set(struct(moment, speaker, text)) FILTER (WHERE text IS NOT NULL)"
     parts = (
-        _with_parts(messages, turns_per_part)
+        _with_parts(messages, turns_per_part, repeat_opening)
         .groupBy("chat", "part")
         .agg(F.expr(f"sort_array({said}) AS messages"), F.collect_set("speaker").alias("speakers"))
     )
@@ -77,7 +77,24 @@ def rotate_perspectives(
     )
 
 
-def _with_parts(messages: DataFrame, size: int) -> DataFrame:
+def join_parts(samples: DataFrame) -> DataFrame:
+    """One row per conversation and perspective, for conversations that fit into a row."""
+    earlier = Window.partitionBy("conv_id", "perspective").orderBy("part")
+    length = F.length("text")
+    placed = samples.withColumn("offset", F.sum(length).over(earlier) - length)
+    moved = "span -> struct(span.start + offset AS start, span.end + offset AS end)"
+    part = f"struct(part, text, transform(loss_spans, {moved}) AS loss_spans)"
+    whole = placed.groupBy("conv_id", "perspective").agg(
+        F.sum("n_messages").alias("n_messages"), F.expr(f"sort_array(collect_list({part})) parts")
+    )
+    return whole.selectExpr(
+        "* EXCEPT (parts)",
+        "array_join(parts.text, '') AS text",
+        "flatten(parts.loss_spans) AS loss_spans",
+    )
+
+
+def _with_parts(messages: DataFrame, size: int, repeat_opening: bool) -> DataFrame:
     """Add ``part``, which bounds the messages that meet in one row.
 
     Only the long conversations are ranked, on keys that stand in for their texts.
@@ -95,17 +112,19 @@ def _with_parts(messages: DataFrame, size: int) -> DataFrame:
     )
     cut = store(placed.selectExpr("*", f"place div {size} AS part"), "cut-chats")
     whole = marked.where("count IS NULL").selectExpr(*messages.columns, "0L AS part")
-    return whole.unionByName(cut.drop("place")).unionByName(_shared_by_parts(cut, long_chats))
+    shared = _shared_by_parts(cut, long_chats, repeat_opening)
+    return whole.unionByName(cut.drop("place")).unionByName(shared)
 
 
-def _shared_by_parts(cut: DataFrame, chats: int) -> DataFrame:
-    """For each part, its chat's opening system messages and a row without text per participant."""
+def _shared_by_parts(cut: DataFrame, chats: int, repeat_opening: bool) -> DataFrame:
+    """For each part, a row without text per participant, and if asked for its chat's opening."""
     outlines = cut.groupBy("chat").agg(
         F.expr("max(part) + 1 AS count"),
         F.expr("min(place) FILTER (WHERE speaker IS NOT NULL) AS first_spoken"),
     )
     speakers = cut.where("speaker IS NOT NULL").select("chat", "speaker").distinct()
-    rows = cut.where("speaker IS NULL").unionByName(speakers, allowMissingColumns=True)
+    systems = cut.where(f"speaker IS NULL AND {repeat_opening}")
+    rows = systems.unionByName(speakers, allowMissingColumns=True)
     outlined = join_lookup(rows, outlines, ["chat"], chats)
     copies = unfold(outlined.where("text IS NULL OR place < first_spoken"), "chat")
     return copies.where("text IS NULL OR copy > part").selectExpr(

@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 
-from metricloom.llm.chat import rotate_perspectives
+from metricloom.llm.chat import join_parts, rotate_perspectives
 from metricloom.llm.queries import chat_perspectives, read_table
 
 END = "<|im_end|>"
@@ -13,6 +13,33 @@ def learned(sample) -> list[str]:
     return [sample.text[start:end].removesuffix(END) for start, end in sample.loss_spans]
 
 
+def rendered_plainly(messages: list[tuple[str, str]], perspective: str) -> tuple:
+    text, spans = "", []
+    for speaker, said in messages:
+        role = {perspective: "assistant", "system": "system"}.get(speaker, f"user name={speaker}")
+        text += f"<|im_start|>{role}\n"
+        if speaker == perspective:
+            spans.append((len(text), len(text + said + END)))
+        text += f"{said}{END}\n"
+    return len(messages), text, spans
+
+
+def test_parts_join_to_the_whole_dialogue_and_its_masks_at_any_length(spark, corpus):
+    def messages(length):
+        speakers = ["system"] * (length // 3) + ["once"] + ["ana", "bo", "bo"] * length
+        return [(speaker, f"😀 {n}") for n, speaker in enumerate(speakers[:length])]
+
+    chats = {length: messages(length) for length in (511, 513, 5001)}
+    turns = [(chat, n, *message) for chat in chats for n, message in enumerate(chats[chat])]
+    parts = chat_perspectives(spark, corpus(conversations=turns))
+    assert parts.where("n_messages > 512").isEmpty()
+    assert {row[:2]: row[2:] for row in join_parts(parts).collect()} == {
+        (chat, speaker): rendered_plainly(chats[chat], speaker)
+        for chat in chats
+        for speaker in ("once", "ana", "bo")
+    }
+
+
 def test_each_participant_is_the_assistant_once(spark, corpus):
     turns = [
         (1, 3, "Bo Li", "Tea 😀"),
@@ -91,7 +118,8 @@ def test_every_part_has_the_opening_and_is_rendered_for_every_participant(frame)
         3: ["012", "012345", "01236"],
     }
     turns = [(chat, n, role, str(n)) for chat in roles for n, role in enumerate(roles[chat])]
-    samples = rotate_perspectives(frame(turns * 2, "conversations"), turns_per_part=3).collect()
+    twice = frame(turns * 2, "conversations")
+    samples = rotate_perspectives(twice, turns_per_part=3, repeat_opening=True).collect()
     assert Counter((s.conv_id, s.part, s.perspective) for s in samples) == Counter(
         (chat, part, speaker)
         for chat in roles
