@@ -16,13 +16,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import regex
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.llm.frames import ARROW_BATCH_BYTES, limit_arrow_batches, require
 from metricloom.llm.kernels import arrays
-from metricloom.llm.kernels.byte_pairs import UNASSIGNED, Codec, merge_table
+from metricloom.llm.kernels.byte_pairs import LONGEST_QUERIED_WORD, UNASSIGNED, Codec, merge_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # How the vocabulary of that file cuts a text into words, which are encoded separately.
@@ -57,15 +56,23 @@ class Tokenizer:
         return merge_table(self.ranks)
 
 
-def encode(documents: DataFrame, tokenizer: Tokenizer, and_decode: bool = False) -> DataFrame:
+def encode(
+    documents: DataFrame,
+    tokenizer: Tokenizer,
+    and_decode: bool = False,
+    longest_queried_word: int | None = LONGEST_QUERIED_WORD,
+) -> DataFrame:
     """Add the ``token_ids`` of each ``text``; with ``and_decode``, also their ``decoded`` bytes.
 
+    The query takes time quadratic in a word's length. So one of over ``longest_queried_word`` bytes
+    is merged from a heap, which gives the same ids; with ``None``, every word is queried.
+
     There are no special tokens: their spellings are ordinary text. Null and empty texts have no
     tokens, long ones are encoded whole, and broken UTF-8 becomes U+FFFD. Of pairs with equal rank
     the leftmost merges first. Each row is encoded on its own, repeated or not, and an empty table
     stays empty. Other columns pass through, unless they bear a new column's name.
     """
-    open_codec = _shipped(documents, tokenizer)
+    open_codec = _shipped(documents, tokenizer, longest_queried_word=longest_queried_word)
     fields = {"token_ids": "array<int>"} | ({"decoded": "binary"} if and_decode else {})
 
     @F.arrow_udf(", ".join(f"{name} {dtype}" for name, dtype in fields.items()))
@@ -101,6 +108,8 @@ def too_new_characters() -> str:
 
     The two follow different versions of Unicode, and would cut words with such letters differently.
     """
+    import tiktoken
+
     ranks = {bytes([byte]): byte for byte in range(256)}
     probe = tiktoken.Encoding("", pat_str=r"\p{Cn}", mergeable_ranks=ranks, special_tokens={})
     every = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
@@ -111,9 +120,9 @@ def too_new_characters() -> str:
     return f"[{''.join(spans)}]"
 
 
-def _shipped(frame: DataFrame, tokenizer: Tokenizer) -> Callable[[], Codec]:
+def _shipped(frame: DataFrame, tokenizer: Tokenizer, **options) -> Callable[[], Codec]:
     """Broadcast the vocabulary, whose size is fixed, so that executors need not see its file."""
     limit_arrow_batches(frame)
     parts = tokenizer.ranks, tokenizer.merges, tokenizer.pattern, too_new_characters()
     shipped = frame.sparkSession.sparkContext.broadcast(parts)
-    return lambda: Codec(*shipped.value)
+    return lambda: Codec(*shipped.value, **options)

@@ -44,8 +44,9 @@ FROM encoded JOIN vocabulary USING (token)
 GROUP BY text
 """
 
-# One merge per step costs the square of a word's length, so longer words are merged from a heap.
-LONGEST_QUERIED_WORD = 128
+# One merge per step costs the square of a word's length. By default, a word of more bytes than
+# this, such as an inline image, is merged by the same rule from a heap.
+LONGEST_QUERIED_WORD = 4096
 # A code point that Unicode will never assign.
 UNASSIGNED = "\uffff"
 # Rows per query, which bounds DuckDB's memory.
@@ -67,8 +68,16 @@ def merge_table(ranks: Mapping[bytes, int]) -> pa.Table:
 class Codec:
     """Encodes and decodes columns. Use it in a ``with`` block, which closes its database."""
 
-    def __init__(self, ranks: Mapping[bytes, int], merges: pa.Table, pattern: str, too_new: str):
+    def __init__(
+        self,
+        ranks: Mapping[bytes, int],
+        merges: pa.Table,
+        pattern: str,
+        too_new: str,
+        longest_queried_word: int | None = LONGEST_QUERIED_WORD,
+    ):
         self.ranks, self.pattern, self.too_new = ranks, regex.compile(pattern), too_new
+        self.longest_queried = np.inf if longest_queried_word is None else longest_queried_word
         self.known_phrases, self.known_words = _Memory(), _Memory()
         self.byte_tokens = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self.database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
@@ -129,7 +138,7 @@ class Codec:
         whole = np.array([self.ranks.get(word, -1) for word in spellings], np.int32)
         slots = np.full(len(data), -1, np.int32)
         slots[offsets[:-1]] = whole
-        for word in np.flatnonzero((whole < 0) & (lengths > LONGEST_QUERIED_WORD)):
+        for word in np.flatnonzero((whole < 0) & (lengths > self.longest_queried)):
             tokens = merge_from_heap(spellings[word], self.ranks)
             slots[offsets[word] : offsets[word] + len(tokens)] = tokens
 
@@ -141,7 +150,7 @@ class Codec:
             "token": self.byte_tokens[data],
             "successor": successors,
         }
-        is_queried = np.repeat((whole < 0) & (lengths <= LONGEST_QUERIED_WORD), lengths)
+        is_queried = np.repeat((whole < 0) & (lengths <= self.longest_queried), lengths)
         merged = self._ask(MERGE_UNTIL_FIXPOINT, "letters", pa.table(letters).filter(is_queried))
         word, place, token = (column.to_numpy() for column in merged.columns)
         slots[offsets[word] + place] = token

@@ -23,9 +23,9 @@ def library_encoder(tokenizer):
     return tiktoken.Encoding("test", special_tokens={}, **settings).encode_ordinary
 
 
-def assert_encodes_like_the_library(tokenizer, texts):
+def assert_encodes_like_the_library(tokenizer, texts, **options):
     too_new = bpe.too_new_characters()
-    with Codec(tokenizer.ranks, tokenizer.merges, tokenizer.pattern, too_new) as codec:
+    with Codec(tokenizer.ranks, tokenizer.merges, tokenizer.pattern, too_new, **options) as codec:
         encoded = codec.encode(pa.array(texts)).to_pylist()
     expected = map(library_encoder(tokenizer), texts)
     assert [text for text, ours, theirs in zip(texts, encoded, expected) if ours != theirs] == []
@@ -53,12 +53,13 @@ def test_the_sample_with_odd_rows_encodes_like_the_library(spark, sample, corpus
     assert physical_plan(found).count("ArrowEvalPython") == 1
 
 
-def test_ties_go_left_even_when_ranks_are_in_no_training_order():
+@pytest.mark.parametrize("longest", [None, 0], ids=["all queried", "all from the heap"])
+def test_ties_go_left_even_when_ranks_are_in_no_training_order(longest):
     draw = random.Random(1)
     merged = {bytes(draw.choices(b"ab", k=draw.randint(2, 5))): None for _ in range(60)}
     ranks = {token: rank for rank, token in enumerate([*(bytes([b]) for b in range(256)), *merged])}
     texts = ["".join(draw.choices("ab", k=draw.randint(0, 160))) for _ in range(300)]
-    assert_encodes_like_the_library(bpe.Tokenizer(ranks), texts)
+    assert_encodes_like_the_library(bpe.Tokenizer(ranks), texts, longest_queried_word=longest)
 
 
 def test_every_character_is_split_off_like_the_library_does(tokenizer):
