@@ -2,6 +2,7 @@
 
 import re
 from bisect import bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator, Sequence
 from difflib import SequenceMatcher
 from typing import NamedTuple
@@ -20,6 +21,21 @@ _TERM = rf"(?P<name>{_IDENTIFIER})(?P<exception>(?:[ \t]+with[ \t]+{_IDENTIFIER}
 _FIRST_TERM = re.compile(rf"\W+{_TERM}", re.IGNORECASE)
 _NEXT_TERM = re.compile(rf"[ \t)]+(?:and|or)[ \t(]+{_TERM}", re.IGNORECASE)
 
+# A sentence ends at a stop or a blank line, and at a line break before a capital letter.
+_SENTENCE_END = re.compile(r"[.!?;]\W*?(?:\s|\Z)|\n[^\w\n]*+(?:\n|(?=[A-Z]))")
+_CONTRACTION = re.compile(r"n['’]t\b", re.IGNORECASE)
+# These make another name of the one before them, as in "MIT-0"; "2.0" is still "2".
+_SUFFIX = re.compile(r"(?:\.0\b)?+(\+|(?:-[^\W_]|\.\d)[^\W_]*)")
+
+
+class Vocabulary(NamedTuple):
+    """The words that matter within a notice, in place of its verb, before it and after it."""
+
+    decisive: Collection[str]
+    granting: Collection[str]
+    denials: Collection[str]
+    riders: Collection[str]
+
 
 class Notice(NamedTuple):
     """A template found in a text, with how the two differ."""
@@ -38,6 +54,36 @@ def words_of(text: str) -> list[str]:
     return [word.lower() for word in WORD.findall(text)]
 
 
+class Passage:
+    """A text with its words, and the words of each sentence that can undo a notice there."""
+
+    def __init__(self, text: str, vocabulary: Vocabulary):
+        self.text, self.words = text, words_of(text)
+        self.starts, self.ends = zip(*(word.span() for word in WORD.finditer(text)))
+        stops = [stop.start() for stop in _SENTENCE_END.finditer(text)]
+        self.sentence_of = np.searchsorted(stops, self.starts).tolist()
+        negated = {self.word_at(found.end() - 1) for found in _CONTRACTION.finditer(text)}
+        self.first_denial, self.last_rider = {}, {}
+        for at, (word, sentence) in enumerate(zip(self.words, self.sentence_of)):
+            word = "not" if at in negated else word
+            if word in vocabulary.denials:
+                self.first_denial.setdefault(sentence, (at, word))
+            if word in vocabulary.riders:
+                self.last_rider[sentence] = at, word
+
+    def word_at(self, offset: int) -> int:
+        """The number of the word that holds a code point, or else of the next one."""
+        return bisect_right(self.ends, offset)
+
+    def objections(self, start: int, end: int) -> list[str]:
+        """What the sentences around the words from ``start`` until ``end`` say against them."""
+        denied_at, denial = self.first_denial.get(self.sentence_of[start], (start, ""))
+        narrowed_at, rider = self.last_rider.get(self.sentence_of[end - 1], (start, ""))
+        suffix = _SUFFIX.match(self.text, self.ends[end - 1])
+        found = denial * (denied_at < start), suffix and suffix[1], rider * (narrowed_at >= end)
+        return [word.lower() for word in found if word]
+
+
 class Scanner:
     """Holds a compressor per template, which has that template as its raw dictionary."""
 
@@ -45,40 +91,45 @@ class Scanner:
         self,
         templates: Sequence[tuple[str, str]],
         cue: str,
-        decisive: Collection[str],
+        vocabulary: Vocabulary,
         tolerance: float,
     ):
-        self.cue, self.decisive = re.compile(cue), decisive
+        self.cue, self.vocabulary = re.compile(cue), vocabulary
         self.licenses = [license for license, _ in templates]
         self.wordings = [words_of(wording) for _, wording in templates]
-        self.allowed = [int(tolerance * len(wording)) for wording in self.wordings]
-        self.reaches = [len(wording) + edits for wording, edits in zip(self.wordings, self.allowed)]
-        self.tags = {}
+        self.allowed = np.array([int(tolerance * len(wording)) for wording in self.wordings])
+        self.reaches = self.allowed + [*map(len, self.wordings)]
+        self.tags, self.places = {}, [defaultdict(list) for _ in templates]
         for template, wording in enumerate(self.wordings):
+            for place, word in enumerate(wording):
+                self.places[template][word].append(place)
             if wording[: len(_TAG)] == _TAG:
                 self.tags.setdefault(tuple(wording[len(_TAG) :]), template)
+        known = sorted({word for wording in self.wordings for word in wording})
+        self.column_of = {word: column for column, word in enumerate(known)}
+        self.uses = np.array([[*map(wording.count, known)] for wording in self.wordings], np.int32)
         self.plain = zstandard.ZstdCompressor(_LEVEL)
         self.primed = [_primed_with(_spelled(wording)) for wording in self.wordings]
 
     def scan(self, text: str) -> Iterator[Notice]:
         """The notices of a text from left to right, with their spans in code points."""
-        spans = [word.span() for word in WORD.finditer(text)]
-        words, ends, done = words_of(text), [end for _, end in spans], 0
+        passage = Passage(text, self.vocabulary)
+        words, starts, ends, done = passage.words, passage.starts, passage.ends, 0
         for cue in self.cue.finditer(text):
-            at = bisect_right(ends, cue.start())
+            at = passage.word_at(cue.start())
             if at < done:
                 continue
             is_tag = self.tags and words[at - 1 : at + 2] == _TAG
             if is_tag and (term := _FIRST_TERM.match(text, ends[at + 1])):
                 done = at + 2
-                for notice in self._tagged(term, spans[at - 1][0]):
+                for notice in self._tagged(term, starts[at - 1]):
                     # An unknown identifier may be the first word of another notice.
                     if notice.verdict == "exact":
-                        done = bisect_right(ends, notice.end)
+                        done = passage.word_at(notice.end)
                     yield notice
-            elif notice := self._best_notice(words, at, done):
+            elif notice := self._first_confirmed(passage, at, done):
                 done = notice.end
-                yield notice._replace(start=spans[notice.start][0], end=ends[done - 1])
+                yield notice._replace(start=starts[notice.start], end=ends[done - 1])
 
     def _tagged(self, term: re.Match, start: int) -> Iterator[Notice]:
         """A notice for each term of the SPDX tag that begins at ``start``."""
@@ -91,58 +142,79 @@ class Scanner:
         name, added = words_of(term["name"].replace("+", "-or-later")), words_of(term["exception"])
         if (template := self.tags.get(tuple(name))) is None:
             return Notice(term["name"], start, term.end(), "altered", 0, [], name + added)
-        ((_, saved),) = self._ranked([template], _TAG + name)
+        saved = self._saving(template, _TAG + name)
         verdict = "altered" if added else "exact"
         return Notice(self.licenses[template], start, term.end(), verdict, saved, [], added)
 
-    def _best_notice(self, words: list[str], at: int, done: int) -> Notice | None:
-        """Of the templates that are confirmed around a cue, the one that explains most words."""
-        best, most, absent = None, 0, self._candidates(words, at, done)
-        for template, saved in self._ranked(absent, words[_around(at, max(self.reaches), done)]):
+    def _first_confirmed(self, passage: Passage, at: int, done: int) -> Notice | None:
+        """Try the templates around a cue in the order of their savings, until one is exact.
+
+        One that fits with differences stands, unless a later one explains more words than it does.
+        """
+        words, best, most = passage.words, None, 0
+        savings = {
+            template: self._saving(template, self._block(template, words, at, done))
+            for template in self._candidates(words, at, done)
+        }
+        for template in sorted(savings, key=savings.get, reverse=True):
             wording, near = self.wordings[template], _around(at, self.reaches[template], done)
-            if len(wording) - 2 * absent[template] <= most:
-                continue
             start, end, edits = _align(wording, words[near], at - near.start)
             if edits <= self.allowed[template] and len(wording) - 2 * edits > most:
-                most = len(wording) - 2 * edits
-                best = self._compare(template, words, near.start + start, near.start + end, saved)
+                most, span = len(wording) - 2 * edits, (near.start + start, near.start + end)
+                best = self._compare(template, passage, *span, savings[template])
+                if best.verdict == "exact":
+                    break
         return best
 
-    def _candidates(self, words: list[str], at: int, done: int) -> dict[int, int]:
-        """The templates that may fit around a cue, and how many of their words are absent there.
+    def _candidates(self, words: list[str], at: int, done: int) -> list[int]:
+        """The templates that may fit around a cue.
 
         Each absent word costs an edit, so a template that is left out cannot be confirmed.
         """
-        present = {reach: set(words[_around(at, reach, done)]) for reach in set(self.reaches)}
-        absent = (
-            sum(word not in present[reach] for word in wording)
-            for wording, reach in zip(self.wordings, self.reaches)
+        distances = np.full(len(self.column_of), np.inf)
+        near = _around(at, self.reaches.max(), done)
+        for here, word in enumerate(words[near], near.start):
+            if (column := self.column_of.get(word)) is not None:
+                distances[column] = min(distances[column], abs(here - at))
+        absent = np.vecdot(self.uses, distances >= self.reaches[:, None])
+        return np.flatnonzero(absent <= self.allowed).tolist()
+
+    def _block(self, template: int, words: list[str], at: int, done: int) -> list[str]:
+        """As many words as the template has, from the start for which most of them speak."""
+        places, size = self.places[template], len(self.wordings[template])
+        near = _around(at, size, done)
+        votes = Counter(
+            here - place
+            for here, word in enumerate(words[near], near.start)
+            for place in places.get(word, ())
+            if at - size < here - place <= at
         )
-        return {template: n for template, n in enumerate(absent) if n <= self.allowed[template]}
+        start = max(votes, key=votes.get, default=at)
+        return words[max(start, done) : start + size]
 
-    def _ranked(self, templates: Collection[int], block: list[str]) -> list[tuple[int, int]]:
-        """All the given templates and the bytes that they save on the block, best first."""
+    def _saving(self, template: int, block: list[str]) -> int:
+        """By how many bytes the block shrinks further with the template as its dictionary."""
         data = _spelled(block)
-        alone = len(self.plain.compress(data))
-        savings = (alone - len(self.primed[template].compress(data)) for template in templates)
-        return sorted(zip(templates, savings), key=lambda pair: -pair[1])
+        return len(self.plain.compress(data)) - len(self.primed[template].compress(data))
 
-    def _compare(self, template: int, words: list[str], start: int, end: int, saved: int) -> Notice:
-        wording, found, missing, added = self.wordings[template], words[start:end], [], []
+    def _compare(self, template: int, passage: Passage, start: int, end: int, saved: int) -> Notice:
+        wording, found, missing, added = self.wordings[template], passage.words[start:end], [], []
         for change, a, b, c, d in SequenceMatcher(None, wording, found, False).get_opcodes():
             if change != "equal":
                 missing += wording[a:b]
                 added += found[c:d]
-        if start and words[start - 1] in ("not", "never"):
-            added.insert(0, words[start - 1])
-        differing = missing + added
-        matters = any(word in self.decisive or word.isdigit() for word in differing)
-        verdict = "altered" if matters else "variant" if differing else "exact"
-        return Notice(self.licenses[template], start, end, verdict, saved, missing, added)
+        decisive, granting = self.vocabulary.decisive, self.vocabulary.granting
+        differing, objections = missing + added, passage.objections(start, end)
+        has_other_verb = wording[0] in granting and found[0] not in granting
+        matters = any(word in decisive or not word.isalpha() for word in differing)
+        is_altered = matters or has_other_verb or objections
+        verdict = "altered" if is_altered else "variant" if differing else "exact"
+        license = self.licenses[template]
+        return Notice(license, start, end, verdict, saved, missing, added + objections)
 
 
 def _around(at: int, reach: int, earliest: int) -> slice:
-    return slice(max(at - reach + 1, earliest), at + reach)
+    return slice(max(at - int(reach) + 1, earliest), at + int(reach))
 
 
 def _align(wording: list[str], block: list[str], cue: int) -> tuple[int, int, int]:

@@ -67,8 +67,27 @@ _GRANTS = {
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
 }
 
+# The short names by which licenses usually go.
+_SHORT_NAMES = [
+    ("MIT", "MIT"),
+    ("Apache-2.0", "Apache 2.0"),
+    ("Apache-2.0", "the Apache 2.0 License"),
+    ("MPL-2.0", "the MPL 2.0"),
+    *(
+        (license, f"the {license.partition('-')[0]}{spelled}")
+        for license, (_, version) in _GNU.items()
+        for spelled in (f"v{version}", f" v{version}", f"-{license.partition('-')[2]}")
+    ),
+]
+
 _NAMED = [
     *_NAMES.items(),
+    *_SHORT_NAMES,
+    *(
+        (f"{license}-or-later", f"{name} or later")
+        for license, name in (*_NAMES.items(), *_SHORT_NAMES)
+        if license in _GNU
+    ),
     *(
         (f"CC-{short}-{version}", name)
         for short, full in _COMMONS.items()
@@ -81,7 +100,6 @@ _NAMED = [
 _IDENTIFIERS = {
     **{license: license for license, _ in _NAMED},
     **{f"{license}-only": license for license in _GNU},
-    **{f"{license}-or-later": f"{license}-or-later" for license in _GNU},
     "Unlicense": "Unlicense",
 }
 
@@ -111,8 +129,23 @@ CUES = (
     "creative commons",
     "cc by",
     "cc0",
+    "apache",
+    "gpl",
+    "mpl 2",
+    "under mit",
+    "of mit",
 )
 
+# The words that may stand for "Licensed" or "Released" in a one-line notice.
+GRANTING_WORDS = """are available covered distributed is licenced licensed offered provided
+    published released relicensed shared""".split()
+# Words that deny a notice later in their sentence. Every "n't" counts as "not".
+DENIALS = """cannot except formerly if longer neither never no none nor not nothing previously
+    unless whether""".split()
+# Words that take back or narrow a notice earlier in their sentence.
+RIDERS = """anymore but clause except exception excluding forbidden later noncommercial not only
+    plus prohibited restriction restrictions unless until with without""".split()
+
 # Words that change which rights are granted. So do numbers and the words of an identifier.
 DECISIVE_WORDS = (
     "no",
@@ -133,4 +166,7 @@ DECISIVE_WORDS = (
     "noderivatives",
     "modify",
     "sell",
+    "later",
+    "forbidden",
+    "prohibited",
 )

@@ -1,10 +1,10 @@
 """Find license notices by conditional compression.
 
-The words around a cue such as "licensed" are a candidate block. It is compressed with each
-template that has enough of its words there, as a raw zstandard dictionary: a template that the
-block quotes tends to make it shrink. The bytes saved only rank the templates, since for a short
-notice they vary with the prose around it. Aligned with the block, their exact differences in
-wording decide. The scan shuffles nothing, and only texts with a cue leave the JVM.
+Around a cue such as "licensed", each template that has enough of its words there gets a block of
+its own length. The block is compressed with that template as a raw zstandard dictionary, and the
+bytes saved rank the templates: the one of which the text quotes most comes first. In that order
+they are aligned with the text, until the exact differences in wording confirm one. The scan
+shuffles nothing, and only texts with a cue leave the JVM.
 """
 
 import re
@@ -18,8 +18,16 @@ from pyspark.sql.types import DataType
 
 from metricloom.llm.frames import limit_arrow_batches, require
 from metricloom.llm.kernels import arrays
-from metricloom.llm.kernels.notices import Scanner, words_of
-from metricloom.llm.license_templates import CUES, DECISIVE_WORDS, TEMPLATES, Template
+from metricloom.llm.kernels.notices import Scanner, Vocabulary, words_of
+from metricloom.llm.license_templates import (
+    CUES,
+    DECISIVE_WORDS,
+    DENIALS,
+    GRANTING_WORDS,
+    RIDERS,
+    TEMPLATES,
+    Template,
+)
 
 TOLERANCE = 0.2
 
@@ -34,9 +42,10 @@ def scan_licenses(
 
     A notice has a span in code points and lists the template's words that are ``missing`` and
     those ``added``; at most the share ``tolerance`` may be edited. Its ``verdict`` is 'exact',
-    'variant' if the differences are harmless, or 'altered' if they touch a name, a number or a
-    negation. An altered notice confirms no license and deserves a look. Of templates that fit
-    equally well, the one that saves more bytes wins, and then the earlier one.
+    'variant' if the differences are harmless, or 'altered' if they touch a name, a number, a
+    negation or the granting verb. It is also altered if its sentence denies it beforehand or adds a
+    rider, whose word is then ``added``. An altered notice confirms no license and deserves a look.
+    Of templates that save equally many bytes, the earlier one is tried first.
 
     If templates have the form of an SPDX tag, each identifier in such a tag is a notice. One that
     comes with an exception is altered, and so is one without a template, which keeps its spelling.
@@ -52,12 +61,13 @@ def scan_licenses(
     limit_arrow_batches(documents)
     cue = _cue_pattern([wording for _, wording in wordings])
     decisive = {*DECISIVE_WORDS, *(word for name, _ in wordings for word in words_of(name))}
+    vocabulary = Vocabulary(decisive, *map(set, (GRANTING_WORDS, DENIALS, RIDERS)))
     schema = DataType.fromDDL(_NOTICES)
     arrow_type = to_arrow_type(schema)
 
     @F.arrow_udf(schema)
     def find_notices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scanner = Scanner(wordings, cue, decisive, tolerance)
+        scanner = Scanner(wordings, cue, vocabulary, tolerance)
         for texts in arrays.in_steps(batches):
             found = [list(scanner.scan(text)) if text else [] for text in texts.to_pylist()]
             yield pa.array(found, arrow_type)

@@ -1,9 +1,11 @@
 """License notices found by compression and confirmed by wording."""
 
+import random
 from pathlib import Path
 
 import pytest
 
+from metricloom.llm.kernels.notices import Scanner, words_of
 from metricloom.llm.license_templates import TEMPLATES, Template
 from metricloom.llm.licenses import scan_licenses
 from metricloom.llm.queries import license_notices, read_table
@@ -62,6 +64,65 @@ def test_differences_in_wording_decide_whether_a_winner_is_confirmed(frame):
     assert chatter.notices == []
 
 
+def test_the_whole_sentence_is_judged_and_short_names_are_known(frame):
+    # Made-up notices, some of which deny or narrow what they name.
+    denied = [
+        "This file isn't licensed under the MIT License.",
+        "It is no longer licensed under the MIT License.",
+        "It may not be\nreleased under the MIT License.",
+        "Licensed under the MIT License with the Commons Clause.",
+        "Use is prohibited under the MIT License.",
+        "Licensed under MIT-0.",
+        "Licensed under the terms of the GPLv4.",
+    ]
+    granted = {
+        "Licensed under the GNU General Public License, version 2 or later.": "GPL-2.0-or-later",
+        "Licensed under the GNU General Public License, version 2.0.": "GPL-2.0",
+        "Licensed under the Apache 2.0 License.": "Apache-2.0",
+        "Licensed under the GPLv3.": "GPL-3.0",
+        "It is not big. It is available under the MIT License. Use it with care.": "MIT",
+        "Do not remove this line\n# Released under the LGPL v2.1\n\nwith love": "LGPL-2.1",
+    }
+    rows = scanned(frame, [*denied, *granted])
+    assert [row.licenses for row in rows] == [[]] * len(denied) + [[n] for n in granted.values()]
+    assert all(len(row.notices) == 1 for row in rows)
+
+
+def test_the_savings_decide_which_template_is_confirmed(frame, monkeypatch):
+    header = next(one for one in TEMPLATES if "in compliance" in one.wording).wording
+    (ranked,) = scanned(frame, [header])[0].notices
+    monkeypatch.setattr(Scanner, "_saving", lambda *_: 0)
+    (unranked,) = scanned(frame, [header])[0].notices
+    assert unranked.end < ranked.end == len(header) - 1
+
+
+def test_the_winner_explains_as_much_as_any_template_at_any_place(frame):
+    def fewest_edits(wording, words):
+        edits = [0] * (len(words) + 1)
+        for wanted in wording:
+            before, edits = edits, [edits[0] + 1]
+            for at, word in enumerate(words):
+                edits.append(min(before[at] + (word != wanted), before[at + 1] + 1, edits[-1] + 1))
+        return min(edits)
+
+    def best_licenses(text):
+        fits = {}
+        for license, wording in ((one.license, words_of(one.wording)) for one in aligned):
+            if (edits := fewest_edits(wording, words_of(text))) <= len(wording) // 5:
+                fits.setdefault(len(wording) - 2 * edits, set()).add(license)
+        return fits[max(fits)] if fits else set()
+
+    aligned = [template for template in TEMPLATES if "SPDX" not in template.wording]
+    draw, texts = random.Random(1), []
+    for number, template in enumerate(draw.sample(aligned, 120)):
+        words = template.wording.split()
+        words[0] = draw.choice([words[0], "Distributed"])
+        texts.append(f"{prose(number, 4)}. {' '.join(words)}. {prose(-number, 4)}")
+    for row in scanned(frame, texts):
+        found, best = {notice.license for notice in row.notices}, best_licenses(row.text)
+        assert found <= best and bool(found) == bool(best), row.text
+
+
 def test_a_license_can_be_named_by_its_terms(frame):
     # Made-up notices.
     expected = {
