@@ -1,17 +1,24 @@
 """Steps that the corpus operators share: naming rows, storing them, and joins that bear skew."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.operators.layout import broadcast_if_small, spread
-from metricloom.sources.folders import work_folder
+from metricloom.sources.folders import Folder, scratch_folder, work_folder
 
 ROW_KEY = "struct<no_id: boolean, id: bigint, content: bigint>"
 SALTS = 1024
 ARROW_BATCH_BYTES = 2 << 20
 
+_ARROW_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SCRATCH: ContextVar[Folder | None] = ContextVar("scratch", default=None)
+
 
 def row_key(identifier: Column, *content: Column) -> Column:
     """A join key that is never null, and tells apart rows that share or lack an id.
@@ -32,17 +39,36 @@ def document_key(documents: DataFrame) -> Column:
 
 def store(frame: DataFrame, name: str) -> DataFrame:
     """Compute a frame once, as Parquet in the cluster's shared folder, and read it back."""
+    if scratch := _SCRATCH.get():
+        return (scratch / f"{name}-{uuid4().hex}").write(frame)
     return work_folder(frame.sparkSession, name).write(frame)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove what operators have stored in here, and restore the Arrow batch limit.
+
+    An operator's result reads those tables, so write it to its own place before leaving.
+    """
+    arrow_limit = spark.conf.get(_ARROW_LIMIT)
+    with scratch_folder(spark) as scratch:
+        outer = _SCRATCH.set(scratch)
+        try:
+            yield
+        finally:
+            _SCRATCH.reset(outer)
+            spark.conf.set(_ARROW_LIMIT, arrow_limit)
+
+
 def limit_arrow_batches(frame: DataFrame) -> None:
     """Lower the session's limit on the bytes that go to Python at once, if it is higher.
 
     By default a batch of texts takes up to 64 MB, several times over and outside the heap.
     """
-    spark = frame.sparkSession
-    if spark._jconf.arrowMaxBytesPerBatch() > ARROW_BATCH_BYTES:
-        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+    settings = frame.sparkSession.conf
+    number, unit = re.match(r"\s*(\d+)([kmg]?)", settings.get(_ARROW_LIMIT).lower()).groups()
+    if int(number) * 1024 ** " kmg".index(unit) > ARROW_BATCH_BYTES:
+        settings.set(_ARROW_LIMIT, ARROW_BATCH_BYTES)
 
 
 def match_documents(documents: DataFrame, keys: DataFrame, how: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Patterns propose candidate spans, and regex, gazetteer and context labelers vote on them. A first
 pass counts the patterns of votes over all documents, from which ``pii_model`` learns the labelers'
-reliabilities and a span classifier. A second pass applies that classifier as column arithmetic.
-Texts are never shuffled.
+reliabilities and a span classifier. That also sees a span's shape, opening and the word before it,
+and so finds what no labeler knows. A second pass applies it as column arithmetic. Texts are never
+shuffled.
 
 *Base* spans are personal whatever the classifier says: e-mail addresses, IPv4 addresses, card
 numbers that pass the Luhn check, and international phone numbers. The classifier adds to them.
@@ -16,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.llm.columns import let, located_matches, replace_spans, running
-from metricloom.llm.pii_labelers import KINDS, LABELERS, TRAITS, Kind
-from metricloom.llm.pii_model import KindModel, fit_kind
+from metricloom.llm.frames import store, temporary_tables
+from metricloom.llm.pii_labelers import KINDS, LABELERS, OPEN_FEATURES, TRAITS, Kind
+from metricloom.llm.pii_model import SLOTS, KindModel, fit_hashed_features, fit_kind
 
 CONTEXT_CHARACTERS = 32
 
@@ -31,18 +33,13 @@ def fit_span_model(documents: DataFrame) -> SpanModel:
     """
 
     def evidence(kind: Kind, match: Column) -> Column:
-        return F.struct(F.lit(kind.name).alias("kind"), _signals(kind, match).alias("signals"))
+        signals, slots = _signals(kind, match).alias("signals"), _slots(match).alias("slots")
+        return F.struct(F.lit(kind.name).alias("kind"), signals, slots)
 
     candidates = documents.select(F.inline(_candidates(evidence)))
-    # At most 3 x 2^6 patterns of votes times 2^4 of traits for each kind.
-    patterns = sorted(candidates.groupBy("kind", "signals").count().collect())
-    model = {}
-    for kind in KINDS:
-        own = [(*signals, count) for name, signals, count in patterns if name == kind.name]
-        table = np.array(own, float).reshape(-1, len(LABELERS) + len(TRAITS) + 1)
-        (votes, traits), counts = np.hsplit(table[:, :-1], [len(LABELERS)]), table[:, -1]
-        model[kind.name] = fit_kind(votes, traits, (votes[:, 0] > 0) & kind.is_base, counts)
-    return model
+    with temporary_tables(documents.sparkSession):
+        patterns = store(candidates.groupBy(*candidates.columns).count(), "span-patterns")
+        return fit_hashed_features(patterns, _fit_votes(patterns), len(OPEN_FEATURES))
 
 
 def find_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
@@ -73,6 +70,18 @@ def redact_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
     return documents.withColumn("text", redacted)
 
 
+def _fit_votes(patterns: DataFrame) -> SpanModel:
+    # At most 3 x 2^6 patterns of votes times 2^4 of traits for each kind.
+    totals = sorted(patterns.groupBy("kind", "signals").sum("count").collect())
+    model = {}
+    for kind in KINDS:
+        own = [(*signals, count) for name, signals, count in totals if name == kind.name]
+        table = np.array(own, float).reshape(-1, len(LABELERS) + len(TRAITS) + 1)
+        (votes, traits), counts = np.hsplit(table[:, :-1], [len(LABELERS)]), table[:, -1]
+        model[kind.name] = fit_kind(votes, traits, (votes[:, 0] > 0) & kind.is_base, counts)
+    return model
+
+
 def _candidates(describe: Callable[[Kind, Column], Column]) -> Column:
     """An array with a description of each match of each kind."""
     text, signs = F.col("text"), sorted({kind.sign for kind in KINDS})
@@ -95,6 +104,11 @@ def _signals(kind: Kind, match: Column) -> Column:
     return F.array(*votes, *traits)
 
 
+def _slots(match: Column) -> Column:
+    hashes = (F.xxhash64(F.lit(place), one(match)) for place, one in enumerate(OPEN_FEATURES))
+    return F.array(*(F.pmod(hashed, F.lit(SLOTS)).cast("int") for hashed in hashes))
+
+
 def _spans(model: SpanModel) -> Column:
     def judge(kind: Kind, match: Column) -> Column:
         return let(_signals(kind, match), lambda own: _accepted(kind, model[kind.name], match, own))
@@ -113,8 +127,7 @@ def _spans(model: SpanModel) -> Column:
 
 def _accepted(kind: Kind, learned: KindModel, match: Column, signals: Column) -> Column:
     """The match as a span, or null if it is harmless."""
-    terms = F.zip_with(signals, F.lit(np.array(learned.weights)), lambda a, b: a * b)
-    log_odds = F.aggregate(terms, F.lit(learned.bias), lambda total, term: total + term)
+    log_odds = learned.log_odds(signals, _slots(match))
     is_base = (signals[0] > 0) & F.lit(kind.is_base)
     doubted = f"likely_{kind.name}" if kind.is_base else kind.name
     span = F.struct(

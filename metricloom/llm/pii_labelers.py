@@ -87,14 +87,21 @@ def _looks_random(value: Column) -> Column:
     return F.when(value.rlike(r"^\p{XDigit}++$"), None).when(is_mixed, True).when(is_wordy, False)
 
 
-def _matching(pattern: str, otherwise: bool | None = False) -> Callable[[Column], Column]:
-    return lambda value: F.when(value.rlike(pattern), True).otherwise(otherwise)
+def _matching(
+    pattern: str, then: bool = True, otherwise: bool | None = False
+) -> Callable[[Column], Column]:
+    return lambda value: F.when(value.rlike(pattern), then).otherwise(otherwise)
 
 
 _DIGIT = "[0-9]"
 _CARD_CUES = "amex card carte karte kreditkarte mastercard tarjeta visa"
 _PHONE_CUES = "call cell fax mobile phone tel telefon teléfono telephone téléphone"
+_SECRET_CUES = "apikey auth authorization bearer credential key passwd password pwd secret token"
+_NAME_CUES = "author dr frau herr madame monsieur mr mrs ms name patient prof señor señora signed"
 _NOTHING = "(?!)"
+# What stands between a cue and the value that it announces, and the rest of a word that is no cue.
+_ANNOUNCED = rf"""(?i:{_any_of(_SECRET_CUES)}["']?(?:\x20?[:=]|\x20is\x20))"""
+_NO_NAME_CUE = rf"\p{{Ll}}++(?<!{_any_of(_NAME_CUES.title())})"
 
 # Possessive repeats and look-behinds keep the matching linear and off the stack on long runs.
 KINDS = (
@@ -166,7 +173,25 @@ KINDS = (
         r"[0-9I](?:(?<=\d)|(?<=A[KS]I)A)",
         _looks_random,
         f"^{_any_of('AIza AKIA ASIA ghp_ glpat- sk- sk_live_ xox[abp]-')}",
-        "apikey auth authorization bearer credential key passwd password secret token",
+        _SECRET_CUES,
+    ),
+    # A secret in base64, which the pattern above would cut at every "+" and "/".
+    Kind(
+        "encoded_secret",
+        r"(?<![\w.+/-])(?=[\w+/-]{20})[\w-]*+[+/](?<!:/)[\w+/-]*+=*+",
+        "[+/]",
+        _matching("[a-z]{8}|(?:/[a-z]{3,}+){2}", then=False, otherwise=None),
+        "==?$",
+        _SECRET_CUES,
+    ),
+    # Whatever a cue announces as its value, up to the next space or quote.
+    Kind(
+        "credential",
+        rf"""(?<=[\x20:="'])(?<={_ANNOUNCED}\x20?["']?)[^\s"']{{5,}}[^\s"'.,;)]""",
+        rf"[:=](?<={_ANNOUNCED})|(?:word|oken|cret|key) is ",
+        _matching(r"\d\p{L}|\p{L}\d|\p{Ll}\p{Lu}|[!#$%&*+@^]."),
+        _NOTHING,
+        _SECRET_CUES,
     ),
     Kind(
         "street_address",
@@ -178,11 +203,11 @@ KINDS = (
     ),
     Kind(
         "name",
-        r"\p{Lu}(?<!\p{L}.)\p{Ll}++(?:\x20\p{Lu}\.)?(?:\x20\p{Lu}\p{Ll}++)++",
+        rf"\p{{Lu}}(?<!\p{{L}}.){_NO_NAME_CUE}(?:\x20\p{{Lu}}\.)?(?:\x20\p{{Lu}}{_NO_NAME_CUE})++",
         r"\p{Lu}",
         lambda value: F.when(F.regexp_count(value, F.lit(" ")) > 4, False),
         rf"(?:^| ){_any_of(GIVEN_NAMES)} | {_any_of(FAMILY_NAMES)}$",
-        "author dr frau herr madame monsieur mr mrs ms name patient prof señor señora signed",
+        _NAME_CUES,
     ),
 )
 
@@ -241,3 +266,23 @@ TRAITS = {
     "is_quoted": ("before", r"[\"']\z"),
     "is_assigned": ("before", r"[:=]\W*+\z"),
 }
+
+
+def _shape(match: Column) -> Column:
+    """The span's length, and its runs of capitals, small letters and digits, as in "9 Aa Aa"."""
+    shape = F.substring(match["value"], 1, 64)
+    for run, letter in ((r"\p{Lu}+", "A"), (r"\p{Ll}+", "a"), (r"\d+", "0")):
+        shape = F.regexp_replace(shape, run, letter)
+    return F.concat_ws(" ", F.length(match["value"]), shape)
+
+
+def _word_before(match: Column) -> Column:
+    return F.lower(F.regexp_extract(match["before"], r"(\p{L}++)\P{L}*+\z", 1))
+
+
+def _opening(match: Column) -> Column:
+    return F.substring(match["value"], 1, 4)
+
+
+# Features of a span that no list can hold. They are hashed, and all their weight is learned.
+OPEN_FEATURES: tuple[Callable[[Column], Column], ...] = (_word_before, _opening, _shape)

@@ -2,30 +2,49 @@
 
 Spans with the same votes and traits are alike to both models. So these work on the count of each
 such pattern, of which there are a few thousand per kind at most, whatever the size of the corpus.
+The classifier's weights of hashed features are fitted by Spark, which returns ``SLOTS`` per kind.
 """
 
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from metricloom.functions.arrays import array_total, dot
 from metricloom.llm.ordinal import minimize, sigmoid
 
 # Before any evidence, a labeler counts as right on this share of so many spans.
 PRIOR_RELIABILITY, PRIOR_SPANS = 0.85, 20
 # The log odds that a candidate is personal if no labeler has an opinion.
 BACKGROUND = -0.8
+# The weights that a kind's hashed features share, and the spans that each has seen beforehand.
+SLOTS, PRIOR_USES = 4096, 4
 _ROUNDS, _PRECISION = 500, 1e-7
 
 
 class KindModel(NamedTuple):
     """What was learned about one kind.
 
-    A span is personal if ``bias`` plus its votes and traits times ``weights`` is positive.
+    A span is personal if ``bias``, its votes and traits times ``weights``, and the ``slot_weights``
+    of its hashed features add up to more than 0.
     """
 
     reliabilities: tuple[float, ...]
     bias: float
     weights: tuple[float, ...]
+    slot_weights: tuple[float, ...] = ()
+
+    def log_odds(self, signals: Column, slots: Column) -> Column:
+        """The classifier's verdict on a span's votes and traits, and its hashed features."""
+        return self.bias + dot(signals, _numbers(self.weights)) + self.learned_odds(slots)
+
+    def learned_odds(self, slots: Column) -> Column:
+        """What the hashed features add to the log odds."""
+        if not any(self.slot_weights):
+            return F.lit(0.0)
+        return array_total(F.transform(slots, lambda slot: _numbers(self.slot_weights)[slot]))
 
 
 def fit_kind(
@@ -52,6 +71,38 @@ def fit_kind(
     return KindModel(tuple(reliabilities.tolist()), bias, tuple(weights))
 
 
+def fit_hashed_features(
+    patterns: DataFrame, models: Mapping[str, KindModel], features: int
+) -> dict[str, KindModel]:
+    """Teach each kind's classifier what the labelers' verdicts go together with.
+
+    ``patterns`` has the ``count`` of spans per ``kind``, ``signals`` and ``slots``. The hashed
+    features learn to tell the verdict without the votes, and so reach spans that got none. They are
+    fitted one after another: a slot gets the log ratio of the odds found there to those that the
+    features before it expect. A span without a verdict counts as just what they expect.
+    """
+    models, weights = dict(models), {kind: np.zeros(SLOTS) for kind in models}
+    votes = F.slice("signals", 1, max(len(model.reliabilities) for model in models.values()))
+    trust = {kind: _numbers(_logit(np.array(own.reliabilities))) for kind, own in models.items()}
+    vote = dot(votes, _of_own_kind(trust))
+
+    def log_odds(chance: Column) -> Column:
+        personal, harmless = (F.sum(F.log1p("count") * share) for share in (chance, 1 - chance))
+        return F.log((personal + PRIOR_USES) / (harmless + PRIOR_USES))
+
+    for feature in range(features):
+        earlier = F.slice("slots", 1, feature)
+        learned = _of_own_kind({kind: own.learned_odds(earlier) for kind, own in models.items()})
+        expected = 1 / (1 + F.exp(-BACKGROUND - learned))
+        verdict = F.when(vote + BACKGROUND > 0, 1.0).when(vote < 0, 0.0).otherwise(expected)
+        slots = patterns.groupBy("kind", F.col("slots")[feature])
+        for kind, slot, step in slots.agg(log_odds(verdict) - log_odds(expected)).collect():
+            weights[kind][slot] += round(step, 3)
+        for kind, model in models.items():
+            models[kind] = model._replace(slot_weights=tuple(weights[kind].tolist()))
+    return models
+
+
 def estimate_reliabilities(
     votes: np.ndarray, is_certain: np.ndarray, counts: np.ndarray
 ) -> np.ndarray:
@@ -72,5 +123,14 @@ def estimate_reliabilities(
     return reliabilities
 
 
+def _of_own_kind(values: Mapping[str, Column]) -> Column:
+    return F.coalesce(*(F.when(F.col("kind") == kind, value) for kind, value in values.items()))
+
+
+def _numbers(values: Iterable[float]) -> Column:
+    """A constant array. As one text it reaches the JVM in one call, and not in one per number."""
+    return F.split(F.lit(" ".join(map(str, values))), " ").cast("array<double>")
+
+
 def _logit(chance: np.ndarray) -> np.ndarray:
     return np.log(chance / (1 - chance))
