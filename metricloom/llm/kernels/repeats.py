@@ -1,9 +1,12 @@
 """What blocks of documents and buckets of suffixes send each other to find repeated windows.
 
-A *parcel* is one row from a block to a bucket or back, with its entries as list columns.
+A *parcel* is one row on the way from a block to a bucket or back, with its entries as list columns.
+It goes to a ``stop``, and each entry has a ``route``. At first these are the entry's sender and its
+receiver. Every hop swaps one digit between the two, until the stop is the receiver and the route
+the sender. So a stop sends no more parcels than a digit has values, however many stops there are.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,11 +25,12 @@ _SORT_STEP = 1 << 16
 
 @dataclass(frozen=True)
 class RepeatSearch:
-    """The five steps of the search, in the order in which they run."""
+    """The five steps of the search in the order in which they run, and the relay between them."""
 
     depth: int
     buckets: int
     hot_windows: int
+    fan_out: int
 
     def list_anchors(self, documents: pa.Table) -> pa.Table:
         """Each anchor of a block once, with its ``load``: negative if one document has it all."""
@@ -35,16 +39,13 @@ class RepeatSearch:
         loads = np.minimum(-(-np.add.reduceat(found.windows, firsts) // _UNIT), _CEILING)
         lowest, highest = (way.reduceat(found.doc_ids, firsts) for way in (np.minimum, np.maximum))
         anchors = found.anchors[firsts]
-        return _parcels(
-            ("block", documents["block"][0]),
-            ("bucket", anchors >> 32),
-            tag=anchors.astype(np.int32),
-            load=np.where(lowest < highest, loads, -loads).astype(np.int8),
-        )
+        loads = np.where(lowest < highest, loads, -loads)
+        entries = {"tag": anchors.astype(np.int32), "load": loads.astype(np.int8)}
+        return self._send(documents, anchors >> 32, entries)
 
     def find_shared(self, parcels: pa.Table) -> pa.Table:
         """Tell each block which of its anchors another document has too, and which are hot."""
-        blocks, tags, loads = _entries(parcels, "block", "tag", "load")
+        blocks, tags, loads = _entries(parcels, "route", "tag", "load")
         order = np.argsort(tags, stable=True)
         firsts, senders = arrays.runs(tags[order])
         units = np.abs(loads[order]).astype(np.int64)
@@ -52,13 +53,7 @@ class RepeatSearch:
         windows = np.add.reduceat(reported, firsts)
         is_shared = np.repeat(senders > 1, senders) | (loads[order] > 0)
         order, is_hot = order[is_shared], np.repeat(windows >= self.hot_windows, senders)[is_shared]
-        by_block = np.argsort(blocks[order])
-        return _parcels(
-            ("bucket", parcels["bucket"][0]),
-            ("block", blocks[order[by_block]]),
-            tag=tags[order[by_block]],
-            is_hot=is_hot[by_block],
-        )
+        return self._send(parcels, blocks[order], {"tag": tags[order], "is_hot": is_hot})
 
     def send_suffixes(self, documents: pa.Table, parcels: pa.Table) -> pa.Table:
         """Send the bytes of each stretch with a shared anchor to that anchor's bucket.
@@ -70,30 +65,20 @@ class RepeatSearch:
         pieces = [cold, *(self._delegates(data, step)[0] for step in self._steps(hot))]
         sent = Stretches(*map(np.concatenate, zip(*pieces)))
         sent = sent.take(np.argsort(sent.anchors, stable=True))
-        firsts, counts = arrays.runs(sent.anchors >> 32)
-        compressor = zstandard.ZstdCompressor(1)
-        packed = [
-            compressor.compress(self._bytes_of(data, sent.take(slice(first, first + count))))
-            for first, count in zip(firsts, counts)
-        ]
-        return _parcels(
-            ("block", documents["block"][0]),
-            ("bucket", sent.anchors >> 32),
-            lane=sent.anchors.astype(np.int8),
-            start=sent.starts.astype(np.int32),
-            windows=sent.windows.astype(np.int32),
-            doc_id=sent.doc_ids,
-        ).append_column("packed", pa.array(packed, pa.binary()))
+        entries = {
+            "lane": sent.anchors.astype(np.int8),
+            "start": sent.starts.astype(np.int32),
+            "windows": sent.windows.astype(np.int32),
+            "doc_id": sent.doc_ids,
+        }
+        return self._send(documents, sent.anchors >> 32, entries, text=(data, sent))
 
     def sort_suffixes(self, parcels: pa.Table) -> pa.Table:
         """Sort a bucket's suffixes, and send back the runs of windows that an earlier id has."""
-        names = "block", "lane", "start", "windows", "doc_id"
-        blocks, lanes, starts, windows, doc_ids = _entries(parcels, *names)
-        unpack = zstandard.ZstdDecompressor().decompress
-        data = np.frombuffer(b"".join(unpack(row.as_py()) for row in parcels["packed"]), np.uint8)
-        order = np.argsort(lanes, stable=True)
-        here = arrays.offsets_of(windows + self.depth - 1)[:-1]
-        received = Stretches(here, windows, lanes, doc_ids).take(order)
+        blocks, starts = _entries(parcels, "route", "start")
+        data, received = self._unpacked(parcels)
+        order = np.argsort(received.anchors, stable=True)
+        received = received.take(order)
 
         marks, done = [], 0
         for step in self._steps(received, whole_anchors=True):
@@ -106,9 +91,7 @@ class RepeatSearch:
             marks.append((blocks[entry], starts[entry] + skipped, lengths))
             done += len(step.starts)
         blocks, starts, windows = (np.concatenate(part).astype(np.int32) for part in zip(*marks))
-        order = np.argsort(blocks)
-        sender, receivers = ("bucket", parcels["bucket"][0]), ("block", blocks[order])
-        return _parcels(sender, receivers, start=starts[order], windows=windows[order])
+        return self._send(parcels, blocks, {"start": starts, "windows": windows})
 
     def cut(self, documents: pa.Table, parcels: pa.Table) -> pa.Table:
         """Each document's maximal runs of bytes under a marked window, and the bytes left.
@@ -116,7 +99,7 @@ class RepeatSearch:
         ``parcels`` holds the marks of ``sort_suffixes`` and the hot anchors of ``find_shared``.
         """
         documents, data, offsets, _ = _in_order(documents)
-        _, starts, windows = _entries(parcels, "bucket", "start", "windows")
+        starts, windows = _entries(parcels, "start", "windows")
         is_marked = np.zeros(len(data), bool)
         for rows in arrays.portions(windows, _SORT_STEP):
             is_marked[arrays.ranges(starts[rows], windows[rows])] = True
@@ -128,8 +111,45 @@ class RepeatSearch:
                 is_repeat = is_later | is_marked[delegates.starts[chosen]]
                 is_marked[arrays.ranges(step.starts, step.windows)] = is_repeat
         spans, kept = _remove(data, offsets, is_marked, self.depth)
-        columns = [documents["doc_id"], np.diff(offsets), spans, kept]
-        return pa.table(columns, ["doc_id", "n_bytes", "spans", "kept"])
+        columns = [documents["doc_id"], np.diff(offsets), spans, kept, documents["count"]]
+        return pa.table(columns, ["doc_id", "n_bytes", "spans", "kept", "count"])
+
+    def relay(self, hop: int, parcels: pa.Table) -> pa.Table:
+        """Pack the entries that have come to one stop anew, for their next hop."""
+        names = [name for name in parcels.column_names if name not in ("stop", "packed")]
+        entries = dict(zip(names, _entries(parcels, *names)))
+        text = self._unpacked(parcels) if "packed" in parcels.column_names else None
+        return self._send(parcels, entries.pop("route"), entries, text, hop)
+
+    def _send(
+        self,
+        here: pa.Table,
+        routes: np.ndarray,
+        entries: Mapping[str, np.ndarray],
+        text: tuple[np.ndarray, Stretches] | None = None,
+        hop: int = 0,
+    ) -> pa.Table:
+        """A parcel per value of the routes' next digit, with its entries' ``text`` compressed."""
+        stop, unit = here["stop"][0].as_py(), self.fan_out**hop
+        moves = (routes // unit % self.fan_out - stop // unit % self.fan_out) * unit
+        order = np.argsort(moves, stable=True)
+        firsts, counts = arrays.runs(moves[order])
+        lists = {"route": (routes - moves).astype(np.int32), **entries}
+        parcels = {name: arrays.as_lists(counts, values[order]) for name, values in lists.items()}
+        if text:
+            (data, found), pack = text, zstandard.ZstdCompressor(1).compress
+            parts = (found.take(order[first : first + n]) for first, n in zip(firsts, counts))
+            packed = [pack(self._bytes_of(data, part)) for part in parts]
+            parcels["packed"] = pa.array(packed, pa.binary())
+        return pa.table({"stop": (stop + moves[order[firsts]]).astype(np.int32), **parcels})
+
+    def _unpacked(self, parcels: pa.Table) -> tuple[np.ndarray, Stretches]:
+        """The text in some parcels, and the stretch of each entry, with its lane for an anchor."""
+        lanes, windows, doc_ids = _entries(parcels, "lane", "windows", "doc_id")
+        unpack = zstandard.ZstdDecompressor().decompress
+        data = np.frombuffer(b"".join(unpack(row.as_py()) for row in parcels["packed"]), np.uint8)
+        starts = arrays.offsets_of(windows + self.depth - 1)[:-1]
+        return data, Stretches(starts, windows, lanes, doc_ids)
 
     def _stretches(self, documents: pa.Table) -> tuple[np.ndarray, Stretches]:
         """A block's bytes, and its stretches in order of anchor: a bucket and a 32-bit tag."""
@@ -143,7 +163,8 @@ class RepeatSearch:
 
     def _split_shared(self, found: Stretches, parcels: pa.Table) -> tuple[Stretches, Stretches]:
         """The stretches whose anchor is shared but not hot, and in text order the hot ones."""
-        buckets, tags, is_hot = _entries(parcels, "bucket", "tag", "is_hot")
+        answers = parcels.filter(parcels["tag"].is_valid())
+        buckets, tags, is_hot = _entries(answers, "route", "tag", "is_hot")
         named = buckets.astype(np.int64) << 32 | tags.view(np.uint32)
 
         def under(anchors: np.ndarray) -> Stretches:
@@ -209,20 +230,7 @@ def _remove(data: np.ndarray, offsets: np.ndarray, is_marked: np.ndarray, depth:
     )
 
 
-def _parcels(sender: tuple, receivers: tuple, **entries: np.ndarray) -> pa.Table:
-    """A parcel for each run of entries with the same receiver. Both ends are (column, values)."""
-    firsts, counts = arrays.runs(receivers[1])
-    return pa.table(
-        {
-            sender[0]: pa.repeat(sender[1], len(firsts)),
-            receivers[0]: receivers[1][firsts].astype(np.int32),
-            **{name: arrays.as_lists(counts, values) for name, values in entries.items()},
-        }
-    )
-
-
-def _entries(parcels: pa.Table, sender: str, *names: str) -> list[np.ndarray]:
-    """The sender and the named values of every entry in the parcels."""
-    lists = [parcels[name].combine_chunks() for name in names]
-    senders = np.repeat(parcels[sender].to_numpy(), lists[0].value_lengths().fill_null(0))
-    return [senders, *(column.flatten().to_numpy(zero_copy_only=False) for column in lists)]
+def _entries(parcels: pa.Table, *names: str) -> list[np.ndarray]:
+    """The named values of every entry in the parcels."""
+    lists = (parcels[name].combine_chunks() for name in names)
+    return [column.flatten().to_numpy(zero_copy_only=False) for column in lists]

@@ -9,23 +9,26 @@ of text, and only if a second document has that anchor too. Hashes decide where
 and never whether it is equal to another, so the result is exact.
 """
 
-from math import ceil
+from math import ceil, log
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from metricloom.llm.frames import require
+from metricloom.llm.frames import document_key, match_documents, require, store, unfold
 from metricloom.llm.kernels.repeats import RepeatSearch
 
 WINDOW_BYTES = 50
 BLOCK_BYTES = 8 << 20
 HOT_WINDOWS = 1 << 19
+FAN_OUT = 1024
 
-_ANCHORS = "block int, bucket int, tag array<int>, load array<tinyint>"
-_SHARED = "bucket int, block int, tag array<int>, is_hot array<boolean>"
-_SUFFIXES = """block int, bucket int, lane array<tinyint>, start array<int>, windows array<int>,
-               doc_id array<bigint>, packed binary"""
-_MARKS = "bucket int, block int, start array<int>, windows array<int>"
-_CUT = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
+_ANCHORS = "stop int, route array<int>, tag array<int>, load array<tinyint>"
+_SHARED = "stop int, route array<int>, tag array<int>, is_hot array<boolean>"
+_SUFFIXES = """stop int, route array<int>, lane array<tinyint>, start array<int>,
+               windows array<int>, doc_id array<bigint>, packed binary"""
+_MARKS = "stop int, route array<int>, start array<int>, windows array<int>"
+_CUT = """doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>,
+          kept binary, count bigint"""
 
 
 def remove_repeats(
@@ -33,6 +36,7 @@ def remove_repeats(
     window_bytes: int = WINDOW_BYTES,
     block_bytes: int = BLOCK_BYTES,
     hot_windows: int = HOT_WINDOWS,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_bytes``, the removed ``spans`` and the bytes that are ``kept``.
 
@@ -41,8 +45,9 @@ def remove_repeats(
     exclude their end. A cut can fall inside a character, so decode ``kept`` leniently.
 
     A task works on about ``block_bytes`` of text at a time, in some thirty times as much memory.
-    Larger blocks make the shuffles cheaper. An anchor with ``hot_windows`` or more is reduced
-    within each block and then spread over all buckets. Neither changes the result.
+    A block sends to ``fan_out`` buckets at most; with more, its parcels are relayed, at one more
+    shuffle for each such factor. An anchor with ``hot_windows`` or more is reduced within each
+    block and then spread over all buckets. None of these changes the result.
 
     A null text is empty, and long ones are read whole. Every row gets a result. Rows with the same
     id, repeated or not, take nothing from each other, and a null id comes after all others. An
@@ -50,20 +55,60 @@ def remove_repeats(
     """
     require(window_bytes > 1, "window_bytes must be 2 or more")
     require(block_bytes > 0 and hot_windows > 0, "block_bytes and hot_windows must be positive")
+    require(fan_out > 1, "fan_out must be 2 or more")
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "binary(text) AS text")
-    (total,) = texts.selectExpr("sum(coalesce(length(text), 0) + 16)").first()
+    counted, total, has_piles = _without_piles(texts, block_bytes // 4)
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ways = max(ceil((total or 0) / block_bytes), partitions)
-    search = RepeatSearch(window_bytes, ways, hot_windows)
+    ways = max(ceil(total / block_bytes), partitions, 2)
+    hops = ceil(log(ways, fan_out))
+    search = RepeatSearch(window_bytes, ways, hot_windows, ceil(ways ** (1 / hops)))
+
+    def relayed(parcels: DataFrame, hop: int = 1) -> DataFrame:
+        if hop == hops:
+            return parcels
+        stops, fields = parcels.groupBy("stop"), parcels.schema
+        return relayed(stops.applyInArrow(lambda sent: search.relay(hop, sent), fields), hop + 1)
 
     # All three readers of the blocks share one shuffle of the texts.
-    blocks = texts.selectExpr("*", f"pmod(hash(doc_id, text), {ways}) AS block").groupBy("block")
-    anchors = blocks.applyInArrow(lambda block: search.list_anchors(block), _ANCHORS)
-    shared = anchors.groupBy("bucket").applyInArrow(lambda sent: search.find_shared(sent), _SHARED)
-    suffixes = blocks.cogroup(shared.groupBy("block")).applyInArrow(
-        lambda block, sent: search.send_suffixes(block, sent), _SUFFIXES
+    blocks = counted.selectExpr("*", f"pmod(hash(doc_id, text), {ways}) AS stop").groupBy("stop")
+    anchors = relayed(blocks.applyInArrow(lambda block: search.list_anchors(block), _ANCHORS))
+    shared = relayed(
+        anchors.groupBy("stop").applyInArrow(lambda sent: search.find_shared(sent), _SHARED)
+    )
+    suffixes = relayed(
+        blocks.cogroup(shared.groupBy("stop")).applyInArrow(
+            lambda block, sent: search.send_suffixes(block, sent), _SUFFIXES
+        )
+    )
+    marks = relayed(
+        suffixes.groupBy("stop").applyInArrow(lambda sent: search.sort_suffixes(sent), _MARKS)
     )
-    marks = suffixes.groupBy("bucket").applyInArrow(lambda sent: search.sort_suffixes(sent), _MARKS)
     hot = shared.where("array_contains(is_hot, true)")
-    verdicts = marks.unionByName(hot, allowMissingColumns=True).groupBy("block")
-    return blocks.cogroup(verdicts).applyInArrow(lambda block, sent: search.cut(block, sent), _CUT)
+    verdicts = marks.unionByName(hot, allowMissingColumns=True).groupBy("stop")
+    cut = blocks.cogroup(verdicts).applyInArrow(lambda block, sent: search.cut(block, sent), _CUT)
+    if not has_piles:
+        return cut.drop("count")
+    cut = store(cut, "cut")
+    copies = unfold(cut.where("count > 1"), "doc_id").drop("copy")
+    return cut.where("count = 1").drop("count").union(copies)
+
+
+def _without_piles(texts: DataFrame, pile_bytes: int) -> tuple[DataFrame, int, bool]:
+    """The rows with a ``count``, their bytes, and whether any stands for a pile of exact repeats.
+
+    Repeats of one row all hash to one block. Where they exceed ``pile_bytes``, one goes for all.
+    """
+    size = F.expr("bigint(max(coalesce(length(text), 0))) + 16 AS size")
+    rows = texts.groupBy(document_key(texts).alias("key")).agg(size, F.count("*").alias("count"))
+    is_pile = f"(count - 1) * size > {pile_bytes}"
+    sizes = rows.groupBy(F.expr(f"if({is_pile}, key, NULL) AS key")).agg(
+        F.expr(f"sum(if({is_pile}, 1, count) * size) AS bytes")
+    )
+    sizes = store(sizes, "piles")
+    total, piles = sizes.selectExpr("coalesce(sum(bytes), 0)", "count(key)").first()
+    if not piles:
+        return texts.selectExpr("*", "1L AS count"), total, False
+    keys = sizes.select("key").where("key IS NOT NULL")
+    single = match_documents(texts, keys, "left_anti").selectExpr("*", "1L AS count")
+    piled = match_documents(texts, keys, "left_semi").groupBy("doc_id", "text").count()
+    return single.union(store(piled, "piled-rows")), total, True

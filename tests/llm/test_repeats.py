@@ -5,10 +5,13 @@ from collections import Counter
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from metricloom.llm import repeats
+from metricloom.llm.kernels.repeats import RepeatSearch
 from metricloom.llm.kernels.suffixes import equal_groups
 from metricloom.llm.queries import read_table, repeated_passages
 from metricloom.llm.repeats import remove_repeats
@@ -63,6 +66,23 @@ def test_hot_anchors_and_small_blocks_change_nothing(frame, size, hot_windows):
     assert found == Counter(cut_by_table_of_windows(documents, size))
 
 
+def test_relayed_parcels_and_a_pile_of_one_row_change_nothing(frame):
+    footer = prose(1, 25)
+    documents = [(n, f"{prose(n % 150, 12)} {footer[n % 9 :]}") for n in range(200)]
+    documents += [documents[70]] * 100 + ODD_DOCUMENTS
+    rows = remove_repeats(frame(documents), 50, 4_000, 2_000, fan_out=3).collect()
+    found = Counter((*row[:2], tuple(map(tuple, row.spans)), bytes(row.kept)) for row in rows)
+    assert found == Counter(cut_by_table_of_windows(documents))
+    counted, _, _ = repeats._without_piles(frame(documents).select("doc_id", "text"), 1_000)
+    assert bag(counted.where("doc_id = 70"), "count") == {(101,): 1}
+
+
+def test_a_block_sends_few_parcels_however_many_buckets_there_are():
+    block = pa.table({"doc_id": [1], "text": [prose(1, 50_000).encode()], "stop": [123_456]})
+    parcels = RepeatSearch(50, 10**6, 1 << 19, fan_out=100).list_anchors(block)
+    assert len(parcels) == 100 and len(parcels["tag"].combine_chunks().flatten()) > 10_000
+
+
 def test_an_empty_table_stays_empty_and_textless_rows_stay_whole(spark, corpus):
     assert repeated_passages(spark, corpus()).collect() == []
     found = repeated_passages(spark, corpus(documents=[(1, None), (2, "")]))
