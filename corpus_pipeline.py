@@ -9,29 +9,46 @@ from pyspark.sql import functions as F
 
 from metricloom.llm import bpe, pii, quality
 from metricloom.llm.decontamination import drop_contaminated
-from metricloom.llm.frames import store
+from metricloom.llm.frames import temporary_tables
 from metricloom.llm.jaccard_join import drop_near_duplicates
 from metricloom.llm.queries import read_table, with_token_digests
+from metricloom.sources.folders import scratch_folder, work_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier learned from ``labels`` takes for junk or toxic, or has no words."""
+    """Drop what a classifier learned from ``labels`` takes for junk or toxic, or has no words.
+
+    Null and empty texts thus go. Long ones are graded whole, and repeated rows are graded alike.
+    An empty table stays empty, and extra columns pass through under any name.
+    """
     ratings = quality.grades_from_labels(read_table(spark, sf_dir, "labels"))
     return quality.select_documents(docs, quality.fit_quality_model(docs, ratings))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of exact and near copies, repeated rows included, keep the one with the smallest id."""
+    """Of exact and near copies, repeated rows included, keep the one with the smallest id.
+
+    Null and empty texts are copies of nothing, long ones are compared whole, and a null id comes
+    last. An empty table stays empty, and extra columns pass through under any name.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote ten consecutive words of a ``benchmark`` item."""
+    """Drop the documents that quote ten consecutive words of a ``benchmark`` item.
+
+    Null and empty texts stay, long ones are searched whole, and repeated rows share their fate. An
+    empty table stays empty, and extra columns pass through under any name.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks, and count ``n_chars`` anew. A null text stays null."""
+    """Replace personal data by marks, and count ``n_chars`` anew.
+
+    Null and empty texts stay as they are, long ones are searched whole, and every row stays. An
+    empty table stays empty, and extra columns pass through under any name.
+    """
     redacted = pii.redact_personal_data(docs, pii.fit_span_model(docs))
     if "n_chars" not in docs.columns:
         return redacted
@@ -39,7 +56,11 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, with digests to check them and their decoding by."""
+    """Each document's token ids, with digests to check them and their decoding by.
+
+    Null and empty texts have no tokens, long ones are encoded whole, and every row gets a result.
+    An empty table stays empty, and extra columns are left out.
+    """
     texts = docs.select("doc_id", "text")
     return with_token_digests(bpe.encode(texts, bpe.Tokenizer.load(), and_decode=True))
 
@@ -54,8 +75,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result in the cluster's shared folder."""
+    """Apply the stages to ``documents``. Only the last one's result stays in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+    with scratch_folder(spark) as scratch:
+        folders = [*(scratch / name for name, _ in STAGES[:-1]), work_folder(spark, "tokens")]
+        for (_, stage), folder in zip(STAGES, folders, strict=True):
+            with temporary_tables(spark):
+                docs = folder.write(stage(spark, docs, sf_dir))
     return docs
