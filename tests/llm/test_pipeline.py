@@ -1,5 +1,7 @@
 """The stages from raw documents to token ids."""
 
+from pathlib import Path
+
 import corpus_pipeline
 from metricloom.llm import bpe
 from tests.llm.corpus import ODD_DOCUMENTS, bag, edited, prose
@@ -31,8 +33,13 @@ def test_redaction_counts_the_characters_anew(spark, frame):
     assert dict(redacted.select("text", "n_chars").collect()) == {"see [IP]": 8, None: None}
 
 
-def test_empty_tables_pass_through_every_stage(spark, corpus):
-    assert corpus_pipeline.run(spark, corpus()).collect() == []
+def test_empty_tables_pass_through_and_a_run_leaves_only_its_result(spark, corpus):
+    session, shared = spark.newSession(), Path(spark.conf.get("spark.checkpoint.dir"))
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    tables, setting = set(shared.iterdir()), session.conf.get(limit)
+    assert corpus_pipeline.run(session, corpus()).collect() == []
+    assert [path.name.split("-")[0] for path in set(shared.iterdir()) - tables] == ["tokens"]
+    assert session.conf.get(limit) == setting
 
 
 def test_a_table_without_a_single_word_passes_the_later_filters_unchanged(spark, corpus, frame):
