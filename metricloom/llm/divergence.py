@@ -76,21 +76,20 @@ def _kept_cells(texts: DataFrame, min_documents: int) -> DataFrame:
         "documents": F.sum("documents").over(term),
         "lang_count": F.sum("count").over(term),
         "is_shared": F.count("*").over(term) > 1,
+        "is_first": F.min("source").over(term) == F.col("source"),
     }
     return cells.withColumns(totals).where(F.col("documents") >= min_documents).drop("documents")
 
 
 def _group_totals(texts: DataFrame, cells: DataFrame) -> DataFrame:
     """Each ``group``, numbered in source order, with N + V as its own and its language's mass."""
-    uses = cells.groupBy(*_GROUP).agg(F.sum("count").alias("uses"))
-    languages = (
-        cells.select("lang", "term", "lang_count")
-        .distinct()
-        .groupBy("lang")
-        .agg(F.count("*").alias("vocabulary"), F.expr("sum(lang_count + 1) AS lang_mass"))
-    )
-    groups = texts.select(*_GROUP).distinct().join(uses, _GROUP, "left")
-    totals = groups.join(languages, "lang", "left").fillna(0).orderBy(*_GROUP)
+    own = cells.groupBy(*_GROUP).agg(F.expr("sum(count) uses"), F.expr("count_if(is_first) firsts"))
+    groups = texts.select(*_GROUP).distinct().join(own, _GROUP, "left").fillna(0)
+    totals = groups.selectExpr(
+        "*",
+        "sum(firsts) OVER (PARTITION BY lang) AS vocabulary",
+        "sum(firsts + uses) OVER (PARTITION BY lang) AS lang_mass",
+    ).sortWithinPartitions(*_GROUP)
     return totals.selectExpr(
         *_GROUP,
         "monotonically_increasing_id() AS group",
@@ -132,8 +131,9 @@ def _two_sided_sums(shares: DataFrame) -> DataFrame:
     rows = shares.where("is_shared").groupBy("lang", "term").agg(path.alias("path"))
     paths = store(rows.groupBy("path").agg(F.count("*").alias("terms")), "term-paths")
     tasks = int(shares.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = (F.expr("xxhash64(path[0])"), "path")
-    branches = paths.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    # Spark draws the borders from a sample of the keys, so those are hashes and not whole paths.
+    prefixes = (F.hash(F.slice("path", 1, depth)) for depth in (1, 3, F.size("path")))
+    branches = paths.repartitionByRange(tasks, *prefixes).sortWithinPartitions("path")
     return branches.mapInArrow(pair_corrections, "group bigint, other bigint, value bigint")
 
 

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from metricloom.llm.kernels import arrays, words
 
 # The counts that a task holds before it adds them up and hands them on.
-HELD_ROWS = 1 << 20
+HELD_ROWS = 1 << 18
 
 _GROUP = ["lang", "source"]
 # A term is a run of ASCII letters and characters beyond ASCII, with A-Z in lower case.
