@@ -45,8 +45,8 @@ GROUP BY text
 """
 
 # One merge per step costs the square of a word's length. By default, a word of more bytes than
-# this, such as an inline image, is merged by the same rule from a heap.
-LONGEST_QUERIED_WORD = 4096
+# this is merged by the same rule from a heap.
+LONGEST_QUERIED_WORD = 128
 # A code point that Unicode will never assign.
 UNASSIGNED = "\uffff"
 # Rows per query, which bounds DuckDB's memory.
