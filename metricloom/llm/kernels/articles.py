@@ -9,8 +9,9 @@ SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 # A paragraph earns a point for being this long, one for every so many characters, and one a comma.
 SHORT_PARAGRAPH, CHARACTERS_PER_POINT = 25, 100
 COMMAS = ",،、，"
-# The extra points that containers of one look share, if their tag or name promises an article.
-STORY_POINTS = 25
+# The extra points that containers of one look share, if their tag or name promises an article,
+# and those of the container in which paragraphs follow the page's title.
+STORY_POINTS, TITLE_POINTS = 25, 10
 ARTICLE_WEIGHT, HEADLINE_WEIGHT = 3, 1.5
 # A sibling needs this share of the best container's points, and more if it looks different.
 SIBLING_SHARE, ALIKE_POINTS, UNLIKE_POINTS = 0.2, 3, 10
@@ -27,9 +28,11 @@ class ScoredPage:
         self.length = _subtree_sums(nodes, {at: len(nodes[at].text) for at in self.live})
         self.linked = _subtree_sums(nodes, {at: nodes[at].linked for at in self.live})
         headlines = {at: self.length[at] for at in self.live if nodes[at].look.tag == "h1"}
-        self.headline = _subtree_sums(nodes, headlines)
+        titled = {at: self.length[at] for at in self.live if nodes[at].is_titled}
+        self.headline = _subtree_sums(nodes, titled or headlines)
+        self.blocks = _subtree_sums(nodes, {at: 1 for at in self.live if nodes[at].text})
         self.looks = Counter(nodes[at].look for at in self.live if nodes[at].look.is_story)
-        self.points, self.own_points = Counter(), Counter()
+        self.points, self.own_points, self.title_points = Counter(), Counter(), Counter()
         self._pass_points()
 
     def main_blocks(self) -> list[str]:
@@ -50,13 +53,17 @@ class ScoredPage:
         return [self.nodes[at].text for at in blocks if has_prose]
 
     def _pass_points(self) -> None:
-        around = {0: (0,)}
+        around, titled = {0: (0,)}, None
         for at in self.live[1:]:
             node = self.nodes[at]
             containers = around[node.parent]
             if node.text:
                 points = _paragraph_points(node.text) * (1 - self._link_density(at))
                 self.own_points[containers[0]] += points
+                if containers[0] == titled and points >= 1:
+                    self.title_points[titled] = TITLE_POINTS
+                if node.is_titled and containers[0]:
+                    titled = containers[0]
                 for container, share in zip(containers, SHARES):
                     self.points[container] += share * points
             elif node.look.tag in CONTAINERS:
@@ -69,7 +76,8 @@ class ScoredPage:
         if at and self.headline[at]:
             # Teasers below a short article must not make a menu of it.
             weight, density = weight * HEADLINE_WEIGHT, min(density, MENU_DENSITY)
-        return (self.points[at] + self._story_points(at)) * weight * (1 - density)
+        points = self.points[at] + self._story_points(at) + self.title_points[at]
+        return points * weight * (1 - density)
 
     def _story_points(self, at: int) -> float:
         look = self.nodes[at].look
@@ -102,7 +110,10 @@ class ScoredPage:
             return False
         if look.tag not in CONTAINERS:
             return bool(self.nodes[at].parent) or self.length[at] > LONG_PARAGRAPH
-        if look == best_look and look.classes and not is_whole:
+        # Parts of one article look alike: by a class, as sections, or as single paragraphs.
+        are_paragraphs = self.nodes[at].parent and self.blocks[at] == self.blocks[best] == 1
+        is_part = look.classes or look.tag == "section" or are_paragraphs
+        if look == best_look and is_part and not is_whole:
             return True
         least = ALIKE_POINTS if look == best_look else UNLIKE_POINTS
         points = self.own_points[at] * (1 - self._link_density(at))
@@ -148,8 +159,10 @@ def _wrappers(nodes: list[Node]) -> set[int]:
             in_other_texts.add(at)
         if node.text and nodes[node.parent].look.tag not in HEADINGS:
             prose[at] = len(node.text) - node.linked
-        elif tag in ("h1", "main") or (tag == "article" and at not in in_other_texts):
-            signs[at] = 1
+        elif tag == "article":
+            signs[at] = int(at not in in_other_texts)
+        else:
+            signs[at] = int(node.is_titled or tag in ("h1", "main"))
     prose, signs = _subtree_sums(nodes, prose), _subtree_sums(nodes, signs)
     return {at for at, sign in enumerate(signs) if sign and 2 * prose[at] > prose[0]}
 

@@ -35,14 +35,17 @@ _FURNITURE_TAGS = {
     *"aside audio button canvas datalist dialog footer form header label menu nav object".split(),
     *"select svg template video".split(),
 }
-_OTHER_TEXTS = set("comment comments disqus recommended related replies reply teaser".split())
+_OTHER_TEXTS = {
+    *"comment commentlist comments disqus feedback recommended related replies reply".split(),
+    *"respond responses teaser".split(),
+}
 _FURNITURE_WORDS = {
     *_OTHER_TEXTS,
     *"ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb".split(),
     *"breadcrumbs complementary consent contentinfo cookie cookies copyright dialog".split(),
     *"disclaimer foot footer gdpr header login masthead menu menubar modal nav navbar".split(),
     *"navigation newsletter notice overlay pager pagination popup promo search share".split(),
-    *"sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split(),
+    *"sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split(),
 }
 _STORY_WORDS = set("article blog body content entry main post story text".split())
 
@@ -54,8 +57,10 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _END_TAGS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _NOT_MARKUP}
-# A class such as "has-sidebar" or "tag-social" tells what an element has, and not what it is.
-_REMARK = re.compile(r"(?<![A-Za-z])(?:category|has|no|tag|with|without)[-_]\S*")
+# Names that do not say what an element is: remarks like "has-sidebar", and hashes like "c3ad5".
+_REMARK = re.compile(
+    r"(?<![^\W_])(?:(?:category|has|no|tag|with|without)[-_]\S*|[A-Za-z]*+\d++[A-Za-z][^\W_]*)"
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Eight digits already lie beyond Unicode, and Python refuses to read thousands.
@@ -75,17 +80,21 @@ class Look(NamedTuple):
 
 @dataclass(eq=False, slots=True)
 class Node:
-    """An element, or a leaf with one block of ``text``, of which so much is ``linked``."""
+    """An element, or a leaf with one block of ``text``, of which so much is ``linked``.
+
+    A leaf ``is_titled`` if it is the longest heading that the page's title repeats.
+    """
 
     parent: int
     look: Look = Look()
     text: str = ""
     linked: int = 0
+    is_titled: bool = False
 
 
 def parse(page: str) -> list[Node]:
     """The nodes in page order, from a root that stands for the body. Parents are positions."""
-    tree, done = _TreeBuilder(), 0
+    tree, done, title = _TreeBuilder(), 0, ""
     while token := _TOKEN.search(page, done):
         tree.add_text(page[done : token.start()])
         (is_end, tag, attributes), done = token.groups(""), token.end()
@@ -96,10 +105,12 @@ def parse(page: str) -> list[Node]:
             tree.close(tag)
         elif tag in _NOT_MARKUP:
             done = done if attributes.endswith("/") else _END_TAGS[tag].search(page, done).start()
+            title = title or (page[token.end() : done] if tag == "title" else "")
         elif tag and tag not in _FRAME:
             tree.open(tag, attributes)
     tree.add_text(page[done:])
     tree.end_block()
+    _mark_titled(tree.nodes, " ".join(_decoded(title).split()))
     return tree.nodes
 
 
@@ -117,9 +128,7 @@ class _TreeBuilder:
     def add_text(self, text: str) -> None:
         if not text or self._is_hiding():
             return
-        if "&" in text:
-            text = html.unescape(_LONG_NUMBER.sub(r"&#\1", text))
-        self._pieces.append(text)
+        self._pieces.append(text := _decoded(text))
         if self._link_depth:
             self._linked += len(" ".join(text.split()))
 
@@ -168,6 +177,22 @@ class _TreeBuilder:
         return len(self._open) > 1 and self._innermost() not in _BLOCKS
 
 
+def _decoded(text: str) -> str:
+    return html.unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+
+
+def _mark_titled(nodes: list[Node], title: str) -> None:
+    """A title may add the site's name at either end, which is taken to be the shorter part."""
+    matches = (
+        node
+        for node in nodes
+        if 2 * len(node.text) > len(title) > 0 and nodes[node.parent].look.tag in HEADINGS
+        if node.text in title or node.text.startswith(title)
+    )
+    if heading := max(matches, key=lambda node: len(node.text) - node.linked, default=None):
+        heading.is_titled = True
+
+
 def _look_of(tag: str, attributes: str) -> Look:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     # The id of a heading or a link is an anchor, spelled after the text and not after a purpose.

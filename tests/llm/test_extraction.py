@@ -48,6 +48,10 @@ LAYOUTS = {
         <div class=k2><a href=/buy>{noise}</a></div><div class=k1>{second}</div></div>""",
     "in a form": """<form action="/?a>b"><div class=content-sidebar-wrap>{menu}
         <div><h1>{title}</h1>{first}{second}</div><div class=sidebar>{noise}</div></div></form>""",
+    "titled": """<title>{title} | Site</title><form><div><div><h1>Site</h1></div><div>{noise}</div>
+        <div class=c3ad5f><h2>{title}</h2>{first}<div class=css-1ad>{second}</div></div>
+        <div><div><p>{noise}{noise}{noise}</div></div></div></form>""",
+    "sections": "<div>{menu}</div><h1>{title}</h1><section>{first}</section><section>{second}",
     "unclosed": "<nav>{menu}<article><h2>{title}</h2>{first}<section>{second}",
 }
 
@@ -83,6 +87,7 @@ def test_the_article_is_found_in_any_layout(layout):
         ("<b><p>a</b>b</p></div></span>c</p>d<p class='cut off", "ab c d"),
         ("<article><h2 id=social-life>h</h2><table><tr><td>1<td>2</table></article>", "h 1 2"),
         (f"<p>&#{'0' * 5000}65;&#{'9' * 5000};", "A�"),
+        (f"<div><div>a</div><div>{'b, ' * 40}</div></div>", "a" + " b," * 40),
         ("plain text", "plain text"),
         ("<nav>menu</nav><footer><p>a long, long footer</footer><form><p>log in</form>", ""),
         (links(1), ""),
