@@ -1,12 +1,15 @@
 """The ordinal quality model, on planted grades and on held-out labels."""
 
+import re
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from metricloom.llm import ordinal, quality
-from metricloom.llm.kernels.features import Features
+from metricloom.llm.kernels.features import Features, featurize
 from metricloom.llm.queries import quality_grades, read_table
 from tests.llm.corpus import ODD_DOCUMENTS, bag, prose
 
@@ -30,6 +33,42 @@ def test_planted_weights_and_thresholds_are_recovered():
     assert model.thresholds == pytest.approx((-1, 0.5, 2), abs=0.15)
 
 
+def test_the_features_are_those_of_a_plain_count():
+    def plain_features(text):
+        found = re.findall(rb"([0-9A-Za-z\x80-\xff]+)([^0-9A-Za-z\x80-\xff]*)", text.encode())
+        counts = Counter()
+        for (word, gap), following in zip(found, [*(word for word, _ in found[1:]), b""]):
+            repeats, gap = word.lower() == following.lower(), gap[:3] if following else b""
+            between = min(len(word), 12) if gap == b" " and not repeats else gap
+            counts[word.lower()] += 1
+            counts["stem", word.lower()[:5]] += len(word) >= 5
+            counts[between, repeats, word[:1].isupper(), word[-1:].isupper()] += 1
+        return {name: (count / max(len(found), 30)) ** 0.5 for name, count in counts.items()}
+
+    texts = [rated_text(n, n % 3, 10 * n) for n in range(9)] + ["So so, SO... Ünïcödé 😀!"]
+    plain, hashed = list(map(plain_features, texts)), featurize(pa.array(texts))
+    columns, matrix = np.unique(hashed.buckets, return_inverse=True)[1], np.zeros((10, 5_000))
+    matrix[np.repeat(np.arange(10), hashed.sizes), columns] = hashed.values
+    products = [[sum(a[name] * b.get(name, 0) for name in a) for a in plain] for b in plain]
+    assert matrix @ matrix.T == pytest.approx(np.array(products))
+
+
+def test_no_nearby_model_has_a_higher_plain_likelihood():
+    draw = np.random.default_rng(2)
+    buckets, values = draw.integers(3, size=2_000), draw.uniform(0, 1.5, 2_000)
+    grades = np.searchsorted([-1, 1], (3.0 * buckets - 4) * values + draw.logistic(size=2_000))
+
+    def log_likelihood(parameters):
+        scores, borders = parameters[buckets] * values, np.array([-99, *parameters[3:], 99])
+        reached, beyond = (1 / (1 + np.exp(borders[grades + n] - scores)) for n in (0, 1))
+        return np.log(reached - beyond).sum()
+
+    model = ordinal.fit(Features(np.ones(2_000, int), buckets, values), grades, 3, penalty=1e-3)
+    fitted = np.array([*model.weights, *model.thresholds])
+    nearby = fitted + draw.choice([-0.3, 0.3], (100, 5))
+    assert log_likelihood(fitted) > max(map(log_likelihood, nearby))
+
+
 def test_held_out_documents_are_selected_as_their_labels_say(spark, sample):
     folder = str(Path(sample).with_name("sf0.1"))
     documents = read_table(spark, folder, "documents")
