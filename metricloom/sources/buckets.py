@@ -5,7 +5,9 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from hashlib import sha256
+from math import ceil
 from operator import methodcaller
 from typing import NamedTuple
 
@@ -38,6 +40,9 @@ class BucketedTable:
     first folded into one by ``combine``, bucket by bucket. So a key lies in ``LAYERS`` files at
     most, which are sorted by id. Folders are reused after twice as many, which bounds the storage.
 
+    By default there is a bucket per core. If ``buckets`` names another number, or the cluster has
+    grown fourfold, the next change deals the whole table out anew.
+
     Spark knows of buckets through its catalog only. So while the files are in use, they are
     declared as an external table in the session's current database.
     """
@@ -78,15 +83,17 @@ class BucketedTable:
         if label <= state.label:
             return
         require_schema(rows, self.schema, self.folder.path)
-        written, _ = run_together(self.folder.spark, lambda: self._write(state, rows), meanwhile)
+        cores = self.folder.spark.sparkContext.defaultParallelism
+        buckets = self.buckets or (cores if cores >= 4 * state.buckets else state.buckets)
+        write = self._write if buckets == state.buckets else partial(self._deal_anew, buckets)
+        written, _ = run_together(self.folder.spark, partial(write, state, rows), meanwhile)
         version = state.version % KEPT_VERSIONS + 1
-        self._state_file(version).write_text(json.dumps([state.buckets, list(written.items())]))
+        self._state_file(version).write_text(json.dumps([buckets, list(written.items())]))
         self._bookmark.advance(f"{label}-in-{version}")
 
     def _write(self, state: _State, rows: DataFrame) -> dict[int, int]:
         """Write the new layers, which no reader sees yet. Returns the layers of each part."""
-        touched = rows.selectExpr(self._part(state)).distinct().collect()
-        before = {part: state.written.get(part, 0) for (part,) in touched}
+        before = self._layers_so_far(rows, state)
         folded = {part: count for part, count in before.items() if count and count % LAYERS == 0}
         added = {part: count + (part in folded) for part, count in before.items()}
         if not added:
@@ -100,6 +107,23 @@ class BucketedTable:
             layers.write.insertInto(name, overwrite=True)
         return {**state.written, **{part: number + 1 for part, number in added.items()}}
 
+    def _deal_anew(self, buckets: int, state: _State, rows: DataFrame) -> dict[int, int]:
+        """Write the table and the rows into so many buckets, as a fold of every part."""
+        resized, table = state._replace(buckets=buckets), self.folder.spark.table
+        with self._declared("old", state, state.written) as old:
+            whole = table(old).select(*self.schema).union(rows.select(*self.schema))
+            before = self._layers_so_far(whole, resized)
+            folds = {part: ceil(count / LAYERS) * LAYERS for part, count in before.items()}
+            if folds:
+                dealt = self.combine(whole.repartition(buckets, *self.keys))
+                with self._declared("write", resized, []) as new:
+                    self._placed(dealt, resized, folds).write.insertInto(new, overwrite=True)
+        return {part: number + 1 for part, number in folds.items()}
+
+    def _layers_so_far(self, rows: DataFrame, state: _State) -> dict[int, int]:
+        touched = rows.selectExpr(self._part(state)).distinct().collect()
+        return {part: state.written.get(part, 0) for (part,) in touched}
+
     def _placed(self, rows: DataFrame, state: _State, numbers: Mapping[int, int]) -> DataFrame:
         """The rows with their part, and the folder of that part's layer of the given number."""
         parts = defaultdict(list)
@@ -145,8 +169,6 @@ class BucketedTable:
             cores = self.folder.spark.sparkContext.defaultParallelism
             return _State(label, 0, self.buckets or cores, {})
         buckets, written = json.loads(self._state_file(int(version)).read_text())
-        if self.buckets not in (None, buckets):
-            raise ValueError(f"{self.folder.path} has {buckets} buckets, not {self.buckets}")
         return _State(label, int(version), buckets, dict(written))
 
     def _state_file(self, version: int) -> Folder:

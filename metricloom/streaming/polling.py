@@ -58,7 +58,8 @@ def poll_for_anomalies(
     Each log's files should land in order of ``loaded_at``; one that does not still reaches the
     polls that are open. A silent log holds the polls up unless ``send_heartbeat`` vouches for the
     time. Allow a shard for about 10,000 users of the busiest quarter hour; the default is one per
-    core. ``shards`` and ``lookback`` are fixed at the first start. Returns all verdicts so far.
+    shuffle partition. ``shards`` and ``lookback`` are fixed at the first start. Returns all
+    verdicts so far.
     """
     folder, start = Folder(spark, target), midnight(first_day)
     shards, memory = _fixed_shards(folder, lookback, shards), anomalies.memory(lookback)
@@ -150,7 +151,8 @@ def _fixed_shards(folder: Folder, lookback: int, shards: int | None) -> int:
         raise ValueError("the lookback and the shards must each be at least 1")
     settings = Bookmark(folder / "_state_settings")
     if not settings.read():
-        settings.advance(f"{lookback}_{shards or folder.spark.sparkContext.defaultParallelism}")
+        partitions = folder.spark.conf.get("spark.sql.shuffle.partitions")
+        settings.advance(f"{lookback}_{shards or partitions}")
     first_lookback, first_shards = map(int, settings.read().split("_"))
     if (lookback, shards or first_shards) != (first_lookback, first_shards):
         raise ValueError(f"the target began with lookback {first_lookback}, {first_shards} shards")

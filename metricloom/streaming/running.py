@@ -3,8 +3,8 @@
 No row is ever too late here, so what has been seen must be remembered for good. It lies in Parquet
 tables under the target and not in stream state, and a batch writes only for the ids that it holds.
 Those tables are bucketed by id, so a batch never shuffles them. ``buckets`` is how many tasks can
-search one side by side; it is fixed at the first batch, by default to the cluster's cores. With
-``batch_bytes``, a backlog is taken in batches of about that size.
+search one side by side, by default one per core. With ``batch_bytes``, a backlog is taken in
+batches of about that size.
 """
 
 from collections.abc import Callable, Sequence

@@ -83,9 +83,13 @@ def test_a_change_counts_once_whatever_fails(spark, target, crash):
         assert rows(add_up(found)) == [(0, 2)]
 
 
-def test_the_number_of_buckets_is_fixed_by_the_first_change(spark, target):
-    open_table(spark, target, 3).add("0", views_of(spark, 10))
-    with open_table(spark, target, None).matching(views_of(spark, 10)) as found:
-        assert found.count() == 10
-    with pytest.raises(ValueError, match="has 3 buckets, not 5"):
-        open_table(spark, target, 5).add("1", views_of(spark, 10))
+def test_another_number_of_buckets_deals_the_table_out_anew(spark, target, crash):
+    open_table(spark, target, 3).add("0", views_of(spark, 50))
+    with crash(Bookmark, "advance"):
+        open_table(spark, target, 2).add("1", views_of(spark, 50))
+    for batch, count in enumerate([5, None], 1):
+        open_table(spark, target, count).add(str(batch), views_of(spark, 50))
+    for probe in ([50], [7, 8]):
+        with open_table(spark, target).matching(views_of(spark, *probe)) as found:
+            assert rows(add_up(found)) == [(user, 3) for user in range(*probe)]
+    assert len(data_files(f"{target}/layer={buckets.LAYERS}")) == 3
