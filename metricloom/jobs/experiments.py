@@ -59,13 +59,15 @@ def analyse_ab_test(
     test_group: int,
     replicates: int = resampling.BOOTSTRAP_REPLICATES,
     seed: int = resampling.SEED,
+    exact_up_to: int = 0,
 ) -> DataFrame:
     """Compare two groups' CTR in seven ways, because each method is blind to something.
 
     Raw, smoothed and bucketed CTR go through both the t-test and the rank test, and pooled CTR
     through the bootstrap. Stores the ``users``, the three metrics' ``values`` with their
     ``summary`` and ``histograms``, the bootstrap's ``replicates`` and ``bootstrap_histograms``, and
-    the ``report``, which it returns.
+    the ``report``, which it returns. A rank test is exact if an arm has ``exact_up_to`` values at
+    most and none tie.
     """
     pair = Comparisons.of_pairs(spark, [(control_group, test_group)], first_day, last_day)
     folder, arm = Folder(spark, target), [*pair.keys, "arm"]
@@ -79,7 +81,7 @@ def analyse_ab_test(
     }
     values, draws = write_results(folder, evidence).values()
 
-    findings = _test_findings(values, pair).unionByName(
+    findings = _test_findings(values, pair, exact_up_to).unionByName(
         _bootstrap_finding(units, draws, pair), allowMissingColumns=True
     )
     excludes_zero = F.expr("coalesce(low > 0 OR high < 0, false)")
@@ -171,8 +173,8 @@ def _store_users(compared: Comparisons, source: Source, folder: Folder) -> DataF
     return (folder / "users").write(experiments.with_ctr(units))
 
 
-def _test_findings(values: DataFrame, pair: Comparisons) -> DataFrame:
-    tests = significance.both_tests(values, [*pair.keys, "metric"])
+def _test_findings(values: DataFrame, pair: Comparisons, exact_up_to: int) -> DataFrame:
+    tests = significance.both_tests(values, [*pair.keys, "metric"], exact_up_to)
     methods = pair.for_all(tests, _SIZES, metric=_AB_METRICS).selectExpr(
         "*", "stack(2, 'welch', welch_p, 'mann_whitney', mann_whitney_p) AS (method, p_value)"
     )

@@ -23,11 +23,14 @@ def forecast_activity(
     flagged: tuple[date, date],
     horizon: int = forecasting.HORIZON,
     by: Sequence[str] = (),
+    errors: str = "normal",
 ) -> DataFrame:
     """Fit six models of daily activity, choose one by backtests, and forecast with it.
 
     The models train on ``first_day`` to ``last_day``; ``flagged`` days had a campaign. ``by``
     names event columns, such as ``city_id``, whose every value gets its own models and choice.
+    With 'student' ``errors``, extreme days weigh little in all but the WBIC.
+
     Stores ``models``, ``scores``, ``best_models``, ``wbic``, the chosen model's ``coefficients``
     and the ``forecast``, which it returns.
     """
@@ -37,10 +40,10 @@ def forecast_activity(
     events = _events(spark, source, by)
     history = materialize(forecasting.activity_history(events, by, first_day, last_day, flagged))
 
-    folder = Folder(spark, target)
+    folder, tested = Folder(spark, target), backtesting.backtest_models(history, by, errors=errors)
     evidence = {
-        "models": forecasting.fit_models(history, by),
-        "scores": backtesting.rank_models(backtesting.backtest_models(history, by), by),
+        "models": forecasting.fit_models(history, by, errors=errors),
+        "scores": backtesting.rank_models(tested, by),
         "wbic": forecasting.rank_by_wbic(forecasting.with_candidates(history), by),
     }
     models, scores, _ = write_results(folder, evidence).values()

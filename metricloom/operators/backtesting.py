@@ -73,14 +73,16 @@ def split_folds(packed: DataFrame, arrays: Sequence[str], folds: Folds = WEEKLY)
     )
 
 
-def backtest_models(history: DataFrame, keys: Sequence[str], folds: Folds = WEEKLY) -> DataFrame:
+def backtest_models(
+    history: DataFrame, keys: Sequence[str], folds: Folds = WEEKLY, errors: str = "normal"
+) -> DataFrame:
     """Refit every candidate on every fold and predict its test days.
 
     The test days' regressors are taken as known, so this judges the activity model alone and
     flatters the candidates that would need a DAU forecast in practice.
     """
     cut = split_folds(history, ["activity", "event_date", *REGRESSORS], folds)
-    fitted = with_candidates(cut).withColumn("model", fitted_model())
+    fitted = with_candidates(cut).withColumn("model", fitted_model(errors))
     known = {name: F.element_at(f"test_{name}", F.col("ahead")) for name in REGRESSORS}
     predicted = with_prediction(_test_days(fitted).withColumns(known))
     return predicted.select(*keys, "model_id", *_TEST_DAY)

@@ -90,9 +90,9 @@ def with_candidates(history: DataFrame, model_ids: Sequence[int] = ALL_MODELS) -
     )
 
 
-def fitted_model() -> Column:
+def fitted_model(errors: str = "normal") -> Column:
     """The activity model of a row of ``with_candidates``."""
-    return _fit(*_MODEL_INPUTS)
+    return _fit(*_MODEL_INPUTS, errors=errors)
 
 
 def fit_models(
@@ -115,7 +115,7 @@ def fit_models(
         "regressors",
         F.lit(errors).alias("errors"),
         F.array_max("event_date").alias("last_day"),
-        _fit(*_MODEL_INPUTS, errors=errors).alias("model"),
+        fitted_model(errors).alias("model"),
         "dau_model",
     )
 

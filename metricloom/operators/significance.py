@@ -110,13 +110,13 @@ def mann_whitney_test(values: DataFrame, keys: Sequence[str], exact_up_to: int =
     return (_with_exact_p_values(tested, exact_up_to) if exact_up_to else tested).drop("ties")
 
 
-def both_tests(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+def both_tests(values: DataFrame, keys: Sequence[str], exact_up_to: int = 0) -> DataFrame:
     """The t-test, which compares means, beside the rank test, which also sees shapes."""
     welch = welch_test(values, keys).selectExpr(
         *keys, "n_control", "n_test", "difference", "t_stat", "p_value AS welch_p"
     )
-    ranks = mann_whitney_test(values, keys).selectExpr(*keys, "u_stat", "p_value AS mann_whitney_p")
-    return welch.join(ranks, list(keys))
+    ranks = mann_whitney_test(values, keys, exact_up_to)
+    return welch.join(ranks.selectExpr(*keys, "u_stat", "p_value AS mann_whitney_p"), list(keys))
 
 
 def even_split_test(sizes: DataFrame) -> DataFrame:

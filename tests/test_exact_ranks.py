@@ -9,8 +9,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from metricloom.jobs.experiments import analyse_ab_test
 from metricloom.operators.kernels.rank_splits import exact_p_values
 from metricloom.operators.significance import mann_whitney_test
+from tests.made_up import clicks, day
 from tests.results import rows
 
 
@@ -71,3 +73,10 @@ def test_only_tiny_arms_without_ties_are_exact(spark):
         ("tied", "normal", normal["tied"]),
         ("tiny", "exact", 0.2),
     ]
+
+
+def test_the_report_of_a_tiny_experiment_can_be_exact(spark, tables, target):
+    feed = [*clicks(1, "2023-08-01", [(0, 9), (1, 9), (2, 9)]), *clicks(2, "2023-08-01", [(8, 9)])]
+    source, days = tables(feed_actions=feed), [day("2023-08-01")] * 2
+    report = analyse_ab_test(spark, source, target, *days, 1, 2, replicates=10, exact_up_to=8)
+    assert rows(report.where("metric = 'ctr' AND method = 'mann_whitney'"), "p_value") == [(0.5,)]

@@ -5,7 +5,11 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from metricloom.jobs.forecast import check_forecast_horizon, forecast_despite_outliers
+from metricloom.jobs.forecast import (
+    check_forecast_horizon,
+    forecast_activity,
+    forecast_despite_outliers,
+)
 from metricloom.operators import forecasting
 from metricloom.operators.kernels import heavy_tails
 from metricloom.plans import forecasts as plans
@@ -104,6 +108,12 @@ def test_the_job_stores_what_it_returns_and_refuses_an_unknown_trend(spark, tabl
         forecast_despite_outliers(spark, source, target, *span, global_trend="cubic")
 
 
+def test_the_choice_among_all_models_can_withstand_a_wave_of_spam(spark, tables, target):
+    source, span = tables(feed_actions=daily_views([9] * 66 + [180] + [9] * 3)), FORECAST_TRAINING
+    chosen = forecast_activity(spark, source, target, *span, CONTEST_FLAG, errors="student")
+    assert list(to_pandas(chosen).prediction) == pytest.approx([9] * 30, rel=0.01)
+
+
 def test_each_fold_of_the_horizon_check_is_the_forecast_of_its_own_days(spark, tables, target):
     source, span = tables(feed_actions=daily_views(ACTIVITY, DAU)), FORECAST_TRAINING
     scores = check_forecast_horizon(spark, source, target, *span, CONTEST_FLAG, by=CITY)
