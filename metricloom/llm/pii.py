@@ -111,7 +111,11 @@ def _slots(match: Column) -> Column:
 
 def _spans(model: SpanModel) -> Column:
     def judge(kind: Kind, match: Column) -> Column:
-        return let(_signals(kind, match), lambda own: _accepted(kind, model[kind.name], match, own))
+        def weigh(signals: Column) -> Column:
+            log_odds = model[kind.name].log_odds(signals, _slots(match))
+            return let(log_odds, lambda odds: _accepted(kind, match, signals, odds))
+
+        return let(_signals(kind, match), weigh)
 
     def uncovered(spans: Column, covered: Column) -> Column:
         def stands_out(span: Column, place: Column) -> Column:
@@ -125,9 +129,8 @@ def _spans(model: SpanModel) -> Column:
     return let(F.sort_array(F.array_compact(_candidates(judge))), tidy)
 
 
-def _accepted(kind: Kind, learned: KindModel, match: Column, signals: Column) -> Column:
+def _accepted(kind: Kind, match: Column, signals: Column, log_odds: Column) -> Column:
     """The match as a span, or null if it is harmless."""
-    log_odds = learned.log_odds(signals, _slots(match))
     is_base = (signals[0] > 0) & F.lit(kind.is_base)
     doubted = f"likely_{kind.name}" if kind.is_base else kind.name
     span = F.struct(

@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.functions.arrays import array_total, dot
+from metricloom.llm.frames import store
 from metricloom.llm.ordinal import minimize, sigmoid
+from metricloom.operators.layout import join_lookup
 
 # Before any evidence, a labeler counts as right on this share of so many spans.
 PRIOR_RELIABILITY, PRIOR_SPANS = 0.85, 20
@@ -27,24 +29,22 @@ _ROUNDS, _PRECISION = 500, 1e-7
 class KindModel(NamedTuple):
     """What was learned about one kind.
 
-    A span is personal if ``bias``, its votes and traits times ``weights``, and the ``slot_weights``
-    of its hashed features add up to more than 0.
+    A span is personal if ``bias``, its votes and traits times ``weights``, and the weights of its
+    hashed features add up to more than 0. Those are whole ``slot_tenths``, which keeps plans short.
     """
 
     reliabilities: tuple[float, ...]
     bias: float
     weights: tuple[float, ...]
-    slot_weights: tuple[float, ...] = ()
+    slot_tenths: tuple[int, ...] = ()
 
     def log_odds(self, signals: Column, slots: Column) -> Column:
         """The classifier's verdict on a span's votes and traits, and its hashed features."""
-        return self.bias + dot(signals, _numbers(self.weights)) + self.learned_odds(slots)
-
-    def learned_odds(self, slots: Column) -> Column:
-        """What the hashed features add to the log odds."""
-        if not any(self.slot_weights):
-            return F.lit(0.0)
-        return array_total(F.transform(slots, lambda slot: _numbers(self.slot_weights)[slot]))
+        voted = self.bias + dot(signals, _numbers(self.weights))
+        if not any(self.slot_tenths):
+            return voted
+        tenths = F.transform(slots, lambda slot: _numbers(self.slot_tenths, "int")[slot])
+        return voted + array_total(tenths) / 10
 
 
 def fit_kind(
@@ -81,26 +81,27 @@ def fit_hashed_features(
     fitted one after another: a slot gets the log ratio of the odds found there to those that the
     features before it expect. A span without a verdict counts as just what they expect.
     """
-    models, weights = dict(models), {kind: np.zeros(SLOTS) for kind in models}
     votes = F.slice("signals", 1, max(len(model.reliabilities) for model in models.values()))
     trust = {kind: _numbers(_logit(np.array(own.reliabilities))) for kind, own in models.items()}
-    vote = dot(votes, _of_own_kind(trust))
+    spans = patterns.withColumns({"vote": dot(votes, _of_own_kind(trust)), "learned": F.lit(0.0)})
+    vote, expected = F.col("vote"), 1 / (1 + F.exp(-BACKGROUND - F.col("learned")))
+    verdict = F.when(vote + BACKGROUND > 0, 1.0).when(vote < 0, 0.0).otherwise(expected)
 
     def log_odds(chance: Column) -> Column:
         personal, harmless = (F.sum(F.log1p("count") * share) for share in (chance, 1 - chance))
         return F.log((personal + PRIOR_USES) / (harmless + PRIOR_USES))
 
+    weights, key = {kind: np.zeros(SLOTS) for kind in models}, ["kind", "slot"]
+    step = (log_odds(verdict) - log_odds(expected)).alias("step")
     for feature in range(features):
-        earlier = F.slice("slots", 1, feature)
-        learned = _of_own_kind({kind: own.learned_odds(earlier) for kind, own in models.items()})
-        expected = 1 / (1 + F.exp(-BACKGROUND - learned))
-        verdict = F.when(vote + BACKGROUND > 0, 1.0).when(vote < 0, 0.0).otherwise(expected)
-        slots = patterns.groupBy("kind", F.col("slots")[feature])
-        for kind, slot, step in slots.agg(log_odds(verdict) - log_odds(expected)).collect():
-            weights[kind][slot] += round(step, 3)
-        for kind, model in models.items():
-            models[kind] = model._replace(slot_weights=tuple(weights[kind].tolist()))
-    return models
+        spans = spans.withColumn("slot", F.col("slots")[feature])
+        steps = store(spans.groupBy(*key).agg(step), "slot-steps")
+        for kind, slot, size in steps.collect():
+            weights[kind][slot] += size
+        stepped = join_lookup(spans, steps, key, len(models) * SLOTS)
+        spans = stepped.withColumn("learned", F.expr("learned + step")).drop("step")
+    tenths = {kind: tuple(np.rint(10 * own).astype(int).tolist()) for kind, own in weights.items()}
+    return {kind: model._replace(slot_tenths=tenths[kind]) for kind, model in models.items()}
 
 
 def estimate_reliabilities(
@@ -127,9 +128,9 @@ def _of_own_kind(values: Mapping[str, Column]) -> Column:
     return F.coalesce(*(F.when(F.col("kind") == kind, value) for kind, value in values.items()))
 
 
-def _numbers(values: Iterable[float]) -> Column:
+def _numbers(values: Iterable[float], dtype: str = "double") -> Column:
     """A constant array. As one text it reaches the JVM in one call, and not in one per number."""
-    return F.split(F.lit(" ".join(map(str, values))), " ").cast("array<double>")
+    return F.split(F.lit(" ".join(map(str, values))), " ").cast(f"array<{dtype}>")
 
 
 def _logit(chance: np.ndarray) -> np.ndarray:
