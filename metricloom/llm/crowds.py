@@ -4,7 +4,7 @@ A group is cut into blocks of bounded size, and a *tile* compares two blocks as
 returns a row per item. Two things keep the tiles few:
 
 * Near copies crowd together in most rounds. So each item has a *home*, named by the smallest
-  leader among its crowds, and a home is compared once; the crowds add only pairs across homes.
+  usual leader of its crowds, and a home is compared once; the crowds add only pairs across homes.
 * The items that are very close to their home's leader are its *core*. By the triangle inequality
   they are all linked, so a core of any size is counted and not compared.
 
@@ -13,6 +13,7 @@ first group that the two share.
 """
 
 from collections.abc import Callable
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,9 @@ from metricloom.operators.layout import join_lookup, spread
 
 BLOCK_ITEMS = 512
 BLOCK_BYTES = 2 << 20
+# An item meets a usual leader in at least this share of the rounds. Any other is met by chance, and
+# would gather strangers in its home. An item without a usual leader is its own home.
+_USUAL_SHARE = 1 / 32
 
 
 def with_homes(paired: DataFrame, crowded: DataFrame | None, rounds: int) -> DataFrame:
@@ -31,9 +35,17 @@ def with_homes(paired: DataFrame, crowded: DataFrame | None, rounds: int) -> Dat
     if crowded is not None:
         entries = entries.union(crowded.select(entries.columns))
     known = "map_from_entries(collect_list(if(leader IS NULL, NULL, struct(round, leader))))"
-    homes = entries.groupBy("item").agg(F.min("leader").alias("home"), F.expr(f"{known} AS known"))
+    homes = entries.groupBy("item").agg(
+        F.expr("sort_array(collect_list(leader)) AS met"), F.expr(f"{known} AS known")
+    )
+    again = ceil(rounds * _USUAL_SHARE) - 1
+    usual = f"filter(met, (leader, place) -> leader = get(met, place + {again}))"
     leaders = f"transform(sequence(0, {rounds - 1}), round -> coalesce(known[round], {NO_GROUP}))"
-    return homes.selectExpr("item", "home", f"if(home IS NULL, NULL, {leaders}) AS leaders")
+    return homes.selectExpr(
+        "item",
+        f"if(size(met) = 0, NULL, coalesce(get({usual}, 0), item)) AS home",
+        f"if(size(met) = 0, NULL, {leaders}) AS leaders",
+    )
 
 
 def share_a_group(first: str, second: str) -> Column:

@@ -1,27 +1,36 @@
 """Find near-duplicate vectors by sorted projection passes (Charikar 2002, section 5).
 
-In each pass, 64 random hyperplane hashes are concatenated into a code, the vectors are ordered by
-it, and each is paired with the next few. Close vectors agree on a long prefix in some pass, and so
+In each pass, random hyperplane hashes are concatenated into a code, the vectors are ordered by it,
+and each is paired with the next few. Close vectors agree on a long prefix in some pass, and so
 come to lie side by side. The pairs of all passes are united and verified by their exact cosine.
 
-A run of equal prefixes that is longer than the window would hide links from it. Such a run is
-compared in full instead, block by block.
+Each label gets a prefix that is long enough to part its unrelated vectors, however narrow the cone
+that they lie in, and as many passes as the recall then takes. A run of equal prefixes that is still
+longer than the window would hide links from it. Such a run is compared in full, block by block.
 """
 
+from collections.abc import Iterator
 from functools import partial
-from math import acos, ceil, cos, log, log2, pi
+from math import acos, cos, pi
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.llm import linking
-from metricloom.llm.frames import require, row_key, store
-from metricloom.llm.kernels import projections
+from metricloom.llm.frames import require, row_key, store, unfold
+from metricloom.llm.kernels import arrays, projections
 from metricloom.llm.linking import SKETCH, Similarity
+from metricloom.llm.prefixes import Search, longer_prefixes
+from metricloom.operators.layout import join_lookup
 
 THRESHOLD = 0.98
 WINDOW = 32
 RECALL = 0.9999
+_SHORTEST_PREFIX = 8
+# The 64-bit codes that go back to Spark in one batch.
+_BATCH_CODES = 1 << 20
 # The order is cut into sections of 2^6 runs, each of which one task sorts.
 _SECTION_BITS = 6
 # The share of the allowed misses that is spent on screening pairs by their sketches.
@@ -44,8 +53,8 @@ def embedding_components(
     Two rows link if they have the same ``label`` and the cosine of their ``embedding``, in double
     precision, is ``threshold`` or more. No link is false, and there are enough passes to find one
     right at the threshold with chance ``recall``. A component is named by the smallest id that
-    links reach, and that vector is kept. By default ``prefix_bits`` leaves about four unrelated
-    vectors in a run; raise it for vectors that all lie in a narrow cone.
+    links reach, and that vector is kept. Unless ``prefix_bits`` fixes it, the prefix is chosen
+    for each label from the angles between its vectors.
 
     A row links with nothing if its label is null, or its vector is null, empty, zero, or holds a
     null or non-finite number. Vectors of different lengths never link. Every row is a vector:
@@ -53,7 +62,7 @@ def embedding_components(
     and a hash breaks a tie of ids. An empty table stays empty, and other columns are ignored.
     """
     require(0 < threshold <= 1 and 0 < recall < 1, "threshold and recall must be shares")
-    require(window > 0 and 0 < (prefix_bits or 1) < 64, "window or prefix_bits is out of range")
+    require(window > 0 and (prefix_bits or 1) > 0, "window and prefix_bits must be positive")
     content = F.col("label"), F.col("embedding")
     fingerprint = F.struct(F.xxhash64(*content), F.xxhash64(F.lit("again"), *content))
     rows = embeddings.select(
@@ -63,13 +72,13 @@ def embedding_components(
         F.col("embedding").alias("content"),
     )
     items = linking.collapse_copies(rows)
-    bits = prefix_bits or max(ceil(log2(items.count() + 1)) - 2, 8)
-    passes = passes_for(threshold, bits, recall)
+    search = _search(threshold, prefix_bits or _SHORTEST_PREFIX, recall)
+    planned, passes = _with_prefixes(items, search, window, is_fixed=bool(prefix_bits))
 
     entries, crowded = linking.split_crowds(
-        _entries(items, passes, bits, seed), ["round", "family", "prefix"], window
+        _entries(planned, seed), ["round", "family", "stem", "prefix"], window
     )
-    section = F.xxhash64("round", "family", F.shiftright("prefix", _SECTION_BITS))
+    section = F.xxhash64("round", "family", "stem", F.shiftright("prefix", _SECTION_BITS))
     pairs = linking.neighbour_pairs(
         entries.withColumn("section", section),
         window,
@@ -83,29 +92,62 @@ def embedding_components(
         tight=cos(acos(threshold) / 2) + 1e-9,
     )
     links = linking.find_links(pairs, crowded, passes, partial(_fetch, items), similarity)
-    return linking.classify(rows, items, links).selectExpr(
+    return unfold(linking.classify(rows, items, links), "key").selectExpr(
         "key.id AS vec_id", "n_links", "keeper.id AS component_id", "key = keeper AS kept"
     )
 
 
 def passes_for(threshold: float, prefix_bits: int, recall: float) -> int:
     """The passes after which a pair at the threshold has shared a prefix with chance ``recall``."""
-    missed_by_one = 1 - (1 - acos(threshold) / pi) ** prefix_bits
-    return ceil(log((1 - recall) * (1 - _SCREENING), missed_by_one)) if missed_by_one else 1
+    return _search(threshold, prefix_bits, recall).rounds(prefix_bits)
 
 
-def _entries(items: DataFrame, passes: int, bits: int, seed: int) -> DataFrame:
-    """A narrow row per item and pass, so that the sorts never move a vector."""
-    total = passes + len(SKETCH)
-    codes = F.arrow_udf(lambda rows: projections.hash_codes(rows, total, seed), "array<bigint>")
-    hashed = store(items.select("item", "family", codes("content").alias("codes")), "codes")
-    entries = hashed.selectExpr(
+def _search(threshold: float, shortest: int, recall: float) -> Search:
+    miss = (1 - recall) * (1 - _SCREENING)
+    return Search(float(projections.agreement(threshold)), miss, shortest)
+
+
+def _with_prefixes(
+    items: DataFrame, search: Search, window: int, is_fixed: bool
+) -> tuple[DataFrame, int]:
+    """The items with the ``length`` of their prefix and their ``rounds``, and the most rounds."""
+    least = {"length": search.shortest, "rounds": search.rounds(search.shortest)}
+    if is_fixed:
+        return items.withColumns({name: F.lit(n) for name, n in least.items()}), least["rounds"]
+    plans = store(longer_prefixes(items, projections.agreement_of_pairs, search, window), "plans")
+    families, most = plans.selectExpr("count(*)", "max(rounds)").first()
+    related = items.withColumn("kin", F.xxhash64("family"))
+    planned = join_lookup(related, plans, ["kin"], families, "left").fillna(least)
+    return planned, most or least["rounds"]
+
+
+def _entries(planned: DataFrame, seed: int) -> DataFrame:
+    """A narrow row per item and pass, so that the sorts never move a vector.
+
+    A prefix may span several 64-bit words. It ends in ``code``, and ``stem`` stands for the rest.
+    """
+
+    @F.arrow_udf("array<bigint>")
+    def codes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            counts = np.asarray(batch.field("count"), np.int64)
+            for rows in arrays.portions(counts, _BATCH_CODES):
+                yield projections.hash_codes(batch.field("content")[rows], counts[rows], seed)
+
+    sized = planned.selectExpr("*", "int(ceil(length / 64)) AS words")
+    wanted = F.expr(f"struct(content, {len(SKETCH)} + rounds * words AS count)")
+    shape = "rounds", "words", F.expr("64 * words - length AS spare")
+    hashed = store(sized.select("item", "family", *shape, codes(wanted).alias("codes")), "codes")
+    start = f"{len(SKETCH)} + round * words"
+    return hashed.selectExpr("*", "explode(sequence(0, rounds - 1)) AS round").selectExpr(
         "item",
         "family",
-        *(f"codes[{passes + place}] AS {name}" for place, name in enumerate(SKETCH)),
-        f"posexplode(slice(codes, 1, {passes})) AS (round, code)",
+        "round",
+        *(f"codes[{place}] AS {name}" for place, name in enumerate(SKETCH)),
+        f"xxhash64(slice(codes, {start} + 1, words - 1)) AS stem",
+        f"codes[{start} + words - 1] AS code",
+        f"shiftright(codes[{start} + words - 1], spare) AS prefix",
     )
-    return entries.withColumn("prefix", F.shiftright("code", 64 - bits))
 
 
 def _fetch(items: DataFrame, wanted: DataFrame) -> DataFrame:

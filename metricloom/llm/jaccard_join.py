@@ -5,6 +5,9 @@ paths. Two texts of similarity s match to depth d of a tree with chance s^d, so
 finds more of the true links. Every text shortens its prefix until the forest reaches the target
 recall, and further wherever its node stays small. The texts of a node are then compared exactly,
 on their words and not on hashes.
+
+Texts from one template crowd a node without being near copies. Where comparing them all would cost
+more, they descend to a depth that parts them, in as many further trees as the recall then takes.
 """
 
 from collections.abc import Iterator
@@ -15,10 +18,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.llm import linking
-from metricloom.llm.frames import document_key, limit_arrow_batches, match_documents, require, store
+from metricloom.llm.frames import (
+    document_key,
+    limit_arrow_batches,
+    match_documents,
+    require,
+    store,
+    unfold,
+)
 from metricloom.llm.kernels import arrays, minhash
 from metricloom.llm.linking import SKETCH, Similarity
-from metricloom.operators.layout import broadcast_if_small
+from metricloom.llm.prefixes import Search, longer_prefixes
+from metricloom.operators.layout import broadcast_if_small, spread
 
 THRESHOLD = 0.8
 SHINGLE_WORDS = 5
@@ -52,7 +63,7 @@ def jaccard_classes(
     columns are ignored.
     """
     classes = _classes(documents, threshold, shingle_words, trees, recall, seed)
-    return classes.selectExpr(
+    return unfold(classes, "key").selectExpr(
         "key.id AS doc_id", "keeper.id AS class_id", "n_links", "key = keeper AS kept"
     )
 
@@ -67,7 +78,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each class of ``jaccard_classes``, even if it repeats, with all its columns."""
     classes = _classes(documents, threshold, shingle_words, trees, recall, seed)
-    linked = classes.where("n_links > 0").groupBy("key", F.expr("key = keeper AS kept")).count()
+    linked = classes.where("n_links > 0").selectExpr("key", "key = keeper AS kept", "count")
     surplus = store(linked.where("NOT kept OR count > 1"), "surplus")
     single = match_documents(documents, surplus.select("key"), "left_anti")
     repeated = surplus.where("kept").select("key")
@@ -99,15 +110,55 @@ def _classes(
     pairs = linking.neighbour_pairs(
         entries, NODE_SIZE, flip_chance=(1 - threshold) / 2, loss=(1 - recall) * _SCREENING
     )
-    similarity = Similarity(
+    unspent = (1 - recall) * (1 - _SCREENING) - (1 - threshold**depth) ** trees
+    deeper = Search(threshold, unspent * (1 - _SCREENING), depth)
+    similarity = _similarity(size, threshold)._replace(
+        without_loners=partial(_without_loners, size=size, threshold=threshold),
+        search_deeper=partial(_search_deeper, search=deeper, size=size, seed=seed),
+    )
+    links = linking.find_links(pairs, crowded, trees, partial(_fetch, texts, items), similarity)
+    return linking.classify(rows, items, links)
+
+
+def _similarity(size: int, threshold: float) -> Similarity:
+    return Similarity(
         partial(minhash.jaccard_of_pairs, size=size),
         partial(minhash.jaccard_matrix, size=size),
         threshold,
         tight=(1 + threshold) / 2 + 1e-9,
-        without_loners=partial(_without_loners, size=size, threshold=threshold),
     )
-    links = linking.find_links(pairs, crowded, trees, partial(_fetch, texts, items), similarity)
-    return linking.classify(rows, items, links)
+
+
+def _search_deeper(crowded: DataFrame, search: Search, size: int, seed: int) -> DataFrame | None:
+    """The links among the crowded texts from a deeper forest, or None if none would pay off."""
+    similarity = _similarity(size, search.link_chance)
+    plan = longer_prefixes(crowded, similarity.of_pairs, search, NODE_SIZE, is_hashed=True).first()
+    if plan is None:
+        return None
+    depth, trees = plan.length, plan.rounds
+
+    @F.arrow_udf("nodes array<bigint>, sketch_low bigint, sketch_high bigint")
+    def signature(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for rows in arrays.portions(arrays.byte_lengths(texts) + trees, arrays.STEP_BYTES):
+                sketch = minhash.sign(texts[rows], size, 1, 1, seed)
+                nodes = minhash.deep_nodes(texts[rows], size, trees, depth, seed)
+                yield arrays.as_struct(nodes=nodes, **{half: sketch.field(half) for half in SKETCH})
+
+    texts = crowded.drop("home", "leaders")
+    signed = spread(texts, ["item"]).select("item", signature("content").alias("own"))
+    nodes = store(signed.select("item", "own.*"), "deep-nodes").select(
+        "item", *SKETCH, F.posexplode("nodes").alias("round", "code")
+    )
+    entries, still_crowded = linking.split_crowds(nodes, ["round", "code"], NODE_SIZE)
+    pairs = linking.neighbour_pairs(
+        entries.withColumn("section", F.xxhash64("round", "code")),
+        NODE_SIZE,
+        flip_chance=(1 - search.link_chance) / 2,
+        loss=search.miss * _SCREENING,
+    )
+    fetch = partial(texts.join, on="item")
+    return linking.find_links(pairs, still_crowded, trees, fetch, similarity)
 
 
 def _signed(texts: DataFrame, size: int, trees: int, depth: int, seed: int) -> DataFrame:

@@ -84,6 +84,15 @@ def as_struct(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def row_products(matrix: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The dot products of the ``first`` rows and the ``second`` ones.
+
+    Given one array twice, NumPy computes each pair once and mirrors it.
+    """
+    left = matrix[first]
+    return left @ (left if np.array_equal(first, second) else matrix[second]).T
+
+
 def eights(data: np.ndarray) -> np.ndarray:
     """The eight bytes from every position on as a little-endian integer, padded with zeros."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

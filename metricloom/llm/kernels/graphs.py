@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 
 NO_GROUP = -1
+# Groups of linked pairs that are compared at a time.
+_STEP_GROUPS = 1 << 16
 
 
 def smallest_reachable(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -71,11 +73,9 @@ def link_tile(tile: pa.Table, similarities: Callable, threshold: float) -> pa.Ta
     if not side.any():
         linked = np.triu(linked, 1)
 
-    groups = np.asarray(tile["groups"].combine_chunks().flatten()).reshape(len(tile), -1)
-    for earlier in groups.T[: tile["round"][0].as_py()]:
-        linked &= (earlier[first, None] != earlier[second]) | (earlier[second] == NO_GROUP)
     rows, columns = np.nonzero(linked)
-    left, right = first[rows], second[columns]
+    groups = np.asarray(tile["groups"].combine_chunks().flatten()).reshape(len(tile), -1)
+    left, right = _strangers(first[rows], second[columns], groups[:, : tile["round"][0].as_py()])
     links = np.zeros(len(tile), np.int64)
     np.add.at(links, left, copies[right])
     np.add.at(links, right, copies[left])
@@ -83,6 +83,18 @@ def link_tile(tile: pa.Table, similarities: Callable, threshold: float) -> pa.Ta
     return pa.table({"item": item, "partner": partner, "links": links}).filter(links > 0)
 
 
+def _strangers(
+    left: np.ndarray, right: np.ndarray, groups: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows that share a group in none of the columns."""
+    while len(left) and groups.size:
+        step = max(_STEP_GROUPS // len(left), 1)
+        own, other, groups = groups[left, :step], groups[right, :step], groups[:, step:]
+        are_apart = ((own != other) | (own == NO_GROUP)).all(axis=1)
+        left, right = left[are_apart], right[are_apart]
+    return left, right
+
+
 def _stars(edges: np.ndarray) -> pa.RecordBatch:
     nodes, numbered = np.unique(edges, return_inverse=True)
     roots = nodes[smallest_reachable(len(nodes), *numbered.reshape(2, -1))]

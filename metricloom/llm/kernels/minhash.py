@@ -42,6 +42,22 @@ def sign(texts: pa.Array, size: int, trees: int, depth: int, seed: int) -> pa.St
     )
 
 
+def deep_nodes(texts: pa.Array, size: int, trees: int, depth: int, seed: int) -> pa.Array:
+    """Each text's node at ``depth`` of every tree, as a digest of its path. All have words.
+
+    The trees are independent of those of ``sign``, and deeper than a path of one integer allows.
+    """
+    shingles, counts = _hashed_shingles(texts, size)
+    values, starts = (shingles >> 32).astype(np.uint32), arrays.offsets_of(counts)[:-1]
+    draws = np.random.default_rng([seed, depth]).integers(2**32, size=(trees, depth))
+    nodes, permuted = np.zeros((trees, len(texts)), np.uint64), np.empty_like(values)
+    for node, levels in zip(nodes, draws.astype(np.uint32) | 1, strict=True):
+        for odd in levels:
+            least = np.minimum.reduceat(np.multiply(values, odd, out=permuted), starts)
+            node[:] = arrays.mix(node + least)
+    return arrays.as_lists(np.full(len(texts), trees), nodes.T.ravel().view(np.int64))
+
+
 def count_shingles(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Partial counts of the ``texts`` with each shingle, and one such ``item`` with its total."""
     for batch in arrays.in_steps(batches):
@@ -78,7 +94,7 @@ def jaccard_matrix(texts: pa.Array, first: np.ndarray, second: np.ndarray, size:
         here = (column >= start) & (column < start + width)
         incidence = np.zeros((len(texts), min(width, is_shared.sum() - start)), np.float32)
         incidence[text[here], column[here] - start] = 1
-        shared += incidence[first] @ incidence[second].T
+        shared += arrays.row_products(incidence, first, second)
     return shared / (sizes[first, None] + sizes[second] - shared)
 
 

@@ -7,19 +7,34 @@ from metricloom.llm.kernels import arrays
 
 # Numbers that are held at a time, of vectors and their projections.
 _STEP_CELLS = 1 << 21
+# Codes whose hyperplanes are held at a time.
+_STEP_CODES = 32
 
 
-def hash_codes(vectors: pa.Array, codes: int, seed: int) -> pa.Array:
-    """So many 64-bit codes per vector. Each bit says on which side of a hyperplane it lies."""
+def hash_codes(vectors: pa.Array, codes: np.ndarray, seed: int) -> pa.Array:
+    """So many 64-bit codes for each vector. A bit says on which side of a hyperplane it lies."""
     lengths = np.asarray(vectors.value_lengths())
-    hashed = np.zeros((len(vectors), codes), np.int64)
-    for length in np.unique(lengths):
-        planes = np.random.default_rng(seed).standard_normal((length, 64 * codes), np.float32)
-        alike = np.flatnonzero(lengths == length)
-        for rows in arrays.portions(lengths[alike] + 64 * codes, _STEP_CELLS):
-            matrix = _scaled(vectors.take(alike[rows])).reshape(-1, length).astype(np.float32)
-            hashed[alike[rows]] = np.packbits(matrix @ planes > 0, axis=1).view(np.int64)
-    return arrays.as_lists(np.full(len(vectors), codes), hashed.ravel())
+    hashed = np.zeros((len(vectors), codes.max(initial=0)), np.int64)
+    for first in range(0, hashed.shape[1], _STEP_CODES):
+        some = hashed[:, first : first + _STEP_CODES]
+        for length in np.unique(lengths[codes > first]):
+            draw = np.random.default_rng([seed, first])
+            planes = draw.standard_normal((64 * some.shape[1], length), np.float32)
+            alike = np.flatnonzero((lengths == length) & (codes > first))
+            for rows in arrays.portions(lengths[alike] + len(planes), _STEP_CELLS):
+                matrix = _scaled(vectors.take(alike[rows])).reshape(-1, length).astype(np.float32)
+                some[alike[rows]] = np.packbits(matrix @ planes.T > 0, axis=1).view(np.int64)
+    return arrays.as_lists(codes, hashed[np.arange(hashed.shape[1]) < codes[:, None]])
+
+
+def agreement(cosines: np.ndarray | float) -> np.ndarray:
+    """The chance that two vectors with this cosine lie on the same side of a random hyperplane."""
+    return 1 - np.arccos(np.clip(cosines, -1, 1)) / np.pi
+
+
+def agreement_of_pairs(left: pa.Array, right: pa.Array) -> np.ndarray:
+    """The ``agreement`` of each vector and the one beside it, which is as long."""
+    return agreement(cosine_of_pairs(left, right))
 
 
 def cosine_of_pairs(left: pa.Array, right: pa.Array) -> np.ndarray:
@@ -32,8 +47,8 @@ def cosine_of_pairs(left: pa.Array, right: pa.Array) -> np.ndarray:
 def cosine_matrix(vectors: pa.Array, first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """The cosines of the ``first`` vectors and the ``second`` ones, all of one length."""
     matrix = _scaled(vectors).reshape(len(vectors), -1)
-    squares = np.vecdot(matrix, matrix)
-    return matrix[first] @ matrix[second].T / np.sqrt(np.outer(squares[first], squares[second]))
+    squares, products = np.vecdot(matrix, matrix), arrays.row_products(matrix, first, second)
+    return products / np.sqrt(np.outer(squares[first], squares[second]))
 
 
 def _scaled(vectors: pa.Array) -> np.ndarray:

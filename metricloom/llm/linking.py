@@ -29,6 +29,7 @@ class Similarity(NamedTuple):
 
     Two items that each reach ``tight`` with a third are certain to reach ``threshold``.
     ``without_loners`` may leave out the items that are certain to reach it with no other one given.
+    ``search_deeper`` may return all links among the items given, if that beats comparing crowds.
     """
 
     of_pairs: Callable[[pa.Array, pa.Array], np.ndarray]
@@ -36,6 +37,7 @@ class Similarity(NamedTuple):
     threshold: float
     tight: float
     without_loners: Callable[[DataFrame], DataFrame] = lambda items: items
+    search_deeper: Callable[[DataFrame], DataFrame | None] = lambda items: None
 
 
 def collapse_copies(rows: DataFrame) -> DataFrame:
@@ -102,29 +104,38 @@ def find_links(
     ``fetch`` takes the items that have a candidate, and adds their ``copies``, ``content``, its
     size in ``bytes``, and a ``family`` within which alone they may link.
     """
-    of_pairs, of_blocks, threshold, tight, without_loners = similarity
+    of_pairs, of_blocks, threshold, tight, without_loners, search_deeper = similarity
     paired = pairs.selectExpr("stack(2, left, right) AS item")
     candidates = store(fetch(crowds.with_homes(paired, crowded, rounds)), "candidates")
+    among_residents, is_settled = None, F.lit(False)
+    if crowded is not None:
+        residents = without_loners(candidates.where("home IS NOT NULL"))
+        among_residents = search_deeper(residents)
+        is_settled = F.expr("a.home IS NOT NULL AND b.home IS NOT NULL")
+        if among_residents is None:
+            among_residents = crowds.count_links(residents, of_blocks, threshold, tight)
+            is_settled = crowds.share_a_group("a", "b")
+
     left, right = (
         candidates.select(F.col("item").alias(end), F.struct("*").alias(name))
         for end, name in (("left", "a"), ("right", "b"))
     )
     own = pairs.join(left, "left").join(right, "right").where("a.family = b.family")
     compare = F.arrow_udf(lambda a, b: pa.array(of_pairs(a, b)), "double")
-    verified = own.where(~crowds.share_a_group("a", "b")).where(
-        compare("a.content", "b.content") >= threshold
-    )
+    verified = own.where(~is_settled).where(compare("a.content", "b.content") >= threshold)
     links = verified.selectExpr(
         "stack(2, left, right, b.copies, right, left, a.copies) AS (item, partner, links)"
     )
-    if crowded is not None:
-        residents = without_loners(candidates.where("home IS NOT NULL"))
-        links = links.unionByName(crowds.count_links(residents, of_blocks, threshold, tight))
+    if among_residents is not None:
+        links = links.unionByName(among_residents)
     return store(links, "links")
 
 
 def classify(rows: DataFrame, items: DataFrame, links: DataFrame) -> DataFrame:
-    """For each row its ``key``, its ``n_links``, and the smallest key it reaches as ``keeper``."""
+    """For each ``key`` its ``n_links``, and the smallest key it reaches as ``keeper``.
+
+    The exact repeats of a row would share a salt, so they travel as one row with their ``count``.
+    """
     roots = connected_components(links.where("partner < item").select("item", "partner"))
     totals = links.groupBy("item").agg(F.sum("links").alias("links"))
     linked = totals.join(roots.withColumnRenamed("node", "item"), "item")
@@ -136,7 +147,7 @@ def classify(rows: DataFrame, items: DataFrame, links: DataFrame) -> DataFrame:
         "copies - 1 + coalesce(links, 0) AS n_links",
         "coalesce(keeper, first) AS keeper",
     )
-    salted = rows.select("key", "fingerprint", salt("key").alias("salt"))
+    salted = rows.groupBy("key", "fingerprint").count().withColumn("salt", salt("key"))
     return salted.join(verdicts, ["fingerprint", "salt"], "left").selectExpr(
-        "key", "coalesce(n_links, 0) AS n_links", "coalesce(keeper, key) AS keeper"
+        "key", "count", "coalesce(n_links, 0) AS n_links", "coalesce(keeper, key) AS keeper"
     )

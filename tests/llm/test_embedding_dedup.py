@@ -50,6 +50,7 @@ def test_groups_far_larger_than_the_window_lose_no_link(frame, monkeypatch):
     monkeypatch.setattr(crowds, "BLOCK_ITEMS", 64)
     vectors = cluster(1, 300, 0.02) + cluster(1, 150, 0.16) + cluster(2, 200, 0.13)
     rows = [(n, vector, 0) for n, vector in enumerate(vectors + vectors[:1] * 200)]
+    rows += rows[400:401] * 425
     assert bag(embedding_components(frame(rows, "embeddings"), window=4), *COLUMNS) == (
         compare_all_pairs(rows)
     )
