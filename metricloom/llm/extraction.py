@@ -3,7 +3,8 @@
 Every paragraph earns points for its length and its commas, and passes them on to the containers
 around it, less to each one further out. A container's points are discounted by the share of its
 text that lies in links. The best one is kept, with the siblings that continue it. Elements whose
-tag or name marks them as furniture, such as menus, adverts and comments, neither earn nor are kept.
+tag, name or caption marks them as furniture, such as menus, adverts and comments, neither earn nor
+are kept.
 
 A page is scored on its own, so nothing is shuffled and a lost task is simply run again.
 """

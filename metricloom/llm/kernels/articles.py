@@ -2,7 +2,8 @@
 
 from collections import Counter
 
-from metricloom.llm.kernels.markup import CONTAINERS, HEADINGS, LISTS, Node
+from metricloom.llm.kernels.captions import captioned
+from metricloom.llm.kernels.markup import CONTAINERS, HEADINGS, LISTS, Node, subtree_sums
 
 # The shares of a paragraph's points that its containers get, from the nearest one outwards.
 SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -25,12 +26,12 @@ class ScoredPage:
     def __init__(self, nodes: list[Node]):
         self.nodes = nodes
         self.live = _without_furniture(nodes)
-        self.length = _subtree_sums(nodes, {at: len(nodes[at].text) for at in self.live})
-        self.linked = _subtree_sums(nodes, {at: nodes[at].linked for at in self.live})
+        self.length = subtree_sums(nodes, {at: len(nodes[at].text) for at in self.live})
+        self.linked = subtree_sums(nodes, {at: nodes[at].linked for at in self.live})
         headlines = {at: self.length[at] for at in self.live if nodes[at].look.tag == "h1"}
         titled = {at: self.length[at] for at in self.live if nodes[at].is_titled}
-        self.headline = _subtree_sums(nodes, titled or headlines)
-        self.blocks = _subtree_sums(nodes, {at: 1 for at in self.live if nodes[at].text})
+        self.headline = subtree_sums(nodes, titled or headlines)
+        self.blocks = subtree_sums(nodes, {at: 1 for at in self.live if nodes[at].text})
         self.looks = Counter(nodes[at].look for at in self.live if nodes[at].look.is_story)
         self.points, self.own_points, self.title_points = Counter(), Counter(), Counter()
         self._pass_points()
@@ -127,11 +128,12 @@ def _paragraph_points(text: str) -> float:
 
 def _without_furniture(nodes: list[Node]) -> list[int]:
     """The nodes outside of menus, adverts and the like. An article's header keeps its headings."""
-    wrappers = _wrappers(nodes)
+    boxes = captioned(nodes)
+    wrappers = _wrappers(nodes, boxes)
     live, in_story, in_header = {0}, set(), set()
     for at, node in enumerate(nodes):
         look, parent = node.look, node.parent
-        if parent not in live or (node.text and parent in in_header):
+        if parent not in live or at in boxes or (node.text and parent in in_header):
             continue
         if look.is_story or parent in in_story:
             in_story.add(at)
@@ -147,28 +149,25 @@ def _without_furniture(nodes: list[Node]) -> list[int]:
     return sorted(live)
 
 
-def _wrappers(nodes: list[Node]) -> set[int]:
-    """The elements that hold most of the page's prose, and a sign that the article is among it.
+def _wrappers(nodes: list[Node], boxes: set[int]) -> set[int]:
+    """The elements that hold most of the page's own prose, and a sign that the article is among it.
 
     Whatever their name, these are no furniture: a form around everything, or an unclosed menu.
+    Comments, teasers and captioned ``boxes`` do not count, since they may outweigh the article.
     """
-    prose, signs, in_other_texts = {}, {}, set()
+    signs, in_other_texts = {}, set()
     for at, node in enumerate(nodes):
-        tag = node.look.tag
-        if node.look.lists_other_texts or node.parent in in_other_texts:
+        if node.look.lists_other_texts or at in boxes or node.parent in in_other_texts:
             in_other_texts.add(at)
-        if node.text and nodes[node.parent].look.tag not in HEADINGS:
-            prose[at] = len(node.text) - node.linked
-        elif tag == "article":
+        if node.look.tag == "article":
             signs[at] = int(at not in in_other_texts)
         else:
-            signs[at] = int(node.is_titled or tag in ("h1", "main"))
-    prose, signs = _subtree_sums(nodes, prose), _subtree_sums(nodes, signs)
+            signs[at] = int(node.is_titled or node.look.tag in ("h1", "main"))
+    signs, prose, foreign = subtree_sums(nodes, signs), {}, set()
+    for at, node in enumerate(nodes):
+        if (node.look.lists_other_texts and not signs[at]) or at in boxes or node.parent in foreign:
+            foreign.add(at)
+        elif nodes[node.parent].look.tag not in HEADINGS:
+            prose[at] = len(node.text) - node.linked
+    prose = subtree_sums(nodes, prose)
     return {at for at, sign in enumerate(signs) if sign and 2 * prose[at] > prose[0]}
-
-
-def _subtree_sums(nodes: list[Node], values: dict[int, int]) -> list[int]:
-    sums = [values.get(at, 0) for at in range(len(nodes))]
-    for at in range(len(nodes) - 1, 0, -1):
-        sums[nodes[at].parent] += sums[at]
-    return sums

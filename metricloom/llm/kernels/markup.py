@@ -37,7 +37,7 @@ _FURNITURE_TAGS = {
 }
 _OTHER_TEXTS = {
     *"comment commentlist comments disqus feedback recommended related replies reply".split(),
-    *"respond responses teaser".split(),
+    *"respond responses teaser comentarios commentaires kommentare".split(),
 }
 _FURNITURE_WORDS = {
     *_OTHER_TEXTS,
@@ -46,7 +46,11 @@ _FURNITURE_WORDS = {
     *"disclaimer foot footer gdpr header login masthead menu menubar modal nav navbar".split(),
     *"navigation newsletter notice overlay pager pagination popup promo search share".split(),
     *"sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split(),
+    *"anzeige fusszeile kopfzeile werbung publicite publicidad".split(),
 }
+# Where one of these is named a header, it heads a section or a table, and not the page.
+_INNER_HEADERS = HEADINGS - {"h1"} | {"caption", "th", "thead", "tr"}
+_NAMING = ("class", "role", "itemprop")
 _STORY_WORDS = set("article blog body content entry main post story text".split())
 
 _TOKEN = re.compile(
@@ -114,6 +118,14 @@ def parse(page: str) -> list[Node]:
     return tree.nodes
 
 
+def subtree_sums(nodes: list[Node], values: dict[int, int]) -> list[int]:
+    """For each node, the sum of the values at its own position and at all below it."""
+    sums = [values.get(at, 0) for at in range(len(nodes))]
+    for at in range(len(nodes) - 1, 0, -1):
+        sums[nodes[at].parent] += sums[at]
+    return sums
+
+
 class _TreeBuilder:
     """Keeps the open elements. One within a line is kept only to hide the text of furniture."""
 
@@ -124,6 +136,7 @@ class _TreeBuilder:
         self._pieces, self._linked = [], 0
         # How many elements were open when the current link began; 0 outside of links.
         self._link_depth = 0
+        self._in_code = False
 
     def add_text(self, text: str) -> None:
         if not text or self._is_hiding():
@@ -135,7 +148,7 @@ class _TreeBuilder:
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             self.nodes.append(Node(self._open[-1], text=text, linked=self._linked))
-        self._pieces, self._linked = [], 0
+        self._pieces, self._linked, self._in_code = [], 0, False
 
     def open(self, tag: str, attributes: str) -> None:
         if is_block := tag in _BLOCKS:
@@ -146,7 +159,8 @@ class _TreeBuilder:
             self._link_depth = len(self._open)
         if tag in _WITHOUT_CONTENT or (not is_block and attributes.endswith("/")):
             return
-        look = self._look_of(tag, attributes)
+        self._in_code |= tag == "code"
+        look = self._look_of(tag, attributes, self._naming(tag))
         if is_block or look.is_furniture or self._is_hiding():
             self.nodes.append(Node(self._open[-1], look))
             self._open.append(len(self.nodes) - 1)
@@ -155,6 +169,7 @@ class _TreeBuilder:
     def close(self, tag: str) -> None:
         if tag == "a":
             self._link_depth = 0
+        self._in_code &= tag != "code"
         if self._open_tags[tag]:
             while self._pop() != tag:
                 pass
@@ -170,6 +185,17 @@ class _TreeBuilder:
         self._open_tags[tag] -= 1
         return tag
 
+    def _naming(self, tag: str) -> tuple[str, ...]:
+        """The attributes that tell an element's purpose.
+
+        Names within code tell its syntax. The id of a heading or a link is spelled after its text.
+        """
+        is_inline = tag not in _BLOCKS
+        if is_inline and (self._in_code or self._innermost() == "pre"):
+            return ()
+        is_anchor = tag == "a" or (self._innermost() if is_inline else tag) in HEADINGS
+        return _NAMING if is_anchor else (*_NAMING, "id")
+
     def _innermost(self) -> str:
         return self.nodes[self._open[-1]].look.tag
 
@@ -193,13 +219,13 @@ def _mark_titled(nodes: list[Node], title: str) -> None:
         heading.is_titled = True
 
 
-def _look_of(tag: str, attributes: str) -> Look:
+def _look_of(tag: str, attributes: str, naming: tuple[str, ...]) -> Look:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    # The id of a heading or a link is an anchor, spelled after the text and not after a purpose.
-    naming = ("class", "role", "itemprop", *(() if tag in HEADINGS or tag == "a" else ("id",)))
     names = _REMARK.sub("", " ".join(values.get(name, "") for name in naming))
     words = {word.lower() for word in _NAME_WORD.findall(names)}
     marks = words & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
+    if tag in _INNER_HEADERS:
+        marks.discard("header")
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true"
     if is_hidden or _INVISIBLE.search(values.get("style", "")):
         marks.add("hidden")

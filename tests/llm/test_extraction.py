@@ -53,6 +53,15 @@ LAYOUTS = {
         <div><div><p>{noise}{noise}{noise}</div></div></div></form>""",
     "sections": "<div>{menu}</div><h1>{title}</h1><section>{first}</section><section>{second}",
     "unclosed": "<nav>{menu}<article><h2>{title}</h2>{first}<section>{second}",
+    "outweighed": """<div class=content-sidebar-wrap><article class="post comments-open">
+        <h1>{title}</h1>{first}{second}</article></div>
+        <div id=comments><p>{long}<p>{long}</div>""",
+    "captioned": """<div>{menu}</div><div><h1>{title}</h1>{first}
+        <div><small>Advertisement</small><p>{noise}</div>{second}
+        <section><h3>12 Comments</h3><div><p>{long}</div><div><p>{long}</div></section></div>
+        <div><div><h3>Leserkommentare (2)</h3></div><p>{long}<p>{long}</div>""",
+    "translated": """<div class=kopfzeile>{noise}</div><div><h1>{title}</h1>{first}
+        <div class=publicidad>{noise}</div>{second}<div id=commentaires><p>{long}</div></div>""",
 }
 
 
@@ -88,6 +97,17 @@ def test_the_article_is_found_in_any_layout(layout):
         ("<article><h2 id=social-life>h</h2><table><tr><td>1<td>2</table></article>", "h 1 2"),
         (f"<p>&#{'0' * 5000}65;&#{'9' * 5000};", "A�"),
         (f"<div><div>a</div><div>{'b, ' * 40}</div></div>", "a" + " b," * 40),
+        ("<pre>x = 1 <span class='token comment'># one</span></pre>", "x = 1 # one"),
+        ("<p><code><i class=hljs-comment>// a</i></code> b<i class=comment>c</i>", "// a b"),
+        ("<pre><button>Copy</button><i hidden>1</i>code</pre>", "code"),
+        ("<table><tr class=header><th>year<tr><td>1999</table>", "year 1999"),
+        ("<div><h2 class=section-header><span id=Social_life>h</span></h2><p>a</div>", "h a"),
+        ("<div><p>a</p><div><h2>Comments on law</h2><p>b</div></div>", "a Comments on law b"),
+        ("<div><h1>h</h1><p>a<h2>Comments</h2><h3>Ann</h3><p>b<h2>Leave a reply</h2></div>", "h a"),
+        ("<div><p>a<h2>Comments</h2><p>b<h2>Strings</h2><p>c</div>", "a Comments b Strings c"),
+        ("<article><h1>Advertisement</h1><p>a</article>", "Advertisement a"),
+        ("<div><p>Advertisement</p><h2>h</h2><p>a<p>b<p>c</div>", "h a b c"),
+        ("<div><div><a href=#c>3 comments</a></div><p>a longer text</div>", "a longer text"),
         ("plain text", "plain text"),
         ("<nav>menu</nav><footer><p>a long, long footer</footer><form><p>log in</form>", ""),
         (links(1), ""),
@@ -111,7 +131,11 @@ def test_commas_length_and_links_decide_between_nameless_containers():
 
 
 @pytest.mark.parametrize(
-    "piece", ["<div>", "<p><b>x ", "</i>", "<a href='", "<!--", "<", "<i class=ad>", "&#", "<td>"]
+    "piece",
+    [
+        *("<div>", "<p><b>x ", "</i>", "<a href='", "<!--", "<", "<i class=ad>", "&#", "<td>"),
+        *("<h2>Comments</h2>", "<div>Sponsored", "1"),
+    ],
 )
 def test_hostile_pages_take_linear_time(piece):
     started = time.perf_counter()
