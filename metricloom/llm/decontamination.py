@@ -24,6 +24,7 @@ from metricloom.llm.frames import (
     match_documents,
     require,
     store,
+    unfold,
 )
 from metricloom.llm.kernels import probes
 from metricloom.operators.layout import join_lookup
@@ -57,8 +58,7 @@ def find_contamination(
     repeated one is listed once. An empty benchmark hits nothing. Other columns are ignored.
     """
     found = _overlaps(documents, benchmark, passage_words, containment, shingle_words)
-    each_row = found.withColumn("copy", F.expr("explode(sequence(1, copies))"))
-    return each_row.selectExpr("key.id AS doc_id", "n_words", "spans", "item_ids")
+    return unfold(found, "key").selectExpr("key.id AS doc_id", "n_words", "spans", "item_ids")
 
 
 def drop_contaminated(
@@ -102,7 +102,7 @@ def _overlaps(
     hits = _verified(join_lookup(sightings, prefixes, ["token"], prefix_rows, "left"), containment)
     named = join_lookup(hits, passages.drop("length"), ["passage"], passage_rows, "left")
     return named.groupBy("key", "n_words").agg(
-        F.expr("count_if(span IS NULL) AS copies"),
+        F.expr("count_if(span IS NULL) AS count"),
         F.expr("sort_array(collect_set(span)) AS spans"),
         F.expr("sort_array(collect_set(item_id)) AS item_ids"),
     )

@@ -97,6 +97,12 @@ def test_an_edited_item_is_found_within_a_window_of_its_size(frame):
     assert expected[12] and expected[21] and not expected[19] and not expected[20]
 
 
+def test_the_repeats_of_one_row_are_spread_over_tasks(frame):
+    found = find_contamination(frame([(1, ITEM)] * 900), frame([(1, ITEM)], "benchmark"))
+    per_task = bag(found.where("size(spans) = 31").selectExpr("spark_partition_id()"))
+    assert per_task.total() == 900 and max(per_task.values()) < 450
+
+
 def test_clean_rows_are_kept_with_all_their_columns(frame):
     documents = frame([(1, ITEM), (None, ITEM), (9005, ITEM), *ODD_DOCUMENTS])
     kept = drop_contaminated(documents, frame([(1, ITEM)], "benchmark"))
