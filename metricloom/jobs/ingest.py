@@ -7,9 +7,13 @@ which skips the days of events or of arrival that it does not need.
 Each run takes the files that its manifest does not list yet. An increment owns its partitions
 within a day, so late rows join their day without touching what is there, and a retry replaces only
 its own rows.
+
+Every row read is kept, so a log that is exported anew or read from a live table may gain rows at
+any place: they are told from the stored ones by subtraction. Only the loss of a row stops the load.
 """
 
 from datetime import date
+from functools import partial
 from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +24,7 @@ from metricloom.operators.validation import OK, feed_status, message_status, par
 from metricloom.sources import manifest
 from metricloom.sources.folders import Folder
 from metricloom.sources.increments import Increment, Progress
-from metricloom.sources.readers import INGEST_MARK, Source, read_arrivals, read_table
+from metricloom.sources.readers import INGEST_MARK, Source, as_events, read_arrivals, read_table
 from metricloom.sources.results import run_together
 from metricloom.sources.schemas import FEED, MESSAGES, SCHEMAS, SERVICES
 from metricloom.sources.tables import Bookmark, replace_partitions
@@ -126,4 +130,14 @@ def _load(increment: Increment, status: Column, folder: Folder, table: str) -> N
 
 
 def _progress(folder: Folder, table: str) -> Progress:
-    return Progress(folder / table / "_manifest", Bookmark(folder / table / INGEST_MARK).read())
+    label = Bookmark(folder / table / INGEST_MARK).read()
+    return Progress(folder / table / "_manifest", label, partial(_recorded_events, folder, table))
+
+
+def _recorded_events(folder: Folder, table: str, increments: int) -> DataFrame:
+    """The events of so many increments, without those that an interrupted later one has left."""
+    schema = SCHEMAS[table] | {"increment": "int"}
+    usable = (folder / table).read(schema | {"event_date": "date", "load_date": "date"})
+    rejected, recorded = (folder / QUARANTINE / table).read(schema), f"increment <= {increments}"
+    events = as_events(usable.where(recorded), table, is_ingested=True)
+    return events.union(as_events(rejected.where(recorded), table))

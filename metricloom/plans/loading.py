@@ -11,10 +11,10 @@ from metricloom.functions.clock import DAY, midnight, utc_day
 from metricloom.jobs import ingest, sightings
 from metricloom.jobs import slices as slice_jobs
 from metricloom.operators import slices, validation
-from metricloom.operators.arrivals import NIGHTLY_LOAD
+from metricloom.operators.arrivals import NIGHTLY_LOAD, missed_nightly_load
 from metricloom.operators.metrics import ROWS, USERS, Metric, measure
 from metricloom.plans.app_calendar import CONTEST_WEEK, LAUNCH, TODAY, YESTERDAY
-from metricloom.sources.folders import work_folder
+from metricloom.sources.folders import materialize, work_folder
 from metricloom.sources.readers import (
     Source,
     open_logs,
@@ -114,6 +114,26 @@ def ingest_audit(spark: SparkSession, source: Source) -> DataFrame:
     return ingest.audit_ingest(spark, target)
 
 
+def ingest_stragglers(spark: SparkSession, source: Source) -> DataFrame:
+    """Per day of arrival, the feed rows that a second load of a live table had to recover.
+
+    The first load sees the table without the rows that missed their nightly load, as on a replica
+    that gets those later. The second finds them among the rows it has, and stores each once.
+    """
+    target, feed = work_folder(spark, "ingest").path, read_feed(spark, source)
+    ingest.ingest_feed(spark, {FEED: feed.where(~missed_nightly_load())}, target, LAUNCH)
+    audit = ingest.audit_ingest(spark, target)
+    first = materialize(audit.selectExpr("load_date", "rows_read AS rows_at_first"))
+    ingest.ingest_feed(spark, {FEED: feed}, target, LAUNCH)
+    days = ingest.audit_ingest(spark, target).join(first, "load_date", "left").fillna(0)
+    return days.selectExpr(
+        "load_date",
+        "rows_at_first",
+        "rows_stored + rows_quarantined - rows_at_first AS rows_recovered",
+        "is_intact",
+    )
+
+
 def parse_export_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Every line of the text extracts with its status and, if it is usable, its typed fields.
 

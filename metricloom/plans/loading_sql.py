@@ -108,6 +108,13 @@ SELECT service, loaded_at::DATE AS load_date, count(*) AS rows_read,
 FROM log GROUP BY service, load_date
 """
 
+INGEST_STRAGGLERS = """
+SELECT loaded_at::DATE AS load_date,
+       count(*) FILTER (loaded_at <= time::DATE + INTERVAL 27 HOUR) AS rows_at_first,
+       count(*) - rows_at_first AS rows_recovered, true AS is_intact
+FROM feed_actions GROUP BY load_date
+"""
+
 PARSE_EXPORT_LINES = r"""
 WITH split AS (
     SELECT line_id, service,

@@ -5,16 +5,20 @@ with. A file that has been read to its end is not opened again, and may expire.
 
 Files may also be compacted, moved or exported anew between runs. The rows already read are then
 told by their ``loaded_at``, and checked per day against the manifest's counts and checksums. A
-source without files is checked like that on every run, which takes scans of all of it. If the
-check fails, the run raises ``ChangedHistoryError`` and takes nothing: no row is lost unnoticed.
+source without files is checked like that on every run, which takes scans of all of it. A job that
+keeps the rows it has read finds the stragglers of a day that fails the check by subtracting those.
+If the day still differs, the run raises ``ChangedHistoryError`` and takes nothing: no row is lost
+unnoticed.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial, reduce
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from metricloom.functions.clock import as_utc, from_micros, sql_literal
@@ -56,13 +60,13 @@ class Increment(NamedTuple):
 class _Backlog(NamedTuple):
     """The entries of what was read, and the events that the stored manifest has ``unlisted``.
 
-    Those are ``fresh``, or copies from a rewritten file, or ``ties`` with the last of the copies.
+    Those are ``fresh``, or copies from a rewritten file, or ``stragglers`` among the copies.
     """
 
     taken: DataFrame
     unlisted: DataFrame
     fresh: DataFrame
-    ties: DataFrame | None = None
+    stragglers: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -70,11 +74,13 @@ class Progress:
     """What has been read of the logs, as told by the ``label`` that a table was last written under.
 
     A label holds the number of the increment, the version of the manifest in ``folder``, and the
-    day of arrival up to which that version's due entries have been taken.
+    day of arrival up to which that version's due entries have been taken. A job that stores every
+    event can ``recall`` those of all increments up to a number.
     """
 
     folder: Folder
     label: str | None
+    recall: Callable[[int], DataFrame] | None = None
 
     @property
     def number(self) -> int:
@@ -90,8 +96,8 @@ class Progress:
 
     def unread(self, logs: Arrivals) -> DataFrame:
         """The events that no increment has taken."""
-        *_, fresh, ties = self._backlog(logs)
-        return fresh.drop(*FILE).unionByName(ties) if ties else fresh.drop(*FILE)
+        *_, fresh, stragglers = self._backlog(logs)
+        return fresh.drop(*FILE).unionByName(stragglers) if stragglers else fresh.drop(*FILE)
 
     def increments(
         self, logs: Arrivals, monthly: bool = False, through: datetime | None = None
@@ -108,15 +114,16 @@ class Progress:
                 backlog = backlog._replace(fresh=scratch.write(backlog.fresh))
             version = self._position[1] % KEPT_VERSIONS + 1
             days = self._plan(backlog, version, through)
-            due, first, ties = arrived_between(backlog.fresh, None, through), None, backlog.ties
+            due = arrived_between(backlog.fresh, None, through)
+            first, extra = None, backlog.stragglers
 
             for number, last in enumerate(self._cuts(days, monthly), self.number + 1):
                 events = arrived_on_days(due, first, last).drop(*FILE)
                 if monthly:
                     self._begun.advance(f"{number:09d}_{last}")
                 label = f"{number:09d}_{version}_{last.toordinal():07d}"
-                yield Increment(number, label, events.unionByName(ties) if ties else events)
-                first, ties = min((day for day in days if day > last), default=None), None
+                yield Increment(number, label, events.unionByName(extra) if extra else events)
+                first, extra = min((day for day in days if day > last), default=None), None
 
     def _backlog(self, logs: Arrivals) -> _Backlog:
         entries = self.manifest()
@@ -160,17 +167,34 @@ class Progress:
         instants = remembered.select("service", F.unix_micros("mark").alias("newest")).distinct()
         tied = copied.where(_at_instants(instants.collect())).select(remembered.columns)
         ties = materialize(tied.exceptAll(remembered).drop("mark"))
-        joined = ties.groupBy(*DAY).agg(*manifest.totals(ties))
-        manifest.require_same_rows(copies, moved.select(joined.columns).union(joined))
+        stragglers = self._reconciled(copied, ties, partial(manifest.differing_days, copies, moved))
 
         replaced = moved.join(copies.select(*DAY), list(DAY), "left_semi")
         kept = backlog.taken.join(replaced, ["file", *DAY], "left_anti")
         return backlog._replace(
             taken=kept.unionByName(copies),
             fresh=marked.where(_BEYOND_MARK).drop("mark"),
-            ties=None if ties.isEmpty() else ties,
+            stragglers=None if stragglers.isEmpty() else stragglers,
         )
 
+    def _reconciled(
+        self, copied: DataFrame, unread: DataFrame, gaps_with: Callable[[DataFrame], list[Row]]
+    ) -> DataFrame:
+        """All events among the copies that were never read, given some that are ``unread``.
+
+        Rows are compared on the days that differ only, and the checksums must confirm the outcome.
+        """
+        gaps = gaps_with(unread)
+        if gaps and self.recall:
+            differs, read = _on_days(gaps), self.recall(self.number)
+            now, before = (rows.where(differs).select(unread.columns) for rows in (copied, read))
+            unread = materialize(unread.where(~differs).union(now.exceptAll(before)))
+            left = {gap[: len(DAY)] for gap in gaps_with(unread)}
+            gaps = [gap for gap in gaps if gap[: len(DAY)] in left]
+        if gaps:
+            raise manifest.refusal(gaps[0])
+        return unread
+
     def _plan(self, backlog: _Backlog, version: int, through: datetime | None) -> list[date]:
         """Write the next version of the manifest. Returns the days of arrival that are due."""
         is_due = F.expr(f"loaded_at <= {sql_literal(through)}" if through else "true")
@@ -181,7 +205,7 @@ class Progress:
         days.sort(key=lambda day: day.newest)
 
         due = [day.load_date for day in days if day.is_due]
-        if not (due or backlog.ties):
+        if not (due or backlog.stragglers):
             return []
         by_log = ([day for day in days if day.service == name] for name in SERVICES.values())
         is_open = _at_instants([day for log in by_log for day in log[-OPEN_DAYS:]])
@@ -228,6 +252,14 @@ def _among(files: list[int]) -> str:
     return f"file IN ({', '.join(f'{file}L' for file in files)})" if files else "false"
 
 
+def _on_days(days: list[Row]) -> Column:
+    def of_log(name: str) -> Column:
+        dates = [day.load_date for day in days if day.service == name]
+        return (F.col("service") == name) & F.col("load_date").isin(dates)
+
+    return reduce(or_, map(of_log, SERVICES.values()))
+
+
 def _at_instants(days: list[Row]) -> str:
     instants = ((day.service, sql_literal(from_micros(day.newest))) for day in days)
     tests = (f"service = '{service}' AND loaded_at = {instant}" for service, instant in instants)

@@ -5,7 +5,7 @@ their number, a checksum, their ``newest`` arrival, and the fingerprints of two
 witnesses. Its ``status`` says whether they are 'taken', 'due' in this run, or 'held' for later.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from metricloom.operators.layout import join_lookup
@@ -60,19 +60,25 @@ def moved_into(events: DataFrame, vanished: DataFrame) -> DataFrame:
     return materialize(nearby.join(found, "file", "left_semi"))
 
 
-def require_same_rows(found: DataFrame, expected: DataFrame) -> None:
-    """Refuse a day on which the ``totals`` that were found differ from those expected."""
+def differing_days(found: DataFrame, listed: DataFrame, added: DataFrame) -> list[Row]:
+    """The days on which the entries ``found`` are not those ``listed`` plus the rows ``added``."""
 
     def per_day(side: DataFrame, name: str) -> DataFrame:
         return side.groupBy(*DAY).sum("row_count", "checksum").toDF(*DAY, name, f"{name}_sum")
 
+    additions = added.groupBy(*DAY).agg(*totals(added))
+    expected = listed.select(additions.columns).union(additions)
     compared = per_day(found, "found").join(per_day(expected, "expected"), list(DAY))
-    if gap := compared.where("found != expected OR found_sum != expected_sum").first():
-        raise ChangedHistoryError(
-            f"the {gap.service} log was rewritten, and its {gap.found} rows that arrived on"
-            f" {gap.load_date} before the last one read are not the {gap.expected} that were read;"
-            " deliver stragglers as files of their own, or build a new target"
-        )
+    return sorted(compared.where("found != expected OR found_sum != expected_sum").collect())
+
+
+def refusal(gap: Row) -> ChangedHistoryError:
+    """The error for one of the ``differing_days``."""
+    return ChangedHistoryError(
+        f"the {gap.service} log was rewritten, and its {gap.found} rows that arrived on"
+        f" {gap.load_date} before the last one read are not the {gap.expected} that were read;"
+        " restore removed rows, and deliver stragglers through the ingest or as files of their own"
+    )
 
 
 def _fingerprint(events: DataFrame) -> Column:

@@ -166,6 +166,40 @@ def test_rows_slipped_into_what_was_read_stop_the_run(spark, tables, take, has_f
     assert take(source(*feed, view(6, CUT))) == [6]
 
 
+@pytest.mark.parametrize(
+    ("job", "has_files"), [(ingest_feed, False), (ingest_messages, True)], ids=["table", "file"]
+)
+def test_the_ingest_finds_rows_slipped_into_what_it_read(
+    spark, tables, target, crash, job, has_files
+):
+    def export(stragglers):
+        def build(event):
+            early, unusable = event(1, "2023-08-05 09:00"), event(2, "1970-01-01", loaded_at=CUT)
+            read = [early, unusable, event(3, "2023-08-05 11:00"), event(4, "2023-09-02 12:00")]
+            slipped = [early, event(5, "2023-09-02 08:00"), unusable, event(6, "2023-09-03")]
+            return read + slipped[:stragglers]
+
+        folder = tables(**both_logs(build))
+        return folder if has_files else {FEED: read_table(spark, folder, FEED)}
+
+    job(spark, export(0), target)
+    with crash(Bookmark, "advance", JOBS[job]):
+        job(spark, export(2), target)
+    job(spark, whole := export(4), target)
+    assert rows(job(spark, whole, target), "user_id") == [(n,) for n in (1, 1, 2, 2, 3, 4, 5, 6)]
+    assert rows(ingest.audit_ingest(spark, target), "is_intact") == [(True,)] * 3
+
+
+def test_recovered_rows_reach_later_jobs_but_a_lost_row_stops_the_ingest(spark, tables, take):
+    feed, straggler = [view(1, "2023-08-05 09:00"), view(2, CUT)], view(3, "2023-08-05 08:00")
+    ingest_feed(spark, source := tables(feed_actions=feed), log := f"{source}-ingested")
+    assert take(log) == [1, 2]
+    with pytest.raises(ChangedHistoryError, match="2023-08-05 .* not the 2 that were read"):
+        ingest_feed(spark, tables(feed_actions=[straggler, feed[1]]), log)
+    ingest_feed(spark, tables(feed_actions=[straggler, *feed]), log)
+    assert take(log) == [3]
+
+
 def test_an_increment_that_the_ingest_has_not_recorded_is_left_alone(spark, land, take, crash):
     source = land(feed_actions=[view(1, CUT)])
     ingest.ingest_feed(spark, source, log := f"{source}-ingested", LAUNCH)
