@@ -18,6 +18,8 @@ _ADVERT = re.compile(
     re.IGNORECASE,
 )
 _COUNT_AND_MARKS = " ()0123456789:-"
+# In the headline, in code and in the entries of lists and tables, the same words are content.
+_NO_CAPTIONS = {"h1", "pre", "dd", "dt", "li", "td", "th"}
 # An advert's slot is often empty, so its caption may well stand first in the article's container.
 LONGEST_BOX = 300
 
@@ -37,7 +39,7 @@ def captioned(nodes: list[Node]) -> set[int]:
             continue
         holder, wording = nodes[node.parent], node.text.rstrip(_COUNT_AND_MARKS).lstrip("- ")
         tag, of_others = holder.look.tag, _OTHER_TEXTS.fullmatch(wording)
-        if (of_others or _ADVERT.fullmatch(wording)) and not (node.is_titled or tag == "h1"):
+        if (of_others or _ADVERT.fullmatch(wording)) and not (node.is_titled or tag in _NO_CAPTIONS):
             heads_others = of_others and tag in HEADINGS and previous and not node.linked
             limit = lengths[0] if heads_others else min(LONGEST_BOX, lengths[0] / 2)
             box = at

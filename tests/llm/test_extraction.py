@@ -108,6 +108,7 @@ def test_the_article_is_found_in_any_layout(layout):
         ("<article><h1>Advertisement</h1><p>a</article>", "Advertisement a"),
         ("<div><p>Advertisement</p><h2>h</h2><p>a<p>b<p>c</div>", "h a b c"),
         ("<div><div><a href=#c>3 comments</a></div><p>a longer text</div>", "a longer text"),
+        ("<div><ul><li>Sponsored<li>b</ul><table><th>Comments</div>", "Sponsored b Comments"),
         ("plain text", "plain text"),
         ("<nav>menu</nav><footer><p>a long, long footer</footer><form><p>log in</form>", ""),
         (links(1), ""),
