@@ -12,6 +12,7 @@ Every row read is kept, so a log that is exported anew or read from a live table
 any place: they are told from the stored ones by subtraction. Only the loss of a row stops the load.
 """
 
+from contextlib import closing
 from datetime import date
 from functools import partial
 from itertools import islice
@@ -56,9 +57,10 @@ def ingest_messages(
     no receiver.
     """
     folder, messages = Folder(spark, target), read_arrivals(spark, source, [MESSAGES])
-    months = _progress(folder, MESSAGES).increments(messages, monthly=True)
-    for increment in islice(months, max_increments):
-        _load(increment, message_status(launch), folder, MESSAGES)
+    # Left to the garbage collector, the clean-up could run in the middle of another call to Spark.
+    with closing(_progress(folder, MESSAGES).increments(messages, monthly=True)) as months:
+        for increment in islice(months, max_increments):
+            _load(increment, message_status(launch), folder, MESSAGES)
 
 
 def audit_ingest(spark: SparkSession, target: str) -> DataFrame:

@@ -208,3 +208,18 @@ def test_an_increment_that_the_ingest_has_not_recorded_is_left_alone(spark, land
     assert take(log) == [1]
     ingest.ingest_feed(spark, land(feed_actions=[view(3, "2023-08-05 08:00")]), log, LAUNCH)
     assert take(log) == [2, 3]
+
+
+def test_a_failed_load_removes_its_scratch_folder_at_once(spark, tables, target, monkeypatch):
+    def killed(*_):
+        raise OSError("killed")
+
+    def scratch():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("scratch-*"))
+
+    before = scratch()
+    monkeypatch.setattr(ingest, "replace_partitions", killed)
+    with pytest.raises(OSError) as failure:
+        ingest_messages(spark, tables(**LOGS), target)
+    assert scratch() == before
+    assert failure.match("killed")
