@@ -6,9 +6,9 @@ with. A file that has been read to its end is not opened again, and may expire.
 Files may also be compacted, moved or exported anew between runs. The rows already read are then
 told by their ``loaded_at``, and checked per day against the manifest's counts and checksums. A
 source without files is checked like that on every run, which takes scans of all of it. A job that
-keeps the rows it has read finds the stragglers of a day that fails the check by subtracting those.
-If the day still differs, the run raises ``ChangedHistoryError`` and takes nothing: no row is lost
-unnoticed.
+keeps the rows it has read finds the stragglers of a day that fails the check by subtracting those,
+in the parts of the day whose checksums differ. If the day still differs, the run raises
+``ChangedHistoryError`` and takes nothing: no row is lost unnoticed.
 """
 
 from collections.abc import Callable, Iterator
@@ -188,7 +188,9 @@ class Progress:
         if gaps and self.recall:
             differs, read = _on_days(gaps), self.recall(self.number)
             now, before = (rows.where(differs).select(unread.columns) for rows in (copied, read))
-            unread = materialize(unread.where(~differs).union(now.exceptAll(before)))
+            unread = unread.where(~differs).union(manifest.surplus(now, before, len(gaps)))
+            # Subtraction scatters a day over all tasks, each of which would write a file for it.
+            unread = materialize(unread.hint("rebalance", "load_date", "event_date"))
             left = {gap[: len(DAY)] for gap in gaps_with(unread)}
             gaps = [gap for gap in gaps if gap[: len(DAY)] in left]
         if gaps:

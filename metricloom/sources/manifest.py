@@ -26,6 +26,11 @@ SCHEMA = {
     "witnesses": "array<bigint>",
 }
 
+# Days that differ are cut into at most so many spans of arrival, however many rows they hold.
+SPANS = 20_000
+# Fingerprints are summed in three pieces of so many bits. A long holds the sum of 2**41 of those.
+_PIECE_BITS = 22
+
 
 class ChangedHistoryError(ValueError):
     """A rewritten log differs in a span that was already read, so its new rows cannot be told."""
@@ -36,14 +41,15 @@ def describe(events: DataFrame, status: Column) -> DataFrame:
     marked = events.withColumns({"status": status, "fingerprint": _fingerprint(events)})
     witnesses = F.array(F.min("fingerprint"), F.max_by("fingerprint", "loaded_at"))
     return marked.groupBy(*FILE, *DAY, "status").agg(
-        *totals(events), F.max("loaded_at").alias("newest"), witnesses.alias("witnesses")
+        *_totals(F.col("fingerprint")),
+        F.max("loaded_at").alias("newest"),
+        witnesses.alias("witnesses"),
     )
 
 
 def totals(events: DataFrame) -> tuple[Column, Column]:
     """The ``row_count`` and ``checksum`` of a group. Both add up, in any order of the rows."""
-    checksum = F.sum(_fingerprint(events).cast("decimal(20,0)"))
-    return F.count("*").alias("row_count"), checksum.alias("checksum")
+    return _totals(_fingerprint(events))
 
 
 def moved_into(events: DataFrame, vanished: DataFrame) -> DataFrame:
@@ -72,6 +78,28 @@ def differing_days(found: DataFrame, listed: DataFrame, added: DataFrame) -> lis
     return sorted(compared.where("found != expected OR found_sum != expected_sum").collect())
 
 
+def surplus(found: DataFrame, stored: DataFrame, days: int) -> DataFrame:
+    """The events ``found`` beyond those ``stored``, repeats included, on so many days of arrival.
+
+    Counts and checksums are first compared per cell: a span of arrival and a day of events. Only
+    the rows of cells that differ are shuffled and subtracted, however many cells those are.
+    """
+    span = F.floor(F.unix_seconds("loaded_at") / (days * 86_400 // SPANS + 1))
+    cell = F.xxhash64("service", "event_date", span)
+    sides = [events.withColumn("cell", cell) for events in (found, stored)]
+    now, before = (
+        side.groupBy("cell").agg(F.struct(*totals(side)).alias(name))
+        for side, name in zip(sides, ("now", "before"))
+    )
+    changed = materialize(now.join(before, "cell", "left").where("NOT now <=> before"))
+    count = changed.count()
+    suspects, known = (
+        join_lookup(side, cells.select("cell"), ["cell"], count).drop("cell")
+        for side, cells in zip(sides, (changed, changed.where("before IS NOT NULL")))
+    )
+    return suspects.exceptAll(known)
+
+
 def refusal(gap: Row) -> ChangedHistoryError:
     """The error for one of the ``differing_days``."""
     return ChangedHistoryError(
@@ -81,6 +109,19 @@ def refusal(gap: Row) -> ChangedHistoryError:
     )
 
 
+def _totals(fingerprint: Column) -> tuple[Column, Column]:
+    """The count and exact sum of fingerprints, without the cost of a wide decimal per row."""
+    base = 1 << _PIECE_BITS
+    pieces = (
+        F.shiftright(fingerprint, 2 * _PIECE_BITS),
+        F.shiftright(fingerprint, _PIECE_BITS).bitwiseAND(base - 1),
+        fingerprint.bitwiseAND(base - 1),
+    )
+    high, middle, low = (F.sum(piece).cast("decimal(20,0)") for piece in pieces)
+    checksum = ((high * base + middle) * base + low).cast(SCHEMA["checksum"])
+    return F.count("*").alias("row_count"), checksum.alias("checksum")
+
+
 def _fingerprint(events: DataFrame) -> Column:
     declared = {name for table in SERVICES for name in SCHEMAS[table]}
     return F.xxhash64(*sorted(declared.intersection(events.columns)))
